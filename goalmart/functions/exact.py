@@ -1,0 +1,97 @@
+"""Means, differences and rounding on decimal values, as a person would work them out.
+
+In doubles the mean of 61.23 and 61.24 lands a hair above or below 61.235, depending on the order
+of the rows, and that hair decides a rounding, a class or a rank. Here it is 61.235.
+"""
+
+from dataclasses import dataclass
+
+from goalmart.functions.sql import record
+
+_DIGITS = "DECIMAL(34, 22)"
+
+# Two places fewer. Dropping them removes the error left by cutting off a repeating decimal, so
+# that thirds which add up to an exact half are rounded as one.
+_SETTLED = "DECIMAL(36, 20)"
+
+
+@dataclass(frozen=True)
+class Exact:
+    """One number as two SQL expressions: the double to publish and the decimal to decide on.
+
+    `digits` is null for magnitudes that the decimal cannot hold (below 1e-9 or from 1e12). Every
+    operation then falls back on `value`, so a wild cell neither stops a job nor gets skipped.
+    """
+
+    value: str
+    digits: str
+
+    @classmethod
+    def of(cls, double: str | float) -> "Exact":
+        """A double column or a constant, taken as its shortest decimal form."""
+        value = f"double({double})"
+        return cls(value, f"if(abs({value}) < 1e-9D AND {value} <> 0D, NULL, try_cast({value} AS {_DIGITS}))")
+
+    @classmethod
+    def from_digits(cls, digits: str, fallback: str = "NULL") -> "Exact":
+        """The result of decimal arithmetic, with the double to use where that gave null."""
+        return cls(f"coalesce(double({digits}), {fallback})", f"try_cast({digits} AS {_DIGITS})")
+
+    @classmethod
+    def column(cls, name: str) -> "Exact":
+        """A column in which an earlier step stored an `Exact`."""
+        return cls(f"{name}.value", f"{name}.digits")
+
+    def __str__(self) -> str:
+        return record(value=self.value, digits=self.digits)
+
+    def __sub__(self, other: "Exact") -> "Exact":
+        return Exact(f"({self.value} - {other.value})", f"try_cast({self.digits} - {other.digits} AS {_DIGITS})")
+
+    def only_if(self, condition: str) -> "Exact":
+        return Exact(f"if({condition}, {self.value}, NULL)", f"if({condition}, {self.digits}, NULL)")
+
+    def mean(self) -> "Exact":
+        """Aggregate: the mean of the non-null values, null without any."""
+        complete = f"count({self.digits}) = count({self.value})"
+        return Exact.from_digits(f"if({complete}, try_avg({self.digits}), NULL)", f"avg({self.value})")
+
+    def weighted_mean(self, weight: str) -> "Exact":
+        """Aggregate: the mean of non-null values by a positive whole weight."""
+        product = f"try_cast({self.digits} AS DECIMAL(25, 22)) * try_cast({weight} AS DECIMAL(12, 0))"
+        mean = f"try_divide(try_sum({product}), sum(CAST({weight} AS DECIMAL(20, 0))))"
+        return Exact.from_digits(
+            f"if(count({product}) = count({self.value}), {mean}, NULL)",
+            f"try_divide(sum({self.value} * {weight}), sum(double({weight})))",
+        )
+
+    def rounded(self, places: int) -> "Exact":
+        """To `places` decimals, halves to even."""
+        return Exact.from_digits(
+            f"bround(CAST({self.digits} AS {_SETTLED}), {places})", f"bround({self.value}, {places}) + 0D"
+        )
+
+    def percent_of(self, whole: "Exact", places: int) -> str:
+        """100 times this over `whole`, rounded with halves to even; null if `whole` is zero."""
+        # Narrow operands leave the quotient 13 decimal places, where wide ones would leave it 6.
+        ratio = f"try_divide(try_cast({self.digits} AS DECIMAL(25, 20)), try_cast({whole.digits} AS DECIMAL(25, 20)))"
+        fallback = f"bround(try_divide({self.value}, {whole.value}) * 100, {places}) + 0D"
+        return f"coalesce(double(bround({ratio}, {places + 2}) * 100), {fallback})"
+
+    def at_least(self, other: "Exact") -> str:
+        """Whether this reaches `other`; false if either is null."""
+        return f"coalesce({self.digits} >= {other.digits}, {self.value} >= {other.value}, FALSE)"
+
+    def below(self, other: "Exact") -> str:
+        """Whether this is strictly less than `other`; null if either is null."""
+        return f"coalesce({self.digits} < {other.digits}, {self.value} < {other.value})"
+
+
+def display_mean(double: str) -> str:
+    """Aggregate: a cheaper mean for figures that decide nothing. Copies of one value give that value."""
+    return f"if(min({double}) = max({double}), min({double}), avg({double}))"
+
+
+def count_percent(part: str, whole: str, places: int = 1) -> str:
+    """One count as a percentage of another, rounded with halves to even; null if `whole` is zero."""
+    return f"double(bround(try_divide(CAST({part} AS DECIMAL(19, 0)) * 100, {whole}), {places}))"

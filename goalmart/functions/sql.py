@@ -1,0 +1,57 @@
+"""Safe spellings of names, constants and records in Spark SQL text."""
+
+from collections.abc import Iterable, Mapping
+
+Constant = str | int | float | bool | None
+
+
+def quoted(name: str) -> str:
+    """A column name that may hold spaces, dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def column_list(names: Iterable[str]) -> str:
+    return ", ".join(map(quoted, names))
+
+
+def literal(value: Constant) -> str:
+    """A Python constant as SQL: integers become BIGINT and floats DOUBLE."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return str(value).upper()
+    if isinstance(value, int):
+        return f"{value}L"
+    if isinstance(value, float):
+        return f"double('{float(value)!r}')"
+    # Spark would take an unescaped `${` for the start of a variable.
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
+def is_in(value: str, allowed: Iterable[Constant]) -> str:
+    listed = ", ".join(map(literal, allowed))
+    return f"({value} IN ({listed}))" if listed else "FALSE"
+
+
+def any_null(names: Iterable[str]) -> str:
+    return "(" + (" OR ".join(f"{quoted(name)} IS NULL" for name in names) or "FALSE") + ")"
+
+
+def total(value: str) -> str:
+    """A sum that is 0, not null, over no values."""
+    return f"coalesce(sum({value}), 0L)"
+
+
+def first_match(labels: Mapping[str, str], otherwise: str | None = None) -> str:
+    """The first label whose condition holds."""
+    branches = " ".join(f"WHEN {condition} THEN {literal(label)}" for label, condition in labels.items())
+    return f"CASE {branches} ELSE {literal(otherwise)} END"
+
+
+def record(**fields: str) -> str:
+    return "named_struct(" + ", ".join(f"{literal(name)}, {value}" for name, value in fields.items()) + ")"
+
+
+def one_row_each(records: Iterable[str]) -> str:
+    """A generator that turns each input row into one row per record."""
+    return f"inline(array({', '.join(records)}))"
