@@ -28,18 +28,20 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
-_NUMBER = literal(r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z")
-_INTEGER = literal(r"\A *+[+-]?[0-9]++ *+\z")
-_INSTANT = literal(r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z")
+_MANTISSA = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_EXPONENT = r"(?:[eE][+-]?[0-9]++)"
 
 
-def _compiled_apart(value: str) -> str:
-    """The same value, in a generated method of its own.
+def _signed(digits: str) -> str:
+    """A pattern for a whole cell: outer spaces, an optional sign and then the digits."""
+    return literal(rf"\A *+[+-]?(?:{digits}) *+\z")
 
-    Spark moves an expression that occurs twice into a separate method. Inlined, the readers of a
-    wide table pass the 8 KB above which the JVM stops compiling a method, and run three times slower.
-    """
-    return f"least({value}, {value})"
+
+_NUMBER = _signed(f"{_MANTISSA}{_EXPONENT}?")
+_INTEGER = _signed("[0-9]++")
+_PLAIN_WHOLE = _signed(r"[0-9]++(?:\.0*+)?")
+_OTHER_WHOLE = _signed(rf"{_MANTISSA}{_EXPONENT}|\.0++")
+_INSTANT = literal(r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z")
 
 
 def without_marker(text: str, markers: Sequence[str] = MISSING_MARKERS) -> str:
@@ -49,12 +51,13 @@ def without_marker(text: str, markers: Sequence[str] = MISSING_MARKERS) -> str:
 
 def finite(value: str) -> str:
     """The double, or null for NaN and the infinities."""
-    return f"nanvl({value} + {value} * 0D, NULL)"
+    return f"if(abs({value}) < double('inf'), {value}, NULL)"
 
 
 def number(text: str) -> str:
     """A finite double. Unlike a cast, this refuses `NaN`, `inf`, `1d` and hexadecimal forms."""
-    return finite(f"try_cast(if({text} RLIKE {_NUMBER}, {text}, NULL) AS DOUBLE)")
+    value = f"try_cast({text} AS DOUBLE)"
+    return f"if({text} RLIKE {_NUMBER} AND abs({value}) < double('inf'), {value}, NULL)"
 
 
 def plain_integer(text: str) -> str:
@@ -63,19 +66,15 @@ def plain_integer(text: str) -> str:
 
 
 def whole_number(text: str) -> str:
-    """A BIGINT in any spelling of a number: `2024.0` and `2.024e3` are 2024, and `2024.5` is null."""
-    nearest = f"try_cast(try_cast({text} AS DECIMAL(38, 0)) AS BIGINT)"
-    significant = f"btrim(regexp_replace({text}, '[eE].*|[^0-9]', ''), '0')"
-    # A number is whole when rounding it changes none of its significant digits.
-    return _compiled_apart(
-        f"""CASE
-            WHEN {text} RLIKE {_INTEGER} THEN try_cast({text} AS BIGINT)
-            WHEN NOT {text} RLIKE {_NUMBER} THEN NULL
-            WHEN {significant} = '' THEN 0L
-            WHEN abs(try_cast({text} AS DOUBLE)) NOT BETWEEN 1D AND 1e19D THEN NULL
-            WHEN {significant} = btrim(string({nearest}), '-0') THEN {nearest}
-        END"""
-    )
+    """A BIGINT in any spelling of a number: `2024.0` and `2.024e3` are 2024, and `2024.5` is null.
+
+    Plain spellings are read digit for digit, and those with an exponent to the precision of a double.
+    """
+    value = f"try_cast({text} AS DOUBLE)"
+    return f"""CASE
+        WHEN {text} RLIKE {_PLAIN_WHOLE} THEN try_cast(substring_index({text}, '.', 1) AS BIGINT)
+        WHEN {text} RLIKE {_OTHER_WHOLE} AND {value} % 1D = 0D THEN try_cast({value} AS BIGINT)
+    END"""
 
 
 def instant(text: str) -> str:

@@ -55,3 +55,13 @@ def record(**fields: str) -> str:
 def one_row_each(records: Iterable[str]) -> str:
     """A generator that turns each input row into one row per record."""
     return f"inline(array({', '.join(records)}))"
+
+
+def compiled_apart(value: str) -> str:
+    """The same value, in a generated method of its own, for use in wide projections.
+
+    Spark moves an expression that occurs twice into a separate method and evaluates it once.
+    Inlined, the parsers of a wide table pass the 8 KB above which the JVM stops compiling a method,
+    and then run two to three times slower.
+    """
+    return f"least({value}, {value})"

@@ -9,10 +9,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from goalmart.functions.parsing import number, whole_number
-from goalmart.functions.sql import any_null, column_list, quoted
+from goalmart.functions.sql import any_null, column_list, compiled_apart, quoted
 from goalmart.literacy import Source
 from goalmart.operators.frames import derive, project, summarise
 from goalmart.operators.lineage import drop_lineage
+from goalmart.sources.scratch import materialize
 
 NULL_KEY = "null_key"
 DUPLICATE = "duplicate"
@@ -21,13 +22,14 @@ DUPLICATE = "duplicate"
 def conversions(columns: Iterable[str], source: Source) -> dict[str, str]:
     """The expression that types each of the columns which the source lists as a number."""
     readers = dict.fromkeys(source.numbers, number) | dict.fromkeys(source.whole_numbers, whole_number)
-    return {name: readers[name](quoted(name)) for name in columns if name in readers}
+    return {name: compiled_apart(readers[name](quoted(name))) for name in columns if name in readers}
 
 
 def fraction_count(columns: Iterable[str], source: Source) -> str:
     """How many of a row's whole-number cells hold a number that is not whole."""
-    cells = [quoted(name) for name in columns if name in source.whole_numbers]
-    return " + ".join(f"int({whole_number(cell)} IS NULL AND {number(cell)} IS NOT NULL)" for cell in cells) or "0"
+    codes = conversions((name for name in columns if name in source.whole_numbers), source)
+    cells = (f"int({typed} IS NULL AND {number(quoted(name))} IS NOT NULL)" for name, typed in codes.items())
+    return " + ".join(cells) or "0"
 
 
 def typed_rows(bronze: DataFrame, source: Source) -> DataFrame:
@@ -45,15 +47,28 @@ def clean_rows(bronze: DataFrame, source: Source) -> DataFrame:
     return keyed_rows(bronze, source).distinct()
 
 
+def _suspects(text: DataFrame, source: Source) -> DataFrame:
+    """The rows that lack a key, or that agree with another row in their codes and first measure.
+
+    They include every row that can be rejected and are usually few. Finding them shuffles one hash per row.
+    """
+    telling = [name for name in text.columns if name in (*source.key, *source.whole_numbers, *source.numbers[:1])]
+    typed = {name: quoted(name) for name in telling} | conversions(telling, source)
+    hashed = derive(text, _hash=f"xxhash64({', '.join(typed.values())})")
+    keyless = " OR ".join(f"{typed[name]} IS NULL" for name in source.key)
+    hashes = summarise(hashed, ["_hash"], _is_suspect=f"count(*) > 1 OR any({keyless})").where("_is_suspect")
+    return hashed.join(materialize(hashes.select("_hash"), "suspects"), "_hash", "left_semi").drop("_hash")
+
+
 def rejected_rows(bronze: DataFrame, source: Source) -> DataFrame:
     """What `clean_rows` leaves out: the `reason`, the `original` text and how many `copies` of it.
 
-    Exact copies are counted before the shuffle, so the window sees only the different spellings of
-    one typed row. The smallest spelling counts as the one kept, which makes input order irrelevant.
+    Exact copies are counted before the window, which so sees only the different spellings of one
+    typed row. The smallest spelling counts as the one kept, which makes input order irrelevant.
     """
     text = drop_lineage(bronze)
     columns = column_list(text.columns)
-    spellings = summarise(text, text.columns, _copies="count(*)")
+    spellings = summarise(_suspects(text, source), text.columns, _copies="count(*)")
     typed = derive(spellings, _original=f"struct({columns})", **conversions(text.columns, source))
     keyless = any_null(source.key)
     # Keyless rows are often alike once typed, and none is kept, so each gets a group of its own.

@@ -6,13 +6,12 @@ from goalmart.functions.parsing import instant
 from goalmart.functions.scoring import is_percentage
 from goalmart.functions.sql import first_match, is_in
 from goalmart.literacy import EVENT_FIELDS, EVENT_RATE
-from goalmart.operators.frames import derive, project
+from goalmart.operators.frames import derive, derive_once, project
 
 
 def timed_events(events: DataFrame, text: str = "event_timestamp", name: str = "event_time") -> DataFrame:
     """The rows whose `text` column names an instant, with that instant as the column `name`."""
-    # Parsing inside a generator keeps the filter from being pushed below it and parsing again.
-    return events.selectExpr("*", f"explode(array({instant(text)})) AS {name}").where(f"{name} IS NOT NULL")
+    return derive_once(events, **{name: instant(text)}).where(f"{name} IS NOT NULL")
 
 
 def usable_rows(events: DataFrame, *types: str) -> DataFrame:
@@ -44,7 +43,7 @@ def unusable_rows(events: DataFrame) -> DataFrame:
         "no_rate": f"{EVENT_RATE} IS NULL",
         "rate_out_of_range": f"NOT {is_percentage(EVENT_RATE)}",
     }
-    return derive(events, reason=first_match(reasons)).where("reason IS NOT NULL")
+    return derive_once(events, reason=first_match(reasons)).where("reason IS NOT NULL")
 
 
 def newest(condition: str = "TRUE", time: str = "event_time", rate: str = EVENT_RATE) -> str:

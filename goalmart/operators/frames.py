@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalmart.functions.exact import Exact
-from goalmart.functions.sql import Constant, column_list, literal, quoted
+from goalmart.functions.sql import Constant, column_list, literal, one_row_each, quoted, record
 
 Expression = str | Exact
 
@@ -27,6 +27,20 @@ def derive(rows: DataFrame, /, **computed: Expression) -> DataFrame:
     return rows.withColumns({name: F.expr(str(expression)) for name, expression in computed.items()})
 
 
+def derive_once(rows: DataFrame, /, **computed: Expression) -> DataFrame:
+    """Add costly columns that will be filtered on.
+
+    Spark pushes a filter below a projection by copying the projection's expressions into it, which
+    repeats their work. It cannot do that to a generator, so the columns come from one of a single row.
+    """
+    return rows.selectExpr("*", one_row_each([record(**computed)]))
+
+
+def keep_where(rows: DataFrame, condition: str) -> DataFrame:
+    """Filter on columns that were costly to compute, without having Spark compute them again for the filter."""
+    return derive_once(rows, _is_kept=condition).where("_is_kept").drop("_is_kept")
+
+
 def summarise(rows: DataFrame, by: Sequence[str] = (), /, **aggregates: Expression) -> DataFrame:
     """One row per distinct value of the `by` columns, or a single row without them."""
     return rows.groupBy(*map(quoted, by)).agg(*map(F.expr, _named(aggregates)))

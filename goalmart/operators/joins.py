@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goalmart.functions.sql import any_null, column_list, quoted
+from goalmart.functions.sql import any_null, column_list, is_in, quoted
 from goalmart.operators.frames import derive, project, stack, summarise
 from goalmart.operators.ordered import previous_value, scan, sliced
 
@@ -13,26 +13,30 @@ from goalmart.operators.ordered import previous_value, scan, sliced
 def attach(left: DataFrame, right: DataFrame, keys: Sequence[str], suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
     """A left join in which either side may repeat a key. Other columns of one name get the `suffixes`.
 
-    Adaptive execution splits a hot key on both sides of an inner join but only on the left of an
-    outer one, so the matched and the unmatched rows are found separately.
+    Adaptive execution splits a hot key on both sides of an inner join, but only on the left of an
+    outer one. So the right side gets a row of nulls for each key it lacks, and the join is inner.
     """
-    keys = list(keys)
     clashes = [name for name in left.columns if name in right.columns and name not in keys]
-    left = left.withColumnsRenamed({name: name + suffixes[0] for name in clashes})
-    right = right.withColumnsRenamed({name: name + suffixes[1] for name in clashes})
-    return stack([left.join(right, keys), left.join(project(right, *keys).distinct(), keys, "left_anti")])
+    key = f"struct({column_list(keys)})"
+    left = derive(left.withColumnsRenamed({name: name + suffixes[0] for name in clashes}), _key=key)
+    right = derive(right.withColumnsRenamed({name: name + suffixes[1] for name in clashes}), _key=key)
+    right = right.where(f"NOT {any_null(keys)}")
+    unmatched = project(left, *keys).distinct().join(project(right, *keys).distinct(), list(keys), "left_anti")
+    joined = left.join(stack([right.drop(*keys), project(unmatched, _key=key)]), "_key")
+    return project(joined, *keys, *(name for name in joined.columns if name not in (*keys, "_key")))
 
 
-def salted_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], salts: int = 1024) -> DataFrame:
-    """An inner join that splits hot keys itself, for micro-batches, which get no adaptive execution.
+def skewed_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot_share: float = 0.005) -> DataFrame:
+    """An inner join that deals with hot keys itself, for micro-batches, which get no adaptive execution.
 
-    Each fact draws a salt from its content. A lookup row is copied once per salt that its key's
-    facts really drew, so quiet keys cost no more copies than they have facts.
+    `lookup` must have one row per key. A sketch names at most `1 / hot_share` keys, among them all
+    that hold that share of the facts. Their lookup rows are broadcast, so their facts stay where
+    they are; the other facts are shuffled as usual. The facts are read three times: cache them.
     """
-    keys = list(keys)
-    salted = derive(facts, _salt=f"pmod(xxhash64({column_list(facts.columns)}), {salts})")
-    copies = project(salted, *keys, "_salt").distinct().join(lookup, keys)
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+    key_hash = f"xxhash64({column_list(keys)})"
+    is_hot = is_in(key_hash, project(facts, key=key_hash).freqItems(["key"], hot_share).first()[0])
+    hot = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), list(keys))
+    return stack([hot, facts.where(f"NOT {is_hot}").join(lookup, list(keys))])
 
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

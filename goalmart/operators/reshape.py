@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from goalmart.errors import JobError
 from goalmart.functions.sql import any_null, is_in, quoted
-from goalmart.operators.frames import summarise
+from goalmart.operators.frames import keep_where, summarise
 
 
 def in_year(rows: DataFrame, year: int, networks: Iterable[int] | None = None) -> DataFrame:
@@ -21,7 +21,7 @@ def columns_containing(rows: DataFrame, fragment: str) -> list[str]:
 
 def complete_in(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The rows that have a value in all of the columns."""
-    return rows.where(f"NOT {any_null(columns)}")
+    return keep_where(rows, f"NOT {any_null(columns)}")
 
 
 def years_present(rows: DataFrame) -> list[int]:

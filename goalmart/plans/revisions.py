@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 
 from goalmart.catalog import DELIVERED_RESULTS, REJECTED_DELIVERIES, SILVER
 from goalmart.errors import MissingTableError
-from goalmart.functions.sql import column_list, is_in, quoted
-from goalmart.literacy import MUNICIPAL_RESULTS, RESULT_MEASURES
-from goalmart.operators.cleaning import keyed_rows
-from goalmart.operators.frames import derive, project, stack, summarise
+from goalmart.functions.sql import any_null, column_list, is_in, quoted
+from goalmart.literacy import MUNICIPAL_RESULTS, MUNICIPAL_TARGETS, MUNICIPALITIES, RESULT_MEASURES
+from goalmart.operators.cleaning import typed_rows
+from goalmart.operators.frames import derive, keep_where, project, stack, summarise
 from goalmart.operators.joins import without_keys
 from goalmart.operators.lineage import add_lineage
+from goalmart.plans.silver import consolidate
 from goalmart.sources.deliveries import ACCEPTED, IGNORED, delivered_records, judge_deliveries
 from goalmart.sources.lake import Lake
 from goalmart.sources.scratch import materialize
@@ -37,7 +38,8 @@ def vet_deliveries(lake: Lake, files: DataFrame) -> DataFrame:
 
 
 def _typed_records(files: DataFrame) -> DataFrame:
-    records = keyed_rows(delivered_records(files, RESULT_COLUMNS), MUNICIPAL_RESULTS)
+    typed = typed_rows(delivered_records(files, RESULT_COLUMNS), MUNICIPAL_RESULTS)
+    records = keep_where(typed, f"NOT {any_null(MUNICIPAL_RESULTS.key)}")
     return project(
         records, *RESULT_COLUMNS, _delivered_at="modified_at", _source_file="file_name", _record_no="record_no"
     )
@@ -77,3 +79,16 @@ def apply_deliveries(lake: Lake, files: DataFrame) -> DataFrame:
     if stored is None:
         raise MissingTableError(f"there is no {table} to merge deliveries into")
     return lake.replace(table, merge_deliveries(stored, files))
+
+
+def run_deliveries(lake: Lake, files: DataFrame) -> DataFrame:
+    """Vet, land and merge the deliveries, and return every file's verdict.
+
+    The joined municipal table is rebuilt too, so that the next Gold build sees the revisions.
+    """
+    verdicts = vet_deliveries(lake, files)
+    land_deliveries(lake, files)
+    results = apply_deliveries(lake, files).drop("merge_action", *_VERSION)
+    targets = lake.read(SILVER[MUNICIPAL_TARGETS.name])
+    lake.replace(SILVER[MUNICIPALITIES.consolidated], consolidate(results, targets, MUNICIPALITIES))
+    return verdicts

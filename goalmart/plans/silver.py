@@ -6,13 +6,15 @@ tables are written before the first is published, so a failure leaves the earlie
 """
 
 from collections.abc import Mapping
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 
 from goalmart.catalog import BRONZE, QUARANTINE, SILVER
 from goalmart.errors import QualityGateError
 from goalmart.functions.sql import literal, total
-from goalmart.literacy import AREA_LEVELS, RATE, SOURCES, TURNOUT, AreaLevel
+from goalmart.literacy import AREA_LEVELS, RATE, SOURCES, TURNOUT, AreaLevel, Source
 from goalmart.operators.cleaning import DUPLICATE, NULL_KEY, clean_rows, rejected_rows, typed_rows
 from goalmart.operators.frames import derive, evaluated, project, stack, stack_labelled, summarise
 from goalmart.operators.joins import attach
@@ -68,13 +70,18 @@ def publish_gated(lake: Lake, bronze: Mapping[str, DataFrame]) -> DataFrame:
 
 def publish_with_quarantine(lake: Lake, bronze: Mapping[str, DataFrame]) -> DataFrame:
     """Publish the clean rows and quarantine the rest. Returns where each table's rows went."""
-    contents = {}
-    for source in SOURCES:
-        text = bronze[source.name]
-        contents[SILVER[source.name]] = clean_rows(text, source)
-        contents[QUARANTINE[source.name]] = stack_labelled("fonte", {source.name: rejected_rows(text, source)})
-    staged = _stage(lake, contents)
-    side_by_side(lake.spark, lambda source: require_clean(staged[SILVER[source.name]].rows, source), SOURCES)
+
+    def stage_clean(source: Source) -> Staged:
+        staged = lake.stage(SILVER[source.name], clean_rows(bronze[source.name], source))
+        require_clean(staged.rows, source)
+        return staged
+
+    def stage_rejected(source: Source) -> Staged:
+        rejected = stack_labelled("fonte", {source.name: rejected_rows(bronze[source.name], source)})
+        return lake.stage(QUARANTINE[source.name], rejected)
+
+    writes = [partial(write, source) for source in SOURCES for write in (stage_clean, stage_rejected)]
+    staged = {written.table: written for written in side_by_side(lake.spark, call, writes)}
     return _account(_join_and_publish(lake, staged))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from goalmart.errors import QualityGateError
 from goalmart.functions.exact import count_percent
 from goalmart.functions.parsing import number
-from goalmart.functions.sql import Constant, is_in, literal, one_row_each, quoted, record, total
+from goalmart.functions.sql import Constant, compiled_apart, is_in, literal, one_row_each, quoted, record, total
 from goalmart.operators.frames import constant_rows, derive, project, stack, summarise
 from goalmart.operators.joins import key_presence
 from goalmart.operators.lineage import LOADER_VERSION, drop_lineage
@@ -81,9 +81,9 @@ def impossible_values(columns: Iterable[str]) -> dict[tuple[str, str], str]:
     conditions = {}
     for name in columns:
         text = f"string({quoted(name)})"
-        conditions[name, NEGATIVE] = f"(contains({text}, '-') AND {number(text)} < 0)"
+        conditions[name, NEGATIVE] = compiled_apart(f"contains({text}, '-') AND {number(text)} < 0")
         if any(fragment in name.lower() for fragment in PERCENTAGE_FRAGMENTS):
-            conditions[name, ABOVE_100] = f"({number(text)} > 100)"
+            conditions[name, ABOVE_100] = compiled_apart(f"{number(text)} > 100")
     return conditions
 
 

@@ -6,10 +6,10 @@ follow from counts per key on each side. The join itself is never run for a repo
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from goalmart.errors import QualityGateError
-from goalmart.functions.sql import any_null, literal, quoted, record, total
+from goalmart.functions.sql import any_null, column_list, literal, quoted, record, total
 from goalmart.literacy import AREA_LEVELS, GOAL_YEAR, NATIONAL_TARGETS, TARGET_COLUMNS, AreaLevel, Source
 from goalmart.operators.cleaning import conversions, fraction_count
 from goalmart.operators.frames import derive, project, stack, summarise
@@ -107,10 +107,18 @@ def candidate_grades(bronze: Mapping[str, DataFrame]) -> DataFrame:
 
 def require_clean(rows: DataFrame, source: Source) -> None:
     """Raise `QualityGateError` if a typed table holds a repeated row or an incomplete key."""
-    found = summarise(
-        row_kinds(rows), copies=total("_copies - 1"), keyless=total(f"if({any_null(source.key)}, _copies, 0)")
-    ).first()
-    if found.copies or found.keyless:
+
+    def faults(kinds: DataFrame) -> Row:
+        return summarise(kinds, copies=total("_copies - 1"), keyless=total("if(_keyless, _copies, 0)")).first()
+
+    columns = column_list(rows.columns)
+    marked = derive(rows, _keyless=any_null(source.key))
+    # Rows with different hashes differ, so a clean table passes on a shuffle of hashes alone.
+    hashes = project(marked, "_keyless", _long_hash=f"xxhash64({columns})", _short_hash=f"hash({columns})")
+    if not any(faults(row_kinds(hashes))):
+        return
+    found = faults(row_kinds(marked))
+    if any(found):
         raise QualityGateError(f"{source.name} has {found.copies} repeated rows and {found.keyless} without a key")
 
 

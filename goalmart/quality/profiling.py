@@ -120,17 +120,14 @@ def with_inferred_types(text: DataFrame) -> DataFrame:
 def typing_losses(bronze: DataFrame, source: Source) -> DataFrame:
     """Per converted column: the filled cells, those that typing turns into null, and the commonest such text."""
     readers = conversions(bronze.columns, source)
+    # A cell that parses stands as null from here on, so that all such cells of a column count as one group.
+    losses = derive(bronze, **{f"_lost_{name}": f"nvl2({typed}, NULL, {quoted(name)})" for name, typed in readers.items()})
     outcomes = (
-        record(
-            coluna=literal(name),
-            is_filled=f"{quoted(name)} IS NOT NULL",
-            lost_text=f"if({typed} IS NULL, {quoted(name)}, NULL)",
-        )
-        for name, typed in readers.items()
-    )
-    counts = summarise(
-        bronze.selectExpr(one_row_each(outcomes)).where("is_filled"), ["coluna", "lost_text"], cells="count(*)"
+        record(coluna=literal(name), is_filled=f"{quoted(name)} IS NOT NULL", lost_text=quoted(f"_lost_{name}"))
+        for name in readers
     )
+    filled = losses.selectExpr(one_row_each(outcomes)).where("is_filled")
+    counts = summarise(filled, ["coluna", "lost_text"], cells="count(*)")
     unfilled = constant_rows(bronze.sparkSession, [(name, 0) for name in readers], coluna="string", cells="bigint")
     lost_cells = "if(lost_text IS NULL, 0, cells)"
     return summarise(

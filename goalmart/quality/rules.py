@@ -24,7 +24,7 @@ from goalmart.literacy import (
     TARGET_YEARS,
     TARGETED_NETWORK,
 )
-from goalmart.operators.frames import constant_rows, derive, project, stack, stack_labelled
+from goalmart.operators.frames import constant_rows, derive, keep_where, project, stack, stack_labelled
 from goalmart.operators.lineage import LINEAGE_COLUMNS
 from goalmart.operators.yearly import MUNICIPAL_YEAR, YEARLY_RATE, reported_rates
 from goalmart.quality import checks
@@ -91,7 +91,8 @@ def code_violations(spark: SparkSession, typed: Mapping[str, DataFrame]) -> Data
 def derived_mismatches(rows: DataFrame, stored: str, expected: Exact, tolerance: float = 0) -> DataFrame:
     """Rows whose stored figure is further than `tolerance` from what it is derived from, at two decimals."""
     given, due, allowed = Exact.of(stored), Exact.column("_due"), Exact.of(tolerance)
-    wrong = derive(rows, _due=expected.rounded(2)).where(f"{allowed.below(given - due)} OR {allowed.below(due - given)}")
+    is_wrong = f"{allowed.below(given - due)} OR {allowed.below(due - given)}"
+    wrong = keep_where(derive(rows, _due=expected.rounded(2)), is_wrong)
     return project(wrong, *MUNICIPAL_YEAR, stored_value=stored, expected_value=due.value)
 
 
@@ -108,7 +109,7 @@ def wrong_top_levels(results: DataFrame, tolerance: float = SHARE_TOLERANCE) ->
     for share in lower:
         remainder -= Exact.of(share)
     # Doubles clear most rows cheaply. The margin covers rounding the remainder to two decimals.
-    suspects = results.where(f"abs({remainder.value} - {top}) > {tolerance} - 0.01")
+    suspects = keep_where(results, f"abs({remainder.value} - {top}) > {tolerance} - 0.01")
     return derived_mismatches(derive(suspects, _rest=remainder), top, Exact.column("_rest"), tolerance)
 
 

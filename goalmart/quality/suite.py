@@ -33,7 +33,7 @@ def _table_findings(rows: DataFrame, null_limit_pct: float) -> DataFrame:
         checks.exceeds_null_limit(total(f"if({quoted(name)} IS NULL, _copies, 0)"), total("_copies"), null_limit_pct)
         for name in columns
     )
-    impossible = (f"count_if({condition}) > 0" for condition in checks.impossible_values(columns).values())
+    impossible = (f"any({condition}) IS TRUE" for condition in checks.impossible_values(columns).values())
     counts = summarise(
         checks.row_kinds(rows),
         duplicatas=total("_copies - 1"),

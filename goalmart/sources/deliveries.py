@@ -81,12 +81,13 @@ def delivered_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
         "_others",
         "posexplode_outer(records) AS (_place, _fields)",
     )
+    reordered = derive(records.where("_place IS NOT NULL"), _values=f"transform(_known, place -> {_cell('place')})")
     return project(
-        records.where("_place IS NOT NULL"),
+        reordered,
         "file_name",
         "modified_at",
         record_no="_place + 1L",
-        **{name: _cell(f"get(_known, {place})") for place, name in enumerate(columns)},
+        **{name: f"get(_values, {place})" for place, name in enumerate(columns)},
         _extra=f"map_from_arrays(_other_names, transform(_others, place -> {_cell('place')}))",
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from goalmart.functions import json_text
 from goalmart.functions.sql import is_in
 from goalmart.literacy import EVENT_RATE
-from goalmart.operators.frames import derive, project
+from goalmart.operators.frames import derive, derive_once, project
 
 EVENT_SUFFIX = ".json"
 
@@ -22,8 +22,7 @@ DECLARED_KEYS = (*TEXT_KEYS.values(), EVENT_RATE)
 def parse_files(files: DataFrame) -> DataFrame:
     """Add `members`, which is null unless the body is exactly one standard JSON object."""
     documents = derive(files, _document=json_text.parse_document("body"))
-    # A generator keeps later filters from being pushed below the parsing and repeating it.
-    return documents.selectExpr(*files.columns, f"explode(array({json_text.sole_object('_document')})) AS members")
+    return derive_once(documents, members=json_text.sole_object("_document")).drop("_document")
 
 
 def events_in(parsed: DataFrame) -> DataFrame:

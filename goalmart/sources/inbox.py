@@ -4,13 +4,13 @@ An inbox is either a real folder or a Parquet table into which files have been p
 moving files costs one storage call each, so senders of very many files should pack them.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import Protocol
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from goalmart.operators.frames import constant_rows, project
-from goalmart.session import side_by_side
 from goalmart.sources.storage import Storage
 
 
@@ -30,7 +30,7 @@ class Inbox(Protocol):
 
 def stream_parquet(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet file or folder as a stream."""
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    reader = spark.readStream.schema(spark.read.parquet(str(path)).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes only folders and patterns. A pattern with one choice also matches a file.
@@ -102,8 +102,10 @@ class FolderInbox:
 
     def acknowledge(self, batch: DataFrame) -> None:
         if self.processed:
+            # `files_per_batch` bounds the list. Moves wait on storage, so several run at a time.
             names = [row.file_name for row in batch.select("file_name").collect()]
-            side_by_side(self.spark, self._move_to_processed, names)
+            with ThreadPoolExecutor() as pool:
+                list(pool.map(self._move_to_processed, names))
 
     def _move_to_processed(self, name: str) -> None:
         destination = f"{self.processed}/{name}"

@@ -7,7 +7,7 @@ One job at a time may write a given table.
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from uuid import uuid4
@@ -80,7 +80,8 @@ class Lake:
         return f"{self.root}/_checkpoints/{table}"
 
     def exists(self, table: Table) -> bool:
-        return self._storage.exists(self.path(table))
+        path = self.path(table)
+        return self._storage.exists(path) and not (table.appended and self._storage.is_empty(path))
 
     def read(self, table: Table) -> DataFrame:
         """The published rows. Raises `MissingTableError` if there is no such table."""
@@ -94,6 +95,12 @@ class Lake:
             return self._scan(path, schema)
         return self.spark.read.parquet(path)
 
+    def stream(self, table: Table, columns: Mapping[str, str]) -> DataFrame:
+        """The batches of an appended table as a stream with the given column types. It may have none yet."""
+        self._storage.make_folder(self.path(table))
+        schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
+        return self.spark.readStream.schema(schema).parquet(self.path(table), recursiveFileLookup=True)
+
     def find(self, table: Table) -> DataFrame | None:
         """The published rows, or None if there is no such table."""
         return self.read(table) if self.exists(table) else None

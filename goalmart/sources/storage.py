@@ -17,6 +17,9 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def is_empty(self, folder: str) -> bool:
+        return not self._files.listStatusIterator(self._path(folder)).hasNext()
+
     def names_in(self, folder: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))]
 

@@ -43,8 +43,7 @@ def read_events(lake: Lake) -> DataFrame:
 
 def stream_events(lake: Lake) -> DataFrame:
     """The Bronze event table as a stream, for the jobs that follow it."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in _EVENT_COLUMNS.items())
-    return lake.spark.readStream.schema(schema).parquet(lake.path(EVENTS), recursiveFileLookup=True)
+    return lake.stream(EVENTS, _EVENT_COLUMNS)
 
 
 def read_archive(lake: Lake) -> DataFrame:
@@ -52,6 +51,11 @@ def read_archive(lake: Lake) -> DataFrame:
     return _read_all(lake, EVENT_ARCHIVE, _ARCHIVE_COLUMNS)
 
 
+def stream_archived_files(lake: Lake) -> DataFrame:
+    """The archive as a stream, for jobs that watch the files without competing for the inbox."""
+    return lake.stream(EVENT_ARCHIVE, _ARCHIVE_COLUMNS)
+
+
 def import_events(lake: Lake, history: DataFrame, name: str = "history") -> None:
     """Add events that were stored elsewhere, as they are. Importing under the same name again adds nothing."""
     lake.append_once(EVENTS, history, name)

@@ -13,8 +13,8 @@ from goalmart.functions.sql import is_in, literal
 from goalmart.functions.utc import SECONDS_PER_HOUR, period_start, utc_date, utc_year
 from goalmart.literacy import EVENT_RATE, MEASUREMENT, TARGET_UPDATE, TARGET_YEARS
 from goalmart.operators.events import newest, timed_events, unusable_rows, usable_events, usable_rows
-from goalmart.operators.frames import cached, derive, project, stack, summarise
-from goalmart.operators.joins import salted_lookup, without_keys
+from goalmart.operators.frames import cached, derive, derive_once, project, stack, summarise
+from goalmart.operators.joins import skewed_lookup, without_keys
 from goalmart.operators.yearly import MUNICIPAL_YEAR, YEARLY_TARGET, yearly_targets
 from goalmart.sources.lake import BUCKET, Lake
 from goalmart.sources.scratch import materialize
@@ -106,13 +106,10 @@ def start_moving_means(
 def far_below_target(measurements: DataFrame, in_force: DataFrame, margin: float = CLASS_WIDTH) -> DataFrame:
     """The measurements that are more than `margin` points below the `target` of their municipality and year."""
     facts = project(measurements, "event_id", "id_municipio", "event_time", ano=utc_year("event_time"), rate=EVENT_RATE)
-    judged = project(
-        salted_lookup(facts, in_force, MUNICIPAL_YEAR),
-        *facts.columns,
-        meta_ano_vigente=YEARLY_TARGET.value,
-        diferenca_meta=gap(Exact.of("rate"), YEARLY_TARGET),
-    )
-    return judged.where(f"diferenca_meta < {-margin}")
+    # Doubles clear most measurements cheaply; the rest are judged on their exact, rounded gap.
+    suspects = skewed_lookup(facts, in_force, MUNICIPAL_YEAR).where(f"rate - {YEARLY_TARGET.value} < {0.01 - margin}")
+    judged = derive_once(suspects, meta_ano_vigente=YEARLY_TARGET.value, diferenca_meta=gap(Exact.of("rate"), YEARLY_TARGET))
+    return project(judged.where(f"diferenca_meta < {-margin}"), *facts.columns, "meta_ano_vigente", "diferenca_meta")
 
 
 def start_target_alerts(
@@ -126,8 +123,6 @@ def start_target_alerts(
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as measurements:
-            # The replay filter commits its state only as the batch is read, even if the alerts are already stored.
-            measurements.count()
             lake.append_once(TARGET_ALERTS, far_below_target(measurements, in_force, margin), batch_name(batch, batch_id))
 
     return start(usable_events(events, MEASUREMENT).writeStream.foreachBatch(alert), lake, TARGET_ALERTS, every)
