@@ -1,66 +1,61 @@
 """Analyses of the whole event history, the largest table. Where an estimate will do, a sketch gives it."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goalmart.functions.exact import Exact
-from goalmart.functions.parsing import instant
 from goalmart.functions.scoring import is_percentage
-from goalmart.functions.sql import is_in
-from goalmart.functions.utc import MICROS_PER_SECOND, SECONDS_PER_DAY, SECONDS_PER_HOUR, micros_between, utc_date
-from goalmart.literacy import EVENT_RATE, MEASUREMENT, TARGET_UPDATE
+from goalmart.functions.utc import SECONDS_PER_DAY, SECONDS_PER_HOUR, elapsed, utc_date
+from goalmart.literacy import EVENT_RATE, MEASUREMENT
 from goalmart.operators import quantiles
-from goalmart.operators.events import timed_events, usable_events, usable_rows
-from goalmart.operators.frames import derive, project, summarise
-from goalmart.operators.joins import asof_join
+from goalmart.operators.events import target_updates, timed_events, usable_events
+from goalmart.operators.joins import asof_join, balanced_join, find_hot_keys
+from goalmart.operators.sketches import commonest_values
 from goalmart.operators.yearly import with_verdict
 
 
 def judge_measurements(events: DataFrame) -> DataFrame:
     """Each measurement against the target update that was in force at its moment, however old."""
-    measurements = project(usable_events(events, MEASUREMENT), "event_id", "id_municipio", "event_time", rate=EVENT_RATE)
-    updates = summarise(
-        usable_rows(events, TARGET_UPDATE).withColumnRenamed("event_time", "target_time"),
-        ["id_municipio", "target_time"],
-        target=f"max({EVENT_RATE})",
-    ).select("id_municipio", "target", "target_time")
-    matched = asof_join(measurements, updates, ["id_municipio"], "event_time", "target_time")
-    return with_verdict(matched, Exact.of("rate"), Exact.of("target"))
+    measurements = usable_events(events, MEASUREMENT).select("event_id", "id_municipio", "event_time", "rate")
+    updates = target_updates(events).select("id_municipio", "target", "target_time")
+    return with_verdict(asof_join(measurements, updates, ["id_municipio"], "event_time", "target_time"))
 
 
 def daily_delays(events: DataFrame) -> DataFrame:
     """Per day of storing, how many seconds events took from happening to being stored, with exact quantiles."""
-    stored = timed_events(timed_events(events), "_ingestion_timestamp", "stored_time")
-    delays = project(
-        stored,
-        stored_date=utc_date("stored_time"),
-        delay=f"{micros_between('event_time', 'stored_time')} / {MICROS_PER_SECOND}",
+    delays = timed_events(timed_events(events), "_ingestion_timestamp", "stored_time").select(
+        utc_date("stored_time").alias("stored_date"), elapsed("event_time", "stored_time").alias("delay")
     )
-    return summarise(
-        quantiles.value_ranks(delays, ["stored_date"], "delay"),
-        ["stored_date"],
-        event_rows="sum(copies)",
-        early="sum(if(value < 0, copies, 0))",
-        over_hour=f"sum(if(value > {SECONDS_PER_HOUR}, copies, 0))",
-        over_day=f"sum(if(value > {SECONDS_PER_DAY}, copies, 0))",
-        median_delay=quantiles.quantile(0.5),
-        p99_delay=quantiles.quantile(0.99),
-        max_delay="max(value)",
+    delay, copies = F.col("value"), F.col("copies")
+    bands = {"early": delay < 0, "over_hour": delay > SECONDS_PER_HOUR, "over_day": delay > SECONDS_PER_DAY}
+    return (
+        quantiles.value_ranks(delays, ["stored_date"], "delay")
+        .groupBy("stored_date")
+        .agg(
+            F.sum(copies).alias("event_rows"),
+            *(F.sum(F.when(is_in_band, copies).otherwise(0)).alias(name) for name, is_in_band in bands.items()),
+            quantiles.quantile(0.5).alias("median_delay"),
+            quantiles.quantile(0.99).alias("p99_delay"),
+            F.max(delay).alias("max_delay"),
+        )
     )
 
 
 def monthly_quartiles(events: DataFrame, register: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Estimated quartiles of the reported measurements per state and month, within `rank_error` of their rank."""
-    reported = timed_events(events.where(f"event_type = '{MEASUREMENT}' AND {is_percentage(EVENT_RATE)}"))
-    rates = project(reported, "id_municipio", month_start=f"trunc({utc_date('event_time')}, 'month')", rate=EVENT_RATE)
-    # The events are the left side of the join, where adaptive execution splits a flooding municipality.
-    sketches = summarise(
-        rates.join(register.select("id_municipio", "sigla_uf"), "id_municipio", "left"),
-        ["sigla_uf", "month_start"],
-        n="count(*)",
-        _quartiles=f"approx_percentile(rate, array(0.25, 0.5, 0.75), {round(1 / rank_error)})",
+    reported = events.where((F.col("event_type") == MEASUREMENT) & is_percentage(F.col(EVENT_RATE)))
+    month_start = F.trunc(utc_date("event_time"), "month").alias("month_start")
+    rates = balanced_join(
+        timed_events(reported).select("id_municipio", month_start, EVENT_RATE),
+        register.select("id_municipio", "sigla_uf"),
+        ["id_municipio"],
+        left_hot=find_hot_keys(reported, ["id_municipio"]),
+    )
+    quartiles = F.approx_percentile(EVENT_RATE, [0.25, 0.5, 0.75], round(1 / rank_error))
+    return rates.groupBy("sigla_uf", "month_start").agg(
+        F.count("*").alias("n"), quartiles[0].alias("q1"), quartiles[1].alias("median"), quartiles[2].alias("q3")
     )
-    return derive(sketches, q1="_quartiles[0]", median="_quartiles[1]", q3="_quartiles[2]").drop("_quartiles")
 
 
 def active_municipalities(events: DataFrame, precision_bits: int = 14) -> DataFrame:
@@ -70,31 +65,26 @@ def active_municipalities(events: DataFrame, precision_bits: int = 14) -> DataFr
     default precision has a standard error of 0.8 percent.
     """
     # Ids are hashed first because the sketch would ignore an empty text.
-    senders = project(
-        timed_events(events.where("id_municipio IS NOT NULL")),
-        day=utc_date("event_time"),
-        sender="xxhash64(id_municipio)",
-    )
-    days = summarise(senders, ["day"], event_rows="count(*)", sketch=f"hll_sketch_agg(sender, {precision_bits:d})")
-    spans = derive(days, span="explode(array(string(day), substring_index(string(day), '-', 2), 'all'))")
-    return summarise(
-        spans, ["span"], event_rows="sum(event_rows)", municipios="hll_sketch_estimate(hll_union_agg(sketch))"
+    sketch = F.hll_sketch_agg(F.xxhash64("id_municipio"), precision_bits)
+    day = F.col("day").cast("string")
+    return (
+        timed_events(events.where("id_municipio IS NOT NULL"))
+        .groupBy(utc_date("event_time").alias("day"))
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .withColumn("span", F.explode(F.array(day, F.substring_index(day, "-", 2), F.lit("all"))))
+        .groupBy("span")
+        .agg(F.sum("rows").alias("event_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("municipios"))
     )
 
 
 def busiest_municipalities(events: DataFrame, share: float = 0.005) -> DataFrame:
-    """The municipalities that hold at least `share` of all rows with an id.
+    """The municipalities that hold at least `share` of all rows with an id, from one pass and no shuffle of rows.
 
-    A frequent-items sketch of fixed size names the candidates, which include every such
-    municipality. A second pass counts just those, so neither pass shuffles a row per municipality.
+    None of them is missed. Counts may be too high by a tenth of `share`, so a near miss may appear too.
     """
-    senders = events.select("id_municipio").where("id_municipio IS NOT NULL")
-    candidates = senders.freqItems(["id_municipio"], share / 2).first()[0]
-    counts = summarise(
-        project(senders, id_municipio=f"if({is_in('id_municipio', candidates)}, id_municipio, NULL)"),
-        ["id_municipio"],
-        event_rows="count(*)",
+    senders = events.where("id_municipio IS NOT NULL")
+    return (
+        commonest_values(senders, F.col("id_municipio"), math.ceil(2 / share))
+        .toDF("id_municipio", "event_rows", "total_rows")
+        .where(F.col("event_rows") / F.col("total_rows") >= share)
     )
-    totals = summarise(counts, counted="array_agg(struct(id_municipio, event_rows))", total_rows="sum(event_rows)")
-    listed = totals.select(F.inline("counted"), "total_rows")
-    return listed.where(f"id_municipio IS NOT NULL AND event_rows >= {share} * total_rows")

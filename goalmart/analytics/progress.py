@@ -2,13 +2,12 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from goalmart.analytics.regional import located
-from goalmart.functions.exact import Exact
-from goalmart.functions.scoring import gap
-from goalmart.functions.sql import is_in, literal
+from goalmart.functions.decimals import exact_mean, round_half_even
+from goalmart.functions.scoring import gap, reaches, within_scale
 from goalmart.literacy import (
     BASE_YEAR,
     FIRST_YEAR,
@@ -21,134 +20,120 @@ from goalmart.literacy import (
     TARGET_YEARS,
     AreaLevel,
 )
-from goalmart.operators.frames import derive, project, summarise
 from goalmart.operators.ordered import position, scan, sliced
-from goalmart.operators.reshape import columns_containing, complete_in, in_year
-from goalmart.operators.yearly import (
-    GOAL,
-    MUNICIPAL_YEAR,
-    YEARLY_RATE,
-    YEARLY_TARGET,
-    plausible_rates,
-    reported_rates,
-    with_change,
-    with_verdict,
-    yearly_targets,
-)
+from goalmart.operators.reshape import columns_containing, complete_in, in_year, in_years
+from goalmart.operators.yearly import plausible_rates, reported_rates, with_change, with_verdict, yearly_targets
 
 
 def extract_results(
     results: DataFrame, year: int = REPORT_YEAR, networks: Iterable[int] = RANKED_NETWORKS, fragment: str = "nivel"
 ) -> DataFrame:
     """One year's rows of the chosen networks, with the rate and the columns named by `fragment` all filled."""
-    identity = ["id_municipio", "rede"]
-    measures = list(dict.fromkeys([RATE, *columns_containing(results, fragment)]))
-    complete = complete_in(in_year(results, year, networks), measures)
-    return project(complete, *dict.fromkeys([*identity, *measures]), ano_referencia=literal(year))
+    measures = [RATE, *columns_containing(results, fragment)]
+    shown = dict.fromkeys(["id_municipio", "rede", *measures])
+    return complete_in(in_year(results, year, networks), measures).select(*shown, F.col("ano").alias("ano_referencia"))
 
 
 def standings(results: DataFrame, targets: DataFrame, level: AreaLevel) -> DataFrame:
     """Rate, target, gap and class per entity and year. As in Gold, only municipal rates are rounded first."""
     rates = reported_rates(results, level.key)
     if level == MUNICIPALITIES:
-        rates = derive(rates, rate=YEARLY_RATE.rounded(2))
-    return with_verdict(rates.join(yearly_targets(targets, level.key), level.key, "left"), YEARLY_RATE, YEARLY_TARGET)
+        rates = rates.withColumn("rate", F.bround("rate", 2))
+    return with_verdict(rates.join(yearly_targets(in_years(targets, TARGET_YEARS), level.key), level.key, "left"))
 
 
 def class_shares(judged: DataFrame) -> DataFrame:
     """The number and percentage of entities in each class, per year."""
-    counts = summarise(judged, ["ano", "classificacao"], entities="count(*)")
-    return derive(counts, pct="100D * entities / sum(entities) OVER (PARTITION BY ano)")
+    counts = judged.groupBy("ano", "classificacao").agg(F.count("*").alias("entities"))
+    return counts.withColumn("pct", F.col("entities") * 100.0 / F.sum("entities").over(Window.partitionBy("ano")))
 
 
 def worst_shortfalls(results: DataFrame, targets: DataFrame, register: DataFrame, places: int = 10) -> DataFrame:
     """The municipalities furthest below target in each state and year."""
-    targeted = is_in("ano", TARGET_YEARS)
-    short = standings(results.where(targeted), targets.where(targeted), MUNICIPALITIES).where("diferenca_meta < 0")
-    # With the filter right on row_number, Spark keeps only each task's top rows before it shuffles.
-    worst = derive(
-        short.join(register.where("sigla_uf IS NOT NULL"), "id_municipio"),
-        _place="row_number() OVER (PARTITION BY sigla_uf, ano ORDER BY diferenca_meta, id_municipio)",
-    ).where(f"_place <= {places:d}")
-    shown = derive(worst, posicao="bigint(_place)", **{RATE: YEARLY_RATE.value}, meta_ano_vigente=YEARLY_TARGET.value)
-    return project(shown, "sigla_uf", "ano", "posicao", "id_municipio", "nome", RATE, "meta_ano_vigente", "diferenca_meta")
+    worst_first = Window.partitionBy("sigla_uf", "ano").orderBy("diferenca_meta", "id_municipio")
+    return (
+        standings(in_years(results, TARGET_YEARS), targets, MUNICIPALITIES)
+        .where("diferenca_meta < 0")
+        .join(register.where("sigla_uf IS NOT NULL"), "id_municipio")
+        # With the filter right on the row number, Spark keeps only each task's top rows before it shuffles.
+        .withColumn("place", F.row_number().over(worst_first))
+        .where(F.col("place") <= places)
+        .select(
+            "sigla_uf",
+            "ano",
+            F.col("place").cast("bigint").alias("posicao"),
+            "id_municipio",
+            "nome",
+            F.col("rate").alias(RATE),
+            F.col("target").alias("meta_ano_vigente"),
+            "diferenca_meta",
+        )
+    )
 
 
 def rank_municipalities(
-    results: DataFrame, register: DataFrame, year: int = REPORT_YEAR, networks: Iterable[int] = RANKED_NETWORKS
+    results: DataFrame,
+    register: DataFrame,
+    year: int = REPORT_YEAR,
+    networks: Iterable[int] = RANKED_NETWORKS,
+    goal: float = GOAL_RATE,
 ) -> DataFrame:
     """Every municipality's place in the country and in its state, with unknown rates last and ties by id."""
-    rates = project(
-        located(reported_rates(in_year(results, year, networks), ["id_municipio"]), register, "sigla_uf"),
+    rate = F.col("rate")
+    rates = located(reported_rates(in_year(results, year, networks), ["id_municipio"]), register, "sigla_uf")
+    national = scan(sliced(rates, [rate.desc_nulls_last(), "id_municipio"]), posicao_ranking=position())
+    return scan(national, ["sigla_uf"], in_state=position()).select(
         "id_municipio",
         "sigla_uf",
-        **{RATE: YEARLY_RATE.value},
-        distancia_meta_2030=gap(GOAL, YEARLY_RATE),
-        bateu_meta_2030=YEARLY_RATE.at_least(GOAL),
+        rate.alias(RATE),
+        "posicao_ranking",
+        F.when(F.isnotnull("sigla_uf"), F.col("in_state")).alias("posicao_uf"),
+        gap(F.lit(float(goal)), rate).alias("distancia_meta_2030"),
+        reaches(rate, goal).alias("bateu_meta_2030"),
     )
-    national = scan(sliced(rates, [F.desc_nulls_last(RATE), "id_municipio"]), posicao_ranking=position())
-    ranked = derive(scan(national, ["sigla_uf"], _in_state=position()), posicao_uf="nvl2(sigla_uf, _in_state, NULL)")
-    return project(ranked, *rates.columns[:3], "posicao_ranking", "posicao_uf", *rates.columns[3:])
 
 
 def yearly_changes(results: DataFrame) -> DataFrame:
     """Each municipality's change since exactly the year before. A skipped year is not bridged."""
-    over_years = "OVER (PARTITION BY id_municipio ORDER BY ano)"
-    before = Exact.column("_before")
-    paired = derive(reported_rates(results), _before=f"if(lag(ano) {over_years} + 1 = ano, lag(rate) {over_years}, NULL)")
-    shown = project(paired, *MUNICIPAL_YEAR, "rate", "_before", **{RATE: YEARLY_RATE.value}, taxa_anterior=before.value)
-    return with_change(shown, before, YEARLY_RATE).drop("rate", "_before")
+    over_years = Window.partitionBy("id_municipio").orderBy("ano")
+    before = F.when(F.lag("ano").over(over_years) + 1 == F.col("ano"), F.lag(RATE).over(over_years))
+    rates = reported_rates(results).withColumnRenamed("rate", RATE)
+    return with_change(rates.withColumn("taxa_anterior", before), "taxa_anterior", RATE)
 
 
-def mean_progress(results: DataFrame, level: AreaLevel, base_year: int = BASE_YEAR, year: int = REPORT_YEAR) -> DataFrame:
+def mean_progress(
+    results: DataFrame, level: AreaLevel, base_year: int = BASE_YEAR, year: int = REPORT_YEAR, goal: float = GOAL_RATE
+) -> DataFrame:
     """One row: the mean of the entities' rates in two years, its change and the distance left to the goal."""
-    rates = reported_rates(results.where(is_in("ano", [base_year, year])), level.key)
-    means = summarise(rates, **{f"media_{y}": YEARLY_RATE.only_if(f"ano = {y}").mean().value for y in (base_year, year)})
-    return derive(means, variacao=f"media_{year} - media_{base_year}", distancia_meta_2030=f"{GOAL_RATE} - media_{year}")
+    old, new = (exact_mean(F.when(F.col("ano") == one, F.col("rate"))) for one in (base_year, year))
+    return reported_rates(in_years(results, [base_year, year]), level.key).agg(
+        old.alias(f"media_{base_year}"),
+        new.alias(f"media_{year}"),
+        (new - old).alias("variacao"),
+        (goal - new).alias("distancia_meta_2030"),
+    )
 
 
 def trend_points(results: DataFrame, level: AreaLevel) -> DataFrame:
     """The plausible `rate` of each entity and year before the goal year, with `x` the year counted from it."""
-    rates = plausible_rates(results.where(f"ano >= {FIRST_YEAR} AND ano < {GOAL_YEAR}"), level.key)
-    return derive(rates, x=f"ano - {GOAL_YEAR}")
+    rates = plausible_rates(in_years(results, range(FIRST_YEAR, GOAL_YEAR)), level.key)
+    return rates.withColumn("x", F.col("ano") - GOAL_YEAR)
 
 
-def goal_projection(results: DataFrame, level: AreaLevel) -> DataFrame:
+def goal_projection(results: DataFrame, level: AreaLevel, goal: float = GOAL_RATE) -> DataFrame:
     """Each entity's least-squares line carried to the goal year, beside the pace that the goal requires."""
-    # Declaring how small years and rates are lets Spark keep all decimal places through the products.
-    y = f"CAST(coalesce({YEARLY_RATE.digits}, 0) AS DECIMAL(25, 22))"
-    sums = summarise(
-        trend_points(results, level),
-        [level.entity],
-        years="count(*)",
-        last_ano="max(ano)",
-        last_rate=f"max_by({YEARLY_RATE.value}, ano)",
-        last_y=f"max_by({y}, ano)",
-        n="smallint(count(*))",
-        sx="smallint(sum(x))",
-        sxx="smallint(sum(x * x))",
-        sy=f"CAST(sum({y}) AS DECIMAL(27, 22))",
-        sxy=f"CAST(sum(tinyint(x) * {y}) AS DECIMAL(27, 22))",
-    )
-    spread = "int(n) * sxx - int(sx) * sx"
-    fitted = derive(
-        sums,
-        slope=f"try_divide(n * sxy - sx * sy, {spread})",
-        at_goal_year=f"try_divide(sxx * sy - sx * sxy, {spread})",
-        needed=f"({GOAL_RATE} - last_y) / int({GOAL_YEAR} - last_ano)",
-    )
-
-    def shown(digits: str) -> str:
-        return Exact.from_digits(digits).rounded(2).value
-
-    projected = project(
-        fitted.withColumnRenamed(level.entity, "entity"),
-        "entity",
-        "years",
-        "last_ano",
-        "last_rate",
-        pace=shown("slope"),
-        projected_2030=f"if(years > 1, least(greatest({shown('at_goal_year')}, 0D), 100D), NULL)",
-        required_pace=f"greatest({shown('needed')}, 0D)",
+    last_rate = F.max_by("rate", "ano")
+    required = F.greatest((goal - last_rate) / -F.max("x"), F.lit(0.0))
+    return (
+        trend_points(results, level)
+        .groupBy(F.col(level.entity).alias("entity"))
+        .agg(
+            F.count("*").alias("years"),
+            F.max("ano").alias("last_ano"),
+            last_rate.alias("last_rate"),
+            round_half_even(F.regr_slope("rate", "x"), 2).alias("pace"),
+            round_half_even(within_scale(F.regr_intercept("rate", "x")), 2).alias("projected_2030"),
+            round_half_even(required, 2).alias("required_pace"),
+        )
+        .withColumn("on_track", reaches(F.col("projected_2030"), goal))
     )
-    return derive(projected, on_track=f"(projected_2030 >= {GOAL_RATE}) IS TRUE")

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from goalmart.analytics import event_history, progress, regional, targets
-from goalmart.literacy import AREA_LEVELS, MUNICIPAL_RESULTS, MUNICIPAL_TARGETS, STATE_RESULTS
-from goalmart.operators.cleaning import keyed_rows
-from goalmart.operators.frames import stack_labelled
+from goalmart.literacy import AREA_LEVELS, MUNICIPAL_RESULTS, MUNICIPAL_TARGETS, MUNICIPALITIES, STATE_RESULTS
+from goalmart.operators.frames import union_labelled
 from goalmart.sources.dataset import Dataset
 
 
@@ -54,16 +53,16 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states and municipalities in each performance class, per year."""
     data = Dataset(spark, data_dir)
     shares = {
-        level.name: progress.class_shares(progress.standings(data.clean(level.results), data.clean(level.targets), level))
+        level.name: progress.class_shares(progress.standings(*data.results_and_targets(level), level))
         for level in AREA_LEVELS
     }
-    return stack_labelled("area_level", shares)
+    return union_labelled("area_level", shares)
 
 
 def largest_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten municipalities furthest below target in each state and year, as priorities for support."""
     data = Dataset(spark, data_dir)
-    return progress.worst_shortfalls(data.clean(MUNICIPAL_RESULTS), data.clean(MUNICIPAL_TARGETS), data.register())
+    return progress.worst_shortfalls(*data.results_and_targets(MUNICIPALITIES), data.register())
 
 
 def municipal_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +79,7 @@ def municipal_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def overall_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national change from 2023 to 2024, weighting each state or each municipality equally."""
     data = Dataset(spark, data_dir)
-    return stack_labelled(
+    return union_labelled(
         "area_level", {level.name: progress.mean_progress(data.clean(level.results), level) for level in AREA_LEVELS}
     )
 
@@ -88,19 +87,19 @@ def overall_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def goal_2030_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's and municipality's rate in 2030 at its current pace, beside the pace it needs."""
     data = Dataset(spark, data_dir)
-    return stack_labelled(
+    return union_labelled(
         "area_level", {level.name: progress.goal_projection(data.clean(level.results), level) for level in AREA_LEVELS}
     )
 
 
 def target_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipal targets that were changed from one year's statement to the next."""
-    return targets.revisions(keyed_rows(Dataset(spark, data_dir).table(MUNICIPAL_TARGETS.name), MUNICIPAL_TARGETS))
+    return targets.revisions(Dataset(spark, data_dir).keyed(MUNICIPAL_TARGETS))
 
 
 def first_known_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each municipality's first and latest known literacy level."""
-    return targets.known_levels(keyed_rows(Dataset(spark, data_dir).table(MUNICIPAL_TARGETS.name), MUNICIPAL_TARGETS))
+    return targets.known_levels(Dataset(spark, data_dir).keyed(MUNICIPAL_TARGETS))
 
 
 def targets_standardized(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,61 +1,64 @@
 """The municipal targets themselves: how they were revised, spelled and levelled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from goalmart.functions.columns import any_of, record
 from goalmart.functions.parsing import number, standard_spelling, whole_number
-from goalmart.functions.sql import literal, one_row_each, record
-from goalmart.literacy import TARGET_COLUMNS, TARGET_MEASURES
-from goalmart.operators.frames import derive, project, summarise
-from goalmart.operators.yearly import MUNICIPAL_YEAR
+from goalmart.literacy import MUNICIPALITIES, TARGET_COLUMNS, TARGET_MEASURES
 
 NETWORK_NAMES = ("Municipal", "Pública", "Privada")
 
 
 def revisions(targets: DataFrame) -> DataFrame:
     """Each target that differs from the nearest earlier statement of it. Within a year the greatest counts."""
-    stated = summarise(targets, MUNICIPAL_YEAR, **{name: f"max({name})" for name in TARGET_COLUMNS.values()})
-    earlier = "IGNORE NULLS OVER (PARTITION BY id_municipio ORDER BY ano)"
-    compared = derive(
-        stated,
-        **{f"_year_{year}": f"lag(nvl2({name}, ano, NULL)) {earlier}" for year, name in TARGET_COLUMNS.items()},
-        **{f"_target_{year}": f"lag({name}) {earlier}" for year, name in TARGET_COLUMNS.items()},
-    )
-    statements = (
-        record(
-            target_year=literal(year),
-            ano="ano",
-            target=name,
-            previous_ano=f"_year_{year}",
-            previous_target=f"_target_{year}",
+    earlier = Window.partitionBy("id_municipio").orderBy("ano").rowsBetween(Window.unboundedPreceding, -1)
+    year = F.col("ano")
+
+    def statement(target_year: int) -> Column:
+        target = F.col(TARGET_COLUMNS[target_year])
+        return record(
+            target_year=F.lit(target_year).cast("bigint"),
+            ano=year,
+            target=target,
+            previous_ano=F.max(F.when(target.isNotNull(), year)).over(earlier),
+            previous_target=F.last(target, ignorenulls=True).over(earlier),
         )
-        for year, name in TARGET_COLUMNS.items()
+
+    # The seven targets pass through the window side by side, and become rows only after the shuffle.
+    return (
+        targets.groupBy(MUNICIPALITIES.key)
+        .agg(*(F.max(name).alias(name) for name in TARGET_COLUMNS.values()))
+        .select("id_municipio", F.array(*map(statement, TARGET_COLUMNS)).alias("statements"))
+        .select("id_municipio", F.inline("statements"))
+        .where("target <> previous_target")
+        .withColumn("direction", F.when(F.col("target") > F.col("previous_target"), "raised").otherwise("lowered"))
     )
-    changed = compared.selectExpr("id_municipio", one_row_each(statements)).where("target <> previous_target")
-    return derive(changed, direction="if(target > previous_target, 'raised', 'lowered')")
 
 
 def known_levels(targets: DataFrame) -> DataFrame:
     """Each municipality's first and latest known literacy level. Within a year the smallest text counts."""
-    levels = summarise(targets, MUNICIPAL_YEAR, level="min(nivel_alfabetizacao)")
-    known_year = "nvl2(level, ano, NULL)"
-    return summarise(
-        levels,
-        ["id_municipio"],
-        first_ano=f"min({known_year})",
-        first_level=f"min_by(level, {known_year})",
-        last_ano=f"max({known_year})",
-        last_level=f"max_by(level, {known_year})",
-        years_known="count(level)",
+    known_year = F.when(F.isnotnull("level"), F.col("ano"))
+    return (
+        targets.groupBy(MUNICIPALITIES.key)
+        .agg(F.min("nivel_alfabetizacao").alias("level"))
+        .groupBy("id_municipio")
+        .agg(
+            F.min(known_year).alias("first_ano"),
+            F.min_by("level", known_year).alias("first_level"),
+            F.max(known_year).alias("last_ano"),
+            F.max_by("level", known_year).alias("last_level"),
+            F.count("level").alias("years_known"),
+        )
     )
 
 
 def standardize(bronze_targets: DataFrame) -> DataFrame:
     """Every stored row with its network name in standard spelling, and whether any of its figures is missing."""
-    return project(
-        bronze_targets,
+    return bronze_targets.select(
         "id_municipio",
-        ano=whole_number("ano"),
-        rede_original="rede",
-        rede_padrao=standard_spelling("rede", NETWORK_NAMES),
-        dados_ausentes=" OR ".join(f"{number(name)} IS NULL" for name in TARGET_MEASURES),
+        whole_number(F.col("ano")).alias("ano"),
+        F.col("rede").alias("rede_original"),
+        standard_spelling(F.col("rede"), NETWORK_NAMES).alias("rede_padrao"),
+        any_of(F.isnull(number(F.col(name))) for name in TARGET_MEASURES).alias("dados_ausentes"),
     )

@@ -1,6 +1,7 @@
 """Every table of the lake: its layer, its name and how its files are laid out."""
 
-from goalmart.literacy import AREA_LEVELS, SOURCES, Source
+from goalmart.literacy import AREA_LEVELS, EVENT_RATE, EVENT_SCHEMA, SOURCES, Source
+from goalmart.sources.inbox import FILE_SCHEMA
 from goalmart.sources.lake import BUCKET, Table
 
 
@@ -32,18 +33,31 @@ DAILY_TABLES = (*BRONZE.values(), *SILVER.values(), *GOLD.values())
 DELIVERED_RESULTS = Table("bronze", "delivered_results")
 REJECTED_DELIVERIES = Table("quarantine", "deliveries")
 
-# Events, and the tables that follow them.
-EVENTS = Table("bronze", "streaming_eventos", appended=True)
-EVENT_ARCHIVE = Table("archive", "streaming_processed", appended=True)
+# Events: what reports call their inbox, where they are stored, and the tables that follow them.
+EVENT_INBOX = "streaming_raw"
+EVENTS = Table("bronze", "streaming_eventos", appended=True, schema=f"{EVENT_SCHEMA}, _extra map<string, string>")
+EVENT_ARCHIVE = Table("archive", "streaming_processed", appended=True, schema=f"{FILE_SCHEMA}, outcome string")
 COMPACTED_EVENTS = Table("bronze", "events_by_day", partition_by="event_date")
-REFINED_EVENTS = Table("silver", "events")
-UNUSABLE_EVENTS = Table("quarantine", "events")
+REFINED_EVENTS = Table(
+    "silver",
+    "events",
+    appended=True,
+    schema=f"""event_id string, event_timestamp string, event_type string, id_municipio string,
+        {EVENT_RATE} double, event_time timestamp""",
+)
+UNUSABLE_EVENTS = Table("quarantine", "events", appended=True)
 TARGETS_IN_FORCE = Table("silver", "targets_in_force")
 TARGET_HISTORY = Table("silver", "target_history")
 HYBRID_SCORECARD = Table("gold", "hybrid_scorecard", partition_by="ano", sort_by="id_municipio")
 LATEST_RATES = Table("gold", "latest_rates", partition_by=BUCKET)
 MOVING_MEANS = Table("gold", "state_moving_means", partition_by=BUCKET)
-TARGET_ALERTS = Table("gold", "target_alerts", appended=True)
+TARGET_ALERTS = Table(
+    "gold",
+    "target_alerts",
+    appended=True,
+    schema="""event_id string, id_municipio string, event_time timestamp, ano bigint,
+        rate double, meta_ano_vigente double, diferenca_meta double""",
+)
 HOURLY_ACTIVITY = Table("monitoring", "hourly_activity", partition_by=BUCKET)
 EVENT_KEYS = Table("monitoring", "event_keys", partition_by=BUCKET)
 POLLS = Table("monitoring", "polls", partition_by=BUCKET)

@@ -112,7 +112,7 @@ def _consume(args: Namespace) -> None:
 def _follow(args: Namespace) -> None:
     """Keep the tables current that follow the Bronze events and the archived files."""
     lake, every = _lake(args), args.every
-    events, files = consumer.stream_events(lake), consumer.stream_archived_files(lake)
+    events, files = lake.stream(catalog.EVENTS), lake.stream(catalog.EVENT_ARCHIVE)
     register, targets = lake.spark.read.parquet(args.register), _silver(lake, MUNICIPAL_TARGETS)
     finish(
         *followers.start_refining(lake, events, every),

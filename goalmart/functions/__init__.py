@@ -1,5 +1 @@
-"""Scalar and aggregate functions.
-
-Each takes and returns Spark SQL text, for use in `selectExpr`, `where` or `functions.expr`. A wide
-projection built this way reaches the JVM in one call instead of one per operator.
-"""
+"""Scalar and aggregate functions. Each returns a `Column` made of built-in Spark functions only."""

@@ -5,40 +5,40 @@ Here commas separate fields and LF or CRLF ends a record. A field that starts wi
 commas, line breaks and doubled quotes up to its closing quote; elsewhere a quote is plain text.
 """
 
-from goalmart.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Every repetition is possessive, so matching takes linear time and no stack, however long a field is.
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_PLAIN_RECORD = r'[^"\r\n]++'
 _SKIPPED = r"(?:\A\uFEFF)?+(?:\r?\n)*+"
 
+_NEXT_RECORD = rf"\G{_SKIPPED}(?!\z)((?:{_PLAIN_RECORD}|{_RECORD})(?=\r?\n|\z)|(?s:.++))"
+_NEXT_FIELD = rf"\G({_FIELD}),"
+_QUOTED_FIELD = rf'(?s)\A"({_IN_QUOTES})"(.*)'
 
-def split_records(body: str) -> str:
+
+def split_records(body: Column) -> Column:
     """The records as an array of text, without byte-order mark or empty lines.
 
     A quote that is never closed makes the rest of the file its last record.
     """
-    pattern = rf"\G{_SKIPPED}(?!\z)({_RECORD}(?=\r?\n|\z)|(?s:.++))"
-    return f"regexp_extract_all({body}, {literal(pattern)}, 1)"
+    return F.regexp_extract_all(body, F.lit(_NEXT_RECORD), 1)
+
+
+def has_unclosed_quote(record: Column) -> Column:
+    return ~record.rlike(rf"\A{_RECORD}\z")
 
 
-def has_unclosed_quote(record: str) -> str:
-    pattern = rf"\A{_RECORD}\z"
-    return f"(NOT {record} RLIKE {literal(pattern)})"
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_extract(field, _QUOTED_FIELD, 2)
+    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
 
-def split_fields(record: str) -> str:
+def split_fields(record: Column) -> Column:
     """The unquoted fields of one record, as an array of text."""
-    next_field = literal(rf"\G({_FIELD}),")
-    quoted_field = literal(rf'(?s)\A"({_IN_QUOTES})"(.*)')
-    inside = f"""replace(regexp_extract(field, {quoted_field}, 1), '""', '"')"""
-    after = f"regexp_extract(field, {quoted_field}, 2)"
-    return f"""if(
-        contains({record}, '"'),
-        transform(
-            regexp_extract_all({record} || ',', {next_field}, 1),
-            field -> if(startswith(field, '"'), {inside} || {after}, field)
-        ),
-        split({record}, ',', -1)
-    )"""
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(record, ","))

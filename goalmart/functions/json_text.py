@@ -2,91 +2,94 @@
 
 Read as a map of text, `"7"` and `7` look alike. So before `from_json` sees a body, each string and
 number in it is *tagged*: the string `"abc"` becomes `"|abc"`, and the number `7.50` becomes `"7.50|"`.
-The first character of a value then tells its type, and numbers keep their spelling.
+The first character of a value then tells its type, and numbers keep their spelling. The VARIANT type
+would keep types too, but it refuses repeated keys, respells numbers and overlooks trailing text.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from goalmart.functions.columns import first_match
 from goalmart.functions.parsing import finite
-from goalmart.functions.sql import first_match, literal
 
+_TAG = "|"
 _IN_QUOTES = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
 # A number that stands where a key belongs is left alone, so that it stays a syntax error.
-_SCALAR = literal(rf'"({_IN_QUOTES})"|({_NUMBER})(?!\s*:)')
-_TAGGED_SCALAR = literal(rf'(")\|({_IN_QUOTES}")|"([^"|]++)\|"')
-_TAGGED_INTEGER = literal(r"\A-?[0-9]++\|\z")
+_SCALAR = rf'"({_IN_QUOTES})"|({_NUMBER})(?!\s*:)'
+_TAGGED_SCALAR = rf'(")\|({_IN_QUOTES}")|"([^"|]++)\|"'
+_TAGGED_INTEGER = r"\A-?[0-9]++\|\z"
 
-_STRICT = """map(
-    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damaged'
-)"""
+_DOCUMENT = "items array<map<string, string>>, damaged string"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
 
-def parse_document(body: str) -> str:
+def parse_document(body: Column) -> Column:
     """Parse a body for `sole_object`. Store the result in a column first: parsing is the costly step."""
-    tagged = f"""regexp_replace({body}, {_SCALAR}, '"$2|$1"')"""
+    tagged = F.regexp_replace(body, _SCALAR, f'"$2{_TAG}$1"')
     # `from_json` ignores whatever follows the first value. An end marker behind the body exposes
     # that, and no body can forge the marker, whose key is the only one without a tag.
-    wrapped = f"""concat('{{"items":[', {tagged}, ',{{"end":null}}]}}')"""
-    return f"from_json({wrapped}, 'items ARRAY<MAP<STRING, STRING>>, damaged STRING', {_STRICT})"
+    return F.from_json(F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":null}]}')), _DOCUMENT, _STRICT)
 
 
-def sole_object(document: str) -> str:
+def sole_object(document: Column) -> Column:
     """A map of tagged keys and values if the body was exactly one standard JSON object, else null.
 
     Of a repeated key the last counts.
     """
-    members = f"get({document}.items, 0)"
-    keys = f"map_keys({members})"
-    is_last = f"(member, place) -> NOT array_contains(slice({keys}, place + 2, size({keys})), member.key)"
-    return f"""CASE
-        WHEN {document}.damaged IS NULL AND map_contains_key(get({document}.items, 1), 'end') THEN if(
-            size(array_distinct({keys})) = size({keys}),
-            {members},
-            map_from_entries(filter(map_entries({members}), {is_last}))
-        )
-    END"""
-
-
-def member(members: str, key: str) -> str:
+    members, marker = F.get(document["items"], 0), F.get(document["items"], 1)
+    keys = F.map_keys(members)
+
+    def is_last(entry: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, place + 2, F.size(keys)), entry["key"])
+
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    distinct = F.when(has_repeats, F.map_from_entries(F.filter(F.map_entries(members), is_last))).otherwise(members)
+    return F.when(document["damaged"].isNull() & F.map_contains_key(marker, "end"), distinct)
+
+
+def member(members: Column, key: str) -> Column:
     """The tagged value of one key."""
-    return f"try_element_at({members}, {literal('|' + key)})"
+    return F.try_element_at(members, F.lit(_TAG + key))
+
 
+def untagged(tagged_string: Column) -> Column:
+    """The text of a key or of a string value."""
+    return F.substr(tagged_string, F.lit(2))
 
-def key_name(tagged: str) -> str:
-    return f"substr({tagged}, 2)"
 
+def _digits(tagged_number: Column) -> Column:
+    return F.substring_index(tagged_number, _TAG, 1)
 
-def value_type(tagged: str) -> str:
+
+def value_type(tagged: Column) -> Column:
     return first_match(
         {
-            "null": f"{tagged} IS NULL",
-            "string": f"startswith({tagged}, '|')",
-            "number": f"endswith({tagged}, '|')",
-            "object": f"startswith({tagged}, '{{')",
-            "array": f"startswith({tagged}, '[')",
+            "null": tagged.isNull(),
+            "string": tagged.startswith(_TAG),
+            "number": tagged.endswith(_TAG),
+            "object": tagged.startswith("{"),
+            "array": tagged.startswith("["),
         },
         otherwise="boolean",
     )
 
 
-def text_value(tagged: str) -> str:
+def text_value(tagged: Column) -> Column:
     """A string's value, or an integer as written; null for any other type."""
-    return f"""CASE
-        WHEN startswith({tagged}, '|') THEN substr({tagged}, 2)
-        WHEN {tagged} RLIKE {_TAGGED_INTEGER} THEN replace({tagged}, '|', '')
-    END"""
+    return F.when(tagged.startswith(_TAG), untagged(tagged)).when(tagged.rlike(_TAGGED_INTEGER), _digits(tagged))
 
 
-def number_value(tagged: str) -> str:
+def number_value(tagged: Column) -> Column:
     """A number as a finite double; null for any other type."""
-    digits = f"if(endswith({tagged}, '|') AND NOT startswith({tagged}, '|'), replace({tagged}, '|', ''), NULL)"
-    return finite(f"try_cast({digits} AS DOUBLE)")
+    return finite(F.when(tagged.endswith(_TAG) & ~tagged.startswith(_TAG), _digits(tagged)).try_cast("double"))
 
 
-def any_value(tagged: str) -> str:
+def any_value(tagged: Column) -> Column:
     """A string's value, or the JSON text of any other value."""
-    return f"""CASE
-        WHEN startswith({tagged}, '|') THEN substr({tagged}, 2)
-        WHEN endswith({tagged}, '|') THEN replace({tagged}, '|', '')
-        ELSE regexp_replace({tagged}, {_TAGGED_SCALAR}, '$1$2$3')
-    END"""
+    return (
+        F.when(tagged.startswith(_TAG), untagged(tagged))
+        .when(tagged.endswith(_TAG), _digits(tagged))
+        .otherwise(F.regexp_replace(tagged, _TAGGED_SCALAR, "$1$2$3"))
+    )

@@ -1,9 +1,11 @@
 """Strict readers of numbers, times and names in text. Text that does not qualify reads as null."""
 
+import math
 import unicodedata
 from collections.abc import Sequence
 
-from goalmart.functions.sql import first_match, is_in, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Cell texts that spreadsheets and data-frame libraries write for a missing value.
 MISSING_MARKERS = (
@@ -28,58 +30,45 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
-_MANTISSA = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_EXPONENT = r"(?:[eE][+-]?[0-9]++)"
+_MANTISSA = r"(?:\d++\.?\d*+|\.\d++)"
+_EXPONENT = r"(?:[eE][+-]?\d++)"
 
+# The first choice is the commonest spelling, which then matches without trying the rest.
+_NUMBER = rf"\A(?:\d++\.\d++| *+[+-]?{_MANTISSA}{_EXPONENT}? *+)\z"
+_INTEGER = r"\A *+[+-]?\d++ *+\z"
+_PLAIN_WHOLE = r"\A *+[+-]?\d++(?:\.0*+)? *+\z"
+_OTHER_WHOLE = rf"\A *+[+-]?(?:{_MANTISSA}{_EXPONENT}|\.0++) *+\z"
+_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
 
-def _signed(digits: str) -> str:
-    """A pattern for a whole cell: outer spaces, an optional sign and then the digits."""
-    return literal(rf"\A *+[+-]?(?:{digits}) *+\z")
 
+def finite(value: Column) -> Column:
+    """The double, or null for NaN and the infinities. Only finite values are their own remainder by infinity."""
+    return F.nanvl(value % math.inf, F.lit(None))
 
-_NUMBER = _signed(f"{_MANTISSA}{_EXPONENT}?")
-_INTEGER = _signed("[0-9]++")
-_PLAIN_WHOLE = _signed(r"[0-9]++(?:\.0*+)?")
-_OTHER_WHOLE = _signed(rf"{_MANTISSA}{_EXPONENT}|\.0++")
-_INSTANT = literal(r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z")
 
-
-def without_marker(text: str, markers: Sequence[str] = MISSING_MARKERS) -> str:
-    """The text, or null if it is exactly one of the missing-value markers."""
-    return f"if({is_in(text, markers)}, NULL, {text})"
-
-
-def finite(value: str) -> str:
-    """The double, or null for NaN and the infinities."""
-    return f"if(abs({value}) < double('inf'), {value}, NULL)"
-
-
-def number(text: str) -> str:
+def number(text: Column) -> Column:
     """A finite double. Unlike a cast, this refuses `NaN`, `inf`, `1d` and hexadecimal forms."""
-    value = f"try_cast({text} AS DOUBLE)"
-    return f"if({text} RLIKE {_NUMBER} AND abs({value}) < double('inf'), {value}, NULL)"
+    return finite(F.when(text.rlike(_NUMBER), text).try_cast("double"))
 
 
-def plain_integer(text: str) -> str:
+def plain_integer(text: Column) -> Column:
     """A BIGINT written as digits with an optional sign."""
-    return f"try_cast(if({text} RLIKE {_INTEGER}, {text}, NULL) AS BIGINT)"
+    return F.when(text.rlike(_INTEGER), text).try_cast("bigint")
 
 
-def whole_number(text: str) -> str:
+def whole_number(text: Column) -> Column:
     """A BIGINT in any spelling of a number: `2024.0` and `2.024e3` are 2024, and `2024.5` is null.
 
     Plain spellings are read digit for digit, and those with an exponent to the precision of a double.
     """
-    value = f"try_cast({text} AS DOUBLE)"
-    return f"""CASE
-        WHEN {text} RLIKE {_PLAIN_WHOLE} THEN try_cast(substring_index({text}, '.', 1) AS BIGINT)
-        WHEN {text} RLIKE {_OTHER_WHOLE} AND {value} % 1D = 0D THEN try_cast({value} AS BIGINT)
-    END"""
+    value = text.try_cast("double")
+    plain = F.when(text.rlike(_PLAIN_WHOLE), F.substring_index(text, ".", 1).try_cast("bigint"))
+    return plain.when(text.rlike(_OTHER_WHOLE) & (F.rint(value) == value), value.try_cast("bigint"))
 
 
-def instant(text: str) -> str:
+def instant(text: Column) -> Column:
     """The timestamp of ISO-8601 text that has a date, a time with seconds, and `Z` or an offset."""
-    return f"try_cast(if({text} RLIKE {_INSTANT}, {text}, NULL) AS TIMESTAMP)"
+    return F.when(text.rlike(_INSTANT), text).try_cast("timestamp")
 
 
 def _plain_letters() -> dict[str, str]:
@@ -88,13 +77,10 @@ def _plain_letters() -> dict[str, str]:
     return {letter: base.lower() for letter, base in bases.items() if base.isascii() and base.isalpha()}
 
 
-def standard_spelling(text: str, spellings: Sequence[str]) -> str:
+def standard_spelling(text: Column, spellings: Sequence[str]) -> Column:
     """The one of `spellings` that the text equals once case, accents and outer spaces are ignored."""
     letters = _plain_letters()
-    accented, plain = "".join(letters), "".join(letters.values())
-    unmarked = f"regexp_replace(trim({text}), r'\\p{{M}}', '')"
-    folded = f"translate({unmarked}, {literal(accented)}, {literal(plain)})"
+    folded = F.translate(F.regexp_replace(F.trim(text), r"\p{M}", ""), "".join(letters), "".join(letters.values()))
     table = str.maketrans(letters)
-    known = ", ".join(f"{literal(name.translate(table))}, {literal(name)}" for name in spellings)
-    as_written = first_match({name: f"{text} = {literal(name)}" for name in spellings})
-    return f"coalesce({as_written}, try_element_at(map({known}), {folded}))"
+    known = F.create_map(*(F.lit(part) for name in spellings for part in (name.translate(table), name)))
+    return F.when(text.isin(*spellings), text).otherwise(F.try_element_at(known, folded))

@@ -1,12 +1,15 @@
 """Probabilities that Spark SQL has no function for."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def normal_cdf(z: str) -> str:
+
+def normal_cdf(z: Column) -> Column:
     """The standard normal distribution function, to within 0.0002 (Page, Applied Statistics 26, 1977)."""
-    return f"(1D / (1D + exp(-1.5976D * ({z}) - 0.070566D * pow({z}, 3))))"
+    return 1.0 / (1.0 + F.exp(-1.5976 * z - 0.070566 * F.pow(z, 3)))
 
 
-def chance_below(threshold: str, expected: str, deviation: str) -> str:
+def chance_below(threshold: Column, expected: Column, deviation: Column) -> Column:
     """The probability that a normal variable falls below the threshold. Without spread it is 0 or 1."""
-    z = f"try_divide({threshold} - {expected}, {deviation})"
-    return f"if({deviation} = 0, double({expected} < {threshold}), {normal_cdf(z)})"
+    certain = (expected < threshold).cast("double")
+    return F.when(deviation == 0, certain).otherwise(normal_cdf(F.try_divide(threshold - expected, deviation)))

@@ -2,8 +2,11 @@
 
 from collections.abc import Mapping
 
-from goalmart.functions.exact import Exact
-from goalmart.functions.sql import first_match, quoted
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from goalmart.functions.columns import first_match, quoted
+from goalmart.functions.decimals import difference, percent
 from goalmart.literacy import TARGET_COLUMNS
 
 # The published performance classes, and the points on either side of the target that part them.
@@ -21,52 +24,61 @@ WORSENED = "Piorou"
 STABLE = "Estável"
 
 
-def is_percentage(value: str) -> str:
-    return f"({value} BETWEEN 0 AND 100)"
+def is_percentage(value: Column) -> Column:
+    return value.between(0, 100)
 
 
-def valid_percentage(value: str) -> str:
+def valid_percentage(value: Column) -> Column:
     """The value if it lies within 0-100, else null."""
-    return f"if({is_percentage(value)}, {value}, NULL)"
+    return F.when(is_percentage(value), value)
+
+
+def within_scale(estimate: Column) -> Column:
+    """An estimated percentage, limited to 0-100. Null stays null."""
+    return F.when(estimate < 0, 0.0).when(estimate > 100, 100.0).otherwise(estimate)
 
 
-def target_in_force(year: str = "ano", columns: Mapping[int, str] = TARGET_COLUMNS) -> str:
+def target_in_force(year: str = "ano", columns: Mapping[int, str] = TARGET_COLUMNS) -> Column:
     """The target column of the row's own year; null for a year that has no column."""
-    branches = " ".join(f"WHEN {target_year} THEN {quoted(name)}" for target_year, name in columns.items())
-    return f"CASE {year} {branches} END"
+    branches = " ".join(f"WHEN {target_year:d} THEN {quoted(name)}" for target_year, name in columns.items())
+    return F.expr(f"CASE {quoted(year)} {branches} END")
 
 
-def gap(actual: Exact, target: Exact) -> str:
+def gap(actual: Column, target: Column) -> Column:
     """`actual` minus `target`, to two decimals."""
-    return (actual - target).rounded(2).value
+    return F.bround(difference(actual, target), 2)
 
 
-def attainment(actual: Exact, target: Exact) -> str:
+def attainment(actual: Column, target: Column) -> Column:
     """`actual` as a percentage of `target`, to one decimal; null for a zero target."""
-    return actual.percent_of(target, 1)
+    return percent(actual, target)
 
 
-def percent_change(old: Exact, new: Exact) -> str:
+def percent_change(old: Column, new: Column) -> Column:
     """The change as a percentage of `old`, to one decimal; null if `old` is zero."""
-    return (new - old).percent_of(old, 1)
+    return percent(new - old, old)
+
+
+def reaches(actual: Column, target: Column | float) -> Column:
+    """Whether the target is met; false if either side is unknown."""
+    return F.ifnull(actual >= target, F.lit(False))
 
 
-def performance_class(rounded_gap: str, width: float = CLASS_WIDTH) -> str:
+def performance_class(rounded_gap: Column, width: float = CLASS_WIDTH) -> Column:
     """The class of a gap. It takes the rounded gap so that the label agrees with the figure shown."""
     return first_match(
         {
-            FAR_BELOW_TARGET: f"{rounded_gap} < {-width}",
-            BELOW_TARGET: f"{rounded_gap} < 0",
-            ON_TARGET: f"{rounded_gap} < {width}",
-            ABOVE_TARGET: f"{rounded_gap} IS NOT NULL",
+            FAR_BELOW_TARGET: rounded_gap < -width,
+            BELOW_TARGET: rounded_gap < 0,
+            ON_TARGET: rounded_gap < width,
+            ABOVE_TARGET: rounded_gap.isNotNull(),
         },
         otherwise=NO_TARGET,
     )
 
 
-def trend(rounded_change: str, null_label: str | None = STABLE) -> str:
+def trend(rounded_change: Column, null_label: str | None = STABLE) -> Column:
     """The direction of a change. An unknown change counts as stable unless `null_label` says otherwise."""
     return first_match(
-        {IMPROVED: f"{rounded_change} > 0", WORSENED: f"{rounded_change} < 0", STABLE: f"{rounded_change} = 0"},
-        otherwise=null_label,
+        {IMPROVED: rounded_change > 0, WORSENED: rounded_change < 0, STABLE: rounded_change == 0}, otherwise=null_label
     )

@@ -2,30 +2,34 @@
 
 from datetime import UTC, datetime
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
 
-def _floor_seconds(timestamp: str, length: int) -> str:
-    return f"(unix_seconds({timestamp}) - pmod(unix_seconds({timestamp}), {length}))"
+def _periods_since_1970(timestamp: Column | str, seconds: int) -> Column:
+    return F.floor(F.unix_seconds(timestamp) / seconds)
 
 
-def period_start(timestamp: str, seconds: int) -> str:
+def period_start(timestamp: Column | str, seconds: int) -> Column:
     """The start of the period that holds the timestamp, for periods of `seconds` counted from 1970."""
-    return f"timestamp_seconds({_floor_seconds(timestamp, seconds)})"
+    return F.timestamp_seconds(_periods_since_1970(timestamp, seconds) * seconds)
 
 
-def utc_date(timestamp: str) -> str:
-    return f"date_from_unix_date(int({_floor_seconds(timestamp, SECONDS_PER_DAY)} DIV {SECONDS_PER_DAY}))"
+def utc_date(timestamp: Column | str) -> Column:
+    return F.date_from_unix_date(_periods_since_1970(timestamp, SECONDS_PER_DAY).cast("int"))
 
 
-def utc_year(timestamp: str) -> str:
-    return f"bigint(year({utc_date(timestamp)}))"
+def utc_year(timestamp: Column | str) -> Column:
+    return F.year(utc_date(timestamp)).cast("bigint")
 
 
-def micros_between(start: str, end: str) -> str:
-    return f"(unix_micros({end}) - unix_micros({start}))"
+def elapsed(start: Column | str, end: Column | str, unit_seconds: int = 1) -> Column:
+    """The time from `start` to `end` in units of `unit_seconds`, with microseconds kept."""
+    return (F.unix_micros(end) - F.unix_micros(start)) / (MICROS_PER_SECOND * unit_seconds)
 
 
 def iso_utc(moment: datetime | None = None) -> str:

@@ -29,6 +29,7 @@ TARGET_COLUMNS = {year: f"meta_alfabetizacao_{year}" for year in TARGET_YEARS}
 CODES = ("ano", "serie", "rede")
 RESULT_MEASURES = (RATE, SCORE, *LEVEL_SHARES)
 TARGET_MEASURES = (RATE, *TARGET_COLUMNS.values(), TURNOUT)
+MUNICIPAL_YEAR = ("id_municipio", "ano")
 
 # The two kinds of event, and the five fields that together identify one.
 MEASUREMENT = "nova_medicao_desempenho"
@@ -36,6 +37,14 @@ TARGET_UPDATE = "atualizacao_meta"
 EVENT_RATE = "taxa_alfabetizacao_atualizada"
 EVENT_FIELDS = ("event_id", "event_timestamp", "event_type", "id_municipio", EVENT_RATE)
 
+EVENT_SCHEMA = f"""
+    event_id string, event_timestamp string, event_type string, id_municipio string, {EVENT_RATE} double,
+    _ingestion_timestamp string, _source_file string, _job_version string"""
+
+REGISTER_SCHEMA = """
+    id_municipio string, nome string, sigla_uf string, regiao string,
+    populacao bigint, renda_per_capita double, pct_rural double, gasto_por_aluno double"""
+
 
 @dataclass(frozen=True)
 class Source:

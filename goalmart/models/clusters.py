@@ -1,117 +1,107 @@
 """Groups of municipalities that are alike in literacy, income, rurality and spending.
 
-This is Lloyd's k-means on standardised features. It starts from equal groups cut by literacy rate,
-not from random points: the result is repeatable, and since no step can loosen the groups, it is at
-least as tight as that cut. Each step is one aggregation that returns a row per group.
+This is Lloyd's k-means on standardised features. Unlike MLlib's it starts from equal groups cut by
+literacy rate, not from random points: the result is repeatable, and since no step can loosen the
+groups, it is at least as tight as that cut. Each step is one aggregation that returns a row per group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from goalmart.errors import JobError
+from goalmart.functions.columns import record, sum_of
 from goalmart.functions.parsing import finite
-from goalmart.functions.sql import literal
 from goalmart.literacy import REPORT_YEAR
-from goalmart.operators.frames import derive, project, summarise
 from goalmart.operators.ordered import position, scan, sliced
-from goalmart.operators.reshape import complete_in, in_year
-from goalmart.operators.yearly import YEARLY_RATE, plausible_rates
+from goalmart.operators.reshape import in_year
+from goalmart.operators.yearly import plausible_rates
 
 PROFILE_FEATURES = ("renda_per_capita", "pct_rural", "gasto_por_aluno")
 FEATURES = ("rate", *PROFILE_FEATURES)
 
-_AXES = tuple(f"_scaled_{name}" for name in FEATURES)
-_CENTRE = f"array({', '.join(f'avg({axis})' for axis in _AXES)})"
+_AXES = tuple(f"scaled_{name}" for name in FEATURES)
 _MOST_STEPS = 200
 
 # A squared distance this small is rounding error in a mean, not a different point.
 _SAME_POINT = 1e-20
 
-Point = Sequence[float]
+type Centres = Mapping[int, Sequence[float]]
 
 
-def _distances(centres: Sequence[Point]) -> str:
-    """An array of the row's squared distance to each centre."""
-    squares = (
-        " + ".join(f"pow({axis} - {literal(place)}, 2)" for axis, place in zip(_AXES, centre, strict=True))
-        for centre in centres
-    )
-    return f"array({', '.join(squares)})"
+def _nearest(centres: Centres) -> Column:
+    """A struct of the squared `distance` to the row's nearest centre and that centre's `label`."""
+    axes = [F.col(name) for name in _AXES]
 
+    def distance_to(centre: Sequence[float]) -> Column:
+        return sum_of(F.pow(axis - place, 2) for axis, place in zip(axes, centre, strict=True))
 
-def _nearest(centres: Sequence[Point]) -> str:
-    return f"array_position({_distances(centres)}, array_min({_distances(centres)})) - 1"
+    options = (record(distance=distance_to(centre), label=F.lit(label)) for label, centre in centres.items())
+    return F.array_min(F.array(*options))
 
 
-def _renumbered(assignment: str, groups: Sequence[Row], start: int) -> str:
-    numbers = ", ".join(f"{group.member_of}L, {number}L" for number, group in enumerate(groups, start))
-    return f"try_element_at(map({numbers}), {assignment})"
+def _centre() -> Column:
+    return F.array(*map(F.avg, _AXES)).alias("centre")
 
 
-def _settle(points: DataFrame, centres: list[Point], wanted: int, tolerance: float) -> tuple[str, list[Row]]:
-    """An assignment under which at most `tolerance` of the rows would still change group, and its groups."""
-    assignment, groups = None, []
+def _settle(points: DataFrame, centres: Centres, wanted: int, tolerance: float) -> tuple[Column, Centres]:
+    """Labels under which at most `tolerance` of the rows would still change group, and the groups' centres."""
+    label, means = F.lit(-1), {}
     for _ in range(_MOST_STEPS):
-        stepped = derive(
-            points,
-            member_of=_nearest(centres),
-            _before=_renumbered(assignment, groups, 0) if assignment else "-1",
-            _distance=f"array_min({_distances(centres)})",
+        nearest = _nearest(centres)
+        stepped = points.withColumns({"nearest": nearest, "before": label})
+        groups = (
+            stepped.groupBy("nearest.label")
+            .agg(
+                _centre(),
+                F.count("*").alias("size"),
+                F.count_if(F.col("nearest.label") != F.col("before")).alias("moved"),
+                F.max("nearest.distance").alias("reach"),
+            )
+            .collect()
         )
-        next_groups = summarise(
-            stepped,
-            ["member_of"],
-            size="count(*)",
-            moved="count_if(member_of <> _before)",
-            centre=_CENTRE,
-            reach="max(_distance)",
-        ).collect()
-        next_groups.sort()
-        can_split = len(next_groups) < wanted and max(group.reach for group in next_groups) > _SAME_POINT
-        is_still = sum(group.moved for group in next_groups) <= tolerance * sum(group.size for group in next_groups)
-        if is_still and len(next_groups) == len(groups) and not can_split:
-            return assignment, groups
-        assignment, groups = _nearest(centres), next_groups
-        centres = [group.centre for group in groups]
+        new_means = {group.label: group.centre for group in groups}
+        unused = set(range(wanted)).difference(new_means)
+        can_split = bool(unused) and max(group.reach for group in groups) > _SAME_POINT
+        is_still = sum(group.moved for group in groups) <= tolerance * sum(group.size for group in groups)
+        if is_still and new_means.keys() == means.keys() and not can_split:
+            return label, means
+        label, means, centres = nearest["label"], new_means, dict(new_means)
         if can_split:
-            centres.append(stepped.orderBy(["_distance", *_AXES], ascending=False).select(*_AXES).first())
+            # An empty group starts again from the point that is furthest from all centres.
+            centres[min(unused)] = stepped.orderBy(F.desc("nearest.distance"), *_AXES).select(*_AXES).first()
     raise JobError(f"the groups did not settle in {_MOST_STEPS} steps")
 
 
+def _standardised(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with each feature also scaled to mean 0 and deviation 1, or to 0 if constant, and their number."""
+    scales = (F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in FEATURES)
+    size, *measured = rows.agg(F.count("*"), *scales).first()
+    axes = {
+        axis: F.zeroifnull(finite(F.try_divide(F.col(name) - F.lit(mean), F.lit(deviation))))
+        for axis, name, (mean, deviation) in zip(_AXES, FEATURES, measured, strict=True)
+    }
+    return rows.withColumns(axes), size
+
+
 def cluster_municipalities(
     results: DataFrame, register: DataFrame, year: int = REPORT_YEAR, clusters: int = 5, tolerance: float = 0.02
 ) -> DataFrame:
     """Each municipality with a complete profile, its features and its `cluster_no`, from 1 by ascending mean rate."""
-    rates = plausible_rates(in_year(results, year), ["id_municipio"])
-    features = project(
-        rates.join(register, "id_municipio"),
-        "id_municipio",
-        rate=YEARLY_RATE.value,
-        **{name: finite(name) for name in PROFILE_FEATURES},
-    )
-    by_rate = sliced(complete_in(features, PROFILE_FEATURES), ["rate", "id_municipio"])
-    scales = summarise(
-        by_rate,
-        size="count(*)",
-        **{name: f"struct(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), NULL))" for name in FEATURES},
-    ).first()
-    if not scales.size:
-        return project(by_rate, *features.columns, cluster_no="bigint(NULL)")
-
-    def scaled(name: str) -> str:
-        mean, deviation = map(literal, scales[name])
-        return f"coalesce({finite(f'try_divide({name} - {mean}, {deviation})')}, 0D)"
-
-    points = derive(by_rate, **dict(zip(_AXES, map(scaled, FEATURES), strict=True)))
-    cut = derive(scan(points, _rank=position()), member_of=f"(_rank - 1) * {clusters} DIV {scales.size}")
-    centres = [group.centre for group in sorted(summarise(cut, ["member_of"], centre=_CENTRE).collect())]
-    assignment, groups = _settle(points, centres, clusters, tolerance)
-    by_mean_rate = sorted(groups, key=lambda group: group.centre)
-    return project(points, *features.columns, cluster_no=_renumbered(assignment, by_mean_rate, 1))
+    profiles = register.select("id_municipio", *(finite(F.col(name)).alias(name) for name in PROFILE_FEATURES))
+    features = plausible_rates(in_year(results, year), ["id_municipio"]).join(profiles.dropna(), "id_municipio")
+    points, size = _standardised(sliced(features, ["rate", "id_municipio"]))
+    if not size:
+        return points.select(*features.columns, F.lit(None).cast("bigint").alias("cluster_no"))
+
+    cut = scan(points, rank=position()).groupBy(F.floor((F.col("rank") - 1) * clusters / size))
+    label, centres = _settle(points, dict(cut.agg(_centre()).collect()), clusters, tolerance)
+    by_mean_rate = F.lit(sorted(centres, key=centres.get))
+    return points.select(*features.columns, F.array_position(by_mean_rate, label).alias("cluster_no"))
 
 
 def cluster_profiles(clustered: DataFrame) -> DataFrame:
     """Each group's size and its mean features, in their own units."""
-    means = {f"mean_{name}": f"avg({name})" for name in FEATURES}
-    return summarise(clustered, ["cluster_no"], municipios="count(*)", **means)
+    means = (F.avg(name).alias(f"mean_{name}") for name in FEATURES)
+    return clustered.groupBy("cluster_no").agg(F.count("*").alias("municipios"), *means)

@@ -11,26 +11,20 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from goalmart.functions.exact import Exact
+from goalmart.functions.columns import one_row_each, record, sum_of, total
+from goalmart.functions.decimals import exact_mean
 from goalmart.functions.parsing import finite
 from goalmart.functions.probability import chance_below
-from goalmart.functions.scoring import valid_percentage
-from goalmart.functions.sql import literal, one_row_each, record, total
+from goalmart.functions.scoring import valid_percentage, within_scale
 from goalmart.literacy import FIRST_YEAR, REPORT_YEAR, TARGET_COLUMNS
-from goalmart.models.history import count_known, mean_known, rate_column, rate_history
-from goalmart.operators.frames import derive, project, summarise
+from goalmart.models.history import count_known, mean_known, rate_history, rate_in
 from goalmart.operators.reshape import in_year
 from goalmart.sources.scratch import materialize
 
-# Skewed quantities enter as logarithms. A value that is missing or impossible counts as average.
-_PROFILE = {
-    "income": finite("ln(renda_per_capita)"),
-    "rurality": valid_percentage("pct_rural"),
-    "spending": finite("ln(gasto_por_aluno)"),
-    "size": finite("ln(populacao)"),
-}
+_TRAITS = ("income", "rurality", "spending", "size")
 _RIDGE = 0.01
 
 # With fewer pairs of consecutive years than this, the forecast repeats the last rate and assumes
@@ -48,88 +42,91 @@ class Forecast:
     typical_error: float
 
 
-def _features(year: int, year_means: Mapping[int, float], profile_means: Mapping[str, float]) -> list[str]:
-    """What is known of a municipality at the end of `year`."""
-    leads = {y: f"({rate_column(y)} - {literal(mean)})" for y, mean in year_means.items() if y <= year}
-    usual_lead = mean_known(list(leads.values()))
-    profile = {name: f"coalesce({name} - {literal(mean)}, 0D)" for name, mean in profile_means.items()}
-    return [
-        leads[year],
-        usual_lead,
-        f"try_divide({usual_lead}, {count_known(list(leads.values()))})",
-        f"{usual_lead} * {profile['size']}",
-        *profile.values(),
-    ]
+def _traits(register: DataFrame) -> DataFrame:
+    """Skewed quantities enter as logarithms. A value that is impossible counts as missing."""
+    return register.select(
+        "id_municipio",
+        finite(F.ln("renda_per_capita")).alias("income"),
+        valid_percentage(F.col("pct_rural")).alias("rurality"),
+        finite(F.ln("gasto_por_aluno")).alias("spending"),
+        finite(F.ln("populacao")).alias("size"),
+    )
+
 
+def _features(year: int, leads: Mapping[int, Column], traits: Mapping[str, Column]) -> list[Column]:
+    """What is known of a municipality at the end of `year`. `leads` are its distances from the national means."""
+    so_far = [lead for past, lead in leads.items() if past <= year]
+    usual = mean_known(so_far)
+    return [leads[year], usual, F.try_divide(usual, count_known(so_far)), usual * traits["size"], *traits.values()]
 
-def _fit(history: DataFrame, last_year: int) -> tuple[str, float]:
+
+def _fit(history: DataFrame, last_year: int) -> tuple[Column, float]:
     """The expression that predicts the year after `last_year`, and its root mean squared training error."""
-    untrained = rate_column(last_year), _UNTRAINED_ERROR
     years = range(FIRST_YEAR, last_year + 1)
-    means = summarise(history, **{name: f"avg({name})" for name in (*map(rate_column, years), *_PROFILE)}).first()
-    year_means = {year: means[rate_column(year)] for year in years if means[rate_column(year)] is not None}
-    profile_means = {name: means[name] for name in _PROFILE}
-    steps = [
-        record(
-            known=f"{rate_column(year)} IS NOT NULL",
-            inputs=f"array({', '.join(_features(year, year_means, profile_means))})",
-            label=f"{rate_column(year + 1)} - {literal(year_means[year + 1])}",
-        )
-        for year in year_means
-        if year + 1 in year_means
-    ]
-    if not steps or last_year not in year_means:
-        return untrained
-    examples = history.selectExpr(one_row_each(steps)).where("known AND label IS NOT NULL")
-    if examples.count() < _FEWEST_EXAMPLES:
-        return untrained
-
+    rate_means, trait_means, examples = history.agg(
+        F.array(*(F.avg(rate_in(year)) for year in years)),
+        F.array(*map(F.avg, _TRAITS)),
+        sum_of(F.count(rate_in(year) + rate_in(year + 1)) for year in years[:-1]),
+    ).first()
+    national = {year: mean for year, mean in zip(years, rate_means, strict=True) if mean is not None}
+    if examples < _FEWEST_EXAMPLES or last_year not in national:
+        return rate_in(last_year), _UNTRAINED_ERROR
+
+    leads = {year: rate_in(year) - mean for year, mean in national.items()}
+    # A missing trait counts as average.
+    traits = {name: F.zeroifnull(F.col(name) - F.lit(mean)) for name, mean in zip(_TRAITS, trait_means, strict=True)}
+    steps = (
+        record(start=leads[year], inputs=F.array(*_features(year, leads, traits)), label=leads[year + 1])
+        for year in leads
+        if year + 1 in leads
+    )
+    training = history.select(one_row_each(steps)).where("start IS NOT NULL AND label IS NOT NULL")
     learner = LinearRegression(regParam=_RIDGE, solver="normal")
-    model = learner.fit(examples.withColumn("features", array_to_vector(examples.inputs)))
-    first_year = min(year_means)
-    national = year_means[last_year] + (year_means[last_year] - year_means[first_year]) / (last_year - first_year)
-    terms = zip(model.coefficients, _features(last_year, year_means, profile_means), strict=True)
-    lead = " + ".join(f"{literal(weight)} * {feature}" for weight, feature in terms)
-    return f"{literal(national + model.intercept)} + {lead}", model.summary.rootMeanSquaredError
+    model = learner.fit(training.withColumn("features", array_to_vector(F.col("inputs"))))
+
+    first_year = min(national)
+    pace = (national[last_year] - national[first_year]) / (last_year - first_year)
+    terms = zip(_features(last_year, leads, traits), model.coefficients, strict=True)
+    lead = sum_of(feature * float(weight) for feature, weight in terms) + model.intercept
+    return national[last_year] + pace + lead, model.summary.rootMeanSquaredError
 
 
 def forecast_rates(results: DataFrame, register: DataFrame, last_year: int = REPORT_YEAR) -> Forecast:
     """Predict the year after `last_year` for every municipality that has a rate in `last_year`."""
-    known = [rate_column(year) for year in range(FIRST_YEAR, last_year + 1)]
-    rates = rate_history(results, range(FIRST_YEAR, last_year + 2)).where(f"{count_known(known)} > 0")
-    history = materialize(rates.join(project(register, "id_municipio", **_PROFILE), "id_municipio", "left"), "history")
+    has_past = F.coalesce(*map(rate_in, range(FIRST_YEAR, last_year + 1))).isNotNull()
+    rates = rate_history(results, range(FIRST_YEAR, last_year + 2)).where(has_past)
+    history = materialize(rates.join(_traits(register), "id_municipio", "left"), "history")
     prediction, error = _fit(history, last_year)
-    rows = project(
-        history.where(f"{rate_column(last_year)} IS NOT NULL"),
+    rows = history.where(rate_in(last_year).isNotNull()).select(
         "id_municipio",
-        last_rate=rate_column(last_year),
-        predicted=f"bround(least(greatest({prediction}, 0D), 100D), 4)",
-        actual=rate_column(last_year + 1),
+        rate_in(last_year).alias("last_rate"),
+        F.bround(within_scale(prediction), 4).alias("predicted"),
+        rate_in(last_year + 1).alias("actual"),
     )
     return Forecast(rows, last_year + 1, error)
 
 
 def forecast_errors(forecast: Forecast) -> DataFrame:
     """One row: the root mean squared error on the held-out year, beside that of repeating the last rate."""
-    return summarise(
-        forecast.rows,
-        ano=literal(forecast.year),
-        municipios="count(actual)",
-        model_error="sqrt(avg(pow(predicted - actual, 2)))",
-        repeat_error="sqrt(avg(pow(last_rate - actual, 2)))",
+
+    def error_of(guess: str) -> Column:
+        return F.sqrt(F.avg(F.pow(F.col(guess) - F.col("actual"), 2)))
+
+    return forecast.rows.agg(
+        F.lit(forecast.year).cast("bigint").alias("ano"),
+        F.count("actual").alias("municipios"),
+        error_of("predicted").alias("model_error"),
+        error_of("last_rate").alias("repeat_error"),
     )
 
 
 def miss_risks(forecast: Forecast, targets: DataFrame) -> DataFrame:
     """The chance, to four decimals, of falling short of the target as it was stated the year before."""
-    stated = valid_percentage(TARGET_COLUMNS[forecast.year])
-    due = summarise(in_year(targets, forecast.year - 1), ["id_municipio"], target=Exact.of(stated).mean().value)
-    return project(
-        forecast.rows.join(due.where("target IS NOT NULL"), "id_municipio"),
-        "id_municipio",
-        "target",
-        risk=f"bround({chance_below('target', 'predicted', literal(forecast.typical_error))}, 4)",
-        missed="actual < target",
+    stated, target = valid_percentage(F.col(TARGET_COLUMNS[forecast.year])), F.col("target")
+    due = in_year(targets, forecast.year - 1).groupBy("id_municipio").agg(exact_mean(stated).alias("target"))
+    risk = chance_below(target, F.col("predicted"), F.lit(forecast.typical_error))
+    return forecast.rows.join(due.where(target.isNotNull()), "id_municipio").select(
+        "id_municipio", target, F.bround(risk, 4).alias("risk"), (F.col("actual") < target).alias("missed")
     )
 
 
@@ -138,12 +135,17 @@ def risk_separation(risks: DataFrame) -> DataFrame:
 
     Risks have four decimals, so the window holds at most 10,001 rows and no pairs are formed.
     """
-    steps = summarise(risks, ["risk"], missed="count_if(missed)", met="count_if(NOT missed)")
-    ranked = derive(steps, met_below="sum(met) OVER (ORDER BY risk) - met")
-    return summarise(
-        ranked,
-        missed=total("missed"),
-        met=total("met"),
-        separation="try_divide(sum(missed * (met_below + met / 2)), double(sum(missed)) * sum(met))",
-        brier_score="try_divide(sum(missed * pow(1 - risk, 2) + met * pow(risk, 2)), sum(missed + met))",
+    risk, misses, hits = F.col("risk"), F.col("misses"), F.col("hits")
+    ordered_pairs = F.sum(misses * (F.col("hits_so_far") - hits / 2))
+    squared_errors = F.sum(misses * F.pow(1 - risk, 2) + hits * F.pow(risk, 2))
+    return (
+        risks.groupBy(risk)
+        .agg(F.count_if("missed").alias("misses"), F.count_if(~F.col("missed")).alias("hits"))
+        .withColumn("hits_so_far", F.sum(hits).over(Window.orderBy(risk)))
+        .agg(
+            total(misses).alias("missed"),
+            total(hits).alias("met"),
+            F.try_divide(ordered_pairs, F.sum(misses).cast("double") * F.sum(hits)).alias("separation"),
+            F.try_divide(squared_errors, F.sum(misses + hits)).alias("brier_score"),
+        )
     )

@@ -2,29 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from goalmart.functions.sql import is_in
-from goalmart.operators.frames import derive
-from goalmart.operators.reshape import pivot_years
-from goalmart.operators.yearly import YEARLY_RATE, plausible_rates
+from goalmart.functions.columns import sum_of
+from goalmart.operators.reshape import in_years, pivot_years
+from goalmart.operators.yearly import plausible_rates
 
 
-def rate_column(year: int) -> str:
-    return f"rate_{year}"
+def rate_in(year: int) -> Column:
+    return F.col(f"rate_{year}")
 
 
 def rate_history(results: DataFrame, years: Sequence[int]) -> DataFrame:
-    """The plausible yearly rates as doubles, null for a year in which the municipality has none."""
-    rates = derive(plausible_rates(results.where(is_in("ano", years))), rate=YEARLY_RATE.value)
-    return pivot_years(rates, "id_municipio", "rate", years, prefix="rate_")
+    """The plausible yearly rates, null for a year in which the municipality has none."""
+    return pivot_years(plausible_rates(in_years(results, years)), "id_municipio", "rate", years, prefix="rate_")
 
 
-def count_known(values: Sequence[str]) -> str:
+def count_known(values: Sequence[Column]) -> Column:
     """How many of a row's values are not null."""
-    return "(" + " + ".join(f"int({value} IS NOT NULL)" for value in values) + ")"
+    return sum_of(F.isnotnull(value).cast("int") for value in values)
 
 
-def mean_known(values: Sequence[str]) -> str:
+def mean_known(values: Sequence[Column]) -> Column:
     """The mean of those of a row's values that are not null."""
-    return f"try_divide({' + '.join(f'coalesce({value}, 0D)' for value in values)}, {count_known(values)})"
+    return F.try_divide(sum_of(map(F.zeroifnull, values)), count_known(values))

@@ -1,57 +1,65 @@
 """Each state's chance of reaching the goal if it keeps its pace."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from goalmart.analytics.progress import trend_points
 from goalmart.functions.probability import chance_below
-from goalmart.functions.scoring import is_percentage
+from goalmart.functions.scoring import is_percentage, within_scale
 from goalmart.literacy import GOAL_RATE, GOAL_YEAR, STATES, TARGET_COLUMNS
-from goalmart.operators.frames import derive, project, summarise
-from goalmart.operators.yearly import YEARLY_RATE
 
 # A handful of years says little about a state's own scatter, so it is blended with that of all
 # states, which counts as this many further observations.
 _POOLED_WEIGHT = 4
 
 
-def goal_chances(results: DataFrame, targets: DataFrame) -> DataFrame:
+def _trend_lines(results: DataFrame) -> DataFrame:
+    """Each state's line: its `pace`, its `expected` rate in the goal year and that figure's `uncertainty`."""
+    years, pace = F.count("*"), F.regr_slope("rate", "x")
+    squared_residuals = F.regr_syy("rate", "x") - pace * F.regr_sxy("rate", "x")
+    lines = (
+        trend_points(results, STATES)
+        .groupBy("sigla_uf")
+        .agg(
+            years.alias("years"),
+            F.max("ano").alias("last_ano"),
+            F.max_by("rate", "ano").alias("last_rate"),
+            pace.alias("pace"),
+            F.regr_intercept("rate", "x").alias("expected"),
+            F.when((years > 2) & (squared_residuals > 0), squared_residuals).otherwise(0.0).alias("scatter"),
+            F.greatest(years - 2, F.lit(0)).alias("freedom"),
+            (1 / years + F.try_divide(F.pow(F.avg("x"), 2), F.regr_sxx("rate", "x"))).alias("leverage"),
+        )
+    )
+    # The window holds one row per state.
+    all_states = Window.partitionBy()
+    pooled = F.try_divide(F.sum("scatter").over(all_states), F.sum("freedom").over(all_states))
+    variance = (F.col("scatter") + _POOLED_WEIGHT * pooled) / (F.col("freedom") + _POOLED_WEIGHT)
+    return lines.withColumn("uncertainty", F.sqrt(variance * (1 + F.col("leverage"))))
+
+
+def goal_chances(results: DataFrame, targets: DataFrame, goal: float = GOAL_RATE) -> DataFrame:
     """Per state, the probability of reaching the national goal, and its own latest target, in the goal year.
 
     The rate is taken to be normal around the state's least-squares line, with the `uncertainty` of
     a prediction that far from the observed years. That a straight line goes on is assumed, not
     tested. A state with fewer than two years has no pace, and so no probability.
     """
-    lines = summarise(
-        derive(trend_points(results, STATES), y=YEARLY_RATE.value),
-        ["sigla_uf"],
-        years="count(*)",
-        last_ano="max(ano)",
-        last_rate="max_by(y, ano)",
-        pace="regr_slope(y, x)",
-        expected="regr_intercept(y, x)",
-        scatter="if(count(*) > 2, greatest(regr_syy(y, x) - regr_slope(y, x) * regr_sxy(y, x), 0D), 0D)",
-        freedom="greatest(count(*) - 2, 0)",
-        leverage="1 / count(*) + try_divide(pow(avg(x), 2), regr_sxx(y, x))",
-    )
-    # The window holds one row per state.
-    pooled = "try_divide(sum(scatter) OVER (), sum(freedom) OVER ())"
-    variance = f"(scatter + {_POOLED_WEIGHT} * {pooled}) / (freedom + {_POOLED_WEIGHT})"
-    final_target = TARGET_COLUMNS[GOAL_YEAR]
-    own_targets = summarise(
-        targets.where(is_percentage(final_target)),
-        ["sigla_uf"],
-        target_2030=f"max(struct(ano, {final_target})).{final_target}",
-    )
-    return project(
-        derive(lines, uncertainty=f"sqrt({variance} * (1 + leverage))").join(own_targets, "sigla_uf", "full"),
-        "sigla_uf",
-        years="coalesce(years, 0L)",
-        last_ano="last_ano",
-        last_rate="last_rate",
-        pace="pace",
-        projected_2030="nvl2(expected, least(greatest(expected, 0D), 100D), NULL)",
-        uncertainty="uncertainty",
-        probability=f"1 - {chance_below(str(GOAL_RATE), 'expected', 'uncertainty')}",
-        target_2030="target_2030",
-        target_probability=f"1 - {chance_below('target_2030', 'expected', 'uncertainty')}",
+    stated, expected, uncertainty = F.col(TARGET_COLUMNS[GOAL_YEAR]), F.col("expected"), F.col("uncertainty")
+    latest = F.max_by(stated, F.struct("ano", stated)).alias("target_2030")
+    return (
+        _trend_lines(results)
+        .join(targets.where(is_percentage(stated)).groupBy("sigla_uf").agg(latest), "sigla_uf", "full")
+        .select(
+            "sigla_uf",
+            F.zeroifnull("years").alias("years"),
+            "last_ano",
+            "last_rate",
+            "pace",
+            within_scale(expected).alias("projected_2030"),
+            uncertainty,
+            (1 - chance_below(F.lit(goal), expected, uncertainty)).alias("probability"),
+            "target_2030",
+            (1 - chance_below(F.col("target_2030"), expected, uncertainty)).alias("target_probability"),
+        )
     )

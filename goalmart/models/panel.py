@@ -8,35 +8,30 @@ exact after a single aggregation of at most 2,048 patterns, without iterating.
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from goalmart.functions.sql import literal, one_row_each, record
+from goalmart.functions.columns import one_row_each, record, total
 from goalmart.literacy import FIRST_YEAR, GOAL_YEAR, REPORT_YEAR
-from goalmart.models.history import mean_known, rate_column, rate_history
-from goalmart.operators.frames import derive, summarise
+from goalmart.models.history import mean_known, rate_history, rate_in
 from goalmart.sources.scratch import materialize
 
 _YEARS = range(FIRST_YEAR, GOAL_YEAR + 1)
-_RATES = [rate_column(year) for year in _YEARS]
 
 
 def _year_effects(history: DataFrame) -> dict[int, float]:
     """The effect of each year in which any municipality has a rate."""
-    assessed = f"array({', '.join(f'{rate} IS NOT NULL' for rate in _RATES)})"
-    patterns = summarise(
-        derive(history, assessed=assessed, _mean=mean_known(_RATES)),
-        ["assessed"],
-        size="count(*)",
-        residuals=f"array({', '.join(f'coalesce(sum({rate} - _mean), 0D)' for rate in _RATES)})",
-    ).collect()
+    rates = [rate_in(year) for year in _YEARS]
+    patterns = history.groupBy(F.array(*map(F.isnotnull, rates))).agg(F.count("*"), F.array(*map(total, rates)))
 
     equations = np.zeros((len(_YEARS), len(_YEARS)))
     residuals = np.zeros(len(_YEARS))
     observed = np.zeros(len(_YEARS))
-    for pattern in patterns:
-        years = np.array(pattern.assessed, dtype=float)
-        equations += pattern.size * (np.diag(years) - np.outer(years, years) / years.sum())
-        residuals += pattern.residuals
-        observed += years
+    for assessed, size, sums in patterns.collect():
+        years = np.array(assessed, dtype=float)
+        less_own_mean = np.diag(years) - np.outer(years, years) / years.sum()
+        equations += size * less_own_mean
+        residuals += less_own_mean @ sums
+        observed += size * years
     # Effects are fixed only up to a constant, so the most observed year is pinned at zero.
     free = (observed > 0) & (np.arange(len(_YEARS)) != observed.argmax())
     effects = np.zeros(len(_YEARS))
@@ -46,12 +41,14 @@ def _year_effects(history: DataFrame) -> dict[int, float]:
 
 def fill_panel(results: DataFrame, anchor_year: int = REPORT_YEAR) -> DataFrame:
     """Every municipality assessed in `anchor_year`, in every year: its `rate`, the `fitted` one and either."""
-    history = materialize(rate_history(results, _YEARS).where(f"{rate_column(anchor_year)} IS NOT NULL"), "panel")
+    history = materialize(rate_history(results, _YEARS).where(rate_in(anchor_year).isNotNull()), "panel")
     effects = _year_effects(history) or {anchor_year: 0.0}
-    own_effect = mean_known([f"({rate_column(year)} - {literal(effect)})" for year, effect in effects.items()])
     cells = (
-        record(ano=literal(year), rate=rate_column(year), fitted=f"_effect + {literal(effect)}")
+        record(ano=F.lit(year).cast("bigint"), rate=rate_in(year), fitted=F.col("own_effect") + effect)
         for year, effect in effects.items()
     )
-    panel = derive(history, _effect=own_effect).selectExpr("id_municipio", one_row_each(cells))
-    return derive(panel, filled="coalesce(rate, fitted)")
+    return (
+        history.withColumn("own_effect", mean_known([rate_in(year) - effect for year, effect in effects.items()]))
+        .select("id_municipio", one_row_each(cells))
+        .withColumn("filled", F.coalesce("rate", "fitted"))
+    )

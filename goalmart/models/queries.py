@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goalmart.literacy import MUNICIPAL_RESULTS, MUNICIPAL_TARGETS, STATE_RESULTS, STATE_TARGETS
 from goalmart.models import clusters, forecast, outlook, panel
-from goalmart.operators.frames import project
 from goalmart.sources.dataset import Dataset
 
 log = logging.getLogger(__name__)
@@ -34,7 +33,7 @@ def literacy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each municipality's predicted 2025 rate, beside the actual one where known. Logs the error."""
     predicted = _forecast(Dataset(spark, data_dir))
     _log_report("forecast error", forecast.forecast_errors(predicted))
-    return project(predicted.rows, "id_municipio", rate_2024="last_rate", predicted_2025="predicted", actual_2025="actual")
+    return predicted.rows.toDF("id_municipio", "rate_2024", "predicted_2025", "actual_2025")
 
 
 def literacy_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +57,7 @@ def vulnerability_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipalities in five groups of like profile, from most to least vulnerable. Logs each group's means."""
     clustered = _clusters(Dataset(spark, data_dir))
     _log_report("group", clusters.cluster_profiles(clustered))
-    return project(clustered, "id_municipio", rate_2024="rate", cluster_no="cluster_no")
+    return clustered.select("id_municipio", "rate", "cluster_no").withColumnRenamed("rate", "rate_2024")
 
 
 def vulnerability_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ The conditions are on one row per table with `present`, `readable`, `registros`,
 
 from collections.abc import Mapping
 
-from goalmart.functions.sql import first_match, literal
-from goalmart.functions.utc import MICROS_PER_SECOND, SECONDS_PER_HOUR, micros_between
-from goalmart.status import ERROR, OK, WARNING
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from goalmart.status import ERROR, warn_if
 
 # The alert types, as dashboards and paging rules know them.
 ABSENT = "arquivo_ausente"
@@ -22,31 +23,34 @@ MINIMUM_KB = 1.0
 MAX_AGE_HOURS = 24
 MAX_PENDING_FILES = 100
 
-USABLE = "(present AND readable)"
-TABLE_ALERTS = {
-    ABSENT: "NOT present",
-    UNREADABLE: "present AND NOT readable",
-    FEW_ROWS: f"{USABLE} AND registros < minimum_rows",
-    TINY: f"{USABLE} AND tamanho_kb < {MINIMUM_KB}",
-}
+
+def kilobytes(size_bytes: Column) -> Column:
+    return F.bround(size_bytes / 1024, 1)
 
 
-def kilobytes(size_bytes: str) -> str:
-    return f"bround({size_bytes} / 1024D, 1)"
+def is_usable() -> Column:
+    return F.col("present") & F.col("readable")
 
 
-def age_hours(written_at: str, checked_at: str) -> str:
-    return f"{micros_between(written_at, checked_at)} / {MICROS_PER_SECOND * SECONDS_PER_HOUR}D"
+def is_stale(max_age_hours: float) -> Column:
+    return F.col("idade_horas") > max_age_hours
 
 
-def is_stale(max_age_hours: float) -> str:
-    return f"(idade_horas > {max_age_hours})"
+def table_alerts() -> dict[str, Column]:
+    """The condition of each alert on a table's presence and content."""
+    present, usable = F.col("present"), is_usable()
+    return {
+        ABSENT: ~present,
+        UNREADABLE: present & ~usable,
+        FEW_ROWS: usable & (F.col("registros") < F.col("minimum_rows")),
+        TINY: usable & (F.col("tamanho_kb") < MINIMUM_KB),
+    }
 
 
-def raised(alerts: Mapping[str, str]) -> str:
+def raised(alerts: Mapping[str, Column]) -> Column:
     """An array of the alert types whose condition holds."""
-    return f"array_compact(array({', '.join(f'if({holds}, {literal(name)}, NULL)' for name, holds in alerts.items())}))"
+    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in alerts.items())))
 
 
-def table_status(raised_alerts: str) -> str:
-    return first_match({ERROR: f"NOT {USABLE}", WARNING: f"size({raised_alerts}) > 0"}, otherwise=OK)
+def table_status(raised_alerts: Column) -> Column:
+    return F.when(~is_usable(), ERROR).otherwise(warn_if(F.size(raised_alerts) > 0))

@@ -2,48 +2,41 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from goalmart.catalog import bronze_table
+from goalmart.functions.columns import total
 from goalmart.literacy import SOURCES, Source
-from goalmart.operators.frames import derive, project, stack, stack_labelled, summarise
+from goalmart.operators.frames import small_frame
 from goalmart.session import side_by_side
 from goalmart.sources.csv_files import read_csv
 from goalmart.sources.lake import Lake
 
+_AUDIT = """
+    fonte string, csv_rows bigint, parquet_rows bigint, rows_preserved boolean,
+    csv_bytes bigint, parquet_bytes bigint"""
 
-def data_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `size_bytes` and `modified_at` of each file under the path, markers and checksums aside.
+
+def file_totals(spark: SparkSession, path: str) -> Row:
+    """The `size_bytes` of the files under the path, markers and checksums aside, and their last `written_micros`.
 
     Only the listing is used; no file is opened.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return project(listing, size_bytes="length", modified_at="modificationTime")
+    written = F.unix_micros(F.max("modificationTime"))
+    return listing.agg(total("length").alias("size_bytes"), written.alias("written_micros")).first()
 
 
 def audit_storage(lake: Lake, source_folder: str, sources: Sequence[Source] = SOURCES) -> DataFrame:
     """Each source's rows and bytes as CSV and as Bronze Parquet, and the space that Parquet saves."""
     spark = lake.spark
 
-    def measure(source: Source) -> DataFrame:
+    def measure(source: Source) -> tuple:
         csv_path, table = f"{source_folder}/{source.csv_name}", bronze_table(source)
-        return stack(
-            [
-                project(read_csv(spark, csv_path), csv_row="TRUE"),
-                project(lake.read(table), parquet_row="TRUE"),
-                project(data_files(spark, csv_path), csv_size="size_bytes"),
-                project(data_files(spark, lake.path(table)), parquet_size="size_bytes"),
-            ]
-        )
-
-    measured = dict(zip((source.name for source in sources), side_by_side(spark, measure, sources), strict=True))
-    totals = summarise(
-        stack_labelled("fonte", measured),
-        ["fonte"],
-        csv_rows="count(csv_row)",
-        parquet_rows="count(parquet_row)",
-        rows_preserved="count(csv_row) = count(parquet_row)",
-        csv_bytes="sum(csv_size)",
-        parquet_bytes="sum(parquet_size)",
-    )
-    return derive(totals, reducao_pct="100 * (1 - try_divide(parquet_bytes, csv_bytes))")
+        csv_rows, parquet_rows = read_csv(spark, csv_path).count(), lake.read(table).count()
+        sizes = (file_totals(spark, path).size_bytes for path in (csv_path, lake.path(table)))
+        return source.name, csv_rows, parquet_rows, csv_rows == parquet_rows, *sizes
+
+    measured = small_frame(spark, side_by_side(spark, measure, sources).values(), _AUDIT)
+    return measured.withColumn("reducao_pct", 100 * (1 - F.try_divide("parquet_bytes", "csv_bytes")))

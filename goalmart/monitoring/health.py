@@ -4,57 +4,47 @@ import logging
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from goalmart.catalog import DAILY_TABLES
+from goalmart.catalog import DAILY_TABLES, EVENT_INBOX
 from goalmart.errors import TABLE_FAILURES, summary_of
-from goalmart.functions.sql import literal, total
-from goalmart.functions.utc import iso_utc
+from goalmart.functions.columns import total
+from goalmart.functions.utc import SECONDS_PER_HOUR, elapsed
 from goalmart.monitoring import alerts
-from goalmart.monitoring.footprint import data_files
-from goalmart.operators.frames import constant_rows, derive, project, stack, summarise
+from goalmart.monitoring.footprint import file_totals
+from goalmart.operators.frames import small_frame, union_all
 from goalmart.session import side_by_side
 from goalmart.sources.event_files import EVENT_SUFFIX
 from goalmart.sources.inbox import Inbox
 from goalmart.sources.lake import Lake, Table
-from goalmart.status import OK, WARNING, worst
+from goalmart.status import warn_if, worst
 
 log = logging.getLogger(__name__)
 
 STREAMING = "streaming"
 OVERALL = "geral"
 
-_MEASURES = {
-    "camada": "string",
-    "tabela": "string",
-    "minimum_rows": "bigint",
-    "present": "boolean",
-    "readable": "boolean",
-    "registros": "bigint",
-    "latencia_leitura_ms": "double",
-    "size_bytes": "bigint",
-    "written_micros": "bigint",
-}
-
-
-def _measure(lake: Lake, table: Table, decode: bool) -> list:
-    found = {"camada": table.layer, "tabela": table.name, "minimum_rows": table.minimum_rows}
-    found |= {"present": lake.exists(table), "readable": False}
+_MEASURES = """
+    camada string, tabela string, minimum_rows bigint, present boolean, readable boolean,
+    registros bigint, latencia_leitura_ms double, size_bytes bigint, written_micros bigint"""
+
+
+def _measure(lake: Lake, table: Table, decode: bool) -> tuple:
+    expected = (table.layer, table.name, table.minimum_rows)
     try:
         started = time.perf_counter()
         rows = lake.read(table)
         if decode:
             rows.write.format("noop").mode("append").save()
         count = rows.count()
-        elapsed_ms = (time.perf_counter() - started) * 1000
-        files = data_files(lake.spark, lake.path(table))
-        totals = summarise(files, size_bytes=total("size_bytes"), written_micros="unix_micros(max(modified_at))").first()
-        found |= {"readable": True, "registros": count, "latencia_leitura_ms": elapsed_ms, **totals.asDict()}
+        read_ms = (time.perf_counter() - started) * 1000
+        return *expected, True, True, count, read_ms, *file_totals(lake.spark, lake.path(table))
     except TABLE_FAILURES as error:
         log.error("cannot read %s: %s", table, summary_of(error))
-    return [found.get(name) for name in _MEASURES]
+        return *expected, lake.exists(table), False, None, None, None, None
 
 
 @dataclass(frozen=True)
@@ -65,28 +55,26 @@ class Inspection:
 
     def alerts(self) -> DataFrame:
         """Every alert, with its layer, table, type and gravity."""
-        return project(self.findings, "camada", "tabela", tipo="explode(raised)", status="status")
+        return self.findings.select("camada", "tabela", F.explode("raised").alias("tipo"), "status")
 
     def summary(self) -> DataFrame:
         """One verdict per layer, one for the inbox and one overall.
 
         The overall `status` only says whether anything needs a look; `worst_status` says how bad it is.
         """
-        totals = summarise(
-            derive(self.findings, camada=f"explode(array(camada, '{OVERALL}'))"),
-            ["camada"],
-            registros=total("registros"),
-            alertas=total("size(raised)"),
-            status=worst("status"),
-            worst_status=worst("status"),
-            tamanho_kb="bround(sum(tamanho_kb), 1)",
-            latencia_leitura_ms="bround(sum(latencia_leitura_ms), 1)",
+        raised, gravest = total(F.size("raised")), worst(F.col("status"))
+        return (
+            self.findings.withColumn("camada", F.explode(F.array("camada", F.lit(OVERALL))))
+            .groupBy("camada")
+            .agg(
+                total("registros").alias("registros"),
+                raised.alias("alertas"),
+                F.when(F.col("camada") == OVERALL, warn_if(raised > 0)).otherwise(gravest).alias("status"),
+                gravest.alias("worst_status"),
+                F.bround(F.sum("tamanho_kb"), 1).alias("tamanho_kb"),
+                F.bround(F.sum("latencia_leitura_ms"), 1).alias("latencia_leitura_ms"),
+            )
         )
-        return derive(totals, status=f"if(camada = '{OVERALL}' AND alertas > 0, '{WARNING}', status)")
-
-
-def _queue_alert(pending: str, max_pending: int) -> str:
-    return f"if({pending} > {max_pending:d}, '{alerts.LONG_QUEUE}', NULL)"
 
 
 def inspect_lake(
@@ -104,41 +92,40 @@ def inspect_lake(
     An absent or unreadable table is a finding, not a failure. Rows are counted from the footer of
     every file; `decode` also reads every value, which finds damage inside files at a full scan's cost.
     """
-    spark = lake.spark
+    spark, now = lake.spark, F.lit(checked_at or datetime.now(UTC))
     measured = side_by_side(spark, lambda table: _measure(lake, table, decode), tables)
-    states = derive(
-        constant_rows(spark, measured, **_MEASURES),
-        tamanho_kb=alerts.kilobytes("size_bytes"),
-        idade_horas=alerts.age_hours("timestamp_micros(written_micros)", f"timestamp({literal(iso_utc(checked_at))})"),
+    stored = (
+        small_frame(spark, measured.values(), _MEASURES)
+        .withColumn("tamanho_kb", alerts.kilobytes(F.col("size_bytes")))
+        .withColumn("idade_horas", elapsed(F.timestamp_micros("written_micros"), now, SECONDS_PER_HOUR))
+        .withColumn("raised", alerts.raised(alerts.table_alerts() | {alerts.STALE: alerts.is_stale(max_age_hours)}))
+        .withColumn("status", alerts.table_status(F.col("raised")))
     )
-    alerted = derive(states, raised=alerts.raised(alerts.TABLE_ALERTS | {alerts.STALE: alerts.is_stale(max_age_hours)}))
-    queue = derive(
-        constant_rows(spark, [(STREAMING, inbox.files(EVENT_SUFFIX).count())], camada="string", registros="bigint"),
-        tabela="'streaming_raw'",
-        raised=f"array_compact(array({_queue_alert('registros', max_pending)}))",
-        status=f"nvl2({_queue_alert('registros', max_pending)}, '{WARNING}', '{OK}')",
+    pending = (STREAMING, EVENT_INBOX, inbox.files(EVENT_SUFFIX).count())
+    is_long = F.col("registros") > max_pending
+    queue = small_frame(spark, [pending], "camada string, tabela string, registros bigint").withColumns(
+        {"raised": alerts.raised({alerts.LONG_QUEUE: is_long}), "status": warn_if(is_long)}
     )
-    return Inspection(stack([derive(alerted, status=alerts.table_status("raised")), queue]))
+    return Inspection(union_all([stored, queue]))
 
 
 def backlog(inbox: Inbox, events: DataFrame, max_pending: int = alerts.MAX_PENDING_FILES) -> DataFrame:
     """One row: the pending and the processed event files, and an alert if the consumer seems to have stopped."""
-    sightings = stack(
-        [
-            project(inbox.files(EVENT_SUFFIX), "file_name", "modified_at", in_inbox="TRUE"),
-            project(events, file_name="_source_file", in_inbox="FALSE"),
-        ]
-    )
-    files = summarise(
-        sightings, ["file_name"], pending="any(in_inbox)", stored="any(NOT in_inbox)", arrived="min(modified_at)"
-    )
-    alert = _queue_alert("count_if(pending)", max_pending)
-    return summarise(
-        files,
-        pendentes="count_if(pending)",
-        already_stored="count_if(pending AND stored)",
-        processados="count_if(NOT pending)",
-        oldest_pending="min(arrived)",
-        status=f"nvl2({alert}, '{WARNING}', '{OK}')",
-        alerta=alert,
+    sightings = [
+        inbox.files(EVENT_SUFFIX).select("file_name", "modified_at"),
+        events.select(F.col("_source_file").alias("file_name"), F.lit(True).alias("is_stored")),
+    ]
+    is_pending, is_long = F.isnotnull("arrived"), F.count("arrived") > max_pending
+    return (
+        union_all(sightings)
+        .groupBy("file_name")
+        .agg(F.min("modified_at").alias("arrived"), F.bool_or("is_stored").alias("is_stored"))
+        .agg(
+            F.count("arrived").alias("pendentes"),
+            F.count_if(is_pending & F.col("is_stored")).alias("already_stored"),
+            F.count_if(~is_pending).alias("processados"),
+            F.min("arrived").alias("oldest_pending"),
+            warn_if(is_long).alias("status"),
+            F.when(is_long, alerts.LONG_QUEUE).alias("alerta"),
+        )
     )

@@ -6,102 +6,91 @@ One scan reduces the inventory to a row per listing and table; all else works on
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from goalmart.catalog import DAILY_TABLES
-from goalmart.functions.sql import literal, one_row_each, record
+from goalmart.functions.columns import record
+from goalmart.functions.utc import SECONDS_PER_HOUR, elapsed
 from goalmart.monitoring import alerts
-from goalmart.operators.frames import derive, project, summarise
 from goalmart.sources.lake import Table
 from goalmart.status import worst
 
-_TABLE = ("camada", "tabela")
-
 
 def table_states(inventory: DataFrame, expected: Sequence[Table] = DAILY_TABLES) -> DataFrame:
     """The totals over the data files of every expected table at every listing, absent tables included."""
-    places = " ".join(
-        f"WHEN camada = {literal(table.layer)} AND tabela = {literal(table.name)} THEN {place}"
-        for place, table in enumerate(expected)
+    names = F.array(*(record(camada=F.lit(table.layer), tabela=F.lit(table.name)) for table in expected))
+    minimums = F.lit([table.minimum_rows for table in expected])
+    # All other files share the place 0. They are not judged, but they show that a listing took place.
+    place = F.when(F.col("file_path").endswith(".parquet"), F.array_position(names, F.struct("camada", "tabela")))
+    totals = record(
+        files=F.count("*"),
+        readable=F.count("row_count") == F.count("*"),
+        registros=F.try_sum("row_count"),
+        tamanho_kb=alerts.kilobytes(F.sum(F.col("size_bytes").cast("double"))),
+        newest_file_at=F.max("modified_at"),
     )
-    # Other files share the place -1. They are not judged, but they show that a listing took place.
-    totals = summarise(
-        derive(inventory, _place=f"CASE WHEN NOT endswith(file_path, '.parquet') THEN -1 {places} ELSE -1 END"),
-        ["listed_at", "_place"],
-        _totals=record(
-            files="count(*)",
-            readable="count(row_count) = count(*)",
-            registros="try_sum(row_count)",
-            size_bytes="sum(double(size_bytes))",
-            newest_file_at="max(modified_at)",
-        ),
+    listings = (
+        inventory.groupBy("listed_at", place.otherwise(0).alias("place"))
+        .agg(totals.alias("totals"))
+        .groupBy("listed_at")
+        .agg(F.map_from_entries(F.collect_list(F.struct("place", "totals"))).alias("by_place"))
     )
-    listings = summarise(totals, ["listed_at"], _found="map_from_entries(array_agg(struct(_place, _totals)))")
-    tables = (
-        record(
-            camada=literal(table.layer),
-            tabela=literal(table.name),
-            minimum_rows=literal(table.minimum_rows),
-            _totals=f"try_element_at(_found, {place})",
+    return (
+        listings.select("listed_at", "by_place", F.posexplode(names).alias("index", "name"))
+        .withColumn("totals", F.try_element_at("by_place", F.col("index").cast("bigint") + 1))
+        .select(
+            "listed_at",
+            "name.*",
+            "totals.*",
+            F.get(minimums, "index").alias("minimum_rows"),
+            F.isnotnull("totals").alias("present"),
+            elapsed("totals.newest_file_at", "listed_at", SECONDS_PER_HOUR).alias("idade_horas"),
         )
-        for place, table in enumerate(expected)
-    )
-    return derive(
-        listings.selectExpr("listed_at", one_row_each(tables)).select("*", "_totals.*").drop("_totals"),
-        present="files IS NOT NULL",
-        tamanho_kb=alerts.kilobytes("size_bytes"),
-        idade_horas=alerts.age_hours("newest_file_at", "listed_at"),
     )
 
 
 def judge_layers(states: DataFrame) -> DataFrame:
     """Presence, readability, volume and size of each table, with its layer's total and worst status."""
-    judged = project(
-        derive(states, _raised=alerts.raised(alerts.TABLE_ALERTS)),
-        "listed_at",
-        *_TABLE,
-        registros=f"if({alerts.USABLE}, registros, NULL)",
-        tamanho_kb=f"if({alerts.USABLE}, tamanho_kb, NULL)",
-        alertas="nullif(array_join(_raised, ','), '')",
-        status=alerts.table_status("_raised"),
-    )
-    over_layer = "OVER (PARTITION BY listed_at, camada)"
-    return derive(
-        judged,
-        layer_registros=f"try_sum(coalesce(registros, 0)) {over_layer}",
-        layer_status=f"{worst('status')} {over_layer}",
+    usable, raised, layer = alerts.is_usable(), F.col("raised"), Window.partitionBy("listed_at", "camada")
+    return (
+        states.withColumn("raised", alerts.raised(alerts.table_alerts()))
+        .select(
+            "listed_at",
+            "camada",
+            "tabela",
+            F.when(usable, F.col("registros")).alias("registros"),
+            F.when(usable, F.col("tamanho_kb")).alias("tamanho_kb"),
+            F.when(F.size(raised) > 0, F.array_join(raised, ",")).alias("alertas"),
+            alerts.table_status(raised).alias("status"),
+        )
+        .withColumn("layer_registros", F.try_sum(F.zeroifnull("registros")).over(layer))
+        .withColumn("layer_status", worst(F.col("status")).over(layer))
     )
 
 
 def judge_freshness(states: DataFrame, max_age_hours: float = alerts.MAX_AGE_HOURS) -> DataFrame:
     """The age of each present table at each listing, and an alert if it is above the limit."""
-    return project(
-        states.where("present"),
-        "listed_at",
-        *_TABLE,
-        "files",
-        "newest_file_at",
-        "idade_horas",
-        alerta=f"if({alerts.is_stale(max_age_hours)}, '{alerts.STALE}', NULL)",
-    )
+    ages = states.where("present").select("listed_at", "camada", "tabela", "files", "newest_file_at", "idade_horas")
+    return ages.withColumn("alerta", F.when(alerts.is_stale(max_age_hours), alerts.STALE))
 
 
 def failure_streaks(states: DataFrame, shortest: int = 2, max_age_hours: float = alerts.MAX_AGE_HOURS) -> DataFrame:
     """Each run of consecutive listings at which a table was absent, unreadable, empty or stale."""
-    failed = f"(NOT {alerts.USABLE} OR registros = 0 OR {alerts.is_stale(max_age_hours)}) IS TRUE"
-    in_time = "OVER (PARTITION BY camada, tabela ORDER BY listed_at)"
-    # The listings of one run have the same number of good loads before them.
-    numbered = derive(
-        derive(states, _failed=failed),
-        _good_loads=f"count_if(NOT _failed) {in_time}",
-        _is_latest=f"lead(listed_at) {in_time} IS NULL",
-    )
-    streaks = summarise(
-        numbered.where("_failed"),
-        [*_TABLE, "_good_loads"],
-        first_listed_at="min(listed_at)",
-        last_listed_at="max(listed_at)",
-        failures="count(*)",
-        ongoing="any(_is_latest)",
+    failed = (~alerts.is_usable() | (F.col("registros") == 0) | alerts.is_stale(max_age_hours)).eqNullSafe(True)
+    in_time = Window.partitionBy("camada", "tabela").orderBy("listed_at")
+    return (
+        # The listings of one run have the same number of good loads before them.
+        states.withColumn("good_loads", F.count_if(~failed).over(in_time))
+        .withColumn("is_latest", F.lead("listed_at").over(in_time).isNull())
+        .where(failed)
+        .groupBy("camada", "tabela", "good_loads")
+        .agg(
+            F.min("listed_at").alias("first_listed_at"),
+            F.max("listed_at").alias("last_listed_at"),
+            F.count("*").alias("failures"),
+            F.bool_or("is_latest").alias("ongoing"),
+        )
+        .where(F.col("failures") >= shortest)
+        .drop("good_loads")
     )
-    return streaks.where(f"failures >= {shortest:d}").drop("_good_loads")

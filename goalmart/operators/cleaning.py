@@ -4,14 +4,14 @@
 rows that have their entity and year. *Clean rows* are the keyed rows with copies counted once.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from goalmart.functions.parsing import number, whole_number
-from goalmart.functions.sql import any_null, column_list, compiled_apart, quoted
+from goalmart.functions.columns import any_null, any_of, column, sum_of
+from goalmart.functions.parsing import MISSING_MARKERS, number, whole_number
 from goalmart.literacy import Source
-from goalmart.operators.frames import derive, project, summarise
 from goalmart.operators.lineage import drop_lineage
 from goalmart.sources.scratch import materialize
 
@@ -19,27 +19,33 @@ NULL_KEY = "null_key"
 DUPLICATE = "duplicate"
 
 
-def conversions(columns: Iterable[str], source: Source) -> dict[str, str]:
+def null_markers(text: DataFrame, columns: Iterable[str], markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+    """Turn the cells of the columns that are exactly a missing-value marker into null."""
+    listed = F.lit(list(markers))
+    cells = {name: column(name) for name in columns}
+    return text.withColumns({name: F.when(~F.array_contains(listed, cell), cell) for name, cell in cells.items()})
+
+
+def conversions(columns: Iterable[str], source: Source) -> dict[str, Column]:
     """The expression that types each of the columns which the source lists as a number."""
     readers = dict.fromkeys(source.numbers, number) | dict.fromkeys(source.whole_numbers, whole_number)
-    return {name: compiled_apart(readers[name](quoted(name))) for name in columns if name in readers}
+    return {name: readers[name](column(name)) for name in columns if name in readers}
 
 
-def fraction_count(columns: Iterable[str], source: Source) -> str:
+def fraction_count(columns: Iterable[str], source: Source) -> Column:
     """How many of a row's whole-number cells hold a number that is not whole."""
-    codes = conversions((name for name in columns if name in source.whole_numbers), source)
-    cells = (f"int({typed} IS NULL AND {number(quoted(name))} IS NOT NULL)" for name, typed in codes.items())
-    return " + ".join(cells) or "0"
+    codes = (column(name) for name in columns if name in source.whole_numbers)
+    return sum_of((F.isnull(whole_number(code)) & F.isnotnull(number(code))).cast("int") for code in codes)
 
 
 def typed_rows(bronze: DataFrame, source: Source) -> DataFrame:
     """Every row, without lineage. Listed columns that are absent are skipped; unlisted ones pass through."""
-    return derive(drop_lineage(bronze), **conversions(bronze.columns, source))
+    return drop_lineage(bronze).withColumns(conversions(bronze.columns, source))
 
 
 def keyed_rows(bronze: DataFrame, source: Source) -> DataFrame:
     """Typed rows with a complete key. Enough for work that copies cannot affect, and needs no shuffle."""
-    return typed_rows(bronze, source).where(f"NOT {any_null(source.key)}")
+    return typed_rows(bronze, source).where(~any_null(source.key))
 
 
 def clean_rows(bronze: DataFrame, source: Source) -> DataFrame:
@@ -50,14 +56,15 @@ def clean_rows(bronze: DataFrame, source: Source) -> DataFrame:
 def _suspects(text: DataFrame, source: Source) -> DataFrame:
     """The rows that lack a key, or that agree with another row in their codes and first measure.
 
-    They include every row that can be rejected and are usually few. Finding them shuffles one hash per row.
+    They include every row that can be rejected and are usually few. Finding them shuffles one hash per
+    row. The hashes are stored, so that Spark knows their size and broadcasts them only if they are few.
     """
     telling = [name for name in text.columns if name in (*source.key, *source.whole_numbers, *source.numbers[:1])]
-    typed = {name: quoted(name) for name in telling} | conversions(telling, source)
-    hashed = derive(text, _hash=f"xxhash64({', '.join(typed.values())})")
-    keyless = " OR ".join(f"{typed[name]} IS NULL" for name in source.key)
-    hashes = summarise(hashed, ["_hash"], _is_suspect=f"count(*) > 1 OR any({keyless})").where("_is_suspect")
-    return hashed.join(materialize(hashes.select("_hash"), "suspects"), "_hash", "left_semi").drop("_hash")
+    typed = {name: column(name) for name in telling} | conversions(telling, source)
+    hashed = text.withColumn("_hash", F.xxhash64(*typed.values()))
+    is_suspect = (F.count("*") > 1) | F.bool_or(any_of(F.isnull(typed[name]) for name in source.key))
+    hashes = hashed.groupBy("_hash").agg(is_suspect.alias("_is_suspect")).where("_is_suspect").select("_hash")
+    return hashed.join(materialize(hashes, "suspects"), "_hash", "left_semi").drop("_hash")
 
 
 def rejected_rows(bronze: DataFrame, source: Source) -> DataFrame:
@@ -67,17 +74,15 @@ def rejected_rows(bronze: DataFrame, source: Source) -> DataFrame:
     typed row. The smallest spelling counts as the one kept, which makes input order irrelevant.
     """
     text = drop_lineage(bronze)
-    columns = column_list(text.columns)
-    spellings = summarise(_suspects(text, source), text.columns, _copies="count(*)")
-    typed = derive(spellings, _original=f"struct({columns})", **conversions(text.columns, source))
-    keyless = any_null(source.key)
+    cells = [column(name) for name in text.columns]
+    spellings = _suspects(text, source).groupBy(*cells).agg(F.count("*").alias("_copies"))
+    typed = spellings.withColumns({"_original": F.struct(*cells), **conversions(text.columns, source)})
+    is_keyless = any_null(source.key)
     # Keyless rows are often alike once typed, and none is kept, so each gets a group of its own.
-    alike = f"PARTITION BY {columns}, if({keyless}, xxhash64(_original), 0)"
-    is_kept = f"NOT {keyless} AND row_number() OVER ({alike} ORDER BY _original) = 1"
-    surplus = project(
-        typed,
-        reason=f"if({keyless}, '{NULL_KEY}', '{DUPLICATE}')",
-        original="_original",
-        copies=f"_copies - int({is_kept})",
-    )
-    return surplus.where("copies > 0")
+    alike = Window.partitionBy(*cells, F.when(is_keyless, F.xxhash64("_original"))).orderBy("_original")
+    is_kept = ~is_keyless & (F.row_number().over(alike) == 1)
+    return typed.select(
+        F.when(is_keyless, NULL_KEY).otherwise(DUPLICATE).alias("reason"),
+        F.col("_original").alias("original"),
+        (F.col("_copies") - is_kept.cast("int")).alias("copies"),
+    ).where("copies > 0")

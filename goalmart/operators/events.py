@@ -1,51 +1,60 @@
-"""From Bronze event rows to usable events. Every function takes a batch or a stream alike."""
+"""From Bronze event rows to usable events."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from goalmart.functions.columns import first_match
 from goalmart.functions.parsing import instant
 from goalmart.functions.scoring import is_percentage
-from goalmart.functions.sql import first_match, is_in
-from goalmart.literacy import EVENT_FIELDS, EVENT_RATE
-from goalmart.operators.frames import derive, derive_once, project
+from goalmart.literacy import EVENT_RATE, TARGET_UPDATE
+from goalmart.operators.frames import with_costly_columns
 
 
 def timed_events(events: DataFrame, text: str = "event_timestamp", name: str = "event_time") -> DataFrame:
     """The rows whose `text` column names an instant, with that instant as the column `name`."""
-    return derive_once(events, **{name: instant(text)}).where(f"{name} IS NOT NULL")
+    return with_costly_columns(events, **{name: instant(F.col(text))}).where(F.isnotnull(name))
 
 
 def usable_rows(events: DataFrame, *types: str) -> DataFrame:
-    """The event fields and `event_time` of rows with a time, a municipality and a rate within 0-100.
+    """The rows with an `event_time`, a municipality and a `rate` within 0-100, without lineage.
 
     Only the listed event `types` are kept, or all without any. Replays are still in.
     """
-    rows = events.where(f"id_municipio IS NOT NULL AND {is_percentage(EVENT_RATE)}")
+    rate = F.col(EVENT_RATE)
+    rows = events.where(F.isnotnull("id_municipio") & is_percentage(rate))
     if types:
-        rows = rows.where(is_in("event_type", types))
-    # Adding zero turns -0.0 into 0.0, which streaming state would otherwise tell apart.
-    return timed_events(derive(project(rows, *EVENT_FIELDS), **{EVENT_RATE: f"{EVENT_RATE} + 0D"}))
+        rows = rows.where(F.col("event_type").isin(*types))
+    # Adding zero turns -0.0 into 0.0, which is the same rate with other bits.
+    fields = rows.select("event_id", "event_timestamp", "event_type", "id_municipio", (rate + 0.0).alias("rate"))
+    return timed_events(fields)
 
 
 def usable_events(events: DataFrame, *types: str) -> DataFrame:
     """As `usable_rows`, with rows equal in all five event fields counted once.
 
-    Event ids are random and collide, so the id alone identifies nothing. Replays can come weeks
-    late, so a stream sets no watermark and remembers every event in its state store.
+    Event ids are random and collide, so the id alone identifies nothing.
     """
     return usable_rows(events, *types).distinct()
 
 
+def target_updates(events: DataFrame) -> DataFrame:
+    """One `target` per municipality and `target_time`: the greatest rate that was stated at that instant."""
+    updates = usable_rows(events, TARGET_UPDATE).withColumnRenamed("event_time", "target_time")
+    return updates.groupBy("id_municipio", "target_time").agg(F.max("rate").alias("target"))
+
+
 def unusable_rows(events: DataFrame) -> DataFrame:
     """The rows that `usable_rows` leaves out, unchanged, with the first `reason` that applies."""
     reasons = {
-        "unreadable_time": f"{instant('event_timestamp')} IS NULL",
-        "no_municipality": "id_municipio IS NULL",
-        "no_rate": f"{EVENT_RATE} IS NULL",
-        "rate_out_of_range": f"NOT {is_percentage(EVENT_RATE)}",
+        "unreadable_time": F.isnull(instant(F.col("event_timestamp"))),
+        "no_municipality": F.isnull("id_municipio"),
+        "no_rate": F.isnull(EVENT_RATE),
+        "rate_out_of_range": ~is_percentage(F.col(EVENT_RATE)),
     }
-    return derive_once(events, reason=first_match(reasons)).where("reason IS NOT NULL")
+    return with_costly_columns(events, reason=first_match(reasons)).where("reason IS NOT NULL")
 
 
-def newest(condition: str = "TRUE", time: str = "event_time", rate: str = EVENT_RATE) -> str:
-    """Aggregate: `time` and `rate` of the latest row that meets the condition; on a tie the greatest rate."""
-    return f"max(if({condition}, named_struct('time', {time}, 'rate', {rate}), NULL))"
+def newest(of_type: str | None = None) -> Column:
+    """Aggregate: a struct of the latest row's `event_time` and `rate`; on a tie the greatest rate."""
+    reading = F.struct("event_time", "rate")
+    return F.max(reading if of_type is None else F.when(F.col("event_type") == of_type, reading))

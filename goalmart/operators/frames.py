@@ -1,72 +1,59 @@
-"""Shorthands for projections and aggregations whose columns are written as `name=<SQL text>`."""
+"""Putting frames together, and steering where and how often Spark computes them."""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from goalmart.functions.exact import Exact
-from goalmart.functions.sql import Constant, column_list, literal, one_row_each, quoted, record
+from goalmart.functions.columns import one_row_each, record
 
-Expression = str | Exact
 
-
-def _named(expressions: Mapping[str, Expression]) -> list[str]:
-    return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]
-
-
-def project(rows: DataFrame, /, *kept: str, **computed: Expression) -> DataFrame:
-    """Only the `kept` columns, followed by the `computed` ones."""
-    return rows.selectExpr(*map(quoted, kept), *_named(computed))
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, with columns lined up by name and nulls for absent ones."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def derive(rows: DataFrame, /, **computed: Expression) -> DataFrame:
-    """All columns, with the `computed` ones added or replaced."""
-    return rows.withColumns({name: F.expr(str(expression)) for name, expression in computed.items()})
+def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """As `union_all`, with a first column `label` that holds each frame's name."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
-def derive_once(rows: DataFrame, /, **computed: Expression) -> DataFrame:
-    """Add costly columns that will be filtered on.
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows given in Python, such as the lines of a manifest.
 
-    Spark pushes a filter below a projection by copying the projection's expressions into it, which
-    repeats their work. It cannot do that to a generator, so the columns come from one of a single row.
+    Handed over as Arrow, they need no Python workers, and Spark knows how small they are.
     """
-    return rows.selectExpr("*", one_row_each([record(**computed)]))
-
-
-def keep_where(rows: DataFrame, condition: str) -> DataFrame:
-    """Filter on columns that were costly to compute, without having Spark compute them again for the filter."""
-    return derive_once(rows, _is_kept=condition).where("_is_kept").drop("_is_kept")
+    rows, struct = list(rows), StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(struct.names)}
+    return spark.createDataFrame(pa.table(columns), struct)
 
 
-def summarise(rows: DataFrame, by: Sequence[str] = (), /, **aggregates: Expression) -> DataFrame:
-    """One row per distinct value of the `by` columns, or a single row without them."""
-    return rows.groupBy(*map(quoted, by)).agg(*map(F.expr, _named(aggregates)))
+def snapshot(report: DataFrame) -> DataFrame:
+    """A report of one line per table or check, computed now, so that later writes cannot change it."""
+    return small_frame(report.sparkSession, report.collect(), report.schema)
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, with columns lined up by name and nulls for absent ones."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+def aggregate_to_rows(rows: DataFrame, lines: Iterable[Column]) -> DataFrame:
+    """A report with one row per line, each a struct of aggregates, from a single pass over the rows."""
+    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
-def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
-    """As `stack`, with a first column `label` that holds each frame's name."""
-    return stack(rows.selectExpr(f"{literal(name)} AS {quoted(label)}", "*") for name, rows in frames.items())
+def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that will be filtered on and should still be computed only once.
 
-
-def constant_rows(spark: SparkSession, rows: Iterable[Sequence[Constant]], /, **types: str) -> DataFrame:
-    """A few rows given in Python, such as the lines of a manifest, without starting Python workers."""
-    listed = [f"({', '.join(map(literal, row))})" for row in rows]
-    values = ", ".join(listed) or f"({', '.join(['NULL'] * len(types))})"
-    columns = ", ".join(_named({name: f"CAST({quoted(name)} AS {kind})" for name, kind in types.items()}))
-    return spark.sql(f"SELECT {columns} FROM VALUES {values} AS given({column_list(types)}) WHERE {bool(listed)}")
+    Spark pushes a filter below a projection by copying the projection's expressions into it, which
+    repeats their work. It cannot do that to a generator, so the columns come from one of a single row.
+    """
+    return rows.select("*", one_row_each([record(**columns)]))
 
 
-def evaluated(report: DataFrame) -> DataFrame:
-    """A report of one line per table or check, computed now, so that later writes cannot change it."""
-    return constant_rows(report.sparkSession, report.collect(), **dict(report.dtypes))
+def filter_after(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that were costly to compute, without having Spark compute them again for the filter."""
+    return with_costly_columns(rows, _is_kept=condition).where("_is_kept").drop("_is_kept")
 
 
 def spread(rows: DataFrame) -> DataFrame:

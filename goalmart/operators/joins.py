@@ -1,48 +1,115 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goalmart.functions.sql import any_null, column_list, is_in, quoted
-from goalmart.operators.frames import derive, project, stack, summarise
+from goalmart.functions.columns import any_null, column
+from goalmart.operators.frames import union_all
 from goalmart.operators.ordered import previous_value, scan, sliced
+from goalmart.operators.sketches import commonest_values
+from goalmart.session import parallel_tasks
 
+# Pieces are hashed to tasks, so they are kept well below a task's share, though never tiny.
+_PIECES_PER_TASK = 4
+_SMALLEST_PIECE = 1000
 
-def attach(left: DataFrame, right: DataFrame, keys: Sequence[str], suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
-    """A left join in which either side may repeat a key. Other columns of one name get the `suffixes`.
+# Any further key holds under a quarter percent of the rows. It is joined as usual, like all the rest.
+_MOST_HOT_KEYS = 400
 
-    Adaptive execution splits a hot key on both sides of an inner join, but only on the left of an
-    outer one. So the right side gets a row of nulls for each key it lacks, and the join is inner.
-    """
-    clashes = [name for name in left.columns if name in right.columns and name not in keys]
-    key = f"struct({column_list(keys)})"
-    left = derive(left.withColumnsRenamed({name: name + suffixes[0] for name in clashes}), _key=key)
-    right = derive(right.withColumnsRenamed({name: name + suffixes[1] for name in clashes}), _key=key)
-    right = right.where(f"NOT {any_null(keys)}")
-    unmatched = project(left, *keys).distinct().join(project(right, *keys).distinct(), list(keys), "left_anti")
-    joined = left.join(stack([right.drop(*keys), project(unmatched, _key=key)]), "_key")
-    return project(joined, *keys, *(name for name in joined.columns if name not in (*keys, "_key")))
 
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*map(column, keys))
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that are too large for one task, by hash, with the number of pieces to cut each into."""
+
+    pieces: Mapping[int, int] = field(default_factory=dict)
+
+    def __bool__(self) -> bool:
+        return bool(self.pieces)
+
+    def pieces_of(self, keys: Sequence[str]) -> Column:
+        """The number of pieces of the row's key, which is 1 unless the key is hot."""
+        listed = F.create_map(*(F.lit(part) for entry in self.pieces.items() for part in entry))
+        return F.ifnull(F.try_element_at(listed, _key_hash(keys)), F.lit(1))
 
-def skewed_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot_share: float = 0.005) -> DataFrame:
-    """An inner join that deals with hot keys itself, for micro-batches, which get no adaptive execution.
 
-    `lookup` must have one row per key. A sketch names at most `1 / hot_share` keys, among them all
-    that hold that share of the facts. Their lookup rows are broadcast, so their facts stay where
-    they are; the other facts are shuffled as usual. The facts are read three times: cache them.
+NO_HOT_KEYS = HotKeys()
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys that hold at least half of a task's even share of the rows.
+
+    This reads the key columns once into a frequent-items sketch of fixed size, and shuffles no row.
     """
-    key_hash = f"xxhash64({column_list(keys)})"
-    is_hot = is_in(key_hash, project(facts, key=key_hash).freqItems(["key"], hot_share).first()[0])
-    hot = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), list(keys))
-    return stack([hot, facts.where(f"NOT {is_hot}").join(lookup, list(keys))])
+    most_pieces = _PIECES_PER_TASK * parallel_tasks(rows.sparkSession)
+    commonest = commonest_values(rows, _key_hash(keys), _MOST_HOT_KEYS).collect()
+    pieces = {key: count // max(total // most_pieces, _SMALLEST_PIECE) for key, count, total in commonest}
+    return HotKeys({key: count for key, count in pieces.items() if count > 1})
+
+
+def _salted(
+    cut: DataFrame, copied: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal each hot key's rows in `cut` out over its pieces, and give every piece all its rows in `copied`."""
+    pieces = hot.pieces_of(keys)
+    # The partition parts rows that are copies of each other. Unlike a random salt, it is the same in a retry.
+    deal = F.xxhash64(*map(column, cut.columns), F.spark_partition_id())
+    return (
+        cut.withColumn(salt, F.when(pieces > 1, F.pmod(deal, pieces).cast("int")).otherwise(0)),
+        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
+    )
 
 
-def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in `others`, with null equal to null."""
-    taken = project(others, _taken=f"struct({column_list(keys)})")
-    return rows.join(taken, F.expr(f"struct({column_list(keys)}) = _taken"), "left_anti")
+def balanced_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    left_hot: HotKeys = NO_HOT_KEYS,
+    right_hot: HotKeys = NO_HOT_KEYS,
+    suffixes: tuple[str, str] = ("_x", "_y"),
+) -> DataFrame:
+    """A `left` or `inner` join in which the hot keys of either side are salted over many tasks.
+
+    Without hot keys it is a plain join. Other columns of one name on both sides get the `suffixes`.
+    Every key in `right_hot` must occur in `right`, as it does if `find_hot_keys` found it there.
+    """
+    if how not in ("left", "inner"):
+        raise ValueError(f"a {how} join cannot be salted")
+    clashes = [name for name in left.columns if name in right.columns and name not in keys]
+    if clashes:
+        left = left.withColumnsRenamed({name: name + suffixes[0] for name in clashes})
+        right = right.withColumnsRenamed({name: name + suffixes[1] for name in clashes})
+    salts = []
+    if left_hot:
+        salts.append("_left_salt")
+        left, right = _salted(left, right, keys, left_hot, salts[-1])
+    if right_hot:
+        salts.append("_right_salt")
+        right, left = _salted(right.withColumn("_is_matched", F.lit(True)), left, keys, right_hot, salts[-1])
+    joined = left.join(right, [*keys, *salts], how)
+    if right_hot:
+        # A copy of a left row may meet an empty piece. That does not make the row unmatched.
+        is_unmatched = (F.col("_right_salt") == 0) & ((right_hot.pieces_of(keys) == 1) | any_null(keys))
+        joined = joined.where(F.isnotnull("_is_matched") | is_unmatched)
+    return joined.drop(*salts, "_is_matched")
+
+
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
+    """The rows whose key does not occur in `others`, with null equal to null. `hot` are the hot keys of `rows`."""
+    others, matched = others.select(*map(column, keys)), list(keys)
+    if hot:
+        matched.append("_salt")
+        rows, others = _salted(rows, others, keys, hot, "_salt")
+    key = F.struct(*map(column, matched))
+    return rows.join(others.select(key.alias("_taken")), key == F.col("_taken"), "left_anti").drop("_salt")
 
 
 def key_presence(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
@@ -51,11 +118,14 @@ def key_presence(left: DataFrame, left_key: str, right: DataFrame, right_key: st
     Intersection, both differences and the orphans of a relationship are filters on this, and rows
     are counted before the single shuffle.
     """
-    sides = stack(
-        [project(left, key=quoted(left_key), is_left="TRUE"), project(right, key=quoted(right_key), is_left="FALSE")]
+    sides = union_all(
+        rows.select(column(key).alias("key"), F.lit(is_left).alias("is_left"))
+        for rows, key, is_left in ((left, left_key, True), (right, right_key, False))
     )
-    return summarise(
-        sides.where("key IS NOT NULL"), ["key"], left_rows="count_if(is_left)", right_rows="count_if(NOT is_left)"
+    return (
+        sides.where("key IS NOT NULL")
+        .groupBy("key")
+        .agg(F.count_if("is_left").alias("left_rows"), F.count_if(~F.col("is_left")).alias("right_rows"))
     )
 
 
@@ -67,13 +137,9 @@ def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time:
     """
     carried = [name for name in right.columns if name not in keys]
     own = [name for name in left.columns if name not in (*keys, left_time)]
-    updates = project(
-        right.where(f"NOT {any_null([*keys, right_time])}"),
-        *keys,
-        **{left_time: quoted(right_time)},
-        _is_left="FALSE",
-        _update=f"struct({column_list(carried)})",
+    updates = right.where(~any_null([*keys, right_time])).select(
+        *keys, F.col(right_time).alias(left_time), F.lit(False).alias("_is_left"), F.struct(*carried).alias("_update")
     )
-    timeline = sliced(stack([derive(left, _is_left="TRUE"), updates]), [*keys, left_time, "_is_left", *own])
-    matched = scan(timeline, keys, _match=previous_value("_update")).where("_is_left")
-    return project(matched, *left.columns, **{name: f"_match.{quoted(name)}" for name in carried})
+    timeline = union_all([left.withColumn("_is_left", F.lit(True)), updates])
+    matched = scan(sliced(timeline, [*keys, left_time, "_is_left", *own]), keys, _match=previous_value("_update"))
+    return matched.where("_is_left").select(*left.columns, "_match.*")

@@ -2,11 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from goalmart.functions.sql import literal
 from goalmart.functions.utc import iso_utc
-from goalmart.operators.frames import derive
 
 LOADER_VERSION = "1.0.0"
 LINEAGE_COLUMNS = ("_ingestion_timestamp", "_source_file", "_job_version")
@@ -15,16 +14,22 @@ LINEAGE_COLUMNS = ("_ingestion_timestamp", "_source_file", "_job_version")
 _OTHER_VERSION_COLUMN = "_pipeline_version"
 
 
-def add_lineage(rows: DataFrame, source_file: str, loaded_at: datetime | None = None) -> DataFrame:
-    """Stamp every row of one load with the same time. `source_file` is a SQL expression."""
-    return derive(
-        rows,
-        _ingestion_timestamp=literal(iso_utc(loaded_at)),
-        _source_file=source_file,
-        _job_version=literal(LOADER_VERSION),
+def add_lineage(rows: DataFrame, source_file: Column, loaded_at: datetime | None = None) -> DataFrame:
+    """Stamp every row of one load with the same time, its file and the loader's version."""
+    return rows.withColumns(
+        {
+            "_ingestion_timestamp": F.lit(iso_utc(loaded_at)),
+            "_source_file": source_file,
+            "_job_version": F.lit(LOADER_VERSION),
+        }
     )
 
 
+def own_columns(rows: DataFrame) -> list[str]:
+    """The names of the columns that are not lineage."""
+    return [name for name in rows.columns if name not in (*LINEAGE_COLUMNS, _OTHER_VERSION_COLUMN)]
+
+
 def drop_lineage(rows: DataFrame) -> DataFrame:
     """The rows without whichever lineage columns they have."""
     return rows.drop(*LINEAGE_COLUMNS, _OTHER_VERSION_COLUMN)

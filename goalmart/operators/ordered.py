@@ -6,73 +6,83 @@ of all events or when the group is the whole country. Here the rows are instead
 summary row per group and slice carries their state over the cuts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from goalmart.functions.sql import column_list
-from goalmart.operators.frames import derive, summarise
 from goalmart.sources.scratch import materialize
 
-_IN_SLICE = "PARTITION BY _group, _slice ORDER BY _place"
-_OVER_SLICES = "PARTITION BY _group ORDER BY _slice"
-
 
 def sliced(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """The rows in `order`, ready for `scan`. Rows that tie on the whole order share a slice.
 
-    The cuts come from a sample, so the result is stored: every later reader, and every task that
-    is retried, must see the same ones.
+    Spark places the cuts anew each time, so the result is stored: every later reader, and every task
+    that is retried, must see the same ones.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(derive(ranged, _slice="spark_partition_id()", _place="monotonically_increasing_id()"), "slices")
+    numbered = ranged.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    return materialize(numbered, "slices")
 
 
 @dataclass(frozen=True)
 class Scan:
-    """A window function in three parts. In the last two, `$carry` stands for the part before."""
+    """A window function in three parts.
+
+    `summary` aggregates a group's rows in one slice. `carry` turns the summaries into what each slice
+    must know of the others, and `finish` combines that with a window inside the slice.
+    """
+
+    summary: Column
+    carry: Callable[[Column], Column]
+    finish: Callable[[Column], Column]
+
+
+def _earlier_slices(direction: Callable[[str], Column] = F.asc) -> WindowSpec:
+    return Window.partitionBy("_group").orderBy(direction("_slice")).rowsBetween(Window.unboundedPreceding, -1)
+
 
-    per_slice: str
-    over_slices: str
-    per_row: str
+def _earlier_rows(direction: Callable[[str], Column] = F.asc) -> WindowSpec:
+    in_slice = Window.partitionBy("_group", "_slice").orderBy(direction("_place"))
+    return in_slice.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def running_total(value: str) -> Scan:
+def running_total(value: Column) -> Scan:
     """The sum of a non-null value over this and all earlier rows."""
     return Scan(
-        f"sum({value})",
-        f"sum($carry) OVER ({_OVER_SLICES} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
-        f"coalesce($carry, 0) + sum({value}) OVER ({_IN_SLICE} ROWS UNBOUNDED PRECEDING)",
+        F.sum(value),
+        lambda sums: F.zeroifnull(F.sum(sums).over(_earlier_slices())),
+        lambda carried: carried + F.zeroifnull(F.sum(value).over(_earlier_rows())) + value,
     )
 
 
 def position() -> Scan:
     """The place of the row in its group, from 1, without gaps or repeats."""
-    return running_total("1")
+    return running_total(F.lit(1))
 
 
-def group_total(value: str) -> Scan:
+def group_total(value: Column) -> Scan:
     """The sum of a value over the whole group."""
-    return Scan(f"sum({value})", "sum($carry) OVER (PARTITION BY _group)", "$carry")
+    return Scan(F.sum(value), lambda sums: F.sum(sums).over(Window.partitionBy("_group")), lambda carried: carried)
 
 
-def _neighbour(value: str, outermost: str, offset: str) -> Scan:
+def _nearest(name: str, outermost: Callable[[str, Column], Column], direction: Callable[[str], Column]) -> Scan:
     return Scan(
-        f"{outermost}({value}, if({value} IS NULL, NULL, _place))",
-        f"{offset}($carry) IGNORE NULLS OVER ({_OVER_SLICES})",
-        f"coalesce({offset}({value}) IGNORE NULLS OVER ({_IN_SLICE}), $carry)",
+        outermost(name, F.when(F.isnotnull(name), F.col("_place"))),
+        lambda ends: F.last(ends, ignorenulls=True).over(_earlier_slices(direction)),
+        lambda carried: F.coalesce(F.last(name, ignorenulls=True).over(_earlier_rows(direction)), carried),
     )
 
 
-def previous_value(value: str) -> Scan:
-    """The nearest non-null value in the earlier rows."""
-    return _neighbour(value, "max_by", "lag")
+def previous_value(name: str) -> Scan:
+    """The column's nearest non-null value in the earlier rows."""
+    return _nearest(name, F.max_by, F.asc)
 
 
-def next_value(value: str) -> Scan:
-    """The nearest non-null value in the later rows."""
-    return _neighbour(value, "min_by", "lead")
+def next_value(name: str) -> Scan:
+    """The column's nearest non-null value in the later rows."""
+    return _nearest(name, F.min_by, F.desc)
 
 
 def scan(slices: DataFrame, group: Sequence[str] = (), /, **scans: Scan) -> DataFrame:
@@ -80,9 +90,9 @@ def scan(slices: DataFrame, group: Sequence[str] = (), /, **scans: Scan) -> Data
 
     Null is a group like any other. The rows may be filtered between two scans.
     """
-    rows = derive(slices, _group=f"struct({column_list(group)})" if group else "0")
+    rows = slices.withColumn("_group", F.struct(*group) if group else F.lit(0))
     carries = {f"_carry_{name}": one for name, one in scans.items()}
-    summaries = summarise(rows, ["_group", "_slice"], **{carry: one.per_slice for carry, one in carries.items()})
-    carried = derive(summaries, **{carry: one.over_slices.replace("$carry", carry) for carry, one in carries.items()})
-    columns = {name: one.per_row.replace("$carry", f"_carry_{name}") for name, one in scans.items()}
-    return derive(rows.join(carried, ["_group", "_slice"]), **columns).drop("_group", *carries)
+    summaries = rows.groupBy("_group", "_slice").agg(*(one.summary.alias(name) for name, one in carries.items()))
+    carried = summaries.withColumns({name: one.carry(F.col(name)) for name, one in carries.items()})
+    finished = {name: one.finish(F.col(f"_carry_{name}")) for name, one in scans.items()}
+    return rows.join(carried, ["_group", "_slice"]).withColumns(finished).drop("_group", *carries)

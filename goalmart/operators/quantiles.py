@@ -6,52 +6,58 @@ instead sorts the distinct values across the cluster; the other functions aggreg
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from goalmart.operators.frames import project, summarise
 from goalmart.operators.ordered import group_total, running_total, scan, sliced
 
 
-def value_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct non-null `value`.
+def value_ranks(rows: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+    """One row per group and distinct non-null `value` of the double column `name`.
 
     `copies` counts the value's rows and `at_or_below` the rows up to and including it. `n` and
     `value_sum` are the group's row count and sum.
     """
-    counts = summarise(project(rows, *group, value=value), [*group, "value"], copies="count(value)")
+    counts = rows.groupBy(*group, F.col(name).alias("value")).agg(F.count(name).alias("copies"))
+    copies = F.col("copies")
     return scan(
-        sliced(counts.where("copies > 0"), [*group, "value"]),
+        sliced(counts.where(copies > 0), [*group, "value"]),
         group,
-        at_or_below=running_total("copies"),
-        n=group_total("copies"),
-        value_sum=group_total("double(value) * copies"),
+        at_or_below=running_total(copies),
+        n=group_total(copies),
+        value_sum=group_total(F.col("value") * copies),
     )
 
 
-def quantile(fraction: float) -> str:
+def quantile(fraction: float) -> Column:
     """Aggregate: the value at position `fraction * (n - 1)`, counted from 0, interpolating linearly."""
-    place = f"{fraction}D * (n - 1)"
-    lower = f"min(if(at_or_below > floor({place}), value, NULL))"
-    upper = f"min(if(at_or_below > ceil({place}), value, NULL))"
-    return f"({lower} + ({upper} - {lower}) * max({place} - floor({place})))"
+    value, at_or_below, place = F.col("value"), F.col("at_or_below"), (F.col("n") - 1) * fraction
+    lower = F.min(F.when(at_or_below > F.floor(place), value))
+    upper = F.min(F.when(at_or_below > F.ceil(place), value))
+    return lower + (upper - lower) * F.max(place - F.floor(place))
 
 
-def mean() -> str:
+def _is_constant() -> Column:
+    return F.min("value") == F.max("value")
+
+
+def mean() -> Column:
     """Aggregate: the mean."""
-    return "if(min(value) = max(value), min(value), max(value_sum / n))"
+    return F.when(_is_constant(), F.min("value")).otherwise(F.max("value_sum") / F.max("n"))
 
 
-def sample_deviation() -> str:
+def sample_deviation() -> Column:
     """Aggregate: the sample standard deviation, null below two values."""
-    squares = "if(min(value) = max(value), 0D, sum(copies * pow(value - value_sum / n, 2)))"
-    return f"sqrt(try_divide({squares}, max(n) - 1))"
+    squares = F.sum(F.col("copies") * F.pow(F.col("value") - F.col("value_sum") / F.col("n"), 2))
+    return F.sqrt(F.try_divide(F.when(_is_constant(), 0.0).otherwise(squares), F.max("n") - 1))
 
 
-def gini() -> str:
+def gini() -> Column:
     """Aggregate: the Gini coefficient, null if the values sum to zero.
 
     Among all differences between two values, a value is added once for each smaller one and
     subtracted once for each greater one, so its rank does the work of forming the pairs.
     """
-    smaller, greater = "(at_or_below - copies)", "(n - at_or_below)"
-    return f"try_divide(sum(double(value) * copies * ({smaller} - {greater})), max(n * value_sum))"
+    copies, at_or_below, n = F.col("copies"), F.col("at_or_below"), F.col("n")
+    smaller, greater = at_or_below - copies, n - at_or_below
+    return F.try_divide(F.sum(F.col("value") * copies * (smaller - greater)), F.max(n * F.col("value_sum")))

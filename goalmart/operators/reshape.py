@@ -3,16 +3,25 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from goalmart.errors import JobError
-from goalmart.functions.sql import any_null, is_in, quoted
-from goalmart.operators.frames import keep_where, summarise
+from goalmart.functions.columns import any_null
+from goalmart.operators.frames import filter_after
 
 
 def in_year(rows: DataFrame, year: int, networks: Iterable[int] | None = None) -> DataFrame:
     """The rows of one year and, if given, of the listed networks."""
-    chosen = rows.where(f"ano = {year:d}")
-    return chosen if networks is None else chosen.where(is_in("rede", networks))
+    chosen = rows.where(F.col("ano") == year)
+    return chosen if networks is None else in_networks(chosen, networks)
+
+
+def in_years(rows: DataFrame, years: Iterable[int]) -> DataFrame:
+    return rows.where(F.col("ano").isin(list(years)))
+
+
+def in_networks(rows: DataFrame, networks: Iterable[int]) -> DataFrame:
+    return rows.where(F.col("rede").isin(list(networks)))
 
 
 def columns_containing(rows: DataFrame, fragment: str) -> list[str]:
@@ -21,7 +30,7 @@ def columns_containing(rows: DataFrame, fragment: str) -> list[str]:
 
 def complete_in(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The rows that have a value in all of the columns."""
-    return keep_where(rows, f"NOT {any_null(columns)}")
+    return filter_after(rows, ~any_null(columns))
 
 
 def years_present(rows: DataFrame) -> list[int]:
@@ -35,7 +44,5 @@ def years_present(rows: DataFrame) -> list[int]:
 
 def pivot_years(rows: DataFrame, entity: str, value: str, years: Sequence[int], prefix: str) -> DataFrame:
     """From one row per entity and year to one row per entity, with a column `<prefix><year>` for each year."""
-    if not years:
-        return rows.select(entity).distinct()
-    columns = {f"{prefix}{year}": f"first(if(ano = {year:d}, {quoted(value)}, NULL), TRUE)" for year in years}
-    return summarise(rows, [entity], **columns)
+    wide = rows.groupBy(entity).pivot("ano", list(years)).agg(F.max(value))
+    return wide.toDF(entity, *(f"{prefix}{year}" for year in years))

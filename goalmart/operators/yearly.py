@@ -7,43 +7,37 @@ summed up where the rows lie, and every join is one to one.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from goalmart.functions.exact import Exact
+from goalmart.functions.decimals import exact_mean
 from goalmart.functions.scoring import gap, percent_change, performance_class, target_in_force, trend, valid_percentage
-from goalmart.literacy import GOAL_RATE, MUNICIPALITIES, RATE
-from goalmart.operators.frames import derive, summarise
-
-MUNICIPAL_YEAR = tuple(MUNICIPALITIES.key)
-
-# The exact columns that the functions below produce, and the goal they are measured against.
-YEARLY_RATE = Exact.column("rate")
-YEARLY_TARGET = Exact.column("target")
-GOAL = Exact.of(GOAL_RATE)
+from goalmart.literacy import MUNICIPAL_YEAR, RATE
 
 
 def reported_rates(results: DataFrame, key: Sequence[str] = MUNICIPAL_YEAR) -> DataFrame:
     """The mean `rate` of every key with results, as reported: impossible values count, and it may be null."""
-    return summarise(results, key, rate=Exact.of(RATE).mean())
+    return results.groupBy(*key).agg(exact_mean(F.col(RATE)).alias("rate"))
 
 
 def plausible_rates(results: DataFrame, key: Sequence[str] = MUNICIPAL_YEAR) -> DataFrame:
     """The mean `rate` over the values within 0-100, for the keys that have any."""
-    plausible = valid_percentage(RATE)
-    means = summarise(results, key, rate=Exact.of(plausible).mean(), _values=f"count({plausible})")
-    return means.where("_values > 0").drop("_values")
+    means = results.groupBy(*key).agg(exact_mean(valid_percentage(F.col(RATE))).alias("rate"))
+    return means.where("rate IS NOT NULL")
 
 
 def yearly_targets(targets: DataFrame, key: Sequence[str] = MUNICIPAL_YEAR) -> DataFrame:
     """The mean `target` that each key's rows state for their own year; it may be null."""
-    return summarise(targets, key, target=Exact.of(target_in_force()).mean())
+    return targets.groupBy(*key).agg(exact_mean(target_in_force()).alias("target"))
 
 
-def with_verdict(rows: DataFrame, actual: Exact, target: Exact) -> DataFrame:
-    """Add the gap to the target, `diferenca_meta`, and its class, `classificacao`."""
-    return derive(derive(rows, diferenca_meta=gap(actual, target)), classificacao=performance_class("diferenca_meta"))
+def with_verdict(rows: DataFrame, actual: str = "rate", target: str = "target") -> DataFrame:
+    """Add the gap between two columns, `diferenca_meta`, and its class, `classificacao`."""
+    compared = rows.withColumn("diferenca_meta", gap(F.col(actual), F.col(target)))
+    return compared.withColumn("classificacao", performance_class(F.col("diferenca_meta")))
 
 
-def with_change(rows: DataFrame, old: Exact, new: Exact) -> DataFrame:
-    """Add the change in points and in percent, and its trend."""
-    changed = derive(rows, variacao_absoluta=gap(new, old), variacao_percentual=percent_change(old, new))
-    return derive(changed, tendencia=trend("variacao_absoluta"))
+def with_change(rows: DataFrame, old: str, new: str) -> DataFrame:
+    """Add the change from one column to another, in points and in percent, and its trend."""
+    before, after = F.col(old), F.col(new)
+    changes = {"variacao_absoluta": gap(after, before), "variacao_percentual": percent_change(before, after)}
+    return rows.withColumns(changes).withColumn("tendencia", trend(F.col("variacao_absoluta")))

@@ -3,14 +3,15 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from goalmart.catalog import bronze_table
 from goalmart.errors import TABLE_FAILURES, summary_of
-from goalmart.functions.sql import literal, quoted, total
+from goalmart.functions.columns import column, null_count, total
 from goalmart.literacy import SOURCES, Source
-from goalmart.operators.frames import constant_rows, stack, summarise
-from goalmart.operators.lineage import add_lineage, drop_lineage
+from goalmart.operators.frames import small_frame
+from goalmart.operators.lineage import add_lineage, own_columns
 from goalmart.session import side_by_side
 from goalmart.sources.csv_files import read_csv
 from goalmart.sources.lake import Lake
@@ -18,50 +19,39 @@ from goalmart.status import ERROR, OK
 
 log = logging.getLogger(__name__)
 
-_MANIFEST = {
-    "fonte": "string",
-    "arquivo_csv": "string",
-    "registros": "bigint",
-    "null_cells": "bigint",
-    "characters": "bigint",
-    "status": "string",
-    "detalhe": "string",
-}
+_MANIFEST = """
+    fonte string, arquivo_csv string, registros bigint, null_cells bigint, characters bigint,
+    status string, detalhe string"""
 
 
 def ingest_source(lake: Lake, source_folder: str, source: Source, multiline: bool = True) -> DataFrame:
     """Replace one Bronze table with its CSV source, and return the stored rows."""
     text = read_csv(lake.spark, f"{source_folder}/{source.csv_name}", multiline=multiline)
-    return lake.replace(bronze_table(source), add_lineage(text, literal(source.csv_name)))
+    return lake.replace(bronze_table(source), add_lineage(text, F.lit(source.csv_name)))
 
 
-def _measure(stored: DataFrame, source: Source) -> DataFrame:
-    """Totals that can be held against the source to show that no cell was lost or cut."""
-    cells = [quoted(name) for name in drop_lineage(stored).columns]
-    return summarise(
-        stored,
-        fonte=literal(source.name),
-        arquivo_csv=literal(source.csv_name),
-        registros="count(*)",
-        null_cells=" + ".join(f"count(*) - count({cell})" for cell in cells),
-        characters=" + ".join(total(f"length({cell})") for cell in cells),
-        status=literal(OK),
-    )
+def _measure(stored: DataFrame) -> Row:
+    """Rows, null cells and characters, which can be held against the source to show that nothing was cut."""
+    names = own_columns(stored)
+    characters = F.length(F.concat_ws("", *map(column, names)))
+    return stored.agg(F.count("*"), total(null_count(names)), total(characters)).first()
 
 
-def run_bronze(lake: Lake, source_folder: str, sources: Sequence[Source] = SOURCES, multiline: bool = True) -> DataFrame:
+def run_bronze(
+    lake: Lake, source_folder: str, sources: Sequence[Source] = SOURCES, multiline: bool = True
+) -> DataFrame:
     """Load every source and return one manifest row for each.
 
     A missing or unreadable source is reported as an error and keeps its earlier load; the others go
     on. Pass `multiline=False` if no cell holds a line break, so that large files can be split.
     """
 
-    def load(source: Source) -> DataFrame:
+    def load(source: Source) -> tuple:
         try:
-            return _measure(ingest_source(lake, source_folder, source, multiline), source)
+            measures = _measure(ingest_source(lake, source_folder, source, multiline))
         except TABLE_FAILURES as error:
             log.error("cannot load %s: %s", source.csv_name, summary_of(error))
-            line = (source.name, source.csv_name, None, None, None, ERROR, summary_of(error))
-            return constant_rows(lake.spark, [line], **_MANIFEST)
+            return source.name, source.csv_name, None, None, None, ERROR, summary_of(error)
+        return source.name, source.csv_name, *measures, OK, None
 
-    return stack([constant_rows(lake.spark, [], **_MANIFEST), *side_by_side(lake.spark, load, sources)])
+    return small_frame(lake.spark, side_by_side(lake.spark, load, sources).values(), _MANIFEST)

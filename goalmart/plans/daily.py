@@ -7,11 +7,11 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from goalmart.catalog import QUARANTINE
 from goalmart.errors import JobError
-from goalmart.functions.sql import is_in
-from goalmart.operators.frames import evaluated, project, stack, summarise
+from goalmart.operators.frames import union_labelled
 from goalmart.plans.bronze import run_bronze
 from goalmart.plans.gold import run_gold
 from goalmart.plans.silver import run_silver
@@ -25,11 +25,10 @@ STAGES = ("bronze", "silver", "gold", "quality")
 
 
 def _without_errors(manifest: DataFrame) -> DataFrame:
-    lines = evaluated(manifest)
-    failures = [f"{line[0]}: {line.detalhe}" for line in lines.collect() if line.status == ERROR]
+    failures = [f"{line[0]}: {line.detalhe}" for line in manifest.collect() if line.status == ERROR]
     if failures:
         raise JobError("; ".join(failures))
-    return lines
+    return manifest
 
 
 def run_daily(
@@ -53,7 +52,7 @@ def run_daily(
         raise JobError("the bronze stage needs a source folder")
     jobs = {
         "bronze": lambda: _without_errors(run_bronze(lake, source_folder, multiline=multiline)),
-        "silver": lambda: evaluated(run_silver(lake, strict)),
+        "silver": lambda: run_silver(lake, strict),
         "gold": lambda: _without_errors(run_gold(lake)),
         "quality": lambda: run_quality(lake),
     }
@@ -66,15 +65,11 @@ def run_daily(
 
 def run_summary(reports: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table of a whole run: its rows, the rows set aside and its quality warnings."""
-    set_aside = f"if({is_in('tabela', QUARANTINE)}, null_key_rows + duplicatas, NULL)"
-    lines = stack(
-        [
-            project(reports["bronze"], "registros", camada="'bronze'", tabela="fonte"),
-            project(reports["silver"], "tabela", "registros", camada="'silver'", quarantined=set_aside),
-            project(reports["gold"], "registros", camada="'gold'", tabela="dataset"),
-            project(reports["quality"], camada="'bronze'", tabela="fonte", alertas=f"int(status = '{WARNING}')"),
-        ]
-    )
-    return summarise(
-        lines, ["camada", "tabela"], registros="sum(registros)", quarantined="sum(quarantined)", alertas="sum(alertas)"
-    )
+    warnings = reports["quality"].groupBy("fonte").agg(F.count_if(F.col("status") == WARNING).alias("alertas"))
+    set_aside = F.when(F.col("tabela").isin(*QUARANTINE), F.col("null_key_rows") + F.col("duplicatas"))
+    layers = {
+        "bronze": reports["bronze"].join(warnings, "fonte").withColumnRenamed("fonte", "tabela"),
+        "silver": reports["silver"].withColumn("quarantined", set_aside),
+        "gold": reports["gold"].withColumnRenamed("dataset", "tabela"),
+    }
+    return union_labelled("camada", layers).select("camada", "tabela", "registros", "quarantined", "alertas")

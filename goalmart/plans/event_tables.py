@@ -1,84 +1,83 @@
 """Batch jobs over the accumulated events: tidying them, and folding them into targets and scorecards."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from goalmart.catalog import COMPACTED_EVENTS, TARGETS_IN_FORCE
 from goalmart.errors import MissingTableError
-from goalmart.functions.exact import Exact
+from goalmart.functions.columns import record
+from goalmart.functions.decimals import exact_mean
 from goalmart.functions.parsing import instant
-from goalmart.functions.sql import column_list, is_in, quoted
+from goalmart.functions.scoring import target_in_force
 from goalmart.functions.utc import utc_date, utc_year
-from goalmart.literacy import EVENT_FIELDS, EVENT_RATE, MEASUREMENT, TARGET_UPDATE, TARGET_YEARS
-from goalmart.operators.events import newest, usable_rows
-from goalmart.operators.frames import derive, project, stack, summarise
+from goalmart.literacy import EVENT_FIELDS, MEASUREMENT, MUNICIPALITIES, RATE, TARGET_UPDATE, TARGET_YEARS
+from goalmart.operators.events import newest, target_updates, usable_rows
+from goalmart.operators.frames import union_all
+from goalmart.operators.lineage import LINEAGE_COLUMNS
 from goalmart.operators.ordered import next_value, position, previous_value, scan, sliced
-from goalmart.operators.yearly import (
-    MUNICIPAL_YEAR,
-    YEARLY_RATE,
-    YEARLY_TARGET,
-    reported_rates,
-    with_verdict,
-    yearly_targets,
-)
+from goalmart.operators.reshape import in_years
+from goalmart.operators.yearly import with_verdict, yearly_targets
+from goalmart.plans.revisions import INSERTED, KEPT, UPDATED
 from goalmart.sources.lake import Lake
 
-_EVENT_DATE = utc_date(instant("event_timestamp"))
+
+def _with_event_date(events: DataFrame) -> DataFrame:
+    return events.withColumn("event_date", utc_date(instant(F.col("event_timestamp"))))
 
 
 def without_replays(events: DataFrame) -> DataFrame:
-    """One row per event, the first stored, with its `event_date`. No event is dropped for bad values."""
-    columns = [name for name in events.columns if name != "event_date"]
-    others = [name for name in columns if name not in EVENT_FIELDS]
-    first_stored = f"min_by(struct({column_list(others)}), struct(_ingestion_timestamp, _source_file, _job_version))"
-    kept = summarise(events, EVENT_FIELDS, _first=first_stored)
-    return project(derive(kept, **{name: f"_first.{quoted(name)}" for name in others}), *columns, event_date=_EVENT_DATE)
+    """One row per event, the first stored. No event is dropped for bad values."""
+    others = [name for name in events.columns if name not in EVENT_FIELDS]
+    first_stored = F.min_by(F.struct(*others), F.struct(*LINEAGE_COLUMNS))
+    kept = events.groupBy(*EVENT_FIELDS).agg(first_stored.alias("first"))
+    return kept.select(*EVENT_FIELDS, "first.*").select(events.columns)
 
 
 def compact_events(lake: Lake, events: DataFrame) -> DataFrame:
     """Store the events by day and without replays, and return each day's rows before and after."""
     # Rebalancing gives a quiet day one file, and still shares a flooded day among many tasks.
-    stored = lake.replace(COMPACTED_EVENTS, without_replays(events).hint("rebalance", "event_date"))
-    before = summarise(project(events, event_date=_EVENT_DATE), ["event_date"], rows_before="count(*)")
-    after = summarise(
-        stored,
-        ["event_date"],
-        rows_after="count(*)",
-        municipios="count(DISTINCT id_municipio)",
-        last_stored="max(_ingestion_timestamp)",
+    by_day = _with_event_date(without_replays(events)).hint("rebalance", "event_date")
+    before = _with_event_date(events).groupBy(F.col("event_date").alias("day")).agg(F.count("*").alias("rows_before"))
+    after = (
+        lake.replace(COMPACTED_EVENTS, by_day)
+        .groupBy("event_date")
+        .agg(
+            F.count("*").alias("rows_after"),
+            F.count_distinct("id_municipio").alias("municipios"),
+            F.max("_ingestion_timestamp").alias("last_stored"),
+        )
     )
-    days = stack([before, after])
-    return summarise(days, ["event_date"], **{name: f"max({name})" for name in days.columns[1:]})
+    days = before.join(after, F.col("day").eqNullSafe(F.col("event_date")))
+    return days.select("event_date", "rows_before", "rows_after", "municipios", "last_stored")
 
 
 def _by_year(events: DataFrame, *types: str) -> DataFrame:
-    return derive(usable_rows(events, *types), ano=utc_year("event_time"))
+    return usable_rows(events, *types).withColumn("ano", utc_year("event_time"))
 
 
 def published_targets(targets: DataFrame) -> DataFrame:
     """The table of targets in force before any event: what the clean targets state for their own year."""
-    return project(
-        yearly_targets(targets.where(is_in("ano", TARGET_YEARS))),
-        *MUNICIPAL_YEAR,
-        previous_target=YEARLY_TARGET.value,
-        meta_ano_vigente=YEARLY_TARGET.value,
-        updated_at="timestamp(NULL)",
-        merge_action="'kept'",
+    return yearly_targets(in_years(targets, TARGET_YEARS)).select(
+        *MUNICIPALITIES.key,
+        F.col("target").alias("previous_target"),
+        F.col("target").alias("meta_ano_vigente"),
+        F.lit(None).cast("timestamp").alias("updated_at"),
+        F.lit(KEPT).alias("merge_action"),
     )
 
 
 def merge_target_updates(stored: DataFrame, events: DataFrame) -> DataFrame:
     """The targets in force after the events. An event wins only if it is newer than what is stored."""
-    updates = summarise(
-        _by_year(events, TARGET_UPDATE).where(is_in("ano", TARGET_YEARS)), MUNICIPAL_YEAR, _update=newest()
-    )
-    held = "named_struct('time', updated_at, 'rate', meta_ano_vigente)"
-    return project(
-        derive(stored.join(updates, list(MUNICIPAL_YEAR), "full"), _winner=f"greatest(_update, {held})"),
-        *MUNICIPAL_YEAR,
+    key, update, action = MUNICIPALITIES.key, F.col("update"), F.col("merge_action")
+    updates = in_years(_by_year(events, TARGET_UPDATE), TARGET_YEARS).groupBy(key).agg(newest().alias("update"))
+    winner = F.greatest(update, record(event_time=F.col("updated_at"), rate=F.col("meta_ano_vigente")))
+    new_action = F.when(action.isNull(), INSERTED).when((action == KEPT) & update.isNotNull(), UPDATED)
+    return stored.join(updates, key, "full").select(
+        *key,
         "previous_target",
-        meta_ano_vigente="_winner.rate",
-        updated_at="_winner.time",
-        merge_action="if(merge_action = 'kept' AND _update IS NOT NULL, 'updated', coalesce(merge_action, 'inserted'))",
+        winner["rate"].alias("meta_ano_vigente"),
+        winner["event_time"].alias("updated_at"),
+        new_action.otherwise(action).alias("merge_action"),
     )
 
 
@@ -94,42 +93,38 @@ def apply_target_updates(lake: Lake, events: DataFrame, targets: DataFrame | Non
 
 def target_versions(events: DataFrame) -> DataFrame:
     """Each municipality's targets with their periods of validity. Restating a target starts no version."""
-    updates = summarise(usable_rows(events, TARGET_UPDATE), ["id_municipio", "event_time"], target=f"max({EVENT_RATE})")
-    timeline = sliced(updates, ["id_municipio", "event_time"])
-    changes = scan(timeline, ["id_municipio"], _before=previous_value("target")).where("NOT target <=> _before")
-    versions = scan(changes, ["id_municipio"], version_no=position(), _until=next_value("event_time"))
-    return project(
-        versions,
+    timeline = sliced(target_updates(events), ["id_municipio", "target_time"])
+    changes = scan(timeline, ["id_municipio"], before=previous_value("target")).where("target IS DISTINCT FROM before")
+    versions = scan(changes, ["id_municipio"], version_no=position(), valid_to=next_value("target_time"))
+    return versions.select(
         "id_municipio",
         "version_no",
         "target",
-        valid_from="event_time",
-        valid_to="_until",
-        is_current="_until IS NULL",
+        F.col("target_time").alias("valid_from"),
+        "valid_to",
+        F.isnull("valid_to").alias("is_current"),
     )
 
 
 def current_scorecard(results: DataFrame, targets: DataFrame, events: DataFrame) -> DataFrame:
-    """Rate against target per municipality and year, where the year's newest event overrides the batch figure."""
-    key = list(MUNICIPAL_YEAR)
-    latest = summarise(
-        _by_year(events, MEASUREMENT, TARGET_UPDATE),
-        key,
-        _measured=newest(f"event_type = '{MEASUREMENT}'") + ".rate",
-        _updated=newest(f"event_type = '{TARGET_UPDATE}'") + ".rate",
-    )
-    rated = reported_rates(results).join(latest, key, "full").where("rate IS NOT NULL OR _measured IS NOT NULL")
-    current = derive(
-        rated.join(yearly_targets(targets), key, "left"),
-        rate=f"if(_measured IS NULL, {YEARLY_RATE.rounded(2)}, {Exact.of('_measured')})",
-        target=f"if(_updated IS NULL, target, {Exact.of('_updated')})",
-    )
-    return project(
-        with_verdict(current, YEARLY_RATE, YEARLY_TARGET),
-        *key,
-        rate=YEARLY_RATE.value,
-        rate_source="if(_measured IS NULL, 'batch', 'stream')",
-        target=YEARLY_TARGET.value,
-        diferenca_meta="diferenca_meta",
-        classificacao="classificacao",
+    """Rate against target per municipality and year, where the year's newest event overrides the batch figure.
+
+    Aggregates skip nulls, so the three inputs are stacked and summed up in one shuffle, without a join.
+    """
+    key = MUNICIPALITIES.key
+    inputs = [
+        results.select(*key, RATE, F.lit(True).alias("is_result")),
+        in_years(targets, TARGET_YEARS).select(*key, target_in_force().alias("stated")),
+        _by_year(events, MEASUREMENT, TARGET_UPDATE).select(*key, "event_type", "event_time", "rate"),
+    ]
+    measured, updated = newest(MEASUREMENT)["rate"], newest(TARGET_UPDATE)["rate"]
+    current = (
+        union_all(inputs)
+        .groupBy(key)
+        .agg(
+            F.coalesce(measured, F.bround(exact_mean(F.col(RATE)), 2)).alias("rate"),
+            F.when(measured.isNotNull(), "stream").when(F.bool_or("is_result"), "batch").alias("rate_source"),
+            F.coalesce(updated, exact_mean(F.col("stated"))).alias("target"),
+        )
     )
+    return with_verdict(current.where("rate_source IS NOT NULL"))

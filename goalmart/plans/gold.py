@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from goalmart.catalog import (
     MUNICIPAL_SCORECARD,
@@ -14,9 +15,8 @@ from goalmart.catalog import (
     TARGET_VS_ACTUAL,
 )
 from goalmart.errors import TABLE_FAILURES, summary_of
-from goalmart.functions.sql import literal
 from goalmart.literacy import MUNICIPAL_RESULTS, MUNICIPAL_TARGETS, MUNICIPALITIES, NATIONAL_TARGETS, STATES
-from goalmart.operators.frames import constant_rows, stack, summarise
+from goalmart.operators.frames import small_frame
 from goalmart.operators.reshape import in_year
 from goalmart.plans import marts
 from goalmart.session import side_by_side
@@ -34,32 +34,33 @@ BUILDS: dict[Table, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     NATIONAL_PANEL: (marts.national_panel, (STATES.consolidated, NATIONAL_TARGETS.name)),
 }
 
-_MANIFEST = {"dataset": "string", "registros": "bigint", "years": "bigint", "status": "string", "detalhe": "string"}
+_MANIFEST = "dataset string, registros bigint, years bigint, status string, detalhe string"
 
 
 def run_gold(lake: Lake) -> DataFrame:
-    """Replace the five Gold tables and return one manifest row for each.
+    """Replace the five Gold tables and return one manifest row for each, measured on the stored table.
 
     A missing Silver input raises `MissingTableError` before anything is written. A table that then
     fails is reported as an error and keeps its earlier content; the others go on.
     """
-    needed = sorted({name for _, inputs in BUILDS.values() for name in inputs})
-    silver = dict(zip(needed, side_by_side(lake.spark, lambda name: lake.read(SILVER[name]), needed), strict=True))
+    needed = {name for _, inputs in BUILDS.values() for name in inputs}
+    silver = side_by_side(lake.spark, lambda name: lake.read(SILVER[name]), sorted(needed))
 
-    def build(table: Table) -> DataFrame:
+    def build(table: Table) -> tuple:
         rows_of, inputs = BUILDS[table]
+        years = F.count_distinct("ano") if table.partition_by else F.lit(None)
         try:
             stored = lake.replace(table, rows_of(*(silver[name] for name in inputs)))
+            return table.name, *stored.agg(F.count("*"), years).first(), OK, None
         except TABLE_FAILURES as error:
             log.error("cannot build %s: %s", table, summary_of(error))
-            return constant_rows(lake.spark, [(table.name, None, None, ERROR, summary_of(error))], **_MANIFEST)
-        years = "count(DISTINCT ano)" if table.partition_by else "NULL"
-        return summarise(stored, dataset=literal(table.name), registros="count(*)", years=years, status=literal(OK))
+            return table.name, None, None, ERROR, summary_of(error)
 
-    return stack([constant_rows(lake.spark, [], **_MANIFEST), *side_by_side(lake.spark, build, BUILDS)])
+    return small_frame(lake.spark, side_by_side(lake.spark, build, BUILDS).values(), _MANIFEST)
 
 
 def rebuild_year(lake: Lake, year: int) -> None:
     """Rebuild one year of the municipal scorecard from Silver. The files of other years are not touched."""
-    results, targets = (in_year(lake.read(SILVER[source.name]), year) for source in (MUNICIPAL_RESULTS, MUNICIPAL_TARGETS))
+    results = in_year(lake.read(SILVER[MUNICIPAL_RESULTS.name]), year)
+    targets = in_year(lake.read(SILVER[MUNICIPAL_TARGETS.name]), year)
     lake.replace_partitions(MUNICIPAL_SCORECARD, marts.municipal_scorecard_of(results, targets), [year])

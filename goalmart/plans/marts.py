@@ -6,11 +6,11 @@ how the published figures are defined.
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from goalmart.functions.exact import Exact, display_mean
-from goalmart.functions.scoring import attainment, gap, performance_class, target_in_force
-from goalmart.functions.sql import is_in, literal, quoted
+from goalmart.functions.decimals import exact_mean
+from goalmart.functions.scoring import attainment, gap, reaches, target_in_force
 from goalmart.literacy import (
     BASE_YEAR,
     GOAL_RATE,
@@ -21,54 +21,63 @@ from goalmart.literacy import (
     SCORE,
     STATES,
     TARGET_COLUMNS,
-    TARGET_YEARS,
     TURNOUT,
 )
-from goalmart.operators.frames import derive, project, summarise
 from goalmart.operators.reshape import columns_containing, in_year, pivot_years, years_present
-from goalmart.operators.yearly import GOAL, YEARLY_RATE, YEARLY_TARGET, reported_rates, with_change
+from goalmart.operators.yearly import reported_rates, with_change, with_verdict
 from goalmart.plans.silver import BASE_RATE, TARGET_TURNOUT, prepare_targets
 
-_TARGET_PATH = {year: f"meta_{year}" for year in TARGET_YEARS}
-
-_MUNICIPAL_RESULT_MEANS = {"rate": Exact.of(RATE).mean().rounded(2), SCORE: Exact.of(SCORE).mean().rounded(2).value}
-_TARGET_MEANS = {
-    **{_TARGET_PATH[year]: display_mean(column) for year, column in TARGET_COLUMNS.items()},
-    TURNOUT: display_mean(TARGET_TURNOUT),
-    "target": Exact.of(target_in_force()).mean(),
-}
-_MUNICIPAL_TARGET_MEANS = {
-    **_TARGET_MEANS,
-    "taxa_meta_base": display_mean(BASE_RATE),
-    "nivel_alfabetizacao": "min(nivel_alfabetizacao)",
-}
-
-
-def _score_municipalities(means: DataFrame) -> DataFrame:
-    shown = (SCORE, "taxa_meta_base", *_TARGET_PATH.values(), "nivel_alfabetizacao", TURNOUT)
-    scored = project(
-        derive(means, **{RATE: YEARLY_RATE.value}),
-        *MUNICIPALITIES.key,
-        RATE,
-        *shown,
-        meta_ano_vigente=target_in_force(columns=_TARGET_PATH),
-        diferenca_meta=gap(YEARLY_RATE, YEARLY_TARGET),
-        bateu_meta_2030=YEARLY_RATE.at_least(GOAL),
-    )
-    return derive(scored, classificacao=performance_class("diferenca_meta"))
+# What Gold calls each year's target.
+_TARGET_PATH = {year: f"meta_{year}" for year in TARGET_COLUMNS}
+
+
+def _mean(name: str) -> Column:
+    return exact_mean(F.col(name))
+
+
+def _rounded_mean(name: str) -> Column:
+    return F.bround(_mean(name), 2)
+
+
+def _target_path() -> list[Column]:
+    return [_mean(name).alias(_TARGET_PATH[year]) for year, name in TARGET_COLUMNS.items()]
+
+
+def _against_target(means: DataFrame, rate: str, **others: Column) -> DataFrame:
+    """Add the target in force and the gap to it, then the `others`, and last the class."""
+    in_force = means.withColumn("meta_ano_vigente", target_in_force(columns=_TARGET_PATH))
+    judged = with_verdict(in_force, rate, "meta_ano_vigente").withColumns(others)
+    return judged.select(*in_force.columns, "diferenca_meta", *others, "classificacao")
 
 
-def municipal_scorecard(consolidated: DataFrame) -> DataFrame:
+def _municipal_results() -> list[Column]:
+    return [_rounded_mean(name).alias(name) for name in (RATE, SCORE)]
+
+
+def _municipal_targets() -> list[Column]:
+    return [
+        _mean(BASE_RATE).alias("taxa_meta_base"),
+        *_target_path(),
+        F.min("nivel_alfabetizacao").alias("nivel_alfabetizacao"),
+        _mean(TARGET_TURNOUT).alias(TURNOUT),
+    ]
+
+
+def _score_municipalities(means: DataFrame, goal: float) -> DataFrame:
+    return _against_target(means, RATE, bateu_meta_2030=reaches(F.col(RATE), goal))
+
+
+def municipal_scorecard(consolidated: DataFrame, goal: float = GOAL_RATE) -> DataFrame:
     """Every municipality and year against the target in force. The rate is rounded before it is judged."""
-    means = summarise(consolidated, MUNICIPALITIES.key, **_MUNICIPAL_RESULT_MEANS, **_MUNICIPAL_TARGET_MEANS)
-    return _score_municipalities(means)
+    means = consolidated.groupBy(MUNICIPALITIES.key).agg(*_municipal_results(), *_municipal_targets())
+    return _score_municipalities(means, goal)
 
 
-def municipal_scorecard_of(results: DataFrame, targets: DataFrame) -> DataFrame:
+def municipal_scorecard_of(results: DataFrame, targets: DataFrame, goal: float = GOAL_RATE) -> DataFrame:
     """The same table straight from clean results and targets, each reduced to one row per key first."""
-    measured = summarise(results, MUNICIPALITIES.key, **_MUNICIPAL_RESULT_MEANS)
-    stated = summarise(prepare_targets(targets), MUNICIPALITIES.key, **_MUNICIPAL_TARGET_MEANS)
-    return _score_municipalities(measured.join(stated, MUNICIPALITIES.key, "left"))
+    measured = results.groupBy(MUNICIPALITIES.key).agg(*_municipal_results())
+    stated = prepare_targets(targets).groupBy(MUNICIPALITIES.key).agg(*_municipal_targets())
+    return _score_municipalities(measured.join(stated, MUNICIPALITIES.key, "left"), goal)
 
 
 def state_ranking(
@@ -81,67 +90,59 @@ def state_ranking(
 
     The year's own target, and whether it was met, are added if the table has a column for it.
     """
-    own_target = {name: Exact.of(name).mean() for name in consolidated.columns if name == TARGET_COLUMNS.get(year)}
-    means = summarise(
-        in_year(consolidated, year, networks),
-        STATES.key,
-        rate=Exact.of(RATE).mean(),
-        **{SCORE: Exact.of(SCORE).mean().value, TURNOUT: display_mean(TARGET_TURNOUT)},
-        **own_target,
+    rate, target = F.col(RATE), TARGET_COLUMNS.get(year)
+    means = [_mean(RATE).alias(RATE), _mean(SCORE).alias(SCORE), _mean(TARGET_TURNOUT).alias(TURNOUT)]
+    against_target = []
+    if target in consolidated.columns:
+        means.append(_mean(target).alias(target))
+        against_target = [target, reaches(rate, F.col(target)).alias(f"bateu_meta_{year}")]
+    # The window holds one row per state.
+    best_first = Window.partitionBy("ano").orderBy(rate.desc_nulls_last(), "sigla_uf")
+    return (
+        in_year(consolidated, year, networks)
+        .groupBy(STATES.key)
+        .agg(*means)
+        .select(
+            "sigla_uf",
+            RATE,
+            SCORE,
+            TURNOUT,
+            F.row_number().over(best_first).cast("bigint").alias("posicao_ranking"),
+            gap(F.lit(float(goal)), rate).alias("distancia_meta_2030"),
+            reaches(rate, goal).alias("bateu_meta_2030"),
+            F.col("ano").alias("ano_referencia"),
+            *against_target,
+        )
     )
-    against_target = {}
-    for name in own_target:
-        target = Exact.column(name)
-        against_target = {name: target.value, f"bateu_meta_{year}": YEARLY_RATE.at_least(target)}
-    against_goal = {
-        # The window holds one row per state.
-        "posicao_ranking": f"bigint(row_number() OVER (PARTITION BY ano ORDER BY {YEARLY_RATE.value} DESC, sigla_uf))",
-        "distancia_meta_2030": gap(Exact.of(goal), YEARLY_RATE),
-        "bateu_meta_2030": YEARLY_RATE.at_least(Exact.of(goal)),
-        "ano_referencia": literal(year),
-    }
-    shown = derive(means, **{RATE: YEARLY_RATE.value})
-    return project(shown, "sigla_uf", RATE, SCORE, TURNOUT, **(against_goal | against_target))
 
 
 def target_vs_actual(consolidated: DataFrame) -> DataFrame:
     """Each state's unrounded yearly rate against the target in force: gap, attainment and class."""
-    means = summarise(consolidated, STATES.key, rate=Exact.of(RATE).mean(), **_TARGET_MEANS)
-    compared = project(
-        derive(means, taxa_realizada=YEARLY_RATE.value),
-        *STATES.key,
-        "taxa_realizada",
-        *_TARGET_PATH.values(),
-        TURNOUT,
-        meta_ano_vigente=target_in_force(columns=_TARGET_PATH),
-        diferenca_meta=gap(YEARLY_RATE, YEARLY_TARGET),
-        pct_atingimento_meta=attainment(YEARLY_RATE, YEARLY_TARGET),
+    means = consolidated.groupBy(STATES.key).agg(
+        _mean(RATE).alias("taxa_realizada"), *_target_path(), _mean(TARGET_TURNOUT).alias(TURNOUT)
     )
-    return derive(compared, classificacao=performance_class("diferenca_meta"))
+    attained = attainment(F.col("taxa_realizada"), F.col("meta_ano_vigente"))
+    return _against_target(means, "taxa_realizada", pct_atingimento_meta=attained)
 
 
 def state_evolution(results: DataFrame, base_year: int = BASE_YEAR, year: int = REPORT_YEAR) -> DataFrame:
     """Each state's rate in every year present, ordered by its change between two of them, greatest first."""
     present = years_present(results)
-    rates = reported_rates(results, STATES.key)
-    wide = pivot_years(rates, "sigla_uf", "rate", sorted({*present, base_year, year}), prefix="rate_")
-
-    def rate_in(one_year: int) -> Exact:
-        return Exact.column(quoted(f"rate_{one_year}"))
-
-    shown = derive(wide, **{f"taxa_{one_year}": rate_in(one_year).value for one_year in present})
-    changes = with_change(shown, rate_in(base_year), rate_in(year)).drop(*wide.columns[1:])
-    return changes.orderBy(["variacao_absoluta", "sigla_uf"], ascending=[False, True])
+    absent = {base_year, year}.difference(present)
+    rates = pivot_years(reported_rates(results, STATES.key), "sigla_uf", "rate", sorted([*present, *absent]), "taxa_")
+    return (
+        with_change(rates, f"taxa_{base_year}", f"taxa_{year}")
+        .drop(*(f"taxa_{unseen}" for unseen in absent))
+        .orderBy(F.desc_nulls_last("variacao_absoluta"), "sigla_uf")
+    )
 
 
 def national_panel(consolidated: DataFrame, national_targets: DataFrame) -> DataFrame:
     """The mean over all state rows of each year, once per distinct set of that year's national targets."""
-    means = summarise(
-        consolidated,
-        ["ano"],
-        taxa_media_nacional=Exact.of(RATE).mean().rounded(2).value,
-        media_portugues_nacional=Exact.of(SCORE).mean().rounded(2).value,
-        total_ufs="count(DISTINCT sigla_uf)",
+    means = consolidated.groupBy("ano").agg(
+        _rounded_mean(RATE).alias("taxa_media_nacional"),
+        _rounded_mean(SCORE).alias("media_portugues_nacional"),
+        F.count_distinct("sigla_uf").alias("total_ufs"),
     )
-    paths = project(national_targets, "ano", *columns_containing(national_targets, "meta_alfabetizacao")).distinct()
+    paths = national_targets.select("ano", *columns_containing(national_targets, "meta_alfabetizacao")).distinct()
     return means.join(paths, "ano", "left").sortWithinPartitions("ano")

@@ -1,6 +1,7 @@
 """The lake's batch jobs, run on a folder of input tables. Those that write do so in a scratch lake."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from goalmart import catalog
 from goalmart.literacy import (
@@ -15,9 +16,9 @@ from goalmart.literacy import (
     STATES,
     TARGET_COLUMNS,
     TURNOUT,
-    AreaLevel,
+    Source,
 )
-from goalmart.operators.frames import project, stack_labelled
+from goalmart.operators.frames import union_labelled
 from goalmart.plans import event_tables, gold, marts, revisions, silver
 from goalmart.session import side_by_side
 from goalmart.sources.dataset import Dataset
@@ -26,35 +27,41 @@ from goalmart.sources.lake import Lake
 ASSESSED_YEARS = range(2021, 2026)
 
 
-def _consolidated(data: Dataset, level: AreaLevel) -> DataFrame:
-    return silver.consolidate(data.clean(level.results), data.clean(level.targets), level)
+def _clean_together(data: Dataset, *sources: Source) -> DataFrame:
+    clean = side_by_side(data.spark, data.clean, sources)
+    return union_labelled("tabela", {source.name: rows for source, rows in clean.items()})
+
+
+def _consolidated_states(data: Dataset) -> DataFrame:
+    return silver.consolidate(*data.results_and_targets(STATES), STATES)
 
 
 def silver_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean, typed rows of the municipal and state results."""
-    data = Dataset(spark, data_dir)
-    rows = stack_labelled("tabela", {source.name: data.clean(source) for source in (MUNICIPAL_RESULTS, STATE_RESULTS)})
-    return project(rows, "tabela", "id_municipio", "sigla_uf", "ano", "serie", "rede", *RESULT_MEASURES)
+    rows = _clean_together(Dataset(spark, data_dir), MUNICIPAL_RESULTS, STATE_RESULTS)
+    return rows.select("tabela", "id_municipio", "sigla_uf", "ano", "serie", "rede", *RESULT_MEASURES)
 
 
 def silver_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean, typed rows of the municipal, state and national targets."""
-    data = Dataset(spark, data_dir)
-    sources = (MUNICIPAL_TARGETS, STATE_TARGETS, NATIONAL_TARGETS)
-    rows = stack_labelled("tabela", {source.name: data.clean(source) for source in sources})
+    rows = _clean_together(Dataset(spark, data_dir), MUNICIPAL_TARGETS, STATE_TARGETS, NATIONAL_TARGETS)
     measures = (RATE, *TARGET_COLUMNS.values(), "nivel_alfabetizacao", TURNOUT)
-    return project(rows, "tabela", "id_municipio", "sigla_uf", "ano", "rede", *measures)
+    return rows.select("tabela", "id_municipio", "sigla_uf", "ano", "rede", *measures)
 
 
 def silver_consolidated_municipal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every municipal result with its year's targets attached."""
-    rows = _consolidated(Dataset(spark, data_dir), MUNICIPALITIES)
+    data = Dataset(spark, data_dir)
+    results, targets = data.results_and_targets(MUNICIPALITIES)
+    # Keyed rows have the same keys as clean ones, and can be counted without parsing the measures.
+    hot = silver.hot_keys_of(data.keyed(MUNICIPAL_RESULTS), data.keyed(MUNICIPAL_TARGETS), MUNICIPALITIES)
+    rows = silver.consolidate(results, targets, MUNICIPALITIES, hot)
     return Lake.scratch(spark).replace(catalog.SILVER[MUNICIPALITIES.consolidated], rows)
 
 
 def silver_consolidated_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state result with its year's targets attached."""
-    rows = _consolidated(Dataset(spark, data_dir), STATES)
+    rows = _consolidated_states(Dataset(spark, data_dir))
     return Lake.scratch(spark).replace(catalog.SILVER[STATES.consolidated], rows)
 
 
@@ -70,20 +77,19 @@ def silver_publish_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_entity_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every municipality and year, scored against the target in force."""
-    data = Dataset(spark, data_dir)
-    rows = marts.municipal_scorecard_of(data.clean(MUNICIPAL_RESULTS), data.clean(MUNICIPAL_TARGETS))
+    rows = marts.municipal_scorecard_of(*Dataset(spark, data_dir).results_and_targets(MUNICIPALITIES))
     return Lake.scratch(spark).replace(catalog.MUNICIPAL_SCORECARD, rows)
 
 
 def gold_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states ranked by their 2024 rate, and whether each met its target and the 2030 goal."""
-    rows = marts.state_ranking(_consolidated(Dataset(spark, data_dir), STATES))
+    rows = marts.state_ranking(_consolidated_states(Dataset(spark, data_dir)))
     return Lake.scratch(spark).replace(catalog.STATE_RANKING, rows)
 
 
 def gold_target_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's yearly result against the target in force."""
-    rows = marts.target_vs_actual(_consolidated(Dataset(spark, data_dir), STATES))
+    rows = marts.target_vs_actual(_consolidated_states(Dataset(spark, data_dir)))
     return Lake.scratch(spark).replace(catalog.TARGET_VS_ACTUAL, rows)
 
 
@@ -91,14 +97,15 @@ def gold_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's rates of 2021 to 2025 side by side, and its change from 2023 to 2024."""
     rows = marts.state_evolution(Dataset(spark, data_dir).clean(STATE_RESULTS))
     stored = Lake.scratch(spark).replace(catalog.STATE_EVOLUTION, rows)
-    shown = [*(f"taxa_{year}" for year in ASSESSED_YEARS), "variacao_absoluta", "variacao_percentual", "tendencia"]
-    return project(stored, "sigla_uf", **{name: name if name in stored.columns else "double(NULL)" for name in shown})
+    rates = [f"taxa_{year}" for year in ASSESSED_YEARS]
+    padded = stored.withColumns({name: F.lit(None).cast("double") for name in rates if name not in stored.columns})
+    return padded.select("sigla_uf", *rates, "variacao_absoluta", "variacao_percentual", "tendencia")
 
 
 def gold_national_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country per year, with the national targets beside it."""
     data = Dataset(spark, data_dir)
-    rows = marts.national_panel(_consolidated(data, STATES), data.clean(NATIONAL_TARGETS))
+    rows = marts.national_panel(_consolidated_states(data), data.clean(NATIONAL_TARGETS))
     return Lake.scratch(spark).replace(catalog.NATIONAL_PANEL, rows)
 
 
@@ -112,22 +119,22 @@ def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_year_backfill(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """The municipal scorecard after one year of it is rebuilt from results that deliveries revised."""
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
-    results, targets = side_by_side(
-        spark,
-        lambda source: lake.replace(catalog.SILVER[source.name], data.clean(source)),
-        (MUNICIPAL_RESULTS, MUNICIPAL_TARGETS),
-    )
+
+    def publish(source: Source) -> DataFrame:
+        return lake.replace(catalog.SILVER[source.name], data.clean(source))
+
+    results, targets = side_by_side(spark, publish, (MUNICIPAL_RESULTS, MUNICIPAL_TARGETS)).values()
     lake.replace(catalog.MUNICIPAL_SCORECARD, marts.municipal_scorecard_of(results, targets))
     revisions.apply_deliveries(lake, data.deliveries())
     gold.rebuild_year(lake, year)
     stored = lake.read(catalog.MUNICIPAL_SCORECARD)
-    return project(stored, "id_municipio", "ano", RATE, "diferenca_meta", "classificacao")
+    return stored.select("id_municipio", "ano", RATE, "diferenca_meta", "classificacao")
 
 
 def csv_scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of CSV deliveries of differing layouts, landed as one all-text Bronze table."""
     stored = revisions.land_deliveries(Lake.scratch(spark), Dataset(spark, data_dir).deliveries())
-    return project(stored, "_source_file", "record_no", *revisions.RESULT_COLUMNS)
+    return stored.select("_source_file", "record_no", *revisions.RESULT_COLUMNS)
 
 
 def csv_delivery_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +147,7 @@ def results_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
     lake.replace(catalog.SILVER[MUNICIPAL_RESULTS.name], data.clean(MUNICIPAL_RESULTS))
     merged = revisions.apply_deliveries(lake, data.deliveries())
-    return project(merged, *revisions.RESULT_KEY, *RESULT_MEASURES, "merge_action", "_source_file")
+    return merged.select(*revisions.RESULT_KEY, *RESULT_MEASURES, "merge_action", "_source_file")
 
 
 def targets_upsert_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +165,7 @@ def target_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def hybrid_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current scorecard from batch results, batch targets and the newest events."""
     data = Dataset(spark, data_dir)
-    rows = event_tables.current_scorecard(data.clean(MUNICIPAL_RESULTS), data.clean(MUNICIPAL_TARGETS), data.events())
+    rows = event_tables.current_scorecard(*data.results_and_targets(MUNICIPALITIES), data.events())
     return Lake.scratch(spark).replace(catalog.HYBRID_SCORECARD, rows)
 
 

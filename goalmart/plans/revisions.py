@@ -1,16 +1,17 @@
 """Revised and new municipal results, which arrive between daily runs as CSV deliveries."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from goalmart.catalog import DELIVERED_RESULTS, REJECTED_DELIVERIES, SILVER
 from goalmart.errors import MissingTableError
-from goalmart.functions.sql import any_null, column_list, is_in, quoted
 from goalmart.literacy import MUNICIPAL_RESULTS, MUNICIPAL_TARGETS, MUNICIPALITIES, RESULT_MEASURES
 from goalmart.operators.cleaning import typed_rows
-from goalmart.operators.frames import derive, keep_where, project, stack, summarise
-from goalmart.operators.joins import without_keys
+from goalmart.operators.frames import union_all
+from goalmart.operators.joins import find_hot_keys, without_keys
 from goalmart.operators.lineage import add_lineage
-from goalmart.plans.silver import consolidate
+from goalmart.operators.reshape import complete_in
+from goalmart.plans.silver import consolidate, hot_keys_of
 from goalmart.sources.deliveries import ACCEPTED, IGNORED, delivered_records, judge_deliveries
 from goalmart.sources.lake import Lake
 from goalmart.sources.scratch import materialize
@@ -18,30 +19,39 @@ from goalmart.sources.scratch import materialize
 RESULT_COLUMNS = ("ano", "id_municipio", "serie", "rede", *RESULT_MEASURES)
 RESULT_KEY = ("id_municipio", "ano", "serie", "rede")
 
-# Which of two delivered records is the newer, in order of importance. Merged rows keep these.
-_VERSION = ("_delivered_at", "_source_file", "_record_no")
+KEPT = "kept"
+UPDATED = "updated"
+INSERTED = "inserted"
+
+# Which of two delivered records is the newer, in order of importance, and what merged rows call these columns.
+_VERSION = {"modified_at": "_delivered_at", "file_name": "_source_file", "record_no": "_record_no"}
 
 
 def land_deliveries(lake: Lake, files: DataFrame) -> DataFrame:
     """Store the records of the accepted files as one all-text Bronze table, and return it."""
-    records = add_lineage(delivered_records(files, RESULT_COLUMNS), "file_name")
+    records = add_lineage(delivered_records(files, RESULT_COLUMNS), F.col("file_name"))
     return lake.replace(DELIVERED_RESULTS, records.drop("file_name"))
 
 
 def vet_deliveries(lake: Lake, files: DataFrame) -> DataFrame:
     """Quarantine the malformed files, unchanged and with the reason, and return every file's verdict."""
-    malformed = f"NOT {is_in('status', [ACCEPTED, IGNORED])}"
-    judged = derive(judge_deliveries(files, RESULT_COLUMNS), body=f"if({malformed}, body, NULL)")
+    is_malformed = ~F.col("status").isin(ACCEPTED, IGNORED)
+    judged = judge_deliveries(files, RESULT_COLUMNS).withColumn("body", F.when(is_malformed, F.col("body")))
     verdicts = materialize(judged, "verdicts")
-    lake.replace(REJECTED_DELIVERIES, project(verdicts.where(malformed), *files.columns, reason="status"))
+    malformed = verdicts.where(is_malformed).select(*files.columns, F.col("status").alias("reason"))
+    lake.replace(REJECTED_DELIVERIES, malformed)
     return verdicts.drop("modified_at", "body")
 
 
-def _typed_records(files: DataFrame) -> DataFrame:
-    typed = typed_rows(delivered_records(files, RESULT_COLUMNS), MUNICIPAL_RESULTS)
-    records = keep_where(typed, f"NOT {any_null(MUNICIPAL_RESULTS.key)}")
-    return project(
-        records, *RESULT_COLUMNS, _delivered_at="modified_at", _source_file="file_name", _record_no="record_no"
+def _newest_records(records: DataFrame) -> DataFrame:
+    """Each key's newest record, with the `merge_action` that the key already has, if any."""
+    return (
+        records.groupBy(*RESULT_KEY)
+        .agg(
+            F.max(F.struct(*_VERSION.values(), *RESULT_MEASURES)).alias("newest"),
+            F.max("merge_action").alias("merge_action"),
+        )
+        .select(*RESULT_KEY, "newest.*", "merge_action")
     )
 
 
@@ -51,25 +61,26 @@ def merge_deliveries(stored: DataFrame, files: DataFrame) -> DataFrame:
     Rows merged earlier compete with the new records by their own version, so files can be applied
     in any order and any number of times. `merge_action` stays relative to the undelivered table.
     """
-    is_merged = "merge_action" in stored.columns
-    original = stored.where("merge_action = 'kept'") if is_merged else derive(stored, merge_action="'kept'")
-    contenders = derive(_typed_records(files), merge_action="string(NULL)")
-    if is_merged:
-        contenders = stack([contenders, stored.where("merge_action <> 'kept'")])
-
-    contents = (*_VERSION, *RESULT_MEASURES)
-    newest = summarise(contenders, RESULT_KEY, _won=f"max(struct({column_list(contents)}))", _action="max(merge_action)")
-    winners = materialize(newest, "winners")
-
-    packed_key = f"struct({column_list(RESULT_KEY)})"
-    original_keys = project(original, _key=packed_key, _replaces="TRUE").distinct()
-    delivered = project(
-        derive(winners, _key=packed_key).join(original_keys, "_key", "left"),
-        *RESULT_KEY,
-        merge_action="coalesce(_action, if(_replaces, 'updated', 'inserted'))",
-        **{name: f"_won.{quoted(name)}" for name in contents},
+    action = F.col("merge_action")
+    if "merge_action" not in stored.columns:
+        stored = stored.withColumn("merge_action", F.lit(KEPT))
+    original, merged_earlier = stored.where(action == KEPT), stored.where(action != KEPT)
+
+    typed = typed_rows(delivered_records(files, RESULT_COLUMNS), MUNICIPAL_RESULTS)
+    records = complete_in(typed, MUNICIPAL_RESULTS.key).withColumnsRenamed(_VERSION)
+    winners = materialize(_newest_records(union_all([records, merged_earlier])), "winners")
+
+    # As a struct, a key matches even where one of its codes is null.
+    key = F.struct(*RESULT_KEY).alias("_key")
+    original_keys = original.select(*RESULT_KEY).distinct().select(key, F.lit(UPDATED).alias("_action"))
+    delivered = (
+        winners.select("*", key)
+        .join(original_keys, "_key", "left")
+        .withColumn("merge_action", F.coalesce(action, "_action", F.lit(INSERTED)))
+        .drop("_key", "_action")
     )
-    return stack([without_keys(original, winners, RESULT_KEY), delivered])
+    kept = without_keys(original, winners, RESULT_KEY, find_hot_keys(original, RESULT_KEY))
+    return union_all([kept, delivered])
 
 
 def apply_deliveries(lake: Lake, files: DataFrame) -> DataFrame:
@@ -88,7 +99,8 @@ def run_deliveries(lake: Lake, files: DataFrame) -> DataFrame:
     """
     verdicts = vet_deliveries(lake, files)
     land_deliveries(lake, files)
-    results = apply_deliveries(lake, files).drop("merge_action", *_VERSION)
+    results = apply_deliveries(lake, files).drop("merge_action", *_VERSION.values())
     targets = lake.read(SILVER[MUNICIPAL_TARGETS.name])
-    lake.replace(SILVER[MUNICIPALITIES.consolidated], consolidate(results, targets, MUNICIPALITIES))
+    joined = consolidate(results, targets, MUNICIPALITIES, hot_keys_of(results, targets, MUNICIPALITIES))
+    lake.replace(SILVER[MUNICIPALITIES.consolidated], joined)
     return verdicts

@@ -5,19 +5,20 @@ fit; the quarantining one publishes the fit rows and sets the others aside. Unde
 tables are written before the first is published, so a failure leaves the earlier Silver whole.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from operator import call
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from goalmart.catalog import BRONZE, QUARANTINE, SILVER
 from goalmart.errors import QualityGateError
-from goalmart.functions.sql import literal, total
+from goalmart.functions.columns import total
 from goalmart.literacy import AREA_LEVELS, RATE, SOURCES, TURNOUT, AreaLevel, Source
 from goalmart.operators.cleaning import DUPLICATE, NULL_KEY, clean_rows, rejected_rows, typed_rows
-from goalmart.operators.frames import derive, evaluated, project, stack, stack_labelled, summarise
-from goalmart.operators.joins import attach
+from goalmart.operators.frames import small_frame, snapshot, union_all, union_labelled
+from goalmart.operators.joins import NO_HOT_KEYS, HotKeys, balanced_join, find_hot_keys
 from goalmart.quality.gates import gate_report, require_clean
 from goalmart.session import side_by_side
 from goalmart.sources.lake import Lake, Staged, Table
@@ -31,41 +32,54 @@ def prepare_targets(targets: DataFrame) -> DataFrame:
     return targets.drop("rede").withColumnsRenamed({RATE: BASE_RATE, TURNOUT: TARGET_TURNOUT})
 
 
-def consolidate(results: DataFrame, targets: DataFrame, level: AreaLevel) -> DataFrame:
-    """Each result once per target row of its entity and year, or once with null targets if there is none."""
-    return attach(results, prepare_targets(targets), level.key)
+def hot_keys_of(results: DataFrame, targets: DataFrame, level: AreaLevel) -> tuple[HotKeys, HotKeys]:
+    """The entities and years that crowd either side of a level's join."""
+    found = side_by_side(results.sparkSession, partial(find_hot_keys, keys=level.key), (results, targets))
+    return found[results], found[targets]
 
 
-def _stage(lake: Lake, contents: Mapping[Table, DataFrame]) -> dict[Table, Staged]:
-    written = side_by_side(lake.spark, lambda table: lake.stage(table, contents[table]), contents)
-    return {staged.table: staged for staged in written}
+def consolidate(
+    results: DataFrame, targets: DataFrame, level: AreaLevel, hot: tuple[HotKeys, HotKeys] = (NO_HOT_KEYS, NO_HOT_KEYS)
+) -> DataFrame:
+    """Each result once per target row of its entity and year, or once with null targets if there is none.
 
+    The `hot` keys of the results and of the targets are salted, so that no task gets a whole one.
+    """
+    return balanced_join(results, prepare_targets(targets), level.key, left_hot=hot[0], right_hot=hot[1])
 
-def _join_and_publish(lake: Lake, staged: Mapping[Table, Staged]) -> dict[Table, DataFrame]:
+
+def _join_and_publish(lake: Lake, written: Iterable[Staged]) -> dict[Table, DataFrame]:
     """Build the joined tables from the staged ones, so that no text is parsed twice, and publish them all."""
-    joined = {
-        SILVER[level.consolidated]: consolidate(
-            staged[SILVER[level.results.name]].rows, staged[SILVER[level.targets.name]].rows, level
-        )
-        for level in AREA_LEVELS
-    }
-    return {table: lake.publish(written) for table, written in {**staged, **_stage(lake, joined)}.items()}
+    staged = {one.table: one for one in written}
+
+    def stage_joined(level: AreaLevel) -> Staged:
+        results, targets = (lake.read_staged(staged[SILVER[side.name]]) for side in (level.results, level.targets))
+        joined = consolidate(results, targets, level, hot_keys_of(results, targets, level))
+        return lake.stage(SILVER[level.consolidated], joined)
+
+    joined = side_by_side(lake.spark, stage_joined, AREA_LEVELS)
+    return {one.table: lake.publish(one) for one in (*staged.values(), *joined.values())}
+
+
+def _publish(lake: Lake, bronze: Mapping[str, DataFrame], prepare: Callable[[DataFrame, Source], DataFrame]) -> None:
+    def stage(source: Source) -> Staged:
+        return lake.stage(SILVER[source.name], prepare(bronze[source.name], source))
+
+    _join_and_publish(lake, side_by_side(lake.spark, stage, SOURCES).values())
 
 
 def publish_clean(lake: Lake, bronze: Mapping[str, DataFrame]) -> None:
     """Publish the clean rows, without keeping account of the others."""
-    clean = {SILVER[source.name]: clean_rows(bronze[source.name], source) for source in SOURCES}
-    _join_and_publish(lake, _stage(lake, clean))
+    _publish(lake, bronze, clean_rows)
 
 
 def publish_gated(lake: Lake, bronze: Mapping[str, DataFrame]) -> DataFrame:
     """Publish every row if all seven gates pass, and otherwise nothing. Returns one row per gate."""
-    report = evaluated(gate_report(bronze))
+    report = snapshot(gate_report(bronze))
     published = all(gate.passed for gate in report.collect())
     if published:
-        typed = {SILVER[source.name]: typed_rows(bronze[source.name], source) for source in SOURCES}
-        _join_and_publish(lake, _stage(lake, typed))
-    return derive(report, published=literal(published))
+        _publish(lake, bronze, typed_rows)
+    return report.withColumn("published", F.lit(published))
 
 
 def publish_with_quarantine(lake: Lake, bronze: Mapping[str, DataFrame]) -> DataFrame:
@@ -73,34 +87,39 @@ def publish_with_quarantine(lake: Lake, bronze: Mapping[str, DataFrame]) -> Data
 
     def stage_clean(source: Source) -> Staged:
         staged = lake.stage(SILVER[source.name], clean_rows(bronze[source.name], source))
-        require_clean(staged.rows, source)
+        require_clean(lake.read_staged(staged), source)
         return staged
 
     def stage_rejected(source: Source) -> Staged:
-        rejected = stack_labelled("fonte", {source.name: rejected_rows(bronze[source.name], source)})
+        rejected = rejected_rows(bronze[source.name], source).select(F.lit(source.name).alias("fonte"), "*")
         return lake.stage(QUARANTINE[source.name], rejected)
 
     writes = [partial(write, source) for source in SOURCES for write in (stage_clean, stage_rejected)]
-    staged = {written.table: written for written in side_by_side(lake.spark, call, writes)}
-    return _account(_join_and_publish(lake, staged))
-
-
-def _account(stored: Mapping[Table, DataFrame]) -> DataFrame:
-    published = (summarise(stored[table], tabela=literal(name), copies="count(*)") for name, table in SILVER.items())
-    set_aside = (project(stored[table], "reason", "copies", tabela="fonte") for table in QUARANTINE.values())
-    return summarise(
-        stack([*published, *set_aside]),
-        ["tabela"],
-        rows_in=total("copies"),
-        null_key_rows=total(f"if(reason = '{NULL_KEY}', copies, 0)"),
-        duplicatas=total(f"if(reason = '{DUPLICATE}', copies, 0)"),
-        registros=total("if(reason IS NULL, copies, 0)"),
+    stored = _join_and_publish(lake, side_by_side(lake.spark, call, writes).values())
+    return snapshot(_account(lake.spark, stored))
+
+
+def _account(spark: SparkSession, stored: Mapping[Table, DataFrame]) -> DataFrame:
+    """Per table, even an empty one: the rows that came in, those in quarantine by reason and those published."""
+    listed = small_frame(spark, [(name, 0) for name in SILVER], "tabela string, copies bigint")
+    published = union_labelled("tabela", {name: stored[table].select() for name, table in SILVER.items()})
+    set_aside = {name: stored[table].select("reason", "copies") for name, table in QUARANTINE.items()}
+    reason, copies = F.col("reason"), F.col("copies")
+    return (
+        union_all([listed, published.withColumn("copies", F.lit(1)), union_labelled("tabela", set_aside)])
+        .groupBy("tabela")
+        .agg(
+            total(copies).alias("rows_in"),
+            total(F.when(reason == NULL_KEY, copies)).alias("null_key_rows"),
+            total(F.when(reason == DUPLICATE, copies)).alias("duplicatas"),
+            total(F.when(reason.isNull(), copies)).alias("registros"),
+        )
     )
 
 
 def run_silver(lake: Lake, strict: bool = False) -> DataFrame:
     """Build Silver from the lake's Bronze. If `strict`, a single unfit row raises `QualityGateError`."""
-    bronze = dict(zip(BRONZE, side_by_side(lake.spark, lake.read, BRONZE.values()), strict=True))
+    bronze = side_by_side(lake.spark, lambda name: lake.read(BRONZE[name]), BRONZE)
     if not strict:
         return publish_with_quarantine(lake, bronze)
     report = publish_gated(lake, bronze)

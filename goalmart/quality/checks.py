@@ -3,17 +3,18 @@
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from goalmart.errors import QualityGateError
-from goalmart.functions.exact import count_percent
+from goalmart.functions.columns import column, quoted, record, total
+from goalmart.functions.decimals import percent, without_noise
 from goalmart.functions.parsing import number
-from goalmart.functions.sql import Constant, compiled_apart, is_in, literal, one_row_each, quoted, record, total
-from goalmart.operators.frames import constant_rows, derive, project, stack, summarise
+from goalmart.operators.frames import aggregate_to_rows, small_frame, union_all
 from goalmart.operators.joins import key_presence
-from goalmart.operators.lineage import LOADER_VERSION, drop_lineage
-from goalmart.status import OK, SKIPPED, WARNING
+from goalmart.operators.lineage import LOADER_VERSION, drop_lineage, own_columns
+from goalmart.status import SKIPPED, warn_if
 
 NULL_LIMIT_PCT = 20
 
@@ -25,77 +26,78 @@ NEGATIVE = "valores negativos"
 ABOVE_100 = "acima de 100"
 
 
-def warn_if_any(findings: str) -> str:
-    return f"if({findings} = 0, '{OK}', '{WARNING}')"
+def _by_name(values: Mapping[str, Column]) -> Column:
+    """A map from names to values. Exploding it turns one wide aggregation into a row per name."""
+    return F.create_map(*(part for name, value in values.items() for part in (F.lit(name), value)))
 
 
 def row_kinds(rows: DataFrame) -> DataFrame:
     """Each distinct row, lineage aside and with null equal to null, with its number of `_copies`."""
-    return summarise(rows, drop_lineage(rows).columns, _copies="count(*)")
+    return rows.groupBy(*map(quoted, own_columns(rows))).agg(F.count("*").alias("_copies"))
 
 
 def duplicate_report(rows: DataFrame) -> DataFrame:
     """One row: how many rows are surplus copies, of how many kinds, and the size of the largest kind."""
-    counts = summarise(
-        row_kinds(rows),
-        registros=total("_copies"),
-        duplicatas=total("_copies - 1"),
-        repeated_kinds="count_if(_copies > 1)",
-        most_copies="coalesce(max(_copies), 0L)",
+    copies = F.col("_copies")
+    return row_kinds(rows).agg(
+        total(copies).alias("registros"),
+        total(copies - 1).alias("duplicatas"),
+        F.count_if(copies > 1).alias("repeated_kinds"),
+        F.zeroifnull(F.max(copies)).alias("most_copies"),
+        warn_if(F.max(copies) > 1).alias("status"),
     )
-    return derive(counts, status=warn_if_any("duplicatas"))
 
 
-def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The `registros` of each key. A key that names an absent column fails, instead of passing unchecked."""
-    absent = [name for name in key if name not in rows.columns]
+def key_counts(rows: DataFrame, key: Sequence[str], name: str = "registros") -> DataFrame:
+    """The rows of each key. A key that names an absent column fails, instead of passing unchecked."""
+    absent = [part for part in key if part not in rows.columns]
     if absent:
         raise QualityGateError(f"key columns are absent: {', '.join(absent)}")
-    return summarise(rows, key, registros="count(*)")
+    return rows.groupBy(*map(column, key)).agg(F.count("*").alias(name))
 
 
 def null_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`nulos` and `registros` for each `coluna` and group, from a single pass."""
-    counts = summarise(
-        rows, by, _rows="count(*)", **{f"_filled_{i}": f"count({quoted(name)})" for i, name in enumerate(rows.columns)}
+    filled = _by_name({name: F.count(quoted(name)) for name in rows.columns})
+    return (
+        rows.groupBy(*by)
+        .agg(F.count("*").alias("registros"), filled.alias("filled"))
+        .select(*by, "registros", F.explode("filled"))
+        .select(*by, F.col("key").alias("coluna"), (F.col("registros") - F.col("value")).alias("nulos"), "registros")
     )
-    columns = (
-        record(coluna=literal(name), nulos=f"_rows - _filled_{i}", registros="_rows")
-        for i, name in enumerate(rows.columns)
-    )
-    return counts.selectExpr(*map(quoted, by), one_row_each(columns))
 
 
-def exceeds_null_limit(nulls: str, rows: str, limit_pct: float) -> str:
-    return f"({nulls}) * 100 > {limit_pct} * {rows}"
+def exceeds_null_limit(nulls: Column, rows: Column, limit_pct: float) -> Column:
+    return nulls * 100 > without_noise(rows * float(limit_pct))
 
 
 def null_report(rows: DataFrame, limit_pct: float = NULL_LIMIT_PCT) -> DataFrame:
     """The columns, lineage aside, whose share of nulls is strictly above the limit."""
-    over = null_counts(drop_lineage(rows)).where(exceeds_null_limit("nulos", "registros", limit_pct))
-    return derive(over, pct=count_percent("nulos", "registros"))
+    nulls, size = F.col("nulos"), F.col("registros")
+    over = null_counts(drop_lineage(rows)).where(exceeds_null_limit(nulls, size, limit_pct))
+    return over.withColumn("pct", percent(nulls, size))
 
 
-def impossible_values(columns: Iterable[str]) -> dict[tuple[str, str], str]:
-    """The condition that finds each kind of impossible value in each column, reading any cell as a number."""
-    conditions = {}
-    for name in columns:
-        text = f"string({quoted(name)})"
-        conditions[name, NEGATIVE] = compiled_apart(f"contains({text}, '-') AND {number(text)} < 0")
-        if any(fragment in name.lower() for fragment in PERCENTAGE_FRAGMENTS):
-            conditions[name, ABOVE_100] = compiled_apart(f"{number(text)} > 100")
-    return conditions
+def impossible_values(columns: Sequence[str]) -> dict[str, dict[str, Column]]:
+    """By kind of impossible value and then by column, the condition that finds it, reading any cell as a number."""
+    percentages = [name for name in columns if any(fragment in name.lower() for fragment in PERCENTAGE_FRAGMENTS)]
+    cells = {name: column(name).cast("string") for name in columns}
+    values = {name: number(cell) for name, cell in cells.items()}
+    return {
+        # Looking for the sign first spares nearly all cells the parsing.
+        NEGATIVE: {name: cells[name].contains("-") & (values[name] < 0) for name in columns},
+        ABOVE_100: {name: values[name] > 100 for name in percentages},
+    }
 
 
 def consistency_report(rows: DataFrame) -> DataFrame:
     """How many cells of each column, lineage aside, are negative or are percentages above 100."""
-    conditions = impossible_values(drop_lineage(rows).columns)
-    counts = summarise(rows, **{f"_cells_{i}": f"count_if({test})" for i, test in enumerate(conditions.values())})
     findings = (
-        record(coluna=literal(name), problema=literal(problem), quantidade=f"_cells_{i}")
-        for i, (name, problem) in enumerate(conditions)
+        record(coluna=F.lit(name), problema=F.lit(problem), quantidade=F.count_if(condition))
+        for problem, conditions in impossible_values(own_columns(rows)).items()
+        for name, condition in conditions.items()
     )
-    return counts.selectExpr(one_row_each(findings)).where("quantidade > 0")
+    return aggregate_to_rows(rows, findings).where("quantidade > 0")
 
 
 @dataclass(frozen=True)
@@ -107,15 +109,22 @@ class Link:
     parent: str
     parent_column: str
 
+    def ends(self) -> list[Column]:
+        """The columns `de` and `para`, which name the link in reports."""
+        return [
+            F.lit(f"{self.child}.{self.child_column}").alias("de"),
+            F.lit(f"{self.parent}.{self.parent_column}").alias("para"),
+        ]
+
     def orphans(self, tables: Mapping[str, DataFrame | None]) -> DataFrame | None:
-        """Each `key` without a parent, with its `left_rows`; None if a table or column is absent."""
+        """Each `key` without a parent, with its `orphan_rows`; None if a table or column is absent."""
         child, parent = tables.get(self.child), tables.get(self.parent)
         if child is None or parent is None:
             return None
         if self.child_column not in child.columns or self.parent_column not in parent.columns:
             return None
         presence = key_presence(child, self.child_column, parent, self.parent_column)
-        return presence.where("left_rows > 0 AND right_rows = 0")
+        return presence.where("right_rows = 0 AND left_rows > 0").select("key", F.col("left_rows").alias("orphan_rows"))
 
 
 def relationship_report(
@@ -124,92 +133,100 @@ def relationship_report(
     """One row: the link's orphan keys, the rows that hold them and the smallest few as examples."""
     orphans = link.orphans(tables)
     if orphans is None:
-        found = constant_rows(spark, [(None, None, None)], orfaos="bigint", orphan_rows="bigint", exemplos="string")
-    else:
-        smallest = project(orphans.orderBy("key").limit(examples), example="key")
-        found = summarise(
-            stack([orphans, smallest]),
-            orfaos="count(key)",
-            orphan_rows=total("left_rows"),
-            exemplos="if(count(key) > 0, concat_ws('|', CAST(sort_array(array_agg(example)) AS ARRAY<STRING>)), NULL)",
-        )
-    return found.selectExpr(
-        f"{literal(f'{link.child}.{link.child_column}')} AS de",
-        f"{literal(f'{link.parent}.{link.parent_column}')} AS para",
-        "*",
-        f"if(orfaos IS NULL, '{SKIPPED}', {warn_if_any('orfaos')}) AS status",
+        columns = "orfaos bigint, orphan_rows bigint, exemplos string, status string"
+        return small_frame(spark, [(None, None, None, SKIPPED)], columns).select(*link.ends(), "*")
+    smallest = orphans.orderBy("key").limit(examples).select(F.col("key").alias("example"))
+    listed = F.concat_ws("|", F.sort_array(F.collect_list("example")).cast("array<string>"))
+    has_orphans = F.count("key") > 0
+    return union_all([orphans, smallest]).agg(
+        *link.ends(),
+        F.count("key").alias("orfaos"),
+        total("orphan_rows").alias("orphan_rows"),
+        F.when(has_orphans, listed).alias("exemplos"),
+        warn_if(has_orphans).alias("status"),
     )
 
 
 def range_report(rows: DataFrame, bounds: Mapping[str, tuple[float, float]], minimum_rows: int = 0) -> DataFrame:
     """One row per bounded column and one for the row count. Bounds are inclusive and nulls pass."""
-    checks = [
-        record(
-            check_name=literal(name),
-            checked=f"count({quoted(name)})",
-            too_low=f"count_if({quoted(name)} < {low})",
-            too_high=f"count_if({quoted(name)} > {high})",
-            lowest=f"double(min({quoted(name)}))",
-            highest=f"double(max({quoted(name)}))",
+
+    def within(name: str, low: float, high: float) -> Column:
+        value = column(name)
+        return record(
+            check_name=F.lit(name),
+            checked=F.count(value),
+            too_low=F.count_if(value < low),
+            too_high=F.count_if(value > high),
+            lowest=F.min(value).cast("double"),
+            highest=F.max(value).cast("double"),
         )
-        for name, (low, high) in bounds.items()
-    ]
+
+    size = F.count("*").cast("double")
     volume = record(
-        check_name="'registros'",
-        checked="1L",
-        too_low=f"bigint(count(*) < {minimum_rows})",
-        too_high="0L",
-        lowest="double(count(*))",
-        highest="double(count(*))",
+        check_name=F.lit("registros"),
+        checked=F.lit(1).cast("bigint"),
+        too_low=(size < minimum_rows).cast("bigint"),
+        too_high=F.lit(0).cast("bigint"),
+        lowest=size,
+        highest=size,
+    )
+    report = aggregate_to_rows(rows, [*(within(name, *ends) for name, ends in bounds.items()), volume])
+    return report.withColumn("passed", (F.col("too_low") == 0) & (F.col("too_high") == 0))
+
+
+def _value_findings(values: DataFrame, name: str, problem: str, rows: str) -> DataFrame:
+    return values.select(
+        F.lit(name).alias("coluna"),
+        F.col("key").cast("string").alias("valor"),
+        F.lit(problem).alias("problem"),
+        F.col(rows).alias("registros"),
     )
-    report = summarise(rows, checks=f"array({', '.join([*checks, volume])})").selectExpr("inline(checks)")
-    return derive(report, passed="too_low = 0 AND too_high = 0")
 
 
-def unexpected_values(rows: DataFrame, column: str, allowed: Iterable[Constant]) -> DataFrame:
-    """The non-null values of the column that are not allowed, with their rows."""
-    name = quoted(column)
-    strays = summarise(rows.where(f"{name} IS NOT NULL AND NOT {is_in(name, allowed)}"), [column], _rows="count(*)")
-    return project(strays, coluna=literal(column), valor=f"string({name})", problem="'unexpected'", registros="_rows")
+def unexpected_values(rows: DataFrame, name: str, allowed: Iterable) -> DataFrame:
+    """The non-null values of a column that are not allowed, with their rows."""
+    value = column(name)
+    strays = rows.where(value.isNotNull() & ~value.isin(list(allowed))).groupBy(value.alias("key")).count()
+    return _value_findings(strays, name, "unexpected", "count")
 
 
-def absent_values(rows: DataFrame, column: str, required: DataFrame) -> DataFrame:
-    """The values of the same column of `required` that never occur."""
-    absent = key_presence(required, column, rows, column).where("right_rows = 0")
-    return project(absent, coluna=literal(column), valor="string(key)", problem="'absent'", registros="0L")
+def absent_values(rows: DataFrame, name: str, required: DataFrame) -> DataFrame:
+    """The values of a column of `required` that never occur in the same column of the rows."""
+    absent = key_presence(required, name, rows, name).where("right_rows = 0")
+    return _value_findings(absent, name, "absent", "right_rows")
 
 
-def lineage_report(rows: DataFrame, names_its_file: str) -> DataFrame:
+def lineage_report(rows: DataFrame, names_its_file: Column) -> DataFrame:
     """One row: whether every row has a loader version and a `_source_file` that meets the condition."""
-    counts = summarise(
-        rows,
-        registros="count(*)",
-        source_files="count(DISTINCT _source_file)",
-        wrong_file=f"count_if(({names_its_file}) IS NOT TRUE)",
-        null_version="count_if(_job_version IS NULL)",
-        other_version=f"count_if(_job_version <> '{LOADER_VERSION}')",
+    version = F.col("_job_version")
+    counts = rows.agg(
+        F.count("*").alias("registros"),
+        F.count_distinct("_source_file").alias("source_files"),
+        (F.count("*") - F.count_if(names_its_file)).alias("wrong_file"),
+        F.count_if(version.isNull()).alias("null_version"),
+        F.count_if(version != LOADER_VERSION).alias("other_version"),
     )
-    return derive(counts, passed="wrong_file = 0 AND null_version = 0")
+    return counts.withColumn("passed", (F.col("wrong_file") == 0) & (F.col("null_version") == 0))
 
 
-def invariant_report(rows: DataFrame, **invariants: str) -> DataFrame:
+def invariant_report(rows: DataFrame, **invariants: Column) -> DataFrame:
     """One row per invariant, an aggregate condition, saying whether it holds. The table is read once."""
     results = (
-        record(check_name=literal(name), registros="count(*)", passed=f"({holds}) IS TRUE")
+        record(check_name=F.lit(name), registros=F.count("*"), passed=holds.eqNullSafe(True))
         for name, holds in invariants.items()
     )
-    return summarise(rows, results=f"array({', '.join(results)})").selectExpr("inline(results)")
+    return aggregate_to_rows(rows, results)
 
 
-def holds_where_known(condition: str) -> str:
+def holds_where_known(condition: Column) -> Column:
     """Invariant: no row contradicts the condition. Rows for which it is null pass."""
-    return f"count_if(NOT ({condition})) = 0"
+    return F.count_if(~condition) == 0
 
 
-def is_rank_sequence(column: str) -> str:
-    """Invariant: the values are exactly 1 to the number of rows."""
-    name = quoted(column)
-    return f"count(DISTINCT {name}) = count(*) AND (count(*) = 0 OR min({name}) = 1 AND max({name}) = count(*))"
+def is_rank_sequence(name: str) -> Column:
+    """Invariant: the column's values are exactly 1 to the number of rows."""
+    place, size = column(name), F.count("*")
+    return (size == 0) | ((F.count_distinct(place) == size) & (F.min(place) == 1) & (F.max(place) == size))
 
 
 @dataclass(frozen=True)
@@ -222,7 +239,7 @@ class SchemaRule:
     unique_names: bool = False
 
     def holds(self, schema: StructType) -> bool:
-        actual = {column.name: column.dataType.simpleString() for column in schema}
+        actual = {stored.name: stored.dataType.simpleString() for stored in schema}
         repeats = len({name.lower() for name in schema.names}) < len(schema)
         return (
             actual.keys() >= set(self.required)

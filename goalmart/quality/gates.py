@@ -4,148 +4,164 @@ A joined table has one row per pair of a result and a target with the same key,
 follow from counts per key on each side. The join itself is never run for a report.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from goalmart.errors import QualityGateError
-from goalmart.functions.sql import any_null, column_list, literal, quoted, record, total
+from goalmart.functions.columns import any_null, column, null_count, quoted, record, total
 from goalmart.literacy import AREA_LEVELS, GOAL_YEAR, NATIONAL_TARGETS, TARGET_COLUMNS, AreaLevel, Source
 from goalmart.operators.cleaning import conversions, fraction_count
-from goalmart.operators.frames import derive, project, stack, summarise
-from goalmart.operators.lineage import drop_lineage
+from goalmart.operators.frames import aggregate_to_rows, union_all
+from goalmart.operators.lineage import own_columns
 from goalmart.quality.checks import key_counts, row_kinds
 
 
-def _null_cells(columns: Iterable[str]) -> str:
-    return "(" + (" + ".join(f"int({quoted(name)} IS NULL)" for name in columns) or "0") + ")"
+class _Counts(NamedTuple):
+    """What a part of a table adds to its tally. `kinds` counts its distinct rows and `nulls` its null cells."""
 
+    rows: Column
+    kinds: Column
+    fractions: Column
+    nulls: Column
 
-def _typed_kinds(text: DataFrame, source: Source, side: str) -> DataFrame:
-    """Each distinct typed row, with four counters whose names start with `side`."""
-    typed = derive(text, _fractions=fraction_count(text.columns, source), **conversions(text.columns, source))
-    counters = {
-        "rows": "count(*)",
-        "kinds": "1L",
-        "fractions": "sum(_fractions)",
-        "nulls": f"count(*) * {_null_cells(text.columns)}",
-    }
-    return summarise(typed, text.columns, **{f"{side}_{name}": counter for name, counter in counters.items()})
+    @classmethod
+    def stored_as(cls, side: str) -> Self:
+        return cls(*(F.col(f"{side}_{name}") for name in cls._fields))
 
+    def store_as(self, side: str) -> list[Column]:
+        return [count.alias(f"{side}_{name}") for name, count in self._asdict().items()]
 
-def _counters(side: str) -> list[str]:
-    return [f"{side}_{name}" for name in ("rows", "kinds", "fractions", "nulls")]
+    def summed(self) -> Self:
+        return self._make(map(F.sum, self))
 
+    def line(self, table: str, key: list[str], width: int) -> Column:
+        """Aggregate: the table's line of the tally."""
+        return record(
+            tabela=F.lit(table),
+            registros=total(self.rows),
+            duplicatas=total(self.rows - self.kinds),
+            null_key_rows=total(F.when(any_null(key), self.rows)),
+            fractions=total(self.fractions),
+            null_pct=F.try_divide(F.sum(self.nulls) * 100.0, F.sum(self.rows) * float(width)),
+        )
 
-def _totals(name: str, key: list[str], width: int, rows: str, kinds: str, fractions: str, nulls: str) -> str:
-    """Aggregate: one table's line of the tally."""
-    return record(
-        tabela=literal(name),
-        registros=total(rows),
-        duplicatas=total(f"{rows} - {kinds}"),
-        null_key_rows=total(f"if({any_null(key)}, {rows}, 0)"),
-        fractions=total(fractions),
-        null_pct=f"try_divide(100D * sum({nulls}), double(sum({rows})) * {width})",
-    )
+
+def _typed_kinds(bronze: DataFrame, source: Source, side: str) -> DataFrame:
+    """Each distinct typed row, with its counts stored under the name of its `side`."""
+    names = own_columns(bronze)
+    typed = bronze.withColumns({"_fractions": fraction_count(names, source), **conversions(names, source)})
+    counts = _Counts(F.count("*"), F.lit(1), F.sum("_fractions"), F.count("*") * null_count(names))
+    return typed.groupBy(*map(quoted, names)).agg(*counts.store_as(side))
 
 
 def _level_tally(results: DataFrame, targets: DataFrame, level: AreaLevel) -> DataFrame:
     """The lines of a level's results, its targets and their join, from one scan of each."""
-    attached = [name for name in targets.columns if name not in (*level.key, "rede")]
-    target_kinds = summarise(
-        _typed_kinds(targets, level.targets, "target"),
-        [*level.key, *attached],
-        **{name: f"sum({name})" for name in _counters("target")},
-        attached_kinds="1L",
-        attached_nulls=f"sum(target_rows) * {_null_cells(attached)}",
+    result, target = _Counts.stored_as("result"), _Counts.stored_as("target")
+    attached = [name for name in own_columns(targets) if name not in (*level.key, "rede")]
+    result_kinds = _typed_kinds(results, level.results, "result").select(*level.key, *result)
+    # Target rows that differ only in `rede` are of one kind once they are attached.
+    attached_kinds = (
+        _typed_kinds(targets, level.targets, "target")
+        .groupBy(*level.key, *map(quoted, attached))
+        .agg(*target.summed().store_as("target"))
+        .select(*level.key, *target, (target.rows * null_count(attached)).alias("attached_nulls"))
+    )
+    per_key = (
+        union_all([result_kinds, attached_kinds])
+        .groupBy(level.key)
+        .agg(
+            *result.summed().store_as("result"),
+            *target.summed().store_as("target"),
+            F.count("attached_nulls").alias("attached_kinds"),
+            F.sum("attached_nulls").alias("attached_nulls"),
+        )
     )
-    result_kinds = project(_typed_kinds(results, level.results, "result"), *level.key, *_counters("result"))
-    sides = stack([result_kinds, target_kinds.drop(*attached)])
-    per_key = summarise(sides, level.key, **{name: total(name) for name in sides.columns if name not in level.key})
 
-    matched = f"target_rows > 0 AND NOT {any_null(level.key)}"
-    partners = f"if({matched}, target_rows, 1)"
+    # A result without a target is joined to one row of nulls.
+    matched = target.rows.isNotNull() & ~any_null(level.key)
+    partners = F.when(matched, target.rows).otherwise(1)
+    joined = _Counts(
+        rows=result.rows * partners,
+        kinds=result.kinds * F.when(matched, F.col("attached_kinds")).otherwise(1),
+        fractions=F.lit(0),
+        nulls=result.nulls * partners + result.rows * F.when(matched, F.col("attached_nulls")).otherwise(len(attached)),
+    )
     lines = [
-        _totals(level.results.name, level.key, len(results.columns), *_counters("result")),
-        _totals(level.targets.name, level.key, len(targets.columns), *_counters("target")),
-        _totals(
-            level.consolidated,
-            level.key,
-            len(results.columns) + len(attached),
-            rows=f"result_rows * {partners}",
-            kinds=f"result_kinds * if({matched}, attached_kinds, 1)",
-            fractions="0",
-            nulls=f"result_nulls * {partners} + result_rows * if({matched}, attached_nulls, {len(attached)})",
-        ),
+        result.line(level.results.name, level.key, len(own_columns(results))),
+        target.line(level.targets.name, level.key, len(own_columns(targets))),
+        joined.line(level.consolidated, level.key, len(own_columns(results)) + len(attached)),
     ]
-    return summarise(per_key, lines=f"array({', '.join(lines)})").selectExpr("inline(lines)")
+    return aggregate_to_rows(per_key, lines)
 
 
 def candidate_tally(bronze: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, surplus copies, keyless rows, fractional codes and nulls of the seven tables, if no row were dropped."""
-    text = {name: drop_lineage(rows) for name, rows in bronze.items()}
-    national = text[NATIONAL_TARGETS.name]
-    national_line = _totals(NATIONAL_TARGETS.name, NATIONAL_TARGETS.key, len(national.columns), *_counters("target"))
-    return stack(
-        [
-            *(_level_tally(text[level.results.name], text[level.targets.name], level) for level in AREA_LEVELS),
-            summarise(_typed_kinds(national, NATIONAL_TARGETS, "target"), line=national_line).select("line.*"),
-        ]
-    )
+    national = bronze[NATIONAL_TARGETS.name]
+    line = _Counts.stored_as("target").line(NATIONAL_TARGETS.name, NATIONAL_TARGETS.key, len(own_columns(national)))
+    levels = (_level_tally(bronze[level.results.name], bronze[level.targets.name], level) for level in AREA_LEVELS)
+    return union_all([*levels, aggregate_to_rows(_typed_kinds(national, NATIONAL_TARGETS, "target"), [line])])
 
 
 def gate_report(bronze: Mapping[str, DataFrame]) -> DataFrame:
     """Whether each table is free of copies, keyless rows and fractional codes. Rows may share a key."""
-    return derive(candidate_tally(bronze).drop("null_pct"), passed="duplicatas + null_key_rows + fractions = 0")
+    faults = F.col("duplicatas") + F.col("null_key_rows") + F.col("fractions")
+    return candidate_tally(bronze).drop("null_pct").withColumn("passed", faults == 0)
 
 
 def candidate_grades(bronze: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's copies and share of null cells. Only copies lower the grade: some nulls are expected."""
-    tally = candidate_tally(bronze)
-    return project(tally, "tabela", "registros", "duplicatas", "null_pct", status="if(duplicatas = 0, 'OK', 'WARN')")
+    grade = F.when(F.col("duplicatas") == 0, "OK").otherwise("WARN")
+    return candidate_tally(bronze).select("tabela", "registros", "duplicatas", "null_pct", grade.alias("status"))
 
 
 def require_clean(rows: DataFrame, source: Source) -> None:
     """Raise `QualityGateError` if a typed table holds a repeated row or an incomplete key."""
+    cells, is_keyless = [column(name) for name in rows.columns], any_null(source.key).alias("_is_keyless")
 
-    def faults(kinds: DataFrame) -> Row:
-        return summarise(kinds, copies=total("_copies - 1"), keyless=total("if(_keyless, _copies, 0)")).first()
+    def faults(*identity: Column) -> Row:
+        copies = F.col("_copies")
+        return (
+            row_kinds(rows.select(is_keyless, *identity))
+            .agg(total(copies - 1).alias("copies"), total(F.when(F.col("_is_keyless"), copies)).alias("keyless"))
+            .first()
+        )
 
-    columns = column_list(rows.columns)
-    marked = derive(rows, _keyless=any_null(source.key))
     # Rows with different hashes differ, so a clean table passes on a shuffle of hashes alone.
-    hashes = project(marked, "_keyless", _long_hash=f"xxhash64({columns})", _short_hash=f"hash({columns})")
-    if not any(faults(row_kinds(hashes))):
-        return
-    found = faults(row_kinds(marked))
-    if any(found):
-        raise QualityGateError(f"{source.name} has {found.copies} repeated rows and {found.keyless} without a key")
+    if any(faults(F.xxhash64(*cells).alias("_long_hash"), F.hash(*cells).alias("_short_hash"))):
+        found = faults(*cells)
+        if any(found):
+            raise QualityGateError(f"{source.name} has {found.copies} repeated rows and {found.keyless} without a key")
 
 
 def repeated_join_keys(results: DataFrame, targets: DataFrame, level: AreaLevel) -> DataFrame:
     """The entities, years and networks that the joined table holds more than once, and which side is the cause."""
-    per_network = key_counts(results, [*level.key, "rede"]).withColumnRenamed("registros", "result_rows")
-    counts = project(
-        per_network.join(key_counts(targets, level.key), level.key, "left"),
-        entity=level.entity,
-        ano="ano",
-        rede="rede",
-        result_rows="result_rows",
-        target_rows="coalesce(registros, 0L)",
-        joined_rows="result_rows * coalesce(registros, 1L)",
+    return (
+        key_counts(results, [*level.key, "rede"], "result_rows")
+        .join(key_counts(targets, level.key, "target_rows"), level.key, "left")
+        .withColumnRenamed(level.entity, "entity")
+        .withColumn("joined_rows", F.col("result_rows") * F.ifnull("target_rows", F.lit(1)))
+        .fillna({"target_rows": 0})
+        .where("joined_rows > 1")
     )
-    return counts.where("joined_rows > 1")
 
 
 def match_rates(results: DataFrame, targets: DataFrame, level: AreaLevel) -> DataFrame:
     """How many joined rows found a target row, and a final target in it, per year and (null year) overall."""
-    stated = summarise(targets, level.key, partners="count(*)", with_goal=f"count({TARGET_COLUMNS[GOAL_YEAR]})")
-    per_key = key_counts(results, level.key).join(stated, level.key, "left")
-    rates = summarise(
-        derive(per_key, ano="explode(array(ano, NULL))"),
-        ["ano"],
-        registros="sum(registros * coalesce(partners, 1))",
-        matched=total("registros * partners"),
-        with_target=total("registros * with_goal"),
+    result_rows, partners = F.col("result_rows"), F.col("partners")
+    stated = targets.groupBy(level.key).agg(
+        F.count("*").alias("partners"), F.count(TARGET_COLUMNS[GOAL_YEAR]).alias("with_goal")
+    )
+    return (
+        key_counts(results, level.key, "result_rows")
+        .join(stated, level.key, "left")
+        .rollup("ano")
+        .agg(
+            F.sum(result_rows * F.ifnull(partners, F.lit(1))).alias("registros"),
+            total(result_rows * partners).alias("matched"),
+            total(result_rows * F.col("with_goal")).alias("with_target"),
+        )
+        .withColumn("match_rate", F.col("with_target") / F.col("registros"))
     )
-    return derive(rates, match_rate="with_target / registros")

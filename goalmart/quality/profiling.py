@@ -1,166 +1,176 @@
 """Descriptions of what tables hold. Every figure is exact, and each table is scanned once."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from goalmart.functions.exact import count_percent
+from goalmart.functions.columns import column, first_match, one_row_each, record, total
+from goalmart.functions.decimals import percent
 from goalmart.functions.parsing import number, plain_integer
-from goalmart.functions.sql import first_match, literal, one_row_each, quoted, record, total
 from goalmart.literacy import Source
 from goalmart.operators import quantiles
 from goalmart.operators.cleaning import conversions
-from goalmart.operators.frames import constant_rows, derive, project, stack, stack_labelled, summarise
+from goalmart.operators.frames import small_frame, union_all
 from goalmart.operators.joins import key_presence
 from goalmart.quality.checks import null_counts
 
+_COLUMN_LIST = "place int, fonte string, coluna string, column_no bigint, data_type string, colunas bigint"
 
-def _cells(rows: DataFrame, values: Mapping[str, str], *kept: str) -> DataFrame:
-    """One row per input row and entry of `values`, named in `coluna` and evaluated in `valor`."""
-    cells = (record(coluna=literal(name), valor=value) for name, value in values.items())
-    return rows.selectExpr(*map(quoted, kept), one_row_each(cells))
 
+def _numbered_cells(
+    tables: Mapping[str, DataFrame], value_of: Callable[[StructField], Column]
+) -> tuple[DataFrame, DataFrame]:
+    """A list of all the tables' columns, and one row of `valor` per cell. A short `place` links the two."""
+    listed, cells = [], []
+    for name, rows in tables.items():
+        exploded = rows.select(F.posexplode(F.array(*map(value_of, rows.schema))).alias("place", "valor"))
+        cells.append(exploded.withColumn("place", F.col("place") + len(listed)))
+        for column_no, (coluna, data_type) in enumerate(rows.dtypes, 1):
+            listed.append((len(listed), name, coluna, column_no, data_type, len(rows.columns)))
+    return small_frame(cells[0].sparkSession, listed, _COLUMN_LIST), union_all(cells)
 
-def _comparable_text(column: StructField) -> str:
+
+def _comparable_text(stored: StructField) -> Column:
+    value = column(stored.name)
     # Adding zero turns -0.0 into 0.0, which is the same value with another text.
-    is_float = isinstance(column.dataType, DoubleType | FloatType)
-    return f"string({quoted(column.name)}{' + 0' if is_float else ''})"
-
-
-def table_profile(rows: DataFrame) -> DataFrame:
-    """One row per column: its place and type, its distinct values and the length of its longest text."""
-    cells = rows.selectExpr(f"posexplode(array({', '.join(map(_comparable_text, rows.schema))})) AS (place, valor)")
-    lines = (
-        record(
-            coluna=literal(column.name),
-            column_no=literal(place + 1),
-            data_type=literal(column.dataType.simpleString()),
-            registros=total("if(place = 0, copies, 0)"),
-            colunas=literal(len(rows.columns)),
-            distinct_values=f"count_if(place = {place} AND valor IS NOT NULL)",
-            longest=f"bigint(max(if(place = {place} AND {column.dataType == StringType()}, length(valor), NULL)))",
+    return (value + 0 if isinstance(stored.dataType, DoubleType | FloatType) else value).cast("string")
+
+
+def table_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table and column: its place and type, its distinct values and the length of its longest text."""
+    listed, cells = _numbered_cells(tables, _comparable_text)
+    measured = (
+        cells.groupBy("place", "valor")
+        .count()
+        .groupBy("place")
+        .agg(F.sum("count").alias("rows"), F.count("valor").alias("values"), F.max(F.length("valor")).alias("longest"))
+    )
+    return (
+        union_all([listed, measured])
+        .groupBy("place")
+        .agg(
+            *(F.max(name).alias(name) for name in ("fonte", "coluna", "column_no", "data_type")),
+            total("rows").alias("registros"),
+            F.max("colunas").alias("colunas"),
+            total("values").alias("distinct_values"),
+            F.when(F.max("data_type") == "string", F.max("longest")).cast("bigint").alias("longest"),
         )
-        for place, column in enumerate(rows.schema)
+        .drop("place")
     )
-    values = summarise(cells, ["place", "valor"], copies="count(*)")
-    return summarise(values, lines=f"array({', '.join(lines)})").selectExpr("inline(lines)")
+
+
+def numeric_summary(tables: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of numeric columns of several tables."""
+    measures = {name: rows.select(*map(column, columns)) for name, rows in tables.items()}
+    listed, cells = _numbered_cells(measures, lambda stored: column(stored.name).cast("double"))
+    statistics = {
+        "n": F.max("n"),
+        "mean": quantiles.mean(),
+        "std": quantiles.sample_deviation(),
+        "minimum": F.min("value"),
+        "q1": quantiles.quantile(0.25),
+        "median": quantiles.quantile(0.5),
+        "q3": quantiles.quantile(0.75),
+        "maximum": F.max("value"),
+    }
+    ranks = quantiles.value_ranks(cells.where("valor IS NOT NULL"), ["place"], "valor")
+    summary = ranks.groupBy("place").agg(*(statistic.alias(name) for name, statistic in statistics.items()))
+    return listed.join(summary, "place", "left").select("fonte", "coluna", *statistics).fillna({"n": 0})
 
 
 def yearly_nulls(typed: DataFrame) -> DataFrame:
     """The columns that have nulls in each year, beside their share of nulls over all years."""
-    over_years = "OVER (PARTITION BY coluna)"
-    shares = derive(
-        null_counts(typed, ["ano"]),
-        pct=count_percent("nulos", "registros"),
-        table_pct=count_percent(f"sum(nulos) {over_years}", f"sum(registros) {over_years}"),
-    )
-    return shares.where("nulos > 0")
+    nulls, size, all_years = F.col("nulos"), F.col("registros"), Window.partitionBy("coluna")
+    overall = percent(F.sum(nulls).over(all_years), F.sum(size).over(all_years))
+    return null_counts(typed, ["ano"]).withColumns({"pct": percent(nulls, size), "table_pct": overall}).where(nulls > 0)
 
 
-def column_values(rows: DataFrame, columns: Sequence[str], entity: str) -> DataFrame:
-    """The non-empty values of those of the columns that exist, with the rows and entities behind each."""
-    cells = _cells(rows, {name: f"string({quoted(name)})" for name in columns if name in rows.columns}, entity)
-    return summarise(
-        cells.where("valor <> ''"), ["coluna", "valor"], registros="count(*)", entities=f"count(DISTINCT {entity})"
-    )
+def _text_cells(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
+    """One row per cell of the columns, named in `coluna` and given as text in `valor`."""
+    cells = (record(coluna=F.lit(name), valor=column(name).cast("string")) for name in columns)
+    return rows.select(*kept, one_row_each(cells))
 
 
-def numeric_summary(tables: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of numeric columns of several tables."""
-    group = ["fonte", "coluna"]
-    cells = {name: _cells(rows, {column: quoted(column) for column in columns}) for name, rows in tables.items()}
-    values = stack_labelled("fonte", cells)
-    summary = summarise(
-        quantiles.value_ranks(values.where("valor IS NOT NULL"), group, "valor"),
-        group,
-        n="max(n)",
-        mean=quantiles.mean(),
-        std=quantiles.sample_deviation(),
-        minimum="min(value)",
-        q1=quantiles.quantile(0.25),
-        median=quantiles.quantile(0.5),
-        q3=quantiles.quantile(0.75),
-        maximum="max(value)",
+def column_values(rows: DataFrame, columns: Sequence[str], entity: str) -> DataFrame:
+    """The non-empty values of those of the columns that exist, with the rows and entities behind each."""
+    return (
+        _text_cells(rows, [name for name in columns if name in rows.columns], entity)
+        .where("valor <> ''")
+        .groupBy("coluna", "valor")
+        .agg(F.count("*").alias("registros"), F.count_distinct(entity).alias("entities"))
     )
-    wanted = [(name, column) for name in tables for column in columns]
-    listed = constant_rows(values.sparkSession, wanted, fonte="string", coluna="string")
-    return derive(listed.join(summary, group, "left"), n="coalesce(n, 0L)")
 
 
 def inferred_types(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The narrowest type that holds every `valor` of each `coluna`, and the greatest value if it is numeric."""
-    counts = summarise(
-        derive(cells, _number=number("valor")),
-        [*by, "coluna"],
-        filled="count(valor)",
-        integers=f"count({plain_integer('valor')})",
-        numbers="count(_number)",
-        greatest="max(_number)",
-    )
-    kinds = {"empty": "filled = 0", "bigint": "integers = filled", "double": "numbers = filled"}
-    return project(
-        counts,
-        *by,
-        "coluna",
-        "filled",
-        inferred_type=first_match(kinds, otherwise="string"),
-        maximum="if(numbers = filled, greatest, NULL)",
+    filled, value = F.count("valor"), number(F.col("valor"))
+    is_integer, is_numeric = F.count(plain_integer(F.col("valor"))) == filled, F.count(value) == filled
+    kinds = {"empty": filled == 0, "bigint": is_integer, "double": is_numeric}
+    return cells.groupBy(*by, "coluna").agg(
+        filled.alias("filled"),
+        first_match(kinds, otherwise="string").alias("inferred_type"),
+        F.when(is_numeric, F.max(value)).alias("maximum"),
     )
 
 
 def with_inferred_types(text: DataFrame) -> DataFrame:
     """An all-text table with each column converted that holds only numbers, for exploring a new source."""
     readers = {"bigint": plain_integer, "double": number}
-    found = inferred_types(_cells(text, {name: quoted(name) for name in text.columns})).collect()
-    numeric = {column.coluna: readers[column.inferred_type] for column in found if column.inferred_type in readers}
-    return derive(text, **{name: read(quoted(name)) for name, read in numeric.items()})
+    types = dict(inferred_types(_text_cells(text, text.columns)).select("coluna", "inferred_type").collect())
+    return text.withColumns({name: readers[kind](column(name)) for name, kind in types.items() if kind in readers})
 
 
 def typing_losses(bronze: DataFrame, source: Source) -> DataFrame:
-    """Per converted column: the filled cells, those that typing turns into null, and the commonest such text."""
+    """Per converted column: the filled cells, those that typing turns into null, and the commonest such text.
+
+    Rows are first grouped by all the texts they lose. Most lose none, so few groups remain to be unpivoted.
+    """
     readers = conversions(bronze.columns, source)
-    # A cell that parses stands as null from here on, so that all such cells of a column count as one group.
-    losses = derive(bronze, **{f"_lost_{name}": f"nvl2({typed}, NULL, {quoted(name)})" for name, typed in readers.items()})
-    outcomes = (
-        record(coluna=literal(name), is_filled=f"{quoted(name)} IS NOT NULL", lost_text=quoted(f"_lost_{name}"))
-        for name in readers
+    lost_texts = F.array(*(F.when(F.isnull(typed), column(name)) for name, typed in readers.items()))
+    filled = F.array(*(F.count(column(name)) for name in readers))
+    found = (
+        bronze.groupBy(lost_texts.alias("lost_text"))
+        .agg(F.lit(list(readers)).alias("coluna"), filled.alias("cells"))
+        .select(F.inline(F.arrays_zip("coluna", "lost_text", "cells")))
     )
-    filled = losses.selectExpr(one_row_each(outcomes)).where("is_filled")
-    counts = summarise(filled, ["coluna", "lost_text"], cells="count(*)")
-    unfilled = constant_rows(bronze.sparkSession, [(name, 0) for name in readers], coluna="string", cells="bigint")
-    lost_cells = "if(lost_text IS NULL, 0, cells)"
-    return summarise(
-        stack([counts, unfilled]),
-        ["coluna"],
-        filled="sum(cells)",
-        parsed=f"sum(cells - {lost_cells})",
-        lost=f"sum({lost_cells})",
-        commonest_lost=f"min_by(lost_text, struct(-{lost_cells}, lost_text))",
-        commonest_count=f"max({lost_cells})",
+    listed = small_frame(bronze.sparkSession, [(name, 0) for name in readers], "coluna string, cells bigint")
+    counts = union_all([found, listed]).groupBy("coluna", "lost_text").agg(F.sum("cells").alias("cells"))
+    cells = F.col("cells")
+    lost = F.when(F.isnotnull("lost_text"), cells).otherwise(0)
+    return counts.groupBy("coluna").agg(
+        F.sum(cells).alias("filled"),
+        F.sum(cells - lost).alias("parsed"),
+        F.sum(lost).alias("lost"),
+        F.min_by("lost_text", F.struct(-lost, "lost_text")).alias("commonest_lost"),
+        F.max(lost).alias("commonest_count"),
     )
 
 
 def overlap_counts(results: DataFrame, targets: DataFrame, entity: str) -> DataFrame:
     """One row: how many entities have results, targets, both or only one of the two."""
-    return summarise(
-        key_presence(results, entity, targets, entity),
-        in_results="count_if(left_rows > 0)",
-        in_targets="count_if(right_rows > 0)",
-        in_both="count_if(left_rows > 0 AND right_rows > 0)",
-        results_only="count_if(right_rows = 0)",
-        targets_only="count_if(left_rows = 0)",
+    has_results, has_targets = F.col("left_rows") > 0, F.col("right_rows") > 0
+    return key_presence(results, entity, targets, entity).agg(
+        F.count_if(has_results).alias("in_results"),
+        F.count_if(has_targets).alias("in_targets"),
+        F.count_if(has_results & has_targets).alias("in_both"),
+        F.count_if(~has_targets).alias("results_only"),
+        F.count_if(~has_results).alias("targets_only"),
     )
 
 
 def entity_coverage(results: DataFrame, targets: DataFrame, register: DataFrame, entity: str) -> DataFrame:
     """Every entity with results or targets: the side it is on, its rows there and whether it is registered."""
-    known = project(register, key=entity, _registered="TRUE")
-    return project(
-        key_presence(results, entity, targets, entity).join(known, "key", "left"),
-        **{entity: "key"},
-        side=first_match({"results_only": "right_rows = 0", "targets_only": "left_rows = 0"}, otherwise="both"),
-        result_rows="left_rows",
-        target_rows="right_rows",
-        registered="_registered IS NOT NULL",
+    one_sided = {"results_only": F.col("right_rows") == 0, "targets_only": F.col("left_rows") == 0}
+    return (
+        key_presence(results, entity, targets, entity)
+        .join(register.select(entity), F.col("key") == F.col(entity), "left")
+        .select(
+            F.col("key").alias(entity),
+            first_match(one_sided, otherwise="both").alias("side"),
+            F.col("left_rows").alias("result_rows"),
+            F.col("right_rows").alias("target_rows"),
+            F.isnotnull(entity).alias("registered"),
+        )
     )

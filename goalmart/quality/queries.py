@@ -8,10 +8,12 @@ from goalmart.literacy import (
     CODES,
     MUNICIPAL_RESULTS,
     MUNICIPAL_TARGETS,
+    MUNICIPALITIES,
     RESULT_MEASURES,
     SOURCES,
 )
-from goalmart.operators.frames import stack, stack_labelled
+from goalmart.operators.frames import union_all, union_labelled
+from goalmart.operators.joins import find_hot_keys
 from goalmart.plans.silver import publish_clean
 from goalmart.quality import checks, gates, profiling, rules, suite
 from goalmart.session import side_by_side
@@ -30,51 +32,50 @@ def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated rows in the sources and the event table."""
     tables = Dataset(spark, data_dir).sources(EVENT_TABLE)
-    return stack_labelled("fonte", {name: checks.duplicate_report(rows) for name, rows in tables.items()})
+    return union_labelled("fonte", {name: checks.duplicate_report(rows) for name, rows in tables.items()})
 
 
 def check_nulls(spark: SparkSession, data_dir: str, limit_pct: float = checks.NULL_LIMIT_PCT) -> DataFrame:
     """Source columns with too many nulls."""
     tables = Dataset(spark, data_dir).sources()
-    return stack_labelled("fonte", {name: checks.null_report(rows, limit_pct) for name, rows in tables.items()})
+    return union_labelled("fonte", {name: checks.null_report(rows, limit_pct) for name, rows in tables.items()})
 
 
 def check_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative numbers, and percentages above 100, in the sources."""
     tables = Dataset(spark, data_dir).sources()
-    return stack_labelled("fonte", {name: checks.consistency_report(rows) for name, rows in tables.items()})
+    return union_labelled("fonte", {name: checks.consistency_report(rows) for name, rows in tables.items()})
 
 
 def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities with results but no targets, and events from municipalities without results."""
     tables = Dataset(spark, data_dir).sources(EVENT_TABLE)
     links = (*suite.RESULTS_HAVE_TARGETS, EVENTS_NAME_MUNICIPALITIES)
-    return stack(checks.relationship_report(spark, tables, link) for link in links)
+    return union_all(checks.relationship_report(spark, tables, link) for link in links)
 
 
 def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that repeat in the joined Silver tables, and whether results or targets cause it."""
     data = Dataset(spark, data_dir)
     repeated = {
-        level.consolidated: gates.repeated_join_keys(data.clean(level.results), data.clean(level.targets), level)
+        level.consolidated: gates.repeated_join_keys(*data.results_and_targets(level), level)
         for level in AREA_LEVELS
     }
-    return stack_labelled("tabela", repeated)
+    return union_labelled("tabela", repeated)
 
 
 def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the years, rates and row counts of the sources lie within their bounds."""
-    data = Dataset(spark, data_dir)
+    typed = Dataset(spark, data_dir).typed()
     reports = {
-        source.name: checks.range_report(data.typed(source), rules.BOUNDS, source.minimum_rows) for source in SOURCES
+        source.name: checks.range_report(typed[source.name], rules.BOUNDS, source.minimum_rows) for source in SOURCES
     }
-    return stack_labelled("fonte", reports)
+    return union_labelled("fonte", reports)
 
 
 def check_value_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes outside their allowed sets, and required values that never occur."""
-    data = Dataset(spark, data_dir)
-    return rules.code_violations(spark, {source.name: data.typed(source) for source in SOURCES if source.entity})
+    return rules.code_violations(spark, Dataset(spark, data_dir).typed(source for source in SOURCES if source.entity))
 
 
 def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,17 +83,17 @@ def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
     raw = {Table("raw", name): rows for name, rows in data.sources(EVENT_TABLE).items()}
     publish_clean(lake, data.sources())
-    silver = dict(zip(SILVER.values(), side_by_side(spark, lake.read, SILVER.values()), strict=True))
-    return rules.schema_report(spark, raw | silver)
+    return rules.schema_report(spark, raw | side_by_side(spark, lake.read, SILVER.values()))
 
 
 def check_derived_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipal rows in which a stored figure disagrees with the figures it is derived from."""
     data = Dataset(spark, data_dir)
-    results, targets = data.clean(MUNICIPAL_RESULTS), data.clean(MUNICIPAL_TARGETS)
-    return stack_labelled(
+    results, targets = data.results_and_targets(MUNICIPALITIES)
+    hot = find_hot_keys(data.keyed(MUNICIPAL_TARGETS), MUNICIPALITIES.key)
+    return union_labelled(
         "check_name",
-        {"base_rate": rules.wrong_base_rates(results, targets), "top_level": rules.wrong_top_levels(results)},
+        {"base_rate": rules.wrong_base_rates(results, targets, hot), "top_level": rules.wrong_top_levels(results)},
     )
 
 
@@ -109,41 +110,36 @@ def table_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many joined result rows received a target, per year and overall."""
     data = Dataset(spark, data_dir)
-    rates = {
-        level.consolidated: gates.match_rates(data.clean(level.results), data.clean(level.targets), level)
-        for level in AREA_LEVELS
-    }
-    return stack_labelled("tabela", rates)
+    rates = {level.consolidated: gates.match_rates(*data.results_and_targets(level), level) for level in AREA_LEVELS}
+    return union_labelled("tabela", rates)
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of each raw table: rows, columns, types and numbers of distinct values."""
-    tables = Dataset(spark, data_dir).sources(EVENT_TABLE)
-    return stack_labelled("fonte", {name: profiling.table_profile(rows) for name, rows in tables.items()})
+    return profiling.table_profiles(Dataset(spark, data_dir).sources(EVENT_TABLE))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values after typing, per source and year, so that expected gaps stand apart from new ones."""
-    data = Dataset(spark, data_dir)
-    return stack_labelled("fonte", {source.name: profiling.yearly_nulls(data.typed(source)) for source in SOURCES})
+    typed = Dataset(spark, data_dir).typed()
+    return union_labelled("fonte", {name: profiling.yearly_nulls(rows) for name, rows in typed.items()})
 
 
 def column_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values found in the sources' code columns, exactly as written."""
-    data = Dataset(spark, data_dir)
+    tables = Dataset(spark, data_dir).sources()
     columns = (*CODES, "sigla_uf", "nivel_alfabetizacao")
     values = {
-        source.name: profiling.column_values(data.table(source.name), columns, source.entity)
+        source.name: profiling.column_values(tables[source.name], columns, source.entity)
         for source in SOURCES
         if source.entity
     }
-    return stack_labelled("fonte", values)
+    return union_labelled("fonte", values)
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread and exact quartiles of every measure of the result tables."""
-    data = Dataset(spark, data_dir)
-    results = {level.results.name: data.typed(level.results) for level in AREA_LEVELS}
+    results = Dataset(spark, data_dir).typed(level.results for level in AREA_LEVELS)
     return profiling.numeric_summary(results, RESULT_MEASURES)
 
 
@@ -155,7 +151,7 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that Silver typing turns into null, per column, with the commonest offender."""
     tables = Dataset(spark, data_dir).sources()
-    return stack_labelled(
+    return union_labelled(
         "fonte", {source.name: profiling.typing_losses(tables[source.name], source) for source in SOURCES}
     )
 
@@ -167,7 +163,7 @@ def key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         level.name: profiling.overlap_counts(tables[level.results.name], tables[level.targets.name], level.entity)
         for level in AREA_LEVELS
     }
-    return stack_labelled("area_level", counts)
+    return union_labelled("area_level", counts)
 
 
 def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

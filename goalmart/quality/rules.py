@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from goalmart.catalog import BRONZE, EVENTS, NATIONAL_PANEL, STATE_EVOLUTION, STATE_RANKING, TARGET_VS_ACTUAL
-from goalmart.functions.exact import Exact
+from goalmart.functions.columns import one_row_each, record, sum_of
+from goalmart.functions.decimals import difference, round_half_even, without_noise
 from goalmart.functions.scoring import CLASSES, is_percentage
-from goalmart.functions.sql import is_in, literal, one_row_each, record
 from goalmart.literacy import (
     BASE_YEAR,
     FIRST_YEAR,
@@ -15,6 +16,7 @@ from goalmart.literacy import (
     LEVEL_SHARES,
     MUNICIPAL_RESULTS,
     MUNICIPAL_TARGETS,
+    MUNICIPALITIES,
     RATE,
     REPORT_YEAR,
     SOURCES,
@@ -24,9 +26,11 @@ from goalmart.literacy import (
     TARGET_YEARS,
     TARGETED_NETWORK,
 )
-from goalmart.operators.frames import constant_rows, derive, keep_where, project, stack, stack_labelled
+from goalmart.operators.frames import filter_after, small_frame, union_all, union_labelled
+from goalmart.operators.joins import NO_HOT_KEYS, HotKeys, balanced_join
 from goalmart.operators.lineage import LINEAGE_COLUMNS
-from goalmart.operators.yearly import MUNICIPAL_YEAR, YEARLY_RATE, reported_rates
+from goalmart.operators.reshape import in_networks
+from goalmart.operators.yearly import reported_rates
 from goalmart.quality import checks
 from goalmart.sources.lake import Lake, Table
 
@@ -56,22 +60,23 @@ def schema_report(
         for table, rows in stored.items()
         for name, rule in rules.items()
     ]
-    return constant_rows(spark, results, camada="string", tabela="string", check_name="string", passed="boolean")
+    return small_frame(spark, results, "camada string, tabela string, check_name string, passed boolean")
 
 
 def stored_lineage(lake: Lake, events: DataFrame) -> DataFrame:
     """Whether each Bronze row names its CSV source, each event a file ending in its id, and both a version."""
+    file = F.col("_source_file")
     reports = {
-        source.name: checks.lineage_report(lake.read(BRONZE[source.name]), f"_source_file = {literal(source.csv_name)}")
+        source.name: checks.lineage_report(lake.read(BRONZE[source.name]), file == source.csv_name)
         for source in SOURCES
     }
-    reports[EVENTS.name] = checks.lineage_report(events, "endswith(_source_file, '_' || event_id || '.json')")
-    return stack_labelled("fonte", reports)
+    own_ending = F.concat(F.lit("_"), "event_id", F.lit(".json"))
+    return union_labelled("fonte", reports | {EVENTS.name: checks.lineage_report(events, file.endswith(own_ending))})
 
 
 def code_violations(spark: SparkSession, typed: Mapping[str, DataFrame]) -> DataFrame:
     """Unknown network and level codes, compared years without results, and states with targets but no result."""
-    years = constant_rows(spark, [(BASE_YEAR,), (REPORT_YEAR,)], ano="bigint")
+    years = small_frame(spark, [(BASE_YEAR,), (REPORT_YEAR,)], "ano bigint")
     findings = {
         source.name: [
             checks.unexpected_values(typed[source.name], "rede", NETWORK_CODES),
@@ -85,68 +90,70 @@ def code_violations(spark: SparkSession, typed: Mapping[str, DataFrame]) -> Data
     findings[MUNICIPAL_TARGETS.name] = [
         checks.unexpected_values(typed[MUNICIPAL_TARGETS.name], "nivel_alfabetizacao", LITERACY_LEVELS)
     ]
-    return stack_labelled("fonte", {name: stack(reports) for name, reports in findings.items()})
+    return union_labelled("fonte", {name: union_all(reports) for name, reports in findings.items()})
 
 
-def derived_mismatches(rows: DataFrame, stored: str, expected: Exact, tolerance: float = 0) -> DataFrame:
-    """Rows whose stored figure is further than `tolerance` from what it is derived from, at two decimals."""
-    given, due, allowed = Exact.of(stored), Exact.column("_due"), Exact.of(tolerance)
-    is_wrong = f"{allowed.below(given - due)} OR {allowed.below(due - given)}"
-    wrong = keep_where(derive(rows, _due=expected.rounded(2)), is_wrong)
-    return project(wrong, *MUNICIPAL_YEAR, stored_value=stored, expected_value=due.value)
+def derived_mismatches(rows: DataFrame, stored: str, formula: Column, tolerance: float = 0) -> DataFrame:
+    """Rows whose stored figure is further than `tolerance` from its formula, taken to two decimals."""
+    # Plain doubles clear most rows cheaply. The margin covers the rounding of the formula.
+    suspects = filter_after(rows, F.abs(F.col(stored) - formula) > tolerance - 0.01)
+    compared = suspects.select(
+        *MUNICIPALITIES.key, F.col(stored).alias("stored_value"), round_half_even(formula, 2).alias("expected_value")
+    )
+    return filter_after(compared, F.abs(difference(F.col("stored_value"), F.col("expected_value"))) > tolerance)
+
 
+def wrong_base_rates(results: DataFrame, targets: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
+    """Target rows whose base rate is not that year's result in the network the targets are set for.
 
-def wrong_base_rates(results: DataFrame, targets: DataFrame) -> DataFrame:
-    """Target rows whose base rate is not that year's result in the network the targets are set for."""
-    measured = reported_rates(results.where(f"rede = {TARGETED_NETWORK}"))
-    return derived_mismatches(targets.join(measured, list(MUNICIPAL_YEAR)), RATE, YEARLY_RATE)
+    `hot` are the municipalities and years that hold very many target rows.
+    """
+    measured = reported_rates(in_networks(results, [TARGETED_NETWORK]))
+    paired = balanced_join(targets.select(*MUNICIPALITIES.key, RATE), measured, MUNICIPALITIES.key, left_hot=hot)
+    return derived_mismatches(paired, RATE, F.col("rate"))
 
 
 def wrong_top_levels(results: DataFrame, tolerance: float = SHARE_TOLERANCE) -> DataFrame:
     """Results whose share of pupils at the top level is not what the other levels leave of 100."""
     *lower, top = LEVEL_SHARES
-    remainder = Exact.of(100)
-    for share in lower:
-        remainder -= Exact.of(share)
-    # Doubles clear most rows cheaply. The margin covers rounding the remainder to two decimals.
-    suspects = keep_where(results, f"abs({remainder.value} - {top}) > {tolerance} - 0.01")
-    return derived_mismatches(derive(suspects, _rest=remainder), top, Exact.column("_rest"), tolerance)
+    return derived_mismatches(results, top, 100 - sum_of(map(F.col, lower)), tolerance)
 
 
 def falling_targets(targets: DataFrame) -> DataFrame:
     """Each target that is lower than the nearest earlier one in its own row. Null targets are bridged."""
+    stated = {year: F.col(name) for year, name in TARGET_COLUMNS.items()}
+    stated_year = {year: F.when(target.isNotNull(), year).cast("bigint") for year, target in stated.items()}
 
-    def step(year: int) -> str:
-        earlier = [(before, TARGET_COLUMNS[before]) for before in reversed(TARGET_YEARS) if before < year]
+    def step(year: int) -> Column:
+        earlier = [before for before in reversed(TARGET_YEARS) if before < year]
         return record(
-            target_year=f"{year}L",
-            target=TARGET_COLUMNS[year],
-            previous_year=f"CASE {' '.join(f'WHEN {name} IS NOT NULL THEN {before}L' for before, name in earlier)} END",
-            previous_target=f"coalesce({', '.join(name for _, name in earlier)})",
+            target_year=stated_year[year],
+            target=stated[year],
+            previous_year=F.coalesce(*(stated_year[before] for before in earlier)),
+            previous_target=F.coalesce(*(stated[before] for before in earlier)),
         )
 
-    steps = targets.selectExpr(*MUNICIPAL_YEAR, one_row_each(map(step, TARGET_YEARS[1:])))
+    steps = targets.select(*MUNICIPALITIES.key, one_row_each(map(step, TARGET_YEARS[1:])))
     return steps.where("target < previous_target")
 
 
 def gold_acceptance(gold: Mapping[Table, DataFrame]) -> DataFrame:
     """Whether the state-level Gold tables keep the invariants that their readers rely on."""
-    change = f"taxa_{REPORT_YEAR} - taxa_{BASE_YEAR}"
-    comparable = {f"taxa_{BASE_YEAR}", f"taxa_{REPORT_YEAR}"} <= set(gold[STATE_EVOLUTION].columns)
+    old, new = (
+        F.col(name) if name in gold[STATE_EVOLUTION].columns else F.lit(None).cast("double")
+        for name in (f"taxa_{BASE_YEAR}", f"taxa_{REPORT_YEAR}")
+    )
+    change_error = without_noise(F.abs(F.col("variacao_absoluta") - (new - old)))
     invariants = {
         STATE_RANKING: {
-            "ranking_size": f"count(*) BETWEEN {RANKED_STATES[0]} AND {RANKED_STATES[1]}",
+            "ranking_size": F.count("*").between(*RANKED_STATES),
             "rank_sequence": checks.is_rank_sequence("posicao_ranking"),
         },
-        TARGET_VS_ACTUAL: {"classes": f"count_if({is_in('classificacao', CLASSES)}) = count(*)"},
-        STATE_EVOLUTION: {
-            "change_formula": checks.holds_where_known(
-                f"abs(variacao_absoluta - ({change})) < 0.01" if comparable else "TRUE"
-            )
-        },
+        TARGET_VS_ACTUAL: {"classes": F.count_if(F.col("classificacao").isin(*CLASSES)) == F.count("*")},
+        STATE_EVOLUTION: {"change_formula": checks.holds_where_known(change_error < 0.01)},
         NATIONAL_PANEL: {
-            "panel_years": f"any(ano = {BASE_YEAR}) AND any(ano = {REPORT_YEAR})",
-            "panel_range": checks.holds_where_known(is_percentage("taxa_media_nacional")),
+            "panel_years": F.bool_or(F.col("ano") == BASE_YEAR) & F.bool_or(F.col("ano") == REPORT_YEAR),
+            "panel_range": checks.holds_where_known(is_percentage(F.col("taxa_media_nacional"))),
         },
     }
-    return stack(checks.invariant_report(gold[table], **held) for table, held in invariants.items())
+    return union_all(checks.invariant_report(gold[table], **held) for table, held in invariants.items())

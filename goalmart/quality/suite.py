@@ -5,17 +5,18 @@ from collections import Counter
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from goalmart.catalog import BRONZE
 from goalmart.errors import QualityGateError
-from goalmart.functions.sql import is_in, literal, quoted, total
+from goalmart.functions.columns import quoted, total
 from goalmart.literacy import AREA_LEVELS
-from goalmart.operators.frames import constant_rows, project, stack, summarise
-from goalmart.operators.lineage import drop_lineage
+from goalmart.operators.frames import small_frame, snapshot, union_all
+from goalmart.operators.lineage import own_columns
 from goalmart.quality import checks
 from goalmart.session import side_by_side
 from goalmart.sources.lake import Lake
-from goalmart.status import ERROR, SKIPPED, STATUSES
+from goalmart.status import ERROR, SKIPPED, STATUSES, warn_if
 
 log = logging.getLogger(__name__)
 
@@ -23,24 +24,25 @@ RESULTS_HAVE_TARGETS = tuple(
     checks.Link(level.results.name, level.entity, level.targets.name, level.entity) for level in AREA_LEVELS
 )
 
-_REPORT = {"verificacao": "string", "fonte": "string", "findings": "bigint", "status": "string"}
-
 
 def _table_findings(rows: DataFrame, null_limit_pct: float) -> DataFrame:
     """Repeats, sparse columns and impossible values, all from one scan of the table."""
-    columns = drop_lineage(rows).columns
-    sparse = (
-        checks.exceeds_null_limit(total(f"if({quoted(name)} IS NULL, _copies, 0)"), total("_copies"), null_limit_pct)
-        for name in columns
+    names, copies = own_columns(rows), F.col("_copies")
+    nulls = F.array(*(F.sum(F.when(F.isnull(quoted(name)), copies)) for name in names))
+    tests = (test for by_column in checks.impossible_values(names).values() for test in by_column.values())
+    counts = checks.row_kinds(rows).agg(
+        total(copies).alias("rows"),
+        total(copies - 1).alias("duplicatas"),
+        nulls.alias("nulls"),
+        F.array(*map(F.bool_or, tests)).alias("impossible"),
     )
-    impossible = (f"any({condition}) IS TRUE" for condition in checks.impossible_values(columns).values())
-    counts = summarise(
-        checks.row_kinds(rows),
-        duplicatas=total("_copies - 1"),
-        nulos=" + ".join(f"bigint({found})" for found in sparse),
-        consistencia=" + ".join(f"bigint({found})" for found in impossible),
+    sparse = F.filter("nulls", lambda count: checks.exceeds_null_limit(count, F.col("rows"), null_limit_pct))
+    findings = counts.select(
+        "duplicatas",
+        F.size(sparse).alias("nulos"),
+        F.size(F.filter("impossible", lambda found: found)).alias("consistencia"),
     )
-    return counts.unpivot([], counts.columns, "verificacao", "findings")
+    return findings.unpivot([], None, "verificacao", "findings")
 
 
 def quality_report(
@@ -61,34 +63,36 @@ def quality_report(
         if orphans is None:
             unmeasured.append(("relacionamento", link.child, None, SKIPPED))
         else:
-            measured.append((link.child, summarise(orphans, verificacao="'relacionamento'", findings="count(*)")))
-    judged = (
-        project(found, "verificacao", fonte=literal(name), findings="findings", status=checks.warn_if_any("findings"))
-        for name, found in measured
-    )
-    return stack([*judged, constant_rows(spark, unmeasured, **_REPORT)])
+            found = orphans.agg(F.lit("relacionamento").alias("verificacao"), F.count("*").alias("findings"))
+            measured.append((link.child, found))
+    status = warn_if(F.col("findings") > 0).alias("status")
+    judged = (found.select("verificacao", F.lit(name).alias("fonte"), "findings", status) for name, found in measured)
+    columns = "verificacao string, fonte string, findings bigint, status string"
+    return union_all([*judged, small_frame(spark, unmeasured, columns)])
 
 
 def bronze_report(lake: Lake, null_limit_pct: float = checks.NULL_LIMIT_PCT) -> DataFrame:
     """The quality report of whichever Bronze tables the lake holds."""
-    stored = side_by_side(lake.spark, lake.find, BRONZE.values())
-    return quality_report(lake.spark, dict(zip(BRONZE, stored, strict=True)), null_limit_pct)
+    stored = side_by_side(lake.spark, lambda name: lake.find(BRONZE[name]), BRONZE)
+    return quality_report(lake.spark, stored, null_limit_pct)
 
 
 def verdict(report: DataFrame, fail_on: Collection[str] = (ERROR,)) -> DataFrame:
     """One row: the number of checks of each status, and whether they fail the run."""
-    totals = {status: f"count_if(status = '{status}')" for status in STATUSES}
-    return summarise(report, **totals, run_fails=f"count_if({is_in('status', fail_on)}) > 0")
+    status = F.col("status")
+    totals = (F.count_if(status == name).alias(name) for name in STATUSES)
+    return report.agg(*totals, (F.count_if(status.isin(list(fail_on))) > 0).alias("run_fails"))
 
 
 def run_quality(
     lake: Lake, fail_on: Collection[str] = (ERROR,), null_limit_pct: float = checks.NULL_LIMIT_PCT
 ) -> DataFrame:
     """Check Bronze and return the report. Raises `QualityGateError` if any status is in `fail_on`."""
-    results = bronze_report(lake, null_limit_pct).collect()
+    report = snapshot(bronze_report(lake, null_limit_pct))
+    results = report.collect()
     totals = Counter(result.status for result in results)
     log.info("quality checks: %s", ", ".join(f"{totals[status]} {status}" for status in STATUSES))
     failed = [f"{result.fonte} ({result.verificacao})" for result in results if result.status in fail_on]
     if failed:
         raise QualityGateError(f"quality checks failed: {', '.join(failed)}")
-    return constant_rows(lake.spark, results, **_REPORT)
+    return report

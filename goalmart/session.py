@@ -2,14 +2,10 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 # None of these changes a result: the jobs give the same rows in any session and time zone.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -29,11 +25,18 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def parallel_tasks(spark: SparkSession) -> int:
+    """The number of tasks among which the session shares a large step."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def side_by_side[Item, Result](
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
     """Run independent Spark actions together, so that small tables do not wait behind large ones.
 
-    Results keep the order of `items`. The first failure is raised once all the work has ended.
+    Returns each item's result, in the order of `items`. The first failure is raised once all the work has ended.
     """
     with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-    return [future.result() for future in futures]
+        futures = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
+    return {item: future.result() for item, future in futures.items()}

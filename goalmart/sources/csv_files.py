@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from goalmart.errors import JobError
+from goalmart.functions.columns import column
 from goalmart.functions.csv_text import split_fields
-from goalmart.functions.parsing import MISSING_MARKERS, without_marker
-from goalmart.functions.sql import column_list, quoted
-from goalmart.operators.frames import project
+from goalmart.functions.parsing import MISSING_MARKERS
+from goalmart.operators.cleaning import null_markers
 
 _DIALECT = {
     "header": True,
@@ -35,12 +36,10 @@ def read_csv(
         raise JobError(f"{path} has no header")
     schema = StructType([StructField(name, StringType()) for name in (*names, _UNEVEN)])
     rows = spark.read.options(**options).csv(path, schema, enforceSchema=False, columnNameOfCorruptRecord=_UNEVEN)
-    fields = split_fields(f"btrim({_UNEVEN}, '\\r\\n')")
-    fits = f"{_UNEVEN} IS NULL OR size({fields}) <= {len(names)}"
+    fits = F.isnull(_UNEVEN) | (F.size(split_fields(F.btrim(_UNEVEN, F.lit("\r\n")))) <= len(names))
     # Naming every cell in the message also keeps Spark from pruning columns, which would hide the surplus.
-    message = f"'a record has more fields than the header: ' || concat_ws(',', {column_list(names)})"
-    checked = rows.where(f"assert_true({fits}, {message}) IS NULL")
-    return project(checked, **{name: without_marker(quoted(name), markers) for name in names})
+    message = F.concat_ws(" ", F.lit("a record has more fields than the header:"), *map(column, names))
+    return null_markers(rows.where(F.assert_true(fits, message).isNull()).drop(_UNEVEN), names, markers)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

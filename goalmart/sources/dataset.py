@@ -4,13 +4,17 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goalmart.literacy import SOURCES, Source
-from goalmart.operators.cleaning import clean_rows, typed_rows
+from goalmart.literacy import EVENT_SCHEMA, REGISTER_SCHEMA, SOURCES, AreaLevel, Source
+from goalmart.operators.cleaning import clean_rows, keyed_rows, typed_rows
 from goalmart.session import side_by_side
 from goalmart.sources.inbox import PackedInbox, stream_parquet
 
 EVENT_TABLE = "streaming_eventos"
 
+_INVENTORY_SCHEMA = """
+    file_path string, listed_at timestamp, camada string, tabela string,
+    size_bytes bigint, modified_at timestamp, row_count bigint"""
+
 
 class Dataset:
     """The inputs of the named queries. The README lists the tables and their columns."""
@@ -24,39 +28,49 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
+        """A table with whatever columns its files have."""
         if name not in self._opened:
             self._opened[name] = self.spark.read.parquet(self.path(name))
         return self._opened[name]
 
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
-        names = list(names)
-        return dict(zip(names, side_by_side(self.spark, self.table, names), strict=True))
+        return side_by_side(self.spark, self.table, names)
 
     def sources(self, *others: str) -> dict[str, DataFrame]:
         """The five sources as stored, and any `others`, by name."""
         return self.tables([*(source.name for source in SOURCES), *others])
 
-    def typed(self, source: Source) -> DataFrame:
-        return typed_rows(self.table(source.name), source)
+    def typed(self, sources: Iterable[Source] = SOURCES) -> dict[str, DataFrame]:
+        """The typed rows of each source, by name."""
+        by_name = {source.name: source for source in sources}
+        return {name: typed_rows(rows, by_name[name]) for name, rows in self.tables(by_name).items()}
+
+    def keyed(self, source: Source) -> DataFrame:
+        return keyed_rows(self.table(source.name), source)
 
     def clean(self, source: Source) -> DataFrame:
         return clean_rows(self.table(source.name), source)
 
+    def results_and_targets(self, level: AreaLevel) -> tuple[DataFrame, DataFrame]:
+        """The clean rows of both sources of a level."""
+        results, targets = side_by_side(self.spark, self.clean, (level.results, level.targets)).values()
+        return results, targets
+
     def register(self) -> DataFrame:
         """The municipalities, one row each, with their state, region and socioeconomic profile."""
-        return self.table("municipality_profile")
+        return self.spark.read.schema(REGISTER_SCHEMA).parquet(self.path("municipality_profile"))
 
     def events(self) -> DataFrame:
-        return self.table(EVENT_TABLE)
+        return self.spark.read.schema(EVENT_SCHEMA).parquet(self.path(EVENT_TABLE))
 
     def event_stream(self) -> DataFrame:
-        return stream_parquet(self.spark, self.path(EVENT_TABLE))
+        return stream_parquet(self.spark, self.path(EVENT_TABLE), EVENT_SCHEMA)
 
     def event_inbox(self) -> PackedInbox:
         return PackedInbox(self.spark, self.path("event_files"))
 
     def deliveries(self) -> DataFrame:
-        return self.table("csv_deliveries")
+        return PackedInbox(self.spark, self.path("csv_deliveries")).files()
 
     def inventory(self) -> DataFrame:
-        return self.table("lake_inventory")
+        return self.spark.read.schema(_INVENTORY_SCHEMA).parquet(self.path("lake_inventory"))

@@ -1,17 +1,18 @@
 """CSV deliveries: many small files, each with a layout of its own and each accepted or rejected whole.
 
 The functions take rows of `file_name`, `modified_at` and `body`. A file is split where its row
-lies, so nothing is shuffled and one bad file cannot affect another.
+lies, so one bad file cannot affect another.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from goalmart.functions.columns import first_match, record
 from goalmart.functions.csv_text import has_unclosed_quote, split_fields, split_records
-from goalmart.functions.parsing import without_marker
-from goalmart.functions.sql import first_match, literal
-from goalmart.operators.frames import derive, project, spread
+from goalmart.functions.parsing import MISSING_MARKERS
+from goalmart.operators.frames import spread
 
 ACCEPTED = "ok"
 IGNORED = "ignored"
@@ -19,50 +20,52 @@ IGNORED = "ignored"
 
 def _split(files: DataFrame) -> DataFrame:
     """Add `status` and, for accepted files only, `header` and the `records` after it."""
-    lines = derive(spread(files), _lines=split_records("body"))
-    cells = derive(lines, _cells=f"transform(_lines, line -> {split_fields('line')})")
+    lines, cells = F.col("_lines"), F.col("_cells")
+    header = F.get(cells, 0)
     faults = {
-        IGNORED: "NOT endswith(file_name, '.csv')",
-        "empty": "size(_lines) = 0",
-        "unclosed_quote": has_unclosed_quote("try_element_at(_lines, -1)"),
-        "long_record": "exists(_cells, fields -> size(fields) > size(get(_cells, 0)))",
+        IGNORED: ~F.col("file_name").endswith(".csv"),
+        "empty": F.size(lines) == 0,
+        "unclosed_quote": has_unclosed_quote(F.try_element_at(lines, F.lit(-1))),
+        "long_record": F.exists(cells, lambda fields: F.size(fields) > F.size(header)),
     }
-    judged = derive(cells, status=first_match(faults, otherwise=ACCEPTED))
     # Rejected files get nulls instead of being filtered out: a filter would be pushed below the
     # splitting and repeat it.
-    return project(
-        judged,
-        *files.columns,
-        "status",
-        header=f"if(status = '{ACCEPTED}', get(_cells, 0), NULL)",
-        records=f"if(status = '{ACCEPTED}', slice(_cells, 2, size(_cells)), NULL)",
+    is_accepted = F.col("status") == ACCEPTED
+    return (
+        spread(files)
+        .withColumn("_lines", split_records(F.col("body")))
+        .withColumn("_cells", F.transform(lines, split_fields))
+        .withColumn("status", first_match(faults, otherwise=ACCEPTED))
+        .select(
+            *files.columns,
+            "status",
+            F.when(is_accepted, header).alias("header"),
+            F.when(is_accepted, F.slice(cells, 2, F.size(cells))).alias("records"),
+        )
     )
 
 
-def _names(columns: Sequence[str]) -> str:
-    return f"array({', '.join(map(literal, columns))})"
+def _place(name: Column) -> Column:
+    """Where the name first stands in the header, from 0; -1 if it does not."""
+    return F.array_position("header", name).cast("int") - 1
 
 
-def _places(names: str) -> str:
-    """Where each name first stands in the header, from 0; -1 if it does not."""
-    return f"transform({names}, name -> int(array_position(header, name)) - 1)"
-
-
-def _cell(place: str) -> str:
+def _cell(place: Column) -> Column:
     """A record's field, or null if it is absent or a missing-value marker."""
-    return without_marker(f"get(_fields, {place})")
+    text = F.get("_fields", place)
+    return F.when(~text.isin(*MISSING_MARKERS), text)
 
 
 def judge_deliveries(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add each file's `status` and, if accepted, its record count and how its header departs from `columns`."""
-    return project(
-        _split(files),
-        *files.columns,
-        "status",
-        registros="bigint(array_size(records))",
-        missing_columns=f"bigint(array_size(array_except({_names(columns)}, header)))",
-        unknown_columns=f"bigint(array_size(array_except(header, {_names(columns)})))",
-    )
+    expected = F.lit(list(columns))
+    counted = {
+        "registros": F.col("records"),
+        "missing_columns": F.array_except(expected, "header"),
+        "unknown_columns": F.array_except("header", expected),
+    }
+    sizes = (F.array_size(items).cast("bigint").alias(name) for name, items in counted.items())
+    return _split(files).select(*files.columns, "status", *sizes)
 
 
 def delivered_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -70,25 +73,23 @@ def delivered_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     `record_no` counts a file's records from 1, and the map `_extra` keeps the other columns.
     """
-    laid_out = derive(
-        _split(files), _known=_places(_names(columns)), _other_names=f"array_except(header, {_names(columns)})"
-    )
-    records = derive(laid_out, _others=_places("_other_names")).selectExpr(
-        "file_name",
-        "modified_at",
-        "_known",
-        "_other_names",
-        "_others",
-        "posexplode_outer(records) AS (_place, _fields)",
-    )
-    reordered = derive(records.where("_place IS NOT NULL"), _values=f"transform(_known, place -> {_cell('place')})")
-    return project(
-        reordered,
-        "file_name",
-        "modified_at",
-        record_no="_place + 1L",
-        **{name: f"get(_values, {place})" for place, name in enumerate(columns)},
-        _extra=f"map_from_arrays(_other_names, transform(_others, place -> {_cell('place')}))",
+    expected = F.lit(list(columns))
+    unknown = F.array_except("header", expected)
+    layout = {"_known": F.transform(expected, _place), "_unknown": unknown, "_others": F.transform(unknown, _place)}
+    values = F.col("_values")
+    return (
+        _split(files)
+        .withColumns(layout)
+        .select("file_name", "modified_at", *layout, F.posexplode_outer("records").alias("_index", "_fields"))
+        .where("_index IS NOT NULL")
+        .withColumn("_values", F.transform("_known", _cell))
+        .select(
+            "file_name",
+            "modified_at",
+            (F.col("_index").cast("bigint") + 1).alias("record_no"),
+            *(F.get(values, place).alias(name) for place, name in enumerate(columns)),
+            F.map_from_arrays("_unknown", F.transform("_others", _cell)).alias("_extra"),
+        )
     )
 
 
@@ -97,10 +98,12 @@ def delivered_cells(files: DataFrame) -> DataFrame:
 
     A file with only a header gives one null per column, so that its columns are still seen.
     """
-    laid_out = derive(
-        _split(files),
-        _layout="transform(array_distinct(header), name -> struct(name, int(array_position(header, name)) - 1))",
+    layout = F.transform(F.array_distinct("header"), lambda name: record(coluna=name, _place=_place(name)))
+    return (
+        _split(files)
+        .withColumn("_layout", layout)
+        .select("file_name", "_layout", F.explode_outer("records").alias("_fields"))
+        .select("file_name", "_fields", F.inline_outer("_layout"))
+        .where("coluna IS NOT NULL")
+        .select("file_name", "coluna", _cell(F.col("_place")).alias("valor"))
     )
-    records = laid_out.selectExpr("file_name", "_layout", "explode_outer(records) AS _fields")
-    cells = records.selectExpr("file_name", "_fields", "inline_outer(_layout) AS (coluna, _place)")
-    return project(cells.where("coluna IS NOT NULL"), "file_name", "coluna", valor=_cell("_place"))

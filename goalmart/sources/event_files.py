@@ -1,11 +1,11 @@
 """Event files: one JSON object each. The functions take inbox rows, as a batch or as a stream."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from goalmart.functions import json_text
-from goalmart.functions.sql import is_in
 from goalmart.literacy import EVENT_RATE
-from goalmart.operators.frames import derive, derive_once, project
+from goalmart.operators.frames import with_costly_columns
 
 EVENT_SUFFIX = ".json"
 
@@ -21,29 +21,28 @@ DECLARED_KEYS = (*TEXT_KEYS.values(), EVENT_RATE)
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Add `members`, which is null unless the body is exactly one standard JSON object."""
-    documents = derive(files, _document=json_text.parse_document("body"))
-    return derive_once(documents, members=json_text.sole_object("_document")).drop("_document")
+    documents = files.withColumn("_document", json_text.parse_document(F.col("body")))
+    return with_costly_columns(documents, members=json_text.sole_object(F.col("_document"))).drop("_document")
 
 
 def events_in(parsed: DataFrame) -> DataFrame:
     """One row per valid file. A key that is absent or of the wrong type gives null; `_extra` keeps unknown keys."""
-    unknown = f"map_filter(members, (key, value) -> NOT {is_in(json_text.key_name('key'), DECLARED_KEYS)})"
-    named = f"transform_keys({unknown}, (key, value) -> {json_text.key_name('key')})"
-    return project(
-        parsed.where("members IS NOT NULL"),
+    members = F.col("members")
+    unknown = F.map_filter(members, lambda key, _: ~json_text.untagged(key).isin(*DECLARED_KEYS))
+    named = F.transform_keys(unknown, lambda key, _: json_text.untagged(key))
+    return parsed.where(members.isNotNull()).select(
         "file_name",
-        **{column: json_text.text_value(json_text.member("members", key)) for column, key in TEXT_KEYS.items()},
-        **{EVENT_RATE: json_text.number_value(json_text.member("members", EVENT_RATE))},
-        _extra=f"transform_values({named}, (key, value) -> {json_text.any_value('value')})",
+        *(json_text.text_value(json_text.member(members, key)).alias(name) for name, key in TEXT_KEYS.items()),
+        json_text.number_value(json_text.member(members, EVENT_RATE)).alias(EVENT_RATE),
+        F.transform_values(named, lambda _, value: json_text.any_value(value)).alias("_extra"),
     )
 
 
 def keys_in(parsed: DataFrame) -> DataFrame:
     """One row per top-level key of each valid file, with the JSON type of its value."""
-    return project(
-        parsed.selectExpr("file_name", "modified_at", "explode(members)"),
+    return parsed.select("file_name", "modified_at", F.explode("members")).select(
         "file_name",
         "modified_at",
-        json_key=json_text.key_name("key"),
-        json_type=json_text.value_type("value"),
+        json_text.untagged(F.col("key")).alias("json_key"),
+        json_text.value_type(F.col("value")).alias("json_type"),
     )

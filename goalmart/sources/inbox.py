@@ -9,10 +9,13 @@ from typing import Protocol
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from goalmart.operators.frames import constant_rows, project
+from goalmart.operators.frames import small_frame
 from goalmart.sources.storage import Storage
 
+FILE_SCHEMA = "file_name string, modified_at timestamp, body string"
+
 
 class Inbox(Protocol):
     def files(self, suffix: str = "") -> DataFrame:
@@ -28,9 +31,9 @@ class Inbox(Protocol):
         """Take the files of a batch out of the inbox, once their content is safely stored."""
 
 
-def stream_parquet(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet file or folder as a stream."""
-    reader = spark.readStream.schema(spark.read.parquet(str(path)).schema)
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes only folders and patterns. A pattern with one choice also matches a file.
@@ -47,11 +50,11 @@ class PackedInbox:
         self.packs_per_batch = packs_per_batch
 
     def files(self, suffix: str = "") -> DataFrame:
-        files = self.spark.read.parquet(self.path)
+        files = self.spark.read.schema(FILE_SCHEMA).parquet(self.path)
         return files.where(files.file_name.endswith(suffix))
 
     def stream(self, suffix: str) -> DataFrame:
-        files = stream_parquet(self.spark, self.path, self.packs_per_batch)
+        files = stream_parquet(self.spark, self.path, FILE_SCHEMA, self.packs_per_batch)
         return files.where(files.file_name.endswith(suffix))
 
     def complete(self, batch: DataFrame, suffix: str) -> DataFrame:
@@ -63,11 +66,10 @@ class PackedInbox:
 
 def _as_files(whole_texts: DataFrame) -> DataFrame:
     # Spark percent-encodes the name but leaves `+` as it is, which decoding would turn into a space.
-    return project(
-        whole_texts,
-        file_name="url_decode(replace(_metadata.file_name, '+', '%2B'))",
-        modified_at="_metadata.file_modification_time",
-        body="value",
+    return whole_texts.select(
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("body"),
     )
 
 
@@ -116,5 +118,4 @@ class FolderInbox:
     def _empty_files(self, suffix: str) -> DataFrame:
         """Files of no bytes, for which Spark's readers give no row."""
         listed = self._storage.empty_files(self.folder, f"[^_.]*{suffix}")
-        empty = constant_rows(self.spark, listed, file_name="string", millis="bigint")
-        return project(empty, "file_name", modified_at="timestamp_millis(millis)", body="''")
+        return small_frame(self.spark, ((name, modified_at, "") for name, modified_at in listed), FILE_SCHEMA)

@@ -7,7 +7,7 @@ One job at a time may write a given table.
 """
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from uuid import uuid4
@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from goalmart.errors import MissingTableError
-from goalmart.functions.sql import quoted
+from goalmart.functions.columns import quoted
+from goalmart.operators.frames import small_frame
 from goalmart.sources.scratch import scratch_path
 from goalmart.sources.storage import Storage
 
 # The partition column of tables that are updated in place, a few hash buckets at a time.
 BUCKET = "_bucket"
 
-# Folder names do not record the type or place of a partition column, so this file does.
+# Folder names do not record the type, place or metadata of a partition column, so this file does.
 _SCHEMA_FILE = "_schema.json"
 
 
@@ -33,6 +34,7 @@ class Table:
 
     `partition_by` gives one folder per value, whose files are ordered by `sort_by`.
     An `appended` table grows by one folder per batch, and its batches may differ in their columns.
+    With a declared `schema`, a table can be read and followed before it has any rows.
     """
 
     layer: str
@@ -40,6 +42,7 @@ class Table:
     partition_by: str | None = None
     sort_by: str | None = None
     appended: bool = False
+    schema: str | None = None
     minimum_rows: int = 0
 
     def __str__(self) -> str:
@@ -48,11 +51,11 @@ class Table:
 
 @dataclass(frozen=True)
 class Staged:
-    """A table that is fully written but not yet published. `rows` can be read until it is."""
+    """A table that is fully written but not yet published."""
 
     table: Table
     path: str
-    rows: DataFrame
+    schema: StructType
 
 
 def _version() -> str:
@@ -88,18 +91,22 @@ class Lake:
         path = self.path(table)
         if not self.exists(table):
             raise MissingTableError(f"table {table} is not in the lake at {self.root}")
+        reader = self.spark.read.schema(table.schema) if table.schema else self.spark.read
         if table.appended:
-            return self.spark.read.parquet(path, recursiveFileLookup=True, mergeSchema=True)
+            return reader.parquet(path, recursiveFileLookup=True, mergeSchema=True)
         if table.partition_by and self._storage.exists(f"{path}/{_SCHEMA_FILE}"):
             schema = StructType.fromJson(json.loads(self._storage.read_text(f"{path}/{_SCHEMA_FILE}")))
-            return self._scan(path, schema)
-        return self.spark.read.parquet(path)
+            return self._scan(path, schema).withMetadata(table.partition_by, schema[table.partition_by].metadata)
+        return reader.parquet(path)
 
-    def stream(self, table: Table, columns: Mapping[str, str]) -> DataFrame:
-        """The batches of an appended table as a stream with the given column types. It may have none yet."""
+    def read_so_far(self, table: Table) -> DataFrame:
+        """As `read`, but a table with a declared schema is empty until something is written to it."""
+        return self.read(table) if self.exists(table) or not table.schema else small_frame(self.spark, [], table.schema)
+
+    def stream(self, table: Table) -> DataFrame:
+        """The batches of an appended table with a declared schema, as a stream."""
         self._storage.make_folder(self.path(table))
-        schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
-        return self.spark.readStream.schema(schema).parquet(self.path(table), recursiveFileLookup=True)
+        return self.spark.readStream.schema(table.schema).parquet(self.path(table), recursiveFileLookup=True)
 
     def find(self, table: Table) -> DataFrame | None:
         """The published rows, or None if there is no such table."""
@@ -119,7 +126,11 @@ class Lake:
             self._storage.write_text(f"{path}/{_SCHEMA_FILE}", rows.schema.json())
         else:
             rows.write.parquet(path)
-        return Staged(table, path, self._scan(path, rows.schema))
+        return Staged(table, path, rows.schema)
+
+    def read_staged(self, staged: Staged) -> DataFrame:
+        """The staged rows, which can be read until they are published."""
+        return self._scan(staged.path, staged.schema)
 
     def publish(self, staged: Staged) -> DataFrame:
         """Put staged rows in the place of the whole table, and return them as stored."""
@@ -129,7 +140,7 @@ class Lake:
             self._storage.move(path, f"{self._displaced(table)}/table")
         self._storage.move(staged.path, path)
         self._settle(table)
-        return self._scan(path, staged.rows.schema)
+        return self._scan(path, staged.schema)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the whole content of the table, and return them as stored."""
@@ -150,14 +161,16 @@ class Lake:
             self._storage.move(f"{staged.path}/{folder}", live)
         self._settle(table)
 
-    def append_once(self, table: Table, rows: DataFrame, batch: str) -> None:
-        """Add the rows under the name `batch`, unless the table already has a batch of that name."""
+    def append_once(self, table: Table, rows: DataFrame, batch: str) -> bool:
+        """Add the rows under the name `batch`. Returns False, and reads no row, if the table has that batch."""
         folder = f"{self.path(table)}/_batch={batch}"
-        if not self._storage.exists(folder):
+        is_new = not self._storage.exists(folder)
+        if is_new:
             self._storage.move(self.stage(table, rows).path, folder)
+        return is_new
 
     def _scan(self, path: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(path).selectExpr(*map(quoted, schema.names))
+        return self.spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
 
     def _displaced(self, table: Table) -> str:
         return f"{self.root}/_replaced/{table}/in-progress"

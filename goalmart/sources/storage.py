@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -23,11 +24,11 @@ class Storage:
     def names_in(self, folder: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))]
 
-    def empty_files(self, folder: str, pattern: str) -> Iterator[tuple[str, int]]:
-        """The name and modification time (epoch milliseconds) of each matching file of no bytes."""
+    def empty_files(self, folder: str, pattern: str) -> Iterator[tuple[str, datetime]]:
+        """The name and modification time of each matching file of no bytes."""
         for entry in self._files.globStatus(self._path(f"{folder}/{pattern}")) or ():
             if entry.getLen() == 0 and entry.isFile():
-                yield entry.getPath().getName(), entry.getModificationTime()
+                yield entry.getPath().getName(), datetime.fromtimestamp(entry.getModificationTime() / 1000, UTC)
 
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))

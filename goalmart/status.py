@@ -1,5 +1,8 @@
 """The verdicts that manifests, quality reports and health reports share."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 OK = "ok"
 WARNING = "alerta"
 ERROR = "erro"
@@ -7,6 +10,10 @@ SKIPPED = "ignorado"
 STATUSES = (OK, WARNING, ERROR, SKIPPED)
 
 
-def worst(status: str) -> str:
+def warn_if(condition: Column) -> Column:
+    return F.when(condition, WARNING).otherwise(OK)
+
+
+def worst(status: Column) -> Column:
     """Aggregate: the gravest status."""
-    return f"max_by({status}, array_position(array('{OK}', '{WARNING}', '{ERROR}'), {status}))"
+    return F.max_by(status, F.array_position(F.lit([OK, WARNING, ERROR]), status))

@@ -3,17 +3,16 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from goalmart.catalog import EVENT_ARCHIVE, EVENTS
-from goalmart.functions.sql import first_match, literal
-from goalmart.literacy import EVENT_RATE
-from goalmart.operators.frames import cached, constant_rows, project, spread, summarise
-from goalmart.operators.lineage import LINEAGE_COLUMNS, add_lineage
-from goalmart.sources.event_files import EVENT_SUFFIX, TEXT_KEYS, events_in, parse_files
+from goalmart.catalog import EVENT_ARCHIVE, EVENT_INBOX, EVENTS
+from goalmart.operators.frames import cached, spread, union_labelled
+from goalmart.operators.lineage import add_lineage
+from goalmart.sources.event_files import EVENT_SUFFIX, events_in, parse_files
 from goalmart.sources.inbox import Inbox
-from goalmart.sources.lake import Lake, Table
-from goalmart.streaming.runner import batch_name, start
+from goalmart.sources.lake import Lake
+from goalmart.streaming.runner import start
 
 log = logging.getLogger(__name__)
 
@@ -22,38 +21,15 @@ POLL_SECONDS = 3
 STORED = "stored"
 REJECTED = "rejected"
 
-_EVENT_COLUMNS = {
-    **dict.fromkeys(TEXT_KEYS, "string"),
-    EVENT_RATE: "double",
-    "_extra": "map<string, string>",
-    **dict.fromkeys(LINEAGE_COLUMNS, "string"),
-}
-_ARCHIVE_COLUMNS = {"file_name": "string", "modified_at": "timestamp", "body": "string", "outcome": "string"}
-
-
-def _read_all(lake: Lake, table: Table, columns: dict[str, str]) -> DataFrame:
-    nothing, stored = constant_rows(lake.spark, [], **columns), lake.find(table)
-    return nothing if stored is None else nothing.unionByName(stored, allowMissingColumns=True)
-
 
 def read_events(lake: Lake) -> DataFrame:
     """The Bronze event table. Batches are lined up by column name, with nulls for what one lacks."""
-    return _read_all(lake, EVENTS, _EVENT_COLUMNS)
-
-
-def stream_events(lake: Lake) -> DataFrame:
-    """The Bronze event table as a stream, for the jobs that follow it."""
-    return lake.stream(EVENTS, _EVENT_COLUMNS)
+    return lake.read_so_far(EVENTS)
 
 
 def read_archive(lake: Lake) -> DataFrame:
     """Every consumed file, with its name and body unchanged and its `outcome`."""
-    return _read_all(lake, EVENT_ARCHIVE, _ARCHIVE_COLUMNS)
-
-
-def stream_archived_files(lake: Lake) -> DataFrame:
-    """The archive as a stream, for jobs that watch the files without competing for the inbox."""
-    return lake.stream(EVENT_ARCHIVE, _ARCHIVE_COLUMNS)
+    return lake.read_so_far(EVENT_ARCHIVE)
 
 
 def import_events(lake: Lake, history: DataFrame, name: str = "history") -> None:
@@ -62,12 +38,9 @@ def import_events(lake: Lake, history: DataFrame, name: str = "history") -> None
 
 
 def _not_yet_stored(lake: Lake, events: DataFrame, first_name: str, last_name: str) -> DataFrame:
-    if not lake.exists(EVENTS):
-        return events
-    names = lake.spark.read.schema("_source_file string").parquet(lake.path(EVENTS), recursiveFileLookup=True)
     # Names start with the event's time, so this range lets Parquet skip nearly all of the history.
-    nearby = names.where(f"_source_file >= {literal(first_name)} AND _source_file <= {literal(last_name)}")
-    return events.join(nearby.distinct(), "_source_file", "left_anti").select(*events.columns)
+    nearby = read_events(lake).select("_source_file").where(F.col("_source_file").between(first_name, last_name))
+    return events.join(nearby.distinct(), "_source_file", "left_anti").select(events.columns)
 
 
 def store_batch(lake: Lake, files: DataFrame, name: str) -> None:
@@ -75,69 +48,70 @@ def store_batch(lake: Lake, files: DataFrame, name: str) -> None:
 
     A file whose name is already in the event table was sent twice: it is archived, but adds no event.
     """
+    is_corrupt = F.isnull("members")
     with cached(parse_files(spread(files))) as parsed:
-        batch = summarise(
-            parsed,
-            files="count(*)",
-            valid="count(members)",
-            first_name="min(file_name)",
-            last_name="max(file_name)",
-            first_corrupt="min(if(members IS NULL, file_name, NULL))",
+        batch = parsed.agg(
+            F.count("members").alias("valid"),
+            F.count_if(is_corrupt).alias("corrupt"),
+            F.min("file_name").alias("first_name"),
+            F.max("file_name").alias("last_name"),
+            F.min(F.when(is_corrupt, F.col("file_name"))).alias("first_corrupt"),
         ).first()
         if batch.valid:
-            events = add_lineage(events_in(parsed), "file_name").drop("file_name")
+            events = add_lineage(events_in(parsed), F.col("file_name")).drop("file_name")
             lake.append_once(EVENTS, _not_yet_stored(lake, events, batch.first_name, batch.last_name), name)
-        if batch.files:
-            outcome = f"nvl2(members, '{STORED}', '{REJECTED}')"
-            lake.append_once(EVENT_ARCHIVE, project(parsed, *files.columns, outcome=outcome), name)
-    log.info("batch %s: %d files, %d valid events", name, batch.files, batch.valid)
-    if batch.first_corrupt:
-        corrupt = batch.files - batch.valid
-        log.warning("%d corrupt files, from %s on, are marked %s in %s", corrupt, batch.first_corrupt, REJECTED, EVENT_ARCHIVE)
+        if batch.valid or batch.corrupt:
+            outcome = F.when(is_corrupt, REJECTED).otherwise(STORED).alias("outcome")
+            lake.append_once(EVENT_ARCHIVE, parsed.select(*files.columns, outcome), name)
+    log.info("batch %s: %d files, %d valid events", name, batch.valid + batch.corrupt, batch.valid)
+    if batch.corrupt:
+        log.warning("%d corrupt files, from %s on, are listed in %s", batch.corrupt, batch.first_corrupt, EVENT_ARCHIVE)
 
 
 def start_consumer(lake: Lake, inbox: Inbox, every: str | None = f"{POLL_SECONDS} seconds") -> StreamingQuery:
     """Consume the inbox. A file leaves it only after its event is stored and the file is archived."""
 
-    def consume(batch: DataFrame, batch_id: int) -> None:
+    def consume(batch: DataFrame, name: str) -> None:
         files = inbox.complete(batch, EVENT_SUFFIX)
-        store_batch(lake, files, batch_name(batch, batch_id))
+        store_batch(lake, files, name)
         inbox.acknowledge(files)
 
-    return start(inbox.stream(EVENT_SUFFIX).writeStream.foreachBatch(consume), lake, EVENTS, every)
+    return start(inbox.stream(EVENT_SUFFIX), lake, EVENTS, consume, every)
+
+
+def _with_size(files: DataFrame) -> DataFrame:
+    return files.withColumn("body_bytes", F.octet_length("body").cast("bigint")).drop("body")
 
 
 def rejected_files(lake: Lake) -> DataFrame:
     """The corrupt files by name, for their senders to look into."""
-    corrupt = read_archive(lake).where(f"outcome = '{REJECTED}'")
-    return project(corrupt, "file_name", "modified_at", body_bytes="bigint(octet_length(body))")
+    return _with_size(read_archive(lake).where(F.col("outcome") == REJECTED)).drop("outcome")
 
 
 def account_for_files(lake: Lake, inbox: Inbox) -> DataFrame:
     """Where each file that ever arrived is now, what became of it and how many events it gave."""
-    size = "bigint(octet_length(body))"
-    archive = read_archive(lake)
-    consumed = project(archive, "file_name", "outcome", folder=literal(EVENT_ARCHIVE.name), body_bytes=size)
-    waiting = project(
-        inbox.files().join(archive.select("file_name"), "file_name", "left_anti"),
-        "file_name",
-        outcome=first_match({"pending": f"endswith(file_name, '{EVENT_SUFFIX}')"}, otherwise="ignored"),
-        folder="'streaming_raw'",
-        body_bytes=size,
+    archived = _with_size(read_archive(lake))
+    outcome = F.when(F.col("file_name").endswith(EVENT_SUFFIX), "pending").otherwise("ignored")
+    waiting = _with_size(inbox.files()).join(archived, "file_name", "left_anti").withColumn("outcome", outcome)
+    events = read_events(lake).groupBy(F.col("_source_file").alias("file_name")).count()
+    return (
+        union_labelled("folder", {EVENT_ARCHIVE.name: archived, EVENT_INBOX: waiting})
+        .join(events, "file_name", "left")
+        .select("file_name", "outcome", "folder", "body_bytes", F.zeroifnull("count").alias("event_rows"))
     )
-    events = summarise(project(read_events(lake), file_name="_source_file"), ["file_name"], _events="count(*)")
-    files = consumed.unionByName(waiting)
-    return project(files.join(events, "file_name", "left"), *files.columns, event_rows="coalesce(_events, 0L)")
 
 
 def growth_by_municipality(lake: Lake) -> DataFrame:
     """Per municipality: the imported events, those the consumer added since, and the files they came from."""
     # Only the consumer writes `_extra`, and it writes an empty map where there are no unknown keys.
-    return summarise(
-        read_events(lake),
-        ["id_municipio"],
-        rows_before="count(*) - count(_extra)",
-        rows_added="count(_extra)",
-        rows_after="count(*)",
-        source_files="count(DISTINCT _source_file)",
+    added = F.count("_extra")
+    return (
+        read_events(lake)
+        .groupBy("id_municipio")
+        .agg(
+            (F.count("*") - added).alias("rows_before"),
+            added.alias("rows_added"),
+            F.count("*").alias("rows_after"),
+            F.count_distinct("_source_file").alias("source_files"),
+        )
     )

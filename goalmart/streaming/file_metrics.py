@@ -1,29 +1,30 @@
 """Jobs that watch the event files themselves. They take a stream of an inbox or of the archive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from goalmart.catalog import EVENT_KEYS, POLLS
-from goalmart.functions.sql import is_in
 from goalmart.functions.utc import period_start, utc_date
-from goalmart.operators.frames import derive, project, summarise
 from goalmart.operators.ordered import running_total, scan, sliced
 from goalmart.sources.event_files import DECLARED_KEYS, keys_in, parse_files
 from goalmart.sources.lake import BUCKET, Lake
 from goalmart.streaming.consumer import POLL_SECONDS
-from goalmart.streaming.runner import write_updates
+from goalmart.streaming.sinks import write_updates
 
 
 def start_key_tracking(lake: Lake, files: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep count of the keys and value types that events carry, and of when each was first and last seen."""
     key = ["json_key", "json_type"]
-    seen = summarise(
-        keys_in(parse_files(files)),
-        key,
-        files="count(*)",
-        first_seen="min(modified_at)",
-        last_seen="max(modified_at)",
-        declared=is_in("json_key", DECLARED_KEYS),
+    seen = (
+        keys_in(parse_files(files))
+        .groupBy(key)
+        .agg(
+            F.count("*").alias("files"),
+            F.min("modified_at").alias("first_seen"),
+            F.max("modified_at").alias("last_seen"),
+            F.col("json_key").isin(*DECLARED_KEYS).alias("declared"),
+        )
     )
     return write_updates(seen, lake, EVENT_KEYS, key, "json_key", every)
 
@@ -32,13 +33,16 @@ def start_poll_metrics(
     lake: Lake, files: DataFrame, every: str | None = None, poll_seconds: int = POLL_SECONDS
 ) -> StreamingQuery:
     """Keep the files and valid events per poll. Polls go by arrival time, so batching does not affect them."""
-    polls = summarise(
-        derive(parse_files(files), poll_start=period_start("modified_at", poll_seconds)),
-        ["poll_start"],
-        files="count(*)",
-        valid_events="count(members)",
-        rejected="count(*) - count(members)",
-        nothing_written="count(members) = 0",
+    taken, valid = F.count("*"), F.count("members")
+    polls = (
+        parse_files(files)
+        .groupBy(period_start("modified_at", poll_seconds).alias("poll_start"))
+        .agg(
+            taken.alias("files"),
+            valid.alias("valid_events"),
+            (taken - valid).alias("rejected"),
+            (valid == 0).alias("nothing_written"),
+        )
     )
     return write_updates(polls, lake, POLLS, ["poll_start"], utc_date("poll_start"), every)
 
@@ -46,5 +50,5 @@ def start_poll_metrics(
 def read_poll_metrics(lake: Lake) -> DataFrame:
     """The polls with the `accumulated` events. It is added on reading, as one late file changes every later total."""
     polls = lake.read(POLLS).drop(BUCKET)
-    totalled = scan(sliced(polls, ["poll_start"]), accumulated=running_total("valid_events"))
-    return project(totalled, *polls.columns, "accumulated")
+    totalled = scan(sliced(polls, ["poll_start"]), accumulated=running_total(F.col("valid_events")))
+    return totalled.select(*polls.columns, "accumulated")

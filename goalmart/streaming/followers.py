@@ -3,113 +3,142 @@
 None of them sets a watermark: an event counts, and corrects what was reported, however late it is.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from goalmart.catalog import HOURLY_ACTIVITY, LATEST_RATES, MOVING_MEANS, REFINED_EVENTS, TARGET_ALERTS, UNUSABLE_EVENTS
-from goalmart.functions.exact import Exact
 from goalmart.functions.scoring import CLASS_WIDTH, gap, valid_percentage
-from goalmart.functions.sql import is_in, literal
 from goalmart.functions.utc import SECONDS_PER_HOUR, period_start, utc_date, utc_year
-from goalmart.literacy import EVENT_RATE, MEASUREMENT, TARGET_UPDATE, TARGET_YEARS
-from goalmart.operators.events import newest, timed_events, unusable_rows, usable_events, usable_rows
-from goalmart.operators.frames import cached, derive, derive_once, project, stack, summarise
-from goalmart.operators.joins import skewed_lookup, without_keys
-from goalmart.operators.yearly import MUNICIPAL_YEAR, YEARLY_TARGET, yearly_targets
+from goalmart.literacy import EVENT_RATE, MEASUREMENT, MUNICIPALITIES, TARGET_UPDATE, TARGET_YEARS
+from goalmart.operators.events import newest, timed_events, unusable_rows, usable_rows
+from goalmart.operators.frames import cached, filter_after, union_all
+from goalmart.operators.joins import balanced_join, find_hot_keys, without_keys
+from goalmart.operators.reshape import in_years
+from goalmart.operators.yearly import yearly_targets
 from goalmart.sources.lake import BUCKET, Lake
 from goalmart.sources.scratch import materialize
-from goalmart.streaming.runner import batch_name, merge_batch, start, write_files, write_updates
+from goalmart.streaming.runner import start
+from goalmart.streaming.sinks import merge_batch, write_appends, write_updates
+
+
+def new_events(events: DataFrame, *types: str) -> DataFrame:
+    """A stream of the usable events, each in the batch in which it is first seen and in no other.
+
+    `dropDuplicates` would shuffle every copy of an event to one task. An aggregation merges copies
+    where they lie. In a stream the current time is that of the batch, and a repeated batch keeps it.
+    """
+    rows = usable_rows(events, *types)
+    return (
+        rows.withColumn("batch_time", F.current_timestamp())
+        .groupBy(rows.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 def start_refining(lake: Lake, events: DataFrame, every: str | None = None) -> list[StreamingQuery]:
     """Write each usable event to Silver exactly once, and the unusable rows to the quarantine."""
     return [
-        write_files(usable_events(events), lake, REFINED_EVENTS, every),
-        write_files(unusable_rows(events), lake, UNUSABLE_EVENTS, every),
+        write_appends(new_events(events).withColumnRenamed("rate", EVENT_RATE), lake, REFINED_EVENTS, every),
+        write_appends(unusable_rows(events), lake, UNUSABLE_EVENTS, every),
     ]
 
 
-def _newest_per(rows: DataFrame, key: list[str], rate: str) -> DataFrame:
-    return project(summarise(rows, key, _newest=newest(rate=rate)), *key, event_time="_newest.time", rate="_newest.rate")
+def _newest_per(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.groupBy(*key).agg(newest().alias("newest")).select(*key, "newest.*")
 
 
 def update_latest_rates(lake: Lake, events: DataFrame) -> None:
     """Merge a batch of events into the table of newest rates. Taking a maximum twice changes nothing."""
-    key = ["id_municipio", "event_type"]
+    key = ("id_municipio", "event_type")
     merge_batch(
         lake,
         LATEST_RATES,
-        _newest_per(usable_rows(events, MEASUREMENT, TARGET_UPDATE), key, EVENT_RATE),
+        _newest_per(usable_rows(events, MEASUREMENT, TARGET_UPDATE), *key),
         locality="id_municipio",
-        merge=lambda stored, changes: _newest_per(stack([stored, changes]), [*key, BUCKET], "rate"),
+        merge=lambda stored, changes: _newest_per(union_all([stored, changes]), *key, BUCKET),
     )
 
 
 def start_latest_rates(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each municipality's newest measurement and newest target. The table is the only state."""
-    writer = events.writeStream.foreachBatch(lambda batch, _batch_id: update_latest_rates(lake, batch))
-    return start(writer, lake, LATEST_RATES, every)
+    return start(events, lake, LATEST_RATES, lambda batch, _name: update_latest_rates(lake, batch), every)
 
 
 def start_hourly_activity(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the volume and the reported rates per hour of event time and event type. Repeats count."""
-    key = ["hour_start", "event_type"]
-    rate = valid_percentage(EVENT_RATE)
-    hours = summarise(
-        derive(timed_events(events), hour_start=period_start("event_time", SECONDS_PER_HOUR)),
-        key,
-        event_rows="count(*)",
-        rated=f"count({rate})",
-        mean_rate=f"avg({rate})",
-        min_rate=f"min({rate})",
-        max_rate=f"max({rate})",
+    key, rate = ["hour_start", "event_type"], valid_percentage(F.col(EVENT_RATE))
+    hours = (
+        timed_events(events)
+        .withColumn("hour_start", period_start("event_time", SECONDS_PER_HOUR))
+        .groupBy(key)
+        .agg(
+            F.count("*").alias("event_rows"),
+            F.count(rate).alias("rated"),
+            F.avg(rate).alias("mean_rate"),
+            F.min(rate).alias("min_rate"),
+            F.max(rate).alias("max_rate"),
+        )
     )
     return write_updates(hours, lake, HOURLY_ACTIVITY, key, utc_date("hour_start"), every)
 
 
-def update_moving_means(lake: Lake, measurements: DataFrame, register: DataFrame, batch_id: int, days: int = 7) -> None:
+def _sums() -> list[Column]:
+    return [F.sum("measurements").alias("measurements"), F.sum("rate_sum").alias("rate_sum")]
+
+
+def update_moving_means(lake: Lake, measurements: DataFrame, register: DataFrame, batch: str, days: int = 7) -> None:
     """Add a batch of new measurements to every period that holds their day.
 
-    Each stored row names the last batch that was added to it, so a repeated batch is not added again.
+    Each stored row names the last batch that was merged into its bucket, so a repeated batch is not added again.
     """
     key = ["sigla_uf", "last_day"]
-    sums = {"measurements": "sum(measurements)", "rate_sum": "sum(rate_sum)"}
-    mean = {"mean_rate": "sum(rate_sum) / sum(measurements)"}
-    # Summing per municipality first leaves a flooding sender one row per day in the join.
-    senders = summarise(
-        derive(measurements, day=utc_date("event_time")),
-        ["id_municipio", "day"],
-        measurements="count(*)",
-        rate_sum=f"sum({EVENT_RATE})",
-    )
-    located = register.select("id_municipio", "sigla_uf").join(senders, "id_municipio", "right")
-    daily = summarise(located, ["sigla_uf", "day"], **sums)
-    periods = derive(daily, last_day=f"explode(transform(sequence(0, {days - 1:d}), ahead -> date_add(day, ahead)))")
 
-    def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        fresh = without_keys(changes, stored.where(f"_batch_id >= {batch_id}"), key)
-        return summarise(stack([stored, fresh]), [*key, BUCKET], **sums, **mean, _batch_id="max(_batch_id)")
+    def per_period(rows: DataFrame, *others: str) -> DataFrame:
+        mean = F.sum("rate_sum") / F.sum("measurements")
+        return rows.groupBy(*key, *others).agg(*_sums(), mean.alias("mean_rate"), F.lit(batch).alias("_last_batch"))
 
-    merge_batch(lake, MOVING_MEANS, summarise(periods, key, **sums, **mean, _batch_id=literal(batch_id)), "last_day", add)
+    def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        fresh = without_keys(changes, stored.where(F.col("_last_batch") == batch), key)
+        return per_period(union_all([stored, fresh]), BUCKET)
+
+    periods = (
+        # Summing per municipality first leaves a flooding sender one row per day in the join.
+        measurements.groupBy("id_municipio", utc_date("event_time").alias("day"))
+        .agg(F.count("*").alias("measurements"), F.sum("rate").alias("rate_sum"))
+        .join(register.select("id_municipio", "sigla_uf"), "id_municipio", "left")
+        .groupBy("sigla_uf", "day")
+        .agg(*_sums())
+        .withColumn("ahead", F.explode(F.lit(list(range(days)))))
+        .withColumn("last_day", F.date_add("day", "ahead"))
+    )
+    merge_batch(lake, MOVING_MEANS, per_period(periods), "last_day", add)
 
 
 def start_moving_means(
     lake: Lake, events: DataFrame, register: DataFrame, every: str | None = None, days: int = 7
 ) -> StreamingQuery:
     """Keep each state's mean measurement over every period of `days` consecutive days. Replays count once."""
-    writer = usable_events(events, MEASUREMENT).writeStream.foreachBatch(
-        lambda batch, batch_id: update_moving_means(lake, batch, register, batch_id, days)
-    )
-    return start(writer, lake, MOVING_MEANS, every)
+
+    def store(measurements: DataFrame, name: str) -> None:
+        update_moving_means(lake, measurements, register, name, days)
+
+    return start(new_events(events, MEASUREMENT), lake, MOVING_MEANS, store, every)
 
 
 def far_below_target(measurements: DataFrame, in_force: DataFrame, margin: float = CLASS_WIDTH) -> DataFrame:
     """The measurements that are more than `margin` points below the `target` of their municipality and year."""
-    facts = project(measurements, "event_id", "id_municipio", "event_time", ano=utc_year("event_time"), rate=EVENT_RATE)
-    # Doubles clear most measurements cheaply; the rest are judged on their exact, rounded gap.
-    suspects = skewed_lookup(facts, in_force, MUNICIPAL_YEAR).where(f"rate - {YEARLY_TARGET.value} < {0.01 - margin}")
-    judged = derive_once(suspects, meta_ano_vigente=YEARLY_TARGET.value, diferenca_meta=gap(Exact.of("rate"), YEARLY_TARGET))
-    return project(judged.where(f"diferenca_meta < {-margin}"), *facts.columns, "meta_ano_vigente", "diferenca_meta")
+    key, rate, target = MUNICIPALITIES.key, F.col("rate"), F.col("target")
+    facts = measurements.select("event_id", "id_municipio", "event_time", utc_year("event_time").alias("ano"), rate)
+    judged = (
+        balanced_join(facts, in_force, key, "inner", left_hot=find_hot_keys(facts, key))
+        # Plain doubles clear most measurements cheaply; the rest are judged on their exact, rounded gap.
+        .where(rate - target < 0.01 - margin)
+        .select(*facts.columns, target.alias("meta_ano_vigente"), gap(rate, target).alias("diferenca_meta"))
+    )
+    return filter_after(judged, F.col("diferenca_meta") < -margin)
 
 
 def start_target_alerts(
@@ -119,10 +148,10 @@ def start_target_alerts(
 
     The clean `targets` are read once, at the start. Restart the job when they are republished.
     """
-    in_force = materialize(yearly_targets(targets.where(is_in("ano", TARGET_YEARS))), "targets")
+    in_force = materialize(yearly_targets(in_years(targets, TARGET_YEARS)), "targets")
 
-    def alert(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as measurements:
-            lake.append_once(TARGET_ALERTS, far_below_target(measurements, in_force, margin), batch_name(batch, batch_id))
+    def alert(batch: DataFrame, name: str) -> None:
+        with cached(batch.drop("event_timestamp", "event_type")) as measurements:
+            lake.append_once(TARGET_ALERTS, far_below_target(measurements, in_force, margin), name)
 
-    return start(usable_events(events, MEASUREMENT).writeStream.foreachBatch(alert), lake, TARGET_ALERTS, every)
+    return start(new_events(events, MEASUREMENT), lake, TARGET_ALERTS, alert, every)

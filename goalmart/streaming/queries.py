@@ -1,10 +1,10 @@
 """The streaming jobs, run to the end of a folder of input tables. Each returns the table it kept."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from goalmart import catalog
 from goalmart.literacy import EVENT_FIELDS, MUNICIPAL_TARGETS
-from goalmart.operators.frames import derive, project
 from goalmart.sources.dataset import Dataset
 from goalmart.sources.event_files import EVENT_SUFFIX
 from goalmart.sources.lake import BUCKET, Lake
@@ -20,8 +20,9 @@ def _consumed(data: Dataset) -> Lake:
 
 def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bronze event table after the inbox is consumed, with each event's number of unknown keys."""
-    events = derive(consumer.read_events(_consumed(Dataset(spark, data_dir))), extra_keys="bigint(size(_extra))")
-    return project(events, *EVENT_FIELDS, "extra_keys", "_source_file", "_job_version", "_ingestion_timestamp")
+    events = consumer.read_events(_consumed(Dataset(spark, data_dir)))
+    extra_keys = F.size("_extra").cast("bigint").alias("extra_keys")
+    return events.select(*EVENT_FIELDS, extra_keys, "_source_file", "_job_version", "_ingestion_timestamp")
 
 
 def stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def stream_dedup_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed Silver event table: no replays, and unusable rows set aside."""
     lake = Lake.scratch(spark)
     finish(*followers.start_refining(lake, Dataset(spark, data_dir).event_stream()))
-    return lake.read(catalog.REFINED_EVENTS)
+    return lake.read_so_far(catalog.REFINED_EVENTS)
 
 
 def stream_latest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,11 +70,11 @@ def stream_state_moving_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's seven-day mean of reported measurements, day by day."""
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
     finish(followers.start_moving_means(lake, data.event_stream(), data.register()))
-    return project(lake.read(catalog.MOVING_MEANS), "sigla_uf", "last_day", "measurements", "mean_rate")
+    return lake.read(catalog.MOVING_MEANS).select("sigla_uf", "last_day", "measurements", "mean_rate")
 
 
 def stream_target_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each measurement that is far below its municipality's target in force."""
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
     finish(followers.start_target_alerts(lake, data.event_stream(), data.clean(MUNICIPAL_TARGETS)))
-    return lake.read(catalog.TARGET_ALERTS)
+    return lake.read_so_far(catalog.TARGET_ALERTS)

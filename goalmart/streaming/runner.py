@@ -1,21 +1,12 @@
-"""Starting and awaiting streaming queries, and the sinks that they share.
+"""Starting streaming queries and waiting for them."""
 
-Spark repeats a batch that was cut off, so each sink gives the same table when it sees a batch twice.
-"""
-
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-from goalmart.functions.sql import is_in
-from goalmart.operators.frames import cached, derive, stack
-from goalmart.operators.joins import without_keys
-from goalmart.sources.lake import BUCKET, Lake, Table
+from pyspark.sql.streaming import StreamingQuery
 
-# A batch rewrites only the buckets that it touches. Tables that exist must be rebuilt if this changes.
-BUCKETS = 16
+from goalmart.sources.lake import Lake, Table
 
 # Events may come weeks late, so state is never evicted. RocksDB keeps it on disk, off the heap.
 _STATE_SETTINGS = {
@@ -40,8 +31,19 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def start(writer: DataStreamWriter, lake: Lake, table: Table, every: str | None) -> StreamingQuery:
-    """Start the query that feeds `table`."""
+def start(
+    stream: DataFrame, lake: Lake, table: Table, store: Callable[[DataFrame, str], None], every: str | None
+) -> StreamingQuery:
+    """Start the query that feeds `table`, by passing each batch's new or changed rows and its name to `store`.
+
+    A batch that is repeated after a crash has the same name. One under a new checkpoint has another.
+    """
+
+    def store_named(batch: DataFrame, batch_id: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        store(batch, f"{query_id}-{batch_id:010d}")
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(store_named)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with _state_defaults(lake.spark):
         return writer.option("checkpointLocation", lake.checkpoint(table)).trigger(**trigger).start()
@@ -56,47 +58,3 @@ def finish(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-def batch_name(batch: DataFrame, batch_id: int) -> str:
-    """A name that a repeated batch shares, but not a batch of the same number under a new checkpoint."""
-    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return f"{query_id}-{batch_id:010d}"
-
-
-def write_files(rows: DataFrame, lake: Lake, table: Table, every: str | None) -> StreamingQuery:
-    """Append the stream to the table with Spark's exactly-once file sink."""
-    return start(rows.writeStream.format("parquet").option("path", lake.path(table)), lake, table, every)
-
-
-def merge_batch(
-    lake: Lake, table: Table, changes: DataFrame, locality: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
-    """Replace the buckets that `changes` touch with `merge(stored rows, changes)`.
-
-    `locality` is the expression that is hashed to a bucket. Rows that change together should agree on it.
-    """
-    bucketed = derive(changes, **{BUCKET: f"int(pmod(xxhash64({locality}), {BUCKETS}))"})
-    stored = lake.find_for_update(table)
-    if stored is None:
-        lake.replace(table, bucketed.hint("rebalance", BUCKET))
-        return
-    with cached(bucketed):
-        touched = [row[0] for row in bucketed.select(BUCKET).distinct().collect()]
-        if touched:
-            merged = merge(stored.where(is_in(BUCKET, touched)), bucketed)
-            lake.replace_partitions(table, merged.hint("rebalance", BUCKET), touched)
-
-
-def write_updates(
-    aggregates: DataFrame, lake: Lake, table: Table, key: Sequence[str], locality: str, every: str | None
-) -> StreamingQuery:
-    """Keep the table equal to a streaming aggregation, by updating or inserting the rows that each batch changes."""
-
-    def replace_by_key(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stack([without_keys(stored, changes, key), changes])
-
-    def store(changes: DataFrame, _batch_id: int) -> None:
-        merge_batch(lake, table, changes, locality, replace_by_key)
-
-    return start(aggregates.writeStream.outputMode("update").foreachBatch(store), lake, table, every)

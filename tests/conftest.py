@@ -55,3 +55,10 @@ def many_slices(spark):
     """Keep even tiny shuffles in many partitions, so that groups really do span slices."""
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def shuffled_joins(spark, many_slices):
+    """Join as if no table were small enough to be broadcast."""
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

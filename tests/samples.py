@@ -10,16 +10,14 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from goalmart.literacy import EVENT_FIELDS, EVENT_RATE, MEASUREMENT, RATE, SOURCES, TARGET_COLUMNS, Source
+from goalmart.literacy import EVENT_RATE, EVENT_SCHEMA, MEASUREMENT, RATE, SOURCES, TARGET_COLUMNS, Source
 from goalmart.operators.cleaning import clean_rows
-from goalmart.operators.frames import constant_rows
-from goalmart.operators.lineage import LINEAGE_COLUMNS
+from goalmart.operators.frames import small_frame
 from goalmart.sources.dataset_sql import COLUMNS
+from goalmart.sources.inbox import FILE_SCHEMA
 
-EVENT_TYPES = dict.fromkeys((*EVENT_FIELDS, *LINEAGE_COLUMNS), "string") | {EVENT_RATE: "double"}
-FILE_TYPES = {"file_name": "string", "modified_at": "timestamp", "body": "string"}
 _ARROW_TYPES = {"string": pa.string(), "double": pa.float64(), "timestamp": pa.timestamp("us", "UTC")}
 
 
@@ -35,10 +33,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
-def evaluate(spark: SparkSession, expression: str, inputs: list, kind: str = "string") -> list:
+def evaluate(spark: SparkSession, expression: Column, inputs: list, kind: str = "string") -> list:
     """The expression's value for each input, which it sees as the column `x`."""
-    rows = constant_rows(spark, enumerate(inputs), place="int", x=kind).repartition(1)
-    return [row[1] for row in sorted(rows.selectExpr("place", expression).collect(), key=lambda row: row[0])]
+    rows = small_frame(spark, enumerate(inputs), f"place int, x {kind}").repartition(1)
+    return [row[1] for row in sorted(rows.select("place", expression).collect(), key=lambda row: row[0])]
 
 
 def result(entity, year, rate, network=3, **others) -> dict:
@@ -57,7 +55,7 @@ def as_text(table: str, rows: list[dict]) -> list[list[str | None]]:
 
 
 def text_frame(spark: SparkSession, source: Source, rows: list[dict]) -> DataFrame:
-    return constant_rows(spark, as_text(source.name, rows), **dict.fromkeys(COLUMNS[source.name], "string"))
+    return small_frame(spark, as_text(source.name, rows), ", ".join(f"{name} string" for name in COLUMNS[source.name]))
 
 
 def clean_frame(spark: SparkSession, source: Source, rows: list[dict]) -> DataFrame:
@@ -94,7 +92,7 @@ def event(municipality, time, rate, kind=MEASUREMENT, event_id="evt_1", stored="
 
 
 def event_frame(spark: SparkSession, events: list[tuple]) -> DataFrame:
-    return constant_rows(spark, events, **EVENT_TYPES)
+    return small_frame(spark, events, EVENT_SCHEMA)
 
 
 def event_body(municipality="001", rate=50.0, **others) -> str:
@@ -107,11 +105,12 @@ def arrival(second: int = 0) -> datetime:
 
 
 def file_frame(spark: SparkSession, files: list[tuple[str, datetime, str]]) -> DataFrame:
-    return constant_rows(spark, [(name, time.isoformat(), body) for name, time, body in files], **FILE_TYPES)
+    return small_frame(spark, files, FILE_SCHEMA)
 
 
-def add_parquet_file(folder: Path, rows: list[tuple], types: Mapping[str, str]) -> str:
+def add_parquet_file(folder: Path, rows: list[tuple], columns: str) -> str:
     """Drop one more file into a folder that a stream reads."""
+    types = dict(column.split() for column in columns.split(","))
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in types.items()})
     folder.mkdir(exist_ok=True)
     table = pa.Table.from_pylist([dict(zip(types, row, strict=True)) for row in rows], schema)

@@ -32,7 +32,7 @@ def test_every_job_runs_on_one_lake(lake, tmp_path, capsys):
 
     run("consume", "--inbox", inbox, "--once")
     assert len(list((tmp_path / "streaming_processed").iterdir())) == 2
-    register = add_parquet_file(tmp_path / "register", [("002", "BB")], {"id_municipio": "string", "sigla_uf": "string"})
+    register = add_parquet_file(tmp_path / "register", [("002", "BB")], "id_municipio string, sigla_uf string")
     run("follow", "--register", register, "--once")
     assert_rows(lake.read(catalog.TARGET_ALERTS).select("diferenca_meta"), [(-40.0,)])
     run("fold-events")

@@ -5,12 +5,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from goalmart.analytics import event_history
 from goalmart.analytics import queries as analytics
 from goalmart.literacy import MUNICIPAL_RESULTS, MUNICIPAL_TARGETS, RATE, STATE_RESULTS, STATE_TARGETS
 from goalmart.models import clusters, forecast, outlook, panel, queries
-from goalmart.operators.frames import constant_rows, derive
+from goalmart.operators.frames import small_frame
 from goalmart.sources.dataset import Dataset
 from goalmart.sources.dataset_sql import statement
 from tests.comparing import assert_rows, connect, rows_of
@@ -23,8 +24,8 @@ def _fetch(data_dir: str, select: str) -> list[tuple]:
 
 
 def _register(spark, rows):
-    features = dict.fromkeys(clusters.PROFILE_FEATURES, "double")
-    return derive(constant_rows(spark, rows, id_municipio="string", **features), populacao="1000L")
+    columns = "id_municipio string, renda_per_capita double, pct_rural double, gasto_por_aluno double"
+    return small_frame(spark, rows, columns).withColumn("populacao", F.lit(1000))
 
 
 def test_quartiles_are_within_a_percent_of_their_rank(spark, medium_tables):
@@ -93,7 +94,9 @@ def test_forecast_beats_repeating_the_last_year(data, predicted):
 
 def test_held_out_year_does_not_inform_the_forecast(data, predicted):
     results = data.clean(MUNICIPAL_RESULTS)
-    altered = derive(results, **{RATE: f"if(ano < 2025, {RATE}, 1D)"}, id_municipio="if(ano < 2025, id_municipio, 'x')")
+    altered = results.withColumns(
+        {RATE: F.expr(f"if(ano < 2025, {RATE}, 1D)"), "id_municipio": F.expr("if(ano < 2025, id_municipio, 'x')")}
+    )
     again = forecast.forecast_rates(altered, data.register())
     assert rows_of(again.rows.drop("actual")) == rows_of(predicted.rows.drop("actual"))
 

@@ -10,18 +10,19 @@ import pytest
 from goalmart.errors import TABLE_FAILURES
 from goalmart.functions.parsing import MISSING_MARKERS
 from goalmart.literacy import EVENT_RATE
-from goalmart.operators.frames import constant_rows
+from goalmart.operators.frames import small_frame
 from goalmart.quality.profiling import with_inferred_types
 from goalmart.sources.csv_files import read_csv, write_csv
 from goalmart.sources.deliveries import delivered_records, judge_deliveries
 from goalmart.sources.event_files import DECLARED_KEYS, events_in, keys_in, parse_files
+from goalmart.sources.inbox import FILE_SCHEMA
 from tests.comparing import assert_rows
-from tests.samples import FILE_TYPES, add_parquet_file, arrival, event_body, file_frame
+from tests.samples import add_parquet_file, arrival, event_body, file_frame
 
 
 def _stored_files(spark, tmp_path, bodies, suffix):
     files = [(f"{place}{suffix}", arrival(), body) for place, body in enumerate(bodies)]
-    return spark.read.parquet(add_parquet_file(tmp_path / "files", files, FILE_TYPES))
+    return spark.read.parquet(add_parquet_file(tmp_path / "files", files, FILE_SCHEMA))
 
 
 def _split_by_hand(body: str) -> tuple[str, list[list[str]]]:
@@ -138,7 +139,7 @@ def test_unknown_keys_keep_their_values(spark):
 def test_text_survives_the_trip_through_csv(spark, tmp_path):
     texts = ["001", " a ", " ", 'say "hi"', '"', '""', "a,b", "x\ny", "x\r\ny", "x\ry", "\n", "\\", '\\"', "#c", "ação", "\0"]
     rows = [(text, text) for text in texts] + [(None, None)]
-    write_csv(constant_rows(spark, [*rows, ("NA", "")], a="string", b="string"), str(tmp_path / "out.csv"))
+    write_csv(small_frame(spark, [*rows, ("NA", "")], "a string, b string"), str(tmp_path / "out.csv"))
     assert_rows(read_csv(spark, str(tmp_path / "out.csv")), [*rows, (None, None)])
 
 

@@ -5,39 +5,48 @@ from datetime import date, datetime, timedelta, timezone
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from goalmart.functions import scoring
-from goalmart.functions.exact import Exact, count_percent, display_mean
-from goalmart.functions.parsing import instant, number, standard_spelling, whole_number, without_marker
+from goalmart.functions.columns import any_null, column, null_count
+from goalmart.functions.decimals import exact_mean, percent
+from goalmart.functions.parsing import instant, number, standard_spelling, whole_number
 from goalmart.functions.probability import normal_cdf
 from goalmart.functions.utc import iso_utc, period_start, utc_date
-from goalmart.operators.frames import constant_rows, project, summarise
+from goalmart.operators.cleaning import null_markers
+from goalmart.operators.frames import small_frame
 from tests.samples import evaluate
 
 
-def assert_gives(spark, expression: str, expected: dict, kind: str = "string") -> None:
+def assert_gives(spark, expression: Column, expected: dict, kind: str = "string") -> None:
     assert dict(zip(expected, evaluate(spark, expression, list(expected), kind), strict=True)) == expected
 
 
-def test_any_text_survives_as_a_literal(spark):
-    texts = ["it's", "back\\slash\\", "${env:HOME}", "line\nbreak", "100%\\%", "ação 😀", "", "\\u0041", ":name ?"]
-    assert evaluate(spark, "x", texts) == texts
+def test_any_text_can_name_a_column(spark):
+    names = ["it's", "back\\slash\\", "${env:HOME}", "line\nbreak", "100%\\%", "ação 😀", "a.`b`", "\\u0041", ":name ?"]
+    rows = spark.range(1).select(*(F.lit(name).alias(name) for name in names))
+    assert list(rows.select(*map(column, names)).first()) == names
+    assert rows.select(null_count(names), any_null(names)).first() == (0, False)
 
 
 def test_number_is_stricter_than_a_cast(spark):
     read = {"1e3": 1000.0, " +7.50 ": 7.5, ".5": 0.5, "5.": 5.0, "-0.1E-1": -0.01, "007": 7.0}
     refused = ["abc", "1,5", "NaN", "inf", "Infinity", "1d", "1f", "0x1p3", "61%", "", ".", "1e", "1e999", "1\n", "\t1", "٣"]
-    assert_gives(spark, number("x"), read | dict.fromkeys([*refused, None]))
+    assert_gives(spark, number(F.col("x")), read | dict.fromkeys([*refused, None]))
 
 
 def test_whole_number_takes_any_spelling_without_a_fraction(spark):
     read = {"2024.0": 2024, " 02 ": 2, "2.024e3": 2024, "-3.": -3, ".0": 0, "9223372036854775807": 2**63 - 1}
     refused = ["2.5", "2024.0000000000000000001", "1e-30", "9223372036854775808", "1e19", "1e999", "Pública", "2024/2"]
-    assert_gives(spark, whole_number("x"), read | dict.fromkeys(refused))
+    assert_gives(spark, whole_number(F.col("x")), read | dict.fromkeys(refused))
 
 
 def test_markers_match_exactly(spark):
-    assert_gives(spark, without_marker("x"), {"NA": None, "": None, "#N/A N/A": None, "na": "na", " NA": " NA"})
+    expected = {"NA": None, "": None, "#N/A N/A": None, "na": "na", " NA": " NA"}
+    texts = small_frame(spark, [(text, text) for text in expected], "kept string, x string")
+    assert dict(null_markers(texts, ["x"]).collect()) == expected
+    assert null_markers(texts, ["x"], markers=[]).collect() == texts.collect()
 
 
 def test_instant_needs_a_real_time_with_an_offset(spark):
@@ -53,40 +62,35 @@ def test_instant_needs_a_real_time_with_an_offset(spark):
         "2025-01-01T00:00:00.1234567Z",
         "2025-01-01T00:00:00Z\n",
     ]
-    assert_gives(spark, f"unix_micros({instant('x')})", read | dict.fromkeys(refused))
+    assert_gives(spark, F.unix_micros(instant(F.col("x"))), read | dict.fromkeys(refused))
 
 
 def test_calendar_is_utc_in_any_session(spark):
     days = {"2026-01-01T00:10:00Z": date(2026, 1, 1), "1969-12-31T23:59:59.5Z": date(1969, 12, 31)}
     assert_gives(spark, utc_date("x"), days, "timestamp")
-    assert_gives(spark, f"unix_seconds({period_start('x', 3600)})", {"1970-01-01T01:59:59Z": 3600}, "timestamp")
+    assert_gives(spark, F.unix_seconds(period_start("x", 3600)), {"1970-01-01T01:59:59Z": 3600}, "timestamp")
     assert iso_utc(datetime(2026, 1, 1, 21, tzinfo=timezone(timedelta(hours=-3)))) == "2026-01-02T00:00:00.000000+00:00"
 
 
 def test_spelling_ignores_case_accents_and_outer_spaces(spark):
     public = dict.fromkeys(["Pública", "PUBLICA ", "Pública", " pùblíçã"], "Pública")
-    assert_gives(spark, standard_spelling("x", ["Pública"]), public | dict.fromkeys(["Pú blica", "3", "", None]))
+    others = dict.fromkeys(["Pú blica", "3", "", None])
+    assert_gives(spark, standard_spelling(F.col("x"), ["Pública"]), public | others)
 
 
 def test_rounding_takes_the_decimal_as_written_and_halves_to_even(spark):
     rounded = {0.125: 0.12, 0.545: 0.54, 0.575: 0.58, 1.015: 1.02, -0.004: 0.0, 61.22500000000001: 61.23, 1e300: 1e300}
-    assert_gives(spark, Exact.of("x").rounded(2).value, rounded, "double")
+    assert_gives(spark, scoring.gap(F.col("x"), F.lit(0.0)), rounded, "double")
 
 
 def test_means_gaps_and_ratios_agree_with_fractions(spark):
     chance = random.Random(7)
-    groups = [[chance.randrange(1, 400) * 5 for _ in range(2 * chance.choice([1, 2, 3, 6]))] for _ in range(300)]
+    groups = [[chance.randrange(1, 400) * 5 for _ in range(2 * chance.choice([1, 2, 3, 6]))] for _ in range(20_000)]
     rows = [(key, a / 1000, b / 1000) for key, pairs in enumerate(groups) for a, b in zip(pairs[::2], pairs[1::2])]
-    values = constant_rows(spark, rows, key="int", a="double", b="double")
-    a, b = Exact.column("a"), Exact.column("b")
-    found = project(
-        summarise(values, ["key"], a=Exact.of("a").mean(), b=Exact.of("b").mean()),
-        "key",
-        mean=a.value,
-        gap=scoring.gap(a, b),
-        attained=scoring.attainment(a, b),
-        change=scoring.percent_change(b, a),
-        met=a.at_least(b),
+    values = small_frame(spark, rows, "key int, a double, b double")
+    a, b = exact_mean(F.col("a")), exact_mean(F.col("b"))
+    found = values.groupBy("key").agg(
+        a, scoring.gap(a, b), scoring.attainment(a, b), scoring.percent_change(b, a), scoring.reaches(a, b)
     )
     for row in found.collect():
         x, y = (Fraction(sum(side), 1000 * len(side)) for side in (groups[row.key][::2], groups[row.key][1::2]))
@@ -96,17 +100,27 @@ def test_means_gaps_and_ratios_agree_with_fractions(spark):
 
 @pytest.mark.parametrize(("values", "mean"), [([1e300, 50.0], 5e299), ([1e-30, 3e-30], 2e-30), ([0.1, 0.2, -0.3], 0)])
 def test_mean_copes_with_any_magnitude(spark, values, mean):
-    rows = constant_rows(spark, [(value,) for value in values], x="double")
-    assert summarise(rows, mean=Exact.of("x").mean().value).first().mean == pytest.approx(mean, rel=1e-12, abs=0)
+    rows = small_frame(spark, [(value,) for value in values], "x double")
+    assert rows.agg(exact_mean(F.col("x"))).first()[0] == pytest.approx(mean, rel=1e-12, abs=0)
 
 
 def test_mean_of_copies_is_the_value_itself(spark):
-    assert summarise(constant_rows(spark, [(0.1,)] * 3, x="double"), mean=display_mean("x")).first().mean == 0.1
+    assert small_frame(spark, [(0.1,)] * 3, "x double").agg(exact_mean(F.col("x"))).first()[0] == 0.1
+
+
+def test_mean_of_millions_of_rows_still_lands_on_the_half(spark):
+    rows = spark.range(4_000_000, numPartitions=7).selectExpr("if(id % 2 = 0, 61.23D, 61.24D) AS x")
+    assert rows.agg(exact_mean(F.col("x"))).first()[0] == 61.235
+
+
+def test_last_digit_of_a_long_figure_decides_a_gap(spark):
+    gaps = {61.225: 5.0, 61.22500000000001: 5.01, 61.235: 5.02, 61.23499999999999: 5.01}
+    assert_gives(spark, scoring.gap(F.col("x"), F.lit(56.22)), gaps, "double")
 
 
 def test_zero_denominators_give_null(spark):
-    assert_gives(spark, scoring.attainment(Exact.of(5), Exact.of("x")), {0.0: None, 8.0: 62.5, None: None}, "double")
-    assert_gives(spark, count_percent("1", "x"), {0: None, 400: 0.2, 2000: 0.0}, "bigint")
+    assert_gives(spark, scoring.attainment(F.lit(5.0), F.col("x")), {0.0: None, 8.0: 62.5, None: None}, "double")
+    assert_gives(spark, percent(F.lit(1), F.col("x")), {0: None, 400: 0.2, 2000: 0.0}, "bigint")
 
 
 def test_class_follows_the_rounded_gap(spark):
@@ -119,23 +133,20 @@ def test_class_follows_the_rounded_gap(spark):
         -5.01: scoring.FAR_BELOW_TARGET,
         None: scoring.NO_TARGET,
     }
-    assert_gives(spark, scoring.performance_class(Exact.of("x").rounded(2).value), classes, "double")
+    assert_gives(spark, scoring.performance_class(scoring.gap(F.col("x"), F.lit(0.0))), classes, "double")
 
 
 def test_unknown_change_is_stable_unless_asked_otherwise(spark):
-    assert_gives(spark, scoring.trend("x"), {1.0: "Melhorou", -1.0: "Piorou", 0.0: "Estável", None: "Estável"}, "double")
-    assert_gives(spark, scoring.trend("x", null_label=None), {0.0: "Estável", None: None}, "double")
+    assert_gives(spark, scoring.trend(F.col("x")), {1.0: "Melhorou", -1.0: "Piorou", 0.0: "Estável", None: "Estável"}, "double")
+    assert_gives(spark, scoring.trend(F.col("x"), null_label=None), {0.0: "Estável", None: None}, "double")
 
 
 def test_only_listed_years_have_a_target_in_force(spark):
-    rows = constant_rows(spark, [(year, 60.0, 80.0) for year in (2023, 2024, 2030)], ano="bigint", a="double", b="double")
-    assert [row[0] for row in rows.selectExpr(scoring.target_in_force(columns={2024: "a", 2030: "b"})).collect()] == [
-        None,
-        60.0,
-        80.0,
-    ]
+    rows = small_frame(spark, [(year, 60.0, 80.0) for year in (2023, 2024, 2030)], "ano bigint, a double, b double")
+    in_force = rows.select(scoring.target_in_force(columns={2024: "a", 2030: "b"}))
+    assert [row[0] for row in in_force.collect()] == [None, 60.0, 80.0]
 
 
 def test_normal_distribution_is_close_to_its_table(spark):
-    found = evaluate(spark, normal_cdf("x"), [-1000.0, -1.96, 0.0, 1.0, 1000.0], "double")
+    found = evaluate(spark, normal_cdf(F.col("x")), [-1000.0, -1.96, 0.0, 1.0, 1000.0], "double")
     assert found == pytest.approx([0, 0.025, 0.5, 0.8413, 1], abs=2e-4)

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from goalmart.errors import TABLE_FAILURES, JobError, MissingTableError
-from goalmart.operators.frames import constant_rows
+from goalmart.operators.frames import small_frame
 from goalmart.sources.lake import Lake, Table
 from goalmart.sources.scratch import scratch_path
 from goalmart.sources.storage import Storage
@@ -20,7 +20,7 @@ LOG = Table("bronze", "log", appended=True)
 
 @pytest.fixture
 def rows(spark):
-    return lambda *values: constant_rows(spark, values, ano="bigint", name="string")
+    return lambda *values: small_frame(spark, values, "ano bigint, name string")
 
 
 def test_missing_table_raises_or_is_none(lake):

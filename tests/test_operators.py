@@ -6,17 +6,18 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from goalmart.errors import JobError
 from goalmart.literacy import MUNICIPAL_RESULTS, RATE
 from goalmart.operators import quantiles
 from goalmart.operators.cleaning import clean_rows, rejected_rows, typed_rows
-from goalmart.operators.frames import constant_rows, summarise
-from goalmart.operators.joins import asof_join, attach, skewed_lookup, without_keys
+from goalmart.operators.frames import small_frame
+from goalmart.operators.joins import asof_join, balanced_join, find_hot_keys, without_keys
 from goalmart.operators.lineage import add_lineage
 from goalmart.operators.ordered import group_total, next_value, position, previous_value, running_total, scan, sliced
 from goalmart.operators.reshape import years_present
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from tests.samples import result, session_settings, text_frame
 
 GROUPS = ["hot"] * 6 + ["a", "b", None]
@@ -25,7 +26,7 @@ GROUPS = ["hot"] * 6 + ["a", "b", None]
 def test_scans_carry_their_state_across_slices(spark, many_slices):
     chance = random.Random(3)
     rows = [(chance.choice(GROUPS), time, time if chance.random() < 0.03 else None) for time in range(400)]
-    slices = sliced(constant_rows(spark, rows, key="string", time="bigint", mark="bigint"), ["key", "time"])
+    slices = sliced(small_frame(spark, rows, "key string, time bigint, mark bigint"), ["key", "time"])
     assert slices.where("key = 'hot'").select("_slice").distinct().count() >= 5
 
     expected = []
@@ -38,8 +39,8 @@ def test_scans_carry_their_state_across_slices(spark, many_slices):
             expected.append((key, time, place, so_far, sum(times), before, after))
     scans = {
         "place": position(),
-        "so_far": running_total("time"),
-        "whole": group_total("time"),
+        "so_far": running_total(F.col("time")),
+        "whole": group_total(F.col("time")),
         "before": previous_value("mark"),
         "after": next_value("mark"),
     }
@@ -49,16 +50,10 @@ def test_scans_carry_their_state_across_slices(spark, many_slices):
 def test_order_statistics_are_exact(spark, many_slices):
     chance = random.Random(4)
     rows = [(chance.choice(GROUPS), chance.choice([None, 7.0, chance.uniform(0, 100)])) for _ in range(500)]
-    frame = constant_rows(spark, [*rows, ("single", 0.0), ("void", None)], key="string", x="double")
-    found = summarise(
-        quantiles.value_ranks(frame, ["key"], "x"),
-        ["key"],
-        low=quantiles.quantile(0.1),
-        high=quantiles.quantile(0.99),
-        mean=quantiles.mean(),
-        deviation=quantiles.sample_deviation(),
-        gini=quantiles.gini(),
-    )
+    frame = small_frame(spark, [*rows, ("single", 0.0), ("void", None)], "key string, x double")
+    outer = (quantiles.quantile(0.1), quantiles.quantile(0.99))
+    ranks = quantiles.value_ranks(frame, ["key"], "x")
+    found = ranks.groupBy("key").agg(*outer, quantiles.mean(), quantiles.sample_deviation(), quantiles.gini())
     expected = [("single", 0.0, 0.0, 0.0, None, None)]
     for key in set(GROUPS):
         xs = [x for group, x in rows if group == key and x is not None]
@@ -72,8 +67,8 @@ def test_asof_join_takes_the_latest_row_at_or_before(spark, many_slices):
     probes = [(chance.choice(GROUPS), chance.choice([30, chance.randrange(60)]), place) for place in range(300)]
     updates = sorted({("hot", 30), *((chance.choice(GROUPS), chance.randrange(60)) for _ in range(12))}, key=repr)
     found = asof_join(
-        constant_rows(spark, probes, key="string", time="int", place="int"),
-        constant_rows(spark, updates, key="string", since="int"),
+        small_frame(spark, probes, "key string, time int, place int"),
+        small_frame(spark, updates, "key string, since int"),
         ["key"],
         "time",
         "since",
@@ -85,38 +80,62 @@ def test_asof_join_takes_the_latest_row_at_or_before(spark, many_slices):
     assert_rows(found, expected)
 
 
-def test_attach_is_a_left_join_with_suffixes(spark):
-    left = constant_rows(spark, [("a", 1), ("a", 1), ("b", 2), (None, 3)], key="string", value="int")
-    right = constant_rows(spark, [("a", 7), ("a", 8), ("c", 9), (None, 0)], key="string", value="int")
-    joined = attach(left, right, ["key"])
+def test_join_keeps_unmatched_rows_and_suffixes_clashing_names(spark):
+    left = small_frame(spark, [("a", 1), ("a", 1), ("b", 2), (None, 3)], "key string, value int")
+    right = small_frame(spark, [("a", 7), ("a", 8), ("c", 9), (None, 0)], "key string, value int")
+    joined = balanced_join(left, right, ["key"])
     assert joined.columns == ["key", "value_x", "value_y"]
     assert_rows(joined, [("a", 1, 7), ("a", 1, 8)] * 2 + [("b", 2, None), (None, 3, None)])
 
 
-@pytest.mark.parametrize("hot_side", [0, 1])
-def test_attach_lets_spark_split_a_hot_key_on_either_side(spark, hot_side):
-    hot = spark.range(30_000, numPartitions=8).selectExpr("if(id % 10 > 0, 0, id) AS key", "sha2(string(id), 256) AS a")
-    even = spark.range(30_000, step=10).selectExpr("id AS key", "id AS b")
-    tiny_limits = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with session_settings(spark, tiny_limits):
-        joined = attach(even, hot, ["key"]) if hot_side else attach(hot, even, ["key"])
-        assert len(joined.collect()) == 30_000
-        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+def _largest_task_share(rows) -> float:
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_salting_changes_no_row_of_a_join(spark, how):
+    # Hot keys: 0 on the left, 1 on the right as copies of one row, 2 on both sides, and null on both.
+    left_key = "CASE WHEN id < 4000 THEN 0 WHEN id < 6000 THEN 2 WHEN id >= 9000 THEN id - 8999 END AS key"
+    right_key = "CASE WHEN id < 9000 THEN 1 WHEN id < 11000 THEN 2 WHEN id >= 14000 THEN id * 2 - 28000 END AS key"
+    left = spark.range(9100, numPartitions=2).selectExpr(left_key, "id % 7 AS a")
+    right = spark.range(14_020, numPartitions=2).selectExpr(right_key, "if(id < 9000, 0, id % 5) AS b")
+    hot = {"left_hot": find_hot_keys(left, ["key"]), "right_hot": find_hot_keys(right, ["key"])}
+    assert [len(side.pieces) for side in hot.values()] == [3, 3]
+
+    def counted(rows):
+        return rows.groupBy("key", "a", "b").count()
+
+    assert rows_of(counted(balanced_join(left, right, ["key"], how, **hot))) == rows_of(
+        counted(left.join(right, "key", how))
+    )
+
+
+@pytest.mark.parametrize("hot_side", ["left_hot", "right_hot"])
+def test_hot_key_on_either_side_is_shared_among_tasks(spark, shuffled_joins, hot_side):
+    hot = spark.range(30_000, numPartitions=8).selectExpr("if(id % 10 > 0, 0, id) AS key", "id AS a")
+    even = spark.range(0, 30_000, 10).selectExpr("id AS key", "id AS b")
+    sides = (hot, even) if hot_side == "left_hot" else (even, hot)
+    salted = balanced_join(*sides, ["key"], **{hot_side: find_hot_keys(hot, ["key"])})
+    assert salted.count() == 30_000
+    assert _largest_task_share(salted) < 0.3 < 0.9 < _largest_task_share(balanced_join(*sides, ["key"]))
+
+
+def test_even_keys_are_not_salted(spark):
+    assert not find_hot_keys(spark.range(100_000).selectExpr("id % 1000 AS key"), ["key"])
+    assert not find_hot_keys(spark.range(0), ["id"])
 
 
-def test_skewed_lookup_is_an_inner_join(spark):
-    facts = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
-    lookup = spark.range(0, 3000, 2).selectExpr("id AS key", "-id AS found")
-    assert_rows(skewed_lookup(facts, lookup, ["key"], 0.1), [tuple(row) for row in facts.join(lookup, "key").collect()])
+@pytest.mark.parametrize(("taken", "left_over"), [([None, 10], 2999), ([10], 29_999)])
+def test_hot_key_is_kept_or_removed_whole(spark, taken, left_over):
+    rows = spark.range(30_000).selectExpr("if(id % 10 > 0, NULL, id) AS key", "id")
+    others = small_frame(spark, [(key,) for key in taken], "key bigint")
+    assert without_keys(rows, others, ["key"], find_hot_keys(rows, ["key"])).count() == left_over
 
 
 def test_without_keys_matches_null_to_null(spark):
-    rows = constant_rows(spark, [(1, None), (1, 2), (None, 1)], a="int", b="int")
-    assert_rows(without_keys(rows, constant_rows(spark, [(1, None)], a="int", b="int"), ["a", "b"]), [(1, 2), (None, 1)])
+    rows = small_frame(spark, [(1, None), (1, 2), (None, 1)], "a int, b int")
+    assert_rows(without_keys(rows, small_frame(spark, [(1, None)], "a int, b int"), ["a", "b"]), [(1, 2), (None, 1)])
 
 
 def test_too_many_years_fail_instead_of_being_dropped(spark):
@@ -125,7 +144,7 @@ def test_too_many_years_fail_instead_of_being_dropped(spark):
 
 
 def test_typing_skips_absent_columns_and_passes_unlisted_ones(spark):
-    bronze = add_lineage(constant_rows(spark, [("2024.0", "007")], ano="string", note="string"), "'a.csv'")
+    bronze = add_lineage(small_frame(spark, [("2024.0", "007")], "ano string, note string"), F.lit("a.csv"))
     typed = typed_rows(bronze, MUNICIPAL_RESULTS)
     assert typed.dtypes == [("ano", "bigint"), ("note", "string")]
     assert_rows(typed, [(2024, "007")])

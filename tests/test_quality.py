@@ -6,14 +6,14 @@ from pyspark.sql.types import StructType
 from goalmart.catalog import BRONZE
 from goalmart.errors import QualityGateError
 from goalmart.literacy import NATIONAL_TARGETS
-from goalmart.operators.frames import constant_rows
+from goalmart.operators.frames import small_frame
 from goalmart.quality import checks, gates, queries, rules, suite
 from tests.comparing import assert_rows
 from tests.samples import bronze_frames, tidy_sources
 
 
 def test_copies_with_nulls_count_whatever_their_lineage(spark):
-    rows = constant_rows(spark, [("a", None, name) for name in "xyz"], a="string", b="string", _source_file="string")
+    rows = small_frame(spark, [("a", None, name) for name in "xyz"], "a string, b string, _source_file string")
     assert_rows(checks.duplicate_report(rows), [(3, 2, 1, 3, "alerta")])
     assert_rows(checks.duplicate_report(rows.limit(0)), [(0, 0, 0, 0, "ok")])
 
@@ -26,7 +26,7 @@ def test_null_limit_is_exclusive_and_ignores_lineage(spark):
 
 
 def test_only_percentages_may_not_pass_100(spark):
-    rows = constant_rows(spark, [("100", 750.0), ("100.01", -1.0), ("-1", 0.0), ("-0", None)], TAXA="string", score="double")
+    rows = small_frame(spark, [("100", 750.0), ("100.01", -1.0), ("-1", 0.0), ("-0", None)], "TAXA string, score double")
     assert_rows(
         checks.consistency_report(rows),
         [("TAXA", checks.ABOVE_100, 1), ("TAXA", checks.NEGATIVE, 1), ("score", checks.NEGATIVE, 1)],
@@ -35,8 +35,8 @@ def test_only_percentages_may_not_pass_100(spark):
 
 def test_relationship_counts_orphans_once_and_skips_absent_sides(spark):
     tables = {
-        "child": constant_rows(spark, [("a",), ("b",), ("b",), (None,)], ref="string"),
-        "parent": constant_rows(spark, [("a",), (None,)], code="string"),
+        "child": small_frame(spark, [("a",), ("b",), ("b",), (None,)], "ref string"),
+        "parent": small_frame(spark, [("a",), (None,)], "code string"),
     }
 
     def report(*link):
@@ -57,13 +57,13 @@ def test_absent_key_column_fails_the_check(spark):
     ("positions", "holds"), [([2, 1, 3], True), ([], True), ([1, 3], False), ([1, 1, 3], False), ([1, None], False)]
 )
 def test_rank_sequence(spark, positions, holds):
-    rows = constant_rows(spark, [(place,) for place in positions], place="int")
+    rows = small_frame(spark, [(place,) for place in positions], "place int")
     assert checks.invariant_report(rows, ranks=checks.is_rank_sequence("place")).first().passed is holds
 
 
 def test_clean_table_may_hold_rows_that_only_hash_alike(spark):
     def table(*rows):
-        return constant_rows(spark, rows, ano="bigint", a="double", b="double")
+        return small_frame(spark, rows, "ano bigint, a double, b double")
 
     gates.require_clean(table((2024, 1.0, None), (2024, None, 1.0)), NATIONAL_TARGETS)
     with pytest.raises(QualityGateError, match="1 repeated rows and 0 without"):

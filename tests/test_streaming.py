@@ -7,24 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from goalmart import catalog
-from goalmart.literacy import EVENT_RATE, MEASUREMENT, MUNICIPAL_TARGETS
-from goalmart.operators.frames import constant_rows
-from goalmart.sources.inbox import FolderInbox, PackedInbox, stream_parquet
+from goalmart.literacy import EVENT_RATE, EVENT_SCHEMA, MEASUREMENT, MUNICIPAL_TARGETS
+from goalmart.operators.frames import small_frame
+from goalmart.sources.inbox import FILE_SCHEMA, FolderInbox, PackedInbox, stream_parquet
 from goalmart.sources.lake import BUCKET, Lake
 from goalmart.streaming import consumer, file_metrics, followers
 from goalmart.streaming.runner import finish
 from tests.comparing import assert_rows
-from tests.samples import (
-    EVENT_TYPES,
-    FILE_TYPES,
-    add_parquet_file,
-    arrival,
-    clean_frame,
-    event,
-    event_body,
-    event_frame,
-    target,
-)
+from tests.samples import add_parquet_file, arrival, clean_frame, event, event_body, event_frame, target
 
 
 def _crash_after(patched: pytest.MonkeyPatch, owner: type, method: str) -> None:
@@ -90,7 +80,7 @@ def test_new_events_join_an_older_table_without_repeating_its_files(spark, lake,
     consumer.import_events(lake, event_frame(spark, [event("1", "old", 1.0)] * 2).drop("event_type"))
     inbox = PackedInbox(spark, tmp_path / "packs")
     for name, body in {"bad.json": "[]", "old_evt_1.json": event_body("1"), "new.json": event_body("1")}.items():
-        add_parquet_file(tmp_path / "packs", [(name, arrival(), body)], FILE_TYPES)
+        add_parquet_file(tmp_path / "packs", [(name, arrival(), body)], FILE_SCHEMA)
         finish(consumer.start_consumer(lake, inbox, every=None))
     finish(consumer.start_consumer(lake, inbox, every=None))
     assert_rows(consumer.read_events(lake).select("event_type"), [(None,), (None,), (MEASUREMENT,)])
@@ -109,12 +99,12 @@ def feed(spark, tmp_path, monkeypatch):
 
     def run(start, crash_in=None):
         def once():
-            started = start(stream_parquet(spark, tmp_path / "events"))
+            started = start(stream_parquet(spark, tmp_path / "events", EVENT_SCHEMA))
             finish(*(started if isinstance(started, list) else [started]))
 
-        add_parquet_file(tmp_path / "events", [FIRST], EVENT_TYPES)
+        add_parquet_file(tmp_path / "events", [FIRST], EVENT_SCHEMA)
         once()
-        add_parquet_file(tmp_path / "events", [FIRST, LATE, UNUSABLE], EVENT_TYPES)
+        add_parquet_file(tmp_path / "events", [FIRST, LATE, UNUSABLE], EVENT_SCHEMA)
         if crash_in:
             with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
                 _crash_after(patched, Lake, crash_in)
@@ -125,7 +115,7 @@ def feed(spark, tmp_path, monkeypatch):
 
 
 def test_refining_drops_replays_across_a_restart(lake, feed):
-    feed(lambda events: followers.start_refining(lake, events))
+    feed(lambda events: followers.start_refining(lake, events), "append_once")
     assert_rows(lake.read(catalog.REFINED_EVENTS).select(EVENT_RATE), [(40.0,), (20.0,)])
     assert_rows(lake.read(catalog.UNUSABLE_EVENTS), [(*UNUSABLE, "unreadable_time")])
 
@@ -142,7 +132,7 @@ def test_late_event_corrects_its_hour(lake, feed):
 
 
 def test_late_event_corrects_its_seven_periods_once(spark, lake, feed):
-    register = constant_rows(spark, [("2", "AA")], id_municipio="string", sigla_uf="string")
+    register = small_frame(spark, [("2", "AA")], "id_municipio string, sigla_uf string")
     feed(lambda events: followers.start_moving_means(lake, events, register), "replace_partitions")
     periods = lake.read(catalog.MOVING_MEANS).select("sigla_uf", "last_day", "measurements", "mean_rate")
     assert_rows(periods, [(None, date(2025, 6, day), 2, 30.0) for day in range(2, 9)])
@@ -156,7 +146,7 @@ def test_each_low_measurement_alerts_once(spark, lake, feed):
 
 def test_file_metrics_do_not_depend_on_batching(spark, lake, tmp_path):
     for file in [("a.json", arrival(7), '{"k": 1}'), ("b.json", arrival(2), '{"k": 2}'), ("c.json", arrival(6), "{")]:
-        add_parquet_file(tmp_path / "packs", [file], FILE_TYPES)
+        add_parquet_file(tmp_path / "packs", [file], FILE_SCHEMA)
     files = PackedInbox(spark, tmp_path / "packs", packs_per_batch=1).stream(".json")
     finish(file_metrics.start_key_tracking(lake, files), file_metrics.start_poll_metrics(lake, files))
 
