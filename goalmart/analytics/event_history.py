@@ -5,11 +5,12 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from goalmart.functions.parsing import instant
 from goalmart.functions.scoring import is_percentage
 from goalmart.functions.utc import SECONDS_PER_DAY, SECONDS_PER_HOUR, elapsed, utc_date
 from goalmart.literacy import EVENT_RATE, MEASUREMENT
 from goalmart.operators import quantiles
-from goalmart.operators.events import target_updates, timed_events, usable_events
+from goalmart.operators.events import target_updates, timed_events, unusable_rows, usable_events
 from goalmart.operators.joins import asof_join, balanced_join, find_hot_keys
 from goalmart.operators.sketches import commonest_values
 from goalmart.operators.yearly import with_verdict
@@ -42,6 +43,15 @@ def daily_delays(events: DataFrame) -> DataFrame:
     )
 
 
+def daily_rejections(events: DataFrame) -> DataFrame:
+    """The unusable rows and their senders per day of storing and reason. A day that cannot be read is null."""
+    return (
+        unusable_rows(events)
+        .groupBy(utc_date(instant(F.col("_ingestion_timestamp"))).alias("stored_date"), "reason")
+        .agg(F.count("*").alias("event_rows"), F.count_distinct("id_municipio").alias("municipios"))
+    )
+
+
 def monthly_quartiles(events: DataFrame, register: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Estimated quartiles of the reported measurements per state and month, within `rank_error` of their rank."""
     reported = events.where((F.col("event_type") == MEASUREMENT) & is_percentage(F.col(EVENT_RATE)))

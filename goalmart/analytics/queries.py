@@ -117,6 +117,11 @@ def event_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_history.daily_delays(Dataset(spark, data_dir).events())
 
 
+def event_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored events are unusable, per day and reason, to notice when senders start to send bad ones."""
+    return event_history.daily_rejections(Dataset(spark, data_dir).events())
+
+
 def approx_rate_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of reported measurements per state and month."""
     data = Dataset(spark, data_dir)

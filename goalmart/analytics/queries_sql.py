@@ -67,7 +67,8 @@ STATE_RECONCILIATION = statement(f"""
         coalesce(municipios, 0) AS municipios,
         {half_even(f"{_FINE_RATE} * people - weighted", f"people * {_FINE}", 2)} AS gap
     FROM {_rates("uf", f"rede = 5 AND {_PLAUSIBLE}")} FULL JOIN (
-        SELECT sigla_uf, ano, count(*) AS municipios, sum({_FINE_RATE} * populacao) AS weighted, sum(populacao) AS people
+        SELECT sigla_uf, ano, count(*) AS municipios,
+            sum({_FINE_RATE} * populacao) AS weighted, sum(populacao) AS people
         FROM {_rates("municipio", f"rede = 5 AND {_PLAUSIBLE}")} JOIN municipality_profile USING (id_municipio)
         WHERE sigla_uf IS NOT NULL AND populacao > 0 GROUP BY sigla_uf, ano
     ) USING (sigla_uf, ano)""")
@@ -86,7 +87,8 @@ SOCIOECONOMIC_GRADIENT = statement(
         f"""SELECT ano, '{factor}' AS factor, count(*) AS municipios,
             if(count(DISTINCT {factor}) > 1 AND count(DISTINCT rate) > 1, corr(rate, {factor}), NULL) AS correlation,
             if(count(DISTINCT {factor}) > 1, regr_slope(rate, {factor}), NULL) AS slope
-        FROM yearly_rates JOIN municipality_profile USING (id_municipio) WHERE isfinite({factor}::DOUBLE) GROUP BY ano"""
+        FROM yearly_rates JOIN municipality_profile USING (id_municipio)
+        WHERE isfinite({factor}::DOUBLE) GROUP BY ano"""
         for factor in ("renda_per_capita", "pct_rural", "gasto_por_aluno", "populacao")
     )
 )
@@ -108,7 +110,8 @@ CLASS_DISTRIBUTION = statement(f"""
     ) GROUP BY area_level, ano, classificacao""")
 
 LARGEST_SHORTFALLS = statement(f"""
-    SELECT sigla_uf, ano, row_number() OVER (PARTITION BY sigla_uf, ano ORDER BY diferenca_meta, id_municipio) AS posicao,
+    SELECT sigla_uf, ano,
+        row_number() OVER (PARTITION BY sigla_uf, ano ORDER BY diferenca_meta, id_municipio) AS posicao,
         id_municipio, nome, taxa_alfabetizacao, meta_ano_vigente, diferenca_meta
     FROM ({scorecard("clean_indicador_municipio")}) JOIN municipality_profile USING (id_municipio)
     WHERE diferenca_meta < 0 AND sigla_uf IS NOT NULL QUALIFY posicao <= 10""")
@@ -208,3 +211,13 @@ EVENT_LATENESS = statement(f"""
         SELECT {instant("_ingestion_timestamp")} AS stored, (epoch_us(stored) - epoch_us(event_time)) / 1e6 AS delay
         FROM timed_events
     ) WHERE stored IS NOT NULL GROUP BY stored_date""")
+
+EVENT_REJECTIONS = f"""
+    SELECT stored_date, reason, count(*) AS event_rows, count(DISTINCT id_municipio) AS municipios FROM (
+        SELECT id_municipio, ({instant("_ingestion_timestamp")})::DATE AS stored_date, CASE
+            WHEN ({instant("event_timestamp")}) IS NULL THEN 'unreadable_time'
+            WHEN id_municipio IS NULL THEN 'no_municipality'
+            WHEN taxa_alfabetizacao_atualizada IS NULL THEN 'no_rate'
+            WHEN taxa_alfabetizacao_atualizada NOT BETWEEN 0 AND 100 THEN 'rate_out_of_range' END AS reason
+        FROM streaming_eventos
+    ) WHERE reason IS NOT NULL GROUP BY ALL"""

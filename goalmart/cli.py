@@ -2,6 +2,7 @@
 
 import inspect
 import logging
+import posixpath
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -10,18 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goalmart import catalog
 from goalmart.analytics import queries as analytics_queries
-from goalmart.errors import JobError
+from goalmart.errors import JobError, QualityGateError
 from goalmart.literacy import MUNICIPAL_RESULTS, MUNICIPAL_TARGETS, Source
 from goalmart.models import queries as model_queries
 from goalmart.monitoring import alerts, footprint, health
 from goalmart.monitoring import queries as monitoring_queries
+from goalmart.operators.frames import snapshot
 from goalmart.plans import daily, event_tables, gold, revisions
 from goalmart.plans import queries as plan_queries
-from goalmart.quality import checks, suite
+from goalmart.quality import checks, profiling, rules, suite
 from goalmart.quality import queries as quality_queries
 from goalmart.session import start_session
+from goalmart.sources.csv_files import read_csv
 from goalmart.sources.inbox import FolderInbox, Inbox, PackedInbox
 from goalmart.sources.lake import Lake
+from goalmart.sources.scratch import materialize
 from goalmart.status import ERROR, STATUSES
 from goalmart.streaming import consumer, file_metrics, followers
 from goalmart.streaming import queries as streaming_queries
@@ -29,15 +33,15 @@ from goalmart.streaming.runner import finish
 
 log = logging.getLogger(__name__)
 
-_QUERY_MODULES = (plan_queries, quality_queries, analytics_queries, model_queries, monitoring_queries, streaming_queries)
 _SHOWN_ROWS = 100
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the `queries` modules."""
+    modules = (plan_queries, quality_queries, analytics_queries, model_queries, monitoring_queries, streaming_queries)
     return {
         name: function
-        for module in _QUERY_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -59,6 +63,10 @@ def _silver(lake: Lake, source: Source) -> DataFrame:
     return lake.read(catalog.SILVER[source.name])
 
 
+def _every(args: Namespace) -> str | None:
+    return None if args.once else args.every
+
+
 def _show(*reports: DataFrame) -> None:
     for report in reports:
         report.show(_SHOWN_ROWS, truncate=False)
@@ -66,10 +74,22 @@ def _show(*reports: DataFrame) -> None:
 
 def _daily(args: Namespace) -> None:
     """Run the daily batch from CSV sources to the quality verdict, or some of its stages."""
-    reports = daily.run_daily(
-        _lake(args), args.sources, first=args.first, last=args.last, strict=args.strict, multiline=not args.single_line
-    )
-    _show(*reports.values())
+    _show(*daily.run_daily(_lake(args), args.sources, first=args.first, last=args.last, strict=args.strict).values())
+
+
+def _bronze(args: Namespace) -> None:
+    """Land the CSV sources as Bronze."""
+    _show(*daily.run_daily(_lake(args), args.sources, last="bronze").values())
+
+
+def _publish_silver(args: Namespace) -> None:
+    """Build Silver from Bronze."""
+    _show(*daily.run_daily(_lake(args), first="silver", last="silver", strict=args.strict).values())
+
+
+def _gold(args: Namespace) -> None:
+    """Build Gold from Silver."""
+    _show(*daily.run_daily(_lake(args), first="gold", last="gold").values())
 
 
 def _quality(args: Namespace) -> None:
@@ -78,6 +98,26 @@ def _quality(args: Namespace) -> None:
     _show(report, suite.verdict(report, args.fail_on))
 
 
+def _accept(args: Namespace) -> None:
+    """Check that the state-level Gold tables keep their invariants."""
+    lake = _lake(args)
+    report = snapshot(rules.gold_acceptance({table: lake.read(table) for table in catalog.GOLD.values()}))
+    _show(report)
+    failed = [check.check_name for check in report.collect() if not check.passed]
+    if failed:
+        raise QualityGateError(f"Gold fails these checks: {', '.join(failed)}")
+
+
+def _profile(args: Namespace) -> None:
+    """Infer the column types of a new CSV source and describe what it holds."""
+    typed = profiling.with_inferred_types(materialize(read_csv(_spark(), args.csv), "source"))
+    tables = {posixpath.basename(args.csv): typed}
+    _show(profiling.table_profiles(tables), checks.null_report(typed, 0), checks.duplicate_report(typed))
+    numeric = [name for name, kind in typed.dtypes if kind != "string"]
+    if numeric:
+        _show(profiling.numeric_summary(tables, numeric))
+
+
 def _deliveries(args: Namespace) -> None:
     """Vet CSV deliveries, land them in Bronze and merge them into the Silver results."""
     _show(revisions.run_deliveries(_lake(args), _inbox(args).files()).groupBy("status").count())
@@ -97,7 +137,8 @@ def _compact(args: Namespace) -> None:
 def _fold_events(args: Namespace) -> None:
     """Bring the targets in force, their history and the hybrid scorecard up to date with the events."""
     lake = _lake(args)
-    events, results, targets = consumer.read_events(lake), _silver(lake, MUNICIPAL_RESULTS), _silver(lake, MUNICIPAL_TARGETS)
+    events = consumer.read_events(lake)
+    results, targets = _silver(lake, MUNICIPAL_RESULTS), _silver(lake, MUNICIPAL_TARGETS)
     event_tables.apply_target_updates(lake, events, targets)
     lake.replace(catalog.TARGET_HISTORY, event_tables.target_versions(events))
     lake.replace(catalog.HYBRID_SCORECARD, event_tables.current_scorecard(results, targets, events))
@@ -105,13 +146,13 @@ def _fold_events(args: Namespace) -> None:
 
 def _consume(args: Namespace) -> None:
     """Consume an inbox of JSON event files into Bronze."""
-    processed = args.processed or f"{args.inbox.rstrip('/').rpartition('/')[0] or '.'}/{catalog.EVENT_ARCHIVE.name}"
-    finish(consumer.start_consumer(_lake(args), _inbox(args, processed), args.every))
+    beside_inbox = posixpath.join(posixpath.dirname(args.inbox.rstrip("/")), catalog.EVENT_ARCHIVE.name)
+    finish(consumer.start_consumer(_lake(args), _inbox(args, args.processed or beside_inbox), _every(args)))
 
 
 def _follow(args: Namespace) -> None:
     """Keep the tables current that follow the Bronze events and the archived files."""
-    lake, every = _lake(args), args.every
+    lake, every = _lake(args), _every(args)
     events, files = lake.stream(catalog.EVENTS), lake.stream(catalog.EVENT_ARCHIVE)
     register, targets = lake.spark.read.parquet(args.register), _silver(lake, MUNICIPAL_TARGETS)
     finish(
@@ -133,6 +174,8 @@ def _health(args: Namespace) -> None:
 
 def _audit(args: Namespace) -> None:
     """Compare each source's size and rows as CSV and as Bronze."""
+    if args.sources is None:
+        raise JobError("the audit needs a source folder")
     _show(footprint.audit_storage(_lake(args), args.sources))
 
 
@@ -151,50 +194,59 @@ def _list(args: Namespace) -> None:
         print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
 
 
-def _parser() -> ArgumentParser:
-    lake, inbox, sources, strict, pace = (ArgumentParser(add_help=False) for _ in range(5))
-    lake.add_argument("--lake", required=True, help="root folder or URI of the lake")
-    inbox.add_argument("--inbox", required=True, help="folder of incoming files")
-    inbox.add_argument("--packed", action="store_true", help="the inbox is a Parquet table with one row per file")
-    sources.add_argument("--sources", help="folder of the five CSV sources")
-    sources.add_argument("--single-line", action="store_true", help="no cell holds a line break, so files can be split")
-    strict.add_argument("--strict", action="store_true", help="fail on unfit rows instead of quarantining them")
-    pace.add_argument("--every", default=f"{consumer.POLL_SECONDS} seconds", help="time between batches")
-    pace.add_argument("--once", dest="every", action="store_const", const=None, help="work off what has arrived and end")
+_ARGUMENTS = {
+    "--lake": {"required": True, "help": "root folder or URI of the lake"},
+    "--sources": {"help": "folder of the five CSV sources"},
+    "--strict": {"action": "store_true", "help": "fail on unfit rows instead of quarantining them"},
+    "--first": {"choices": daily.STAGES, "default": daily.STAGES[0], "help": "stage to start at"},
+    "--last": {"choices": daily.STAGES, "default": daily.STAGES[-1], "help": "stage to end with"},
+    "--fail-on": {"nargs": "+", "choices": STATUSES, "default": [ERROR], "help": "statuses that fail the run"},
+    "--null-limit": {"type": float, "default": checks.NULL_LIMIT_PCT, "help": "percent of nulls allowed in a column"},
+    "--year": {"type": int, "required": True, "help": "year to rebuild"},
+    "--inbox": {"required": True, "help": "folder of incoming files"},
+    "--packed": {"action": "store_true", "help": "the inbox is a Parquet table with one row per file"},
+    "--processed": {"help": "folder for consumed files, by default beside the inbox"},
+    "--every": {"default": f"{consumer.POLL_SECONDS} seconds", "help": "time between batches"},
+    "--once": {"action": "store_true", "help": "work off what has arrived and end"},
+    "--register": {"required": True, "help": "Parquet table of the municipalities"},
+    "--at": {"type": datetime.fromisoformat, "help": "time of the check, by default now"},
+    "--max-age": {"type": float, "default": alerts.MAX_AGE_HOURS, "help": "hours a table may go unwritten"},
+    "--decode": {"action": "store_true", "help": "read every value, not only the file footers"},
+    "--data": {"required": True, "help": "folder of <table>.parquet inputs"},
+    "--output": {"help": "new folder for the whole result; without it the first rows are shown"},
+    "csv": {"help": "a CSV file, or a folder of files with one header"},
+    "name": {"choices": list(named_queries()), "metavar": "name", "help": "one of the names that `list` prints"},
+}
+
+_COMMANDS = {
+    "daily": (_daily, "--lake", "--sources", "--strict", "--first", "--last"),
+    "bronze": (_bronze, "--lake", "--sources"),
+    "silver": (_publish_silver, "--lake", "--strict"),
+    "gold": (_gold, "--lake"),
+    "quality": (_quality, "--lake", "--fail-on", "--null-limit"),
+    "accept": (_accept, "--lake"),
+    "profile": (_profile, "csv"),
+    "deliveries": (_deliveries, "--lake", "--inbox", "--packed"),
+    "backfill": (_backfill, "--lake", "--year"),
+    "consume": (_consume, "--lake", "--inbox", "--packed", "--processed", "--every", "--once"),
+    "follow": (_follow, "--lake", "--register", "--every", "--once"),
+    "fold-events": (_fold_events, "--lake"),
+    "compact": (_compact, "--lake"),
+    "health": (_health, "--lake", "--inbox", "--packed", "--at", "--max-age", "--decode"),
+    "audit": (_audit, "--lake", "--sources"),
+    "query": (_query, "name", "--data", "--output"),
+    "list": (_list,),
+}
+
 
+def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="goalmart", description="Track literacy results against yearly targets.")
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, run: Callable[[Namespace], None], *parents: ArgumentParser, about: str = "") -> ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=about or run.__doc__, description=about or run.__doc__)
-        added.set_defaults(run=run)
-        return added
-
-    whole = command("daily", _daily, lake, sources, strict)
-    whole.add_argument("--first", choices=daily.STAGES, default=daily.STAGES[0])
-    whole.add_argument("--last", choices=daily.STAGES, default=daily.STAGES[-1])
-    for stage, parents in {"bronze": [sources], "silver": [strict], "gold": []}.items():
-        single = command(stage, _daily, lake, *parents, about=f"Run only the {stage} stage of the daily batch.")
-        single.set_defaults(first=stage, last=stage, sources=None, strict=False, single_line=False)
-    quality = command("quality", _quality, lake)
-    quality.add_argument("--fail-on", nargs="+", choices=STATUSES, default=[ERROR], help="statuses that fail the run")
-    quality.add_argument("--null-limit", type=float, default=checks.NULL_LIMIT_PCT, help="percent of nulls allowed")
-    command("deliveries", _deliveries, lake, inbox)
-    command("backfill", _backfill, lake).add_argument("--year", type=int, required=True)
-    command("compact", _compact, lake)
-    command("fold-events", _fold_events, lake)
-    command("consume", _consume, lake, inbox, pace).add_argument("--processed", help="folder for consumed files")
-    command("follow", _follow, lake, pace).add_argument("--register", required=True, help="table of municipalities")
-    inspection = command("health", _health, lake, inbox)
-    inspection.add_argument("--at", type=datetime.fromisoformat, help="time of the check, by default now")
-    inspection.add_argument("--max-age", type=float, default=alerts.MAX_AGE_HOURS, help="hours a table may go unwritten")
-    inspection.add_argument("--decode", action="store_true", help="read every value, not only the file footers")
-    command("audit", _audit, lake).add_argument("--sources", required=True, help="folder of the five CSV sources")
-    query = command("query", _query)
-    query.add_argument("name", choices=named_queries(), metavar="name")
-    query.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
-    query.add_argument("--output", help="new folder for the whole result; without it the first rows are shown")
-    command("list", _list)
+    for name, (run, *arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 

@@ -1,9 +1,10 @@
 """Naming and combining columns."""
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Hashable, Iterable, Mapping
+from functools import lru_cache, reduce
 from operator import add, and_, or_
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +19,19 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+@lru_cache(maxsize=512)
+def _applied(context: SparkContext, function: Callable[..., Column], name: str, *options: Hashable) -> Column:
+    return function(column(name), *options)
+
+
+def applied(function: Callable[..., Column], name: str, *options: Hashable) -> Column:
+    """`function` of the named column, built only once per Spark context.
+
+    Each step of building an expression is a call into the JVM, and the sources share most column names.
+    """
+    return _applied(SparkContext.getOrCreate(), function, name, *options)
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 

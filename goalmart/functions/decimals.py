@@ -11,17 +11,21 @@ from pyspark.sql import functions as F
 
 _BILLION = 1e9
 
-# Up to this size, a value's billionths are whole numbers that a double holds exactly.
-_LARGEST_COUNTED = 1e6
+# Binary arithmetic on rates and scores errs by far less than one such part, and no published figure has any.
+_FINEST_PARTS = 1e10
 
-# Binary arithmetic on rates and scores errs far behind this place, and no published figure reaches it.
-_NOISE_PLACE = 10
+# Up to this size, a value counted in such parts is a whole number that a double holds exactly.
+_LARGEST_COUNTED = 4e5
 
 
 def _billionths(value: Column) -> Column:
     return F.when(F.abs(value) < _LARGEST_COUNTED, F.rint(value * _BILLION)).otherwise(0.0)
 
 
+def _is_short(value: Column) -> Column:
+    return F.rint(value * _BILLION) / _BILLION == value
+
+
 def exact_mean(value: Column) -> Column:
     """Aggregate: the double nearest to the mean of the non-null values, in whatever order they come.
 
@@ -34,7 +38,8 @@ def exact_mean(value: Column) -> Column:
 
 def without_noise(computed: Column) -> Column:
     """The result of a few steps of arithmetic, with their binary error removed."""
-    return F.round(computed, _NOISE_PLACE)
+    settled = F.rint(computed * _FINEST_PARTS) / _FINEST_PARTS
+    return F.when(F.abs(computed) < _LARGEST_COUNTED, settled).otherwise(computed)
 
 
 def round_half_even(computed: Column, places: int) -> Column:
@@ -46,11 +51,12 @@ def difference(left: Column, right: Column) -> Column:
     """One stored value or `exact_mean` minus another.
 
     Two short figures differ by a short one, and so may two repeating ones such as thirds. A short and
-    a long figure cannot, so there every digit is real and none is taken for noise.
+    a long figure cannot, so where they seem to, real digits were taken for noise and decimals decide.
     """
-    is_short = [F.rint(side * _BILLION) / _BILLION == side for side in (left, right)]
-    digits = F.try_subtract(*(side.try_cast("decimal(30, 20)") for side in (left, right)))
-    return F.ifnull(F.when(is_short[0] != is_short[1], digits.cast("double")), without_noise(left - right))
+    settled = without_noise(left - right)
+    lost_digits = (_is_short(left) != _is_short(right)) & _is_short(settled)
+    every_digit = left.try_cast("decimal(30, 20)") - right.try_cast("decimal(30, 20)")
+    return F.ifnull(F.when(lost_digits, every_digit.cast("double")), settled)
 
 
 def percent(part: Column, whole: Column, places: int = 1) -> Column:

@@ -1,6 +1,5 @@
 """Strict readers of numbers, times and names in text. Text that does not qualify reads as null."""
 
-import math
 import unicodedata
 from collections.abc import Sequence
 
@@ -41,9 +40,16 @@ _OTHER_WHOLE = rf"\A *+[+-]?(?:{_MANTISSA}{_EXPONENT}|\.0++) *+\z"
 _INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
 
 
+def without_marker(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
+    """The text, or null if it is exactly one of the missing-value markers."""
+    return F.when(~text.isin(list(markers)), text)
+
+
 def finite(value: Column) -> Column:
-    """The double, or null for NaN and the infinities. Only finite values are their own remainder by infinity."""
-    return F.nanvl(value % math.inf, F.lit(None))
+    """The double, or null for NaN and the infinities."""
+    # An infinity times zero is NaN. Spark computes a value that is used twice only once, in a method of
+    # its own, which also keeps the generated code of wide tables small enough for the JVM to compile.
+    return F.nanvl(value + value * 0.0, F.lit(None))
 
 
 def number(text: Column) -> Column:

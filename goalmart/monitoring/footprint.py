@@ -2,32 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalmart.catalog import bronze_table
-from goalmart.functions.columns import total
 from goalmart.literacy import SOURCES, Source
 from goalmart.operators.frames import small_frame
 from goalmart.session import side_by_side
 from goalmart.sources.csv_files import read_csv
 from goalmart.sources.lake import Lake
+from goalmart.sources.storage import file_totals
 
 _AUDIT = """
     fonte string, csv_rows bigint, parquet_rows bigint, rows_preserved boolean,
     csv_bytes bigint, parquet_bytes bigint"""
 
 
-def file_totals(spark: SparkSession, path: str) -> Row:
-    """The `size_bytes` of the files under the path, markers and checksums aside, and their last `written_micros`.
-
-    Only the listing is used; no file is opened.
-    """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    written = F.unix_micros(F.max("modificationTime"))
-    return listing.agg(total("length").alias("size_bytes"), written.alias("written_micros")).first()
-
-
 def audit_storage(lake: Lake, source_folder: str, sources: Sequence[Source] = SOURCES) -> DataFrame:
     """Each source's rows and bytes as CSV and as Bronze Parquet, and the space that Parquet saves."""
     spark = lake.spark

@@ -14,13 +14,14 @@ from goalmart.errors import TABLE_FAILURES, summary_of
 from goalmart.functions.columns import total
 from goalmart.functions.utc import SECONDS_PER_HOUR, elapsed
 from goalmart.monitoring import alerts
-from goalmart.monitoring.footprint import file_totals
 from goalmart.operators.frames import small_frame, union_all
 from goalmart.session import side_by_side
 from goalmart.sources.event_files import EVENT_SUFFIX
 from goalmart.sources.inbox import Inbox
 from goalmart.sources.lake import Lake, Table
+from goalmart.sources.storage import file_totals
 from goalmart.status import warn_if, worst
+from goalmart.streaming.consumer import waiting_files
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +42,8 @@ def _measure(lake: Lake, table: Table, decode: bool) -> tuple:
             rows.write.format("noop").mode("append").save()
         count = rows.count()
         read_ms = (time.perf_counter() - started) * 1000
-        return *expected, True, True, count, read_ms, *file_totals(lake.spark, lake.path(table))
+        files = file_totals(lake.spark, lake.path(table))
+        return *expected, True, True, count, read_ms, files.size_bytes, files.written_micros
     except TABLE_FAILURES as error:
         log.error("cannot read %s: %s", table, summary_of(error))
         return *expected, lake.exists(table), False, None, None, None, None
@@ -101,7 +103,7 @@ def inspect_lake(
         .withColumn("raised", alerts.raised(alerts.table_alerts() | {alerts.STALE: alerts.is_stale(max_age_hours)}))
         .withColumn("status", alerts.table_status(F.col("raised")))
     )
-    pending = (STREAMING, EVENT_INBOX, inbox.files(EVENT_SUFFIX).count())
+    pending = (STREAMING, EVENT_INBOX, waiting_files(lake, inbox, EVENT_SUFFIX).count())
     is_long = F.col("registros") > max_pending
     queue = small_frame(spark, [pending], "camada string, tabela string, registros bigint").withColumns(
         {"raised": alerts.raised({alerts.LONG_QUEUE: is_long}), "status": warn_if(is_long)}

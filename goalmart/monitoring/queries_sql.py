@@ -17,7 +17,9 @@ _STATES = f"""(
         count(file_path) > 0 AND count(row_count) = count(file_path) AS usable, sum(row_count)::BIGINT AS row_total,
         round_even(sum(size_bytes) * 10 / 1024, 0) / 10 AS kilobytes, {utc("max(modified_at)")} AS newest_file_at,
         (epoch_us(grid.listed_at) - epoch_us(max(modified_at))) / 3.6e9 AS idade_horas
-    FROM (SELECT *, unnest((SELECT list(DISTINCT listed_at) FROM lake_inventory)) AS listed_at FROM {EXPECTED_TABLES}) grid
+    FROM (
+        SELECT *, unnest((SELECT list(DISTINCT listed_at) FROM lake_inventory)) AS listed_at FROM {EXPECTED_TABLES}
+    ) grid
     LEFT JOIN (SELECT * FROM lake_inventory WHERE ends_with(file_path, '.parquet')) USING (listed_at, camada, tabela)
     GROUP BY grid.listed_at, camada, tabela, minimum
 )"""

@@ -9,8 +9,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from goalmart.functions.columns import any_null, any_of, column, sum_of
-from goalmart.functions.parsing import MISSING_MARKERS, number, whole_number
+from goalmart.functions.columns import any_null, any_of, applied, column, sum_of
+from goalmart.functions.parsing import MISSING_MARKERS, number, whole_number, without_marker
 from goalmart.literacy import Source
 from goalmart.operators.lineage import drop_lineage
 from goalmart.sources.scratch import materialize
@@ -21,21 +21,22 @@ DUPLICATE = "duplicate"
 
 def null_markers(text: DataFrame, columns: Iterable[str], markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
     """Turn the cells of the columns that are exactly a missing-value marker into null."""
-    listed = F.lit(list(markers))
-    cells = {name: column(name) for name in columns}
-    return text.withColumns({name: F.when(~F.array_contains(listed, cell), cell) for name, cell in cells.items()})
+    return text.withColumns({name: applied(without_marker, name, tuple(markers)) for name in columns})
 
 
 def conversions(columns: Iterable[str], source: Source) -> dict[str, Column]:
     """The expression that types each of the columns which the source lists as a number."""
     readers = dict.fromkeys(source.numbers, number) | dict.fromkeys(source.whole_numbers, whole_number)
-    return {name: readers[name](column(name)) for name in columns if name in readers}
+    return {name: applied(readers[name], name) for name in columns if name in readers}
+
+
+def _is_fraction(text: Column) -> Column:
+    return whole_number(text).isNull() & number(text).isNotNull()
 
 
 def fraction_count(columns: Iterable[str], source: Source) -> Column:
     """How many of a row's whole-number cells hold a number that is not whole."""
-    codes = (column(name) for name in columns if name in source.whole_numbers)
-    return sum_of((F.isnull(whole_number(code)) & F.isnotnull(number(code))).cast("int") for code in codes)
+    return sum_of(applied(_is_fraction, name).cast("int") for name in columns if name in source.whole_numbers)
 
 
 def typed_rows(bronze: DataFrame, source: Source) -> DataFrame:
@@ -54,12 +55,12 @@ def clean_rows(bronze: DataFrame, source: Source) -> DataFrame:
 
 
 def _suspects(text: DataFrame, source: Source) -> DataFrame:
-    """The rows that lack a key, or that agree with another row in their codes and first measure.
+    """The rows that lack a key, or that agree with another row in their codes and first two measures.
 
     They include every row that can be rejected and are usually few. Finding them shuffles one hash per
     row. The hashes are stored, so that Spark knows their size and broadcasts them only if they are few.
     """
-    telling = [name for name in text.columns if name in (*source.key, *source.whole_numbers, *source.numbers[:1])]
+    telling = [name for name in text.columns if name in (*source.key, *source.whole_numbers, *source.numbers[:2])]
     typed = {name: column(name) for name in telling} | conversions(telling, source)
     hashed = text.withColumn("_hash", F.xxhash64(*typed.values()))
     is_suspect = (F.count("*") > 1) | F.bool_or(any_of(F.isnull(typed[name]) for name in source.key))

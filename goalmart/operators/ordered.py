@@ -2,8 +2,8 @@
 
 A window function sends a whole group to one task, which fails when one municipality sends a third
 of all events or when the group is the whole country. Here the rows are instead cut into sorted
-*slices* of about equal size, so that a large group spans many. Windows run inside a slice, and one
-summary row per group and slice carries their state over the cuts.
+*slices* of about equal size, so that a large group spans many. Windows run inside a slice, where
+one extra *carry* row stands in for all of the group's rows in other slices.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,11 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from goalmart.functions.columns import any_of
+from goalmart.operators.frames import union_all
 from goalmart.sources.scratch import materialize
 
 
 def sliced(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    """The rows in `order`, ready for `scan`. Rows that tie on the whole order share a slice.
+    """The rows with their `_slice` and their `_place` in it, by `order`. Rows that tie share a slice.
 
     Spark places the cuts anew each time, so the result is stored: every later reader, and every task
     that is retried, must see the same ones.
@@ -28,32 +30,29 @@ def sliced(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Scan:
-    """A window function in three parts.
+    """A window function over `value`, in three parts.
 
-    `summary` aggregates a group's rows in one slice. `carry` turns the summaries into what each slice
-    must know of the others, and `finish` combines that with a window inside the slice.
+    `summary` aggregates a group's values in one slice. `carry` runs over those summaries and gives the
+    value of each slice's carry row. `finish` runs over the values in one slice, carry row first.
     """
 
+    value: Column
     summary: Column
-    carry: Callable[[Column], Column]
-    finish: Callable[[Column], Column]
+    carry: Callable[[Column, WindowSpec], Column]
+    finish: Callable[[Column, WindowSpec], Column]
 
 
-def _earlier_slices(direction: Callable[[str], Column] = F.asc) -> WindowSpec:
-    return Window.partitionBy("_group").orderBy(direction("_slice")).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _earlier_rows(direction: Callable[[str], Column] = F.asc) -> WindowSpec:
-    in_slice = Window.partitionBy("_group", "_slice").orderBy(direction("_place"))
-    return in_slice.rowsBetween(Window.unboundedPreceding, -1)
+def _before(window: WindowSpec, order: Column | str, last: int = -1) -> WindowSpec:
+    return window.orderBy(order).rowsBetween(Window.unboundedPreceding, last)
 
 
 def running_total(value: Column) -> Scan:
-    """The sum of a non-null value over this and all earlier rows."""
+    """The sum of a value over this and all earlier rows."""
     return Scan(
-        F.sum(value),
-        lambda sums: F.zeroifnull(F.sum(sums).over(_earlier_slices())),
-        lambda carried: carried + F.zeroifnull(F.sum(value).over(_earlier_rows())) + value,
+        value,
+        summary=F.sum(value),
+        carry=lambda sums, group: F.sum(sums).over(_before(group, "_slice")),
+        finish=lambda values, in_slice: F.sum(values).over(_before(in_slice, "_place", Window.currentRow)),
     )
 
 
@@ -63,26 +62,32 @@ def position() -> Scan:
 
 
 def group_total(value: Column) -> Scan:
-    """The sum of a value over the whole group."""
-    return Scan(F.sum(value), lambda sums: F.sum(sums).over(Window.partitionBy("_group")), lambda carried: carried)
+    """The sum of a non-null value over the whole group."""
+    return Scan(
+        value,
+        summary=F.sum(value),
+        carry=lambda sums, group: F.sum(sums).over(group) - sums,
+        finish=lambda values, in_slice: F.sum(values).over(_before(in_slice, "_place", Window.unboundedFollowing)),
+    )
 
 
-def _nearest(name: str, outermost: Callable[[str, Column], Column], direction: Callable[[str], Column]) -> Scan:
+def _nearest(name: str, outermost: Callable[[str, Column], Column], order: Callable[[str], Column]) -> Scan:
     return Scan(
-        outermost(name, F.when(F.isnotnull(name), F.col("_place"))),
-        lambda ends: F.last(ends, ignorenulls=True).over(_earlier_slices(direction)),
-        lambda carried: F.coalesce(F.last(name, ignorenulls=True).over(_earlier_rows(direction)), carried),
+        F.col(name),
+        summary=outermost(name, F.when(F.isnotnull(name), F.col("_place"))),
+        carry=lambda ends, group: F.last(ends, ignorenulls=True).over(_before(group, order("_slice"))),
+        finish=lambda values, in_slice: F.last(values, ignorenulls=True).over(_before(in_slice, order("_place"))),
     )
 
 
 def previous_value(name: str) -> Scan:
     """The column's nearest non-null value in the earlier rows."""
-    return _nearest(name, F.max_by, F.asc)
+    return _nearest(name, F.max_by, F.asc_nulls_first)
 
 
 def next_value(name: str) -> Scan:
     """The column's nearest non-null value in the later rows."""
-    return _nearest(name, F.min_by, F.desc)
+    return _nearest(name, F.min_by, F.desc_nulls_first)
 
 
 def scan(slices: DataFrame, group: Sequence[str] = (), /, **scans: Scan) -> DataFrame:
@@ -90,9 +95,16 @@ def scan(slices: DataFrame, group: Sequence[str] = (), /, **scans: Scan) -> Data
 
     Null is a group like any other. The rows may be filtered between two scans.
     """
-    rows = slices.withColumn("_group", F.struct(*group) if group else F.lit(0))
-    carries = {f"_carry_{name}": one for name, one in scans.items()}
-    summaries = rows.groupBy("_group", "_slice").agg(*(one.summary.alias(name) for name, one in carries.items()))
-    carried = summaries.withColumns({name: one.carry(F.col(name)) for name, one in carries.items()})
-    finished = {name: one.finish(F.col(f"_carry_{name}")) for name, one in scans.items()}
-    return rows.join(carried, ["_group", "_slice"]).withColumns(finished).drop("_group", *carries)
+    whole_group, in_slice = Window.partitionBy(*group), Window.partitionBy(*group, "_slice")
+    carry_rows = (
+        slices.groupBy(*group, "_slice")
+        .agg(*(one.summary.alias(name) for name, one in scans.items()))
+        # This window holds one row per slice.
+        .withColumns({name: one.carry(F.col(name), whole_group) for name, one in scans.items()})
+        .where(any_of(map(F.isnotnull, scans)))
+    )
+    return (
+        union_all([slices.withColumns({name: one.value for name, one in scans.items()}), carry_rows])
+        .withColumns({name: one.finish(F.col(name), in_slice) for name, one in scans.items()})
+        .where("_place IS NOT NULL")
+    )

@@ -24,9 +24,9 @@ _MANIFEST = """
     status string, detalhe string"""
 
 
-def ingest_source(lake: Lake, source_folder: str, source: Source, multiline: bool = True) -> DataFrame:
+def ingest_source(lake: Lake, source_folder: str, source: Source) -> DataFrame:
     """Replace one Bronze table with its CSV source, and return the stored rows."""
-    text = read_csv(lake.spark, f"{source_folder}/{source.csv_name}", multiline=multiline)
+    text = read_csv(lake.spark, f"{source_folder}/{source.csv_name}")
     return lake.replace(bronze_table(source), add_lineage(text, F.lit(source.csv_name)))
 
 
@@ -37,18 +37,15 @@ def _measure(stored: DataFrame) -> Row:
     return stored.agg(F.count("*"), total(null_count(names)), total(characters)).first()
 
 
-def run_bronze(
-    lake: Lake, source_folder: str, sources: Sequence[Source] = SOURCES, multiline: bool = True
-) -> DataFrame:
+def run_bronze(lake: Lake, source_folder: str, sources: Sequence[Source] = SOURCES) -> DataFrame:
     """Load every source and return one manifest row for each.
 
-    A missing or unreadable source is reported as an error and keeps its earlier load; the others go
-    on. Pass `multiline=False` if no cell holds a line break, so that large files can be split.
+    A missing or unreadable source is reported as an error and keeps its earlier load; the others go on.
     """
 
     def load(source: Source) -> tuple:
         try:
-            measures = _measure(ingest_source(lake, source_folder, source, multiline))
+            measures = _measure(ingest_source(lake, source_folder, source))
         except TABLE_FAILURES as error:
             log.error("cannot load %s: %s", source.csv_name, summary_of(error))
             return source.name, source.csv_name, None, None, None, ERROR, summary_of(error)

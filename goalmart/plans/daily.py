@@ -38,12 +38,11 @@ def run_daily(
     first: str = STAGES[0],
     last: str = STAGES[-1],
     strict: bool = False,
-    multiline: bool = True,
 ) -> dict[str, DataFrame]:
     """Run the stages from `first` to `last` and return each one's report.
 
     A stage that fails raises a `JobError`, and the later ones do not run. Quality warnings do not
-    fail the run. `strict` is passed to Silver and `multiline` to Bronze.
+    fail the run. `strict` makes Silver fail on unfit rows instead of quarantining them.
     """
     chosen = STAGES[STAGES.index(first) : STAGES.index(last) + 1]
     if not chosen:
@@ -51,7 +50,7 @@ def run_daily(
     if "bronze" in chosen and source_folder is None:
         raise JobError("the bronze stage needs a source folder")
     jobs = {
-        "bronze": lambda: _without_errors(run_bronze(lake, source_folder, multiline=multiline)),
+        "bronze": lambda: _without_errors(run_bronze(lake, source_folder)),
         "silver": lambda: run_silver(lake, strict),
         "gold": lambda: _without_errors(run_gold(lake)),
         "quality": lambda: run_quality(lake),

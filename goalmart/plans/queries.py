@@ -11,6 +11,7 @@ from goalmart.literacy import (
     NATIONAL_TARGETS,
     RATE,
     RESULT_MEASURES,
+    SOURCES,
     STATE_RESULTS,
     STATE_TARGETS,
     STATES,
@@ -18,6 +19,7 @@ from goalmart.literacy import (
     TURNOUT,
     Source,
 )
+from goalmart.operators.cleaning import rejected_rows
 from goalmart.operators.frames import union_labelled
 from goalmart.plans import event_tables, gold, marts, revisions, silver
 from goalmart.session import side_by_side
@@ -75,6 +77,17 @@ def silver_publish_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.publish_with_quarantine(Lake.scratch(spark), Dataset(spark, data_dir).sources())
 
 
+def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source rows that Silver sets aside, as they were written, with the reason and their number of copies."""
+    tables = Dataset(spark, data_dir).sources()
+
+    def rejected(source: Source) -> DataFrame:
+        return rejected_rows(tables[source.name], source).select("reason", "copies", "original.*")
+
+    found = side_by_side(spark, rejected, SOURCES)
+    return union_labelled("fonte", {source.name: rows for source, rows in found.items()})
+
+
 def gold_entity_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every municipality and year, scored against the target in force."""
     rows = marts.municipal_scorecard_of(*Dataset(spark, data_dir).results_and_targets(MUNICIPALITIES))

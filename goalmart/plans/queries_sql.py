@@ -230,3 +230,14 @@ EVENT_TABLE_COMPACTION = f"""
         SELECT {EVENT_COLUMNS}, count(*) AS copies, min(_ingestion_timestamp) AS first_stored
         FROM streaming_eventos GROUP BY ALL
     ) GROUP BY event_date"""
+
+QUARANTINED_ROWS = union(
+    f"""SELECT '{table}' AS fonte, reason, count(*) AS copies, {listed(f"written.{name}" for name in columns)} FROM (
+        SELECT written, if({lacks_key(table)}, 'null_key', 'duplicate') AS reason
+        FROM (SELECT {typed_columns(table)}, {table} AS written FROM {table})
+        QUALIFY reason = 'null_key' OR row_number() OVER (
+            PARTITION BY {listed(columns)} ORDER BY {listed(f"written.{name} NULLS FIRST" for name in columns)}
+        ) > 1
+    ) GROUP BY ALL"""
+    for table, columns in COLUMNS.items()
+)

@@ -55,8 +55,8 @@ def _newest_records(records: DataFrame) -> DataFrame:
     )
 
 
-def merge_deliveries(stored: DataFrame, files: DataFrame) -> DataFrame:
-    """The stored results, with each delivered key's rows replaced by its newest record.
+def merge_records(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """The stored results, with each key's rows replaced by the newest of its delivered, all-text `records`.
 
     Rows merged earlier compete with the new records by their own version, so files can be applied
     in any order and any number of times. `merge_action` stays relative to the undelivered table.
@@ -66,9 +66,8 @@ def merge_deliveries(stored: DataFrame, files: DataFrame) -> DataFrame:
         stored = stored.withColumn("merge_action", F.lit(KEPT))
     original, merged_earlier = stored.where(action == KEPT), stored.where(action != KEPT)
 
-    typed = typed_rows(delivered_records(files, RESULT_COLUMNS), MUNICIPAL_RESULTS)
-    records = complete_in(typed, MUNICIPAL_RESULTS.key).withColumnsRenamed(_VERSION)
-    winners = materialize(_newest_records(union_all([records, merged_earlier])), "winners")
+    keyed = complete_in(typed_rows(records, MUNICIPAL_RESULTS), MUNICIPAL_RESULTS.key).withColumnsRenamed(_VERSION)
+    winners = materialize(_newest_records(union_all([keyed, merged_earlier])), "winners")
 
     # As a struct, a key matches even where one of its codes is null.
     key = F.struct(*RESULT_KEY).alias("_key")
@@ -83,13 +82,17 @@ def merge_deliveries(stored: DataFrame, files: DataFrame) -> DataFrame:
     return union_all([kept, delivered])
 
 
-def apply_deliveries(lake: Lake, files: DataFrame) -> DataFrame:
-    """Merge the deliveries into the Silver municipal results, and return the table as stored."""
+def _merge_into_silver(lake: Lake, records: DataFrame) -> DataFrame:
     table = SILVER[MUNICIPAL_RESULTS.name]
     stored = lake.find_for_update(table)
     if stored is None:
         raise MissingTableError(f"there is no {table} to merge deliveries into")
-    return lake.replace(table, merge_deliveries(stored, files))
+    return lake.replace(table, merge_records(stored, records))
+
+
+def apply_deliveries(lake: Lake, files: DataFrame) -> DataFrame:
+    """Merge the deliveries into the Silver municipal results, and return the table as stored."""
+    return _merge_into_silver(lake, delivered_records(files, RESULT_COLUMNS))
 
 
 def run_deliveries(lake: Lake, files: DataFrame) -> DataFrame:
@@ -98,8 +101,8 @@ def run_deliveries(lake: Lake, files: DataFrame) -> DataFrame:
     The joined municipal table is rebuilt too, so that the next Gold build sees the revisions.
     """
     verdicts = vet_deliveries(lake, files)
-    land_deliveries(lake, files)
-    results = apply_deliveries(lake, files).drop("merge_action", *_VERSION.values())
+    landed = land_deliveries(lake, files).withColumnRenamed("_source_file", "file_name")
+    results = _merge_into_silver(lake, landed).drop("merge_action", *_VERSION.values())
     targets = lake.read(SILVER[MUNICIPAL_TARGETS.name])
     joined = consolidate(results, targets, MUNICIPALITIES, hot_keys_of(results, targets, MUNICIPALITIES))
     lake.replace(SILVER[MUNICIPALITIES.consolidated], joined)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from goalmart.errors import QualityGateError
-from goalmart.functions.columns import column, quoted, record, total
+from goalmart.functions.columns import applied, column, quoted, record, total
 from goalmart.functions.decimals import percent, without_noise
 from goalmart.functions.parsing import number
 from goalmart.operators.frames import aggregate_to_rows, small_frame, union_all
@@ -78,15 +78,22 @@ def null_report(rows: DataFrame, limit_pct: float = NULL_LIMIT_PCT) -> DataFrame
     return over.withColumn("pct", percent(nulls, size))
 
 
+def _is_negative(cell: Column) -> Column:
+    text = cell.cast("string")
+    # Looking for the sign first spares nearly all cells the parsing.
+    return number(F.when(text.contains("-"), text)) < 0
+
+
+def _is_above_100(cell: Column) -> Column:
+    return number(cell.cast("string")) > 100
+
+
 def impossible_values(columns: Sequence[str]) -> dict[str, dict[str, Column]]:
     """By kind of impossible value and then by column, the condition that finds it, reading any cell as a number."""
     percentages = [name for name in columns if any(fragment in name.lower() for fragment in PERCENTAGE_FRAGMENTS)]
-    cells = {name: column(name).cast("string") for name in columns}
-    values = {name: number(cell) for name, cell in cells.items()}
     return {
-        # Looking for the sign first spares nearly all cells the parsing.
-        NEGATIVE: {name: cells[name].contains("-") & (values[name] < 0) for name in columns},
-        ABOVE_100: {name: values[name] > 100 for name in percentages},
+        NEGATIVE: {name: applied(_is_negative, name) for name in columns},
+        ABOVE_100: {name: applied(_is_above_100, name) for name in percentages},
     }
 
 

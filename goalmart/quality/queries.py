@@ -3,17 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from goalmart.catalog import SILVER
-from goalmart.literacy import (
-    AREA_LEVELS,
-    CODES,
-    MUNICIPAL_RESULTS,
-    MUNICIPAL_TARGETS,
-    MUNICIPALITIES,
-    RESULT_MEASURES,
-    SOURCES,
-)
+from goalmart.literacy import AREA_LEVELS, CODES, MUNICIPAL_RESULTS, MUNICIPAL_TARGETS, RESULT_MEASURES, SOURCES
 from goalmart.operators.frames import union_all, union_labelled
-from goalmart.operators.joins import find_hot_keys
 from goalmart.plans.silver import publish_clean
 from goalmart.quality import checks, gates, profiling, rules, suite
 from goalmart.session import side_by_side
@@ -22,6 +13,7 @@ from goalmart.sources.deliveries import delivered_cells
 from goalmart.sources.lake import Lake, Table
 
 EVENTS_NAME_MUNICIPALITIES = checks.Link(EVENT_TABLE, "id_municipio", MUNICIPAL_RESULTS.name, "id_municipio")
+LINKS = (*suite.RESULTS_HAVE_TARGETS, EVENTS_NAME_MUNICIPALITIES)
 
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +42,13 @@ def check_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities with results but no targets, and events from municipalities without results."""
     tables = Dataset(spark, data_dir).sources(EVENT_TABLE)
-    links = (*suite.RESULTS_HAVE_TARGETS, EVENTS_NAME_MUNICIPALITIES)
-    return union_all(checks.relationship_report(spark, tables, link) for link in links)
+    return union_all(checks.relationship_report(spark, tables, link) for link in LINKS)
+
+
+def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key that `check_relationship` counts as an orphan, with its rows, as a list to work through."""
+    tables = Dataset(spark, data_dir).sources(EVENT_TABLE)
+    return union_all(link.orphans(tables).select(*link.ends(), "key", "orphan_rows") for link in LINKS)
 
 
 def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,17 +86,14 @@ def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_derived_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipal rows in which a stored figure disagrees with the figures it is derived from."""
     data = Dataset(spark, data_dir)
-    results, targets = data.results_and_targets(MUNICIPALITIES)
-    hot = find_hot_keys(data.keyed(MUNICIPAL_TARGETS), MUNICIPALITIES.key)
-    return union_labelled(
-        "check_name",
-        {"base_rate": rules.wrong_base_rates(results, targets, hot), "top_level": rules.wrong_top_levels(results)},
-    )
+    results, targets = data.keyed(MUNICIPAL_RESULTS), data.keyed(MUNICIPAL_TARGETS)
+    findings = {"base_rate": rules.wrong_base_rates(results, targets), "top_level": rules.wrong_top_levels(results)}
+    return union_labelled("check_name", findings)
 
 
 def check_target_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipal target paths that fall on their way to the goal year."""
-    return rules.falling_targets(Dataset(spark, data_dir).clean(MUNICIPAL_TARGETS))
+    return rules.falling_targets(Dataset(spark, data_dir).keyed(MUNICIPAL_TARGETS))
 
 
 def table_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

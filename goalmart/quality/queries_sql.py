@@ -49,16 +49,24 @@ CHECK_CONSISTENCY = f"""
     FROM (SELECT *, {number("valor")} AS value FROM ({_ALL_CELLS}))
     WHERE value < 0 OR (value > 100 AND regexp_matches(coluna, 'pct|percentual|meta|indicador|taxa')) GROUP BY ALL"""
 
+_LINKS = (
+    ("indicador_uf", "meta_uf", "sigla_uf"),
+    ("indicador_municipio", "meta_municipio", "id_municipio"),
+    ("streaming_eventos", "indicador_municipio", "id_municipio"),
+)
+
 CHECK_RELATIONSHIP = union(
     f"""SELECT '{child}.{key}' AS de, '{parent}.{key}' AS para, count(DISTINCT {key}) AS orfaos,
         count(*) AS orphan_rows, list_aggregate(list_sort(list(DISTINCT {key}))[:5], 'string_agg', '|') AS exemplos,
         if(orfaos = 0, 'ok', 'alerta') AS status
     FROM {child} ANTI JOIN {parent} USING ({key}) WHERE {key} IS NOT NULL"""
-    for child, parent, key in (
-        ("indicador_uf", "meta_uf", "sigla_uf"),
-        ("indicador_municipio", "meta_municipio", "id_municipio"),
-        ("streaming_eventos", "indicador_municipio", "id_municipio"),
-    )
+    for child, parent, key in _LINKS
+)
+
+ORPHAN_KEYS = union(
+    f"""SELECT '{child}.{key}' AS de, '{parent}.{key}' AS para, {key} AS key, count(*) AS orphan_rows
+    FROM {child} ANTI JOIN {parent} USING ({key}) WHERE {key} IS NOT NULL GROUP BY {key}"""
+    for child, parent, key in _LINKS
 )
 
 QUALITY_SUITE = f"""
@@ -222,7 +230,8 @@ DESCRIBE_NUMERIC = statement(
 CSV_SCAN_INFERRED = statement(f"""
     SELECT file_name, coluna, count(valor) AS filled, CASE
         WHEN filled = 0 THEN 'empty'
-        WHEN filled = count(try_cast(valor AS BIGINT)) FILTER (regexp_full_match(valor, ' *[+-]?[0-9]+ *')) THEN 'bigint'
+        WHEN filled = count(try_cast(valor AS BIGINT)) FILTER (regexp_full_match(valor, ' *[+-]?[0-9]+ *'))
+            THEN 'bigint'
         WHEN filled = count({number("valor")}) THEN 'double' ELSE 'string' END AS inferred_type,
         if(inferred_type = 'string', NULL, max({number("valor")})) AS maximum
     FROM csv_headers LEFT JOIN csv_cells USING (file_name, coluna) GROUP BY file_name, coluna""")

@@ -1,4 +1,8 @@
-"""Rules that the literacy data, in particular, should obey."""
+"""Rules that the literacy data, in particular, should obey.
+
+The rules on single rows take keyed rows. They filter first and drop copies afterwards, so only the
+few offending rows are shuffled for that.
+"""
 
 from collections.abc import Mapping
 
@@ -27,7 +31,7 @@ from goalmart.literacy import (
     TARGETED_NETWORK,
 )
 from goalmart.operators.frames import filter_after, small_frame, union_all, union_labelled
-from goalmart.operators.joins import NO_HOT_KEYS, HotKeys, balanced_join
+from goalmart.operators.joins import balanced_join, find_hot_keys
 from goalmart.operators.lineage import LINEAGE_COLUMNS
 from goalmart.operators.reshape import in_networks
 from goalmart.operators.yearly import reported_rates
@@ -95,21 +99,20 @@ def code_violations(spark: SparkSession, typed: Mapping[str, DataFrame]) -> Data
 
 def derived_mismatches(rows: DataFrame, stored: str, formula: Column, tolerance: float = 0) -> DataFrame:
     """Rows whose stored figure is further than `tolerance` from its formula, taken to two decimals."""
-    # Plain doubles clear most rows cheaply. The margin covers the rounding of the formula.
-    suspects = filter_after(rows, F.abs(F.col(stored) - formula) > tolerance - 0.01)
+    # Plain doubles clear most rows cheaply. Only a formula near a half could be rounded the other way.
+    nearest = F.rint(formula * 100) / 100
+    is_doubtful = (F.abs(F.col(stored) - nearest) > tolerance * 0.99) | (F.abs(formula - nearest) > 0.004)
+    suspects = filter_after(rows, is_doubtful).distinct()
     compared = suspects.select(
         *MUNICIPALITIES.key, F.col(stored).alias("stored_value"), round_half_even(formula, 2).alias("expected_value")
     )
     return filter_after(compared, F.abs(difference(F.col("stored_value"), F.col("expected_value"))) > tolerance)
 
 
-def wrong_base_rates(results: DataFrame, targets: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
-    """Target rows whose base rate is not that year's result in the network the targets are set for.
-
-    `hot` are the municipalities and years that hold very many target rows.
-    """
-    measured = reported_rates(in_networks(results, [TARGETED_NETWORK]))
-    paired = balanced_join(targets.select(*MUNICIPALITIES.key, RATE), measured, MUNICIPALITIES.key, left_hot=hot)
+def wrong_base_rates(results: DataFrame, targets: DataFrame) -> DataFrame:
+    """Target rows whose base rate is not that year's result in the network the targets are set for."""
+    key, measured = MUNICIPALITIES.key, reported_rates(in_networks(results, [TARGETED_NETWORK]).distinct())
+    paired = balanced_join(targets, measured, key, "inner", left_hot=find_hot_keys(targets, key))
     return derived_mismatches(paired, RATE, F.col("rate"))
 
 
@@ -133,8 +136,9 @@ def falling_targets(targets: DataFrame) -> DataFrame:
             previous_target=F.coalesce(*(stated[before] for before in earlier)),
         )
 
-    steps = targets.select(*MUNICIPALITIES.key, one_row_each(map(step, TARGET_YEARS[1:])))
-    return steps.where("target < previous_target")
+    steps = targets.select("*", one_row_each(map(step, TARGET_YEARS[1:])))
+    falls = steps.where("target < previous_target").distinct()
+    return falls.select(*MUNICIPALITIES.key, "target_year", "target", "previous_year", "previous_target")
 
 
 def gold_acceptance(gold: Mapping[Table, DataFrame]) -> DataFrame:

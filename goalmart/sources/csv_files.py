@@ -1,16 +1,25 @@
 """Headed UTF-8 CSV sources. A source is one file, or a folder of files with the same header."""
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from goalmart.errors import JobError
-from goalmart.functions.columns import column
+from goalmart.functions.columns import quoted
 from goalmart.functions.csv_text import split_fields
 from goalmart.functions.parsing import MISSING_MARKERS
 from goalmart.operators.cleaning import null_markers
+from goalmart.operators.frames import filter_after, with_costly_columns
+from goalmart.sources import csv_lines
+from goalmart.sources.storage import file_totals
+
+log = logging.getLogger(__name__)
+
+# One task reads a file up to this size. Sharing a larger one among tasks is worth a shuffle of its lines.
+WHOLE_FILE_BYTES = 512 * 1024**2
 
 _DIALECT = {
     "header": True,
@@ -18,28 +27,50 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_WHOLE_FILES = {**_DIALECT, "multiLine": True, "unescapedQuoteHandling": "STOP_AT_CLOSING_QUOTE"}
 _UNEVEN = "_uneven_record"
+_TOO_LONG = "a record has more fields than the header:"
+
+
+def _require(rows: DataFrame, condition: Column, message: str, *evidence: str) -> DataFrame:
+    """The same rows, whose scan fails at the first one that does not meet the condition."""
+    return rows.where(F.assert_true(condition, F.concat_ws(" ", F.lit(message), *map(quoted, evidence))).isNull())
+
+
+def _read_whole_files(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    schema = StructType([StructField(name, StringType()) for name in (*names, _UNEVEN)])
+    rows = spark.read.options(**_WHOLE_FILES).csv(path, schema, enforceSchema=False, columnNameOfCorruptRecord=_UNEVEN)
+    fits = F.isnull(_UNEVEN) | (F.size(split_fields(F.btrim(_UNEVEN, F.lit("\r\n")))) <= len(names))
+    # Naming every cell in the message also keeps Spark from pruning columns, which would hide the surplus.
+    return _require(rows, fits, _TOO_LONG, *names).drop(_UNEVEN)
+
+
+def _split_into_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    fields, is_header = F.col("fields"), F.col("is_header")
+    rows = with_costly_columns(records, fields=split_fields(F.col("record")))
+    rows = _require(rows, ~is_header | (fields == F.lit(list(names))), "a file has another header:", "record")
+    rows = _require(rows, F.size(fields) <= len(names), _TOO_LONG, "record")
+    cells = (F.get(fields, place).alias(name) for place, name in enumerate(names))
+    return filter_after(rows, ~is_header).select(*cells)
 
 
 def read_csv(
-    spark: SparkSession, path: str, *, markers: Sequence[str] = MISSING_MARKERS, multiline: bool = True
+    spark: SparkSession, path: str, markers: Sequence[str] = MISSING_MARKERS, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """Read every column as text, with the missing-value `markers` as null.
+    """Read every column as text, with the missing-value `markers` as null. Cells may hold line breaks.
 
     Short records are padded with nulls. A record longer than the header fails the scan, since its
-    surplus would be lost unseen. A file whose cells may hold line breaks cannot be split, so one
-    task reads it: deliver a large source as many files, or pass `multiline=False` if it has none.
+    surplus would be lost unseen.
     """
-    options = {**_DIALECT, "multiLine": multiline, "unescapedQuoteHandling": "STOP_AT_CLOSING_QUOTE"}
-    names = spark.read.options(**options).csv(path).columns
+    names = spark.read.options(**_WHOLE_FILES).csv(path).columns
     if not names:
         raise JobError(f"{path} has no header")
-    schema = StructType([StructField(name, StringType()) for name in (*names, _UNEVEN)])
-    rows = spark.read.options(**options).csv(path, schema, enforceSchema=False, columnNameOfCorruptRecord=_UNEVEN)
-    fits = F.isnull(_UNEVEN) | (F.size(split_fields(F.btrim(_UNEVEN, F.lit("\r\n")))) <= len(names))
-    # Naming every cell in the message also keeps Spark from pruning columns, which would hide the surplus.
-    message = F.concat_ws(" ", F.lit("a record has more fields than the header:"), *map(column, names))
-    return null_markers(rows.where(F.assert_true(fits, message).isNull()).drop(_UNEVEN), names, markers)
+    if file_totals(spark, path).largest_bytes > whole_file_bytes:
+        lines = csv_lines.read_lines(spark, path)
+        if csv_lines.quotes_can_be_counted(lines):
+            return null_markers(_split_into_columns(csv_lines.join_lines(lines), names), names, markers)
+        log.warning("%s has unpaired quotes, so each of its files must be read by a single task", path)
+    return null_markers(_read_whole_files(spark, path, names), names, markers)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from goalmart.functions.columns import first_match, record
 from goalmart.functions.csv_text import has_unclosed_quote, split_fields, split_records
-from goalmart.functions.parsing import MISSING_MARKERS
+from goalmart.functions.parsing import without_marker
+from goalmart.operators.cleaning import null_markers
 from goalmart.operators.frames import spread
 
 ACCEPTED = "ok"
@@ -52,8 +53,7 @@ def _place(name: Column) -> Column:
 
 def _cell(place: Column) -> Column:
     """A record's field, or null if it is absent or a missing-value marker."""
-    text = F.get("_fields", place)
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    return without_marker(F.get("_fields", place))
 
 
 def judge_deliveries(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -76,21 +76,21 @@ def delivered_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     expected = F.lit(list(columns))
     unknown = F.array_except("header", expected)
     layout = {"_known": F.transform(expected, _place), "_unknown": unknown, "_others": F.transform(unknown, _place)}
-    values = F.col("_values")
-    return (
+    known = F.col("_known")
+    records = (
         _split(files)
         .withColumns(layout)
         .select("file_name", "modified_at", *layout, F.posexplode_outer("records").alias("_index", "_fields"))
         .where("_index IS NOT NULL")
-        .withColumn("_values", F.transform("_known", _cell))
         .select(
             "file_name",
             "modified_at",
             (F.col("_index").cast("bigint") + 1).alias("record_no"),
-            *(F.get(values, place).alias(name) for place, name in enumerate(columns)),
+            *(F.get("_fields", known[place]).alias(name) for place, name in enumerate(columns)),
             F.map_from_arrays("_unknown", F.transform("_others", _cell)).alias("_extra"),
         )
     )
+    return null_markers(records, columns)
 
 
 def delivered_cells(files: DataFrame) -> DataFrame:

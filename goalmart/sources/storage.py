@@ -3,11 +3,25 @@
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
+from pyspark.sql import functions as F
 
 from goalmart.errors import JobError
 
 
+def file_totals(spark: SparkSession, path: str) -> Row:
+    """`size_bytes`, `largest_bytes` and the last `written_micros` of the files under the path.
+
+    Markers and checksums do not count. Only the listing is used; no file is opened.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listing.agg(
+        F.zeroifnull(F.sum("length")).alias("size_bytes"),
+        F.zeroifnull(F.max("length")).alias("largest_bytes"),
+        F.unix_micros(F.max("modificationTime")).alias("written_micros"),
+    ).first()
+
+
 class Storage:
     """The file system that holds `location`, with the session's credentials and settings."""
 

@@ -83,6 +83,11 @@ def _with_size(files: DataFrame) -> DataFrame:
     return files.withColumn("body_bytes", F.octet_length("body").cast("bigint")).drop("body")
 
 
+def waiting_files(lake: Lake, inbox: Inbox, suffix: str = "") -> DataFrame:
+    """Name, arrival and size of the files that were not consumed yet. A packed inbox holds the consumed ones too."""
+    return _with_size(inbox.files(suffix)).join(read_archive(lake), "file_name", "left_anti")
+
+
 def rejected_files(lake: Lake) -> DataFrame:
     """The corrupt files by name, for their senders to look into."""
     return _with_size(read_archive(lake).where(F.col("outcome") == REJECTED)).drop("outcome")
@@ -92,7 +97,7 @@ def account_for_files(lake: Lake, inbox: Inbox) -> DataFrame:
     """Where each file that ever arrived is now, what became of it and how many events it gave."""
     archived = _with_size(read_archive(lake))
     outcome = F.when(F.col("file_name").endswith(EVENT_SUFFIX), "pending").otherwise("ignored")
-    waiting = _with_size(inbox.files()).join(archived, "file_name", "left_anti").withColumn("outcome", outcome)
+    waiting = waiting_files(lake, inbox).withColumn("outcome", outcome)
     events = read_events(lake).groupBy(F.col("_source_file").alias("file_name")).count()
     return (
         union_labelled("folder", {EVENT_ARCHIVE.name: archived, EVENT_INBOX: waiting})

@@ -31,6 +31,11 @@ def stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumer.account_for_files(_consumed(data), data.event_inbox())
 
 
+def stream_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrupt files that the consumer met, by name, for their senders to look into."""
+    return consumer.rejected_files(_consumed(Dataset(spark, data_dir)))
+
+
 def stream_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that incoming events carry, to notice changes at the senders."""
     lake = Lake.scratch(spark)

@@ -13,7 +13,12 @@ from goalmart.sources.dataset_sql import (
     utc,
 )
 
-_TEXT_KEYS = {"event_id": "event_id", "event_timestamp": "timestamp", "event_type": "event_type", "id_municipio": "id_municipio"}
+_TEXT_KEYS = {
+    "event_id": "event_id",
+    "event_timestamp": "timestamp",
+    "event_type": "event_type",
+    "id_municipio": "id_municipio",
+}
 _DECLARED = "('event_id', 'timestamp', 'event_type', 'id_municipio', 'taxa_alfabetizacao_atualizada')"
 _TEXT_FIELDS = listed(
     f"max(value) FILTER (key = '{key}' AND type IN ('VARCHAR', 'BIGINT', 'UBIGINT')) AS {column}"
@@ -34,6 +39,10 @@ STREAM_ARCHIVE = statement("""
         strlen(event_files.body) AS body_bytes, coalesce(is_valid::BIGINT, 0) AS event_rows
     FROM event_files LEFT JOIN json_files USING (file_name)""")
 
+STREAM_REJECTED_FILES = statement(f"""
+    SELECT file_name, {utc("modified_at")} AS modified_at, strlen(body) AS body_bytes
+    FROM json_files WHERE NOT is_valid""")
+
 STREAM_SCHEMA_DRIFT = statement(f"""
     SELECT key AS json_key,
         CASE WHEN type = 'VARCHAR' THEN 'string' WHEN type IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN 'number'

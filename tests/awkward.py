@@ -125,7 +125,9 @@ def _inventory() -> list[tuple]:
 
 
 def write_awkward_tables(base: Path, folder: Path) -> str:
-    flood = [result("HOT", 2024, f"{40 + place % 97 / 7:.2f}", 2 + place % 4, media_portugues=place) for place in range(500)]
+    flood = [
+        result("HOT", 2024, f"{40 + place % 97 / 7:.2f}", 2 + place % 4, media_portugues=place) for place in range(500)
+    ]
     added = {
         "indicador_municipio": as_text("indicador_municipio", _results() + flood),
         "indicador_uf": as_text("indicador_uf", _results()),

@@ -15,6 +15,8 @@ def test_every_job_runs_on_one_lake(lake, tmp_path, capsys):
     sources = write_csv_sources(tmp_path / "csv", tidy_sources())
     assert "painel_nacional" in run("daily", "--sources", sources)
     assert "false" not in run("audit", "--sources", sources)
+    # Two states are too few for a national ranking.
+    assert main(["accept", "--lake", lake.root]) == 1
 
     # A made-up delivery and two made-up events.
     deliveries, inbox = tmp_path / "deliveries", tmp_path / "streaming_raw"
@@ -47,6 +49,12 @@ def test_failed_job_ends_with_status_one_and_names_the_cause(lake, caplog):
     assert main(["gold", "--lake", lake.root]) == 1
 
 
+def test_new_source_is_profiled_with_inferred_types(spark, tmp_path, capsys):
+    (tmp_path / "new.csv").write_text("pupils,school\n1,a\n2,NA\n3,b\n10,b\n")
+    assert main(["profile", str(tmp_path / "new.csv")]) == 0
+    assert {"bigint", "1.75", "4.75", "25.0"} <= set(capsys.readouterr().out.replace("|", " ").split())
+
+
 def test_named_query_is_listed_and_written_whole(spark, small_tables, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "key_overlap: " in capsys.readouterr().out

@@ -6,7 +6,15 @@ import pytest
 
 from goalmart import catalog
 from goalmart.errors import JobError, MissingTableError, QualityGateError
-from goalmart.literacy import MUNICIPAL_RESULTS, MUNICIPAL_TARGETS, MUNICIPALITIES, RATE, STATE_RESULTS, STATE_TARGETS, STATES
+from goalmart.literacy import (
+    MUNICIPAL_RESULTS,
+    MUNICIPAL_TARGETS,
+    MUNICIPALITIES,
+    RATE,
+    STATE_RESULTS,
+    STATE_TARGETS,
+    STATES,
+)
 from goalmart.operators.lineage import LINEAGE_COLUMNS
 from goalmart.plans import marts, silver
 from goalmart.plans.bronze import run_bronze
@@ -30,14 +38,17 @@ def states(spark):
         ("RS", 2024): (45.63, 44.23, 44.67),
         ("RS", 2023): (63.18, 63.55, 63.43),
     }
-    results = [result(*key, rate, network) for key in rates for rate, network in zip(rates[key], (2, 3, 5), strict=True)]
+    results = [result(*key, rate, code) for key in rates for rate, code in zip(rates[key], (2, 3, 5), strict=True)]
     stated = [target(state, 2024, value) for state, value in {"CE": 80, "GO": 68.9, "SC": 64.5, "RS": 66.2}.items()]
-    return silver.consolidate(clean_frame(spark, STATE_RESULTS, results), clean_frame(spark, STATE_TARGETS, stated), STATES)
+    return silver.consolidate(
+        clean_frame(spark, STATE_RESULTS, results), clean_frame(spark, STATE_TARGETS, stated), STATES
+    )
 
 
 def test_worked_example_of_target_against_actual(states):
+    shown = ("sigla_uf", "ano", "diferenca_meta", "pct_atingimento_meta", "classificacao")
     assert_rows(
-        marts.target_vs_actual(states).select("sigla_uf", "ano", "diferenca_meta", "pct_atingimento_meta", "classificacao"),
+        marts.target_vs_actual(states).select(*shown),
         [
             ("CE", 2024, 3.01, 103.8, "Na meta"),
             ("GO", 2024, 7.48, 110.9, "Acima da meta"),
@@ -67,7 +78,8 @@ def test_worked_example_of_the_ranking(states):
 def test_evolution_is_stored_by_descending_change_with_a_column_per_year(states, lake):
     stored = lake.replace(catalog.STATE_EVOLUTION, marts.state_evolution(states)).collect()
     assert [name for name in stored[0].asDict() if name.startswith("taxa_")] == ["taxa_2023", "taxa_2024"]
-    assert [(row.sigla_uf, *row[-3:]) for row in stored[:2]] == [("RS", -18.54, -29.3, "Piorou"), ("AC", None, None, "Estável")]
+    changes = [(row.sigla_uf, *row[-3:]) for row in stored]
+    assert changes[:2] == [("RS", -18.54, -29.3, "Piorou"), ("AC", None, None, "Estável")]
 
 
 def test_scorecard_from_the_joined_table_equals_the_direct_one(spark, awkward_tables):
@@ -87,8 +99,10 @@ def test_daily_run_accounts_for_every_row_and_can_be_repeated(lake, tmp_path):
 
     bronze = lake.read(catalog.BRONZE["indicador_municipio"])
     assert {kind for _, kind in bronze.dtypes} == {"string"}
-    assert [row[1:] for row in bronze.select(*LINEAGE_COLUMNS).distinct().collect()] == [("indicador_municipio.csv", "1.0.0")]
-    assert {path.name for path in Path(lake.path(catalog.MUNICIPAL_SCORECARD)).glob("ano=*")} == {"ano=2023", "ano=2024"}
+    loads = bronze.select(*LINEAGE_COLUMNS).distinct().collect()
+    assert [load[1:] for load in loads] == [("indicador_municipio.csv", "1.0.0")]
+    folders = Path(lake.path(catalog.MUNICIPAL_SCORECARD)).glob("ano=*")
+    assert {path.name for path in folders} == {"ano=2023", "ano=2024"}
     accepted = rules.gold_acceptance({table: lake.read(table) for table in catalog.GOLD.values()})
     assert [check.check_name for check in accepted.collect() if not check.passed] == ["ranking_size"]
 
@@ -116,7 +130,8 @@ def test_bad_sources_keep_their_earlier_load_and_stop_the_run(lake, tmp_path):
 def test_failed_gate_leaves_earlier_silver_untouched(spark, lake):
     sources = tidy_sources()
     sources["meta_uf"].append(target("AA", 2024, 61))
-    assert all(gate.passed and gate.published for gate in silver.publish_gated(lake, bronze_frames(spark, sources)).collect())
+    gates = silver.publish_gated(lake, bronze_frames(spark, sources)).collect()
+    assert all(gate.passed and gate.published for gate in gates)
     assert lake.read(catalog.SILVER["uf_consolidado"]).count() == 4
     published = data_files(f"{lake.root}/silver")
 
@@ -143,7 +158,8 @@ def test_gold_needs_all_inputs_but_survives_one_failed_table(spark, lake):
 
 def test_backfill_rebuilds_one_year_only(spark, lake):
     results = clean_frame(spark, MUNICIPAL_RESULTS, [result("1", 2023, 10), result("1", 2024, 20)])
-    targets = lake.replace(catalog.SILVER["meta_municipio"], clean_frame(spark, MUNICIPAL_TARGETS, [target("1", 2024, 25)]))
+    targets = clean_frame(spark, MUNICIPAL_TARGETS, [target("1", 2024, 25)])
+    lake.replace(catalog.SILVER["meta_municipio"], targets)
     lake.replace(catalog.MUNICIPAL_SCORECARD, marts.municipal_scorecard_of(results, targets))
     other_year = data_files(f"{lake.path(catalog.MUNICIPAL_SCORECARD)}/ano=2023")
 

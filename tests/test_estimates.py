@@ -33,7 +33,8 @@ def test_quartiles_are_within_a_percent_of_their_rank(spark, medium_tables):
         medium_tables,
         """SELECT sigla_uf, date_trunc('month', event_time)::DATE, list_sort(list(taxa_alfabetizacao_atualizada))
         FROM timed_events LEFT JOIN municipality_profile USING (id_municipio)
-        WHERE event_type = 'nova_medicao_desempenho' AND taxa_alfabetizacao_atualizada BETWEEN 0 AND 100 GROUP BY ALL""",
+        WHERE event_type = 'nova_medicao_desempenho' AND taxa_alfabetizacao_atualizada BETWEEN 0 AND 100
+        GROUP BY ALL""",
     )
     found = {row[:2]: row for row in analytics.approx_rate_quartiles(spark, medium_tables).collect()}
     assert len(found) == len(exact)
@@ -50,7 +51,8 @@ def test_distinct_senders_are_within_five_percent(spark, data_root):
     exact = _fetch(
         tables,
         """SELECT span, count(*), count(DISTINCT id_municipio) FROM (
-            SELECT id_municipio, unnest([strftime(event_time, '%Y-%m-%d'), strftime(event_time, '%Y-%m'), 'all']) AS span
+            SELECT id_municipio,
+                unnest([strftime(event_time, '%Y-%m-%d'), strftime(event_time, '%Y-%m'), 'all']) AS span
             FROM timed_events WHERE id_municipio IS NOT NULL
         ) GROUP BY span""",
     )
@@ -62,7 +64,9 @@ def test_distinct_senders_are_within_five_percent(spark, data_root):
 
 
 def test_busiest_senders_are_found_among_many_quiet_ones(spark):
-    sender = "CASE WHEN id < 100 THEN 'early' WHEN id % 200 = 150 THEN '' WHEN id % 3 = 0 THEN 'flood' ELSE string(id) END"
+    sender = """CASE
+        WHEN id < 100 THEN 'early' WHEN id % 200 = 150 THEN '' WHEN id % 3 = 0 THEN 'flood' ELSE string(id)
+    END"""
     events = spark.range(20_000, numPartitions=4).selectExpr(f"{sender} AS id_municipio")
     counts = Counter(row[0] for row in events.collect())
     found = event_history.busiest_municipalities(events.union(spark.sql("SELECT NULL")))
@@ -114,7 +118,8 @@ def test_risk_separates_misses_from_hits(data, predicted):
 
 
 def test_without_history_the_forecast_repeats_the_last_rate(spark):
-    results = clean_frame(spark, MUNICIPAL_RESULTS, [result("1", 2024, 55), result("2", 2023, 1), result("3", 2024, 101)])
+    rows = [result("1", 2024, 55), result("2", 2023, 1), result("3", 2024, 101)]
+    results = clean_frame(spark, MUNICIPAL_RESULTS, rows)
     assert_rows(forecast.forecast_rates(results, _register(spark, [])).rows, [("1", 55.0, 55.0, None)])
 
 
@@ -133,7 +138,9 @@ def test_clusters_are_settled_ordered_and_tighter_than_a_cut_by_rate(data):
     assert_rows(clusters.cluster_profiles(clustered), profiles)
 
 
-@pytest.mark.parametrize(("rates", "groups"), [([], 0), ([50.1] * 7, 1), ([1, 1, 2, 3], 3), ([0] * 40 + [1, 2, 3, 4, 99], 5)])
+@pytest.mark.parametrize(
+    ("rates", "groups"), [([], 0), ([50.1] * 7, 1), ([1, 1, 2, 3], 3), ([0] * 40 + [1, 2, 3, 4, 99], 5)]
+)
 def test_there_are_five_clusters_unless_there_are_fewer_points(spark, rates, groups):
     results = clean_frame(spark, MUNICIPAL_RESULTS, [result(place, 2024, rate) for place, rate in enumerate(rates)])
     register = _register(spark, [(str(place), 0.1, 0.1, 0.1) for place in range(len(rates))])
@@ -165,7 +172,9 @@ def test_goal_is_likelier_the_higher_the_line_ends(spark):
     paths = {"UP": (60, 66, 69, 75), "EDGE": (72, 71, 72, 75), "FLAT": (50, 52, 49, 51), "NEW": (70,)}
     results = [result(state, 2021 + step, rate) for state, path in paths.items() for step, rate in enumerate(path)]
     targets = [target("FLAT", 2023, 1), target("FLAT", 2024, 1, meta_alfabetizacao_2030=40), target("NONE", 2024, 1)]
-    chances = outlook.goal_chances(clean_frame(spark, STATE_RESULTS, results), clean_frame(spark, STATE_TARGETS, targets))
+    chances = outlook.goal_chances(
+        clean_frame(spark, STATE_RESULTS, results), clean_frame(spark, STATE_TARGETS, targets)
+    )
     found = {row.sigla_uf: row for row in chances.collect()}
     assert found["UP"].probability > 0.99 and found["FLAT"].probability < 0.01
     assert (found["EDGE"].projected_2030, found["EDGE"].probability) == pytest.approx((80, 0.5))

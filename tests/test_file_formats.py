@@ -1,5 +1,6 @@
 """The CSV and JSON readers against simple Python ones. All file contents, valid or corrupt, are made up."""
 
+import csv
 import json
 import math
 import random
@@ -12,12 +13,13 @@ from goalmart.functions.parsing import MISSING_MARKERS
 from goalmart.literacy import EVENT_RATE
 from goalmart.operators.frames import small_frame
 from goalmart.quality.profiling import with_inferred_types
-from goalmart.sources.csv_files import read_csv, write_csv
+from goalmart.sources import csv_lines
+from goalmart.sources.csv_files import WHOLE_FILE_BYTES, read_csv, write_csv
 from goalmart.sources.deliveries import delivered_records, judge_deliveries
 from goalmart.sources.event_files import DECLARED_KEYS, events_in, keys_in, parse_files
 from goalmart.sources.inbox import FILE_SCHEMA
 from tests.comparing import assert_rows
-from tests.samples import add_parquet_file, arrival, event_body, file_frame
+from tests.samples import add_parquet_file, arrival, event_body, file_frame, session_settings
 
 
 def _stored_files(spark, tmp_path, bodies, suffix):
@@ -130,29 +132,61 @@ def test_damaged_json_is_judged_as_by_the_standard_library(spark, tmp_path):
 
 def test_unknown_keys_keep_their_values(spark):
     nested = {"n": [1.5, "a|", None], 'q"|': {"7": "7"}}
-    files = file_frame(spark, [("a.json", arrival(), event_body(nested=nested, text="x|", number=3, flag=False, no=None))])
+    body = event_body(nested=nested, text="x|", number=3, flag=False, no=None)
+    files = file_frame(spark, [("a.json", arrival(), body)])
     extra = events_in(parse_files(files)).first()["_extra"]
     assert json.loads(extra.pop("nested")) == nested
     assert extra == {"text": "x|", "number": "3", "flag": "false", "no": None}
 
 
-def test_text_survives_the_trip_through_csv(spark, tmp_path):
-    texts = ["001", " a ", " ", 'say "hi"', '"', '""', "a,b", "x\ny", "x\r\ny", "x\ry", "\n", "\\", '\\"', "#c", "ação", "\0"]
-    rows = [(text, text) for text in texts] + [(None, None)]
+@pytest.fixture(params=[WHOLE_FILE_BYTES, 0], ids=["whole files", "split files"])
+def read(request, spark):
+    """Read a source as small files are read, and as files that are too large for one task."""
+    return lambda path: read_csv(spark, str(path), whole_file_bytes=request.param)
+
+
+def test_text_survives_the_trip_through_csv(spark, tmp_path, read):
+    texts = ["001", " a ", " ", 'say "hi"', '"', '""', "a,b", "\\", '\\"', "#c", "ação", "\0"]
+    rows = [(text, text) for text in (*texts, "x\ny", "x\r\ny", "x\ry", "\n", None)]
     write_csv(small_frame(spark, [*rows, ("NA", "")], "a string, b string"), str(tmp_path / "out.csv"))
-    assert_rows(read_csv(spark, str(tmp_path / "out.csv")), [*rows, (None, None)])
+    assert_rows(read(tmp_path / "out.csv"), [*rows, (None, None)])
+
+
+def test_records_of_many_lines_survive_any_split_of_their_file(spark, tmp_path):
+    chance = random.Random(6)
+    pieces = ["a", " ", ",", '"', "\n", "\n\n", "\r\n", "é" * 40]
+    rows = [tuple("".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in "ab") for _ in range(600)]
+    rows.append(("longer than a split\n" * 500, "end"))
+    for name, part in {"one.csv": rows[:300], "two.csv": rows[300:]}.items():
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerows([("a", "b"), *part])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        lines = csv_lines.read_lines(spark, str(tmp_path))
+        assert lines.select("file", "_slice").distinct().count() > 15 and csv_lines.quotes_can_be_counted(lines)
+        assert_rows(read_csv(spark, str(tmp_path), whole_file_bytes=0), rows)
+
+
+def test_quotes_that_are_plain_text_do_not_join_records(tmp_path, read):
+    (tmp_path / "inches.csv").write_text('a,b\n1,5"\n2,"x\ny"\n3,6"\n')
+    assert_rows(read(tmp_path / "inches.csv"), [("1", '5"'), ("2", "x\ny"), ("3", '6"')])
+
+
+def test_files_of_one_source_must_share_their_header(tmp_path, read):
+    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "two.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(TABLE_FAILURES, match="header"):
+        read(tmp_path).collect()
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_csv_source_pads_short_records_and_refuses_long_ones(spark, tmp_path, multiline):
+def test_csv_source_pads_short_records_and_refuses_long_ones(tmp_path, read):
     (tmp_path / "short.csv").write_bytes(b'\xef\xbb\xbfa,b.c\r\n"1,1"\r\n\r\n2,3\r\n')
-    short = read_csv(spark, str(tmp_path / "short.csv"), multiline=multiline)
+    short = read(tmp_path / "short.csv")
     assert short.columns == ["a", "b.c"]
     assert_rows(short, [("1,1", None), ("2", "3")])
 
     (tmp_path / "long.csv").write_text("a,b\n1,2\n1,2,3\n")
     with pytest.raises(TABLE_FAILURES, match="more fields than the header"):
-        read_csv(spark, str(tmp_path / "long.csv"), multiline=multiline).count()
+        read(tmp_path / "long.csv").count()
 
 
 def test_types_are_inferred_from_every_record(spark, tmp_path):

@@ -32,7 +32,8 @@ def test_any_text_can_name_a_column(spark):
 
 def test_number_is_stricter_than_a_cast(spark):
     read = {"1e3": 1000.0, " +7.50 ": 7.5, ".5": 0.5, "5.": 5.0, "-0.1E-1": -0.01, "007": 7.0}
-    refused = ["abc", "1,5", "NaN", "inf", "Infinity", "1d", "1f", "0x1p3", "61%", "", ".", "1e", "1e999", "1\n", "\t1", "٣"]
+    refused = ["abc", "1,5", "NaN", "inf", "Infinity", "1d", "1f", "0x1p3", "61%", "", ".", "1e", "1e999"]
+    refused += ["1\n", "\t1", "٣"]
     assert_gives(spark, number(F.col("x")), read | dict.fromkeys([*refused, None]))
 
 
@@ -137,7 +138,8 @@ def test_class_follows_the_rounded_gap(spark):
 
 
 def test_unknown_change_is_stable_unless_asked_otherwise(spark):
-    assert_gives(spark, scoring.trend(F.col("x")), {1.0: "Melhorou", -1.0: "Piorou", 0.0: "Estável", None: "Estável"}, "double")
+    labels = {1.0: "Melhorou", -1.0: "Piorou", 0.0: "Estável", None: "Estável"}
+    assert_gives(spark, scoring.trend(F.col("x")), labels, "double")
     assert_gives(spark, scoring.trend(F.col("x"), null_label=None), {0.0: "Estável", None: None}, "double")
 
 

@@ -47,7 +47,8 @@ def test_malformed_files_and_unknown_columns_are_kept(spark, lake):
     revisions.vet_deliveries(lake, files)
     assert_rows(lake.read(catalog.REJECTED_DELIVERIES).drop("modified_at"), [("m.csv", MALFORMED[2], "unclosed_quote")])
     landed = revisions.land_deliveries(lake, files).select("record_no", "_extra", "_source_file", "_job_version")
-    assert_rows(landed, [(place, {"nota": note}, "z.csv", "1.0.0") for place, note in enumerate(["ver", None, None], 1)])
+    notes = enumerate(["ver", None, None], 1)
+    assert_rows(landed, [(place, {"nota": note}, "z.csv", "1.0.0") for place, note in notes])
 
 
 def test_late_event_never_overwrites_a_newer_target(spark, lake):

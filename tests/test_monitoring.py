@@ -29,7 +29,8 @@ def test_each_kind_of_trouble_raises_its_alert(spark, lake, tmp_path):
         lake.replace(table, spark.range(rows, numPartitions=1))
     Path(lake.path(broken), "part-z.parquet").write_text("made-up bytes that are not a Parquet file")
 
-    found = inspect_lake(lake, _inbox(spark, tmp_path / "in", 3), tables=[sound, short, tiny, absent, broken], max_pending=2)
+    inbox = _inbox(spark, tmp_path / "in", 3)
+    found = inspect_lake(lake, inbox, tables=[sound, short, tiny, absent, broken], max_pending=2)
     assert_rows(
         found.alerts().select("tabela", "tipo"),
         [

@@ -74,7 +74,7 @@ def test_asof_join_takes_the_latest_row_at_or_before(spark, many_slices):
         "since",
     )
     expected = [
-        (key, time, place, max((since for other, since in updates if key and other == key and since <= time), default=None))
+        (key, time, place, max((at for other, at in updates if key and other == key and at <= time), default=None))
         for key, time, place in probes
     ]
     assert_rows(found, expected)

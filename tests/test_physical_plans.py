@@ -63,7 +63,8 @@ def test_reports_scan_each_table_once_and_join_nothing(spark, small_tables, plan
 
 
 def test_top_rows_are_chosen_before_the_shuffle(spark, small_tables, plan_of):
-    assert re.search(r"WindowGroupLimit .* Partial", plan_of(analytics.largest_shortfalls(spark, small_tables), "simple"))
+    plan = plan_of(analytics.largest_shortfalls(spark, small_tables), "simple")
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
 def test_readers_of_one_year_skip_the_other_folders(spark, lake, plan_of):

@@ -19,14 +19,17 @@ def test_copies_with_nulls_count_whatever_their_lineage(spark):
 
 
 def test_null_limit_is_exclusive_and_ignores_lineage(spark):
-    rows = spark.range(100).selectExpr("if(id < 20, NULL, 1) AS a", "if(id < 21, NULL, 1) AS `b.c`", "NULL AS _job_version")
+    rows = spark.range(100).selectExpr(
+        "if(id < 20, NULL, 1) AS a", "if(id < 21, NULL, 1) AS `b.c`", "NULL AS _job_version"
+    )
     assert_rows(checks.null_report(rows), [("b.c", 21, 100, 21.0)])
     assert checks.null_report(rows, limit_pct=19.9).count() == 2
     assert_rows(checks.null_report(rows.limit(0)), [])
 
 
 def test_only_percentages_may_not_pass_100(spark):
-    rows = small_frame(spark, [("100", 750.0), ("100.01", -1.0), ("-1", 0.0), ("-0", None)], "TAXA string, score double")
+    cells = [("100", 750.0), ("100.01", -1.0), ("-1", 0.0), ("-0", None)]
+    rows = small_frame(spark, cells, "TAXA string, score double")
     assert_rows(
         checks.consistency_report(rows),
         [("TAXA", checks.ABOVE_100, 1), ("TAXA", checks.NEGATIVE, 1), ("score", checks.NEGATIVE, 1)],

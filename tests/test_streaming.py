@@ -36,7 +36,8 @@ def _names(folder) -> set[str]:
 def folders(spark, tmp_path):
     raw, processed = tmp_path / "raw", tmp_path / "processed"
     raw.mkdir()
-    bodies = {"a+b 1%.json": event_body("1"), "b.json": event_body("2"), "cut.json": "{", "empty.json": "", "c.tmp": "{}"}
+    bodies = {"a+b 1%.json": event_body("1"), "b.json": event_body("2")}
+    bodies |= {"cut.json": "{", "empty.json": "", "c.tmp": "{}"}
     for name, body in bodies.items():
         (raw / name).write_text(body)
     return FolderInbox(spark, raw, processed), raw, processed, bodies
@@ -46,7 +47,8 @@ def test_folder_is_drained_into_events_and_archive(lake, folders):
     inbox, raw, processed, bodies = folders
     inbox.files_per_batch = 2
     finish(consumer.start_consumer(lake, inbox, every=None))
-    assert_rows(consumer.read_events(lake).select("id_municipio", "_source_file"), [("1", "a+b 1%.json"), ("2", "b.json")])
+    stored = consumer.read_events(lake).select("id_municipio", "_source_file")
+    assert_rows(stored, [("1", "a+b 1%.json"), ("2", "b.json")])
     assert _names(raw) == {"c.tmp"}
     assert {path.name: path.read_text() for path in processed.iterdir()} | {"c.tmp": "{}"} == bodies
     assert_rows(consumer.rejected_files(lake).select("file_name"), [("cut.json",), ("empty.json",)])
