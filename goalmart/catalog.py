@@ -1,7 +1,7 @@
 """Every table of the lake: its layer, its name and how its files are laid out."""
 
 from goalmart.literacy import AREA_LEVELS, EVENT_RATE, EVENT_SCHEMA, SOURCES, Source
-from goalmart.sources.inbox import FILE_SCHEMA
+from goalmart.sources.inbox import FILE_SCHEMA, PROCESSED
 from goalmart.sources.lake import BUCKET, Table
 
 
@@ -36,7 +36,7 @@ REJECTED_DELIVERIES = Table("quarantine", "deliveries")
 # Events: what reports call their inbox, where they are stored, and the tables that follow them.
 EVENT_INBOX = "streaming_raw"
 EVENTS = Table("bronze", "streaming_eventos", appended=True, schema=f"{EVENT_SCHEMA}, _extra map<string, string>")
-EVENT_ARCHIVE = Table("archive", "streaming_processed", appended=True, schema=f"{FILE_SCHEMA}, outcome string")
+EVENT_ARCHIVE = Table("archive", PROCESSED, appended=True, schema=f"{FILE_SCHEMA}, outcome string")
 COMPACTED_EVENTS = Table("bronze", "events_by_day", partition_by="event_date")
 REFINED_EVENTS = Table(
     "silver",

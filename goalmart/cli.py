@@ -146,8 +146,7 @@ def _fold_events(args: Namespace) -> None:
 
 def _consume(args: Namespace) -> None:
     """Consume an inbox of JSON event files into Bronze."""
-    beside_inbox = posixpath.join(posixpath.dirname(args.inbox.rstrip("/")), catalog.EVENT_ARCHIVE.name)
-    finish(consumer.start_consumer(_lake(args), _inbox(args, args.processed or beside_inbox), _every(args)))
+    finish(consumer.start_consumer(_lake(args), _inbox(args, args.processed), _every(args)))
 
 
 def _follow(args: Namespace) -> None:

@@ -20,16 +20,20 @@ def column(name: str) -> Column:
 
 
 @lru_cache(maxsize=512)
-def _applied(context: SparkContext, function: Callable[..., Column], name: str, *options: Hashable) -> Column:
-    return function(column(name), *options)
+def _per_cell(context: SparkContext, function: Callable[..., Column], name: str, *options: Hashable) -> Column:
+    value = function(column(name), *options)
+    # Spark evaluates an expression that occurs twice only once, in a generated method of its own. Inlined,
+    # the parsers of a wide table pass the 8 KB above which the JVM stops compiling a method.
+    return F.least(value, value)
 
 
-def applied(function: Callable[..., Column], name: str, *options: Hashable) -> Column:
-    """`function` of the named column, built only once per Spark context.
+def per_cell(function: Callable[..., Column], name: str, *options: Hashable) -> Column:
+    """`function` of the named column, for functions that are applied to every column of wide tables.
 
-    Each step of building an expression is a call into the JVM, and the sources share most column names.
+    Each step of building an expression is a call into the JVM, and the sources share most column
+    names, so the expression is built once per Spark context.
     """
-    return _applied(SparkContext.getOrCreate(), function, name, *options)
+    return _per_cell(SparkContext.getOrCreate(), function, name, *options)
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

@@ -1,5 +1,6 @@
 """Strict readers of numbers, times and names in text. Text that does not qualify reads as null."""
 
+import math
 import unicodedata
 from collections.abc import Sequence
 
@@ -46,10 +47,8 @@ def without_marker(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Co
 
 
 def finite(value: Column) -> Column:
-    """The double, or null for NaN and the infinities."""
-    # An infinity times zero is NaN. Spark computes a value that is used twice only once, in a method of
-    # its own, which also keeps the generated code of wide tables small enough for the JVM to compile.
-    return F.nanvl(value + value * 0.0, F.lit(None))
+    """The double, or null for NaN and the infinities. Only finite values are their own remainder by infinity."""
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def number(text: Column) -> Column:
@@ -69,7 +68,7 @@ def whole_number(text: Column) -> Column:
     """
     value = text.try_cast("double")
     plain = F.when(text.rlike(_PLAIN_WHOLE), F.substring_index(text, ".", 1).try_cast("bigint"))
-    return plain.when(text.rlike(_OTHER_WHOLE) & (F.rint(value) == value), value.try_cast("bigint"))
+    return plain.when(text.rlike(_OTHER_WHOLE) & (value % 1 == 0), value.try_cast("bigint"))
 
 
 def instant(text: Column) -> Column:

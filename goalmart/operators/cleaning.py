@@ -9,9 +9,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from goalmart.functions.columns import any_null, any_of, applied, column, sum_of
+from goalmart.functions.columns import any_null, any_of, column, per_cell, sum_of
 from goalmart.functions.parsing import MISSING_MARKERS, number, whole_number, without_marker
 from goalmart.literacy import Source
+from goalmart.operators.joins import balanced_join, hot_keys_among
 from goalmart.operators.lineage import drop_lineage
 from goalmart.sources.scratch import materialize
 
@@ -21,13 +22,13 @@ DUPLICATE = "duplicate"
 
 def null_markers(text: DataFrame, columns: Iterable[str], markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
     """Turn the cells of the columns that are exactly a missing-value marker into null."""
-    return text.withColumns({name: applied(without_marker, name, tuple(markers)) for name in columns})
+    return text.withColumns({name: per_cell(without_marker, name, tuple(markers)) for name in columns})
 
 
 def conversions(columns: Iterable[str], source: Source) -> dict[str, Column]:
     """The expression that types each of the columns which the source lists as a number."""
     readers = dict.fromkeys(source.numbers, number) | dict.fromkeys(source.whole_numbers, whole_number)
-    return {name: applied(readers[name], name) for name in columns if name in readers}
+    return {name: per_cell(readers[name], name) for name in columns if name in readers}
 
 
 def _is_fraction(text: Column) -> Column:
@@ -36,7 +37,7 @@ def _is_fraction(text: Column) -> Column:
 
 def fraction_count(columns: Iterable[str], source: Source) -> Column:
     """How many of a row's whole-number cells hold a number that is not whole."""
-    return sum_of(applied(_is_fraction, name).cast("int") for name in columns if name in source.whole_numbers)
+    return sum_of(per_cell(_is_fraction, name).cast("int") for name in columns if name in source.whole_numbers)
 
 
 def typed_rows(bronze: DataFrame, source: Source) -> DataFrame:
@@ -63,9 +64,11 @@ def _suspects(text: DataFrame, source: Source) -> DataFrame:
     telling = [name for name in text.columns if name in (*source.key, *source.whole_numbers, *source.numbers[:2])]
     typed = {name: column(name) for name in telling} | conversions(telling, source)
     hashed = text.withColumn("_hash", F.xxhash64(*typed.values()))
-    is_suspect = (F.count("*") > 1) | F.bool_or(any_of(F.isnull(typed[name]) for name in source.key))
-    hashes = hashed.groupBy("_hash").agg(is_suspect.alias("_is_suspect")).where("_is_suspect").select("_hash")
-    return hashed.join(materialize(hashes, "suspects"), "_hash", "left_semi").drop("_hash")
+    is_keyless = any_of(F.isnull(typed[name]) for name in source.key)
+    counts = hashed.groupBy("_hash").agg(F.count("*").alias("size"), F.bool_or(is_keyless).alias("is_keyless"))
+    suspects = materialize(counts.where("size > 1 OR is_keyless"), "suspects")
+    hot = hot_keys_among(suspects, ["_hash"], "size")
+    return balanced_join(hashed, suspects.select("_hash"), ["_hash"], "inner", left_hot=hot).drop("_hash")
 
 
 def rejected_rows(bronze: DataFrame, source: Source) -> DataFrame:

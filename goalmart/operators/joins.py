@@ -1,9 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalmart.functions.columns import any_null, column
@@ -42,15 +42,26 @@ class HotKeys:
 NO_HOT_KEYS = HotKeys()
 
 
+def _cut_up(spark: SparkSession, largest: Iterable[tuple[int, int, int]]) -> HotKeys:
+    """The hot ones among keys that are given as their hash, their size and the size of the table."""
+    most_pieces = _PIECES_PER_TASK * parallel_tasks(spark)
+    pieces = {key: size // max(total // most_pieces, _SMALLEST_PIECE) for key, size, total in largest}
+    return HotKeys({key: count for key, count in pieces.items() if count > 1})
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys that hold at least half of a task's even share of the rows.
 
     This reads the key columns once into a frequent-items sketch of fixed size, and shuffles no row.
     """
-    most_pieces = _PIECES_PER_TASK * parallel_tasks(rows.sparkSession)
-    commonest = commonest_values(rows, _key_hash(keys), _MOST_HOT_KEYS).collect()
-    pieces = {key: count // max(total // most_pieces, _SMALLEST_PIECE) for key, count, total in commonest}
-    return HotKeys({key: count for key, count in pieces.items() if count > 1})
+    return _cut_up(rows.sparkSession, commonest_values(rows, _key_hash(keys), _MOST_HOT_KEYS).collect())
+
+
+def hot_keys_among(counts: DataFrame, keys: Sequence[str], count: str) -> HotKeys:
+    """As `find_hot_keys`, from rows that are counted already: one per key, with its size in the column `count`."""
+    largest = counts.select(_key_hash(keys), count).orderBy(F.desc(count)).take(_MOST_HOT_KEYS)
+    total = sum(size for _, size in largest)
+    return _cut_up(counts.sparkSession, [(key, size, total) for key, size in largest])
 
 
 def _salted(

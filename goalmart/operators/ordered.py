@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from goalmart.functions.columns import any_of
 from goalmart.operators.frames import union_all
+from goalmart.session import parallel_tasks
 from goalmart.sources.scratch import materialize
 
 
@@ -105,6 +106,8 @@ def scan(slices: DataFrame, group: Sequence[str] = (), /, **scans: Scan) -> Data
     )
     return (
         union_all([slices.withColumns({name: one.value for name, one in scans.items()}), carry_rows])
+        # Hashing the slices would give some tasks several and others none.
+        .repartitionById(parallel_tasks(slices.sparkSession), "_slice")
         .withColumns({name: one.finish(F.col(name), in_slice) for name, one in scans.items()})
         .where("_place IS NOT NULL")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from goalmart.errors import QualityGateError
-from goalmart.functions.columns import applied, column, quoted, record, total
+from goalmart.functions.columns import column, per_cell, quoted, record, total
 from goalmart.functions.decimals import percent, without_noise
 from goalmart.functions.parsing import number
 from goalmart.operators.frames import aggregate_to_rows, small_frame, union_all
@@ -92,8 +92,8 @@ def impossible_values(columns: Sequence[str]) -> dict[str, dict[str, Column]]:
     """By kind of impossible value and then by column, the condition that finds it, reading any cell as a number."""
     percentages = [name for name in columns if any(fragment in name.lower() for fragment in PERCENTAGE_FRAGMENTS)]
     return {
-        NEGATIVE: {name: applied(_is_negative, name) for name in columns},
-        ABOVE_100: {name: applied(_is_above_100, name) for name in percentages},
+        NEGATIVE: {name: per_cell(_is_negative, name) for name in columns},
+        ABOVE_100: {name: per_cell(_is_above_100, name) for name in percentages},
     }
 
 

@@ -14,11 +14,13 @@ from goalmart.operators.ordered import group_total, running_total, scan
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each `line` with its `file`, ready for `scan`. `odd` is 1 if the line has an odd number of quotes."""
+    # Only a file's last split is shorter than the others, so these numbers rise with the splits.
+    split_no = F.col("_metadata.file_block_start") / F.col("_metadata.file_block_length")
     return spark.read.text(path, lineSep="\n").select(
         F.col("value").alias("line"),
         (F.regexp_count("value", F.lit('"')) % 2).alias("odd"),
         F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("_slice"),
+        F.least(split_no, F.lit(2**31 - 1)).cast("int").alias("_slice"),
         F.monotonically_increasing_id().alias("_place"),
     )
 

@@ -4,6 +4,7 @@ An inbox is either a real folder or a Parquet table into which files have been p
 moving files costs one storage call each, so senders of very many files should pack them.
 """
 
+import posixpath
 from concurrent.futures import ThreadPoolExecutor
 from typing import Protocol
 from uuid import uuid4
@@ -15,6 +16,7 @@ from goalmart.operators.frames import small_frame
 from goalmart.sources.storage import Storage
 
 FILE_SCHEMA = "file_name string, modified_at timestamp, body string"
+PROCESSED = "streaming_processed"
 
 
 class Inbox(Protocol):
@@ -74,7 +76,7 @@ def _as_files(whole_texts: DataFrame) -> DataFrame:
 
 
 class FolderInbox:
-    """A folder of files, which move to the `processed` folder, if one is given, as they are consumed.
+    """A folder of files, which move to the `processed` folder, by default one beside it, as they are consumed.
 
     Senders should write under another ending, such as `.tmp`, and rename the finished file.
     As everywhere in Spark, names that start with `_` or `.` are hidden.
@@ -83,7 +85,7 @@ class FolderInbox:
     def __init__(self, spark: SparkSession, folder: str, processed: str | None = None, files_per_batch: int = 10_000):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self.processed = processed and str(processed).rstrip("/")
+        self.processed = str(processed or posixpath.join(posixpath.dirname(self.folder), PROCESSED)).rstrip("/")
         self.files_per_batch = files_per_batch
         self._storage = Storage(spark, self.folder)
 
@@ -91,7 +93,7 @@ class FolderInbox:
         if not self._storage.exists(self.folder):
             return self._empty_files(suffix)
         texts = self.spark.read.text(self.folder, wholetext=True, pathGlobFilter=f"*{suffix}")
-        return self.complete(_as_files(texts), suffix)
+        return _as_files(texts).unionByName(self._empty_files(suffix))
 
     def stream(self, suffix: str) -> DataFrame:
         self._storage.make_folder(self.folder)
@@ -100,14 +102,14 @@ class FolderInbox:
         return _as_files(reader.text(self.folder, wholetext=True, pathGlobFilter=f"*{suffix}"))
 
     def complete(self, batch: DataFrame, suffix: str) -> DataFrame:
-        return batch.unionByName(self._empty_files(suffix))
+        # Each batch looks at only as many entries as it may take. The others come up as the inbox drains.
+        return batch.unionByName(self._empty_files(suffix, self.files_per_batch))
 
     def acknowledge(self, batch: DataFrame) -> None:
-        if self.processed:
-            # `files_per_batch` bounds the list. Moves wait on storage, so several run at a time.
-            names = [row.file_name for row in batch.select("file_name").collect()]
-            with ThreadPoolExecutor() as pool:
-                list(pool.map(self._move_to_processed, names))
+        # `files_per_batch` bounds the list. Moves wait on storage, so several run at a time.
+        names = [row.file_name for row in batch.select("file_name").collect()]
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(self._move_to_processed, names))
 
     def _move_to_processed(self, name: str) -> None:
         destination = f"{self.processed}/{name}"
@@ -115,7 +117,7 @@ class FolderInbox:
             destination = f"{self.processed}/resent-{uuid4().hex}/{name}"
         self._storage.move(f"{self.folder}/{name}", destination)
 
-    def _empty_files(self, suffix: str) -> DataFrame:
+    def _empty_files(self, suffix: str, among_first: int | None = None) -> DataFrame:
         """Files of no bytes, for which Spark's readers give no row."""
-        listed = self._storage.empty_files(self.folder, f"[^_.]*{suffix}")
+        listed = self._storage.empty_files(self.folder, f"[^_.]*{suffix}", among_first)
         return small_frame(self.spark, ((name, modified_at, "") for name, modified_at in listed), FILE_SCHEMA)

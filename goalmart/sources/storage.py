@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import islice
 
 from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +39,9 @@ class Storage:
     def names_in(self, folder: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))]
 
-    def empty_files(self, folder: str, pattern: str) -> Iterator[tuple[str, datetime]]:
+    def empty_files(self, folder: str, pattern: str, among_first: int | None) -> Iterator[tuple[str, datetime]]:
         """The name and modification time of each matching file of no bytes."""
-        for entry in self._files.globStatus(self._path(f"{folder}/{pattern}")) or ():
+        for entry in islice(self._files.globStatus(self._path(f"{folder}/{pattern}")) or (), among_first):
             if entry.getLen() == 0 and entry.isFile():
                 yield entry.getPath().getName(), datetime.fromtimestamp(entry.getModificationTime() / 1000, UTC)
 

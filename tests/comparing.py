@@ -1,11 +1,14 @@
 """Holding Spark results against DuckDB's."""
 
 import math
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 _SPARK_TYPES = {"VARCHAR": "string"}
 
@@ -32,7 +35,7 @@ def in_order(rows: list[tuple]) -> list[tuple]:
     """Sorted by the exact columns first, so that tiny differences in doubles cannot change the order."""
 
     def key(row: tuple):
-        exact = [repr(value) for value in row if not isinstance(value, float)]
+        exact = ["" if isinstance(value, float) else repr(value) for value in row]
         return exact, [float(f"{value:.9g}") for value in row if isinstance(value, float)]
 
     return sorted(rows, key=key)
@@ -63,3 +66,22 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str | Path) -> None
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert frame.dtypes == list(zip(expected.columns, types, strict=True))
         assert_rows(frame, expected.fetchall())
+
+
+def compare_together(
+    spark: SparkSession, data_dir: str, stated: Mapping[str, tuple[Callable[[SparkSession, str], DataFrame], str]]
+) -> dict[str, Future]:
+    """Hold each query against its statement, a few at a time, since one small query leaves most cores idle."""
+
+    def compare(name: str) -> None:
+        query, sql = stated[name]
+        assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, name) for name in stated}
+
+
+def selected_names(request: pytest.FixtureRequest) -> list[str]:
+    """The `name` parameters of those of a module's tests that are going to run and use the requesting fixture."""
+    users = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    return [test.callspec.params["name"] for test in users if test.module is request.module]

@@ -121,6 +121,17 @@ def test_hot_key_on_either_side_is_shared_among_tasks(spark, shuffled_joins, hot
     assert _largest_task_share(salted) < 0.3 < 0.9 < _largest_task_share(balanced_join(*sides, ["key"]))
 
 
+def test_one_huge_group_is_ranked_in_even_shares(spark, many_slices):
+    ranked = scan(sliced(spark.range(20_000), [F.desc("id")]), place=position())
+    assert _largest_task_share(ranked.where("place = 20000 - id")) < 0.2
+    assert ranked.where("place = 20000 - id").count() == 20_000
+
+
+def test_flood_of_copies_is_quarantined_as_one_row(spark, shuffled_joins):
+    flood = spark.range(30_000).selectExpr("'2024' AS ano", "string(if(id % 3 = 0, 0, id)) AS id_municipio")
+    assert_rows(rejected_rows(flood, MUNICIPAL_RESULTS).select("original.id_municipio", "copies"), [("0", 9999)])
+
+
 def test_even_keys_are_not_salted(spark):
     assert not find_hot_keys(spark.range(100_000).selectExpr("id % 1000 AS key"), ["key"])
     assert not find_hot_keys(spark.range(0), ["id"])

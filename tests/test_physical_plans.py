@@ -6,9 +6,14 @@ import pytest
 
 from goalmart.analytics import queries as analytics
 from goalmart.catalog import MUNICIPAL_SCORECARD
+from goalmart.literacy import MUNICIPAL_RESULTS
 from goalmart.monitoring import queries as monitoring
+from goalmart.operators.cleaning import typed_rows
 from goalmart.plans import queries as plans
+from goalmart.plans.revisions import RESULT_COLUMNS
 from goalmart.quality import queries as quality
+from goalmart.sources.dataset import Dataset
+from goalmart.sources.deliveries import delivered_records
 from tests.samples import session_settings
 
 # The size of bytecode above which the JVM leaves a method uncompiled.
@@ -33,6 +38,7 @@ def plan_of(spark, capsys):
         analytics.level_distribution,
         analytics.goal_2030_projection,
         quality.quality_suite,
+        quality.check_consistency,
         quality.table_scorecard,
         quality.cast_loss_report,
     ],
@@ -42,6 +48,17 @@ def test_generated_code_stays_small_enough_to_be_compiled(spark, small_tables, p
     assert max(map(int, sizes)) < JIT_LIMIT
 
 
+def test_typing_of_delivered_records_stays_small_enough_too(spark, small_tables, plan_of):
+    records = delivered_records(Dataset(spark, small_tables).deliveries(), RESULT_COLUMNS).drop("_extra")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(typed_rows(records, MUNICIPAL_RESULTS), "codegen"))
+    assert max(map(int, sizes)) < JIT_LIMIT
+
+
+def test_asof_join_forms_no_pairs(spark, small_tables, plan_of):
+    plan = plan_of(analytics.measurement_vs_target_asof(spark, small_tables), "simple")
+    assert "Join" not in plan and "SinglePartition" not in plan
+
+
 def test_event_filters_and_columns_reach_the_scan(spark, small_tables, plan_of):
     plan = plan_of(analytics.approx_rate_quartiles(spark, small_tables))
     assert re.search(r"PushedFilters: .*EqualTo\(event_type,nova_medicao_desempenho\)", plan)

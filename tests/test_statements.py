@@ -6,7 +6,7 @@ import pytest
 
 from goalmart.streaming.queries import stream_ingest_events
 from goalmart.streaming.queries_sql import EVENTS_IN_VALID_FILES
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, compare_together, selected_names
 
 
 def _stated_queries():
@@ -14,12 +14,20 @@ def _stated_queries():
         statements = vars(import_module(f"goalmart.{package}.queries_sql"))
         for name, query in vars(import_module(f"goalmart.{package}.queries")).items():
             if name.islower() and callable(query) and name.upper() in statements:
-                yield pytest.param(query, statements[name.upper()], id=name)
+                yield name, (query, statements[name.upper()])
 
 
-@pytest.mark.parametrize(("query", "statement"), list(_stated_queries()))
-def test_query_returns_what_its_statement_says(spark, awkward_tables, query, statement):
-    assert_matches_sql(query(spark, awkward_tables), statement, awkward_tables)
+STATED = dict(_stated_queries())
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_tables):
+    return compare_together(spark, awkward_tables, {name: STATED[name] for name in selected_names(request)})
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_returns_what_its_statement_says(comparisons, name):
+    comparisons[name].result()
 
 
 def test_ingested_events_are_those_of_the_valid_files(spark, awkward_tables):
