@@ -109,15 +109,20 @@ def target_versions(events: DataFrame) -> DataFrame:
 def current_scorecard(results: DataFrame, targets: DataFrame, events: DataFrame) -> DataFrame:
     """Rate against target per municipality and year, where the year's newest event overrides the batch figure.
 
-    Aggregates skip nulls, so the three inputs are stacked and summed up in one shuffle, without a join.
+    Aggregates skip nulls, so the three inputs are stacked and summed up together, without a join.
     """
     key = MUNICIPALITIES.key
+    latest = (
+        _by_year(events, MEASUREMENT, TARGET_UPDATE)
+        .groupBy(key)
+        .agg(newest(MEASUREMENT)["rate"].alias("measured"), newest(TARGET_UPDATE)["rate"].alias("updated"))
+    )
     inputs = [
         results.select(*key, RATE, F.lit(True).alias("is_result")),
         in_years(targets, TARGET_YEARS).select(*key, target_in_force().alias("stated")),
-        _by_year(events, MEASUREMENT, TARGET_UPDATE).select(*key, "event_type", "event_time", "rate"),
+        latest,
     ]
-    measured, updated = newest(MEASUREMENT)["rate"], newest(TARGET_UPDATE)["rate"]
+    measured, updated = F.max("measured"), F.max("updated")
     current = (
         union_all(inputs)
         .groupBy(key)

@@ -13,13 +13,15 @@ from goalmart.functions.csv_text import split_fields
 from goalmart.functions.parsing import MISSING_MARKERS
 from goalmart.operators.cleaning import null_markers
 from goalmart.operators.frames import filter_after, with_costly_columns
+from goalmart.session import parallel_tasks
 from goalmart.sources import csv_lines
 from goalmart.sources.storage import file_totals
 
 log = logging.getLogger(__name__)
 
-# One task reads a file up to this size. Sharing a larger one among tasks is worth a shuffle of its lines.
-WHOLE_FILE_BYTES = 512 * 1024**2
+# Splitting files takes about this many times the work of reading them whole, and small ones are never worth it.
+_SPLITTING_COST = 6
+_SMALLEST_SPLIT_BYTES = 256 * 1024**2
 
 _DIALECT = {
     "header": True,
@@ -54,18 +56,24 @@ def _split_into_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:
     return filter_after(rows, ~is_header).select(*cells)
 
 
+def _has_oversized_file(spark: SparkSession, path: str) -> bool:
+    """Whether the task with the largest file would still be reading when the others could have split them all."""
+    files = file_totals(spark, path)
+    return files.largest_bytes > max(_SMALLEST_SPLIT_BYTES, _SPLITTING_COST * files.size_bytes / parallel_tasks(spark))
+
+
 def read_csv(
-    spark: SparkSession, path: str, markers: Sequence[str] = MISSING_MARKERS, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, path: str, *, markers: Sequence[str] = MISSING_MARKERS, always_split: bool = False
 ) -> DataFrame:
     """Read every column as text, with the missing-value `markers` as null. Cells may hold line breaks.
 
     Short records are padded with nulls. A record longer than the header fails the scan, since its
-    surplus would be lost unseen.
+    surplus would be lost unseen. Each file is read by one task, unless one is too large for that.
     """
     names = spark.read.options(**_WHOLE_FILES).csv(path).columns
     if not names:
         raise JobError(f"{path} has no header")
-    if file_totals(spark, path).largest_bytes > whole_file_bytes:
+    if always_split or _has_oversized_file(spark, path):
         lines = csv_lines.read_lines(spark, path)
         if csv_lines.quotes_can_be_counted(lines):
             return null_markers(_split_into_columns(csv_lines.join_lines(lines), names), names, markers)

@@ -14,11 +14,12 @@ from goalmart.operators.ordered import group_total, running_total, scan
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each `line` with its `file`, ready for `scan`. `odd` is 1 if the line has an odd number of quotes."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     # Only a file's last split is shorter than the others, so these numbers rise with the splits.
     split_no = F.col("_metadata.file_block_start") / F.col("_metadata.file_block_length")
     return spark.read.text(path, lineSep="\n").select(
         F.col("value").alias("line"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("odd"),
+        (quotes % 2).alias("odd"),
         F.col("_metadata.file_path").alias("file"),
         F.least(split_no, F.lit(2**31 - 1)).cast("int").alias("_slice"),
         F.monotonically_increasing_id().alias("_place"),
@@ -39,7 +40,8 @@ def quotes_can_be_counted(lines: DataFrame) -> bool:
 
 def join_lines(lines: DataFrame) -> DataFrame:
     """One row per `record`, without its line ending, and whether it `is_header` of its file. Empty lines go."""
-    is_filled = ~F.col("line").isin("", "\r")
+    line = F.col("line")
+    is_filled = ~line.isin("", "\r")
     counted = scan(
         lines, ["file"], odd_lines=running_total(F.col("odd")), filled_lines=running_total(is_filled.cast("int"))
     )
@@ -51,5 +53,6 @@ def join_lines(lines: DataFrame) -> DataFrame:
         .groupBy("file", F.ceil(F.col("odd_lines") / 2))
         .agg(F.array_join(in_order["line"], "\n").alias("line"), F.min("filled_lines").alias("filled_lines"))
     )
-    shown = (F.regexp_replace("line", r"\r\z", "").alias("record"), (F.col("filled_lines") == 1).alias("is_header"))
+    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    shown = (record.alias("record"), (F.col("filled_lines") == 1).alias("is_header"))
     return counted.where(~is_part & is_filled).select(*shown).union(joined.select(*shown))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from goalmart.literacy import EVENT_SCHEMA, REGISTER_SCHEMA, SOURCES, AreaLevel, Source
 from goalmart.operators.cleaning import clean_rows, keyed_rows, typed_rows
 from goalmart.session import side_by_side
-from goalmart.sources.inbox import PackedInbox, stream_parquet
+from goalmart.sources.inbox import PackedInbox
+from goalmart.sources.parquet_stream import stream_parquet
 
 EVENT_TABLE = "streaming_eventos"
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalmart.operators.frames import small_frame
+from goalmart.sources.parquet_stream import stream_parquet
 from goalmart.sources.storage import Storage
 
 FILE_SCHEMA = "file_name string, modified_at timestamp, body string"
@@ -33,16 +34,6 @@ class Inbox(Protocol):
         """Take the files of a batch out of the inbox, once their content is safely stored."""
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet file or folder as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes only folders and patterns. A pattern with one choice also matches a file.
-    parent, slash, name = str(path).rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
-
-
 class PackedInbox:
     """A Parquet table with one row per file. It is never changed: the archive says what was consumed."""
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from goalmart.errors import MissingTableError
 from goalmart.functions.columns import quoted
 from goalmart.operators.frames import small_frame
+from goalmart.sources.parquet_stream import stream_parquet
 from goalmart.sources.scratch import scratch_path
 from goalmart.sources.storage import Storage
 
@@ -106,7 +107,7 @@ class Lake:
     def stream(self, table: Table) -> DataFrame:
         """The batches of an appended table with a declared schema, as a stream."""
         self._storage.make_folder(self.path(table))
-        return self.spark.readStream.schema(table.schema).parquet(self.path(table), recursiveFileLookup=True)
+        return stream_parquet(self.spark, self.path(table), table.schema)
 
     def find(self, table: Table) -> DataFrame | None:
         """The published rows, or None if there is no such table."""

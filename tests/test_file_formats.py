@@ -14,7 +14,7 @@ from goalmart.literacy import EVENT_RATE
 from goalmart.operators.frames import small_frame
 from goalmart.quality.profiling import with_inferred_types
 from goalmart.sources import csv_lines
-from goalmart.sources.csv_files import WHOLE_FILE_BYTES, read_csv, write_csv
+from goalmart.sources.csv_files import read_csv, write_csv
 from goalmart.sources.deliveries import delivered_records, judge_deliveries
 from goalmart.sources.event_files import DECLARED_KEYS, events_in, keys_in, parse_files
 from goalmart.sources.inbox import FILE_SCHEMA
@@ -139,10 +139,10 @@ def test_unknown_keys_keep_their_values(spark):
     assert extra == {"text": "x|", "number": "3", "flag": "false", "no": None}
 
 
-@pytest.fixture(params=[WHOLE_FILE_BYTES, 0], ids=["whole files", "split files"])
+@pytest.fixture(params=[False, True], ids=["whole files", "split files"])
 def read(request, spark):
     """Read a source as small files are read, and as files that are too large for one task."""
-    return lambda path: read_csv(spark, str(path), whole_file_bytes=request.param)
+    return lambda path: read_csv(spark, str(path), always_split=request.param)
 
 
 def test_text_survives_the_trip_through_csv(spark, tmp_path, read):
@@ -163,7 +163,7 @@ def test_records_of_many_lines_survive_any_split_of_their_file(spark, tmp_path):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         lines = csv_lines.read_lines(spark, str(tmp_path))
         assert lines.select("file", "_slice").distinct().count() > 15 and csv_lines.quotes_can_be_counted(lines)
-        assert_rows(read_csv(spark, str(tmp_path), whole_file_bytes=0), rows)
+        assert_rows(read_csv(spark, str(tmp_path), always_split=True), rows)
 
 
 def test_quotes_that_are_plain_text_do_not_join_records(tmp_path, read):

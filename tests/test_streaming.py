@@ -1,19 +1,23 @@
 """Streams across stops, crashes, replays and late events. The corrupt files are made up for the tests."""
 
+import random
 import time
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from goalmart import catalog
 from goalmart.literacy import EVENT_RATE, EVENT_SCHEMA, MEASUREMENT, MUNICIPAL_TARGETS
 from goalmart.operators.frames import small_frame
-from goalmart.sources.inbox import FILE_SCHEMA, FolderInbox, PackedInbox, stream_parquet
+from goalmart.sources.dataset import EVENT_TABLE, Dataset
+from goalmart.sources.inbox import FILE_SCHEMA, FolderInbox, PackedInbox
 from goalmart.sources.lake import BUCKET, Lake
-from goalmart.streaming import consumer, file_metrics, followers
+from goalmart.sources.parquet_stream import stream_parquet
+from goalmart.streaming import consumer, file_metrics, followers, queries_sql
 from goalmart.streaming.runner import finish
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.samples import add_parquet_file, arrival, clean_frame, event, event_body, event_frame, target
 
 
@@ -146,6 +150,31 @@ def test_each_low_measurement_alerts_once(spark, lake, feed):
     assert_rows(lake.read(catalog.TARGET_ALERTS).select("diferenca_meta"), [(-5.01,), (-25.01,)])
 
 
+def test_followers_end_with_the_same_tables_in_any_order_and_batching(spark, lake, awkward_tables, tmp_path):
+    data = Dataset(spark, awkward_tables)
+    rows = [tuple(row.values()) for row in pq.read_table(data.path(EVENT_TABLE)).to_pylist()]
+    random.Random(8).shuffle(rows)
+    for part in range(3):
+        add_parquet_file(tmp_path / "events", rows[part::3], EVENT_SCHEMA)
+    events = stream_parquet(spark, tmp_path / "events", EVENT_SCHEMA, files_per_batch=1)
+    finish(
+        *followers.start_refining(lake, events),
+        followers.start_latest_rates(lake, events),
+        followers.start_hourly_activity(lake, events),
+        followers.start_moving_means(lake, events, data.register()),
+        followers.start_target_alerts(lake, events, data.clean(MUNICIPAL_TARGETS)),
+    )
+    statements = {
+        catalog.REFINED_EVENTS: queries_sql.STREAM_DEDUP_REPLAYS,
+        catalog.LATEST_RATES: queries_sql.STREAM_LATEST_RATE,
+        catalog.HOURLY_ACTIVITY: queries_sql.STREAM_HOURLY_ACTIVITY,
+        catalog.MOVING_MEANS: queries_sql.STREAM_STATE_MOVING_MEAN,
+        catalog.TARGET_ALERTS: queries_sql.STREAM_TARGET_ALERTS,
+    }
+    for table, statement in statements.items():
+        assert_matches_sql(lake.read(table).drop(BUCKET, "rate_sum", "_last_batch"), statement, awkward_tables)
+
+
 def test_file_metrics_do_not_depend_on_batching(spark, lake, tmp_path):
     for file in [("a.json", arrival(7), '{"k": 1}'), ("b.json", arrival(2), '{"k": 2}'), ("c.json", arrival(6), "{")]:
         add_parquet_file(tmp_path / "packs", [file], FILE_SCHEMA)
