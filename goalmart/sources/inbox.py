@@ -83,6 +83,7 @@ class FolderInbox:
     def files(self, suffix: str = "") -> DataFrame:
         if not self._storage.exists(self.folder):
             return self._empty_files(suffix)
+        self._storage.require_readable_names(self.folder)
         texts = self.spark.read.text(self.folder, wholetext=True, pathGlobFilter=f"*{suffix}")
         return _as_files(texts).unionByName(self._empty_files(suffix))
 
@@ -93,6 +94,7 @@ class FolderInbox:
         return _as_files(reader.text(self.folder, wholetext=True, pathGlobFilter=f"*{suffix}"))
 
     def complete(self, batch: DataFrame, suffix: str) -> DataFrame:
+        self._storage.require_readable_names(self.folder)
         # Each batch looks at only as many entries as it may take. The others come up as the inbox drains.
         return batch.unionByName(self._empty_files(suffix, self.files_per_batch))
 

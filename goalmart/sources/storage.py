@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import os
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import islice
@@ -27,7 +28,8 @@ class Storage:
     """The file system that holds `location`, with the session's credentials and settings."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
@@ -45,6 +47,13 @@ class Storage:
             if entry.getLen() == 0 and entry.isFile():
                 yield entry.getPath().getName(), datetime.fromtimestamp(entry.getModificationTime() / 1000, UTC)
 
+    def require_readable_names(self, folder: str) -> None:
+        """Fail if a local folder has accented names that this JVM cannot decode. Hadoop would skip them unseen."""
+        if self._files.getScheme() != "file" or self._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8":
+            return
+        if not all(map(str.isascii, os.listdir(self._path(folder).toUri().getPath()))):
+            raise JobError(f"{folder} has accented file names: start Spark in a UTF-8 locale (LC_ALL=C.UTF-8)")
+
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
 
