@@ -146,7 +146,7 @@ def _fold_events(args: Namespace) -> None:
 
 def _consume(args: Namespace) -> None:
     """Consume an inbox of JSON event files into Bronze."""
-    finish(consumer.start_consumer(_lake(args), _inbox(args, args.processed), _every(args)))
+    consumer.run_consumer(_lake(args), _inbox(args, args.processed), _every(args))
 
 
 def _follow(args: Namespace) -> None:
@@ -205,7 +205,7 @@ _ARGUMENTS = {
     "--inbox": {"required": True, "help": "folder of incoming files"},
     "--packed": {"action": "store_true", "help": "the inbox is a Parquet table with one row per file"},
     "--processed": {"help": "folder for consumed files, by default beside the inbox"},
-    "--every": {"default": f"{consumer.POLL_SECONDS} seconds", "help": "time between batches"},
+    "--every": {"default": consumer.POLL, "help": "time between batches"},
     "--once": {"action": "store_true", "help": "work off what has arrived and end"},
     "--register": {"required": True, "help": "Parquet table of the municipalities"},
     "--at": {"type": datetime.fromisoformat, "help": "time of the check, by default now"},

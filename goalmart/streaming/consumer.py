@@ -12,11 +12,12 @@ from goalmart.operators.lineage import add_lineage
 from goalmart.sources.event_files import EVENT_SUFFIX, events_in, parse_files
 from goalmart.sources.inbox import Inbox
 from goalmart.sources.lake import Lake
-from goalmart.streaming.runner import start
+from goalmart.streaming.runner import finish, start
 
 log = logging.getLogger(__name__)
 
 POLL_SECONDS = 3
+POLL = f"{POLL_SECONDS} seconds"
 
 STORED = "stored"
 REJECTED = "rejected"
@@ -43,10 +44,10 @@ def _not_yet_stored(lake: Lake, events: DataFrame, first_name: str, last_name: s
     return events.join(nearby.distinct(), "_source_file", "left_anti").select(events.columns)
 
 
-def store_batch(lake: Lake, files: DataFrame, name: str) -> None:
+def store_batch(lake: Lake, files: DataFrame, name: str, check_history: bool = True) -> None:
     """Append the events of the files, then archive all the files. Repeating a name changes nothing.
 
-    A file whose name is already in the event table was sent twice: it is archived, but adds no event.
+    With `check_history`, a file whose name is already in the event table is archived, but adds no event.
     """
     is_corrupt = F.isnull("members")
     with cached(parse_files(spread(files))) as parsed:
@@ -59,7 +60,9 @@ def store_batch(lake: Lake, files: DataFrame, name: str) -> None:
         ).first()
         if batch.valid:
             events = add_lineage(events_in(parsed), F.col("file_name")).drop("file_name")
-            lake.append_once(EVENTS, _not_yet_stored(lake, events, batch.first_name, batch.last_name), name)
+            if check_history:
+                events = _not_yet_stored(lake, events, batch.first_name, batch.last_name)
+            lake.append_once(EVENTS, events, name)
         if batch.valid or batch.corrupt:
             outcome = F.when(is_corrupt, REJECTED).otherwise(STORED).alias("outcome")
             lake.append_once(EVENT_ARCHIVE, parsed.select(*files.columns, outcome), name)
@@ -68,17 +71,28 @@ def store_batch(lake: Lake, files: DataFrame, name: str) -> None:
         log.warning("%d corrupt files, from %s on, are listed in %s", batch.corrupt, batch.first_corrupt, EVENT_ARCHIVE)
 
 
-def start_consumer(lake: Lake, inbox: Inbox, every: str | None = f"{POLL_SECONDS} seconds") -> StreamingQuery:
+def start_consumer(lake: Lake, inbox: Inbox, every: str | None = POLL, check_history: bool = True) -> StreamingQuery:
     """Consume the inbox. A file leaves it only after its event is stored and the file is archived."""
 
     def consume(batch: DataFrame, name: str) -> None:
         files = inbox.complete(batch, EVENT_SUFFIX)
-        store_batch(lake, files, name)
+        store_batch(lake, files, name, check_history)
         inbox.acknowledge(files)
 
     return start(inbox.stream(EVENT_SUFFIX), lake, EVENTS, consume, every)
 
 
+def run_consumer(lake: Lake, inbox: Inbox, every: str | None = POLL) -> None:
+    """Work off the backlog and then, with `every`, watch the inbox until interrupted.
+
+    Only the backlog can hold files that another loader has stored. After it the checkpoint alone
+    prevents repeats, so the cost of a batch does not grow with the event table.
+    """
+    finish(start_consumer(lake, inbox, every=None))
+    if every:
+        finish(start_consumer(lake, inbox, every, check_history=False))
+
+
 def _with_size(files: DataFrame) -> DataFrame:
     return files.withColumn("body_bytes", F.octet_length("body").cast("bigint")).drop("body")
 

@@ -14,7 +14,7 @@ from goalmart.streaming.runner import finish
 
 def _consumed(data: Dataset) -> Lake:
     lake = Lake.scratch(data.spark)
-    finish(consumer.start_consumer(lake, data.event_inbox(), every=None))
+    consumer.run_consumer(lake, data.event_inbox(), every=None)
     return lake
 
 

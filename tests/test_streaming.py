@@ -82,6 +82,25 @@ def test_running_consumer_picks_up_a_new_file(spark, lake, tmp_path):
     assert consumer.read_events(lake).count() == 1
 
 
+def test_consumer_reads_the_history_only_for_its_backlog(lake, folders, monkeypatch):
+    inbox, raw, _, _ = folders
+    consumer.import_events(lake, small_frame(lake.spark, [("b.json",)], "_source_file string"))
+    phases = []
+
+    def finish_phase(query):
+        if phases:
+            monkeypatch.delattr(consumer, "read_events")
+            (raw / "c.tmp").rename(raw / "c.json")
+            query.processAllAvailable()
+            query.stop()
+        finish(query)
+        phases.append(lake.read(catalog.EVENTS).count())
+
+    monkeypatch.setattr(consumer, "finish", finish_phase)
+    consumer.run_consumer(lake, inbox, "100 milliseconds")
+    assert phases == [2, 3]
+
+
 def test_new_events_join_an_older_table_without_repeating_its_files(spark, lake, tmp_path):
     consumer.import_events(lake, event_frame(spark, [event("1", "old", 1.0)] * 2).drop("event_type"))
     inbox = PackedInbox(spark, tmp_path / "packs")
