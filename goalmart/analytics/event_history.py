@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from goalmart.functions.parsing import instant
 from goalmart.functions.scoring import is_percentage
 from goalmart.functions.utc import SECONDS_PER_DAY, SECONDS_PER_HOUR, elapsed, utc_date
-from goalmart.literacy import EVENT_RATE, MEASUREMENT
+from goalmart.literacy import EVENT_RATE, MEASUREMENT, TARGET_UPDATE
 from goalmart.operators import quantiles
-from goalmart.operators.events import target_updates, timed_events, unusable_rows, usable_events
+from goalmart.operators.events import timed_events, unusable_rows, usable_events
 from goalmart.operators.joins import asof_join, balanced_join, find_hot_keys
 from goalmart.operators.sketches import commonest_values
 from goalmart.operators.yearly import with_verdict
@@ -18,9 +18,12 @@ from goalmart.operators.yearly import with_verdict
 
 def judge_measurements(events: DataFrame) -> DataFrame:
     """Each measurement against the target update that was in force at its moment, however old."""
-    measurements = usable_events(events, MEASUREMENT).select("event_id", "id_municipio", "event_time", "rate")
-    updates = target_updates(events).select("id_municipio", "target", "target_time")
-    return with_verdict(asof_join(measurements, updates, ["id_municipio"], "event_time", "target_time"))
+    is_update = (F.col("event_type") == TARGET_UPDATE).alias("is_update")
+    timeline = usable_events(events, MEASUREMENT, TARGET_UPDATE).select(
+        "event_id", "id_municipio", "event_time", "rate", is_update
+    )
+    matched = asof_join(timeline, ["id_municipio"], "event_time", "is_update", target="rate", target_time="event_time")
+    return with_verdict(matched)
 
 
 def daily_delays(events: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalmart.functions.columns import any_null, column
+from goalmart.functions.columns import any_null, column, record
 from goalmart.operators.frames import union_all
 from goalmart.operators.ordered import previous_value, scan, sliced
 from goalmart.operators.sketches import commonest_values
@@ -140,17 +140,18 @@ def key_presence(left: DataFrame, left_key: str, right: DataFrame, right_key: st
     )
 
 
-def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str) -> DataFrame:
-    """Give each left row the columns of the latest right row of its key at or before its time.
+def asof_join(rows: DataFrame, keys: Sequence[str], time: str, flag: str, **carried: str) -> DataFrame:
+    """Give each row that is no update the `carried` columns of its key's latest update at or before its time.
 
-    `right` must have one row per key and time. The two sides are merged into one timeline, so no
-    pairs are formed, and a key's timeline may span any number of tasks.
+    The column `flag` marks the updates; of those at one time, the greatest by the carried columns counts.
+    All rows stand in one timeline, so no pairs are formed and a key may span any number of tasks.
     """
-    carried = [name for name in right.columns if name not in keys]
-    own = [name for name in left.columns if name not in (*keys, left_time)]
-    updates = right.where(~any_null([*keys, right_time])).select(
-        *keys, F.col(right_time).alias(left_time), F.lit(False).alias("_is_left"), F.struct(*carried).alias("_update")
+    is_update, shown = F.col(flag), [name for name in rows.columns if name != flag]
+    update = record(**{name: F.col(source) for name, source in carried.items()})
+    timeline = rows.withColumns(
+        {"_is_probe": ~is_update, "_update": F.when(is_update & ~any_null([*keys, time]), update)}
     )
-    timeline = union_all([left.withColumn("_is_left", F.lit(True)), updates])
-    matched = scan(sliced(timeline, [*keys, left_time, "_is_left", *own]), keys, _match=previous_value("_update"))
-    return matched.where("_is_left").select(*left.columns, "_match.*")
+    # Ordering by the other columns too lets a flood of rows at one instant be cut into slices.
+    others = [name for name in shown if name not in (*keys, time)]
+    slices = sliced(timeline, [*keys, time, "_is_probe", *dict.fromkeys([*carried.values(), *others])])
+    return scan(slices, keys, _match=previous_value("_update")).where("_is_probe").select(*shown, "_match.*")

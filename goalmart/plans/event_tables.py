@@ -11,7 +11,7 @@ from goalmart.functions.parsing import instant
 from goalmart.functions.scoring import target_in_force
 from goalmart.functions.utc import utc_date, utc_year
 from goalmart.literacy import EVENT_FIELDS, MEASUREMENT, MUNICIPALITIES, RATE, TARGET_UPDATE, TARGET_YEARS
-from goalmart.operators.events import newest, target_updates, usable_rows
+from goalmart.operators.events import newest, usable_rows
 from goalmart.operators.frames import union_all
 from goalmart.operators.lineage import LINEAGE_COLUMNS
 from goalmart.operators.ordered import next_value, position, previous_value, scan, sliced
@@ -93,14 +93,15 @@ def apply_target_updates(lake: Lake, events: DataFrame, targets: DataFrame | Non
 
 def target_versions(events: DataFrame) -> DataFrame:
     """Each municipality's targets with their periods of validity. Restating a target starts no version."""
-    timeline = sliced(target_updates(events), ["id_municipio", "target_time"])
+    moment = ["id_municipio", "event_time"]
+    timeline = sliced(usable_rows(events, TARGET_UPDATE).groupBy(moment).agg(F.max("rate").alias("target")), moment)
     changes = scan(timeline, ["id_municipio"], before=previous_value("target")).where("target IS DISTINCT FROM before")
-    versions = scan(changes, ["id_municipio"], version_no=position(), valid_to=next_value("target_time"))
+    versions = scan(changes, ["id_municipio"], version_no=position(), valid_to=next_value("event_time"))
     return versions.select(
         "id_municipio",
         "version_no",
         "target",
-        F.col("target_time").alias("valid_from"),
+        F.col("event_time").alias("valid_from"),
         "valid_to",
         F.isnull("valid_to").alias("is_current"),
     )

@@ -66,13 +66,9 @@ def test_asof_join_takes_the_latest_row_at_or_before(spark, many_slices):
     chance = random.Random(5)
     probes = [(chance.choice(GROUPS), chance.choice([30, chance.randrange(60)]), place) for place in range(300)]
     updates = sorted({("hot", 30), *((chance.choice(GROUPS), chance.randrange(60)) for _ in range(12))}, key=repr)
-    found = asof_join(
-        small_frame(spark, probes, "key string, time int, place int"),
-        small_frame(spark, updates, "key string, since int"),
-        ["key"],
-        "time",
-        "since",
-    )
+    rows = [(*probe, False) for probe in probes] + [(*update, None, True) for update in updates]
+    timeline = small_frame(spark, rows, "key string, time int, place int, is_update boolean")
+    found = asof_join(timeline, ["key"], "time", "is_update", since="time")
     expected = [
         (key, time, place, max((at for other, at in updates if key and other == key and at <= time), default=None))
         for key, time, place in probes
