@@ -21,11 +21,11 @@ from goalmart.plans import daily, event_tables, gold, revisions
 from goalmart.plans import queries as plan_queries
 from goalmart.quality import checks, profiling, rules, suite
 from goalmart.quality import queries as quality_queries
+from goalmart.scratch import materialize
 from goalmart.session import start_session
 from goalmart.sources.csv_files import read_csv
 from goalmart.sources.inbox import FolderInbox, Inbox, PackedInbox
 from goalmart.sources.lake import Lake
-from goalmart.sources.scratch import materialize
 from goalmart.status import ERROR, STATUSES
 from goalmart.streaming import consumer, file_metrics, followers
 from goalmart.streaming import queries as streaming_queries

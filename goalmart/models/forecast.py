@@ -22,7 +22,7 @@ from goalmart.functions.scoring import valid_percentage, within_scale
 from goalmart.literacy import FIRST_YEAR, REPORT_YEAR, TARGET_COLUMNS
 from goalmart.models.history import count_known, mean_known, rate_history, rate_in
 from goalmart.operators.reshape import in_year
-from goalmart.sources.scratch import materialize
+from goalmart.scratch import materialize
 
 _TRAITS = ("income", "rurality", "spending", "size")
 _RIDGE = 0.01

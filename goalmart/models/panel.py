@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from goalmart.functions.columns import one_row_each, record, total
 from goalmart.literacy import FIRST_YEAR, GOAL_YEAR, REPORT_YEAR
 from goalmart.models.history import mean_known, rate_history, rate_in
-from goalmart.sources.scratch import materialize
+from goalmart.scratch import materialize
 
 _YEARS = range(FIRST_YEAR, GOAL_YEAR + 1)
 

@@ -14,7 +14,7 @@ from goalmart.functions.parsing import MISSING_MARKERS, number, whole_number, wi
 from goalmart.literacy import Source
 from goalmart.operators.joins import balanced_join, hot_keys_among
 from goalmart.operators.lineage import drop_lineage
-from goalmart.sources.scratch import materialize
+from goalmart.scratch import materialize
 
 NULL_KEY = "null_key"
 DUPLICATE = "duplicate"

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from goalmart.functions.columns import any_of
 from goalmart.operators.frames import union_all
+from goalmart.scratch import materialize
 from goalmart.session import parallel_tasks
-from goalmart.sources.scratch import materialize
 
 
 def sliced(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:

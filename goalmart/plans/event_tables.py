@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from goalmart.catalog import COMPACTED_EVENTS, TARGETS_IN_FORCE
 from goalmart.errors import MissingTableError
-from goalmart.functions.columns import record
+from goalmart.functions.columns import first_match
 from goalmart.functions.decimals import exact_mean
 from goalmart.functions.parsing import instant
 from goalmart.functions.scoring import target_in_force
@@ -55,40 +55,41 @@ def _by_year(events: DataFrame, *types: str) -> DataFrame:
     return usable_rows(events, *types).withColumn("ano", utc_year("event_time"))
 
 
-def published_targets(targets: DataFrame) -> DataFrame:
-    """The table of targets in force before any event: what the clean targets state for their own year."""
-    return yearly_targets(in_years(targets, TARGET_YEARS)).select(
-        *MUNICIPALITIES.key,
-        F.col("target").alias("previous_target"),
-        F.col("target").alias("meta_ano_vigente"),
-        F.lit(None).cast("timestamp").alias("updated_at"),
-        F.lit(KEPT).alias("merge_action"),
-    )
-
-
-def merge_target_updates(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """The targets in force after the events. An event wins only if it is newer than what is stored."""
-    key, update, action = MUNICIPALITIES.key, F.col("update"), F.col("merge_action")
-    updates = in_years(_by_year(events, TARGET_UPDATE), TARGET_YEARS).groupBy(key).agg(newest().alias("update"))
-    winner = F.greatest(update, record(event_time=F.col("updated_at"), rate=F.col("meta_ano_vigente")))
-    new_action = F.when(action.isNull(), INSERTED).when((action == KEPT) & update.isNotNull(), UPDATED)
-    return stored.join(updates, key, "full").select(
-        *key,
-        "previous_target",
-        winner["rate"].alias("meta_ano_vigente"),
-        winner["event_time"].alias("updated_at"),
-        new_action.otherwise(action).alias("merge_action"),
+def merge_target_updates(published: DataFrame, updates: DataFrame) -> DataFrame:
+    """The targets in force: each key's newest update, by `event_time` and `rate`, or else its `previous_target`."""
+    key = MUNICIPALITIES.key
+    actions = {KEPT: F.isnull("update"), INSERTED: F.isnull("is_published")}
+    return (
+        published.withColumn("is_published", F.lit(True))
+        .join(updates.groupBy(key).agg(newest().alias("update")), key, "full")
+        .select(
+            *key,
+            "previous_target",
+            F.coalesce("update.rate", "previous_target").alias("meta_ano_vigente"),
+            F.col("update.event_time").alias("updated_at"),
+            first_match(actions, otherwise=UPDATED).alias("merge_action"),
+        )
     )
 
 
 def apply_target_updates(lake: Lake, events: DataFrame, targets: DataFrame | None = None) -> DataFrame:
-    """Merge the events into the stored targets in force, which start from the clean `targets`."""
-    stored = lake.find_for_update(TARGETS_IN_FORCE)
-    if stored is None:
-        if targets is None:
-            raise MissingTableError(f"there is no {TARGETS_IN_FORCE} yet, and no targets to start it from")
-        stored = published_targets(targets)
-    return lake.replace(TARGETS_IN_FORCE, merge_target_updates(stored, events))
+    """Merge the events into the stored targets in force, and return the table as stored.
+
+    Updates merged earlier compete with the new ones by their own time, so a late event never overwrites
+    a newer one. The clean `targets`, needed the first time, replace the published figures underneath.
+    """
+    key, stored = MUNICIPALITIES.key, lake.find_for_update(TARGETS_IN_FORCE)
+    if targets is not None:
+        published = yearly_targets(in_years(targets, TARGET_YEARS)).withColumnRenamed("target", "previous_target")
+    elif stored is not None:
+        published = stored.where(F.col("merge_action") != INSERTED).select(*key, "previous_target")
+    else:
+        raise MissingTableError(f"there is no {TARGETS_IN_FORCE} yet, and no targets to start it from")
+
+    updates = in_years(_by_year(events, TARGET_UPDATE), TARGET_YEARS).select(*key, "event_time", "rate")
+    if stored is not None:
+        updates = updates.union(stored.where("updated_at IS NOT NULL").select(*key, "updated_at", "meta_ano_vigente"))
+    return lake.replace(TARGETS_IN_FORCE, merge_target_updates(published, updates))
 
 
 def target_versions(events: DataFrame) -> DataFrame:

@@ -12,9 +12,9 @@ from goalmart.operators.joins import find_hot_keys, without_keys
 from goalmart.operators.lineage import add_lineage
 from goalmart.operators.reshape import complete_in
 from goalmart.plans.silver import consolidate, hot_keys_of
+from goalmart.scratch import materialize
 from goalmart.sources.deliveries import ACCEPTED, IGNORED, delivered_records, judge_deliveries
 from goalmart.sources.lake import Lake
-from goalmart.sources.scratch import materialize
 
 RESULT_COLUMNS = ("ano", "id_municipio", "serie", "rede", *RESULT_MEASURES)
 RESULT_KEY = ("id_municipio", "ano", "serie", "rede")

@@ -1 +1 @@
-"""Reading and writing: the lake, CSV files, inboxes of small files and scratch space."""
+"""Reading and writing: the lake, CSV sources and inboxes of small files."""

@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 from goalmart.errors import MissingTableError
 from goalmart.functions.columns import quoted
 from goalmart.operators.frames import small_frame
+from goalmart.scratch import scratch_path
 from goalmart.sources.parquet_stream import stream_parquet
-from goalmart.sources.scratch import scratch_path
 from goalmart.sources.storage import Storage
 
 # The partition column of tables that are updated in place, a few hash buckets at a time.

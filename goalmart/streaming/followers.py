@@ -16,8 +16,8 @@ from goalmart.operators.frames import cached, filter_after, union_all
 from goalmart.operators.joins import balanced_join, find_hot_keys, without_keys
 from goalmart.operators.reshape import in_years
 from goalmart.operators.yearly import yearly_targets
+from goalmart.scratch import materialize
 from goalmart.sources.lake import BUCKET, Lake
-from goalmart.sources.scratch import materialize
 from goalmart.streaming.runner import start
 from goalmart.streaming.sinks import merge_batch, write_appends, write_updates
 

@@ -7,8 +7,8 @@ import pytest
 
 from goalmart.errors import TABLE_FAILURES, JobError, MissingTableError
 from goalmart.operators.frames import small_frame
+from goalmart.scratch import scratch_path
 from goalmart.sources.lake import Lake, Table
-from goalmart.sources.scratch import scratch_path
 from goalmart.sources.storage import Storage
 from tests.comparing import assert_rows
 from tests.samples import data_files

@@ -66,6 +66,20 @@ def test_late_event_never_overwrites_a_newer_target(spark, lake):
         )
 
 
+def test_updates_outlive_republished_targets(spark, lake):
+    update = event_frame(spark, [event("1", "2025-06-01T00:00:00Z", 10.0, TARGET_UPDATE)])
+    with pytest.raises(MissingTableError):
+        event_tables.apply_target_updates(lake, update)
+    event_tables.apply_target_updates(lake, update, clean_frame(spark, MUNICIPAL_TARGETS, [target("2", 2025, 61)]))
+
+    republished = clean_frame(spark, MUNICIPAL_TARGETS, [target("1", 2025, 70), target("2", 2025, 71)])
+    for targets in (republished, None):
+        assert_rows(
+            event_tables.apply_target_updates(lake, event_frame(spark, []), targets),
+            [("1", 2025, 70.0, 10.0, datetime(2025, 6, 1), "updated"), ("2", 2025, 71.0, 71.0, None, "kept")],
+        )
+
+
 def test_compaction_keeps_first_copies_and_can_be_repeated_on_its_result(spark, lake):
     first = [event("1", "2025-06-01T23:00:00-03:00", 1.0, stored="a"), event(None, "no time", None)]
     events = event_frame(spark, [event("1", "2025-06-01T23:00:00-03:00", 1.0, stored="b"), *first])
