@@ -69,7 +69,7 @@ def _salted(
 ) -> tuple[DataFrame, DataFrame]:
     """Deal each hot key's rows in `cut` out over its pieces, and give every piece all its rows in `copied`."""
     pieces = hot.pieces_of(keys)
-    # The partition parts rows that are copies of each other. Unlike a random salt, it is the same in a retry.
+    # The partition number separates copies of one row. Unlike a random salt, it is the same in a retry.
     deal = F.xxhash64(*map(column, cut.columns), F.spark_partition_id())
     return (
         cut.withColumn(salt, F.when(pieces > 1, F.pmod(deal, pieces).cast("int")).otherwise(0)),

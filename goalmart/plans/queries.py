@@ -57,6 +57,9 @@ def silver_consolidated_municipal(spark: SparkSession, data_dir: str) -> DataFra
     results, targets = data.results_and_targets(MUNICIPALITIES)
     # Keyed rows have the same keys as clean ones, and can be counted without parsing the measures.
     hot = silver.hot_keys_of(data.keyed(MUNICIPAL_RESULTS), data.keyed(MUNICIPAL_TARGETS), MUNICIPALITIES)
+    if all(hot):
+        # Each side is now repeated for the other's pieces, so mere copies must not pass for a hot key.
+        hot = silver.hot_keys_of(results, targets, MUNICIPALITIES)
     rows = silver.consolidate(results, targets, MUNICIPALITIES, hot)
     return Lake.scratch(spark).replace(catalog.SILVER[MUNICIPALITIES.consolidated], rows)
 
