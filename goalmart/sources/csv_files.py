@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from goalmart.errors import JobError
 from goalmart.functions.columns import quoted
-from goalmart.functions.csv_text import split_fields
+from goalmart.functions.csv_text import has_unclosed_quote, split_fields
 from goalmart.functions.parsing import MISSING_MARKERS
 from goalmart.operators.cleaning import null_markers
 from goalmart.operators.frames import filter_after, with_costly_columns
@@ -29,9 +29,9 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WHOLE_FILES = {**_DIALECT, "multiLine": True, "unescapedQuoteHandling": "STOP_AT_CLOSING_QUOTE"}
+_WHOLE_FILES = {**_DIALECT, "multiLine": True}
 _UNEVEN = "_uneven_record"
-_TOO_LONG = "a record has more fields than the header:"
+_MALFORMED = "a record has an unclosed quote or more fields than the header:"
 
 
 def _require(rows: DataFrame, condition: Column, message: str, *evidence: str) -> DataFrame:
@@ -42,16 +42,17 @@ def _require(rows: DataFrame, condition: Column, message: str, *evidence: str) -
 def _read_whole_files(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     schema = StructType([StructField(name, StringType()) for name in (*names, _UNEVEN)])
     rows = spark.read.options(**_WHOLE_FILES).csv(path, schema, enforceSchema=False, columnNameOfCorruptRecord=_UNEVEN)
-    fits = F.isnull(_UNEVEN) | (F.size(split_fields(F.btrim(_UNEVEN, F.lit("\r\n")))) <= len(names))
+    record = F.btrim(_UNEVEN, F.lit("\r\n"))
+    is_just_short = (F.size(split_fields(record)) <= len(names)) & ~has_unclosed_quote(record)
     # Naming every cell in the message also keeps Spark from pruning columns, which would hide the surplus.
-    return _require(rows, fits, _TOO_LONG, *names).drop(_UNEVEN)
+    return _require(rows, record.isNull() | is_just_short, _MALFORMED, *names).drop(_UNEVEN)
 
 
 def _split_into_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:
     fields, is_header = F.col("fields"), F.col("is_header")
     rows = with_costly_columns(records, fields=split_fields(F.col("record")))
     rows = _require(rows, ~is_header | (fields == F.lit(list(names))), "a file has another header:", "record")
-    rows = _require(rows, F.size(fields) <= len(names), _TOO_LONG, "record")
+    rows = _require(rows, F.size(fields) <= len(names), _MALFORMED, "record")
     cells = (F.get(fields, place).alias(name) for place, name in enumerate(names))
     return filter_after(rows, ~is_header).select(*cells)
 
@@ -67,8 +68,10 @@ def read_csv(
 ) -> DataFrame:
     """Read every column as text, with the missing-value `markers` as null. Cells may hold line breaks.
 
-    Short records are padded with nulls. A record longer than the header fails the scan, since its
-    surplus would be lost unseen. Each file is read by one task, unless one is too large for that.
+    Short records are padded with nulls. A record that is longer than the header, or cut short by an
+    unclosed quote, fails the scan, since data would be lost unseen. Each file is read by one task with
+    Spark's CSV reader, unless one is too large for that. In files with CRLF endings, that reader turns
+    a CRLF inside a cell into LF.
     """
     names = spark.read.options(**_WHOLE_FILES).csv(path).columns
     if not names:

@@ -15,7 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from goalmart.errors import MissingTableError
+from goalmart.errors import JobError, MissingTableError
 from goalmart.functions.columns import quoted
 from goalmart.operators.frames import small_frame
 from goalmart.scratch import scratch_path
@@ -83,6 +83,11 @@ class Lake:
         """Where the stream that feeds the table keeps its progress."""
         return f"{self.root}/_checkpoints/{table}"
 
+    def require_checkpoint(self, table: Table) -> None:
+        """Fail if the table has rows but its stream's progress is gone, for streams that would add them again."""
+        if self.exists(table) and not self._storage.exists(self.checkpoint(table)):
+            raise JobError(f"the checkpoint of {table} is gone: move the table aside to have it rebuilt")
+
     def exists(self, table: Table) -> bool:
         path = self.path(table)
         return self._storage.exists(path) and not (table.appended and self._storage.is_empty(path))

@@ -121,6 +121,7 @@ def start_moving_means(
     lake: Lake, events: DataFrame, register: DataFrame, every: str | None = None, days: int = 7
 ) -> StreamingQuery:
     """Keep each state's mean measurement over every period of `days` consecutive days. Replays count once."""
+    lake.require_checkpoint(MOVING_MEANS)
 
     def store(measurements: DataFrame, name: str) -> None:
         update_moving_means(lake, measurements, register, name, days)
@@ -148,6 +149,7 @@ def start_target_alerts(
 
     The clean `targets` are read once, at the start. Restart the job when they are republished.
     """
+    lake.require_checkpoint(TARGET_ALERTS)
     in_force = materialize(yearly_targets(in_years(targets, TARGET_YEARS)), "targets")
 
     def alert(batch: DataFrame, name: str) -> None:

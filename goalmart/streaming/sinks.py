@@ -17,6 +17,7 @@ from goalmart.streaming.runner import start
 
 def write_appends(stream: DataFrame, lake: Lake, table: Table, every: str | None) -> StreamingQuery:
     """Append each batch of the stream to the table, exactly once."""
+    lake.require_checkpoint(table)
 
     def append(batch: DataFrame, name: str) -> None:
         if not lake.append_once(table, batch, name):

@@ -152,18 +152,19 @@ def test_text_survives_the_trip_through_csv(spark, tmp_path, read):
     assert_rows(read(tmp_path / "out.csv"), [*rows, (None, None)])
 
 
-def test_records_of_many_lines_survive_any_split_of_their_file(spark, tmp_path):
+@pytest.mark.parametrize(("ending", "always_split"), [("\r\n", True), ("\n", True), ("\n", False)])
+def test_records_of_many_lines_survive_any_split_of_their_file(spark, tmp_path, ending, always_split):
     chance = random.Random(6)
     pieces = ["a", " ", ",", '"', "\n", "\n\n", "\r\n", "é" * 40]
     rows = [tuple("".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in "ab") for _ in range(600)]
     rows.append(("longer than a split\n" * 500, "end"))
     for name, part in {"one.csv": rows[:300], "two.csv": rows[300:]}.items():
         with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
-            csv.writer(file).writerows([("a", "b"), *part])
+            csv.writer(file, lineterminator=ending).writerows([("a", "b"), *part])
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         lines = csv_lines.read_lines(spark, str(tmp_path))
         assert lines.select("file", "_slice").distinct().count() > 15 and csv_lines.quotes_can_be_counted(lines)
-        assert_rows(read_csv(spark, str(tmp_path), always_split=True), rows)
+        assert_rows(read_csv(spark, str(tmp_path), always_split=always_split), rows)
 
 
 def test_quotes_that_are_plain_text_do_not_join_records(tmp_path, read):
@@ -171,6 +172,23 @@ def test_quotes_that_are_plain_text_do_not_join_records(tmp_path, read):
     assert_rows(read(tmp_path / "inches.csv"), [("1", '5"'), ("2", "x\ny"), ("3", '6"')])
 
 
+def test_misplaced_quotes_swallow_no_record_unseen(tmp_path, read):
+    (tmp_path / "after.csv").write_text('a,b\n"1"x,2\n3,4\n"5",6\n')
+    assert_rows(read(tmp_path / "after.csv").select("b"), [("2",), ("4",), ("6",)])
+
+    (tmp_path / "unclosed.csv").write_text('a,b,c\n1,"2\n3,4,5\n')
+    with pytest.raises(TABLE_FAILURES, match="unclosed quote"):
+        read(tmp_path / "unclosed.csv").count()
+
+
+def test_random_text_survives_the_trip_through_csv(spark, tmp_path, read):
+    chance = random.Random(9)
+    pieces = ["a", " ", "\t", ",", '"', '""', "\n", "\r", "\r\n", "\\", "#", "'", "é", "😀"]
+    rows = [tuple("".join(chance.choices(pieces, k=chance.randrange(6))) or None for _ in "abc") for _ in range(20_000)]
+    write_csv(small_frame(spark, rows, "a string, b string, c string"), str(tmp_path / "out.csv"))
+    assert_rows(read(tmp_path / "out.csv"), rows)
+
+
 def test_files_of_one_source_must_share_their_header(tmp_path, read):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from goalmart import catalog
+from goalmart.errors import JobError
 from goalmart.literacy import EVENT_RATE, EVENT_SCHEMA, MEASUREMENT, MUNICIPAL_TARGETS
 from goalmart.operators.frames import small_frame
 from goalmart.sources.dataset import EVENT_TABLE, Dataset
@@ -145,6 +146,13 @@ def test_refining_drops_replays_across_a_restart(lake, feed):
     assert_rows(lake.read(catalog.UNUSABLE_EVENTS), [(*UNUSABLE, "unreadable_time")])
 
 
+def test_follower_without_its_checkpoint_refuses_to_add_everything_again(spark, lake, tmp_path):
+    lake.append_once(catalog.REFINED_EVENTS, event_frame(spark, [FIRST]), "earlier")
+    events = stream_parquet(spark, add_parquet_file(tmp_path / "events", [FIRST], EVENT_SCHEMA), EVENT_SCHEMA)
+    with pytest.raises(JobError, match="checkpoint"):
+        followers.start_refining(lake, events)
+
+
 def test_late_event_does_not_replace_the_latest_rate(lake, feed):
     feed(lambda events: followers.start_latest_rates(lake, events), "replace_partitions")
     assert_rows(lake.read(catalog.LATEST_RATES).drop(BUCKET), [("1", MEASUREMENT, datetime(2025, 6, 2, 10, 30), 40.0)])
