@@ -13,11 +13,12 @@ from goalmart.functions.columns import first_match
 from goalmart.functions.parsing import finite
 
 _TAG = "|"
-_IN_QUOTES = r'(?:[^"\\]++|\\.)*+'
+_IN_QUOTES = r'(?s:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
-# A number that stands where a key belongs is left alone, so that it stays a syntax error.
-_SCALAR = rf'"({_IN_QUOTES})"|({_NUMBER})(?!\s*:)'
+# A number that stands where a key belongs is left alone, so that it stays a syntax error. A string that
+# is cut off runs to the end, and no number starts inside another, so matching takes linear time.
+_SCALAR = rf'"({_IN_QUOTES})(?:"|\\?\z)|(?<![0-9])({_NUMBER})(?!\s*+:)'
 _TAGGED_SCALAR = rf'(")\|({_IN_QUOTES}")|"([^"|]++)\|"'
 _TAGGED_INTEGER = r"\A-?[0-9]++\|\z"
 

@@ -5,6 +5,7 @@ import json
 import math
 import random
 import re
+import time
 
 import pytest
 
@@ -78,6 +79,13 @@ def test_very_long_fields_are_read_whole(spark, tmp_path):
     assert events_in(parse_files(files)).first().event_id == remark
 
 
+def test_long_damaged_bodies_are_rejected_without_being_rescanned(spark, tmp_path):
+    bodies = ['{"a": "' + '\\"' * 200_000, "{" + "1" * 400_000 + ": 1}", '{}, "cut', '"cut\\']
+    started = time.monotonic()
+    assert events_in(parse_files(_stored_files(spark, tmp_path, bodies, ".json"))).count() == 0
+    assert time.monotonic() - started < 60
+
+
 class _Number(str):
     """A JSON number as written."""
 
