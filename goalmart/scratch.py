@@ -1,11 +1,23 @@
 """Scratch space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from goalmart.errors import JobError
+from goalmart.session import default_settings
+
+# Once a step's result is stored, nothing needs its shuffle files. Spark would keep them until it collects garbage.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="goalmart-")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -13,10 +25,9 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise JobError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="goalmart-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -30,3 +41,39 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+class Workspace:
+    """The intermediate tables of a job of many steps. It removes only the tables that it wrote itself."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: dict[DataFrame, str] = {}
+
+    def store(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """As `materialize`, for a table that is needed no longer than the workspace."""
+        path = scratch_path(self._spark, purpose)
+        rows.write.parquet(path, compression="zstd")
+        table = self._spark.read.schema(rows.schema).parquet(path)
+        self._paths[table] = path
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that `store` returned and that no later step reads."""
+        for table in tables:
+            path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._paths.pop(table))
+            path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+    def release_all(self) -> None:
+        self.release(*self._paths)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """A workspace for the block, so that a job needs disk for its largest step and not for all of them."""
+    work = Workspace(spark)
+    with default_settings(spark, _PROMPT_CLEANUP):
+        try:
+            yield work
+        finally:
+            work.release_all()

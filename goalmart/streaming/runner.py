@@ -1,11 +1,11 @@
 """Starting streaming queries and waiting for them."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from goalmart.session import default_settings
 from goalmart.sources.lake import Lake, Table
 
 # Events may come weeks late, so state is never evicted. RocksDB keeps it on disk, off the heap.
@@ -18,19 +18,6 @@ _STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A query copies them when it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def start(
     stream: DataFrame, lake: Lake, table: Table, store: Callable[[DataFrame, str], None], every: str | None
 ) -> StreamingQuery:
@@ -45,7 +32,7 @@ def start(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(store_named)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_defaults(lake.spark):
+    with default_settings(lake.spark, _STATE_SETTINGS):
         return writer.option("checkpointLocation", lake.checkpoint(table)).trigger(**trigger).start()
 
 
