@@ -3,9 +3,9 @@
 Nothing else in the library depends on this package.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# The numpy code that runs inside tasks travels with them, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import goalmart
+
+# The numpy code that runs inside tasks travels with them, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(goalmart)

@@ -21,6 +21,7 @@ from goalmart.llm.training import SampleBound, fit_logistic, sample_by_class
 _PIECE_BYTES = 512
 _DICTIONARY_BYTES = 128 << 10
 _LEVEL = 3
+_FOLDS = 3
 _FRAME_BYTES = 9
 # Sizes are divided by the length plus this, so that the few bytes of a tiny text are weak evidence.
 _PADDING_BYTES = 64
@@ -41,14 +42,13 @@ def _dictionary(texts: list[bytes], size: int) -> bytes:
         return b"".join(pieces)[:_DICTIONARY_BYTES]
 
 
-def _dictionaries(good: list[bytes], bad: list[bytes]) -> tuple[bytes, bytes]:
+def _dictionaries(good: list[bytes], bad: list[bytes], size: int) -> tuple[bytes, bytes]:
     """Two dictionaries of one size, without the boilerplate lines that texts of both classes carry."""
     classes_with = Counter(chain.from_iterable({line for text in texts for line in text.split(b"\n")} for texts in (good, bad)))
     good, bad = (
         [b"\n".join(line for line in text.split(b"\n") if classes_with[line] == 1) for text in texts]
         for texts in (good, bad)
     )
-    size = int(np.clip(min(sum(map(len, good)), sum(map(len, bad))) // 4, 1024, _DICTIONARY_BYTES))
     return _dictionary(good, size), _dictionary(bad, size)
 
 
@@ -81,17 +81,22 @@ class QualityModel:
 
 
 def fit_quality(good: list[str], bad: list[str]) -> QualityModel:
-    """Build the dictionaries from every other text and calibrate them on the rest, which they have not seen.
+    """Build the dictionaries from texts in memory, and calibrate them.
 
-    With fewer than two texts of a class, every text scores the smoothed share of good examples.
+    A dictionary flatters the texts it was built from, so calibration judges each fold by dictionaries of the others.
+    With fewer texts of a class than folds, every text scores the smoothed share of good examples.
     """
-    if min(len(good), len(bad)) < 2:
+    if min(len(good), len(bad)) < _FOLDS:
         return QualityModel(b"", b"", np.array([0, 0, 0, np.log((len(good) + 1) / (len(bad) + 1))]))
-    good_bytes, bad_bytes = ([text.encode() for text in texts] for texts in (good, bad))
-    dictionaries = _dictionaries(good_bytes[::2], bad_bytes[::2])
-    unseen = good_bytes[1::2] + bad_bytes[1::2]
-    is_good = np.arange(len(unseen)) < len(good) // 2
-    return QualityModel(*dictionaries, fit_logistic(_evidence(unseen, *dictionaries), is_good))
+    classes = [[text.encode() for text in texts] for texts in (good, bad)]
+    size = int(np.clip(min(sum(map(len, texts)) for texts in classes) // 4, 1024, _DICTIONARY_BYTES))
+    evidence, is_good = [], []
+    for fold in range(_FOLDS):
+        others = ([text for place, text in enumerate(texts) if place % _FOLDS != fold] for texts in classes)
+        unseen_good, unseen_bad = (texts[fold::_FOLDS] for texts in classes)
+        evidence.append(_evidence(unseen_good + unseen_bad, *_dictionaries(*others, size)))
+        is_good += [True] * len(unseen_good) + [False] * len(unseen_bad)
+    return QualityModel(*_dictionaries(*classes, size), fit_logistic(np.concatenate(evidence), np.array(is_good)))
 
 
 def train_quality(

@@ -4,9 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalmart.llm import mixing
+from goalmart.llm.decontamination import decontaminate
+from goalmart.llm.exact_duplicates import DocumentFiles, deduplicate_files
 from goalmart.llm.extraction import extract_main_text, learn_weights
 from goalmart.llm.language import identify_languages, train_languages
+from goalmart.llm.near_duplicates import near_duplicate_classes
+from goalmart.llm.personal_data import PATTERNS, sanitise
 from goalmart.llm.quality import QualityModel, score_quality, train_quality
+from goalmart.llm.repeats import remove_repeats
+from goalmart.llm.spans import covered_length
 from goalmart.llm.tables import Lookup
 from goalmart.llm.toxicity import score_toxicity, train_toxicity
 from goalmart.llm.training import labelled_texts
@@ -72,6 +78,60 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, named by the document that stays."""
+    classed = near_duplicate_classes(spread(Dataset(spark, data_dir).table("documents")))
+    return classed.select("doc_id", "class_id", "class_size", (F.col("doc_id") == F.col("class_id")).alias("kept"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are equal but for white space, and the document of it that stays."""
+    groups = deduplicate_files(DocumentFiles(spark, Dataset(spark, data_dir).path("documents")))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in passages of the benchmark, and a digest of the items they come from."""
+    data = Dataset(spark, data_dir)
+    return decontaminate(spread(data.table("documents")), data.table("benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data of each document by kind, and all its spans, those of disclosing terms included."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding.kind.isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    return sanitise(spread(Dataset(spark, data_dir).table("documents"))).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document lie in passages of 200 bytes that occur twice, and a digest of the rest."""
+    removed = covered_length(F.col("repeated_spans"))
+    return remove_repeats(Dataset(spark, data_dir).table("documents")).select(
+        "doc_id",
+        (F.length("kept_bytes") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("repeated_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity. Labels give the confirmed toxic texts and their share; clean labels are no examples."""
     data, held_out = Dataset(spark, data_dir), _in_fold(5, 0)

@@ -9,6 +9,7 @@ from goalmart.llm.arrays import GOLDEN_STEP, offsets_of, ranges, run_starts, scr
 from goalmart.llm.texts import NOT_WHITE_SPACE, lowercase_words, word_hashes
 
 SHINGLE_WORDS = 5
+BAG = "shingles array<bigint>, weights array<int>, size bigint"
 
 
 class Bags(NamedTuple):
@@ -18,6 +19,17 @@ class Bags(NamedTuple):
     weights: np.ndarray  # how often each occurs in its text
     offsets: np.ndarray
 
+    @classmethod
+    def from_arrow(cls, bags: pa.StructArray) -> "Bags":
+        shingles, weights, _ = bags.flatten()
+        flat = shingles.flatten().to_numpy().view(np.uint64), weights.flatten().to_numpy().astype(np.int64)
+        return cls(*flat, offsets_of(shingles.value_lengths().to_numpy()))
+
+    def to_arrow(self) -> pa.StructArray:
+        flat = self.shingles.view(np.int64), self.weights.astype(np.int32)
+        lists = [pa.ListArray.from_arrays(self.offsets.astype(np.int32), values) for values in flat]
+        return pa.StructArray.from_arrays([*lists, self.sizes], ["shingles", "weights", "size"])
+
     @property
     def sizes(self) -> np.ndarray:
         """The total weight of each bag."""

@@ -1,13 +1,13 @@
 """Attaching results to documents without moving their texts more than is needed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goalmart.functions.columns import total
 from goalmart.operators.joins import NO_HOT_KEYS, balanced_join, find_hot_keys
-from goalmart.scratch import materialize
+from goalmart.scratch import Workspace, materialize
 
 BROADCAST_SETTING = "spark.goalmart.broadcastBytes"
 _BROADCAST_BYTES = 32 << 20
@@ -29,6 +29,17 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def stand_in_names(rows: DataFrame) -> list[str]:
+    """Names for the caller's columns that no operator uses."""
+    return [f"_column_{place}" for place in range(len(rows.columns))]
+
+
+def chosen_rows(docs: DataFrame, inputs: Sequence[str], choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that `choose` keeps or repeats by their `inputs`, untouched by any column that it adds."""
+    stand_ins = stand_in_names(docs)
+    return choose(docs.select("*", *inputs).toDF(*stand_ins, *inputs)).select(*stand_ins).toDF(*docs.columns)
+
+
 class Lookup:
     """A stored table that other rows are joined to by its `keys`.
 
@@ -36,9 +47,9 @@ class Lookup:
     sides are shuffled, and keys that hold a large share of the rows are salted.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], purpose: str):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], purpose: str, work: Workspace | None = None):
         self.keys = list(keys)
-        self.rows = materialize(rows, purpose)
+        self.rows = work.store(rows, purpose) if work else materialize(rows, purpose)
         self.count, size = self.rows.agg(F.count("*"), total(F.octet_length(F.to_json(F.struct("*"))))).first()
         self.is_small = size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
 
@@ -55,7 +66,7 @@ class Lookup:
 
         The documents may have columns of any name; those named in `added` are replaced.
         """
-        stand_ins = [f"_column_{place}" for place in range(len(docs.columns))]
+        stand_ins = stand_in_names(docs)
         keyed = docs.select("*", *keys).toDF(*stand_ins, *self.keys)
         joined = self.join(keyed, "left", may_be_skewed)
         kept = {stand_in: name for stand_in, name in zip(stand_ins, docs.columns, strict=True) if name.lower() not in added}
