@@ -109,7 +109,7 @@ def start_deduplication(
             both = work.store(batch, "arrivals-and-state")
             repeated = Lookup(both.where("seen > 1").select(*state.columns), ["digest"], "repeated-digests", work)
             matched = repeated.join(both.where("seen IS NULL").select(*arrivals.columns), "left")
-            is_hit = F.coalesce(F.struct(*LOCATOR) != F.struct("first.file", "first.row"), F.lit(False))
+            is_hit = F.isnotnull("first") & (F.struct(*LOCATOR) != F.struct("first.file", "first.row"))
             checked = _collisions(matched.where(is_hit), source, work).join(matched, "left", may_be_skewed=False)
             verdicts = {"first_id": F.nvl2("first", "first.doc_id", "doc_id"), "is_copy": is_hit & F.isnull("variant")}
             lake.append_once(ARRIVALS, checked.withColumns(verdicts).drop("first", "seen"), name)
