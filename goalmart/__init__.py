@@ -1,3 +1,10 @@
 """Spark jobs that track measured indicators against yearly targets in a Parquet lake."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "1.0.0"
+
+# The little Python that runs inside tasks travels with them, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,21 +1,27 @@
 """Every table of the lake: its layer, its name and how its files are laid out."""
 
-from goalmart.literacy import AREA_LEVELS, EVENT_RATE, EVENT_SCHEMA, SOURCES, Source
+from goalmart.literacy import AREA_LEVELS, EVENT_RATE, EVENT_SCHEMA, MUNICIPALITIES, RESULT_MEASURES, SOURCES, Source
+from goalmart.operators import folds
 from goalmart.sources.inbox import FILE_SCHEMA, PROCESSED
-from goalmart.sources.lake import BUCKET, Table
+from goalmart.sources.lake import Table
 
 
 def bronze_table(source: Source) -> Table:
     return Table("bronze", source.name, minimum_rows=source.minimum_rows)
 
 
+def _silver_table(name: str, entity: str | None, **layout) -> Table:
+    """Silver is published as a whole. Its large, municipal tables have one folder per year."""
+    return Table("silver", name, "ano" if entity == MUNICIPALITIES.entity else None, group="silver", **layout)
+
+
 # The daily batch. `minimum_rows` is the volume below which the health report warns.
 BRONZE = {source.name: bronze_table(source) for source in SOURCES}
-SILVER = {source.name: Table("silver", source.name) for source in SOURCES} | {
-    level.consolidated: Table("silver", level.consolidated, minimum_rows=level.results.minimum_rows)
+SILVER = {source.name: _silver_table(source.name, source.entity) for source in SOURCES} | {
+    level.consolidated: _silver_table(level.consolidated, level.entity, minimum_rows=level.results.minimum_rows)
     for level in AREA_LEVELS
 }
-QUARANTINE = {source.name: Table("quarantine", source.name) for source in SOURCES}
+QUARANTINE = {source.name: Table("quarantine", source.name, group="silver") for source in SOURCES}
 
 MUNICIPAL_SCORECARD = Table("gold", "indicador_municipio", partition_by="ano", sort_by="id_municipio")
 STATE_RANKING = Table("gold", "ranking_uf", minimum_rows=20)
@@ -32,10 +38,18 @@ DAILY_TABLES = (*BRONZE.values(), *SILVER.values(), *GOLD.values())
 # Revised results that arrive as CSV deliveries.
 DELIVERED_RESULTS = Table("bronze", "delivered_results")
 REJECTED_DELIVERIES = Table("quarantine", "deliveries")
+REVISIONS = _silver_table(
+    "revisions",
+    MUNICIPALITIES.entity,
+    schema=f"""id_municipio string, ano bigint, serie bigint, rede bigint,
+        {", ".join(f"{name} double" for name in RESULT_MEASURES)},
+        _delivered_at timestamp, _source_file string, _record_no bigint, merge_action string, _commit bigint""",
+)
 
 # Events: what reports call their inbox, where they are stored, and the tables that follow them.
 EVENT_INBOX = "streaming_raw"
 EVENTS = Table("bronze", "streaming_eventos", appended=True, schema=f"{EVENT_SCHEMA}, _extra map<string, string>")
+STORED_FILE_NAMES = Table("bronze", "event_file_names", sort_by="_source_file")
 EVENT_ARCHIVE = Table("archive", PROCESSED, appended=True, schema=f"{FILE_SCHEMA}, outcome string")
 COMPACTED_EVENTS = Table("bronze", "events_by_day", partition_by="event_date")
 REFINED_EVENTS = Table(
@@ -49,8 +63,16 @@ UNUSABLE_EVENTS = Table("quarantine", "events", appended=True)
 TARGETS_IN_FORCE = Table("silver", "targets_in_force")
 TARGET_HISTORY = Table("silver", "target_history")
 HYBRID_SCORECARD = Table("gold", "hybrid_scorecard", partition_by="ano", sort_by="id_municipio")
-LATEST_RATES = Table("gold", "latest_rates", partition_by=BUCKET)
-MOVING_MEANS = Table("gold", "state_moving_means", partition_by=BUCKET)
+LIVE_SCORECARD = Table(
+    "gold",
+    "live_scorecard",
+    fold=folds.live_scores,
+    schema="""id_municipio string, ano bigint, silver_events bigint,
+        published struct<commit: bigint, has_results: boolean, rate: double, target: double>,
+        measured struct<event_time: timestamp, rate: double>, updated struct<event_time: timestamp, rate: double>""",
+)
+LATEST_RATES = Table("gold", "latest_rates", fold=folds.newest_rates)
+MOVING_MEANS = Table("gold", "state_moving_means", fold=folds.period_means)
 TARGET_ALERTS = Table(
     "gold",
     "target_alerts",
@@ -58,6 +80,6 @@ TARGET_ALERTS = Table(
     schema="""event_id string, id_municipio string, event_time timestamp, ano bigint,
         rate double, meta_ano_vigente double, diferenca_meta double""",
 )
-HOURLY_ACTIVITY = Table("monitoring", "hourly_activity", partition_by=BUCKET)
-EVENT_KEYS = Table("monitoring", "event_keys", partition_by=BUCKET)
-POLLS = Table("monitoring", "polls", partition_by=BUCKET)
+HOURLY_ACTIVITY = Table("monitoring", "hourly_activity", fold=folds.last_by("hour_start", "event_type"))
+EVENT_KEYS = Table("monitoring", "event_keys", fold=folds.last_by("json_key", "json_type"))
+POLLS = Table("monitoring", "polls", fold=folds.last_by("poll_start"))

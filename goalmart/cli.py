@@ -8,18 +8,18 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from goalmart import catalog
 from goalmart.analytics import queries as analytics_queries
-from goalmart.errors import JobError, QualityGateError
+from goalmart.errors import JobError
 from goalmart.literacy import MUNICIPAL_RESULTS, MUNICIPAL_TARGETS, Source
 from goalmart.models import queries as model_queries
 from goalmart.monitoring import alerts, footprint, health
 from goalmart.monitoring import queries as monitoring_queries
-from goalmart.operators.frames import snapshot
 from goalmart.plans import daily, event_tables, gold, revisions
 from goalmart.plans import queries as plan_queries
-from goalmart.quality import checks, profiling, rules, suite
+from goalmart.quality import acceptance, checks, profiling, suite
 from goalmart.quality import queries as quality_queries
 from goalmart.scratch import materialize
 from goalmart.session import start_session
@@ -27,7 +27,7 @@ from goalmart.sources.csv_files import read_csv
 from goalmart.sources.inbox import FolderInbox, Inbox, PackedInbox
 from goalmart.sources.lake import Lake
 from goalmart.status import ERROR, STATUSES
-from goalmart.streaming import consumer, file_metrics, followers
+from goalmart.streaming import consumer, file_metrics, followers, scorecard
 from goalmart.streaming import queries as streaming_queries
 from goalmart.streaming.runner import finish
 
@@ -93,19 +93,15 @@ def _gold(args: Namespace) -> None:
 
 
 def _quality(args: Namespace) -> None:
-    """Check the Bronze tables."""
-    report = suite.run_quality(_lake(args), args.fail_on, args.null_limit)
-    _show(report, suite.verdict(report, args.fail_on))
+    """Check the Bronze tables, naming the columns, values and keys behind each warning."""
+    lake = _lake(args)
+    _show(suite.bronze_findings(lake, args.null_limit))
+    _show(suite.verdict(suite.run_quality(lake, args.fail_on, args.null_limit), args.fail_on))
 
 
 def _accept(args: Namespace) -> None:
-    """Check that the state-level Gold tables keep their invariants."""
-    lake = _lake(args)
-    report = snapshot(rules.gold_acceptance({table: lake.read(table) for table in catalog.GOLD.values()}))
-    _show(report)
-    failed = [check.check_name for check in report.collect() if not check.passed]
-    if failed:
-        raise QualityGateError(f"Gold fails these checks: {', '.join(failed)}")
+    """Check that the stored Bronze, Silver and Gold tables are what their readers rely on."""
+    _show(acceptance.run_acceptance(_lake(args)))
 
 
 def _profile(args: Namespace) -> None:
@@ -118,9 +114,18 @@ def _profile(args: Namespace) -> None:
         _show(profiling.numeric_summary(tables, numeric))
 
 
+def _review(args: Namespace) -> None:
+    """Show the largest changes that CSV deliveries would make to the stored rates, and change nothing."""
+    changes = revisions.review_deliveries(_silver(_lake(args), MUNICIPAL_RESULTS), _inbox(args).files(), args.limit)
+    _show(changes.where("needs_review").orderBy(F.abs("rate_change").desc_nulls_first()))
+
+
 def _deliveries(args: Namespace) -> None:
-    """Vet CSV deliveries, land them in Bronze and merge them into the Silver results."""
-    _show(revisions.run_deliveries(_lake(args), _inbox(args).files()).groupBy("status").count())
+    """Vet CSV deliveries, land them in Bronze, merge them into Silver and refresh the Gold rows that they touch."""
+    lake = _lake(args)
+    _show(revisions.run_deliveries(lake, _inbox(args).files()).groupBy("status").count())
+    if lake.exists(catalog.MUNICIPAL_SCORECARD):
+        gold.refresh_scorecard(lake)
 
 
 def _backfill(args: Namespace) -> None:
@@ -149,17 +154,24 @@ def _consume(args: Namespace) -> None:
     consumer.run_consumer(_lake(args), _inbox(args, args.processed), _every(args))
 
 
+def _stream(args: Namespace) -> None:
+    """Consume an inbox of JSON event files through Bronze and Silver into the live scorecard."""
+    scorecard.run_inbox_to_scorecard(_lake(args), _inbox(args, args.processed), _every(args))
+
+
 def _follow(args: Namespace) -> None:
     """Keep the tables current that follow the Bronze events and the archived files."""
     lake, every = _lake(args), _every(args)
     events, files = lake.stream(catalog.EVENTS), lake.stream(catalog.EVENT_ARCHIVE)
-    register, targets = lake.spark.read.parquet(args.register), _silver(lake, MUNICIPAL_TARGETS)
+    refining = followers.start_refining(lake, events, every)
+    if args.once:
+        finish(*refining)
     finish(
-        *followers.start_refining(lake, events, every),
+        *refining,
         followers.start_latest_rates(lake, events, every),
         followers.start_hourly_activity(lake, events, every),
-        followers.start_moving_means(lake, events, register, every),
-        followers.start_target_alerts(lake, events, targets, every),
+        followers.start_moving_means(lake, followers.refined_events(lake), lake.spark.read.parquet(args.register), every),
+        followers.start_target_alerts(lake, followers.refined_events(lake), every),
         file_metrics.start_key_tracking(lake, files, every),
         file_metrics.start_poll_metrics(lake, files, every),
     )
@@ -167,8 +179,8 @@ def _follow(args: Namespace) -> None:
 
 def _health(args: Namespace) -> None:
     """Inspect the lake and the event inbox."""
-    found = health.inspect_lake(_lake(args), _inbox(args), args.at, max_age_hours=args.max_age, decode=args.decode)
-    _show(found.summary(), found.alerts())
+    found = health.inspect_lake(_lake(args), _inbox(args, args.processed), args.at, max_age_hours=args.max_age)
+    _show(found.details(), found.summary())
 
 
 def _audit(args: Namespace) -> None:
@@ -210,7 +222,7 @@ _ARGUMENTS = {
     "--register": {"required": True, "help": "Parquet table of the municipalities"},
     "--at": {"type": datetime.fromisoformat, "help": "time of the check, by default now"},
     "--max-age": {"type": float, "default": alerts.MAX_AGE_HOURS, "help": "hours a table may go unwritten"},
-    "--decode": {"action": "store_true", "help": "read every value, not only the file footers"},
+    "--limit": {"type": float, "default": revisions.REVIEW_LIMIT, "help": "points of change that need no review"},
     "--data": {"required": True, "help": "folder of <table>.parquet inputs"},
     "--output": {"help": "new folder for the whole result; without it the first rows are shown"},
     "csv": {"help": "a CSV file, or a folder of files with one header"},
@@ -225,13 +237,15 @@ _COMMANDS = {
     "quality": (_quality, "--lake", "--fail-on", "--null-limit"),
     "accept": (_accept, "--lake"),
     "profile": (_profile, "csv"),
+    "review": (_review, "--lake", "--inbox", "--packed", "--limit"),
     "deliveries": (_deliveries, "--lake", "--inbox", "--packed"),
     "backfill": (_backfill, "--lake", "--year"),
     "consume": (_consume, "--lake", "--inbox", "--packed", "--processed", "--every", "--once"),
+    "stream": (_stream, "--lake", "--inbox", "--packed", "--processed", "--every", "--once"),
     "follow": (_follow, "--lake", "--register", "--every", "--once"),
     "fold-events": (_fold_events, "--lake"),
     "compact": (_compact, "--lake"),
-    "health": (_health, "--lake", "--inbox", "--packed", "--at", "--max-age", "--decode"),
+    "health": (_health, "--lake", "--inbox", "--packed", "--processed", "--at", "--max-age"),
     "audit": (_audit, "--lake", "--sources"),
     "query": (_query, "name", "--data", "--output"),
     "list": (_list,),

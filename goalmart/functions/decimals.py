@@ -3,7 +3,7 @@
 Summed as doubles, the mean of 61.23 and 61.24 lands a hair above or below 61.235, depending on the
 order of the rows, and that hair decides a rounding, a class or a rank. These functions remove it.
 They take and return doubles, each standing for its shortest decimal form, and are exact for figures
-of up to nine decimal places. Wide DECIMAL columns would do the same at several times the cost.
+of up to nine decimal places. Only sums are kept as DECIMAL, which costs far less than DECIMAL columns.
 """
 
 from pyspark.sql import Column
@@ -11,15 +11,25 @@ from pyspark.sql import functions as F
 
 _BILLION = 1e9
 
-# Binary arithmetic on rates and scores errs by far less than one such part, and no published figure has any.
-_FINEST_PARTS = 1e10
+# Binary arithmetic errs by far less than the tenth decimal place, and than the fifteenth digit of a large figure.
+_TRUSTED_PLACES, _TRUSTED_DIGITS = 10, 15
 
-# Up to this size, a value counted in such parts is a whole number that a double holds exactly.
-_LARGEST_COUNTED = 4e5
+# Below this size, scaling a double finds the same billionths as spelling it out does, and much faster.
+_SCALES_EXACTLY = 1e6
+
+
+def _spelled_out(value: Column) -> Column:
+    return value.try_cast("decimal(27, 9)")
 
 
 def _billionths(value: Column) -> Column:
-    return F.when(F.abs(value) < _LARGEST_COUNTED, F.rint(value * _BILLION)).otherwise(0.0)
+    scaled = F.rint(value * _BILLION).cast("bigint").cast("decimal(27, 0)")
+    return F.when(F.abs(value) < _SCALES_EXACTLY, scaled).otherwise((_spelled_out(value) * 10**9).cast("decimal(27, 0)"))
+
+
+def _beyond_billionths(value: Column) -> Column:
+    counted = F.when(F.abs(value) < _SCALES_EXACTLY, F.rint(value * _BILLION) / _BILLION)
+    return value - F.coalesce(counted, _spelled_out(value).cast("double"), F.lit(0.0))
 
 
 def _is_short(value: Column) -> Column:
@@ -29,17 +39,22 @@ def _is_short(value: Column) -> Column:
 def exact_mean(value: Column) -> Column:
     """Aggregate: the double nearest to the mean of the non-null values, in whatever order they come.
 
-    Whole billionths add up without error, which leaves one correctly rounded division. Equal means
+    Whole billionths add up without error in a group of any size, which leaves one division. Equal means
     are therefore equal doubles. Whatever a wild or very long value has beyond them is averaged apart.
     """
-    billionths = _billionths(value)
-    return F.try_divide(F.sum(billionths), F.count(value) * _BILLION) + F.avg(value - billionths / _BILLION)
+    billionths, count = F.zeroifnull(F.sum(_billionths(value))), F.count(value)
+    # Doubles divide with correct rounding as long as they hold the sum exactly.
+    in_doubles = F.try_divide(billionths.cast("bigint"), count * _BILLION)
+    in_decimals = F.concat(F.try_divide(billionths, count).cast("string"), F.lit("e-9")).cast("double")
+    return F.when(F.abs(billionths) < 2**53, in_doubles).otherwise(in_decimals) + F.avg(_beyond_billionths(value))
 
 
 def without_noise(computed: Column) -> Column:
     """The result of a few steps of arithmetic, with their binary error removed."""
-    settled = F.rint(computed * _FINEST_PARTS) / _FINEST_PARTS
-    return F.when(F.abs(computed) < _LARGEST_COUNTED, settled).otherwise(computed)
+    size = F.abs(computed)
+    coarser = F.pow(10, F.greatest(F.rint(_TRUSTED_DIGITS - 0.5 - F.log10(size)), F.lit(0.0)))
+    parts = F.when(size < 10 ** (_TRUSTED_DIGITS - _TRUSTED_PLACES), 10.0**_TRUSTED_PLACES).otherwise(coarser)
+    return F.rint(computed * parts) / parts
 
 
 def round_half_even(computed: Column, places: int) -> Column:

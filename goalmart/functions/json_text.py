@@ -22,6 +22,9 @@ _SCALAR = rf'"({_IN_QUOTES})(?:"|\\?\z)|(?<![0-9])({_NUMBER})(?!\s*+:)'
 _TAGGED_SCALAR = rf'(")\|({_IN_QUOTES}")|"([^"|]++)\|"'
 _TAGGED_INTEGER = r"\A-?[0-9]++\|\z"
 
+# The parser's limits, less the two levels in which `parse_document` wraps a body.
+_DEEPEST, _LONGEST_KEY = 998, 50_000
+
 _DOCUMENT = "items array<map<string, string>>, damaged string"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
@@ -50,6 +53,19 @@ def sole_object(document: Column) -> Column:
     return F.when(document["damaged"].isNull() & F.map_contains_key(marker, "end"), distinct)
 
 
+def exceeds_parser_limits(body: Column) -> Column:
+    """Whether a body has a longer key or more nesting than Spark's parser takes, which so cannot judge it."""
+    outside_strings = F.regexp_replace(body, rf'"{_IN_QUOTES}(?:"|\\?\z)', "")
+    brackets = F.regexp_extract_all(outside_strings, F.lit(r"[\[\]{}]"), 0)
+
+    def step(depth: Column, bracket: Column) -> Column:
+        return F.when(depth > _DEEPEST, depth).when(bracket.isin("[", "{"), depth + 1).otherwise(depth - 1)
+
+    strings = F.regexp_extract_all(body, F.lit(rf'"{_IN_QUOTES}(?:"\s*+:?|\\?\z)'), 0)
+    has_long_key = F.exists(strings, lambda text: text.endswith(":") & (F.length(text) > _LONGEST_KEY))
+    return has_long_key | (F.aggregate(brackets, F.lit(0), step) > _DEEPEST)
+
+
 def member(members: Column, key: str) -> Column:
     """The tagged value of one key."""
     return F.try_element_at(members, F.lit(_TAG + key))

@@ -38,6 +38,7 @@ _NUMBER = rf"\A(?:\d++\.\d++| *+[+-]?{_MANTISSA}{_EXPONENT}? *+)\z"
 _INTEGER = r"\A *+[+-]?\d++ *+\z"
 _PLAIN_WHOLE = r"\A *+[+-]?\d++(?:\.0*+)? *+\z"
 _OTHER_WHOLE = rf"\A *+[+-]?(?:{_MANTISSA}{_EXPONENT}|\.0++) *+\z"
+_PARTS = r"\A *+[+-]?(\d*+)\.?(\d*+)[eE]?([+-]?\d*+)"
 _INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
 
 
@@ -62,13 +63,13 @@ def plain_integer(text: Column) -> Column:
 
 
 def whole_number(text: Column) -> Column:
-    """A BIGINT in any spelling of a number: `2024.0` and `2.024e3` are 2024, and `2024.5` is null.
-
-    Plain spellings are read digit for digit, and those with an exponent to the precision of a double.
-    """
-    value = text.try_cast("double")
+    """A BIGINT in any spelling of a number, read digit for digit: `2024.0` and `2.024e3` are 2024, `2024.5` is null."""
+    whole, fraction, exponent = (F.regexp_extract(text, _PARTS, group) for group in (1, 2, 3))
+    digits = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    has_no_fraction = exponent.try_cast("double") >= digits - F.length(whole)
+    scaled = F.when(digits == 0, 0).when(has_no_fraction, text.try_cast("decimal(20, 0)").try_cast("bigint"))
     plain = F.when(text.rlike(_PLAIN_WHOLE), F.substring_index(text, ".", 1).try_cast("bigint"))
-    return plain.when(text.rlike(_OTHER_WHOLE) & (value % 1 == 0), value.try_cast("bigint"))
+    return plain.when(text.rlike(_OTHER_WHOLE), scaled)
 
 
 def instant(text: Column) -> Column:

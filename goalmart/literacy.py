@@ -30,6 +30,7 @@ CODES = ("ano", "serie", "rede")
 RESULT_MEASURES = (RATE, SCORE, *LEVEL_SHARES)
 TARGET_MEASURES = (RATE, *TARGET_COLUMNS.values(), TURNOUT)
 MUNICIPAL_YEAR = ("id_municipio", "ano")
+RESULT_KEY = (*MUNICIPAL_YEAR, "serie", "rede")
 
 # The two kinds of event, and the five fields that together identify one.
 MEASUREMENT = "nova_medicao_desempenho"

@@ -6,6 +6,7 @@ profile. It works on distances from each year's national mean, which moves on at
 Nothing after the last known year enters the model.
 """
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -24,14 +25,11 @@ from goalmart.models.history import count_known, mean_known, rate_history, rate_
 from goalmart.operators.reshape import in_year
 from goalmart.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _TRAITS = ("income", "rurality", "spending", "size")
 _RIDGE = 0.01
 
-# With fewer pairs of consecutive years than this, the forecast repeats the last rate and assumes
-# an error of `_UNTRAINED_ERROR` points.
-_FEWEST_EXAMPLES = 50
-_UNTRAINED_ERROR = 10.0
-
 
 @dataclass(frozen=True)
 class Forecast:
@@ -39,7 +37,7 @@ class Forecast:
 
     rows: DataFrame
     year: int
-    typical_error: float
+    typical_error: float | None
 
 
 def _traits(register: DataFrame) -> DataFrame:
@@ -60,8 +58,11 @@ def _features(year: int, leads: Mapping[int, Column], traits: Mapping[str, Colum
     return [leads[year], usual, F.try_divide(usual, count_known(so_far)), usual * traits["size"], *traits.values()]
 
 
-def _fit(history: DataFrame, last_year: int) -> tuple[Column, float]:
-    """The expression that predicts the year after `last_year`, and its root mean squared training error."""
+def _fit(history: DataFrame, last_year: int) -> tuple[Column, float | None]:
+    """The expression that predicts the year after `last_year`, and its root mean squared training error.
+
+    Without any municipality that has two consecutive years, the last rate is repeated and the error is unknown.
+    """
     years = range(FIRST_YEAR, last_year + 1)
     rate_means, trait_means, examples = history.agg(
         F.array(*(F.avg(rate_in(year)) for year in years)),
@@ -69,8 +70,9 @@ def _fit(history: DataFrame, last_year: int) -> tuple[Column, float]:
         sum_of(F.count(rate_in(year) + rate_in(year + 1)) for year in years[:-1]),
     ).first()
     national = {year: mean for year, mean in zip(years, rate_means, strict=True) if mean is not None}
-    if examples < _FEWEST_EXAMPLES or last_year not in national:
-        return rate_in(last_year), _UNTRAINED_ERROR
+    if not examples or last_year not in national:
+        log.warning("no model was fitted: there are no rates of %d, or none of two consecutive years", last_year)
+        return rate_in(last_year), None
 
     leads = {year: rate_in(year) - mean for year, mean in national.items()}
     # A missing trait counts as average.

@@ -25,7 +25,7 @@ def audit_storage(lake: Lake, source_folder: str, sources: Sequence[Source] = SO
     def measure(source: Source) -> tuple:
         csv_path, table = f"{source_folder}/{source.csv_name}", bronze_table(source)
         csv_rows, parquet_rows = read_csv(spark, csv_path).count(), lake.read(table).count()
-        sizes = (file_totals(spark, path).size_bytes for path in (csv_path, lake.path(table)))
+        sizes = (file_totals(spark, *paths).size_bytes for paths in ([csv_path], lake.folders(table)))
         return source.name, csv_rows, parquet_rows, csv_rows == parquet_rows, *sizes
 
     measured = small_frame(spark, side_by_side(spark, measure, sources).values(), _AUDIT)

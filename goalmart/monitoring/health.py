@@ -17,11 +17,11 @@ from goalmart.monitoring import alerts
 from goalmart.operators.frames import small_frame, union_all
 from goalmart.session import side_by_side
 from goalmart.sources.event_files import EVENT_SUFFIX
-from goalmart.sources.inbox import Inbox
+from goalmart.sources.inbox import PROCESSED, Inbox
 from goalmart.sources.lake import Lake, Table
 from goalmart.sources.storage import file_totals
 from goalmart.status import warn_if, worst
-from goalmart.streaming.consumer import waiting_files
+from goalmart.streaming.consumer import read_archive
 
 log = logging.getLogger(__name__)
 
@@ -33,16 +33,14 @@ _MEASURES = """
     registros bigint, latencia_leitura_ms double, size_bytes bigint, written_micros bigint"""
 
 
-def _measure(lake: Lake, table: Table, decode: bool) -> tuple:
+def _measure(lake: Lake, table: Table) -> tuple:
     expected = (table.layer, table.name, table.minimum_rows)
     try:
         started = time.perf_counter()
-        rows = lake.read(table)
-        if decode:
-            rows.write.format("noop").mode("append").save()
-        count = rows.count()
+        # Hashing every cell makes the count decode every page, so that damage anywhere in a file shows.
+        count, _ = lake.read(table).agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
         read_ms = (time.perf_counter() - started) * 1000
-        files = file_totals(lake.spark, lake.path(table))
+        files = file_totals(lake.spark, *lake.folders(table))
         return *expected, True, True, count, read_ms, files.size_bytes, files.written_micros
     except TABLE_FAILURES as error:
         log.error("cannot read %s: %s", table, summary_of(error))
@@ -51,10 +49,16 @@ def _measure(lake: Lake, table: Table, decode: bool) -> tuple:
 
 @dataclass(frozen=True)
 class Inspection:
-    """What an inspection found: one row per table, and one for the inbox, with the alerts it `raised`."""
+    """What an inspection found: one row per table, the inbox and the archive, with the alerts it `raised`."""
 
     findings: DataFrame
 
+    def details(self) -> DataFrame:
+        """The measures, alerts and status of every table, and the files in the inbox and in the archive."""
+        listed = F.nullif(F.array_join("raised", ","), F.lit("")).alias("alertas")
+        measures = "registros", "tamanho_kb", "latencia_leitura_ms", "idade_horas"
+        return self.findings.select("camada", "tabela", *measures, listed, "status")
+
     def alerts(self) -> DataFrame:
         """Every alert, with its layer, table, type and gravity."""
         return self.findings.select("camada", "tabela", F.explode("raised").alias("tipo"), "status")
@@ -66,7 +70,8 @@ class Inspection:
         """
         raised, gravest = total(F.size("raised")), worst(F.col("status"))
         return (
-            self.findings.withColumn("camada", F.explode(F.array("camada", F.lit(OVERALL))))
+            self.findings.where(F.col("tabela") != PROCESSED)
+            .withColumn("camada", F.explode(F.array("camada", F.lit(OVERALL))))
             .groupBy("camada")
             .agg(
                 total("registros").alias("registros"),
@@ -87,15 +92,13 @@ def inspect_lake(
     tables: Sequence[Table] = DAILY_TABLES,
     max_age_hours: float = alerts.MAX_AGE_HOURS,
     max_pending: int = alerts.MAX_PENDING_FILES,
-    decode: bool = False,
 ) -> Inspection:
-    """Measure rows, size, age and read time of the tables, and the length of the queue.
+    """Measure rows, size, age and read time of the tables, and count pending and processed event files.
 
-    An absent or unreadable table is a finding, not a failure. Rows are counted from the footer of
-    every file; `decode` also reads every value, which finds damage inside files at a full scan's cost.
+    An absent or unreadable table is a finding, not a failure. Every value is read, at the cost of one scan.
     """
     spark, now = lake.spark, F.lit(checked_at or datetime.now(UTC))
-    measured = side_by_side(spark, lambda table: _measure(lake, table, decode), tables)
+    measured = side_by_side(spark, lambda table: _measure(lake, table), tables)
     stored = (
         small_frame(spark, measured.values(), _MEASURES)
         .withColumn("tamanho_kb", alerts.kilobytes(F.col("size_bytes")))
@@ -103,9 +106,10 @@ def inspect_lake(
         .withColumn("raised", alerts.raised(alerts.table_alerts() | {alerts.STALE: alerts.is_stale(max_age_hours)}))
         .withColumn("status", alerts.table_status(F.col("raised")))
     )
-    pending = (STREAMING, EVENT_INBOX, waiting_files(lake, inbox, EVENT_SUFFIX).count())
-    is_long = F.col("registros") > max_pending
-    queue = small_frame(spark, [pending], "camada string, tabela string, registros bigint").withColumns(
+    pending, processed = inbox.counts(read_archive(lake), EVENT_SUFFIX)
+    folders = [(STREAMING, EVENT_INBOX, pending), (STREAMING, PROCESSED, processed)]
+    is_long = (F.col("tabela") == EVENT_INBOX) & (F.col("registros") > max_pending)
+    queue = small_frame(spark, folders, "camada string, tabela string, registros bigint").withColumns(
         {"raised": alerts.raised({alerts.LONG_QUEUE: is_long}), "status": warn_if(is_long)}
     )
     return Inspection(union_all([stored, queue]))

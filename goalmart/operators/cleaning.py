@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from goalmart.functions.columns import any_null, any_of, column, per_cell, sum_of
+from goalmart.functions.columns import any_null, column, per_cell, sum_of
 from goalmart.functions.parsing import MISSING_MARKERS, number, whole_number, without_marker
 from goalmart.literacy import Source
 from goalmart.operators.joins import balanced_join, hot_keys_among
@@ -55,23 +55,33 @@ def clean_rows(bronze: DataFrame, source: Source) -> DataFrame:
     return keyed_rows(bronze, source).distinct()
 
 
-def _suspects(text: DataFrame, source: Source) -> DataFrame:
-    """The rows that lack a key, or that agree with another row in their codes and first two measures.
+def counted_rows(bronze: DataFrame, source: Source) -> DataFrame:
+    """Each different typed row with its number of `_copies`. It is stored, so Bronze is typed only once."""
+    typed = typed_rows(bronze, source)
+    return materialize(typed.groupBy(*map(column, typed.columns)).agg(F.count("*").alias("_copies")), "typed-rows")
 
-    They include every row that can be rejected and are usually few. Finding them shuffles one hash per
-    row. The hashes are stored, so that Spark knows their size and broadcasts them only if they are few.
+
+def clean_among(counted: DataFrame, source: Source) -> DataFrame:
+    """The clean rows, from `counted_rows`."""
+    return counted.where(~any_null(source.key)).drop("_copies")
+
+
+def _suspects(text: DataFrame, counted: DataFrame, source: Source) -> DataFrame:
+    """The rows that agree with a keyless or repeated one in their codes and first two measures.
+
+    They include every row that can be rejected and are usually few. Their hashes are stored, so that Spark
+    knows their size and broadcasts them only if they are few.
     """
     telling = [name for name in text.columns if name in (*source.key, *source.whole_numbers, *source.numbers[:2])]
     typed = {name: column(name) for name in telling} | conversions(telling, source)
-    hashed = text.withColumn("_hash", F.xxhash64(*typed.values()))
-    is_keyless = any_of(F.isnull(typed[name]) for name in source.key)
-    counts = hashed.groupBy("_hash").agg(F.count("*").alias("size"), F.bool_or(is_keyless).alias("is_keyless"))
-    suspects = materialize(counts.where("size > 1 OR is_keyless"), "suspects")
+    unfit = counted.where((F.col("_copies") > 1) | any_null(source.key))
+    sizes = unfit.groupBy(F.xxhash64(*map(column, telling)).alias("_hash")).agg(F.sum("_copies").alias("size"))
+    suspects, hashed = materialize(sizes, "suspects"), text.withColumn("_hash", F.xxhash64(*typed.values()))
     hot = hot_keys_among(suspects, ["_hash"], "size")
     return balanced_join(hashed, suspects.select("_hash"), ["_hash"], "inner", left_hot=hot).drop("_hash")
 
 
-def rejected_rows(bronze: DataFrame, source: Source) -> DataFrame:
+def rejected_rows(bronze: DataFrame, source: Source, counted: DataFrame | None = None) -> DataFrame:
     """What `clean_rows` leaves out: the `reason`, the `original` text and how many `copies` of it.
 
     Exact copies are counted before the window, which so sees only the different spellings of one
@@ -79,7 +89,8 @@ def rejected_rows(bronze: DataFrame, source: Source) -> DataFrame:
     """
     text = drop_lineage(bronze)
     cells = [column(name) for name in text.columns]
-    spellings = _suspects(text, source).groupBy(*cells).agg(F.count("*").alias("_copies"))
+    counted = counted_rows(bronze, source) if counted is None else counted
+    spellings = _suspects(text, counted, source).groupBy(*cells).agg(F.count("*").alias("_copies"))
     typed = spellings.withColumns({"_original": F.struct(*cells), **conversions(text.columns, source)})
     is_keyless = any_null(source.key)
     # Keyless rows are often alike once typed, and none is kept, so each gets a group of its own.

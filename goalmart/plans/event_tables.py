@@ -35,8 +35,7 @@ def without_replays(events: DataFrame) -> DataFrame:
 
 def compact_events(lake: Lake, events: DataFrame) -> DataFrame:
     """Store the events by day and without replays, and return each day's rows before and after."""
-    # Rebalancing gives a quiet day one file, and still shares a flooded day among many tasks.
-    by_day = _with_event_date(without_replays(events)).hint("rebalance", "event_date")
+    by_day = _with_event_date(without_replays(events))
     before = _with_event_date(events).groupBy(F.col("event_date").alias("day")).agg(F.count("*").alias("rows_before"))
     after = (
         lake.replace(COMPACTED_EVENTS, by_day)
@@ -78,7 +77,7 @@ def apply_target_updates(lake: Lake, events: DataFrame, targets: DataFrame | Non
     Updates merged earlier compete with the new ones by their own time, so a late event never overwrites
     a newer one. The clean `targets`, needed the first time, replace the published figures underneath.
     """
-    key, stored = MUNICIPALITIES.key, lake.find_for_update(TARGETS_IN_FORCE)
+    key, stored = MUNICIPALITIES.key, lake.find(TARGETS_IN_FORCE)
     if targets is not None:
         published = yearly_targets(in_years(targets, TARGET_YEARS)).withColumnRenamed("target", "previous_target")
     elif stored is not None:

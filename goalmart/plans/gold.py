@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from goalmart.catalog import (
     MUNICIPAL_SCORECARD,
     NATIONAL_PANEL,
+    REVISIONS,
     SILVER,
     STATE_EVOLUTION,
     STATE_RANKING,
@@ -17,8 +18,11 @@ from goalmart.catalog import (
 from goalmart.errors import TABLE_FAILURES, summary_of
 from goalmart.literacy import MUNICIPAL_RESULTS, MUNICIPAL_TARGETS, MUNICIPALITIES, NATIONAL_TARGETS, STATES
 from goalmart.operators.frames import small_frame
-from goalmart.operators.reshape import in_year
+from goalmart.operators.joins import balanced_join, find_hot_keys, without_keys
+from goalmart.operators.reshape import in_years
 from goalmart.plans import marts
+from goalmart.plans.revisions import years_in
+from goalmart.scratch import materialize
 from goalmart.session import side_by_side
 from goalmart.sources.lake import Lake, Table
 from goalmart.status import ERROR, OK
@@ -43,14 +47,15 @@ def run_gold(lake: Lake) -> DataFrame:
     A missing Silver input raises `MissingTableError` before anything is written. A table that then
     fails is reported as an error and keeps its earlier content; the others go on.
     """
-    needed = {name for _, inputs in BUILDS.values() for name in inputs}
-    silver = side_by_side(lake.spark, lambda name: lake.read(SILVER[name]), sorted(needed))
+    needed = sorted({name for _, inputs in BUILDS.values() for name in inputs})
+    commit = lake.commit_number(REVISIONS)
+    silver = dict(zip(needed, lake.read_together(*(SILVER[name] for name in needed)), strict=True))
 
     def build(table: Table) -> tuple:
         rows_of, inputs = BUILDS[table]
         years = F.count_distinct("ano") if table.partition_by else F.lit(None)
         try:
-            stored = lake.replace(table, rows_of(*(silver[name] for name in inputs)))
+            stored = lake.replace(table, rows_of(*(silver[name] for name in inputs)), silver=commit)
             return table.name, *stored.agg(F.count("*"), years).first(), OK, None
         except TABLE_FAILURES as error:
             log.error("cannot build %s: %s", table, summary_of(error))
@@ -59,8 +64,28 @@ def run_gold(lake: Lake) -> DataFrame:
     return small_frame(lake.spark, side_by_side(lake.spark, build, BUILDS).values(), _MANIFEST)
 
 
+def _municipal_silver(lake: Lake, years: list[int]) -> list[DataFrame]:
+    sides = lake.read_together(SILVER[MUNICIPAL_RESULTS.name], SILVER[MUNICIPAL_TARGETS.name])
+    return [in_years(rows, years) for rows in sides]
+
+
 def rebuild_year(lake: Lake, year: int) -> None:
     """Rebuild one year of the municipal scorecard from Silver. The files of other years are not touched."""
-    results = in_year(lake.read(SILVER[MUNICIPAL_RESULTS.name]), year)
-    targets = in_year(lake.read(SILVER[MUNICIPAL_TARGETS.name]), year)
-    lake.replace_partitions(MUNICIPAL_SCORECARD, marts.municipal_scorecard_of(results, targets), [year])
+    lake.replace_partitions(MUNICIPAL_SCORECARD, marts.municipal_scorecard_of(*_municipal_silver(lake, [year])), [year])
+
+
+def refresh_scorecard(lake: Lake) -> list[int]:
+    """Rebuild those rows of the municipal scorecard that deliveries revised since it was built. Returns their years.
+
+    The scorecard notes, with its rows, which Silver it reflects. So a refresh that stopped is completed by the
+    next one, and one that finds nothing new writes nothing.
+    """
+    key, commit, stored = MUNICIPALITIES.key, lake.commit_number(REVISIONS), lake.read(MUNICIPAL_SCORECARD)
+    pending = lake.read_so_far(REVISIONS).where(F.col("_commit") > lake.progress(MUNICIPAL_SCORECARD).get("silver", 0))
+    if years := years_in(pending):
+        touched = materialize(pending.select(key).distinct(), "touched")
+        sides = _municipal_silver(lake, years)
+        inputs = (balanced_join(rows, touched, key, "inner", left_hot=find_hot_keys(rows, key)) for rows in sides)
+        rows = without_keys(in_years(stored, years), touched, key).unionByName(marts.municipal_scorecard_of(*inputs))
+        lake.replace_partitions(MUNICIPAL_SCORECARD, rows, years, silver=commit)
+    return years

@@ -132,15 +132,29 @@ def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.run_gold(lake).drop("detalhe")
 
 
-def gold_year_backfill(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
-    """The municipal scorecard after one year of it is rebuilt from results that deliveries revised."""
-    data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
+def _scored_lake(data: Dataset) -> Lake:
+    """A scratch lake with the municipal results and targets, and the scorecard built from them."""
+    lake = data.silver_lake(MUNICIPAL_RESULTS, MUNICIPAL_TARGETS)
+    sides = lake.read_together(catalog.SILVER[MUNICIPAL_RESULTS.name], catalog.SILVER[MUNICIPAL_TARGETS.name])
+    lake.replace(catalog.MUNICIPAL_SCORECARD, marts.municipal_scorecard_of(*sides))
+    return lake
 
-    def publish(source: Source) -> DataFrame:
-        return lake.replace(catalog.SILVER[source.name], data.clean(source))
 
-    results, targets = side_by_side(spark, publish, (MUNICIPAL_RESULTS, MUNICIPAL_TARGETS)).values()
-    lake.replace(catalog.MUNICIPAL_SCORECARD, marts.municipal_scorecard_of(results, targets))
+def gold_incremental_refresh(spark: SparkSession, data_dir: str, instalments: int = 2) -> DataFrame:
+    """The municipal scorecard after the rows that deliveries touch are rebuilt, one instalment at a time."""
+    data = Dataset(spark, data_dir)
+    lake, instalment_of = _scored_lake(data), F.pmod(F.xxhash64("file_name"), F.lit(instalments))
+    for instalment in range(instalments):
+        revisions.apply_deliveries(lake, data.deliveries().where(instalment_of == instalment))
+        gold.refresh_scorecard(lake)
+    revised = lake.read_so_far(catalog.REVISIONS).select(*MUNICIPALITIES.key, F.lit(True).alias("refreshed")).distinct()
+    return lake.read(catalog.MUNICIPAL_SCORECARD).join(revised, MUNICIPALITIES.key, "left").fillna({"refreshed": False})
+
+
+def gold_year_backfill(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """The municipal scorecard after one year of it is rebuilt from results that deliveries revised."""
+    data = Dataset(spark, data_dir)
+    lake = _scored_lake(data)
     revisions.apply_deliveries(lake, data.deliveries())
     gold.rebuild_year(lake, year)
     stored = lake.read(catalog.MUNICIPAL_SCORECARD)
@@ -160,10 +174,16 @@ def csv_delivery_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def results_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver municipal results after the deliveries are merged in."""
-    data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
-    lake.replace(catalog.SILVER[MUNICIPAL_RESULTS.name], data.clean(MUNICIPAL_RESULTS))
-    merged = revisions.apply_deliveries(lake, data.deliveries())
-    return merged.select(*revisions.RESULT_KEY, *RESULT_MEASURES, "merge_action", "_source_file")
+    data = Dataset(spark, data_dir)
+    lake = data.silver_lake(MUNICIPAL_RESULTS)
+    revisions.apply_deliveries(lake, data.deliveries())
+    return revisions.results_with_origin(lake)
+
+
+def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored and the delivered rate of every delivered key, to look at large revisions before they are applied."""
+    data = Dataset(spark, data_dir)
+    return revisions.review_deliveries(data.clean(MUNICIPAL_RESULTS), data.deliveries())
 
 
 def targets_upsert_from_events(spark: SparkSession, data_dir: str) -> DataFrame:

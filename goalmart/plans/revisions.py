@@ -1,109 +1,145 @@
-"""Revised and new municipal results, which arrive between daily runs as CSV deliveries."""
+"""Revised and new municipal results, which arrive between daily runs as CSV deliveries.
+
+The newest delivered record of each key is kept in the table of *revisions*, which every build of Silver applies. So
+files may come in any order, in any instalments and any number of times, and no daily run forgets them.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goalmart.catalog import DELIVERED_RESULTS, REJECTED_DELIVERIES, SILVER
-from goalmart.errors import MissingTableError
-from goalmart.literacy import MUNICIPAL_RESULTS, MUNICIPAL_TARGETS, MUNICIPALITIES, RESULT_MEASURES
-from goalmart.operators.cleaning import typed_rows
+from goalmart.catalog import DELIVERED_RESULTS, REJECTED_DELIVERIES, REVISIONS, SILVER
+from goalmart.functions.decimals import exact_mean
+from goalmart.functions.scoring import gap
+from goalmart.literacy import MUNICIPAL_RESULTS, MUNICIPAL_TARGETS, MUNICIPALITIES, RATE, RESULT_KEY, RESULT_MEASURES
+from goalmart.operators.cleaning import keyed_rows
 from goalmart.operators.frames import union_all
 from goalmart.operators.joins import find_hot_keys, without_keys
 from goalmart.operators.lineage import add_lineage
-from goalmart.operators.reshape import complete_in
-from goalmart.plans.silver import consolidate, hot_keys_of
+from goalmart.operators.reshape import in_years
+from goalmart.plans.silver import consolidate, hot_keys_of, with_revisions
 from goalmart.scratch import materialize
 from goalmart.sources.deliveries import ACCEPTED, IGNORED, delivered_records, judge_deliveries
-from goalmart.sources.lake import Lake
+from goalmart.sources.lake import Lake, Table
 
 RESULT_COLUMNS = ("ano", "id_municipio", "serie", "rede", *RESULT_MEASURES)
-RESULT_KEY = ("id_municipio", "ano", "serie", "rede")
+REVIEW_LIMIT = 5
 
 KEPT = "kept"
 UPDATED = "updated"
 INSERTED = "inserted"
 
-# Which of two delivered records is the newer, in order of importance, and what merged rows call these columns.
+_RESULTS, _JOINED = SILVER[MUNICIPAL_RESULTS.name], SILVER[MUNICIPALITIES.consolidated]
+
+# Which of two delivered records is the newer, in order of importance, and what revisions call these columns.
 _VERSION = {"modified_at": "_delivered_at", "file_name": "_source_file", "record_no": "_record_no"}
 
 
+def _not_yet_in(lake: Lake, table: Table, name: str, files: DataFrame) -> DataFrame:
+    """The files whose name and time of arrival the table lacks. `name` is its column of file names."""
+    if (stored := lake.find(table)) is None:
+        return files
+    known = stored.select(F.col(name).alias("file_name"), "modified_at").distinct()
+    return files.join(known, known.columns, "left_anti")
+
+
 def land_deliveries(lake: Lake, files: DataFrame) -> DataFrame:
-    """Store the records of the accepted files as one all-text Bronze table, and return it."""
-    records = add_lineage(delivered_records(files, RESULT_COLUMNS), F.col("file_name"))
-    return lake.replace(DELIVERED_RESULTS, records.drop("file_name"))
+    """Add the records of the accepted files that are new to the all-text Bronze table, and return all of it."""
+    records = delivered_records(_not_yet_in(lake, DELIVERED_RESULTS, "_source_file", files), RESULT_COLUMNS)
+    lake.add(DELIVERED_RESULTS, add_lineage(records, F.col("file_name")).drop("file_name"))
+    return lake.read(DELIVERED_RESULTS)
 
 
 def vet_deliveries(lake: Lake, files: DataFrame) -> DataFrame:
-    """Quarantine the malformed files, unchanged and with the reason, and return every file's verdict."""
+    """Add the malformed files to the quarantine, unchanged and with the reason, and return every file's verdict."""
     is_malformed = ~F.col("status").isin(ACCEPTED, IGNORED)
     judged = judge_deliveries(files, RESULT_COLUMNS).withColumn("body", F.when(is_malformed, F.col("body")))
     verdicts = materialize(judged, "verdicts")
     malformed = verdicts.where(is_malformed).select(*files.columns, F.col("status").alias("reason"))
-    lake.replace(REJECTED_DELIVERIES, malformed)
+    lake.add(REJECTED_DELIVERIES, _not_yet_in(lake, REJECTED_DELIVERIES, "file_name", malformed))
     return verdicts.drop("modified_at", "body")
 
 
-def _newest_records(records: DataFrame) -> DataFrame:
-    """Each key's newest record, with the `merge_action` that the key already has, if any."""
-    return (
-        records.groupBy(*RESULT_KEY)
-        .agg(
-            F.max(F.struct(*_VERSION.values(), *RESULT_MEASURES)).alias("newest"),
-            F.max("merge_action").alias("merge_action"),
-        )
-        .select(*RESULT_KEY, "newest.*", "merge_action")
-    )
+def _newest_delivered(files: DataFrame) -> DataFrame:
+    """Each delivered key with its `newest` record, which begins with its version, and its `delivered_records`."""
+    records = keyed_rows(delivered_records(files, RESULT_COLUMNS), MUNICIPAL_RESULTS).withColumnsRenamed(_VERSION)
+    newest = F.max(F.struct(*_VERSION.values(), *RESULT_MEASURES))
+    return records.groupBy(*RESULT_KEY).agg(newest.alias("newest"), F.count("*").alias("delivered_records"))
 
 
-def merge_records(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The stored results, with each key's rows replaced by the newest of its delivered, all-text `records`.
-
-    Rows merged earlier compete with the new records by their own version, so files can be applied
-    in any order and any number of times. `merge_action` stays relative to the undelivered table.
-    """
-    action = F.col("merge_action")
-    if "merge_action" not in stored.columns:
-        stored = stored.withColumn("merge_action", F.lit(KEPT))
-    original, merged_earlier = stored.where(action == KEPT), stored.where(action != KEPT)
+def _beside(delivered: DataFrame, others: DataFrame) -> DataFrame:
+    """A left join to rows that are one per key. As a struct, a key matches even where one of its codes is null."""
+    key = F.struct(*RESULT_KEY).alias("_key")
+    return delivered.select("*", key).join(others.select("*", key).drop(*RESULT_KEY), "_key", "left").drop("_key")
 
-    keyed = complete_in(typed_rows(records, MUNICIPAL_RESULTS), MUNICIPAL_RESULTS.key).withColumnsRenamed(_VERSION)
-    winners = materialize(_newest_records(union_all([keyed, merged_earlier])), "winners")
 
-    # As a struct, a key matches even where one of its codes is null.
-    key = F.struct(*RESULT_KEY).alias("_key")
-    original_keys = original.select(*RESULT_KEY).distinct().select(key, F.lit(UPDATED).alias("_action"))
-    delivered = (
-        winners.select("*", key)
-        .join(original_keys, "_key", "left")
-        .withColumn("merge_action", F.coalesce(action, "_action", F.lit(INSERTED)))
-        .drop("_key", "_action")
+def _new_revisions(delivered: DataFrame, results: DataFrame, earlier: DataFrame, commit: int) -> DataFrame:
+    """The delivered records that are newer than their key's revision, if it has one."""
+    version = F.struct(*_VERSION.values())
+    stored_keys = results.select(*RESULT_KEY).distinct().withColumn("action", F.lit(UPDATED))
+    revised = earlier.select(*RESULT_KEY, "merge_action", version.alias("earlier"))
+    return (
+        _beside(_beside(delivered.select(*RESULT_KEY, "newest.*"), revised), stored_keys)
+        .where(F.isnull("earlier") | (version > F.col("earlier")))
+        .withColumn("merge_action", F.coalesce("merge_action", "action", F.lit(INSERTED)))
+        .withColumn("_commit", F.lit(commit).cast("bigint"))
+        .select(earlier.columns)
     )
-    kept = without_keys(original, winners, RESULT_KEY, find_hot_keys(original, RESULT_KEY))
-    return union_all([kept, delivered])
 
 
-def _merge_into_silver(lake: Lake, records: DataFrame) -> DataFrame:
-    table = SILVER[MUNICIPAL_RESULTS.name]
-    stored = lake.find_for_update(table)
-    if stored is None:
-        raise MissingTableError(f"there is no {table} to merge deliveries into")
-    return lake.replace(table, merge_records(stored, records))
+def years_in(rows: DataFrame) -> list[int]:
+    """The years of the rows, which are no more than the folders of a table that holds them."""
+    return [row.ano for row in rows.select("ano").distinct().collect()]
+
 
+def apply_deliveries(lake: Lake, files: DataFrame) -> None:
+    """Merge the deliveries into the revisions, the Silver municipal results and, if it is there, the joined table.
 
-def apply_deliveries(lake: Lake, files: DataFrame) -> DataFrame:
-    """Merge the deliveries into the Silver municipal results, and return the table as stored."""
-    return _merge_into_silver(lake, delivered_records(files, RESULT_COLUMNS))
+    Only the years in which a record is new are rewritten, and the three tables change together.
+    """
+    results, earlier = lake.read(_RESULTS), lake.read_so_far(REVISIONS)
+    delivered = materialize(_newest_delivered(files), "delivered")
+    years, commit = years_in(delivered), lake.commit_number(REVISIONS) + 1
+    news = materialize(_new_revisions(delivered, in_years(results, years), in_years(earlier, years), commit), "revisions")
+    if not (years := years_in(news)):
+        return
+    staged = [
+        lake.stage(REVISIONS, without_keys(in_years(earlier, years), news, RESULT_KEY).union(news), years),
+        lake.stage(_RESULTS, with_revisions(in_years(results, years), news), years),
+    ]
+    if lake.exists(_JOINED):
+        sides = lake.read_staged(staged[-1]), in_years(lake.read(SILVER[MUNICIPAL_TARGETS.name]), years)
+        staged.append(lake.stage(_JOINED, consolidate(*sides, MUNICIPALITIES, hot_keys_of(*sides, MUNICIPALITIES)), years))
+    lake.publish(*staged)
+
+
+def results_with_origin(lake: Lake) -> DataFrame:
+    """The Silver municipal results with the `_source_file` of delivered ones, and what their first delivery did."""
+    results, revised = lake.read(_RESULTS), lake.read_so_far(REVISIONS)
+    kept = without_keys(results, revised, RESULT_KEY, find_hot_keys(results, RESULT_KEY))
+    both = union_all([kept.withColumn("merge_action", F.lit(KEPT)), revised])
+    return both.select(*RESULT_KEY, *RESULT_MEASURES, "merge_action", "_source_file")
+
+
+def review_deliveries(results: DataFrame, files: DataFrame, limit: float = REVIEW_LIMIT) -> DataFrame:
+    """Each delivered key's stored and delivered rate. A change beyond `limit`, or a rate lost, needs review."""
+    stored = results.groupBy(*RESULT_KEY).agg(F.count("*").alias("rows"), exact_mean(F.col(RATE)).alias("stored_rate"))
+    compared = _beside(_newest_delivered(files), stored).withColumn("delivered_rate", F.col(f"newest.{RATE}"))
+    is_lost = F.isnull("delivered_rate") & F.isnotnull("stored_rate")
+    return compared.withColumn("rate_change", gap(F.col("delivered_rate"), F.col("stored_rate"))).select(
+        *RESULT_KEY,
+        F.zeroifnull("rows").alias("stored_rows"),
+        "stored_rate",
+        "delivered_records",
+        "delivered_rate",
+        "rate_change",
+        F.coalesce(F.abs("rate_change") > limit, is_lost).alias("needs_review"),
+        "newest._source_file",
+    )
 
 
 def run_deliveries(lake: Lake, files: DataFrame) -> DataFrame:
-    """Vet, land and merge the deliveries, and return every file's verdict.
-
-    The joined municipal table is rebuilt too, so that the next Gold build sees the revisions.
-    """
+    """Vet, land and merge the deliveries, and return every file's verdict."""
     verdicts = vet_deliveries(lake, files)
-    landed = land_deliveries(lake, files).withColumnRenamed("_source_file", "file_name")
-    results = _merge_into_silver(lake, landed).drop("merge_action", *_VERSION.values())
-    targets = lake.read(SILVER[MUNICIPAL_TARGETS.name])
-    joined = consolidate(results, targets, MUNICIPALITIES, hot_keys_of(results, targets, MUNICIPALITIES))
-    lake.replace(SILVER[MUNICIPALITIES.consolidated], joined)
+    land_deliveries(lake, files)
+    apply_deliveries(lake, files)
     return verdicts

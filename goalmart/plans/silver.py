@@ -1,27 +1,27 @@
 """Silver: the five sources typed, and results joined to their targets.
 
 There are two policies for dirty Bronze data. The gated one publishes nothing unless every row is
-fit; the quarantining one publishes the fit rows and sets the others aside. Under both, all seven
-tables are written before the first is published, so a failure leaves the earlier Silver whole.
+fit; the quarantining one publishes the fit rows and sets the others aside. Under both, the revisions
+that deliveries brought are applied, and all seven tables become visible together or not at all.
 """
 
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from operator import call
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goalmart.catalog import BRONZE, QUARANTINE, SILVER
+from goalmart.catalog import BRONZE, QUARANTINE, REVISIONS, SILVER
 from goalmart.errors import QualityGateError
-from goalmart.functions.columns import total
-from goalmart.literacy import AREA_LEVELS, RATE, SOURCES, TURNOUT, AreaLevel, Source
-from goalmart.operators.cleaning import DUPLICATE, NULL_KEY, clean_rows, rejected_rows, typed_rows
+from goalmart.functions.columns import any_null, total
+from goalmart.literacy import AREA_LEVELS, MUNICIPAL_RESULTS, RATE, RESULT_KEY, SOURCES, TURNOUT, AreaLevel, Source
+from goalmart.operators.cleaning import clean_among, clean_rows, counted_rows, rejected_rows, typed_rows
 from goalmart.operators.frames import small_frame, snapshot, union_all, union_labelled
-from goalmart.operators.joins import NO_HOT_KEYS, HotKeys, balanced_join, find_hot_keys
+from goalmart.operators.joins import NO_HOT_KEYS, HotKeys, balanced_join, find_hot_keys, without_keys
 from goalmart.quality.gates import gate_report, require_clean
 from goalmart.session import side_by_side
-from goalmart.sources.lake import Lake, Staged, Table
+from goalmart.sources.lake import Lake, Staged
 
 BASE_RATE = "taxa_alfabetizacao_meta_base"
 TARGET_TURNOUT = "percentual_participacao_meta"
@@ -48,7 +48,19 @@ def consolidate(
     return balanced_join(results, prepare_targets(targets), level.key, left_hot=hot[0], right_hot=hot[1])
 
 
-def _join_and_publish(lake: Lake, written: Iterable[Staged]) -> dict[Table, DataFrame]:
+def with_revisions(results: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The municipal results, with all rows of a revised key replaced by its revision."""
+    kept = without_keys(results, revisions, RESULT_KEY, find_hot_keys(results, RESULT_KEY))
+    return union_all([kept, revisions]).drop(*set(revisions.columns) - set(results.columns))
+
+
+def _stage(lake: Lake, rows: DataFrame, source: Source) -> Staged:
+    if source == MUNICIPAL_RESULTS and lake.exists(REVISIONS):
+        rows = with_revisions(rows, lake.read(REVISIONS))
+    return lake.stage(SILVER[source.name], rows)
+
+
+def _join_and_publish(lake: Lake, written: Iterable[Staged]) -> None:
     """Build the joined tables from the staged ones, so that no text is parsed twice, and publish them all."""
     staged = {one.table: one for one in written}
 
@@ -58,19 +70,21 @@ def _join_and_publish(lake: Lake, written: Iterable[Staged]) -> dict[Table, Data
         return lake.stage(SILVER[level.consolidated], joined)
 
     joined = side_by_side(lake.spark, stage_joined, AREA_LEVELS)
-    return {one.table: lake.publish(one) for one in (*staged.values(), *joined.values())}
+    lake.publish(*staged.values(), *joined.values())
 
 
-def _publish(lake: Lake, bronze: Mapping[str, DataFrame], prepare: Callable[[DataFrame, Source], DataFrame]) -> None:
+def publish_sources(lake: Lake, typed_rows_of: Callable[[Source], DataFrame]) -> None:
+    """Publish these rows of each source, and the two tables that join them."""
+
     def stage(source: Source) -> Staged:
-        return lake.stage(SILVER[source.name], prepare(bronze[source.name], source))
+        return _stage(lake, typed_rows_of(source), source)
 
     _join_and_publish(lake, side_by_side(lake.spark, stage, SOURCES).values())
 
 
 def publish_clean(lake: Lake, bronze: Mapping[str, DataFrame]) -> None:
     """Publish the clean rows, without keeping account of the others."""
-    _publish(lake, bronze, clean_rows)
+    publish_sources(lake, lambda source: clean_rows(bronze[source.name], source))
 
 
 def publish_gated(lake: Lake, bronze: Mapping[str, DataFrame]) -> DataFrame:
@@ -78,43 +92,49 @@ def publish_gated(lake: Lake, bronze: Mapping[str, DataFrame]) -> DataFrame:
     report = snapshot(gate_report(bronze))
     published = all(gate.passed for gate in report.collect())
     if published:
-        _publish(lake, bronze, typed_rows)
+        publish_sources(lake, lambda source: typed_rows(bronze[source.name], source))
     return report.withColumn("published", F.lit(published))
 
 
 def publish_with_quarantine(lake: Lake, bronze: Mapping[str, DataFrame]) -> DataFrame:
-    """Publish the clean rows and quarantine the rest. Returns where each table's rows went."""
+    """Publish the clean rows and quarantine the rest. Returns where each table's rows went.
+
+    Each Bronze table is scanned twice: to type and count its rows, and to fetch the text of the unfit ones.
+    """
+    counted = side_by_side(lake.spark, lambda source: counted_rows(bronze[source.name], source), SOURCES)
 
     def stage_clean(source: Source) -> Staged:
-        staged = lake.stage(SILVER[source.name], clean_rows(bronze[source.name], source))
+        staged = _stage(lake, clean_among(counted[source], source), source)
         require_clean(lake.read_staged(staged), source)
         return staged
 
     def stage_rejected(source: Source) -> Staged:
-        rejected = rejected_rows(bronze[source.name], source).select(F.lit(source.name).alias("fonte"), "*")
-        return lake.stage(QUARANTINE[source.name], rejected)
+        rejected = rejected_rows(bronze[source.name], source, counted[source])
+        return lake.stage(QUARANTINE[source.name], rejected.select(F.lit(source.name).alias("fonte"), "*"))
 
     writes = [partial(write, source) for source in SOURCES for write in (stage_clean, stage_rejected)]
-    stored = _join_and_publish(lake, side_by_side(lake.spark, call, writes).values())
-    return snapshot(_account(lake.spark, stored))
+    _join_and_publish(lake, side_by_side(lake.spark, call, writes).values())
+    return snapshot(_account(lake, counted))
 
 
-def _account(spark: SparkSession, stored: Mapping[Table, DataFrame]) -> DataFrame:
+def _account(lake: Lake, counted: Mapping[Source, DataFrame]) -> DataFrame:
     """Per table, even an empty one: the rows that came in, those in quarantine by reason and those published."""
-    listed = small_frame(spark, [(name, 0) for name in SILVER], "tabela string, copies bigint")
-    published = union_labelled("tabela", {name: stored[table].select() for name, table in SILVER.items()})
-    set_aside = {name: stored[table].select("reason", "copies") for name, table in QUARANTINE.items()}
-    reason, copies = F.col("reason"), F.col("copies")
-    return (
-        union_all([listed, published.withColumn("copies", F.lit(1)), union_labelled("tabela", set_aside)])
-        .groupBy("tabela")
-        .agg(
-            total(copies).alias("rows_in"),
-            total(F.when(reason == NULL_KEY, copies)).alias("null_key_rows"),
-            total(F.when(reason == DUPLICATE, copies)).alias("duplicatas"),
-            total(F.when(reason.isNull(), copies)).alias("registros"),
+    copies, one = F.col("_copies"), F.lit(1)
+    arrived = {
+        source.name: rows.select(
+            copies.alias("rows_in"),
+            F.when(any_null(source.key), copies).alias("null_key_rows"),
+            F.when(~any_null(source.key), copies - 1).alias("duplicatas"),
         )
-    )
+        for source, rows in counted.items()
+    }
+    published = {
+        name: lake.read(table).select(one.alias("registros"), F.lit(int(name not in arrived)).alias("rows_in"))
+        for name, table in SILVER.items()
+    }
+    listed = small_frame(lake.spark, zip(SILVER), "tabela string")
+    rows = union_all([listed, union_labelled("tabela", arrived), union_labelled("tabela", published)])
+    return rows.groupBy("tabela").agg(*(total(name).alias(name) for name in rows.columns[1:]))
 
 
 def run_silver(lake: Lake, strict: bool = False) -> DataFrame:

@@ -4,7 +4,7 @@ The rules on single rows take keyed rows. They filter first and drop copies afte
 few offending rows are shuffled for that.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,14 +141,14 @@ def falling_targets(targets: DataFrame) -> DataFrame:
     return falls.select(*MUNICIPALITIES.key, "target_year", "target", "previous_year", "previous_target")
 
 
-def gold_acceptance(gold: Mapping[Table, DataFrame]) -> DataFrame:
-    """Whether the state-level Gold tables keep the invariants that their readers rely on."""
+def gold_invariants(evolution_columns: Collection[str]) -> dict[Table, dict[str, Column]]:
+    """By state-level Gold table and name, the aggregate conditions that their readers rely on."""
     old, new = (
-        F.col(name) if name in gold[STATE_EVOLUTION].columns else F.lit(None).cast("double")
+        F.col(name) if name in evolution_columns else F.lit(None).cast("double")
         for name in (f"taxa_{BASE_YEAR}", f"taxa_{REPORT_YEAR}")
     )
     change_error = without_noise(F.abs(F.col("variacao_absoluta") - (new - old)))
-    invariants = {
+    return {
         STATE_RANKING: {
             "ranking_size": F.count("*").between(*RANKED_STATES),
             "rank_sequence": checks.is_rank_sequence("posicao_ranking"),
@@ -160,4 +160,9 @@ def gold_acceptance(gold: Mapping[Table, DataFrame]) -> DataFrame:
             "panel_range": checks.holds_where_known(is_percentage(F.col("taxa_media_nacional"))),
         },
     }
+
+
+def gold_acceptance(gold: Mapping[Table, DataFrame]) -> DataFrame:
+    """Whether the state-level Gold tables keep their invariants."""
+    invariants = gold_invariants(gold[STATE_EVOLUTION].columns)
     return union_all(checks.invariant_report(gold[table], **held) for table, held in invariants.items())

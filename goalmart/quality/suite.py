@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from goalmart.catalog import BRONZE
 from goalmart.errors import QualityGateError
-from goalmart.functions.columns import quoted, total
+from goalmart.functions.columns import quoted, record, total
+from goalmart.functions.decimals import percent
 from goalmart.literacy import AREA_LEVELS
 from goalmart.operators.frames import small_frame, snapshot, union_all
 from goalmart.operators.lineage import own_columns
@@ -71,10 +72,61 @@ def quality_report(
     return union_all([*judged, small_frame(spark, unmeasured, columns)])
 
 
+def _stored_bronze(lake: Lake) -> dict[str, DataFrame | None]:
+    return side_by_side(lake.spark, lambda name: lake.find(BRONZE[name]), BRONZE)
+
+
 def bronze_report(lake: Lake, null_limit_pct: float = checks.NULL_LIMIT_PCT) -> DataFrame:
     """The quality report of whichever Bronze tables the lake holds."""
-    stored = side_by_side(lake.spark, lambda name: lake.find(BRONZE[name]), BRONZE)
-    return quality_report(lake.spark, stored, null_limit_pct)
+    return quality_report(lake.spark, _stored_bronze(lake), null_limit_pct)
+
+
+def _named_findings(rows: DataFrame, null_limit_pct: float) -> DataFrame:
+    """The findings of a table's three checks, and one of no quantity for each check without any, from one scan."""
+    names, copies = own_columns(rows), F.col("_copies")
+
+    def finding(check: str, count: Column, name: str | None = None, problem: str | None = None) -> Column:
+        labels = {"verificacao": check, "coluna": name, "problema": problem}
+        return record(**{field: F.lit(label).cast("string") for field, label in labels.items()}, quantidade=count)
+
+    counted = {
+        "duplicatas": [finding("duplicatas", total(copies - 1))],
+        "nulos": [finding("nulos", total(F.when(F.isnull(quoted(name)), copies)), name) for name in names],
+        "consistencia": [
+            finding("consistencia", total(F.when(is_impossible, copies)), name, problem)
+            for problem, by_column in checks.impossible_values(names).items()
+            for name, is_impossible in by_column.items()
+        ],
+    }
+
+    def found_by(check: str) -> Column:
+        limit = null_limit_pct if check == "nulos" else 0
+        found = F.filter(check, lambda one: checks.exceeds_null_limit(one.quantidade, F.col("rows"), limit))
+        return F.when(F.size(found) > 0, found).otherwise(F.array(finding(check, F.lit(0).cast("bigint"))))
+
+    lists = (F.array(*findings).alias(check) for check, findings in counted.items())
+    counts = checks.row_kinds(rows).agg(total(copies).alias("rows"), *lists)
+    is_sparse = (F.col("verificacao") == "nulos") & F.isnotnull("coluna")
+    share = F.when(is_sparse, percent(F.col("quantidade"), F.col("rows")))
+    return counts.select("rows", F.inline(F.concat(*map(found_by, counted)))).withColumn("pct", share).drop("rows")
+
+
+def bronze_findings(lake: Lake, null_limit_pct: float = checks.NULL_LIMIT_PCT) -> DataFrame:
+    """The `bronze_report` in full: a row for each sparse column, kind of impossible value and set of orphans."""
+    bronze, measured, unmeasured = _stored_bronze(lake), [], []
+    for name, rows in bronze.items():
+        if rows is None:
+            unmeasured.append(("existencia", name, ERROR))
+        else:
+            measured.append(_named_findings(rows, null_limit_pct).withColumn("fonte", F.lit(name)))
+    for link in RESULTS_HAVE_TARGETS:
+        labels = {"verificacao": F.lit("relacionamento"), "fonte": F.lit(link.child), "quantidade": F.col("orfaos")}
+        report = checks.relationship_report(lake.spark, bronze, link).withColumns(labels)
+        measured.append(report.withColumn("coluna", F.when(F.col("orfaos") > 0, link.child_column)))
+    columns = "verificacao string, fonte string, coluna string, problema string, quantidade bigint, pct double, exemplos string"
+    shown, missing = small_frame(lake.spark, [], columns), small_frame(lake.spark, unmeasured, "verificacao string, fonte string, status string")
+    status = F.coalesce("status", warn_if(F.col("quantidade") > 0)).alias("status")
+    return union_all([shown, missing, *measured]).select(*shown.columns, status)
 
 
 def verdict(report: DataFrame, fail_on: Collection[str] = (ERROR,)) -> DataFrame:

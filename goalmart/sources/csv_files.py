@@ -1,89 +1,43 @@
 """Headed UTF-8 CSV sources. A source is one file, or a folder of files with the same header."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from goalmart.errors import JobError
-from goalmart.functions.columns import quoted
-from goalmart.functions.csv_text import has_unclosed_quote, split_fields
+from goalmart.functions.csv_text import split_fields
 from goalmart.functions.parsing import MISSING_MARKERS
 from goalmart.operators.cleaning import null_markers
 from goalmart.operators.frames import filter_after, with_costly_columns
-from goalmart.session import parallel_tasks
-from goalmart.sources import csv_lines
-from goalmart.sources.storage import file_totals
+from goalmart.sources.csv_lines import read_records
 
-log = logging.getLogger(__name__)
+_EXPORT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Splitting files takes about this many times the work of reading them whole, and small ones are never worth it.
-_SPLITTING_COST = 6
-_SMALLEST_SPLIT_BYTES = 256 * 1024**2
 
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_WHOLE_FILES = {**_DIALECT, "multiLine": True}
-_UNEVEN = "_uneven_record"
-_MALFORMED = "a record has an unclosed quote or more fields than the header:"
+def _require(records: DataFrame, condition: Column, message: str) -> DataFrame:
+    """The same records, whose scan fails at the first one that does not meet the condition."""
+    return records.where(F.assert_true(condition, F.concat_ws(" ", F.lit(message), "record")).isNull())
 
 
-def _require(rows: DataFrame, condition: Column, message: str, *evidence: str) -> DataFrame:
-    """The same rows, whose scan fails at the first one that does not meet the condition."""
-    return rows.where(F.assert_true(condition, F.concat_ws(" ", F.lit(message), *map(quoted, evidence))).isNull())
-
-
-def _read_whole_files(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    schema = StructType([StructField(name, StringType()) for name in (*names, _UNEVEN)])
-    rows = spark.read.options(**_WHOLE_FILES).csv(path, schema, enforceSchema=False, columnNameOfCorruptRecord=_UNEVEN)
-    record = F.btrim(_UNEVEN, F.lit("\r\n"))
-    is_just_short = (F.size(split_fields(record)) <= len(names)) & ~has_unclosed_quote(record)
-    # Naming every cell in the message also keeps Spark from pruning columns, which would hide the surplus.
-    return _require(rows, record.isNull() | is_just_short, _MALFORMED, *names).drop(_UNEVEN)
-
-
-def _split_into_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    fields, is_header = F.col("fields"), F.col("is_header")
-    rows = with_costly_columns(records, fields=split_fields(F.col("record")))
-    rows = _require(rows, ~is_header | (fields == F.lit(list(names))), "a file has another header:", "record")
-    rows = _require(rows, F.size(fields) <= len(names), _MALFORMED, "record")
-    cells = (F.get(fields, place).alias(name) for place, name in enumerate(names))
-    return filter_after(rows, ~is_header).select(*cells)
-
-
-def _has_oversized_file(spark: SparkSession, path: str) -> bool:
-    """Whether the task with the largest file would still be reading when the others could have split them all."""
-    files = file_totals(spark, path)
-    return files.largest_bytes > max(_SMALLEST_SPLIT_BYTES, _SPLITTING_COST * files.size_bytes / parallel_tasks(spark))
-
-
-def read_csv(
-    spark: SparkSession, path: str, *, markers: Sequence[str] = MISSING_MARKERS, always_split: bool = False
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, *, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
     """Read every column as text, with the missing-value `markers` as null. Cells may hold line breaks.
 
-    Short records are padded with nulls. A record that is longer than the header, or cut short by an
-    unclosed quote, fails the scan, since data would be lost unseen. Each file is read by one task with
-    Spark's CSV reader, unless one is too large for that. In files with CRLF endings, that reader turns
-    a CRLF inside a cell into LF.
+    Files of every size are read in parallel and by the rules of `functions.csv_text`, as deliveries are. Of equal
+    names in the header the first counts, and short records are padded with nulls. An unclosed quote or a record that
+    is longer than the header fails the source, since data would be lost unseen.
     """
-    names = spark.read.options(**_WHOLE_FILES).csv(path).columns
-    if not names:
+    fields, is_header = F.col("fields"), F.col("is_header")
+    records = with_costly_columns(read_records(spark, path), fields=split_fields(F.col("record")))
+    if not (first := records.where(is_header).select(fields).first()):
         raise JobError(f"{path} has no header")
-    if always_split or _has_oversized_file(spark, path):
-        lines = csv_lines.read_lines(spark, path)
-        if csv_lines.quotes_can_be_counted(lines):
-            return null_markers(_split_into_columns(csv_lines.join_lines(lines), names), names, markers)
-        log.warning("%s has unpaired quotes, so each of its files must be read by a single task", path)
-    return null_markers(_read_whole_files(spark, path, names), names, markers)
+    records = _require(records, ~is_header | (fields == F.lit(first.fields)), "a file has another header:")
+    records = _require(records, F.size(fields) <= len(first.fields), "a record has more fields than the header:")
+    names = [name or f"_c{place}" for place, name in enumerate(first.fields)]
+    cells = {name: F.get(fields, names.index(name)).alias(name) for name in names}
+    return null_markers(filter_after(records, ~is_header).select(*cells.values()), cells, markers)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Export the rows to a new folder of uncompressed files that `read_csv` reads back."""
-    rows.write.options(**_DIALECT).csv(path)
+    rows.write.options(**_EXPORT).csv(path)

@@ -1,58 +1,158 @@
-"""Reading very large CSV files in parallel, although their cells may hold line breaks.
+"""Finding the records of CSV files of any size in parallel, although their cells may hold line breaks.
 
-Spark gives such a file to a single task, because a task that starts in the middle cannot know
-whether it starts inside a quoted cell. Counting the quotes before it settles that. So the files are
-read as plain lines, split by split, and only the lines of one record are put together again.
+Spark gives such a file to a single task, because a task that starts in the middle cannot know whether it starts
+inside a quoted cell. But what a line does to that state can be told from the line alone, for either state it may
+start in. A first pass sums this up for each split of a file, which tells the state at every cut. The second pass
+joins lines into records where they lie, and only the pieces of records that cross a cut are shuffled.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from goalmart.errors import JobError
 from goalmart.functions.csv_text import has_unclosed_quote
-from goalmart.operators.ordered import group_total, running_total, scan
+
+_PIECES = "text binary, is_header boolean, is_unended boolean, opened_in bigint, place int"
+_BYTE_ORDER_MARK_BYTES = 3
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each `line` with its `file`, ready for `scan`. `odd` is 1 if the line has an odd number of quotes."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    # Only a file's last split is shorter than the others, so these numbers rise with the splits.
-    split_no = F.col("_metadata.file_block_start") / F.col("_metadata.file_block_length")
+    """Each `line` with its split, and whether it ends inside quotes if it starts outside (`opens`) or inside them."""
+    line, file, start = F.col("value"), F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     return spark.read.text(path, lineSep="\n").select(
-        F.col("value").alias("line"),
-        (quotes % 2).alias("odd"),
-        F.col("_metadata.file_path").alias("file"),
-        F.least(split_no, F.lit(2**31 - 1)).cast("int").alias("_slice"),
-        F.monotonically_increasing_id().alias("_place"),
+        line.alias("line"),
+        (line.contains('"') & has_unclosed_quote(line)).alias("opens"),
+        (~line.contains('"') | has_unclosed_quote(F.concat(F.lit('"'), line))).alias("stays_open"),
+        F.xxhash64(file, start).alias("split"),
+        file.alias("file"),
+        start.alias("start"),
+        F.col("_metadata.file_block_length").alias("length"),
+        F.col("_metadata.file_size").alias("file_size"),
     )
 
 
-def quotes_can_be_counted(lines: DataFrame) -> bool:
-    """Whether counting quotes finds where every line starts. A quote that is plain text, as in `5"`, misleads it."""
-    line, odd = F.col("line"), F.col("odd")
-    quoted = lines.where(line.contains('"')).withColumns(
-        {"opens": has_unclosed_quote(line), "stays_open": has_unclosed_quote(F.concat(F.lit('"'), line))}
-    )
-    counted = scan(quoted.drop("line"), ["file"], odd_lines=running_total(odd), all_odd_lines=group_total(odd))
-    starts_inside, ends_inside = (F.col("odd_lines") - odd) % 2 == 1, F.col("odd_lines") % 2 == 1
-    is_misjudged = F.when(starts_inside, F.col("stays_open")).otherwise(F.col("opens")) != ends_inside
-    return counted.where(is_misjudged | (F.col("all_odd_lines") % 2 == 1)).isEmpty()
-
-
-def join_lines(lines: DataFrame) -> DataFrame:
-    """One row per `record`, without its line ending, and whether it `is_header` of its file. Empty lines go."""
-    line = F.col("line")
-    is_filled = ~line.isin("", "\r")
-    counted = scan(
-        lines, ["file"], odd_lines=running_total(F.col("odd")), filled_lines=running_total(is_filled.cast("int"))
+def _summaries(lines: DataFrame) -> list[Row]:
+    """One row per split, in order, which is no more than Spark itself keeps to schedule the scan."""
+    turn = F.when(F.col("opens") | ~F.col("stays_open"), F.struct("place", "opens", "stays_open"))
+    summed = (
+        lines.withColumn("place", F.monotonically_increasing_id())
+        .groupBy("file", "start", "split", "length", "file_size")
+        .agg(
+            F.sort_array(F.collect_list(turn)).alias("turns"),
+            F.bool_and("stays_open").alias("never_closes"),
+            F.bool_or(~F.col("line").isin("", "\r")).alias("has_text"),
+            F.sum(F.octet_length("line") + 1).alias("ended_bytes"),
+        )
     )
-    # A record of several lines runs from one odd line to the next.
-    is_part = (F.col("odd") == 1) | (F.col("odd_lines") % 2 == 1)
-    in_order = F.sort_array(F.collect_list(F.struct("_slice", "_place", "line")))
-    joined = (
-        counted.where(is_part)
-        .groupBy("file", F.ceil(F.col("odd_lines") / 2))
-        .agg(F.array_join(in_order["line"], "\n").alias("line"), F.min("filled_lines").alias("filled_lines"))
-    )
-    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    shown = (record.alias("record"), (F.col("filled_lines") == 1).alias("is_header"))
-    return counted.where(~is_part & is_filled).select(*shown).union(joined.select(*shown))
+    outcomes = {
+        name: F.aggregate("turns", F.lit(inside), lambda state, one: F.when(state, one.stays_open).otherwise(one.opens))
+        for name, inside in (("opens", False), ("stays_open", True))
+    }
+    return sorted(summed.withColumns(outcomes).drop("turns").collect())
+
+
+@dataclass
+class _Cuts:
+    """What a task must be told about its splits, because it lies in others."""
+
+    with_header: set[int] = field(default_factory=set)
+    unended: set[int] = field(default_factory=set)  # the last splits of files that lack a last line break
+    inside: dict[int, tuple[int, int]] = field(default_factory=dict)  # where the open record began, and which piece
+    crossed_files: set[str] = field(default_factory=set)
+    split_bytes: int = 1
+
+    def add_file(self, file: str, splits: list[Row]) -> None:
+        opened_in = None
+        for place, split in enumerate(splits, 1):
+            if opened_in is None:
+                opened_in = split.split if split.opens else None
+                continue
+            self.inside[split.split] = opened_in, place
+            self.crossed_files.add(file)
+            if not split.never_closes:
+                opened_in = split.split if split.stays_open else None
+        if opened_in is not None:
+            raise JobError(f"{file} ends within an unclosed quote")
+        self.with_header.add(next((split.split for split in splits if split.has_text), splits[-1].split))
+        if splits[0].file_size - sum(split.ended_bytes for split in splits) + 1 in (0, _BYTE_ORDER_MARK_BYTES):
+            self.unended.add(splits[-1].split)
+        self.split_bytes = max(self.split_bytes, splits[0].length)
+
+    def assemble(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Join a task's lines into records, and into pieces of those that began in the split `opened_in`."""
+        for split, runs in groupby(_runs_by_split(batches), itemgetter(0)):
+            yield from self._assemble_split(split, map(itemgetter(1), runs))
+
+    def _assemble_split(self, split: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        crossing, needs_header = self.inside.get(split), split in self.with_header
+        is_inside, held = crossing is not None, []
+        for batch, following in pairwise(chain(batches, [None])):
+            states = _ends_inside(batch, is_inside)
+            is_inside, is_last = states[-1], following is None
+            states[-1] &= not is_last
+            ends = np.flatnonzero(~states) + sum(map(len, held)) + 1
+            held.append(batch["line"])
+            if not len(ends):
+                continue
+            lines = pa.concat_arrays(held)
+            held = [lines[ends[-1] :]]
+            texts = pc.binary_join(pa.ListArray.from_arrays(np.append(0, ends), lines), pa.scalar(b"\n", lines.type))
+            is_header, is_unended, is_piece = np.zeros((3, len(texts)), bool)
+            opened_in, place = np.full(len(texts), split), np.zeros(len(texts), np.int32)
+            is_piece[-1], is_unended[-1] = is_last and is_inside, is_last and split in self.unended
+            if crossing:
+                is_piece[0], (opened_in[0], place[0]), crossing = True, crossing, None
+            if needs_header:
+                is_blank = pc.is_in(texts, pa.array([b"", b"\r"], lines.type)).to_numpy(False) & ~is_unended
+                is_header[np.flatnonzero(~is_blank)[:1]], needs_header = True, is_blank.all()
+            columns = [texts, is_header, is_unended, pa.array(opened_in, mask=~is_piece), place]
+            yield pa.record_batch(columns, ["text", "is_header", "is_unended", "opened_in", "place"])
+
+
+def _runs_by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in filter(len, batches):
+        splits = batch["split"].to_numpy()
+        for first, end in pairwise([0, *np.flatnonzero(splits[1:] != splits[:-1]) + 1, len(splits)]):
+            yield int(splits[first]), batch[first:end]
+
+
+def _ends_inside(lines: pa.RecordBatch, starts_inside: bool) -> np.ndarray:
+    """The state after each line. A line sets it, flips it or leaves it, so only the flips since the last set count."""
+    opens, stays_open = (np.append(starts_inside, lines[name].to_numpy(False)) for name in ("opens", "stays_open"))
+    last_set = np.maximum.accumulate(np.arange(len(opens)) * (opens == stays_open))
+    flips = np.cumsum(opens & ~stays_open)
+    return (opens[last_set] ^ ((flips - flips[last_set]) % 2 == 1))[1:]
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """One row per `record`, without its line ending, and whether it `is_header` of its file. Empty lines go.
+
+    Raises `JobError` at once if a file ends inside a quoted cell, which would swallow all records after it.
+    """
+    lines, cuts = read_lines(spark, path), _Cuts()
+    for file, splits in groupby(_summaries(lines), itemgetter("file")):
+        cuts.add_file(file, list(splits))
+    is_same_split = (F.col("start") % cuts.split_bytes == 0) & (F.col("length") <= cuts.split_bytes)
+    lines = lines.where(F.assert_true(is_same_split, f"{path} was split in another way when read again").isNull())
+
+    def assembled(chosen: DataFrame) -> DataFrame:
+        needed = chosen.select(F.col("line").cast("binary"), "opens", "stays_open", "split")
+        return needed.mapInArrow(cuts.assemble, _PIECES).withColumn("text", F.col("text").cast("string"))
+
+    records = assembled(lines).where("opened_in IS NULL").drop("opened_in", "place")
+    if cuts.crossed_files:
+        pieces = assembled(lines.where(F.col("file").isin(cuts.crossed_files))).where("opened_in IS NOT NULL")
+        whole = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text"))).text, "\n")
+        joined = pieces.groupBy("opened_in").agg(whole, F.bool_or("is_header"), F.bool_or("is_unended"))
+        records = records.union(joined.drop("opened_in"))
+    text = F.col("text")
+    record = F.when(text.endswith("\r") & ~F.col("is_unended"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.select(record.alias("record"), "is_header").where("record != ''")

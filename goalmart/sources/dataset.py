@@ -4,10 +4,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from goalmart.catalog import SILVER
 from goalmart.literacy import EVENT_SCHEMA, REGISTER_SCHEMA, SOURCES, AreaLevel, Source
 from goalmart.operators.cleaning import clean_rows, keyed_rows, typed_rows
 from goalmart.session import side_by_side
 from goalmart.sources.inbox import PackedInbox
+from goalmart.sources.lake import Lake
 from goalmart.sources.parquet_stream import stream_parquet
 
 EVENT_TABLE = "streaming_eventos"
@@ -57,6 +59,12 @@ class Dataset:
         results, targets = side_by_side(self.spark, self.clean, (level.results, level.targets)).values()
         return results, targets
 
+    def silver_lake(self, *sources: Source) -> Lake:
+        """A scratch lake whose Silver holds the clean rows of the sources."""
+        lake = Lake.scratch(self.spark)
+        side_by_side(self.spark, lambda source: lake.replace(SILVER[source.name], self.clean(source)), sources)
+        return lake
+
     def register(self) -> DataFrame:
         """The municipalities, one row each, with their state, region and socioeconomic profile."""
         return self.spark.read.schema(REGISTER_SCHEMA).parquet(self.path("municipality_profile"))

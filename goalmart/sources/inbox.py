@@ -5,7 +5,9 @@ moving files costs one storage call each, so senders of very many files should p
 """
 
 import posixpath
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 from typing import Protocol
 from uuid import uuid4
 
@@ -14,24 +16,29 @@ from pyspark.sql import functions as F
 
 from goalmart.operators.frames import small_frame
 from goalmart.sources.parquet_stream import stream_parquet
-from goalmart.sources.storage import Storage
+from goalmart.sources.storage import ListedFile, Storage
 
 FILE_SCHEMA = "file_name string, modified_at timestamp, body string"
 PROCESSED = "streaming_processed"
 
+_CLAIM, _RESENT = "claim-", "resent-"
+
 
 class Inbox(Protocol):
     def files(self, suffix: str = "") -> DataFrame:
         """The files now in the inbox whose name ends in `suffix`."""
 
     def stream(self, suffix: str) -> DataFrame:
-        """Each file whose name ends in `suffix`, once, as it arrives."""
+        """A stream that has a micro-batch for `batches` whenever such files may have arrived."""
+
+    def batches(self, polled: DataFrame, name: str, suffix: str) -> Iterator[tuple[DataFrame, str]]:
+        """The new files, in batches whose names stay the same if they are repeated after a crash.
 
-    def complete(self, batch: DataFrame, suffix: str) -> DataFrame:
-        """A batch of the stream, together with files that a stream cannot show."""
+        Asking for the next batch acknowledges that the one before is safely stored.
+        """
 
-    def acknowledge(self, batch: DataFrame) -> None:
-        """Take the files of a batch out of the inbox, once their content is safely stored."""
+    def counts(self, archived: DataFrame, suffix: str) -> tuple[int, int]:
+        """How many such files are pending, and how many processed. `archived` is the table of consumed files."""
 
 
 class PackedInbox:
@@ -50,11 +57,12 @@ class PackedInbox:
         files = stream_parquet(self.spark, self.path, FILE_SCHEMA, self.packs_per_batch)
         return files.where(files.file_name.endswith(suffix))
 
-    def complete(self, batch: DataFrame, suffix: str) -> DataFrame:
-        return batch
+    def batches(self, polled: DataFrame, name: str, suffix: str) -> Iterator[tuple[DataFrame, str]]:
+        yield polled, name
 
-    def acknowledge(self, batch: DataFrame) -> None:
-        return None
+    def counts(self, archived: DataFrame, suffix: str) -> tuple[int, int]:
+        processed = archived.where(archived.file_name.endswith(suffix))
+        return self.files(suffix).join(processed, "file_name", "left_anti").count(), processed.count()
 
 
 def _as_files(whole_texts: DataFrame) -> DataFrame:
@@ -66,11 +74,26 @@ def _as_files(whole_texts: DataFrame) -> DataFrame:
     )
 
 
+def _escapes_spark(file: ListedFile) -> bool:
+    """Spark's readers hide names that start with `_` or `.`, fail on a colon, and give no row for an empty file."""
+    return file.name.startswith(("_", ".")) or ":" in file.name or file.size == 0
+
+
+def _for_each(names: Iterable[str], move: Callable[[str], None]) -> None:
+    # Moves wait on storage, so several run at a time.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(move, names))
+
+
 class FolderInbox:
     """A folder of files, which move to the `processed` folder, by default one beside it, as they are consumed.
 
-    Senders should write under another ending, such as `.tmp`, and rename the finished file.
-    As everywhere in Spark, names that start with `_` or `.` are hidden.
+    Senders should write under another ending, such as `.tmp`, and rename the finished file. Only its ending
+    decides whether a file is taken: neither its age, nor its size, nor the rest of its name.
+
+    Spark's file source would list the whole folder for every batch, and pass over some files for good. Instead, one
+    paged listing per poll fills batch after batch. A batch *claims* its files by moving them to a subfolder, whose
+    name is the batch's. That subfolder is all the progress there is to keep.
     """
 
     def __init__(self, spark: SparkSession, folder: str, processed: str | None = None, files_per_batch: int = 10_000):
@@ -78,39 +101,61 @@ class FolderInbox:
         self.folder = str(folder).rstrip("/")
         self.processed = str(processed or posixpath.join(posixpath.dirname(self.folder), PROCESSED)).rstrip("/")
         self.files_per_batch = files_per_batch
+        self._claims = f"{self.folder}/_claimed"
         self._storage = Storage(spark, self.folder)
 
     def files(self, suffix: str = "") -> DataFrame:
-        if not self._storage.exists(self.folder):
-            return self._empty_files(suffix)
-        self._storage.require_readable_names(self.folder)
-        texts = self.spark.read.text(self.folder, wholetext=True, pathGlobFilter=f"*{suffix}")
-        return _as_files(texts).unionByName(self._empty_files(suffix))
+        return self._files_in(self.folder, suffix)
 
     def stream(self, suffix: str) -> DataFrame:
         self._storage.make_folder(self.folder)
-        # A batch that is repeated after a crash may find that some of its files were already moved.
-        reader = self.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, ignoreMissingFiles=True)
-        return _as_files(reader.text(self.folder, wholetext=True, pathGlobFilter=f"*{suffix}"))
-
-    def complete(self, batch: DataFrame, suffix: str) -> DataFrame:
-        self._storage.require_readable_names(self.folder)
-        # Each batch looks at only as many entries as it may take. The others come up as the inbox drains.
-        return batch.unionByName(self._empty_files(suffix, self.files_per_batch))
-
-    def acknowledge(self, batch: DataFrame) -> None:
-        # `files_per_batch` bounds the list. Moves wait on storage, so several run at a time.
-        names = [row.file_name for row in batch.select("file_name").collect()]
-        with ThreadPoolExecutor() as pool:
-            list(pool.map(self._move_to_processed, names))
-
-    def _move_to_processed(self, name: str) -> None:
+        return self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
+    def batches(self, polled: DataFrame, name: str, suffix: str) -> Iterator[tuple[DataFrame, str]]:
+        waiting = (file.name for file in self._storage.files_in(self.folder, suffix))
+        claim = self._current_claim()
+        while True:
+            if claim and (claimed := [file.name for file in self._storage.files_in(claim)]):
+                yield self._files_in(claim), posixpath.basename(claim)
+                _for_each((f"{claim}/{name}" for name in claimed), self._move_to_processed)
+            if not (names := list(islice(waiting, self.files_per_batch))):
+                return
+            claim = self._claim(names, claim)
+
+    def counts(self, archived: DataFrame, suffix: str) -> tuple[int, int]:
+        resent = self._storage.names_in(self.processed, f"{_RESENT}*") if self._storage.exists(self.processed) else []
+        pending = filter(None, (self.folder, self._current_claim()))
+        processed = [self.processed, *(f"{self.processed}/{name}" for name in resent if not name.endswith(suffix))]
+        return tuple(sum(self._storage.count_in(folder, f"*{suffix}") for folder in side) for side in (pending, processed))
+
+    def _current_claim(self) -> str | None:
+        names = self._storage.names_in(self._claims, f"{_CLAIM}*") if self._storage.exists(self._claims) else []
+        return f"{self._claims}/{names[0]}" if names else None
+
+    def _claim(self, names: list[str], emptied: str | None) -> str:
+        """Move the files to a claim of a new name, for which the `emptied` folder of the last one is reused."""
+        claim = f"{self._claims}/{_CLAIM}{uuid4().hex}"
+        if emptied and self._storage.exists(emptied):
+            self._storage.move(emptied, claim)
+        _for_each(names, lambda name: self._storage.move(f"{self.folder}/{name}", f"{claim}/{name}"))
+        return claim
+
+    def _move_to_processed(self, path: str) -> None:
+        name = posixpath.basename(path)
         destination = f"{self.processed}/{name}"
         if self._storage.exists(destination):
-            destination = f"{self.processed}/resent-{uuid4().hex}/{name}"
-        self._storage.move(f"{self.folder}/{name}", destination)
-
-    def _empty_files(self, suffix: str, among_first: int | None = None) -> DataFrame:
-        """Files of no bytes, for which Spark's readers give no row."""
-        listed = self._storage.empty_files(self.folder, f"[^_.]*{suffix}", among_first)
-        return small_frame(self.spark, ((name, modified_at, "") for name, modified_at in listed), FILE_SCHEMA)
+            destination = f"{self.processed}/{_RESENT}{uuid4().hex}/{name}"
+        self._storage.move(path, destination)
+
+    def _files_in(self, folder: str, suffix: str = "") -> DataFrame:
+        """Tasks read the files, but for the rare ones that Spark cannot, which are read here."""
+        rare = (
+            (file.name, file.modified_at, self._storage.read_text(f"{folder}/{file.name}"))
+            for file in self._storage.files_in(folder, suffix)
+            if _escapes_spark(file)
+        )
+        files = small_frame(self.spark, rare, FILE_SCHEMA)
+        if not self._storage.exists(folder):
+            return files
+        texts = self.spark.read.text(folder, wholetext=True, pathGlobFilter=f"[^_.]*{suffix}")
+        return _as_files(texts.where(~F.col("_metadata.file_path").rlike(":[^/]*$"))).unionByName(files)

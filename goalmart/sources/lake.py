@@ -1,48 +1,53 @@
 """A lake of Parquet tables at `<root>/<layer>/<name>`.
 
-A table is written to `_staging` and renamed into place only when it is complete. A job that fails
-or is killed therefore leaves the published table as it was, and a job may rewrite a table that it
-is reading. Nothing is deleted: what a write replaces is kept under `_replaced`, to roll back to.
-One job at a time may write a given table.
+Every write goes to a new `_version` folder of its table, which is never moved, changed or deleted. A small
+record under `<root>/_commits`, written last, says which folders make up the table. So wherever a writer stops,
+readers get the whole old table or the whole new one, and a reader at work is not disturbed, on an object store
+as on a disk. One job at a time may write a given table.
 """
 
-import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from goalmart.errors import JobError, MissingTableError
 from goalmart.functions.columns import quoted
 from goalmart.operators.frames import small_frame
 from goalmart.scratch import scratch_path
+from goalmart.sources.commits import CommitLog
 from goalmart.sources.parquet_stream import stream_parquet
 from goalmart.sources.storage import Storage
 
-# The partition column of tables that are updated in place, a few hash buckets at a time.
-BUCKET = "_bucket"
+# The column that tells a table's `fold` which of two rows was added later.
+INCREMENT = "_increment"
 
-# Folder names do not record the type, place or metadata of a partition column, so this file does.
-_SCHEMA_FILE = "_schema.json"
+# So many increments of one size are folded into one, which bounds both the folders read and the rewrites of a row.
+_FOLDED_AT = 8
 
 
 @dataclass(frozen=True)
 class Table:
     """Where a table lives and how it is laid out.
 
-    `partition_by` gives one folder per value, whose files are ordered by `sort_by`.
-    An `appended` table grows by one folder per batch, and its batches may differ in their columns.
-    With a declared `schema`, a table can be read and followed before it has any rows.
+    `partition_by` gives one folder per value, and files are ordered by `sort_by`. Tables of one `group` can be
+    published together. With a declared `schema`, a table can be read and followed before it has any rows.
+
+    An `appended` table grows by one folder per batch, which streams can follow, and its batches may differ in their
+    columns. A table with a `fold` grows by increments, and that function reduces any of their rows to one per key.
     """
 
     layer: str
     name: str
     partition_by: str | None = None
     sort_by: str | None = None
+    group: str | None = None
     appended: bool = False
+    fold: Callable[[DataFrame], DataFrame] | None = None
     schema: str | None = None
     minimum_rows: int = 0
 
@@ -52,11 +57,12 @@ class Table:
 
 @dataclass(frozen=True)
 class Staged:
-    """A table that is fully written but not yet published."""
+    """Rows that are fully written but not yet published, for the whole table or only for its `partitions`."""
 
     table: Table
-    path: str
+    folders: tuple[str, ...]
     schema: StructType
+    partitions: frozenset[str] | None = None
 
 
 def _version() -> str:
@@ -70,6 +76,7 @@ class Lake:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._storage = Storage(spark, self.root)
+        self._logs: dict[str, CommitLog] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
@@ -77,8 +84,15 @@ class Lake:
         return cls(spark, scratch_path(spark, "lake"))
 
     def path(self, table: Table) -> str:
+        """The folder of all the table's versions. `folders` says which of them count."""
         return f"{self.root}/{table}"
 
+    def folders(self, table: Table) -> list[str]:
+        """The folders that hold the published rows now, for readers outside this library."""
+        if table.appended:
+            return [self.path(table)]
+        return [f"{self.path(table)}/{folder}" for folder in self._entry(table).get("folders", ())]
+
     def checkpoint(self, table: Table) -> str:
         """Where the stream that feeds the table keeps its progress."""
         return f"{self.root}/_checkpoints/{table}"
@@ -86,24 +100,38 @@ class Lake:
     def require_checkpoint(self, table: Table) -> None:
         """Fail if the table has rows but its stream's progress is gone, for streams that would add them again."""
         if self.exists(table) and not self._storage.exists(self.checkpoint(table)):
-            raise JobError(f"the checkpoint of {table} is gone: move the table aside to have it rebuilt")
+            raise JobError(f"the checkpoint of {table} is gone: move the table and its commits aside to have it rebuilt")
 
     def exists(self, table: Table) -> bool:
-        path = self.path(table)
-        return self._storage.exists(path) and not (table.appended and self._storage.is_empty(path))
+        if table.appended:
+            return self._storage.exists(self.path(table)) and not self._storage.is_empty(self.path(table))
+        return bool(self._entry(table))
+
+    def commit_number(self, table: Table) -> int:
+        """A number that rises whenever the table, or another of its group, is published."""
+        return self._log(table).latest()[0]
+
+    def progress(self, table: Table) -> dict:
+        """What the table's writers noted, with its rows, about the input that those reflect."""
+        return self._entry(table).get("progress", {})
 
     def read(self, table: Table) -> DataFrame:
-        """The published rows. Raises `MissingTableError` if there is no such table."""
-        path = self.path(table)
+        """The rows published by now, whenever they are read. Raises `MissingTableError` if there is no such table."""
+        if not table.appended:
+            return self.read_together(table)[0]
         if not self.exists(table):
-            raise MissingTableError(f"table {table} is not in the lake at {self.root}")
-        reader = self.spark.read.schema(table.schema) if table.schema else self.spark.read
-        if table.appended:
-            return reader.parquet(path, recursiveFileLookup=True, mergeSchema=True)
-        if table.partition_by and self._storage.exists(f"{path}/{_SCHEMA_FILE}"):
-            schema = StructType.fromJson(json.loads(self._storage.read_text(f"{path}/{_SCHEMA_FILE}")))
-            return self._scan(path, schema).withMetadata(table.partition_by, schema[table.partition_by].metadata)
-        return reader.parquet(path)
+            raise self._missing(table)
+        return self.spark.read.schema(self._appended_schema(table)).parquet(self.path(table), recursiveFileLookup=True)
+
+    def read_together(self, *tables: Table) -> list[DataFrame]:
+        """As `read`, for tables of one group as they all were at one moment."""
+        record, found = self._log(*tables).latest()[1], []
+        for table in tables:
+            if not (entry := record.get(str(table))):
+                raise self._missing(table)
+            rows = self._scan(table, entry["folders"], StructType.fromJson(entry["schema"]))
+            found.append((table.fold(rows) if table.fold and len(entry["folders"]) > 1 else rows).drop(INCREMENT))
+        return found
 
     def read_so_far(self, table: Table) -> DataFrame:
         """As `read`, but a table with a declared schema is empty until something is written to it."""
@@ -118,76 +146,92 @@ class Lake:
         """The published rows, or None if there is no such table."""
         return self.read(table) if self.exists(table) else None
 
-    def find_for_update(self, table: Table) -> DataFrame | None:
-        """As `find`, for the table's writer: first undoes a publication that was cut off halfway."""
-        self._settle(table)
-        return self.find(table)
-
-    def stage(self, table: Table, rows: DataFrame) -> Staged:
-        """Write the rows where readers of the table do not see them."""
-        path = f"{self.root}/_staging/{table.layer}.{table.name}.{_version()}"
-        if table.partition_by:
-            order = [name for name in (table.partition_by, table.sort_by) if name]
-            rows.sortWithinPartitions(*order).write.partitionBy(table.partition_by).parquet(path)
-            self._storage.write_text(f"{path}/{_SCHEMA_FILE}", rows.schema.json())
-        else:
-            rows.write.parquet(path)
-        return Staged(table, path, rows.schema)
+    def stage(self, table: Table, rows: DataFrame, partitions: Iterable[int] | None = None) -> Staged:
+        """Write the rows, of the whole table or of the listed partitions, where its readers do not see them yet."""
+        version = f"_version={_version()}"
+        path, key = f"{self.path(table)}/{version}", table.partition_by
+        # Rebalancing gives a small partition one file, and still shares a large one among many tasks.
+        laid_out = rows.hint("rebalance", key) if key else rows
+        order = [name for name in (key, table.sort_by) if name]
+        (laid_out.sortWithinPartitions(*order) if order else laid_out).write.parquet(path, partitionBy=key)
+        folders = [f"{version}/{name}" for name in self._storage.names_in(path) if "=" in name] if key else [version]
+        replaced = None if partitions is None else frozenset(f"{key}={value}" for value in partitions)
+        return Staged(table, tuple(folders), rows.schema, replaced)
 
     def read_staged(self, staged: Staged) -> DataFrame:
-        """The staged rows, which can be read until they are published."""
-        return self._scan(staged.path, staged.schema)
-
-    def publish(self, staged: Staged) -> DataFrame:
-        """Put staged rows in the place of the whole table, and return them as stored."""
-        table, path = staged.table, self.path(staged.table)
-        self._settle(table)
-        if self.exists(table):
-            self._storage.move(path, f"{self._displaced(table)}/table")
-        self._storage.move(staged.path, path)
-        self._settle(table)
-        return self._scan(path, staged.schema)
-
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        return self._scan(staged.table, staged.folders, staged.schema)
+
+    def publish(self, *staged: Staged, **progress: int | str) -> None:
+        """Make staged rows, of tables of one group, visible all at once, and note the `progress` with them."""
+
+        def entry(one: Staged, before: Mapping) -> dict:
+            others = () if one.partitions is None else before.get("folders", ())
+            kept = [folder for folder in others if folder.partition("/")[2] not in one.partitions]
+            noted = ({} if one.partitions is None else before.get("progress", {})) | progress
+            return {"schema": one.schema.jsonValue(), "folders": [*kept, *one.folders], "progress": noted}
+
+        self._log(*(one.table for one in staged)).commit(
+            lambda record: record | {str(one.table): entry(one, record.get(str(one.table), {})) for one in staged}
+        )
+
+    def replace(self, table: Table, rows: DataFrame, **progress: int | str) -> DataFrame:
         """Make the rows the whole content of the table, and return them as stored."""
-        return self.publish(self.stage(table, rows))
+        staged = self.stage(table, rows)
+        self.publish(staged, **progress)
+        return self.read_staged(staged)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, values: Iterable[int]) -> None:
+    def replace_partitions(self, table: Table, rows: DataFrame, values: Iterable[int], **progress: int | str) -> None:
         """Make the rows the whole content of the listed partitions. Other files are not touched."""
-        staged = self.stage(table, rows)
-        self._settle(table)
-        if not self.exists(table):
-            self.publish(staged)
-            return
-        for folder in (f"{table.partition_by}={value}" for value in values):
-            live = f"{self.path(table)}/{folder}"
-            self._storage.make_folder(f"{staged.path}/{folder}")
-            if self._storage.exists(live):
-                self._storage.move(live, f"{self._displaced(table)}/{folder}")
-            self._storage.move(f"{staged.path}/{folder}", live)
-        self._settle(table)
+        self.publish(self.stage(table, rows, values), **progress)
+
+    def add(self, table: Table, rows: DataFrame, **progress: int | str) -> None:
+        """Add the rows as an increment, at a cost that depends on them and not on the table.
+
+        Now and then the newest increments are folded into one, so each row is rewritten a logarithmic number of times.
+        """
+        fold, before = table.fold or (lambda same: same), self._entry(table)
+        sizes = [*before.get("sizes", ()), 1]
+        staged = self.stage(table, fold(rows.withColumn(INCREMENT, F.lit(sum(sizes)).cast("bigint"))))
+        folders = [*before.get("folders", ()), *staged.folders]
+        while len(sizes) >= _FOLDED_AT and sizes[-_FOLDED_AT] == sizes[-1]:
+            folded = self.stage(table, fold(self._scan(table, folders[-_FOLDED_AT:], staged.schema)).hint("rebalance"))
+            folders[-_FOLDED_AT:], sizes[-_FOLDED_AT:] = folded.folders, [_FOLDED_AT * sizes[-1]]
+        noted = before.get("progress", {}) | progress
+        entry = {"schema": staged.schema.jsonValue(), "folders": folders, "sizes": sizes, "progress": noted}
+        self._log(table).commit(lambda record: record | {str(table): entry})
 
     def append_once(self, table: Table, rows: DataFrame, batch: str) -> bool:
         """Add the rows under the name `batch`. Returns False, and reads no row, if the table has that batch."""
         folder = f"{self.path(table)}/_batch={batch}"
-        is_new = not self._storage.exists(folder)
-        if is_new:
-            self._storage.move(self.stage(table, rows).path, folder)
-        return is_new
-
-    def _scan(self, path: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
-
-    def _displaced(self, table: Table) -> str:
-        return f"{self.root}/_replaced/{table}/in-progress"
-
-    def _settle(self, table: Table) -> None:
-        """End a publication: displaced folders whose successor never arrived go back, the rest are filed."""
-        displaced = self._displaced(table)
-        if not self._storage.exists(displaced):
-            return
-        for folder in self._storage.names_in(displaced):
-            live = self.path(table) if folder == "table" else f"{self.path(table)}/{folder}"
-            if not self._storage.exists(live):
-                self._storage.move(f"{displaced}/{folder}", live)
-        self._storage.move(displaced, f"{self.root}/_replaced/{table}/{_version()}")
+        if self._storage.exists(folder):
+            return False
+        draft = f"{self.root}/_staging/{table.layer}.{table.name}.{_version()}"
+        rows.write.parquet(draft)
+        known = self._appended_schema(table)
+        if added := [field for field in rows.schema if field.name not in known.names]:
+            widened = StructType([*known, *added]).jsonValue()
+            self._log(table).commit(lambda record: record | {str(table): {"schema": widened}})
+        self._storage.move(draft, folder)
+        return True
+
+    def _appended_schema(self, table: Table) -> StructType:
+        """The declared columns, and all others that any batch had. Recording them spares reading every footer."""
+        if entry := self._entry(table):
+            return StructType.fromJson(entry["schema"])
+        return StructType.fromDDL(table.schema) if table.schema else StructType()
+
+    def _log(self, *tables: Table) -> CommitLog:
+        (group,) = {table.group or str(table) for table in tables}
+        return self._logs.setdefault(group, CommitLog(self._storage, f"{self.root}/_commits/{group}"))
+
+    def _entry(self, table: Table) -> dict:
+        return self._log(table).latest()[1].get(str(table), {})
+
+    def _scan(self, table: Table, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return small_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path(table))
+        return reader.parquet(*(f"{self.path(table)}/{folder}" for folder in folders)).select(*map(quoted, schema.names))
+
+    def _missing(self, table: Table) -> MissingTableError:
+        return MissingTableError(f"table {table} is not in the lake at {self.root}")

@@ -6,6 +6,9 @@ from goalmart.session import parallel_tasks
 
 _BYTES_PER_TASK = 128 * 1024**2
 
+# By default Spark silently skips a file that is a week older than the newest it has seen, as a restored one may be.
+_ANY_AGE = "365000d"
+
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet file, or the files under a folder, as a stream.
@@ -19,5 +22,5 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch:
         size = {"maxBytesPerTrigger": parallel_tasks(spark) * _BYTES_PER_TASK}
     # The file source takes only folders and patterns. A pattern with one choice also matches a file.
     parent, slash, name = str(path).rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **size)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE, **size)
     return reader.parquet(f"{parent}{slash}{{{name}}}")

@@ -3,27 +3,40 @@
 import os
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import islice
+from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
 from goalmart.errors import JobError
 
 
-def file_totals(spark: SparkSession, path: str) -> Row:
-    """`size_bytes`, `largest_bytes` and the last `written_micros` of the files under the path.
+def file_totals(spark: SparkSession, *paths: str) -> Row:
+    """`size_bytes` and the last `written_micros` of the files under the paths.
 
     Markers and checksums do not count. Only the listing is used; no file is opened.
     """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     return listing.agg(
         F.zeroifnull(F.sum("length")).alias("size_bytes"),
-        F.zeroifnull(F.max("length")).alias("largest_bytes"),
         F.unix_micros(F.max("modificationTime")).alias("written_micros"),
     ).first()
 
 
+class ListedFile(NamedTuple):
+    name: str
+    status: JavaObject
+
+    @property
+    def size(self) -> int:
+        return self.status.getLen()
+
+    @property
+    def modified_at(self) -> datetime:
+        return datetime.fromtimestamp(self.status.getModificationTime() / 1000, UTC)
+
+
 class Storage:
     """The file system that holds `location`, with the session's credentials and settings."""
 
@@ -31,6 +44,11 @@ class Storage:
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._is_local = self._files.getScheme() == "file"
+
+    def _files_for(self, path: str) -> JavaObject:
+        """On a local disk, Hadoop cannot name the checksum file of a name with a colon, so such a file has none."""
+        return self._files.getRawFileSystem() if self._is_local and ":" in path.rpartition("/")[2] else self._files
 
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
@@ -38,18 +56,33 @@ class Storage:
     def is_empty(self, folder: str) -> bool:
         return not self._files.listStatusIterator(self._path(folder)).hasNext()
 
-    def names_in(self, folder: str) -> list[str]:
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))]
+    def _matching(self, folder: str, pattern: str) -> JavaObject:
+        return self._files.listStatus(self._path(folder), getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+
+    def names_in(self, folder: str, pattern: str = "*") -> list[str]:
+        return [entry.getPath().getName() for entry in self._matching(folder, pattern)]
 
-    def empty_files(self, folder: str, pattern: str, among_first: int | None) -> Iterator[tuple[str, datetime]]:
-        """The name and modification time of each matching file of no bytes."""
-        for entry in islice(self._files.globStatus(self._path(f"{folder}/{pattern}")) or (), among_first):
-            if entry.getLen() == 0 and entry.isFile():
-                yield entry.getPath().getName(), datetime.fromtimestamp(entry.getModificationTime() / 1000, UTC)
+    def count_in(self, folder: str, pattern: str) -> int:
+        """How many names in the folder match, 0 if it is absent. The listing is not walked from Python."""
+        if not self.exists(folder):
+            return 0
+        self._require_readable_names(folder)
+        return len(self._matching(folder, pattern))
 
-    def require_readable_names(self, folder: str) -> None:
+    def files_in(self, folder: str, suffix: str = "") -> Iterator[ListedFile]:
+        """The files of the folder, if it exists, whose names end in `suffix`. Pages are fetched only as needed."""
+        if not self.exists(folder):
+            return
+        self._require_readable_names(folder)
+        entries = self._files.listStatusIterator(self._path(folder))
+        while entries.hasNext():
+            entry = entries.next()
+            if (name := entry.getPath().getName()).endswith(suffix) and entry.isFile():
+                yield ListedFile(name, entry)
+
+    def _require_readable_names(self, folder: str) -> None:
         """Fail if a local folder has accented names that this JVM cannot decode. Hadoop would skip them unseen."""
-        if self._files.getScheme() != "file" or self._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8":
+        if not self._is_local or self._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8":
             return
         if not all(map(str.isascii, os.listdir(self._path(folder).toUri().getPath()))):
             raise JobError(f"{folder} has accented file names: start Spark in a UTF-8 locale (LC_ALL=C.UTF-8)")
@@ -59,9 +92,9 @@ class Storage:
 
     def move(self, source: str, destination: str) -> None:
         """Rename a file or folder. Nothing is ever overwritten."""
-        target = self._path(destination)
-        self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(self._path(source), target):
+        files, target = self._files_for(source), self._path(destination)
+        files.mkdirs(target.getParent())
+        if files.exists(target) or not files.rename(self._path(source), target):
             raise JobError(f"cannot move {source} to {destination}")
 
     def write_text(self, path: str, text: str) -> None:
@@ -72,8 +105,8 @@ class Storage:
             stream.close()
 
     def read_text(self, path: str) -> str:
-        stream = self._files.open(self._path(path))
+        stream = self._files_for(path).open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes()).decode(errors="replace")
         finally:
             stream.close()

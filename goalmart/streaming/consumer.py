@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from goalmart.catalog import EVENT_ARCHIVE, EVENT_INBOX, EVENTS
+from goalmart.catalog import EVENT_ARCHIVE, EVENT_INBOX, EVENTS, STORED_FILE_NAMES
+from goalmart.functions.columns import first_match
+from goalmart.functions.json_text import exceeds_parser_limits
 from goalmart.operators.frames import cached, spread, union_labelled
 from goalmart.operators.lineage import add_lineage
 from goalmart.sources.event_files import EVENT_SUFFIX, events_in, parse_files
@@ -21,6 +23,7 @@ POLL = f"{POLL_SECONDS} seconds"
 
 STORED = "stored"
 REJECTED = "rejected"
+OVER_LIMIT = "over_limit"
 
 
 def read_events(lake: Lake) -> DataFrame:
@@ -33,21 +36,32 @@ def read_archive(lake: Lake) -> DataFrame:
     return lake.read_so_far(EVENT_ARCHIVE)
 
 
+def _index(lake: Lake, events: DataFrame) -> None:
+    lake.add(STORED_FILE_NAMES, events.select(F.col("_source_file").cast("string")).distinct())
+
+
 def import_events(lake: Lake, history: DataFrame, name: str = "history") -> None:
     """Add events that were stored elsewhere, as they are. Importing under the same name again adds nothing."""
     lake.append_once(EVENTS, history, name)
+    if lake.exists(STORED_FILE_NAMES) and "_source_file" in history.columns:
+        _index(lake, history)
 
 
 def _not_yet_stored(lake: Lake, events: DataFrame, first_name: str, last_name: str) -> DataFrame:
+    """The events of files that the event table lacks, as its index of a few sorted folders of names tells."""
+    if not lake.exists(STORED_FILE_NAMES):
+        if not lake.exists(EVENTS):
+            return events
+        _index(lake, read_events(lake))
     # Names start with the event's time, so this range lets Parquet skip nearly all of the history.
-    nearby = read_events(lake).select("_source_file").where(F.col("_source_file").between(first_name, last_name))
-    return events.join(nearby.distinct(), "_source_file", "left_anti").select(events.columns)
+    nearby = lake.read(STORED_FILE_NAMES).where(F.col("_source_file").between(first_name, last_name))
+    return events.join(nearby, "_source_file", "left_anti").select(events.columns)
 
 
-def store_batch(lake: Lake, files: DataFrame, name: str, check_history: bool = True) -> None:
+def store_batch(lake: Lake, files: DataFrame, name: str) -> None:
     """Append the events of the files, then archive all the files. Repeating a name changes nothing.
 
-    With `check_history`, a file whose name is already in the event table is archived, but adds no event.
+    A file whose name is already in the event table is archived, but adds no event.
     """
     is_corrupt = F.isnull("members")
     with cached(parse_files(spread(files))) as parsed:
@@ -60,51 +74,44 @@ def store_batch(lake: Lake, files: DataFrame, name: str, check_history: bool = T
         ).first()
         if batch.valid:
             events = add_lineage(events_in(parsed), F.col("file_name")).drop("file_name")
-            if check_history:
-                events = _not_yet_stored(lake, events, batch.first_name, batch.last_name)
-            lake.append_once(EVENTS, events, name)
+            lake.append_once(EVENTS, _not_yet_stored(lake, events, batch.first_name, batch.last_name), name)
+            _index(lake, events)
         if batch.valid or batch.corrupt:
-            outcome = F.when(is_corrupt, REJECTED).otherwise(STORED).alias("outcome")
+            outcomes = {STORED: ~is_corrupt, OVER_LIMIT: exceeds_parser_limits(F.col("body"))}
+            outcome = first_match(outcomes, otherwise=REJECTED).alias("outcome")
             lake.append_once(EVENT_ARCHIVE, parsed.select(*files.columns, outcome), name)
     log.info("batch %s: %d files, %d valid events", name, batch.valid + batch.corrupt, batch.valid)
     if batch.corrupt:
         log.warning("%d corrupt files, from %s on, are listed in %s", batch.corrupt, batch.first_corrupt, EVENT_ARCHIVE)
 
 
-def start_consumer(lake: Lake, inbox: Inbox, every: str | None = POLL, check_history: bool = True) -> StreamingQuery:
+def start_consumer(lake: Lake, inbox: Inbox, every: str | None = POLL) -> StreamingQuery:
     """Consume the inbox. A file leaves it only after its event is stored and the file is archived."""
 
-    def consume(batch: DataFrame, name: str) -> None:
-        files = inbox.complete(batch, EVENT_SUFFIX)
-        store_batch(lake, files, name, check_history)
-        inbox.acknowledge(files)
+    def consume(polled: DataFrame, poll: str) -> None:
+        for files, name in inbox.batches(polled, poll, EVENT_SUFFIX):
+            store_batch(lake, files, name)
 
     return start(inbox.stream(EVENT_SUFFIX), lake, EVENTS, consume, every)
 
 
 def run_consumer(lake: Lake, inbox: Inbox, every: str | None = POLL) -> None:
-    """Work off the backlog and then, with `every`, watch the inbox until interrupted.
-
-    Only the backlog can hold files that another loader has stored. After it the checkpoint alone
-    prevents repeats, so the cost of a batch does not grow with the event table.
-    """
-    finish(start_consumer(lake, inbox, every=None))
-    if every:
-        finish(start_consumer(lake, inbox, every, check_history=False))
+    """Work off the backlog and then, with `every`, watch the inbox until interrupted."""
+    finish(start_consumer(lake, inbox, every))
 
 
 def _with_size(files: DataFrame) -> DataFrame:
     return files.withColumn("body_bytes", F.octet_length("body").cast("bigint")).drop("body")
 
 
-def waiting_files(lake: Lake, inbox: Inbox, suffix: str = "") -> DataFrame:
+def waiting_files(lake: Lake, inbox: Inbox) -> DataFrame:
     """Name, arrival and size of the files that were not consumed yet. A packed inbox holds the consumed ones too."""
-    return _with_size(inbox.files(suffix)).join(read_archive(lake), "file_name", "left_anti")
+    return _with_size(inbox.files()).join(read_archive(lake), "file_name", "left_anti")
 
 
 def rejected_files(lake: Lake) -> DataFrame:
-    """The corrupt files by name, for their senders to look into."""
-    return _with_size(read_archive(lake).where(F.col("outcome") == REJECTED)).drop("outcome")
+    """The files that were corrupt or beyond the parser's limits, by name, for their senders to look into."""
+    return _with_size(read_archive(lake).where(F.col("outcome") != STORED)).drop("outcome")
 
 
 def account_for_files(lake: Lake, inbox: Inbox) -> DataFrame:

@@ -1,24 +1,23 @@
-"""Jobs that watch the event files themselves. They take a stream of an inbox or of the archive."""
+"""Jobs that watch the event files themselves. They take a stream of a packed inbox or of the archive."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from goalmart.catalog import EVENT_KEYS, POLLS
-from goalmart.functions.utc import period_start, utc_date
+from goalmart.functions.utc import period_start
 from goalmart.operators.ordered import running_total, scan, sliced
 from goalmart.sources.event_files import DECLARED_KEYS, keys_in, parse_files
-from goalmart.sources.lake import BUCKET, Lake
+from goalmart.sources.lake import Lake
 from goalmart.streaming.consumer import POLL_SECONDS
-from goalmart.streaming.sinks import write_updates
+from goalmart.streaming.sinks import write_increments
 
 
 def start_key_tracking(lake: Lake, files: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep count of the keys and value types that events carry, and of when each was first and last seen."""
-    key = ["json_key", "json_type"]
     seen = (
         keys_in(parse_files(files))
-        .groupBy(key)
+        .groupBy("json_key", "json_type")
         .agg(
             F.count("*").alias("files"),
             F.min("modified_at").alias("first_seen"),
@@ -26,7 +25,7 @@ def start_key_tracking(lake: Lake, files: DataFrame, every: str | None = None) -
             F.col("json_key").isin(*DECLARED_KEYS).alias("declared"),
         )
     )
-    return write_updates(seen, lake, EVENT_KEYS, key, "json_key", every)
+    return write_increments(seen, lake, EVENT_KEYS, every)
 
 
 def start_poll_metrics(
@@ -44,11 +43,11 @@ def start_poll_metrics(
             (valid == 0).alias("nothing_written"),
         )
     )
-    return write_updates(polls, lake, POLLS, ["poll_start"], utc_date("poll_start"), every)
+    return write_increments(polls, lake, POLLS, every)
 
 
 def read_poll_metrics(lake: Lake) -> DataFrame:
     """The polls with the `accumulated` events. It is added on reading, as one late file changes every later total."""
-    polls = lake.read(POLLS).drop(BUCKET)
+    polls = lake.read(POLLS)
     totalled = scan(sliced(polls, ["poll_start"]), accumulated=running_total(F.col("valid_events")))
     return totalled.select(*polls.columns, "accumulated")

@@ -3,23 +3,33 @@
 None of them sets a watermark: an event counts, and corrects what was reported, however late it is.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from goalmart.catalog import HOURLY_ACTIVITY, LATEST_RATES, MOVING_MEANS, REFINED_EVENTS, TARGET_ALERTS, UNUSABLE_EVENTS
+from goalmart.catalog import (
+    HOURLY_ACTIVITY,
+    LATEST_RATES,
+    MOVING_MEANS,
+    REFINED_EVENTS,
+    SILVER,
+    TARGET_ALERTS,
+    UNUSABLE_EVENTS,
+)
 from goalmart.functions.scoring import CLASS_WIDTH, gap, valid_percentage
 from goalmart.functions.utc import SECONDS_PER_HOUR, period_start, utc_date, utc_year
-from goalmart.literacy import EVENT_RATE, MEASUREMENT, MUNICIPALITIES, TARGET_UPDATE, TARGET_YEARS
-from goalmart.operators.events import newest, timed_events, unusable_rows, usable_rows
-from goalmart.operators.frames import cached, filter_after, union_all
-from goalmart.operators.joins import balanced_join, find_hot_keys, without_keys
+from goalmart.literacy import EVENT_RATE, MEASUREMENT, MUNICIPAL_TARGETS, MUNICIPALITIES, TARGET_UPDATE, TARGET_YEARS
+from goalmart.operators.events import timed_events, unusable_rows, usable_rows
+from goalmart.operators.frames import cached, filter_after
+from goalmart.operators.joins import NO_HOT_KEYS, HotKeys, balanced_join, find_hot_keys
 from goalmart.operators.reshape import in_years
 from goalmart.operators.yearly import yearly_targets
-from goalmart.scratch import materialize
-from goalmart.sources.lake import BUCKET, Lake
+from goalmart.sources.lake import Lake
 from goalmart.streaming.runner import start
-from goalmart.streaming.sinks import merge_batch, write_appends, write_updates
+from goalmart.streaming.sinks import write_appends, write_increments
+
+# A batch of up to so many measurements has no key too large for a task, and its keys can be broadcast.
+_SMALL_BATCH = 100_000
 
 
 def new_events(events: DataFrame, *types: str) -> DataFrame:
@@ -46,25 +56,14 @@ def start_refining(lake: Lake, events: DataFrame, every: str | None = None) -> l
     ]
 
 
-def _newest_per(rows: DataFrame, *key: str) -> DataFrame:
-    return rows.groupBy(*key).agg(newest().alias("newest")).select(*key, "newest.*")
-
-
-def update_latest_rates(lake: Lake, events: DataFrame) -> None:
-    """Merge a batch of events into the table of newest rates. Taking a maximum twice changes nothing."""
-    key = ("id_municipio", "event_type")
-    merge_batch(
-        lake,
-        LATEST_RATES,
-        _newest_per(usable_rows(events, MEASUREMENT, TARGET_UPDATE), *key),
-        locality="id_municipio",
-        merge=lambda stored, changes: _newest_per(union_all([stored, changes]), *key, BUCKET),
-    )
+def refined_events(lake: Lake) -> DataFrame:
+    """The Silver events as a stream like `new_events`, for jobs that so need no store of replays of their own."""
+    return lake.stream(REFINED_EVENTS).withColumnRenamed(EVENT_RATE, "rate")
 
 
 def start_latest_rates(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each municipality's newest measurement and newest target. The table is the only state."""
-    return start(events, lake, LATEST_RATES, lambda batch, _name: update_latest_rates(lake, batch), every)
+    return write_increments(usable_rows(events, MEASUREMENT, TARGET_UPDATE), lake, LATEST_RATES, every)
 
 
 def start_hourly_activity(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -82,59 +81,42 @@ def start_hourly_activity(lake: Lake, events: DataFrame, every: str | None = Non
             F.max(rate).alias("max_rate"),
         )
     )
-    return write_updates(hours, lake, HOURLY_ACTIVITY, key, utc_date("hour_start"), every)
+    return write_increments(hours, lake, HOURLY_ACTIVITY, every)
 
 
-def _sums() -> list[Column]:
-    return [F.sum("measurements").alias("measurements"), F.sum("rate_sum").alias("rate_sum")]
-
-
-def update_moving_means(lake: Lake, measurements: DataFrame, register: DataFrame, batch: str, days: int = 7) -> None:
-    """Add a batch of new measurements to every period that holds their day.
-
-    Each stored row names the last batch that was merged into its bucket, so a repeated batch is not added again.
-    """
-    key = ["sigla_uf", "last_day"]
-
-    def per_period(rows: DataFrame, *others: str) -> DataFrame:
-        mean = F.sum("rate_sum") / F.sum("measurements")
-        return rows.groupBy(*key, *others).agg(*_sums(), mean.alias("mean_rate"), F.lit(batch).alias("_last_batch"))
-
-    def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        fresh = without_keys(changes, stored.where(F.col("_last_batch") == batch), key)
-        return per_period(union_all([stored, fresh]), BUCKET)
-
-    periods = (
-        # Summing per municipality first leaves a flooding sender one row per day in the join.
-        measurements.groupBy("id_municipio", utc_date("event_time").alias("day"))
-        .agg(F.count("*").alias("measurements"), F.sum("rate").alias("rate_sum"))
-        .join(register.select("id_municipio", "sigla_uf"), "id_municipio", "left")
-        .groupBy("sigla_uf", "day")
-        .agg(*_sums())
-        .withColumn("ahead", F.explode(F.lit(list(range(days)))))
-        .withColumn("last_day", F.date_add("day", "ahead"))
-    )
-    merge_batch(lake, MOVING_MEANS, per_period(periods), "last_day", add)
+def _measurements(distinct_events: DataFrame) -> DataFrame:
+    return distinct_events.where(F.col("event_type") == MEASUREMENT)
 
 
 def start_moving_means(
-    lake: Lake, events: DataFrame, register: DataFrame, every: str | None = None, days: int = 7
+    lake: Lake, distinct_events: DataFrame, register: DataFrame, every: str | None = None, days: int = 7
 ) -> StreamingQuery:
-    """Keep each state's mean measurement over every period of `days` consecutive days. Replays count once."""
+    """Keep each state's mean measurement over every period of `days` consecutive days.
+
+    The events come from `new_events` or `refined_events`, so replays count once.
+    """
     lake.require_checkpoint(MOVING_MEANS)
 
-    def store(measurements: DataFrame, name: str) -> None:
-        update_moving_means(lake, measurements, register, name, days)
+    def periods_of(measurements: DataFrame) -> DataFrame:
+        return (
+            # Summing per municipality first leaves a flooding sender one row per day in the join.
+            measurements.groupBy("id_municipio", utc_date("event_time").alias("day"))
+            .agg(F.count("*").alias("measurements"), F.sum("rate").alias("rate_sum"))
+            .join(register.select("id_municipio", "sigla_uf"), "id_municipio", "left")
+            .withColumn("ahead", F.explode(F.lit(list(range(days)))))
+            .withColumn("last_day", F.date_add("day", "ahead"))
+        )
 
-    return start(new_events(events, MEASUREMENT), lake, MOVING_MEANS, store, every)
+    return write_increments(_measurements(distinct_events), lake, MOVING_MEANS, every, periods_of)
 
 
-def far_below_target(measurements: DataFrame, in_force: DataFrame, margin: float = CLASS_WIDTH) -> DataFrame:
+def far_below_target(
+    facts: DataFrame, in_force: DataFrame, margin: float = CLASS_WIDTH, hot: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
     """The measurements that are more than `margin` points below the `target` of their municipality and year."""
     key, rate, target = MUNICIPALITIES.key, F.col("rate"), F.col("target")
-    facts = measurements.select("event_id", "id_municipio", "event_time", utc_year("event_time").alias("ano"), rate)
     judged = (
-        balanced_join(facts, in_force, key, "inner", left_hot=find_hot_keys(facts, key))
+        balanced_join(facts, in_force, key, "inner", left_hot=hot)
         # Plain doubles clear most measurements cheaply; the rest are judged on their exact, rounded gap.
         .where(rate - target < 0.01 - margin)
         .select(*facts.columns, target.alias("meta_ano_vigente"), gap(rate, target).alias("diferenca_meta"))
@@ -143,17 +125,23 @@ def far_below_target(measurements: DataFrame, in_force: DataFrame, margin: float
 
 
 def start_target_alerts(
-    lake: Lake, events: DataFrame, targets: DataFrame, every: str | None = None, margin: float = CLASS_WIDTH
+    lake: Lake, distinct_events: DataFrame, every: str | None = None, margin: float = CLASS_WIDTH
 ) -> StreamingQuery:
-    """Append one alert per measurement that is far below its target. Replays do not alert again.
+    """Append one alert per measurement that is far below the target that Silver has when its batch runs.
 
-    The clean `targets` are read once, at the start. Restart the job when they are republished.
+    The events come from `new_events` or `refined_events`, so replays do not alert again.
     """
     lake.require_checkpoint(TARGET_ALERTS)
-    in_force = materialize(yearly_targets(in_years(targets, TARGET_YEARS)), "targets")
+    key, year = MUNICIPALITIES.key, utc_year("event_time").alias("ano")
 
     def alert(batch: DataFrame, name: str) -> None:
-        with cached(batch.drop("event_timestamp", "event_type")) as measurements:
-            lake.append_once(TARGET_ALERTS, far_below_target(measurements, in_force, margin), name)
-
-    return start(new_events(events, MEASUREMENT), lake, TARGET_ALERTS, alert, every)
+        with cached(in_years(batch.select("event_id", "id_municipio", "event_time", year, "rate"), TARGET_YEARS)) as facts:
+            size, years = facts.agg(F.count("*"), F.collect_set("ano")).first()
+            targets, hot = in_years(lake.read(SILVER[MUNICIPAL_TARGETS.name]), years), NO_HOT_KEYS
+            if size <= _SMALL_BATCH:
+                targets = targets.join(F.broadcast(facts.select(key)), key, "left_semi")
+            else:
+                hot = find_hot_keys(facts, key)
+            lake.append_once(TARGET_ALERTS, far_below_target(facts, yearly_targets(targets), margin, hot), name)
+
+    return start(_measurements(distinct_events), lake, TARGET_ALERTS, alert, every)

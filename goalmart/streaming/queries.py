@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalmart import catalog
-from goalmart.literacy import EVENT_FIELDS, MUNICIPAL_TARGETS
+from goalmart.literacy import EVENT_FIELDS, MEASUREMENT, MUNICIPAL_RESULTS, MUNICIPAL_TARGETS
 from goalmart.sources.dataset import Dataset
 from goalmart.sources.event_files import EVENT_SUFFIX
-from goalmart.sources.lake import BUCKET, Lake
-from goalmart.streaming import consumer, file_metrics, followers
+from goalmart.sources.lake import Lake
+from goalmart.streaming import consumer, file_metrics, followers, scorecard
 from goalmart.streaming.runner import finish
 
 
@@ -40,7 +40,7 @@ def stream_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that incoming events carry, to notice changes at the senders."""
     lake = Lake.scratch(spark)
     finish(file_metrics.start_key_tracking(lake, Dataset(spark, data_dir).event_inbox().stream(EVENT_SUFFIX)))
-    return lake.read(catalog.EVENT_KEYS).drop(BUCKET)
+    return lake.read(catalog.EVENT_KEYS)
 
 
 def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,25 +61,35 @@ def stream_latest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each municipality's newest measurement and newest target."""
     lake = Lake.scratch(spark)
     finish(followers.start_latest_rates(lake, Dataset(spark, data_dir).event_stream()))
-    return lake.read(catalog.LATEST_RATES).drop(BUCKET)
+    return lake.read(catalog.LATEST_RATES)
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event volume and reported rates per hour of event time."""
     lake = Lake.scratch(spark)
     finish(followers.start_hourly_activity(lake, Dataset(spark, data_dir).event_stream()))
-    return lake.read(catalog.HOURLY_ACTIVITY).drop(BUCKET)
+    return lake.read(catalog.HOURLY_ACTIVITY)
 
 
 def stream_state_moving_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's seven-day mean of reported measurements, day by day."""
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
-    finish(followers.start_moving_means(lake, data.event_stream(), data.register()))
+    finish(followers.start_moving_means(lake, followers.new_events(data.event_stream(), MEASUREMENT), data.register()))
     return lake.read(catalog.MOVING_MEANS).select("sigla_uf", "last_day", "measurements", "mean_rate")
 
 
 def stream_target_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each measurement that is far below its municipality's target in force."""
-    data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
-    finish(followers.start_target_alerts(lake, data.event_stream(), data.clean(MUNICIPAL_TARGETS)))
+    data = Dataset(spark, data_dir)
+    lake = data.silver_lake(MUNICIPAL_TARGETS)
+    finish(followers.start_target_alerts(lake, followers.new_events(data.event_stream(), MEASUREMENT)))
     return lake.read_so_far(catalog.TARGET_ALERTS)
+
+
+def stream_inbox_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live scorecard after the stored events and the inbox have flowed through Bronze and Silver into it."""
+    data = Dataset(spark, data_dir)
+    lake = data.silver_lake(MUNICIPAL_RESULTS, MUNICIPAL_TARGETS)
+    consumer.import_events(lake, data.events())
+    scorecard.run_inbox_to_scorecard(lake, data.event_inbox())
+    return scorecard.read_scorecard(lake)

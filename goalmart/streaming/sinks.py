@@ -3,66 +3,44 @@
 Spark repeats a batch that was cut off, so each sink gives the same table when it sees a batch twice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from goalmart.operators.frames import cached, union_all
-from goalmart.operators.joins import without_keys
-from goalmart.sources.lake import BUCKET, Lake, Table
+from goalmart.sources.lake import Lake, Table
 from goalmart.streaming.runner import start
 
 
+def _discard(batch: DataFrame) -> None:
+    # The stream's state advances only as the rows are read.
+    batch.write.format("noop").mode("append").save()
+
+
 def write_appends(stream: DataFrame, lake: Lake, table: Table, every: str | None) -> StreamingQuery:
     """Append each batch of the stream to the table, exactly once."""
     lake.require_checkpoint(table)
 
     def append(batch: DataFrame, name: str) -> None:
         if not lake.append_once(table, batch, name):
-            # The stream's state advances only as the rows are read.
-            batch.write.format("noop").mode("append").save()
+            _discard(batch)
 
     return start(stream, lake, table, append, every)
 
 
-def merge_batch(
+def write_increments(
+    stream: DataFrame,
     lake: Lake,
     table: Table,
-    changes: DataFrame,
-    locality: Column | str,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-) -> None:
-    """Replace the buckets that `changes` touch with `merge(stored rows, changes)`. Others are not read.
-
-    `locality` is what is hashed to a bucket; rows that change together should agree on it. A new table
-    gets one bucket per core of the cluster, and keeps that number in its schema.
-    """
-    stored = lake.find_for_update(table)
-    cores = lake.spark.sparkContext.defaultParallelism
-    layout = {"buckets": cores} if stored is None else stored.schema[BUCKET].metadata
-    bucket = F.pmod(F.xxhash64(locality), F.lit(layout["buckets"])).cast("int")
-    bucketed = changes.select("*", bucket.alias(BUCKET, metadata=layout))
-    if stored is None:
-        lake.replace(table, bucketed.repartition(BUCKET))
-        return
-    with cached(bucketed):
-        touched = [row[0] for row in bucketed.select(BUCKET).distinct().collect()]
-        if touched:
-            merged = merge(stored.where(F.col(BUCKET).isin(touched)), bucketed)
-            lake.replace_partitions(table, merged.hint("rebalance", BUCKET), touched)
-
-
-def write_updates(
-    aggregates: DataFrame, lake: Lake, table: Table, key: Sequence[str], locality: Column | str, every: str | None
+    every: str | None,
+    increment_of: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Keep the table equal to a streaming aggregation, by updating or inserting the rows that each batch changes."""
-
-    def replace_by_key(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return union_all([without_keys(stored, changes, key), changes])
+    """Add each batch's increment to a table with a fold, exactly once. A batch writes only the keys that it changes."""
 
-    def store(changes: DataFrame, _name: str) -> None:
-        merge_batch(lake, table, changes, locality, replace_by_key)
+    def add(batch: DataFrame, name: str) -> None:
+        if lake.progress(table).get("batch") == name:
+            _discard(batch)
+        else:
+            lake.add(table, increment_of(batch), batch=name)
 
-    return start(aggregates, lake, table, store, every)
+    return start(stream, lake, table, add, every)
