@@ -135,14 +135,13 @@ def _backfill(args: Namespace) -> None:
 
 def _compact(args: Namespace) -> None:
     """Store the Bronze events by day and without replays."""
-    lake = _lake(args)
-    _show(event_tables.compact_events(lake, consumer.read_events(lake)).orderBy("event_date", ascending=False))
+    _show(event_tables.run_compaction(_lake(args)).orderBy("event_date", ascending=False))
 
 
 def _fold_events(args: Namespace) -> None:
     """Bring the targets in force, their history and the hybrid scorecard up to date with the events."""
     lake = _lake(args)
-    events = consumer.read_events(lake)
+    events = event_tables.all_events(lake)
     results, targets = _silver(lake, MUNICIPAL_RESULTS), _silver(lake, MUNICIPAL_TARGETS)
     event_tables.apply_target_updates(lake, events, targets)
     lake.replace(catalog.TARGET_HISTORY, event_tables.target_versions(events))
@@ -163,14 +162,14 @@ def _follow(args: Namespace) -> None:
     """Keep the tables current that follow the Bronze events and the archived files."""
     lake, every = _lake(args), _every(args)
     events, files = lake.stream(catalog.EVENTS), lake.stream(catalog.EVENT_ARCHIVE)
-    refining = followers.start_refining(lake, events, every)
+    register, refining = lake.spark.read.parquet(args.register), followers.start_refining(lake, events, every)
     if args.once:
         finish(*refining)
     finish(
         *refining,
         followers.start_latest_rates(lake, events, every),
         followers.start_hourly_activity(lake, events, every),
-        followers.start_moving_means(lake, followers.refined_events(lake), lake.spark.read.parquet(args.register), every),
+        followers.start_moving_means(lake, followers.refined_events(lake), register, every),
         followers.start_target_alerts(lake, followers.refined_events(lake), every),
         file_metrics.start_key_tracking(lake, files, every),
         file_metrics.start_poll_metrics(lake, files, every),

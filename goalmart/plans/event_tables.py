@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goalmart.catalog import COMPACTED_EVENTS, TARGETS_IN_FORCE
+from goalmart.catalog import COMPACTED_EVENTS, EVENTS, TARGETS_IN_FORCE
 from goalmart.errors import MissingTableError
 from goalmart.functions.columns import first_match
 from goalmart.functions.decimals import exact_mean
@@ -19,6 +19,10 @@ from goalmart.operators.reshape import in_years
 from goalmart.operators.yearly import with_verdict, yearly_targets
 from goalmart.plans.revisions import INSERTED, KEPT, UPDATED
 from goalmart.sources.lake import Lake
+from goalmart.sources.storage import file_totals
+
+# The clocks of the machines that write event files may differ by so much.
+_CLOCK_SLACK_MICROS = 3600 * 10**6
 
 
 def _with_event_date(events: DataFrame) -> DataFrame:
@@ -33,12 +37,12 @@ def without_replays(events: DataFrame) -> DataFrame:
     return kept.select(*EVENT_FIELDS, "first.*").select(events.columns)
 
 
-def compact_events(lake: Lake, events: DataFrame) -> DataFrame:
+def compact_events(lake: Lake, events: DataFrame, **progress: int) -> DataFrame:
     """Store the events by day and without replays, and return each day's rows before and after."""
     by_day = _with_event_date(without_replays(events))
     before = _with_event_date(events).groupBy(F.col("event_date").alias("day")).agg(F.count("*").alias("rows_before"))
     after = (
-        lake.replace(COMPACTED_EVENTS, by_day)
+        lake.replace(COMPACTED_EVENTS, by_day, **progress)
         .groupBy("event_date")
         .agg(
             F.count("*").alias("rows_after"),
@@ -50,6 +54,22 @@ def compact_events(lake: Lake, events: DataFrame) -> DataFrame:
     return days.select("event_date", "rows_before", "rows_after", "municipios", "last_stored")
 
 
+def all_events(lake: Lake) -> DataFrame:
+    """Every stored event at least once: the compacted ones, and those of the small files that were written since."""
+    if not (until := lake.progress(COMPACTED_EVENTS).get("written_until")):
+        return lake.read_so_far(EVENTS)
+    stored = lake.read(EVENTS)
+    since = F.timestamp_micros(F.lit(until - _CLOCK_SLACK_MICROS))
+    recent = stored.where(stored.metadataColumn("_metadata").file_modification_time >= since)
+    return union_all([recent, lake.read(COMPACTED_EVENTS).drop("event_date")])
+
+
+def run_compaction(lake: Lake) -> DataFrame:
+    """Compact the lake's events, and note how far that went, so that `all_events` can skip the older files."""
+    until = file_totals(lake.spark, lake.path(EVENTS)).written_micros if lake.exists(EVENTS) else 0
+    return compact_events(lake, all_events(lake), written_until=until)
+
+
 def _by_year(events: DataFrame, *types: str) -> DataFrame:
     return usable_rows(events, *types).withColumn("ano", utc_year("event_time"))
 

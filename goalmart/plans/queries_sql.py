@@ -153,14 +153,16 @@ _SAME_KEY = " AND ".join(
     f"stored.{name} IS NOT DISTINCT FROM winners.{name}" for name in ("id_municipio", "ano", "serie", "rede")
 )
 
+_WINNERS = f"""
+    SELECT *, count(*) OVER (PARTITION BY id_municipio, ano, serie, rede) AS delivered_records
+    FROM (SELECT _source_file, record_no, {typed_columns("indicador_municipio")} FROM csv_records)
+    JOIN csv_verdicts ON file_name = _source_file WHERE id_municipio IS NOT NULL AND ano IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY id_municipio, ano, serie, rede ORDER BY modified_at DESC, file_name DESC, record_no DESC
+    ) = 1"""
+
 _MERGED_RESULTS = f"""
-    WITH winners AS (
-        SELECT * FROM (SELECT _source_file, record_no, {typed_columns("indicador_municipio")} FROM csv_records)
-        JOIN csv_verdicts ON file_name = _source_file WHERE id_municipio IS NOT NULL AND ano IS NOT NULL
-        QUALIFY row_number() OVER (
-            PARTITION BY id_municipio, ano, serie, rede ORDER BY modified_at DESC, file_name DESC, record_no DESC
-        ) = 1
-    )
+    WITH winners AS ({_WINNERS})
     SELECT id_municipio, ano, serie, rede, {listed(MEASURES)},
         if(EXISTS (FROM clean_indicador_municipio AS stored WHERE {_SAME_KEY}), 'updated', 'inserted') AS merge_action,
         _source_file
@@ -171,6 +173,21 @@ _MERGED_RESULTS = f"""
 
 RESULTS_UPSERT = statement(_MERGED_RESULTS)
 
+DELIVERY_CHANGES = statement(f"""
+    SELECT winners.id_municipio, winners.ano, winners.serie, winners.rede, coalesce(size, 0) AS stored_rows,
+        {mean_of("old")} AS stored_rate, delivered_records, taxa_alfabetizacao AS delivered_rate,
+        {difference("new", "old")} AS rate_change,
+        coalesce(abs(rate_change) > 5, delivered_rate IS NULL AND stored_rate IS NOT NULL) AS needs_review, _source_file
+    FROM (SELECT *, {units("taxa_alfabetizacao")} AS new_top, {UNIT} AS new_bottom FROM ({_WINNERS})) AS winners
+    LEFT JOIN (
+        SELECT id_municipio, ano, serie, rede, count(*) AS size, {fraction("taxa_alfabetizacao", "old")}
+        FROM clean_indicador_municipio GROUP BY ALL
+    ) AS stored ON {_SAME_KEY}""")
+
+GOLD_INCREMENTAL_REFRESH = statement(f"""
+    SELECT * REPLACE (refreshed IS NOT NULL AS refreshed) FROM ({scorecard(f"({_MERGED_RESULTS})")})
+    LEFT JOIN (SELECT DISTINCT id_municipio, ano, TRUE AS refreshed FROM ({_WINNERS})) USING (id_municipio, ano)""")
+
 GOLD_YEAR_BACKFILL = statement(f"""
     SELECT id_municipio, ano, taxa_alfabetizacao, diferenca_meta, classificacao FROM (
         SELECT * FROM ({scorecard("clean_indicador_municipio")}) WHERE ano <> 2024
@@ -179,9 +196,9 @@ GOLD_YEAR_BACKFILL = statement(f"""
     )""")
 
 
-def _latest(event_type: str, name: str) -> str:
+def _latest(event_type: str, name: str, events: str = "usable_events") -> str:
     return f"""(
-        SELECT id_municipio, ano, rate AS {name}, event_time AS {name}_at FROM usable_events
+        SELECT id_municipio, ano, rate AS {name}, event_time AS {name}_at FROM {events}
         WHERE event_type = '{event_type}'
         QUALIFY row_number() OVER (PARTITION BY id_municipio, ano ORDER BY event_time DESC, rate DESC) = 1
     )"""
@@ -205,7 +222,10 @@ TARGET_HISTORY = statement("""
         QUALIFY target IS DISTINCT FROM lag(target) OVER (PARTITION BY id_municipio ORDER BY event_time)
     ) WINDOW in_time AS (PARTITION BY id_municipio ORDER BY event_time)""")
 
-HYBRID_SCORECARD = statement(f"""
+
+def scorecard_with(events: str) -> str:
+    """The current scorecard, given a table of usable events."""
+    return f"""
     SELECT id_municipio, ano, rate, rate_source, {mean_of("target")} AS target,
         {difference("rate", "target")} AS diferenca_meta, {performance_class("diferenca_meta")} AS classificacao
     FROM (
@@ -216,12 +236,15 @@ HYBRID_SCORECARD = statement(f"""
         FROM (
             SELECT id_municipio, ano, {rounded_mean("taxa_alfabetizacao")} AS batch_rate
             FROM clean_indicador_municipio GROUP BY id_municipio, ano
-        ) FULL JOIN {_latest("nova_medicao_desempenho", "measured")} USING (id_municipio, ano)
-        LEFT JOIN {_latest("atualizacao_meta", "updated")} USING (id_municipio, ano)
+        ) FULL JOIN {_latest("nova_medicao_desempenho", "measured", events)} USING (id_municipio, ano)
+        LEFT JOIN {_latest("atualizacao_meta", "updated", events)} USING (id_municipio, ano)
         LEFT JOIN (
             SELECT id_municipio, ano, {fraction(OWN_TARGET, "stated")} FROM clean_meta_municipio GROUP BY ALL
         ) USING (id_municipio, ano)
-    )""")
+    )"""
+
+
+HYBRID_SCORECARD = statement(scorecard_with("usable_events"))
 
 EVENT_TABLE_COMPACTION = f"""
     SELECT ({instant("event_timestamp")})::DATE AS event_date, sum(copies)::BIGINT AS rows_before,

@@ -1,7 +1,7 @@
 """What the readers of a lake may rely on, checked on its stored Bronze, Silver and Gold tables."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from goalmart.literacy import (
     MUNICIPAL_TARGETS,
     MUNICIPAL_YEAR,
     RATE,
+    REPORT_YEAR,
     RESULT_MEASURES,
     SCORE,
     SOURCES,
@@ -36,8 +37,10 @@ log = logging.getLogger(__name__)
 
 type Check = Callable[[DataFrame], int]
 
+_REPORT = "camada string, tabela string, check_name string, violations bigint, passed boolean"
 
-def _typed(**names_by_type: Sequence[str]) -> dict[str, str]:
+
+def _typed(**names_by_type: Iterable[str]) -> dict[str, str]:
     return {name: kind for kind, names in names_by_type.items() for name in names}
 
 
@@ -45,7 +48,30 @@ _PATH = [f"meta_{year}" for year in TARGET_COLUMNS]
 
 # The columns that dashboards read from each Gold table.
 _GOLD_COLUMNS = {
-@@GOLD@@
+    catalog.MUNICIPAL_SCORECARD: _typed(
+        string=["id_municipio", "nivel_alfabetizacao", "classificacao"],
+        bigint=["ano"],
+        double=[RATE, SCORE, "taxa_meta_base", *_PATH, TURNOUT, "meta_ano_vigente", "diferenca_meta"],
+        boolean=["bateu_meta_2030"],
+    ),
+    catalog.STATE_RANKING: _typed(
+        string=["sigla_uf"],
+        bigint=["posicao_ranking", "ano_referencia"],
+        double=[RATE, SCORE, TURNOUT, "distancia_meta_2030", TARGET_COLUMNS[REPORT_YEAR]],
+        boolean=["bateu_meta_2030", f"bateu_meta_{REPORT_YEAR}"],
+    ),
+    catalog.TARGET_VS_ACTUAL: _typed(
+        string=["sigla_uf", "classificacao"],
+        bigint=["ano"],
+        double=["taxa_realizada", *_PATH, TURNOUT, "meta_ano_vigente", "diferenca_meta", "pct_atingimento_meta"],
+    ),
+    catalog.STATE_EVOLUTION: _typed(
+        string=["sigla_uf", "tendencia"], double=["variacao_absoluta", "variacao_percentual"]
+    ),
+    catalog.NATIONAL_PANEL: _typed(
+        bigint=["ano", "total_ufs"],
+        double=["taxa_media_nacional", "media_portugues_nacional", *TARGET_COLUMNS.values()],
+    ),
 }
 
 
@@ -93,7 +119,8 @@ def _checks() -> dict[Table, dict[str, Check]]:
         checks[catalog.SILVER[level.consolidated]] |= {"key": _surplus_rows(*level.key, "rede"), "years": years}
         checks[catalog.SILVER[level.results.name]]["rate"] = rate
     classes = _rows_where(~F.col("classificacao").isin(*CLASSES).eqNullSafe(True))
-    checks[catalog.MUNICIPAL_SCORECARD] |= {"key": _surplus_rows(*MUNICIPAL_YEAR), "years": years, "rate": rate, "classes": classes}
+    key = _surplus_rows(*MUNICIPAL_YEAR)
+    checks[catalog.MUNICIPAL_SCORECARD] |= {"key": key, "years": years, "rate": rate, "classes": classes}
     return checks
 
 
@@ -108,7 +135,7 @@ def _report(lake: Lake, checks: dict[Table, dict[str, Check]]) -> DataFrame:
 
     found = side_by_side(lake.spark, violations, [(table, name) for table in checks for name in checks[table]])
     lines = [(table.layer, table.name, name, count, count == 0) for (table, name), count in found.items()]
-    return small_frame(lake.spark, lines, "camada string, tabela string, check_name string, violations bigint, passed boolean")
+    return small_frame(lake.spark, lines, _REPORT)
 
 
 def layer_acceptance(lake: Lake) -> DataFrame:
@@ -130,7 +157,7 @@ def state_acceptance(lake: Lake) -> DataFrame:
 def run_acceptance(lake: Lake) -> DataFrame:
     """Run all checks and return their report, or raise `QualityGateError` naming those that fail."""
     report = layer_acceptance(lake).union(state_acceptance(lake))
-    failed = [f"{one.camada}/{one.tabela} {one.check_name} ({one.violations})" for one in report.collect() if not one.passed]
+    failed = [f"{layer}/{table} {name} ({count})" for layer, table, name, count, _ in report.collect() if count]
     if failed:
         raise QualityGateError(f"the lake fails these checks: {', '.join(failed)}")
     return report

@@ -4,7 +4,7 @@ import logging
 from collections import Counter
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalmart.catalog import BRONZE
@@ -25,6 +25,9 @@ RESULTS_HAVE_TARGETS = tuple(
     checks.Link(level.results.name, level.entity, level.targets.name, level.entity) for level in AREA_LEVELS
 )
 
+_FINDINGS = """
+    verificacao string, fonte string, coluna string, problema string, quantidade bigint, pct double, exemplos string"""
+
 
 def _table_findings(rows: DataFrame, null_limit_pct: float) -> DataFrame:
     """Repeats, sparse columns and impossible values, all from one scan of the table."""
@@ -123,8 +126,8 @@ def bronze_findings(lake: Lake, null_limit_pct: float = checks.NULL_LIMIT_PCT) -
         labels = {"verificacao": F.lit("relacionamento"), "fonte": F.lit(link.child), "quantidade": F.col("orfaos")}
         report = checks.relationship_report(lake.spark, bronze, link).withColumns(labels)
         measured.append(report.withColumn("coluna", F.when(F.col("orfaos") > 0, link.child_column)))
-    columns = "verificacao string, fonte string, coluna string, problema string, quantidade bigint, pct double, exemplos string"
-    shown, missing = small_frame(lake.spark, [], columns), small_frame(lake.spark, unmeasured, "verificacao string, fonte string, status string")
+    shown = small_frame(lake.spark, [], _FINDINGS)
+    missing = small_frame(lake.spark, unmeasured, "verificacao string, fonte string, status string")
     status = F.coalesce("status", warn_if(F.col("quantidade") > 0)).alias("status")
     return union_all([shown, missing, *measured]).select(*shown.columns, status)
 

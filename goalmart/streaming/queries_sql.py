@@ -1,11 +1,13 @@
 """DuckDB statements of the tables that the streaming jobs end with. The tests compare each query with its statement."""
 
+from goalmart.plans.queries_sql import scorecard_with
 from goalmart.sources.dataset_sql import (
     EVENT_COLUMNS,
     OWN_TARGET,
     UNIT,
     difference,
     fraction,
+    instant,
     listed,
     mean_of,
     statement,
@@ -88,3 +90,18 @@ STREAM_TARGET_ALERTS = statement(f"""
         SELECT id_municipio, ano, {fraction(OWN_TARGET, "target")} FROM clean_meta_municipio GROUP BY id_municipio, ano
     ) USING (id_municipio, ano)
     WHERE event_type = 'nova_medicao_desempenho' AND diferenca_meta < -5""")
+
+STREAM_INBOX_TO_GOLD = statement(f"""
+    WITH refined AS (
+        SELECT *, {instant("event_timestamp")} AS event_time, year(event_time) AS ano,
+            taxa_alfabetizacao_atualizada AS rate
+        FROM (
+            SELECT {EVENT_COLUMNS} FROM streaming_eventos
+            UNION
+            SELECT {EVENT_COLUMNS} FROM ({EVENTS_IN_VALID_FILES}) ANTI JOIN streaming_eventos USING (_source_file)
+        ) WHERE event_time IS NOT NULL AND id_municipio IS NOT NULL AND rate BETWEEN 0 AND 100
+    )
+    SELECT * REPLACE (coalesce(silver_events, 0) AS silver_events) FROM ({scorecard_with("refined")})
+    LEFT JOIN (
+        SELECT id_municipio, ano, count(*) AS silver_events FROM refined GROUP BY ALL
+    ) USING (id_municipio, ano)""")

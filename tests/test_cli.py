@@ -26,6 +26,7 @@ def test_every_job_runs_on_one_lake(lake, tmp_path, capsys):
     (inbox / "a.json").write_text(event_body("002", 30.0))
     (inbox / "b.json").write_text(event_body("002", 31.0, event_type=TARGET_UPDATE))
 
+    assert "revisão 1.csv" in run("review", "--inbox", deliveries, "--limit", 3)
     run("deliveries", "--inbox", deliveries)
     run("backfill", "--year", 2024)
     assert_rows(lake.read(catalog.MUNICIPAL_SCORECARD).where("ano = 2024").select(RATE), [(64.0,), (90.0,)])
@@ -37,9 +38,11 @@ def test_every_job_runs_on_one_lake(lake, tmp_path, capsys):
     register = add_parquet_file(tmp_path / "register", [("002", "BB")], "id_municipio string, sigla_uf string")
     run("follow", "--register", register, "--once")
     assert_rows(lake.read(catalog.TARGET_ALERTS).select("diferenca_meta"), [(-40.0,)])
+    run("stream", "--inbox", inbox, "--once")
+    assert_rows(lake.read(catalog.LIVE_SCORECARD).where("rate_source = 'stream'").select("diferenca_meta"), [(-1.0,)])
+    assert "2024-03-01" in run("compact")
     run("fold-events")
     assert_rows(lake.read(catalog.HYBRID_SCORECARD).where("rate_source = 'stream'").select("diferenca_meta"), [(-1.0,)])
-    assert "2024-03-01" in run("compact")
     assert "volume_baixo" in run("health", "--inbox", inbox)
 
 

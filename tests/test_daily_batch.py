@@ -21,7 +21,7 @@ from goalmart.plans.bronze import run_bronze
 from goalmart.plans.daily import run_daily, run_summary
 from goalmart.plans.gold import rebuild_year, run_gold
 from goalmart.plans.queries_sql import GOLD_ENTITY_SCORECARD
-from goalmart.quality import rules
+from goalmart.quality import acceptance, rules
 from goalmart.sources.dataset import Dataset
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.samples import bronze_frames, clean_frame, data_files, result, target, tidy_sources, write_csv_sources
@@ -101,8 +101,7 @@ def test_daily_run_accounts_for_every_row_and_can_be_repeated(lake, tmp_path):
     assert {kind for _, kind in bronze.dtypes} == {"string"}
     loads = bronze.select(*LINEAGE_COLUMNS).distinct().collect()
     assert [load[1:] for load in loads] == [("indicador_municipio.csv", "1.0.0")]
-    folders = Path(lake.path(catalog.MUNICIPAL_SCORECARD)).glob("ano=*")
-    assert {path.name for path in folders} == {"ano=2023", "ano=2024"}
+    assert {Path(folder).name for folder in lake.folders(catalog.MUNICIPAL_SCORECARD)} == {"ano=2023", "ano=2024"}
     accepted = rules.gold_acceptance({table: lake.read(table) for table in catalog.GOLD.values()})
     assert [check.check_name for check in accepted.collect() if not check.passed] == ["ranking_size"]
 
@@ -114,7 +113,7 @@ def test_daily_run_accounts_for_every_row_and_can_be_repeated(lake, tmp_path):
 def test_bad_sources_keep_their_earlier_load_and_stop_the_run(lake, tmp_path):
     run_bronze(lake, write_csv_sources(tmp_path / "good", tidy_sources()))
     folder = write_csv_sources(tmp_path / "bad", {"meta_brasil": [], "indicador_uf": [result("CC", 2024, 1)]})
-    # A made-up source with a record longer than its header, and one without any content.
+    # Made-up sources: one with a record longer than its header, and one without any content.
     Path(folder, STATE_TARGETS.csv_name).write_text("ano,sigla_uf\n2024,AA,surplus\n")
     Path(folder, MUNICIPAL_TARGETS.csv_name).touch()
     failed = [(name, None, "erro") for name in ("indicador_municipio", "meta_municipio", "meta_uf")]
@@ -127,6 +126,62 @@ def test_bad_sources_keep_their_earlier_load_and_stop_the_run(lake, tmp_path):
     assert not any(map(lake.exists, catalog.SILVER.values()))
 
 
+def test_quote_left_open_in_the_last_column_keeps_the_earlier_load(lake, tmp_path):
+    folder = write_csv_sources(tmp_path / "csv", tidy_sources())
+    run_bronze(lake, folder, [STATE_TARGETS])
+    Path(folder, STATE_TARGETS.csv_name).write_text('ano,sigla_uf\n2024,"made up\n' + "2024,AA\n" * 1000)
+    assert_rows(run_bronze(lake, folder, [STATE_TARGETS]).select("registros", "status"), [(None, "erro")])
+    assert lake.read(catalog.BRONZE["meta_uf"]).count() == 2
+
+
+def test_silver_reads_each_bronze_row_at_most_twice(spark, lake):
+    sources, rows_read = tidy_sources(), spark.sparkContext.accumulator(0)
+    sources["indicador_municipio"] += [result("001", "2024.0", 60), result(None, 2024, 1)]
+    bronze = bronze_frames(spark, sources)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    results = bronze["indicador_municipio"]
+    silver.publish_with_quarantine(lake, bronze | {"indicador_municipio": results.mapInArrow(counting, results.schema)})
+    assert 0 < rows_read.value <= 2 * len(sources["indicador_municipio"])
+    assert_rows(lake.read(catalog.QUARANTINE["indicador_municipio"]).select("reason"), [("duplicate",), ("null_key",)])
+
+
+def test_each_acceptance_check_fires_on_its_own_defect(lake, tmp_path):
+    def failing() -> set[tuple]:
+        return {line[:4] for line in acceptance.layer_acceptance(lake).collect() if not line.passed}
+
+    run_daily(lake, write_csv_sources(tmp_path / "csv", tidy_sources()), last="gold")
+    too_small = failing()
+    assert {check for _, _, check, _ in too_small} == {"volume"}
+    defects = {
+        catalog.BRONZE["meta_brasil"]: lambda rows: rows.limit(0),
+        catalog.BRONZE["meta_uf"]: lambda rows: rows.withColumn("_source_file", rows.sigla_uf),
+        catalog.SILVER["meta_uf"]: lambda rows: rows.withColumn("_source_file", rows.sigla_uf),
+        catalog.SILVER["uf_consolidado"]: lambda rows: rows.withColumn("ano", rows.ano * 0),
+        catalog.SILVER["indicador_uf"]: lambda rows: rows.drop(RATE),
+        catalog.MUNICIPAL_SCORECARD: lambda rows: rows.withColumns({RATE: -rows[RATE], "classificacao": rows[0]}),
+    }
+    for table, damage in defects.items():
+        lake.replace(table, damage(lake.read(table)))
+    stored = data_files(lake.root)
+    assert failing() - too_small == {
+        ("bronze", "meta_brasil", "volume", 1),
+        ("bronze", "meta_uf", "lineage", 2),
+        ("silver", "meta_uf", "columns", 1),
+        ("silver", "uf_consolidado", "years", 3),
+        ("silver", "uf_consolidado", "key", 1),
+        ("silver", "indicador_uf", "columns", 1),
+        ("silver", "indicador_uf", "rate", 1),
+        ("gold", "indicador_municipio", "rate", 3),
+        ("gold", "indicador_municipio", "classes", 3),
+    }
+    assert data_files(lake.root) == stored
+
+
 def test_failed_gate_leaves_earlier_silver_untouched(spark, lake):
     sources = tidy_sources()
     sources["meta_uf"].append(target("AA", 2024, 61))
@@ -161,11 +216,12 @@ def test_backfill_rebuilds_one_year_only(spark, lake):
     targets = clean_frame(spark, MUNICIPAL_TARGETS, [target("1", 2024, 25)])
     lake.replace(catalog.SILVER["meta_municipio"], targets)
     lake.replace(catalog.MUNICIPAL_SCORECARD, marts.municipal_scorecard_of(results, targets))
-    other_year = data_files(f"{lake.path(catalog.MUNICIPAL_SCORECARD)}/ano=2023")
+    other_year = min(lake.folders(catalog.MUNICIPAL_SCORECARD))
+    other_files = data_files(other_year)
 
     lake.replace(catalog.SILVER["indicador_municipio"], results.withColumn(RATE, results[RATE] + 1))
     for _ in range(2):
         rebuild_year(lake, 2024)
         stored = lake.read(catalog.MUNICIPAL_SCORECARD).select("ano", RATE, "diferenca_meta")
         assert_rows(stored, [(2023, 10.0, None), (2024, 21.0, -4.0)])
-    assert data_files(f"{lake.path(catalog.MUNICIPAL_SCORECARD)}/ano=2023") == other_year
+    assert other_year in lake.folders(catalog.MUNICIPAL_SCORECARD) and data_files(other_year) == other_files

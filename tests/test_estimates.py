@@ -117,10 +117,20 @@ def test_risk_separates_misses_from_hits(data, predicted):
     assert forecast.risk_separation(risks).first().separation == pytest.approx(separation)
 
 
-def test_without_history_the_forecast_repeats_the_last_rate(spark):
+def test_without_history_the_forecast_repeats_the_last_rate_and_says_so(spark, caplog):
     rows = [result("1", 2024, 55), result("2", 2023, 1), result("3", 2024, 101)]
     results = clean_frame(spark, MUNICIPAL_RESULTS, rows)
-    assert_rows(forecast.forecast_rates(results, _register(spark, [])).rows, [("1", 55.0, 55.0, None)])
+    repeated = forecast.forecast_rates(results, _register(spark, []))
+    assert_rows(repeated.rows, [("1", 55.0, 55.0, None)])
+    assert repeated.typical_error is None and "no model was fitted" in caplog.text
+
+
+@pytest.mark.parametrize("examples", [1, 49])
+def test_any_pair_of_years_is_enough_to_fit_a_model(spark, examples):
+    rows = [result(place, year, 20 + place + 4 * (year - 2023)) for place in range(examples) for year in (2023, 2024)]
+    fitted = forecast.forecast_rates(clean_frame(spark, MUNICIPAL_RESULTS, rows), _register(spark, []))
+    assert fitted.typical_error < 0.1
+    assert [row.predicted - row.last_rate for row in fitted.rows.collect()] == pytest.approx([4] * examples, abs=0.1)
 
 
 def test_clusters_are_settled_ordered_and_tighter_than_a_cut_by_rate(data):

@@ -14,6 +14,7 @@ from goalmart.functions.parsing import MISSING_MARKERS
 from goalmart.literacy import EVENT_RATE
 from goalmart.operators.frames import small_frame
 from goalmart.quality.profiling import with_inferred_types
+from goalmart.session import default_settings
 from goalmart.sources import csv_lines
 from goalmart.sources.csv_files import read_csv, write_csv
 from goalmart.sources.deliveries import delivered_records, judge_deliveries
@@ -147,10 +148,28 @@ def test_unknown_keys_keep_their_values(spark):
     assert extra == {"text": "x|", "number": "3", "flag": "false", "no": None}
 
 
-@pytest.fixture(params=[False, True], ids=["whole files", "split files"])
+@pytest.fixture(params=["128m", "3k"], ids=["whole files", "split files"])
 def read(request, spark):
-    """Read a source as small files are read, and as files that are too large for one task."""
-    return lambda path: read_csv(spark, str(path), always_split=request.param)
+    """Read a source whose files each fit a task, or are cut into many splits."""
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield lambda path: read_csv(spark, str(path))
+
+
+def test_random_sources_are_read_by_the_same_rules_as_deliveries(spark, tmp_path):
+    chance, wanted = random.Random(4), []
+    pieces = ["a", "b", "NA", " ", ",", '"', '"', '""', "\n", "\r\n", "\r", "\ufeff", "é", "\\"]
+    for place in range(150):
+        body = chance.choice(["a,b,a,c\n", '\ufeff"a",b,a,c\r\n', "\n\r\na,b,a,c\n"])
+        body += "".join(chance.choices(pieces, k=chance.randrange(30)))
+        status, records = _split_by_hand(body)
+        if status == "ok":
+            (tmp_path / f"{place}.csv").write_bytes(body.encode())
+            padded = ([None if field in MISSING_MARKERS else field for field in fields] + [None] * 4 for fields in records)
+            wanted += [(a, b, c) for a, b, _, c, *_ in padded][1:]
+    in_tiny_splits = {"spark.sql.files.maxPartitionBytes": "24"}
+    with session_settings(spark, in_tiny_splits), default_settings(spark, {"spark.sql.files.maxPartitionNum": "8"}):
+        assert_rows(read_csv(spark, str(tmp_path)), wanted)
+    assert_rows(read_csv(spark, str(tmp_path)), wanted)
 
 
 def test_text_survives_the_trip_through_csv(spark, tmp_path, read):
@@ -160,8 +179,8 @@ def test_text_survives_the_trip_through_csv(spark, tmp_path, read):
     assert_rows(read(tmp_path / "out.csv"), [*rows, (None, None)])
 
 
-@pytest.mark.parametrize(("ending", "always_split"), [("\r\n", True), ("\n", True), ("\n", False)])
-def test_records_of_many_lines_survive_any_split_of_their_file(spark, tmp_path, ending, always_split):
+@pytest.mark.parametrize("ending", ["\r\n", "\n"])
+def test_records_of_many_lines_survive_any_split_of_their_file(spark, tmp_path, ending):
     chance = random.Random(6)
     pieces = ["a", " ", ",", '"', "\n", "\n\n", "\r\n", "é" * 40]
     rows = [tuple("".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in "ab") for _ in range(600)]
@@ -170,9 +189,9 @@ def test_records_of_many_lines_survive_any_split_of_their_file(spark, tmp_path,
         with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
             csv.writer(file, lineterminator=ending).writerows([("a", "b"), *part])
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        lines = csv_lines.read_lines(spark, str(tmp_path))
-        assert lines.select("file", "_slice").distinct().count() > 15 and csv_lines.quotes_can_be_counted(lines)
-        assert_rows(read_csv(spark, str(tmp_path), always_split=always_split), rows)
+        assert csv_lines.read_lines(spark, str(tmp_path)).select("split").distinct().count() > 15
+        assert_rows(read_csv(spark, str(tmp_path)), rows)
+    assert_rows(read_csv(spark, str(tmp_path)), rows)
 
 
 def test_quotes_that_are_plain_text_do_not_join_records(tmp_path, read):
@@ -182,11 +201,12 @@ def test_quotes_that_are_plain_text_do_not_join_records(tmp_path, read):
 
 def test_misplaced_quotes_swallow_no_record_unseen(tmp_path, read):
     (tmp_path / "after.csv").write_text('a,b\n"1"x,2\n3,4\n"5",6\n')
-    assert_rows(read(tmp_path / "after.csv").select("b"), [("2",), ("4",), ("6",)])
+    assert_rows(read(tmp_path / "after.csv"), [("1x", "2"), ("3", "4"), ("5", "6")])
 
-    (tmp_path / "unclosed.csv").write_text('a,b,c\n1,"2\n3,4,5\n')
-    with pytest.raises(TABLE_FAILURES, match="unclosed quote"):
-        read(tmp_path / "unclosed.csv").count()
+    for record in ('"1,2,3', '1,"2', '1,2,"3'):
+        (tmp_path / "unclosed.csv").write_text(f"a,b,c\n{record}\n" + "3,4,5\n" * 1000)
+        with pytest.raises(TABLE_FAILURES, match="unclosed quote"):
+            read(tmp_path / "unclosed.csv").count()
 
 
 def test_random_text_survives_the_trip_through_csv(spark, tmp_path, read):

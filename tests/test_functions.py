@@ -40,6 +40,8 @@ def test_number_is_stricter_than_a_cast(spark):
 def test_whole_number_takes_any_spelling_without_a_fraction(spark):
     read = {"2024.0": 2024, " 02 ": 2, "2.024e3": 2024, "-3.": -3, ".0": 0, "9223372036854775807": 2**63 - 1}
     refused = ["2.5", "2024.0000000000000000001", "1e-30", "9223372036854775808", "1e19", "1e999", "Pública", "2024/2"]
+    read |= {"9007199254740993e0": 9007199254740993, "20240e-1": 2024, "0e999": 0}
+    refused += ["9.223372036854775808e18", "2.0240000000000000001e3"]
     assert_gives(spark, whole_number(F.col("x")), read | dict.fromkeys(refused))
 
 
@@ -109,9 +111,18 @@ def test_mean_of_copies_is_the_value_itself(spark):
     assert small_frame(spark, [(0.1,)] * 3, "x double").agg(exact_mean(F.col("x"))).first()[0] == 0.1
 
 
-def test_mean_of_millions_of_rows_still_lands_on_the_half(spark):
-    rows = spark.range(4_000_000, numPartitions=7).selectExpr("if(id % 2 = 0, 61.23D, 61.24D) AS x")
-    assert rows.agg(exact_mean(F.col("x"))).first()[0] == 61.235
+@pytest.mark.parametrize("partitions", [1, 7])
+@pytest.mark.parametrize("whole", [61, 750])
+def test_mean_of_forty_million_rows_still_lands_on_the_half(spark, whole, partitions):
+    rows = spark.range(40_000_000, numPartitions=partitions).selectExpr(f"if(id % 2 = 0, {whole}.23D, {whole}.24D) AS x")
+    assert rows.agg(exact_mean(F.col("x"))).first()[0] == float(f"{whole}.235")
+
+
+def test_ties_of_large_figures_round_to_even(spark):
+    starts = [base + step for base in (5 * 10**7, 7 * 10**9) for step in range(200)]
+    rows = small_frame(spark, [(cents, (cents + up) / 100) for cents in starts for up in (0, 1)], "cents long, x double")
+    found = rows.groupBy("cents").agg(F.bround(exact_mean(F.col("x")), 2))
+    assert dict(found.collect()) == {cents: (cents + cents % 2) / 100 for cents in starts}
 
 
 def test_last_digit_of_a_long_figure_decides_a_gap(spark):

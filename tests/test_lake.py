@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from goalmart.errors import TABLE_FAILURES, JobError, MissingTableError
+from goalmart.operators.folds import last_by
 from goalmart.operators.frames import small_frame
-from goalmart.scratch import scratch_path
+from goalmart.scratch import materialize, scratch_path, workspace
 from goalmart.sources.lake import Lake, Table
 from goalmart.sources.storage import Storage
 from tests.comparing import assert_rows
@@ -32,9 +33,10 @@ def test_missing_table_raises_or_is_none(lake):
 def test_table_can_be_replaced_by_rows_read_from_it(spark, tmp_path, rows):
     lake = Lake(spark, (tmp_path / "as-uri").as_uri())
     lake.replace(PLAIN, rows((1, "a")))
-    lake.replace(PLAIN, lake.read(PLAIN).selectExpr("ano + 1 AS ano", "name"))
+    opened_before = lake.read(PLAIN)
+    lake.replace(PLAIN, opened_before.selectExpr("ano + 1 AS ano", "name"))
     assert_rows(lake.read(PLAIN), [(2, "a")])
-    assert_rows(spark.read.parquet(f"{lake.root}/_replaced/{PLAIN}/*/table"), [(1, "a")])
+    assert_rows(opened_before, [(1, "a")])
 
 
 def test_failed_write_leaves_the_table_as_it_was(lake, rows):
@@ -44,36 +46,50 @@ def test_failed_write_leaves_the_table_as_it_was(lake, rows):
     assert_rows(lake.read(PLAIN), [(1, "a")])
 
 
-@pytest.mark.parametrize("whole", [True, False])
-def test_publication_cut_off_between_renames_is_undone(lake, rows, monkeypatch, whole):
-    lake.replace(BY_YEAR, rows((1, "a"), (2, "b")))
-    move = Storage.move
+@pytest.mark.parametrize("partitions", [None, [1]])
+@pytest.mark.parametrize("step", ["write_text", "move"])
+def test_readers_get_the_old_tables_of_a_group_wherever_publication_stops(lake, rows, monkeypatch, step, partitions):
+    tables = [Table("silver", name, partition_by="ano", group="pair") for name in ("left", "right")]
+    lake.publish(*(lake.stage(table, rows((1, "a"), (2, "b"))) for table in tables))
+    staged = [lake.stage(table, rows((1, "new")), partitions) for table in tables]
 
-    def move_unless_staged(storage, source, destination):
-        if "_staging" in source:
-            raise KeyboardInterrupt
-        move(storage, source, destination)
+    def stop(*_):
+        raise KeyboardInterrupt
 
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(Storage, "move", move_unless_staged)
-        lake.replace(BY_YEAR, rows((1, "new"))) if whole else lake.replace_partitions(BY_YEAR, rows((1, "new")), [1])
-    assert_rows(lake.find_for_update(BY_YEAR), [(1, "a"), (2, "b")])
+        patched.setattr(Storage, step, stop)
+        lake.publish(*staged)
+    for table in tables:
+        assert_rows(Lake(lake.spark, lake.root).read(table), [(1, "a"), (2, "b")])
+    lake.publish(*staged)
+    assert_rows(lake.read(tables[1]), [(1, "new"), (2, "b")] if partitions else [(1, "new")])
 
 
 def test_partitioned_table_keeps_types_order_and_emptiness(lake, rows):
     lake.replace(BY_YEAR, rows((2024, "b"), (2024, "a")).coalesce(1))
     assert lake.read(BY_YEAR).dtypes == [("ano", "bigint"), ("name", "string")]
-    assert [row.name for row in lake.spark.read.parquet(f"{lake.path(BY_YEAR)}/ano=2024").collect()] == ["a", "b"]
+    (folder,) = lake.folders(BY_YEAR)
+    assert folder.endswith("/ano=2024") and [row.name for row in lake.spark.read.parquet(folder).collect()] == ["a", "b"]
     lake.replace(BY_YEAR, rows())
     assert_rows(lake.read(BY_YEAR), [])
 
 
 def test_replacing_partitions_touches_no_other_file(lake, rows):
     lake.replace(BY_YEAR, rows((1, "stays"), (2, "old"), (3, "emptied")))
-    untouched = data_files(f"{lake.path(BY_YEAR)}/ano=1")
+    (first_year,) = (folder for folder in lake.folders(BY_YEAR) if folder.endswith("ano=1"))
+    untouched = data_files(first_year)
     lake.replace_partitions(BY_YEAR, rows((2, "new"), (4, "added")), [2, 3, 4])
     assert_rows(lake.read(BY_YEAR), [(1, "stays"), (2, "new"), (4, "added")])
-    assert data_files(f"{lake.path(BY_YEAR)}/ano=1") == untouched
+    assert first_year in lake.folders(BY_YEAR) and untouched and data_files(first_year) == untouched
+
+
+def test_increments_are_folded_without_changing_what_is_read(lake, rows):
+    table = Table("gold", "newest", fold=last_by("ano"))
+    for step in range(10):
+        lake.add(table, rows((step % 3, f"step {step}")), step=step)
+    reader = Lake(lake.spark, lake.root)
+    assert_rows(reader.read(table), [(0, "step 9"), (1, "step 7"), (2, "step 8")])
+    assert (len(reader.folders(table)), reader.progress(table), reader.commit_number(table)) == (3, {"step": 9}, 10)
 
 
 def test_batches_are_appended_once_and_lined_up_by_name(lake, rows):
@@ -83,6 +99,16 @@ def test_batches_are_appended_once_and_lined_up_by_name(lake, rows):
     assert_rows(lake.read(LOG).select("ano", "name", "flag"), [(1, "a", None), (None, "b", True)])
 
 
+def test_workspace_removes_its_own_tables_and_no_others(spark, rows):
+    with workspace(spark) as work:
+        step = work.store(rows((1, "a")), "step")
+        result = materialize(step, "result")
+        (folder,) = {Path(file.removeprefix("file:")).parent for file in step.inputFiles()}
+        assert folder.exists()
+    assert not folder.exists()
+    assert_rows(result, [(1, "a")])
+
+
 def _cluster_session(settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)

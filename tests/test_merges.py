@@ -1,16 +1,30 @@
 """Deliveries and events merged into stored tables: order and repetition must not matter."""
 
+import os
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
 from goalmart import catalog
 from goalmart.errors import MissingTableError
 from goalmart.literacy import MUNICIPAL_RESULTS, MUNICIPAL_TARGETS, RATE, TARGET_UPDATE
-from goalmart.plans import event_tables, revisions
+from goalmart.plans import event_tables, gold, revisions
+from goalmart.plans.daily import run_daily
+from goalmart.sources.dataset_sql import COLUMNS
+from goalmart.sources.lake import Lake
 from tests.comparing import assert_rows, rows_of
-from tests.samples import arrival, clean_frame, event, event_frame, file_frame, result, target
+from tests.samples import (
+    arrival,
+    clean_frame,
+    data_files,
+    event,
+    event_frame,
+    file_frame,
+    result,
+    target,
+    tidy_sources,
+    write_csv_sources,
+)
 
 # Made-up deliveries. The last is deliberately malformed.
 HEADER = "id_municipio,ano,serie,rede,taxa_alfabetizacao"
@@ -24,9 +38,9 @@ def test_newest_delivery_wins_in_any_order(spark, lake, instalments):
     start = [result("1", 2024, 1), result("1", 2024, 2), result("2", 2024, 3), result("2", 2024, 4)]
     lake.replace(catalog.SILVER[MUNICIPAL_RESULTS.name], clean_frame(spark, MUNICIPAL_RESULTS, start))
     for files in instalments:
-        merged = revisions.apply_deliveries(lake, file_frame(spark, files))
+        revisions.apply_deliveries(lake, file_frame(spark, files))
     assert_rows(
-        merged.select("id_municipio", RATE, "merge_action", "_source_file"),
+        revisions.results_with_origin(lake).select("id_municipio", RATE, "merge_action", "_source_file"),
         [
             ("1", None, "updated", "a.csv"),
             ("2", 3.0, "kept", None),
@@ -37,6 +51,34 @@ def test_newest_delivery_wins_in_any_order(spark, lake, instalments):
     )
 
 
+def test_instalments_touch_only_their_years_and_outlive_the_next_daily_run(spark, lake, tmp_path, monkeypatch):
+    def folders_of_2023() -> set[str]:
+        tables = (*catalog.SILVER.values(), catalog.MUNICIPAL_SCORECARD)
+        return {folder for table in tables for folder in lake.folders(table) if folder.endswith("ano=2023")}
+
+    def stop(*_, **__):
+        raise KeyboardInterrupt
+
+    run_daily(lake, write_csv_sources(tmp_path / "csv", tidy_sources()), last="gold")
+    untouched = folders_of_2023()
+    for place, sender in enumerate(("001", "003")):
+        files = [(f"{sender}.csv", arrival(place), f"{HEADER}\n{sender},2024,2,3,7{place}\n")]
+        revisions.run_deliveries(lake, file_frame(spark, [*files, (f"cut {sender}.csv", *MALFORMED[1:])]))
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(Lake, "publish", stop)
+        gold.refresh_scorecard(lake)
+    assert [gold.refresh_scorecard(lake), gold.refresh_scorecard(lake)] == [[2024], []]
+    assert len(untouched) == 3 and folders_of_2023() == untouched
+
+    refreshed = lake.read(catalog.MUNICIPAL_SCORECARD)
+    run_daily(lake, first="silver", last="gold")
+    assert rows_of(lake.read(catalog.MUNICIPAL_SCORECARD)) == rows_of(refreshed)
+    assert_rows(refreshed.where("ano = 2024").select(RATE), [(70.0,), (90.0,), (71.0,)])
+    assert lake.read(catalog.SILVER[MUNICIPAL_RESULTS.name]).columns == COLUMNS[MUNICIPAL_RESULTS.name]
+    assert_rows(lake.read(catalog.REJECTED_DELIVERIES).select("file_name"), [("cut 001.csv",), ("cut 003.csv",)])
+    assert_rows(lake.read(catalog.DELIVERED_RESULTS).select("_source_file"), [("001.csv",), ("003.csv",)])
+
+
 def test_deliveries_need_a_table_to_go_into(spark, lake):
     with pytest.raises(MissingTableError):
         revisions.apply_deliveries(lake, file_frame(spark, [NEWER]))
@@ -87,4 +129,19 @@ def test_compaction_keeps_first_copies_and_can_be_repeated_on_its_result(spark,
         event_tables.compact_events(lake, events)
         events = lake.read(catalog.COMPACTED_EVENTS)
         assert rows_of(events.drop("event_date")) == rows_of(event_frame(spark, first))
-    assert Path(lake.path(catalog.COMPACTED_EVENTS), "event_date=2025-06-02").is_dir()
+    assert any(folder.endswith("/event_date=2025-06-02") for folder in lake.folders(catalog.COMPACTED_EVENTS))
+
+
+def test_batch_jobs_open_no_event_file_that_was_compacted_long_ago(spark, lake):
+    def store(sender: str) -> None:
+        lake.append_once(catalog.EVENTS, event_frame(spark, [event(sender, "2025-06-01T00:00:00Z", 1.0)]), sender)
+
+    store("old")
+    old_files = data_files(lake.path(catalog.EVENTS))
+    store("recent")
+    event_tables.run_compaction(lake)
+    store("later")
+    for path in old_files:
+        path.write_text("made-up bytes that would fail any reader")
+        os.utime(path, (1, 1))
+    assert {row.id_municipio for row in event_tables.all_events(lake).collect()} == {"old", "recent", "later"}

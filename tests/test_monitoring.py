@@ -8,7 +8,7 @@ from goalmart.monitoring import alerts
 from goalmart.monitoring.footprint import audit_storage
 from goalmart.monitoring.health import backlog, inspect_lake
 from goalmart.plans.bronze import run_bronze
-from goalmart.sources.inbox import FolderInbox
+from goalmart.sources.inbox import PROCESSED, FolderInbox
 from goalmart.sources.lake import Table
 from tests.comparing import assert_rows
 from tests.samples import data_files, event, event_frame, result, write_csv_sources
@@ -27,7 +27,7 @@ def test_each_kind_of_trouble_raises_its_alert(spark, lake, tmp_path):
     absent, broken = Table("gold", "absent"), Table("gold", "broken")
     for table, rows in {sound: 1000, short: 1000, tiny: 1, broken: 1000}.items():
         lake.replace(table, spark.range(rows, numPartitions=1))
-    Path(lake.path(broken), "part-z.parquet").write_text("made-up bytes that are not a Parquet file")
+    Path(lake.folders(broken)[0], "part-z.parquet").write_text("made-up bytes that are not a Parquet file")
 
     inbox = _inbox(spark, tmp_path / "in", 3)
     found = inspect_lake(lake, inbox, tables=[sound, short, tiny, absent, broken], max_pending=2)
@@ -53,6 +53,24 @@ def test_each_kind_of_trouble_raises_its_alert(spark, lake, tmp_path):
     )
 
 
+def test_damaged_pages_behind_a_sound_footer_make_a_table_unreadable(spark, lake, tmp_path):
+    table = Table("bronze", "rotten")
+    lake.replace(table, spark.range(5000, numPartitions=1))
+    (path,) = data_files(lake.path(table))
+    # Made-up damage, in a copy that has no checksum file to give it away.
+    content = path.read_bytes()
+    path.with_name("part-z.parquet").write_bytes(content[:4] + b"\xff" * 2000 + content[2004:])
+    assert lake.read(table).count() == 10_000
+
+    (tmp_path / "streaming_processed").mkdir()
+    (tmp_path / "streaming_processed" / "done.json").touch()
+    details = inspect_lake(lake, _inbox(spark, tmp_path / "in", 3), tables=[table]).details()
+    assert_rows(
+        details.select("tabela", "registros", "alertas", "status"),
+        [("rotten", None, alerts.UNREADABLE, "erro"), ("streaming_raw", 3, None, "ok"), (PROCESSED, 1, None, "ok")],
+    )
+
+
 def test_table_goes_stale_just_after_the_limit(spark, lake, tmp_path):
     table = Table("bronze", "sound")
     lake.replace(table, spark.range(1000, numPartitions=1))
@@ -60,7 +78,7 @@ def test_table_goes_stale_just_after_the_limit(spark, lake, tmp_path):
     limit = datetime.fromtimestamp(0, UTC) + timedelta(hours=24, milliseconds=written_ns // 10**6)
     inbox = FolderInbox(spark, tmp_path / "never-made")
 
-    healthy = inspect_lake(lake, inbox, limit, tables=[table], decode=True).summary().where("camada = 'geral'").first()
+    healthy = inspect_lake(lake, inbox, limit, tables=[table]).summary().where("camada = 'geral'").first()
     assert (healthy.status, healthy.tamanho_kb) == ("ok", round(path.stat().st_size / 1024, 1))
     assert healthy.latencia_leitura_ms > 0
     late = inspect_lake(lake, inbox, limit + timedelta(milliseconds=1), tables=[table])

@@ -51,6 +51,13 @@ def test_relationship_counts_orphans_once_and_skips_absent_sides(spark):
     assert_rows(report("child", "ref", "gone", "code"), [(None, None, None, "ignorado")])
 
 
+def test_lineage_needs_the_right_file_and_a_version(spark):
+    lineage = [("a.csv", "1.0.0"), ("a.csv", "0.9"), ("b.csv", "1.0.0"), (None, None)]
+    rows = small_frame(spark, lineage, "_source_file string, _job_version string")
+    assert_rows(checks.lineage_report(rows, rows["_source_file"] == "a.csv"), [(4, 2, 2, 1, 1, False)])
+    assert checks.lineage_report(rows.limit(2), rows["_source_file"] == "a.csv").first().passed
+
+
 def test_absent_key_column_fails_the_check(spark):
     with pytest.raises(QualityGateError, match="rede"):
         checks.key_counts(spark.range(1), ["id", "rede"])
@@ -91,6 +98,27 @@ def test_warnings_pass_the_run_and_a_missing_table_fails_it(spark, lake):
         suite.run_quality(lake, fail_on=["erro", "alerta"])
 
 
+def test_findings_of_a_lake_name_their_columns_values_and_orphans(spark, lake):
+    tables = {
+        "indicador_uf": small_frame(spark, [("AA", "101"), ("BB", None), ("BB", None)], "sigla_uf string, taxa string"),
+        "meta_uf": small_frame(spark, [("CC",)], "sigla_uf string"),
+    }
+    for name, rows in tables.items():
+        lake.replace(BRONZE[name], rows)
+    findings = suite.bronze_findings(lake).where("fonte LIKE 'indicador%'").drop("fonte")
+    assert_rows(
+        findings,
+        [
+            ("duplicatas", None, None, 1, None, None, "alerta"),
+            ("nulos", "taxa", None, 2, 66.7, None, "alerta"),
+            ("consistencia", "taxa", checks.ABOVE_100, 1, None, None, "alerta"),
+            ("relacionamento", "sigla_uf", None, 2, None, "AA|BB", "alerta"),
+            ("existencia", None, None, None, None, None, "erro"),
+            ("relacionamento", None, None, None, None, None, "ignorado"),
+        ],
+    )
+
+
 def test_schema_rules_on_the_stored_tables(spark, small_tables):
     report = queries.check_schema(spark, small_tables).collect()
     assert len(report) == 65

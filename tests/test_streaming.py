@@ -1,5 +1,6 @@
 """Streams across stops, crashes, replays and late events. The corrupt files are made up for the tests."""
 
+import os
 import random
 import time
 from datetime import date, datetime
@@ -10,31 +11,44 @@ from pyspark.errors import StreamingQueryException
 
 from goalmart import catalog
 from goalmart.errors import JobError
-from goalmart.literacy import EVENT_RATE, EVENT_SCHEMA, MEASUREMENT, MUNICIPAL_TARGETS
+from goalmart.literacy import EVENT_RATE, EVENT_SCHEMA, MEASUREMENT, MUNICIPAL_RESULTS, MUNICIPAL_TARGETS
 from goalmart.operators.frames import small_frame
+from goalmart.plans import event_tables
 from goalmart.sources.dataset import EVENT_TABLE, Dataset
 from goalmart.sources.inbox import FILE_SCHEMA, FolderInbox, PackedInbox
-from goalmart.sources.lake import BUCKET, Lake
+from goalmart.sources.lake import Lake
 from goalmart.sources.parquet_stream import stream_parquet
-from goalmart.streaming import consumer, file_metrics, followers, queries_sql
+from goalmart.streaming import consumer, file_metrics, followers, queries_sql, scorecard
 from goalmart.streaming.runner import finish
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.samples import add_parquet_file, arrival, clean_frame, event, event_body, event_frame, target
+from tests.samples import add_parquet_file, arrival, clean_frame, event, event_body, event_frame, result, target
+
+MONTH_SECONDS = 30 * 24 * 3600
 
 
 def _crash_after(patched: pytest.MonkeyPatch, owner: type, method: str) -> None:
     """Let the method do its work and then fail, as if the process died before the batch was committed."""
     original = getattr(owner, method)
 
-    def crashing(*args):
-        original(*args)
+    def crashing(*args, **options):
+        original(*args, **options)
         raise OSError("made-up crash")
 
     patched.setattr(owner, method, crashing)
 
 
 def _names(folder) -> set[str]:
-    return {path.name for path in folder.iterdir()}
+    """The files in the folder and in its subfolders."""
+    return {path.name for path in folder.rglob("*") if path.is_file()}
+
+
+def _age(*paths) -> None:
+    for path in paths:
+        os.utime(path, (time.time() - MONTH_SECONDS,) * 2)
+
+
+def _publish_targets(lake, *targets) -> None:
+    lake.replace(catalog.SILVER[MUNICIPAL_TARGETS.name], clean_frame(lake.spark, MUNICIPAL_TARGETS, list(targets)))
 
 
 @pytest.fixture
@@ -60,7 +74,31 @@ def test_folder_is_drained_into_events_and_archive(lake, folders):
     assert consumer.account_for_files(lake, inbox).count() == len(bodies)
 
 
-@pytest.mark.parametrize(("owner", "method"), [(Lake, "append_once"), (FolderInbox, "acknowledge")])
+def test_neither_age_nor_size_nor_name_keeps_a_file_in_the_inbox(lake, folders):
+    inbox, raw, processed, _ = folders
+    finish(consumer.start_consumer(lake, inbox, every=None))
+    valid = ["restored.json", "_u.json", ".dot.json", "2026-03-01T10:00:00_evt.json", "[a]{b}*.json"]
+    empty = [f"z{place}.json" for place in range(4)]
+    for name in valid + empty:
+        (raw / name).write_text(event_body(name) * (name in valid))
+    (raw / "deep.json").write_text('{"a":' * 1100 + "1" + "}" * 1100)
+    _age(raw / "restored.json", *(raw / name for name in empty))
+    inbox.files_per_batch = 3
+    assert inbox.counts(consumer.read_archive(lake), ".json") == (10, 4)
+
+    finish(consumer.start_consumer(lake, inbox, every=None))
+    stored = consumer.read_events(lake).where("id_municipio = _source_file").select("_source_file")
+    assert_rows(stored, [(name,) for name in valid])
+    outcomes = dict(consumer.read_archive(lake).select("file_name", "outcome").collect())
+    assert [outcomes[name] for name in (*empty, "deep.json")] == [consumer.REJECTED] * 4 + [consumer.OVER_LIMIT]
+    assert (_names(raw), _names(processed)) == ({"c.tmp"}, outcomes.keys())
+    assert inbox.counts(consumer.read_archive(lake), ".json") == (0, 14)
+
+
+@pytest.mark.parametrize(
+    ("owner", "method"),
+    [(FolderInbox, "_claim"), (Lake, "append_once"), (Lake, "add"), (FolderInbox, "_move_to_processed")],
+)
 def test_crash_within_a_batch_loses_and_repeats_nothing(lake, folders, monkeypatch, owner, method):
     inbox, raw, _, _ = folders
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
@@ -70,36 +108,29 @@ def test_crash_within_a_batch_loses_and_repeats_nothing(lake, folders, monkeypat
     assert (consumer.read_events(lake).count(), consumer.read_archive(lake).count(), _names(raw)) == (2, 4, {"c.tmp"})
 
 
-def test_running_consumer_picks_up_a_new_file(spark, lake, tmp_path):
+def test_running_consumer_picks_up_new_files_but_stores_no_name_twice(spark, lake, tmp_path):
+    consumer.import_events(lake, small_frame(spark, [("imported.json",)], "_source_file string"))
     query = consumer.start_consumer(lake, FolderInbox(spark, tmp_path / "raw", tmp_path / "done"), "100 milliseconds")
     try:
-        (tmp_path / "raw" / "new.tmp").write_text(event_body())
-        (tmp_path / "raw" / "new.tmp").rename(tmp_path / "raw" / "new.json")
-        deadline = time.monotonic() + 120
-        while not (tmp_path / "done" / "new.json").exists() and query.isActive and time.monotonic() < deadline:
-            time.sleep(0.1)
+        for name in ("new.json", "imported.json", "new.json"):
+            (tmp_path / "raw" / "draft.tmp").write_text(event_body())
+            (tmp_path / "raw" / "draft.tmp").rename(tmp_path / "raw" / name)
+            deadline, archived = time.monotonic() + 120, len(list(tmp_path.glob("done/**/*.json")))
+            while len(list(tmp_path.glob("done/**/*.json"))) == archived and query.isActive:
+                assert time.monotonic() < deadline
+                time.sleep(0.1)
     finally:
         query.stop()
-    assert consumer.read_events(lake).count() == 1
-
-
-def test_consumer_reads_the_history_only_for_its_backlog(lake, folders, monkeypatch):
-    inbox, raw, _, _ = folders
-    consumer.import_events(lake, small_frame(lake.spark, [("b.json",)], "_source_file string"))
-    phases = []
+    assert_rows(consumer.read_events(lake).select("_source_file"), [("imported.json",), ("new.json",)])
+    assert consumer.read_archive(lake).count() == 3
 
-    def finish_phase(query):
-        if phases:
-            monkeypatch.delattr(consumer, "read_events")
-            (raw / "c.tmp").rename(raw / "c.json")
-            query.processAllAvailable()
-            query.stop()
-        finish(query)
-        phases.append(lake.read(catalog.EVENTS).count())
 
-    monkeypatch.setattr(consumer, "finish", finish_phase)
-    consumer.run_consumer(lake, inbox, "100 milliseconds")
-    assert phases == [2, 3]
+def test_unknown_columns_of_the_history_survive_reading_and_compaction(spark, lake):
+    consumer.import_events(lake, event_frame(spark, [event("1", "old", 1.0)]).selectExpr("*", "'0.9' AS _loader"))
+    lake.append_once(catalog.EVENTS, event_frame(spark, [event("2", "new", 2.0)]), "later")
+    event_tables.run_compaction(lake)
+    for events in (consumer.read_events(lake), lake.read(catalog.COMPACTED_EVENTS)):
+        assert_rows(events.select("id_municipio", "_loader"), [("1", "0.9"), ("2", None)])
 
 
 def test_new_events_join_an_older_table_without_repeating_its_files(spark, lake, tmp_path):
@@ -117,11 +148,12 @@ def test_new_events_join_an_older_table_without_repeating_its_files(spark, lake,
 FIRST = event("1", "2025-06-02T10:30:00Z", 40.0)
 LATE = event("1", "2025-06-02T10:00:00Z", 20.0)
 UNUSABLE = event("1", "no time", 1.0)
+EARLIER = {"timestamp": "2024-01-01T00:00:00Z"}
 
 
 @pytest.fixture
 def feed(spark, tmp_path, monkeypatch):
-    """Run a job on one event, then on a replay and a late event, crashing once before that batch commits."""
+    """Run a job on one event, then on a month-old file with a replay and a late event, crashing once in that batch."""
 
     def run(start, crash_in=None):
         def once():
@@ -130,7 +162,9 @@ def feed(spark, tmp_path, monkeypatch):
 
         add_parquet_file(tmp_path / "events", [FIRST], EVENT_SCHEMA)
         once()
+        known = set((tmp_path / "events").iterdir())
         add_parquet_file(tmp_path / "events", [FIRST, LATE, UNUSABLE], EVENT_SCHEMA)
+        _age(*set((tmp_path / "events").iterdir()) - known)
         if crash_in:
             with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
                 _crash_after(patched, Lake, crash_in)
@@ -154,29 +188,69 @@ def test_follower_without_its_checkpoint_refuses_to_add_everything_again(spark,
 
 
 def test_late_event_does_not_replace_the_latest_rate(lake, feed):
-    feed(lambda events: followers.start_latest_rates(lake, events), "replace_partitions")
-    assert_rows(lake.read(catalog.LATEST_RATES).drop(BUCKET), [("1", MEASUREMENT, datetime(2025, 6, 2, 10, 30), 40.0)])
+    feed(lambda events: followers.start_latest_rates(lake, events), "add")
+    assert_rows(lake.read(catalog.LATEST_RATES), [("1", MEASUREMENT, datetime(2025, 6, 2, 10, 30), 40.0)])
 
 
 def test_late_event_corrects_its_hour(lake, feed):
-    feed(lambda events: followers.start_hourly_activity(lake, events), "replace_partitions")
+    feed(lambda events: followers.start_hourly_activity(lake, events), "add")
     hour = (datetime(2025, 6, 2, 10), MEASUREMENT, 3, 3, 100 / 3, 20.0, 40.0)
-    assert_rows(lake.read(catalog.HOURLY_ACTIVITY).drop(BUCKET), [hour])
+    assert_rows(lake.read(catalog.HOURLY_ACTIVITY), [hour])
 
 
 def test_late_event_corrects_its_seven_periods_once(spark, lake, feed):
     register = small_frame(spark, [("2", "AA")], "id_municipio string, sigla_uf string")
-    feed(lambda events: followers.start_moving_means(lake, events, register), "replace_partitions")
+    feed(lambda events: followers.start_moving_means(lake, followers.new_events(events), register), "add")
     periods = lake.read(catalog.MOVING_MEANS).select("sigla_uf", "last_day", "measurements", "mean_rate")
     assert_rows(periods, [(None, date(2025, 6, day), 2, 30.0) for day in range(2, 9)])
 
 
 def test_each_low_measurement_alerts_once(spark, lake, feed):
-    targets = clean_frame(spark, MUNICIPAL_TARGETS, [target("1", 2025, 45.01)])
-    feed(lambda events: followers.start_target_alerts(lake, events, targets), "append_once")
+    _publish_targets(lake, target("1", 2025, 45.01))
+    feed(lambda events: followers.start_target_alerts(lake, followers.new_events(events)), "append_once")
     assert_rows(lake.read(catalog.TARGET_ALERTS).select("diferenca_meta"), [(-5.01,), (-25.01,)])
 
 
+def test_running_alerts_keep_no_state_and_see_republished_targets(spark, lake):
+    query = followers.start_target_alerts(lake, followers.refined_events(lake), "100 milliseconds")
+    try:
+        for goal, measurement in ((50, FIRST), (90, LATE)):
+            _publish_targets(lake, target("1", 2025, goal))
+            refined = event_frame(spark, [measurement]).selectExpr("*", "timestamp(event_timestamp) AS event_time")
+            lake.append_once(catalog.REFINED_EVENTS, refined, str(goal))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert not query.lastProgress.stateOperators
+    assert_rows(lake.read(catalog.TARGET_ALERTS).select("diferenca_meta"), [(-10.0,), (-70.0,)])
+
+
+def test_a_small_batch_writes_only_its_own_keys(spark, lake, tmp_path):
+    for senders, rate in ((2000, 1.0), (20, 2.0)):
+        events = [event(str(sender), "2025-06-02T10:30:00Z", rate) for sender in range(senders)]
+        folder = add_parquet_file(tmp_path / "events", events, EVENT_SCHEMA)
+        finish(followers.start_latest_rates(lake, stream_parquet(spark, folder, EVENT_SCHEMA)))
+    assert spark.read.parquet(lake.path(catalog.LATEST_RATES)).count() == 2020
+    assert_rows(lake.read(catalog.LATEST_RATES).groupBy("rate").count(), [(1.0, 1980), (2.0, 20)])
+
+
+def test_live_scorecard_follows_events_and_republished_results_across_restarts(spark, lake, tmp_path):
+    inbox = PackedInbox(spark, tmp_path / "packs")
+    _publish_targets(lake, target("1", 2024, 60))
+    instalments = [
+        ([result("1", 2024, 10), result("gone", 2024, 1)], {"a.json": event_body("1", 70.0), "cut.json": "{"}),
+        ([result("2", 2024, 20)], {"again.json": event_body("1", 70.0), "late.json": event_body("1", 5.0, **EARLIER)}),
+    ]
+    for results, bodies in instalments:
+        lake.replace(catalog.SILVER[MUNICIPAL_RESULTS.name], clean_frame(spark, MUNICIPAL_RESULTS, results))
+        add_parquet_file(tmp_path / "packs", [(name, arrival(), body) for name, body in bodies.items()], FILE_SCHEMA)
+        scorecard.run_inbox_to_scorecard(lake, inbox)
+    assert_rows(
+        scorecard.read_scorecard(lake).drop("ano", "classificacao"),
+        [("1", 70.0, "stream", 60.0, 10.0, 2), ("2", 20.0, "batch", None, None, 0)],
+    )
+
+
 def test_followers_end_with_the_same_tables_in_any_order_and_batching(spark, lake, awkward_tables, tmp_path):
     data = Dataset(spark, awkward_tables)
     rows = [tuple(row.values()) for row in pq.read_table(data.path(EVENT_TABLE)).to_pylist()]
@@ -184,12 +258,14 @@ def test_followers_end_with_the_same_tables_in_any_order_and_batching(spark, lak
     for part in range(3):
         add_parquet_file(tmp_path / "events", rows[part::3], EVENT_SCHEMA)
     events = stream_parquet(spark, tmp_path / "events", EVENT_SCHEMA, files_per_batch=1)
+    finish(*followers.start_refining(lake, events))
+    refined = stream_parquet(spark, lake.path(catalog.REFINED_EVENTS), catalog.REFINED_EVENTS.schema, files_per_batch=9)
+    lake.replace(catalog.SILVER[MUNICIPAL_TARGETS.name], data.clean(MUNICIPAL_TARGETS))
     finish(
-        *followers.start_refining(lake, events),
         followers.start_latest_rates(lake, events),
         followers.start_hourly_activity(lake, events),
-        followers.start_moving_means(lake, events, data.register()),
-        followers.start_target_alerts(lake, events, data.clean(MUNICIPAL_TARGETS)),
+        followers.start_moving_means(lake, refined, data.register()),
+        followers.start_target_alerts(lake, refined),
     )
     statements = {
         catalog.REFINED_EVENTS: queries_sql.STREAM_DEDUP_REPLAYS,
@@ -199,7 +275,7 @@ def test_followers_end_with_the_same_tables_in_any_order_and_batching(spark, lak
         catalog.TARGET_ALERTS: queries_sql.STREAM_TARGET_ALERTS,
     }
     for table, statement in statements.items():
-        assert_matches_sql(lake.read(table).drop(BUCKET, "rate_sum", "_last_batch"), statement, awkward_tables)
+        assert_matches_sql(lake.read(table).drop("rate_sum"), statement, awkward_tables)
 
 
 def test_file_metrics_do_not_depend_on_batching(spark, lake, tmp_path):
@@ -211,5 +287,5 @@ def test_file_metrics_do_not_depend_on_batching(spark, lake, tmp_path):
     def at(second: int) -> datetime:
         return arrival(second).replace(tzinfo=None)
 
-    assert_rows(lake.read(catalog.EVENT_KEYS).drop(BUCKET), [("k", "number", 2, at(2), at(7), False)])
+    assert_rows(lake.read(catalog.EVENT_KEYS), [("k", "number", 2, at(2), at(7), False)])
     assert_rows(file_metrics.read_poll_metrics(lake), [(at(0), 1, 1, 0, False, 1), (at(6), 2, 1, 1, False, 2)])
