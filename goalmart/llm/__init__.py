@@ -2,10 +2,3 @@
 
 Nothing else in the library depends on this package.
 """
-
-from pyspark import cloudpickle
-
-import goalmart
-
-# The numpy code that runs inside tasks travels with them, so executors need no copy of the library.
-cloudpickle.register_pickle_by_value(goalmart)

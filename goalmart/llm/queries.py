@@ -29,13 +29,14 @@ def _in_fold(folds: int, fold: int) -> Column:
 
 
 def _verdicts(scored: DataFrame, score: str, threshold: float, held_out: Column) -> DataFrame:
-    predicted = (F.col(score) >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted.alias("predicted"))
+    predicted = (F.col(score) >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted)
 
 
 def quality_model(data: Dataset) -> QualityModel:
     """The quality classifier, learned from the labels outside its held-out fold."""
-    return train_quality(labelled_texts(data.table("documents"), data.table("labels").where(~_in_fold(4, 2)), "quality"))
+    labels = data.table("labels").where(~_in_fold(4, 2))
+    return train_quality(labelled_texts(data.table("documents"), labels, "quality"))
 
 
 def mix_plan(sizes: DataFrame) -> Lookup:
@@ -112,7 +113,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(findings: Column) -> Column:
         return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
 
-    return sanitise(spread(Dataset(spark, data_dir).table("documents"))).select(
+    return sanitise(Dataset(spark, data_dir).table("documents")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),

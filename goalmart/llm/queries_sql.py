@@ -37,3 +37,21 @@ SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) A
     count(word) > 0 AS contaminated
 FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id)
 GROUP BY doc_id, n_words"""
+
+# Right only for pages that have one `article` element, with no furniture in it and only the commonest references.
+MARKED_ARTICLES = r"""
+WITH blocks AS (
+    SELECT page_id, url,
+        regexp_split_to_array(regexp_extract(html, '(?s)<article>(.*)</article>', 1), '</?(h1|p|br)>') AS blocks
+    FROM pages
+), articles AS (
+    SELECT page_id, url, array_to_string(list_filter(
+        [trim(regexp_replace(regexp_replace(block, '<[^>]*>', '', 'g'), '\s+', ' ', 'g')) FOR block IN blocks],
+        lambda line: line != ''), chr(10)) AS encoded
+    FROM blocks
+)
+SELECT page_id, url, text, length(text) AS n_chars FROM (
+    SELECT *, coalesce(encoded, '').replace('&lt;', '<').replace('&gt;', '>').replace('&quot;', '"')
+        .replace('&#x27;', chr(39)).replace('&amp;', '&') AS text
+    FROM articles
+)"""

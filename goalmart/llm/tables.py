@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from goalmart.functions.columns import total
@@ -48,10 +48,13 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], purpose: str, work: Workspace | None = None):
+        written, size = Observation(), total(F.octet_length(F.to_json(F.struct(*rows.columns))))
+        measured = rows.observe(written, F.count("*").alias("count"), size.alias("size"))
+        most_bytes = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
         self.keys = list(keys)
-        self.rows = work.store(rows, purpose) if work else materialize(rows, purpose)
-        self.count, size = self.rows.agg(F.count("*"), total(F.octet_length(F.to_json(F.struct("*"))))).first()
-        self.is_small = size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+        self.rows = work.store(measured, purpose) if work else materialize(measured, purpose)
+        self.count: int = written.get["count"]
+        self.is_small: bool = written.get["size"] <= most_bytes
 
     def join(self, rows: DataFrame, how: str = "inner", may_be_skewed: bool = True) -> DataFrame:
         """An `inner` or `left` join from rows that have the key columns."""
@@ -69,5 +72,6 @@ class Lookup:
         stand_ins = stand_in_names(docs)
         keyed = docs.select("*", *keys).toDF(*stand_ins, *self.keys)
         joined = self.join(keyed, "left", may_be_skewed)
-        kept = {stand_in: name for stand_in, name in zip(stand_ins, docs.columns, strict=True) if name.lower() not in added}
+        names = zip(stand_ins, docs.columns, strict=True)
+        kept = {stand_in: name for stand_in, name in names if name.lower() not in added}
         return joined.select(*kept, *added.values()).toDF(*kept.values(), *added)

@@ -1,6 +1,7 @@
 """Small corpora that tests build. All texts, addresses and numbers in these tests are made up."""
 
 import random
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -26,6 +27,13 @@ def prose(words: int, seed: int, syllables: Sequence[str] = _SYLLABLES) -> str:
     return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
 
 
+def junk(words: int, seed: int) -> str:
+    """Shouting, symbols or one word over and over."""
+    plain = prose(words, seed).split()
+    kinds = ([word.upper() + "!!" for word in plain], [word + "$$$" for word in plain], plain[:1] * words)
+    return " ".join(kinds[seed % len(kinds)])
+
+
 def edited(text: str, places: Iterable[int], mark: object = "") -> str:
     """The text with new words at some places."""
     words = text.split()
@@ -76,6 +84,11 @@ def by_id(result: DataFrame, *columns: str) -> list:
     return [row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows]
 
 
+def held_out_outcomes(report: DataFrame, truth: DataFrame, guess: str, label: str) -> Counter:
+    """How often each pair of label and guess occurs among the labelled documents that the model was not shown."""
+    return Counter(map(tuple, report.where("held_out").join(truth, "doc_id").select(label, guess).dropna().collect()))
+
+
 @contextmanager
 def nothing_broadcast(spark: SparkSession) -> Iterator[None]:
     """Run as on a corpus so large that no lookup table may be broadcast."""
