@@ -27,36 +27,43 @@ def _eights(data: np.ndarray, beyond: int = 0) -> np.ndarray:
     return np.ndarray(len(data) + beyond, "<u8", padded, strides=(1,))
 
 
-def choose_anchors(texts: pa.Array, length: int, reach: int) -> Anchors:
-    """Let every window of `length` bytes choose, of its first `reach` positions, the one whose 8 bytes hash lowest.
+def reach_of(length: int) -> int:
+    """Among how many of its first positions a window of `length` bytes has its anchor."""
+    return (length - KEY_BYTES + 1) // 2
 
-    These are the minimizers of Roberts et al., 2004. Neighbouring windows mostly agree, so in ordinary text
-    about 2 positions in `reach` are chosen.
+
+def choose_anchors(texts: pa.Array, length: int) -> Anchors:
+    """Let every window of `length` bytes choose a position in its first half.
+
+    That is where the window's 8 bytes of lowest hash begin, or half a window earlier if they lie in the second half
+    (Groot Koerkamp and Pibiri, "The mod-minimizer", 2024). Neighbouring windows mostly agree, so ordinary text has
+    about three anchors in `length` bytes.
     """
-    data, offsets = raw_bytes(texts)
-    eights = _eights(data, reach)
+    (data, offsets), reach = raw_bytes(texts), reach_of(length)
+    eights = _eights(data, 2 * reach)
     least = eights * GOLDEN_STEP & ~_POSITION | np.arange(len(eights), dtype=np.uint64)
     spanned = 1
-    while spanned < reach:
-        step = min(spanned, reach - spanned)
+    while spanned < 2 * reach:
+        step = min(spanned, 2 * reach - spanned)
         least, spanned = np.minimum(least[:-step], least[step:]), spanned + step
+    lowest = (least & _POSITION).view(np.int64)
+    chosen = np.where(lowest < np.arange(reach, reach + len(lowest)), lowest, lowest - reach)
 
-    is_first = run_starts(least)
+    is_first = run_starts(chosen)
     is_first[offsets] = True
     bounds = np.flatnonzero(is_first)
     firsts = bounds[:-1]
     text = np.searchsorted(offsets, firsts, "right") - 1
     lasts = np.minimum(bounds[1:] - 1, offsets[text + 1] - length)
     fits = firsts <= lasts
-    places = ((least[firsts] & _POSITION).astype(np.int64), firsts, lasts)
-    return Anchors(text[fits], *((place - offsets[text])[fits] for place in places))
+    return Anchors(text[fits], *((place - offsets[text])[fits] for place in (chosen[firsts], firsts, lasts)))
 
 
 def checksums(texts: pa.Array, anchors: Anchors, size: int) -> np.ndarray:
-    """A signed 64-bit hash of the `size` bytes at each anchor, where `size` is a multiple of eight."""
+    """A signed 64-bit hash of the bytes at each anchor: as many eights as fit into `size`, and at least one."""
     data, offsets = raw_bytes(texts)
     eights, starts = _eights(data), offsets[anchors.texts] + anchors.positions
     sums = np.zeros(len(starts), np.uint64)
-    for skipped in range(0, size, KEY_BYTES):
-        sums = scramble(sums ^ eights[starts + skipped])
+    for eight in range(max(size // KEY_BYTES, 1)):
+        sums = scramble(sums ^ eights[starts + eight * KEY_BYTES])
     return sums.view(np.int64)

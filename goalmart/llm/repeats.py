@@ -4,9 +4,9 @@ A *window* is a string of `length` bytes within one text; a byte goes if a windo
 (Lee et al., "Deduplicating Training Data Makes Language Models Better", 2021). Ranking every suffix would shuffle
 about a hundred times the corpus. The same bytes are found from a few percent of them:
 
-1. Each window chooses an *anchor* near its start by content alone, so equal windows choose alike. The 128 bytes
+1. Each window chooses an *anchor* in its first half by content alone, so equal windows choose alike. The 104 bytes
    from the anchor on, its *core*, lie inside the window. (The figures here are for windows of 200 bytes.)
-2. The anchors' suffixes are ranked by 32 bytes, and then by pairs of ranks at offsets 32 and 64. After each sort,
+2. The anchors' suffixes are ranked by 26 bytes, and then by pairs of ranks at offsets 26 and 52. After each sort,
    suffixes that have become unique drop out, and with them all windows that chose them.
 3. Suffixes that are still tied have equal cores. Their ranks are refined by the *rim*, the bytes on both sides of
    the core, until each rank stands for one whole window. The windows that are still tied are the repeated ones.
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goalmart.functions.columns import record
-from goalmart.llm.anchors import KEY_BYTES, checksums, choose_anchors
+from goalmart.llm.anchors import KEY_BYTES, checksums, choose_anchors, reach_of
 from goalmart.llm.arrays import lists_by_row
 from goalmart.llm.spans import let, merged, no_spans, without_bytes
 from goalmart.llm.tables import Lookup
@@ -35,7 +35,8 @@ from goalmart.scratch import Workspace, materialize, workspace
 
 WINDOW_BYTES = 200
 
-_BLOCK_BYTES = 256 << 10
+_PIECES = 4
+_BLOCK_BYTES = 128 << 10
 _ANCHORS = "array<struct<at: int, first: int, last: int, checksum: bigint, is_repeated: boolean>>"
 _ANCHOR = ["text_no", "at"]
 
@@ -47,12 +48,12 @@ class _Geometry:
     length: int
 
     @property
-    def core(self) -> int:
-        return 1 << (self.length * 4 // 5).bit_length() - 1
+    def piece(self) -> int:
+        return (self.length - reach_of(self.length) + 1) // _PIECES
 
     @property
-    def piece(self) -> int:
-        return max(self.core // 4, KEY_BYTES)
+    def core(self) -> int:
+        return self.piece * _PIECES
 
     @property
     def rim(self) -> int:
@@ -63,14 +64,14 @@ class _Geometry:
         return record(start=F.col("at") - self.rim + F.col("first"), end=F.col("at") + F.col("last") + self.core)
 
     def anchors(self, texts: pa.Array) -> pa.Array:
-        """Each text's anchors, with the `first` and `last` window that chose them and their first piece's checksum.
+        """Each text's anchors, with the `first` and `last` window that chose them and a checksum of half the core.
 
         A text that repeats one word has an anchor at every repetition. So anchors of a block whose windows are all
         equal are marked as repeated at once, and only one of them, which keeps its checksum, needs to be ranked.
         """
-        anchors = choose_anchors(texts, self.length, self.rim + 1)
+        anchors = choose_anchors(texts, self.length)
         first, last = (starts - anchors.positions + self.rim for starts in (anchors.first_starts, anchors.last_starts))
-        sums = checksums(texts, anchors, self.piece)
+        sums = checksums(texts, anchors, self.core // 2)
         _, kind, kind_counts = np.unique(sums, return_inverse=True, return_counts=True)
         alike = np.flatnonzero(kind_counts[kind] > 1)
 
@@ -104,7 +105,8 @@ def _ranked(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         rows, group = rows.join(F.broadcast(listed), group, "left").withColumn("salt", salt), [*keys, "salt"]
 
     placed = rows.repartition(*group).sortWithinPartitions(*group).withColumn("place", F.monotonically_increasing_id())
-    bounded = placed.withColumns({"lowest": F.min("place").over(Window.partitionBy(*group)), "highest": F.max("place").over(Window.partitionBy(*group))})
+    ties = Window.partitionBy(*group)
+    bounded = placed.withColumns({"lowest": F.min("place").over(ties), "highest": F.max("place").over(ties)})
     rank = F.coalesce("hot_rank", "lowest") if hot else F.col("lowest")
     return bounded.select(
         *columns,
@@ -123,6 +125,9 @@ def _still_tied(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _contexts(texts: DataFrame, anchors: DataFrame, shape: _Geometry) -> DataFrame:
     """The anchors with their `core` and `rim`. Window `w` is the core with `shape.rim` bytes of the rim from `w` on."""
 
+    def cut_all(body: Column) -> Column:
+        return F.transform(F.sort_array("anchors"), lambda anchor: cut(body, anchor))
+
     def cut(body: Column, anchor: Column) -> Column:
         before = F.substring(body, anchor["at"] - shape.rim + anchor["first"] + 1, shape.rim - anchor["first"])
         after = F.substring(body, anchor["at"] + shape.core + 1, anchor["last"])
@@ -130,7 +135,7 @@ def _contexts(texts: DataFrame, anchors: DataFrame, shape: _Geometry) -> DataFra
         return anchor.withField("core", F.substring(body, anchor["at"] + 1, shape.core)).withField("rim", rim)
 
     by_text = anchors.groupBy("text_no").agg(F.collect_list(F.struct("at", "first", "last")).alias("anchors"))
-    contexts = let(F.col("text").cast("binary"), lambda body: F.transform(F.sort_array("anchors"), lambda anchor: cut(body, anchor)))
+    contexts = let(F.col("text").cast("binary"), cut_all)
     return texts.join(by_text.hint("shuffle_hash"), "text_no").select("text_no", F.inline(contexts))
 
 
@@ -158,6 +163,7 @@ def _narrowed(rows: DataFrame, rim: int, step: int) -> DataFrame:
     """
     run = F.explode(F.sequence(F.col("first") - F.col("first") % step, F.col("last"), F.lit(step))).alias("run")
     skipped = F.col("run") - F.col("origin")
+    ends = (F.substring("rim", skipped + start, step - 1) for start in (1, rim + 1))
     runs = rows.select("*", run).select(
         *_ANCHOR,
         "rank",
@@ -165,7 +171,7 @@ def _narrowed(rows: DataFrame, rim: int, step: int) -> DataFrame:
         F.greatest("first", "run").alias("first"),
         F.least("last", F.col("run") + step - 1).alias("last"),
         F.substring("rim", skipped + step, rim - step + 1).alias("shared"),
-        F.concat(F.substring("rim", skipped + 1, step - 1), F.substring("rim", skipped + rim + 1, step - 1)).alias("rim"),
+        F.concat(*ends).alias("rim"),
     )
     return _still_tied(runs, ["rank", "origin", "shared"]).drop("shared")
 
@@ -173,7 +179,8 @@ def _narrowed(rows: DataFrame, rim: int, step: int) -> DataFrame:
 def _repeated_spans(texts: DataFrame, shape: _Geometry, work: Workspace) -> DataFrame:
     """Each `text_no` with `span`s, which may overlap, that cover exactly its repeated windows."""
     spans = ["text_no", shape.covered().alias("span")]
-    anchors = work.store(texts.select("text_no", F.inline(per_block(shape.anchors, "text", _ANCHORS, _BLOCK_BYTES))), "anchors")
+    chosen = per_block(shape.anchors, "text", _ANCHORS, _BLOCK_BYTES)
+    anchors = work.store(texts.select("text_no", F.inline(chosen)), "anchors")
     within_blocks = work.store(anchors.where("is_repeated").select(*spans), "spans")
     unranked = anchors.where("checksum IS NOT NULL").drop("is_repeated")
     candidates = work.store(_still_tied(unranked, ["checksum"]).drop("checksum", "rank"), "candidates")
@@ -190,8 +197,9 @@ def _repeated_spans(texts: DataFrame, shape: _Geometry, work: Workspace) -> Data
     leaders = by_rim.where("is_leader").drop("is_tied", "is_leader").withColumn("origin", F.lit(0))
     step = isqrt(shape.rim) + 1
     runs = work.store(_narrowed(work.store(_still_tied(leaders, ["rank"]), "rivals"), shape.rim, step), "window-runs")
-    windows = _narrowed(runs, step - 1, 1).groupBy(*_ANCHOR).agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    return union_all([within_blocks, by_rim.where("is_tied").select(*spans), work.store(windows.select(*spans), "spans")])
+    outermost = F.min("first").alias("first"), F.max("last").alias("last")
+    windows = _narrowed(runs, step - 1, 1).groupBy(*_ANCHOR).agg(*outermost)
+    return union_all([within_blocks, by_rim.where("is_tied").select(*spans), windows.select(*spans)])
 
 
 def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = WINDOW_BYTES) -> DataFrame:
@@ -206,8 +214,8 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = WINDOW
     text = F.make_valid_utf8(text_or_empty(text_col))
     with workspace(docs.sparkSession) as work:
         counted = docs.select(text.alias("text")).where(F.octet_length("text") >= length).groupBy("text").count()
-        described = {"text_no": F.monotonically_increasing_id(), "digest": digest_of(F.col("text")), "size": F.octet_length("text")}
-        texts = work.store(counted.withColumns(described), "distinct-texts")
+        described = counted.withColumns({"digest": digest_of(F.col("text")), "size": F.octet_length("text")})
+        texts = work.store(described.withColumn("text_no", F.monotonically_increasing_id()), "distinct-texts")
         copied = texts.where("count > 1").select("text_no", record(start=F.lit(0), end=F.col("size")).alias("span"))
         spans = copied.union(_repeated_spans(texts, _Geometry(length), work))
         runs = spans.groupBy("text_no").agg(merged(F.collect_list("span")).alias("runs"))

@@ -43,9 +43,9 @@ def assert_exact(spark, texts: list[str | None], length: int) -> None:
 def test_every_window_chooses_one_anchor_and_equal_windows_choose_alike():
     texts = [prose(80, 1), "", prose(9, 2) + prose(80, 1), "a" * 300, "short"]
     chosen = {}
-    for text, position, first, last in zip(*choose_anchors(pa.array(texts), 200, 73), strict=True):
+    for text, position, first, last in zip(*choose_anchors(pa.array(texts), 200), strict=True):
         for start in range(first, last + 1):
-            assert 0 <= position - start < 73
+            assert 0 <= position - start < 96
             chosen.setdefault(texts[text].encode()[start : start + 200], []).append(position - start)
     assert sum(map(len, chosen.values())) == sum(max(len(text.encode()) - 199, 0) for text in texts)
     assert all(len(set(offsets)) == 1 for offsets in chosen.values())
@@ -53,7 +53,7 @@ def test_every_window_chooses_one_anchor_and_equal_windows_choose_alike():
 
 def test_repeats_at_and_around_the_threshold_are_cut_to_the_byte(spark):
     chance, texts = random.Random(1), []
-    for size in [*range(190, 215), 128, 272, 273, 400, 1000] * 3:
+    for size in [*range(190, 215), 104, 128, 272, 273, 295, 296, 400, 1000] * 3:
         passage = "".join(chance.choices("abcdefghij ", k=size))
         around = [prose(chance.choice([0, 1, 30]), chance.random()) for _ in range(4)]
         texts += [around[0] + passage + around[1], around[2] + passage + around[3]]
