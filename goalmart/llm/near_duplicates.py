@@ -7,7 +7,8 @@ at 0.8 shares no bucket three times in a million.
 
 A bucket may hold a third of the corpus, so its pairs are never listed, yet none of its links is lost:
 
-1. Each node is verified against one leader of its buckets. That gathers groups of near copies in linear work.
+1. Each node is verified against one *leader*: the member of its buckets that meets most others, as the original of
+   many edited copies does. That gathers such a group in linear work.
 2. Only buckets that still hold several classes can hide further links. A node of theirs is cleared if too little
    of it occurs in other classes at all, as is the case for texts that merely share a passage.
 3. The rest are compared exactly, in tiles of bounded size.
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from goalmart.llm.bagminhash import band_buckets, signatures
@@ -43,7 +44,8 @@ class Likeness:
     block_shingles: int = BLOCK_SHINGLES
 
     def buckets(self, texts: pa.Array) -> pa.Array:
-        buckets = band_buckets(signatures(shingle_bags(texts, self.shingle_words), self.bands * self.band_rows), self.bands)
+        bags = shingle_bags(texts, self.shingle_words)
+        buckets = band_buckets(signatures(bags, self.bands * self.band_rows), self.bands)
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * self.bands, buckets.ravel())
 
     def bags(self, texts: pa.Array) -> pa.Array:
@@ -53,20 +55,29 @@ class Likeness:
         return pa.array(paired_similarity(Bags.from_arrow(left), Bags.from_arrow(right)) >= self.threshold)
 
 
-def _in_mixed_buckets(members: DataFrame, differing: str, work: Workspace) -> DataFrame:
-    """The members of the buckets with several values of a column, each with its bucket's least node as `leader`."""
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), (F.min(differing) < F.max(differing)).alias("is_mixed"))
+def _sharing_buckets(nodes: DataFrame, work: Workspace) -> DataFrame:
+    """Each `node` with each `bucket` that it is not alone in, and its `meetings`: the members of all of those."""
+    members = nodes.select("node", F.explode("buckets").alias("bucket"))
+    shared = Lookup(members.groupBy("bucket").count().where("count > 1"), ["bucket"], "shared-buckets", work)
+    meetings = F.sum("count").over(Window.partitionBy("node")).alias("meetings")
+    return work.store(shared.join(members).select("node", "bucket", meetings), "bucket-members")
+
+
+def _in_mixed_buckets(members: DataFrame, work: Workspace) -> DataFrame:
+    """The members of the buckets that hold several classes, each with its bucket's `least` node."""
+    is_mixed = (F.min("class") < F.max("class")).alias("is_mixed")
+    buckets = members.groupBy("bucket").agg(F.min("node").alias("least"), is_mixed)
     mixed = Lookup(buckets.where("is_mixed").drop("is_mixed"), ["bucket"], "mixed-buckets", work)
-    return work.store(mixed.join(members.drop("leader")), "bucket-members")
+    return work.store(mixed.join(members.select("bucket", "node", "class")), "bucket-members")
 
 
 def _with_root(rows: DataFrame, components: Lookup, name: str) -> DataFrame:
     return components.join(rows, "left", may_be_skewed=False).withColumn(name, F.coalesce("root", "node")).drop("root")
 
 
-def _candidate_bags(rows: DataFrame, nodes: DataFrame, members: DataFrame, likeness: Likeness, work: Workspace) -> DataFrame:
-    """The `bag` and `size` of each `node` that shares a bucket. Only these texts are shingled a second time."""
-    wanted = Lookup(nodes.join(members.select("node").distinct(), "node").select("node", "name"), ["name"], "candidates", work)
+def _candidate_bags(rows: DataFrame, candidates: DataFrame, likeness: Likeness, work: Workspace) -> DataFrame:
+    """The `bag` and `size` of each candidate `node`. Only these texts are shingled a second time."""
+    wanted = Lookup(candidates.select("node", "name"), ["name"], "candidates", work)
     texts = wanted.join(rows, may_be_skewed=False).select("node", "text").distinct()
     bags = texts.select("node", per_block(likeness.bags, "text", BAG).alias("bag"))
     return work.store(bags.withColumn("size", F.col("bag.size")), "bags")
@@ -74,13 +85,13 @@ def _candidate_bags(rows: DataFrame, nodes: DataFrame, members: DataFrame, liken
 
 def _links_to_leaders(members: DataFrame, bags: DataFrame, likeness: Likeness, work: Workspace) -> DataFrame:
     """The verified links from nodes to the leader with which they share the most buckets."""
-    shared = members.where("node != leader").groupBy("node", "leader").count()
-    chosen = shared.groupBy("node").agg(F.min(F.struct(-F.col("count"), "leader")).leader.alias("leader"))
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("meetings", "node")).node.alias("leader"))
+    led = Lookup(leaders, ["bucket"], "leaders", work).join(members).where("node != leader")
+    chosen = led.groupBy("node").agg(F.mode("leader", deterministic=True).alias("leader"))
     pairs = Lookup(chosen, ["node"], "chosen-leaders", work)
     leader_bags = bags.select(F.col("node").alias("leader"), F.col("bag").alias("leader_bag"))
-    paired = balanced_join(
-        pairs.join(bags, may_be_skewed=False), leader_bags, ["leader"], "inner", left_hot=find_hot_keys(pairs.rows, ["leader"])
-    )
+    hot = find_hot_keys(pairs.rows, ["leader"])
+    paired = balanced_join(pairs.join(bags, may_be_skewed=False), leader_bags, ["leader"], "inner", left_hot=hot)
     is_similar = F.arrow_udf(likeness.are_similar, "boolean").asNondeterministic()("bag", "leader_bag")
     return paired.where(is_similar).select("node", "leader")
 
@@ -96,11 +107,11 @@ def _doubtful(classed_bags: DataFrame, threshold: float, work: Workspace) -> Dat
 
 
 def _node_classes(rows: DataFrame, nodes: DataFrame, likeness: Likeness, work: Workspace) -> Lookup:
-    members = _in_mixed_buckets(nodes.select("node", F.explode("buckets").alias("bucket")), "node", work)
-    bags = _candidate_bags(rows, nodes, members, likeness, work)
+    members = _sharing_buckets(nodes, work)
+    bags = _candidate_bags(rows, nodes.join(members.select("node").distinct(), "node"), likeness, work)
     classes = connected_components(_links_to_leaders(members, bags, likeness, work), work)
 
-    unsettled = _in_mixed_buckets(_with_root(members, classes, "class"), "class", work)
+    unsettled = _in_mixed_buckets(_with_root(members, classes, "class"), work)
     open_nodes = Lookup(unsettled.select("node", "class").distinct(), ["node"], "open-nodes", work)
     if not open_nodes.count:
         return classes
@@ -109,8 +120,8 @@ def _node_classes(rows: DataFrame, nodes: DataFrame, likeness: Likeness, work: W
     if not doubtful.count:
         return classes
 
-    rivals = _in_mixed_buckets(doubtful.join(unsettled, may_be_skewed=False), "class", work)
-    neighbourhoods = connected_components(rivals.select("node", "leader").distinct(), work)
+    rivals = _in_mixed_buckets(doubtful.join(unsettled, may_be_skewed=False), work)
+    neighbourhoods = connected_components(rivals.select("node", "least").distinct(), work)
     placed = _with_root(doubtful.join(open_bags, may_be_skewed=False), neighbourhoods, "neighbourhood")
     further = links_within(work.store(placed, "doubtful-bags"), likeness.threshold, work, likeness.block_shingles)
     return connected_components(classes.rows.union(further), work)
@@ -122,7 +133,7 @@ def _classes_by_digest(docs: DataFrame, id_col: str, text_col: str, likeness: Li
     name = F.struct(F.isnull(id_col).alias("is_nameless"), F.col(id_col).alias("id"), digest_of(text).alias("digest"))
     rows = docs.select(name.alias("name"), text.alias("text"))
     with workspace(docs.sparkSession) as work:
-        sketched = rows.select("name", per_block(likeness.buckets, "text", "array<bigint>", _BLOCK_BYTES).alias("buckets"))
+        sketched = rows.withColumn("buckets", per_block(likeness.buckets, "text", "array<bigint>", _BLOCK_BYTES))
         distinct_texts = sketched.groupBy("name.digest").agg(
             F.min("name").alias("name"), F.count("*").alias("copies"), F.any_value("buckets").alias("buckets")
         )
@@ -156,7 +167,8 @@ def drop_near_duplicates(
     Of rows that share that id, the text of the least digest stays; of rows that share the text too, any one.
     """
     classes, keeper = _classes_by_digest(docs, id_col, text_col, likeness), unused_name(docs, "_keeper")
-    claim = F.when(F.isnotnull("keeper"), F.struct("keeper.id", (F.col("keeper.digest") == F.col("digest")).alias("has_text")))
+    has_text = (F.col("keeper.digest") == F.col("digest")).alias("has_text")
+    claim = F.when(F.isnotnull("keeper"), F.struct("keeper.id", has_text))
     attached = classes.attach(docs, [digest_of(text_or_empty(text_col))], **{keeper: claim})
     is_keeper = F.col(keeper).has_text & F.col(keeper).id.eqNullSafe(F.col(id_col))
     if docs.groupBy(F.col(id_col).alias("id")).count().where("count > 1").isEmpty():
