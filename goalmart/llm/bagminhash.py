@@ -14,11 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from goalmart.llm.arrays import GOLDEN_STEP, owners, ranges, scramble
+from goalmart.llm.arrays import GOLDEN_STEP, ranges, scramble
 from goalmart.llm.shingles import Bags
 
 # Time is counted in whole ticks, so that a point's time does not depend on the order of additions.
-_TICKS = 1 << 26
+_TICKS = 1 << 34
 _NAME_BITS = 22
 _NO_POINT = np.iinfo(np.int64).max
 _POINTS_PER_SWEEP = 1 << 15
@@ -90,7 +90,9 @@ def _record_points(levels: _Processes, horizons: np.ndarray, earliest: np.ndarra
         next_times = time + (np.cumsum(waits, axis=0) if width > 1 else waits)
         times, limit = next_times - waits, horizons[bag]
         components = ((marks >> 32) * np.uint64(size) >> 32).view(np.int64)
-        points = np.where(times <= limit, times << _NAME_BITS | (marks & (1 << _NAME_BITS) - 1).view(np.int64), _NO_POINT)
+        names = (marks & (1 << _NAME_BITS) - 1).view(np.int64)
+        # A larger signature takes longer to fill, so its times are coarsened to leave room for the name.
+        points = np.where(times <= limit, times >> size.bit_length() << _NAME_BITS | names, _NO_POINT)
         np.minimum.at(earliest.reshape(-1), (bag * size + components).ravel(), points.ravel())
         going_on = np.flatnonzero(next_times[-1] <= limit)
         bag, time, seed = bag[going_on], next_times[-1][going_on], counters[-1][going_on]
