@@ -85,10 +85,11 @@ class Windows:
         starts, ends = _runs(positions, positions + self.lengths[phrases][phrase_at])
         text = np.searchsorted(text_starts, starts, "right") - 1
         first_byte = raw_bytes(shard)[1][text]
+        byte_starts, byte_ends = words.starts[starts - text] - first_byte, words.ends[ends - text - 1] - first_byte
         columns = {
             "n_words": pa.array(words.per_text),
             "words": _spans(text, starts - text_starts[text], ends - text_starts[text], len(shard)),
-            "bytes": _spans(text, words.starts[starts - text] - first_byte, words.ends[ends - text - 1] - first_byte, len(shard)),
+            "bytes": _spans(text, byte_starts, byte_ends, len(shard)),
             "item_ids": self._item_lists(
                 np.unique(np.searchsorted(text_starts, positions, "right") - 1 << 32 | phrase_at),
                 np.unique(phrase_of << 32 | self.items[found]),
@@ -128,8 +129,10 @@ def decontaminate(
     A null text has none; an item without an id causes hits but is not listed. Every row stays, and columns of
     these names are replaced. Tasks get the benchmark about `block_bytes` at a time, in one pass for each block.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), F.make_valid_utf8(text_or_empty("text")).alias("text")).distinct()
-    block_count = max(1, math.ceil(items.agg(total(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] / block_bytes))
+    item_text = F.make_valid_utf8(text_or_empty("text")).alias("text")
+    items = benchmark.select(F.col("item_id").cast("string"), item_text).distinct()
+    (size,) = items.agg(total(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()
+    block_count = max(1, math.ceil(size / block_bytes))
     name = unused_name(docs, "_hits")
     for block in range(block_count):
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(block_count)) == block).toArrow()
@@ -140,11 +143,12 @@ def decontaminate(
         docs = docs.withColumn(name, hits)
 
     hits = F.col(name)
+    removed = merged(hits.bytes, gauge=hits.words)
     results = {
         "n_words": hits.n_words,
         "n_hit": covered_length(merged(hits.words)),
         "item_ids": F.sort_array(F.array_distinct(F.array_compact(hits.item_ids))),
-        "hit_spans": merged(hits.bytes),
-        "clean_text": without_bytes(F.make_valid_utf8(text_or_empty(text_col)), merged(hits.bytes)).cast("string"),
+        "hit_spans": removed,
+        "clean_text": without_bytes(F.make_valid_utf8(text_or_empty(text_col)), removed).cast("string"),
     }
     return docs.withColumns(results).drop(name)

@@ -100,7 +100,8 @@ def _ranked(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     columns, group = rows.columns, list(keys)
     if hot := find_hot_keys(rows, keys):
         listed = rows.where(hot.pieces_of(keys) > 1).groupBy(*keys).count().where("count > 1")
-        listed = materialize(listed.select(*keys, (-1 - F.monotonically_increasing_id()).alias("hot_rank")), "hot-ranks")
+        hot_rank = (-1 - F.monotonically_increasing_id()).alias("hot_rank")
+        listed = materialize(listed.select(*keys, hot_rank), "hot-ranks")
         salt = F.when(F.isnotnull("hot_rank"), F.pmod(F.xxhash64(*_ANCHOR), hot.pieces_of(keys)))
         rows, group = rows.join(F.broadcast(listed), group, "left").withColumn("salt", salt), [*keys, "salt"]
 
@@ -218,7 +219,8 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = WINDOW
         texts = work.store(described.withColumn("text_no", F.monotonically_increasing_id()), "distinct-texts")
         copied = texts.where("count > 1").select("text_no", record(start=F.lit(0), end=F.col("size")).alias("span"))
         spans = copied.union(_repeated_spans(texts, _Geometry(length), work))
-        runs = spans.groupBy("text_no").agg(merged(F.collect_list("span")).alias("runs"))
+        listed = spans.groupBy("text_no").agg(F.collect_list("span").alias("spans"))
+        runs = listed.select("text_no", merged(F.col("spans")).alias("runs"))
         by_text = Lookup(texts.join(runs, "text_no").select("digest", "runs"), ["digest"], "repeated-spans")
     marked = by_text.attach(docs, [digest_of(text)], repeated_spans=F.coalesce("runs", no_spans()))
     return marked.withColumn("kept_bytes", without_bytes(text, F.col("repeated_spans")))

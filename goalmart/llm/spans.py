@@ -3,6 +3,7 @@
 A long text may have a span for every few characters, so none of these takes time quadratic in their number.
 """
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -27,9 +28,12 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def sweep(partial: Column, power: Column) -> Column:
         distance = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(partial, lambda own, place: combine(own, F.coalesce(F.get(partial, place - distance), F.lit(0))))
+        return F.transform(partial, lambda own, at: combine(own, F.coalesce(F.get(partial, at - distance), F.lit(0))))
 
-    return let(values, lambda first: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(first) + 1).cast("int")), first, sweep))
+    def all_sweeps(first: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(first) + 1).cast("int")), first, sweep)
+
+    return let(values, all_sweeps)
 
 
 def located(text: Column, pattern: str) -> Column:
@@ -49,25 +53,31 @@ def disjoint(sorted_spans: Column) -> Column:
 
     def trim(spans: Column) -> Column:
         def after(reach: Column) -> Column:
-            return F.transform(spans, lambda span, place: span.withField("start", F.greatest(span.start, F.get(reach, place - 1))))
+            return F.transform(
+                spans, lambda span, place: span.withField("start", F.greatest(span.start, F.get(reach, place - 1)))
+            )
 
         return F.filter(let(running(spans.end, F.greatest), after), lambda span: span.start < span.end)
 
     return let(sorted_spans, trim)
 
 
-def merged(any_spans: Column) -> Column:
-    """The longest runs that the spans cover, in order. Spans that overlap or touch are one run."""
+def merged(spans: Column, gauge: Column | None = None) -> Column:
+    """The longest runs that the spans cover, in order. Spans that overlap or touch are one run.
+
+    A `gauge` holds the same spans in a coarser unit, such as words, which then decides whether they touch.
+    """
 
-    def merge(spans: Column) -> Column:
-        def runs(reach: Column) -> Column:
-            starts = F.filter(spans.start, lambda start, place: F.coalesce(start > F.get(reach, place - 1), F.lit(True)))
-            ends = F.filter(reach, lambda end, place: F.coalesce(F.get(spans, place + 1).start > end, F.lit(True)))
-            return F.zip_with(starts, ends, lambda start, end: record(start=start, end=end))
+    def runs(edges: Column) -> Column:
+        def is_break(place: Column) -> Column:
+            return F.coalesce(F.get(edges.starts, place) > F.get(edges.ends, place - 1), F.lit(True))
 
-        return let(running(spans.end, F.greatest), runs)
+        starts = F.filter(F.sort_array(spans.start), lambda _, place: is_break(place))
+        ends = F.filter(F.sort_array(spans.end), lambda _, place: is_break(place + 1))
+        return F.zip_with(starts, ends, lambda start, end: record(start=start, end=end))
 
-    return let(F.sort_array(any_spans), merge)
+    gauge = spans if gauge is None else gauge
+    return let(record(starts=F.sort_array(gauge.start), ends=F.sort_array(gauge.end)), runs)
 
 
 def covered_length(disjoint_spans: Column) -> Column:
@@ -94,10 +104,11 @@ def replaced(text: Column, disjoint_spans: Column, replacement: Callable[[Column
     """The text with `replacement(span)` in the place of each span of code points."""
     # Finding a code point in UTF-8 means counting from the start; in UTF-32 it does not. The decoder drops a
     # leading byte-order mark, so each piece is given one to drop.
-    mark = F.lit("﻿".encode("utf-32-be"))
+    mark = F.lit(BOM_UTF32_BE)
 
     def replace(spans: Column) -> Column:
-        gaps = F.transform(_gaps(F.encode(text, "UTF-32"), spans, 4), lambda gap: F.decode(F.concat(mark, gap), "UTF-32"))
+        encoded = _gaps(F.encode(text, "UTF-32"), spans, 4)
+        gaps = F.transform(encoded, lambda gap: F.decode(F.concat(mark, gap), "UTF-32"))
         pieces = F.zip_with(gaps, F.transform(spans, replacement), lambda gap, filling: F.concat_ws("", gap, filling))
         return F.when(F.size(spans) > 0, F.array_join(pieces, "")).otherwise(text)
 
