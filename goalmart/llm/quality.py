@@ -4,9 +4,9 @@ A text resembles the class whose zstandard dictionary compresses it better. The
 compressed sizes, per byte of text, is calibrated into the probability that the text is good.
 """
 
-from collections import Counter
 from dataclasses import dataclass
-from itertools import chain, zip_longest
+from itertools import zip_longest
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -44,9 +44,9 @@ def _dictionary(texts: list[bytes], size: int) -> bytes:
 
 def _dictionaries(good: list[bytes], bad: list[bytes], size: int) -> tuple[bytes, bytes]:
     """Two dictionaries of one size, without the boilerplate lines that texts of both classes carry."""
-    classes_with = Counter(chain.from_iterable({line for text in texts for line in text.split(b"\n")} for texts in (good, bad)))
+    shared = set.intersection(*({line for text in texts for line in text.split(b"\n")} for texts in (good, bad)))
     good, bad = (
-        [b"\n".join(line for line in text.split(b"\n") if classes_with[line] == 1) for text in texts]
+        [b"\n".join(line for line in text.split(b"\n") if line not in shared) for text in texts]
         for texts in (good, bad)
     )
     return _dictionary(good, size), _dictionary(bad, size)
@@ -88,7 +88,8 @@ def fit_quality(good: list[str], bad: list[str]) -> QualityModel:
     """
     if min(len(good), len(bad)) < _FOLDS:
         return QualityModel(b"", b"", np.array([0, 0, 0, np.log((len(good) + 1) / (len(bad) + 1))]))
-    classes = [[text.encode() for text in texts] for texts in (good, bad)]
+    # Ordered by checksum, no kind of text falls into a single fold, whatever order the texts came in.
+    classes = [sorted((text.encode() for text in texts), key=crc32) for texts in (good, bad)]
     size = int(np.clip(min(sum(map(len, texts)) for texts in classes) // 4, 1024, _DICTIONARY_BYTES))
     evidence, is_good = [], []
     for fold in range(_FOLDS):
