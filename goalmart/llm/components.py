@@ -37,7 +37,8 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a root has just one, and is no root itself."""
     ends = links.select(one_row_each(record(end=F.col(name), is_leaf=F.lit(name == "node")) for name in links.columns))
-    return ends.groupBy("end").agg((F.bool_or("is_leaf") & (F.count("*") > 1)).alias("is_inner")).where("is_inner").isEmpty()
+    is_inner = (F.bool_or("is_leaf") & (F.count("*") > 1)).alias("is_inner")
+    return ends.groupBy("end").agg(is_inner).where("is_inner").isEmpty()
 
 
 def _with_least_root(links: DataFrame, of: str, work: Workspace) -> DataFrame:
@@ -58,6 +59,7 @@ def connected_components(pairs: DataFrame, work: Workspace, links_per_task: int
         contracted = Lookup(links.repartition(tasks).mapInArrow(_contract, LINKS), ["node"], "contracted-links", work)
         if _are_stars(contracted.rows):
             return contracted
-        lifted = _with_least_root(contracted.rows, "root", work).select("node", F.coalesce("least", "root").alias("root"))
+        grandparent = F.coalesce("least", "root").alias("root")
+        lifted = _with_least_root(contracted.rows, "root", work).select("node", grandparent).distinct()
         moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-        links = _with_least_root(work.store(lifted.distinct(), "links"), "node", work).select(moved, "least").toDF("node", "root")
+        links = _with_least_root(work.store(lifted, "links"), "node", work).select(moved, "least").toDF("node", "root")

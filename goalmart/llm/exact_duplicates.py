@@ -48,7 +48,8 @@ class DocumentFiles:
         )
 
     def _schema(self) -> str:
-        return self.spark.read.parquet(self.path, recursiveFileLookup=True).select(self.id_col, self.text_col).schema.toDDL()
+        stored = self.spark.read.parquet(self.path, recursiveFileLookup=True)
+        return stored.select(self.id_col, self.text_col).schema.toDDL()
 
     def stream(self, files_per_batch: int | None) -> DataFrame:
         return self._located(stream_parquet(self.spark, self.path, self._schema(), files_per_batch))
@@ -66,6 +67,10 @@ def normalised(text: Column) -> Column:
     return text
 
 
+def _shortness() -> Column:
+    return (-F.col("n_chars")).alias("shortness")
+
+
 def _collisions(hits: DataFrame, source: DocumentFiles, work: Workspace) -> Lookup:
     """By locator, the hits whose bytes differ from those of their digest's first text, with them as `variant`."""
     # The copies of a text are compared in pieces, each of which gets the first text once.
@@ -100,7 +105,7 @@ def start_deduplication(
     # Both branches below read this one shuffle of narrow rows, so each text is read and hashed once.
     arrivals = digested.repartition(*LOCATOR)
     timed = arrivals.withColumn("batch_time", F.current_timestamp())
-    entry = F.struct("batch_time", (-F.col("n_chars")).alias("shortness"), "doc_id", *LOCATOR)
+    entry = F.struct("batch_time", _shortness(), "doc_id", *LOCATOR)
     # An aggregate merges a flood of copies before the shuffle, where a per-key state function would get them all.
     state = timed.groupBy("digest").agg(F.min(entry).alias("first"), F.count("*").alias("seen"))
 
@@ -124,11 +129,12 @@ def copy_groups(arrivals: DataFrame) -> DataFrame:
     among repeated rows the first by locator. A null text counts as empty. Batches make no difference.
     """
     keyed = arrivals.withColumn("text_key", F.struct("digest", "variant"))
-    claim = F.struct((-F.col("n_chars")).alias("shortness"), F.isnull("doc_id").alias("is_nameless"), "doc_id", *LOCATOR)
-    groups = keyed.groupBy("text_key").agg(F.min(claim).alias("keeper"), F.count("*").alias("copies")).where("copies > 1")
+    claim = F.struct(_shortness(), F.isnull("doc_id").alias("is_nameless"), "doc_id", *LOCATOR)
+    counted = keyed.groupBy("text_key").agg(F.min(claim).alias("keeper"), F.count("*").alias("copies"))
+    groups = Lookup(counted.where("copies > 1"), ["text_key"], "copy-groups")
     keeper = F.coalesce("keeper", claim)
     verdicts = {"keep_id": keeper.doc_id, "group_size": F.coalesce("copies", F.lit(1)), "kept": keeper == claim}
-    return Lookup(groups, ["text_key"], "copy-groups").join(keyed, "left").withColumns(verdicts).select(*arrivals.columns, *verdicts)
+    return groups.join(keyed, "left").withColumns(verdicts).select(*arrivals.columns, *verdicts)
 
 
 def deduplicate_files(source: DocumentFiles) -> DataFrame:
@@ -146,7 +152,9 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     spark, stand_ins = docs.sparkSession, stand_in_names(docs)
     path = scratch_path(spark, "documents")
     docs.toDF(*stand_ins).write.parquet(path)
-    groups = deduplicate_files(DocumentFiles(spark, path, *(stand_ins[docs.columns.index(name)] for name in (id_col, text_col))))
+    stored_names = (stand_ins[docs.columns.index(name)] for name in (id_col, text_col))
+    groups = deduplicate_files(DocumentFiles(spark, path, *stored_names))
     dropped = Lookup(groups.where("NOT kept").select(*LOCATOR, "kept"), LOCATOR, "dropped-copies")
-    stored = spark.read.parquet(path).withColumns({"file": F.col("_metadata.file_path"), "row": F.col("_metadata.row_index")})
-    return dropped.join(stored, "left", may_be_skewed=False).where("kept IS NULL").select(*stand_ins).toDF(*docs.columns)
+    stored = spark.read.parquet(path).selectExpr("*", "_metadata.file_path AS file", "_metadata.row_index AS `row`")
+    kept = dropped.join(stored, "left", may_be_skewed=False).where("kept IS NULL")
+    return kept.select(*stand_ins).toDF(*docs.columns)

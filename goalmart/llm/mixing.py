@@ -84,7 +84,8 @@ def plan_mix(
     One draw can miss a small source's target widely, so each takes the first of `seeds` that comes nearest.
     """
     rates = _rates(materialize(sources, "weighted-sources"), share, most_repeats)
-    by_source = Lookup(rates.select(_source_key("source").alias("key"), "source_size", "target", "rate"), ["key"], "rates")
+    keyed_rates = rates.select(_source_key("source").alias("key"), "source_size", "target", "rate")
+    by_source = Lookup(keyed_rates, ["key"], "rates")
 
     def trial(seed: int) -> Column:
         taken = F.sum(F.col("size") * _copies(F.col("doc_id"), F.col("rate"), F.lit(seed).cast("long")))

@@ -128,7 +128,7 @@ def _node_classes(rows: DataFrame, nodes: DataFrame, likeness: Likeness, work: W
 
 
 def _classes_by_digest(docs: DataFrame, id_col: str, text_col: str, likeness: Likeness) -> Lookup:
-    """For the texts in classes of several rows: the `keeper`, which is the least name in the class, and `class_size`."""
+    """For the texts in classes of several rows: the least name in the class as `keeper`, and `class_size`."""
     text = text_or_empty(text_col)
     name = F.struct(F.isnull(id_col).alias("is_nameless"), F.col(id_col).alias("id"), digest_of(text).alias("digest"))
     rows = docs.select(name.alias("name"), text.alias("text"))
@@ -154,7 +154,8 @@ def near_duplicate_classes(
     other. Every row stays, repeated ones too, and columns of these two names are replaced.
     """
     classes, found = _classes_by_digest(docs, id_col, text_col, likeness), unused_name(docs, "_class")
-    attached = classes.attach(docs, [digest_of(text_or_empty(text_col))], **{found: F.struct("keeper.id", "class_size")})
+    digest = digest_of(text_or_empty(text_col))
+    attached = classes.attach(docs, [digest], **{found: F.struct("keeper.id", "class_size")})
     results = {"class_id": F.coalesce(f"{found}.id", id_col), "class_size": F.coalesce(f"{found}.class_size", F.lit(1))}
     return attached.withColumns(results).drop(found)
 

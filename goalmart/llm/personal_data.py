@@ -88,7 +88,11 @@ def _holders(texts: DataFrame, least_texts: int, work: Workspace) -> DataFrame:
     mentions = work.store(named.groupBy("digest", "entity").agg(F.count("*").alias("copies")), "mentions")
     recurring = (
         mentions.groupBy("entity")
-        .agg(F.count("*").alias("texts"), F.sum("copies").alias("subject_docs"), F.bit_xor(F.xxhash64("digest")).alias("subject"))
+        .agg(
+            F.count("*").alias("texts"),
+            F.sum("copies").alias("subject_docs"),
+            F.bit_xor(F.xxhash64("digest")).alias("subject"),
+        )
         .where(F.col("texts") >= least_texts)
     )
     held = Lookup(recurring, ["entity"], "entities", work).join(mentions)
@@ -100,7 +104,7 @@ def _term_uses(texts: DataFrame, holders: DataFrame, work: Workspace) -> DataFra
     wanted = Lookup(holders.select("digest").distinct(), ["digest"], "holder-digests", work)
     distinct_texts = wanted.join(texts).groupBy("digest", "text").agg(F.count("*").alias("copies"))
     text = F.col("text")
-    blanked = replaced(text, disjoint(entities_in(text)), lambda entity: F.repeat(F.lit(" "), entity.end - entity.start))
+    blanked = replaced(text, disjoint(entities_in(text)), lambda span: F.repeat(F.lit(" "), span.end - span.start))
     uses = distinct_texts.select("digest", "copies", F.inline(let(blanked, lambda rest: located(rest, TERM))))
     by_term = uses.groupBy("digest", "copies", F.lower("value").alias("term"))
     return work.store(by_term.agg(F.collect_list(F.struct("start", "end")).alias("places")), "term-uses")
@@ -121,8 +125,9 @@ def disclosing_terms(docs: DataFrame, work: Workspace, text_col: str = "text", l
         .where(F.col("texts") >= least_texts),
         "co-occurrences",
     )
-    terms = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))).alias("term"))
-    frequencies = terms.groupBy("term").agg(F.count("*").alias("term_docs")).join(pairs.select("term").distinct(), "term")
+    distinct_terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))
+    counted = texts.select(F.explode(distinct_terms).alias("term")).groupBy("term").agg(F.count("*").alias("term_docs"))
+    frequencies = counted.join(pairs.select("term").distinct(), "term")
 
     prior = F.col("subject_docs") / max(docs.count(), 1)
     posterior = F.least(F.col("shared_docs"), F.col("term_docs")) / (F.col("term_docs") + 1)
@@ -133,7 +138,8 @@ def disclosing_terms(docs: DataFrame, work: Workspace, text_col: str = "text", l
 
 
 def _term_findings(terms: DataFrame, generalise_from: float, remove_from: float) -> DataFrame:
-    generalised = first_match({"[number]": F.col("term").rlike(r"^\p{N}+$"), "[code]": F.col("term").rlike(r"\p{N}")}, "[term]")
+    classes = {"[number]": F.col("term").rlike(r"^\p{N}+$"), "[code]": F.col("term").rlike(r"\p{N}")}
+    generalised = first_match(classes, otherwise="[term]")
     finding = record(
         start=F.col("start"),
         precedence=F.lit(len(PATTERNS)),
@@ -146,7 +152,11 @@ def _term_findings(terms: DataFrame, generalise_from: float, remove_from: float)
 
 
 def sanitise(
-    docs: DataFrame, text_col: str = "text", generalise_from: float = 0.9, remove_from: float = 0.98, least_texts: int = 2
+    docs: DataFrame,
+    text_col: str = "text",
+    generalise_from: float = 0.9,
+    remove_from: float = 0.98,
+    least_texts: int = 2,
 ) -> DataFrame:
     """Add each row's `findings` and its `sanitised_text`.
 
@@ -172,4 +182,5 @@ def sanitise(
 
     text = text_or_empty(text_col)
     with_terms = by_text.attach(docs, [digest_of(text)], findings=F.coalesce("findings", no_spans(_FINDINGS)))
-    return with_fields(with_terms, let(F.sort_array(F.concat(F.transform(entities_in(text), masked), "findings")), results))
+    all_findings = F.sort_array(F.concat(F.transform(entities_in(text), masked), "findings"))
+    return with_fields(with_terms, let(all_findings, results))

@@ -30,7 +30,8 @@ WITH texts AS (
         unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS phrase
     FROM texts, (SELECT DISTINCT size FROM windows)
 ), hits AS (
-    SELECT doc_id, item_id, unnest(range(first_word, first_word + size)) AS word FROM phrases JOIN windows USING (phrase)
+    SELECT doc_id, item_id, unnest(range(first_word, first_word + size)) AS word
+    FROM phrases JOIN windows USING (phrase)
 )
 SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,

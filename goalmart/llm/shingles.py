@@ -75,5 +75,6 @@ def paired_similarity(left: Bags, right: Bags) -> np.ndarray:
     for number in range(len(overlap)):
         (left_shingles, left_weights), (right_shingles, right_weights) = left.bag(number), right.bag(number)
         nearest = np.searchsorted(right_shingles[:-1], left_shingles)
-        overlap[number] = np.minimum(left_weights, right_weights[nearest])[right_shingles[nearest] == left_shingles].sum()
+        is_shared = right_shingles[nearest] == left_shingles
+        overlap[number] = np.minimum(left_weights, right_weights[nearest])[is_shared].sum()
     return weighted_jaccard(overlap, left.sizes, right.sizes)

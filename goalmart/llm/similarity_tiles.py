@@ -25,7 +25,10 @@ _MOST_LISTED_PAIRS, _MATRIX_COLUMNS = 64, 2048
 def overlaps(left: Bags, right: Bags) -> np.ndarray:
     """The sum of the smaller counts, for every left bag with every right bag."""
     # The first, second and later occurrences of a shingle are different tokens, which makes the bags sets.
-    tokens = [scramble(np.repeat(bags.shingles, bags.weights) + ranges(0, bags.weights).view(np.uint64)) for bags in (left, right)]
+    tokens = [
+        scramble(np.repeat(bags.shingles, bags.weights) + ranges(0, bags.weights).view(np.uint64))
+        for bags in (left, right)
+    ]
     known, codes = np.unique(np.concatenate(tokens), return_inverse=True)
     left_codes, right_codes = np.split(codes, [len(tokens[0])])
     left_bags, right_bags = owners(left.sizes), owners(right.sizes)
@@ -36,7 +39,8 @@ def overlaps(left: Bags, right: Bags) -> np.ndarray:
     # Rare tokens are counted from their lists of bags, and common ones by a matrix product.
     partners = np.where(is_common, 0, right_counts)[left_codes]
     listed = right_bags[np.argsort(right_codes)][ranges(offsets_of(right_counts)[left_codes], partners)]
-    counts = np.bincount(np.repeat(left_bags * shape[1], partners) + listed, minlength=shape[0] * shape[1]).reshape(shape)
+    cells = np.repeat(left_bags * shape[1], partners) + listed
+    counts = np.bincount(cells, minlength=shape[0] * shape[1]).reshape(shape)
     columns = np.where(is_common, np.cumsum(is_common) - 1, -1)
     for first in range(0, is_common.sum(), _MATRIX_COLUMNS):
         width = min(_MATRIX_COLUMNS, is_common.sum() - first)
@@ -52,7 +56,9 @@ def _incidence(rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int]) ->
     return matrix
 
 
-def links_within(members: DataFrame, threshold: float, work: Workspace, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+def links_within(
+    members: DataFrame, threshold: float, work: Workspace, block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
     """Links between the classes of similar `members`, given as `neighbourhood`, `node`, `class`, `size` and `bag`.
 
     A neighbourhood is cut into blocks, and each pair of blocks is a tile. Its largest class gets blocks of its own,
@@ -63,7 +69,8 @@ def links_within(members: DataFrame, threshold: float, work: Workspace, block_sh
         sides = [tile.filter(pc.equal(tile["block"], tile[side])) for side in ("low", "high")]
         left, right = (Bags.from_arrow(side["bag"].combine_chunks()) for side in sides)
         similar = np.nonzero(weighted_jaccard(overlaps(left, right), left.sizes[:, None], right.sizes) >= threshold)
-        return pa.table(star_links(*(side["class"].to_numpy()[places] for side, places in zip(sides, similar, strict=True))))
+        linked = (side["class"].to_numpy()[places] for side, places in zip(sides, similar, strict=True))
+        return pa.table(star_links(*linked))
 
     classes = members.groupBy("neighbourhood", "class").agg(F.sum(F.col("size") + _BAG_COST).alias("cost"))
     layouts = classes.groupBy("neighbourhood").agg(

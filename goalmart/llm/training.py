@@ -42,12 +42,15 @@ def labelled_texts(
     The labels are drawn before the join. That bounds what is broadcast, and no text is shuffled.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-    drawn = union_all(known.where(F.col("label") == label).orderBy(F.xxhash64("id")).limit(bound.rows) for label in (0, 1))
+    by_class = (known.where(F.col("label") == label) for label in (0, 1))
+    drawn = union_all(rows.orderBy(F.xxhash64("id")).limit(bound.rows) for rows in by_class)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return materialize(texts.join(F.broadcast(drawn), "id").drop("id"), "labelled-texts")
 
 
-def sample_by_class(examples: DataFrame, text_col: str, label_col: str, bound: SampleBound) -> dict[Hashable, list[str]]:
+def sample_by_class(
+    examples: DataFrame, text_col: str, label_col: str, bound: SampleBound
+) -> dict[Hashable, list[str]]:
     """Whole texts of each class, within the bound and in a shuffled order that depends on the texts alone.
 
     Rows without a label or a text are no examples, nor is a text that alone exceeds its class's bytes.
@@ -84,7 +87,8 @@ def _without_near_copies(texts: list[str]) -> list[str]:
     seen, kept = set(), []
     for block in blocks(pa.array(texts, pa.large_string())):
         bags = shingle_bags(block)
-        probes = [np.minimum.reduceat(scramble(bags.shingles + seed), bags.offsets[:-1]) for seed in range(_NEAR_COPY_PROBES)]
+        hashes = (scramble(bags.shingles + seed) for seed in range(_NEAR_COPY_PROBES))
+        probes = [np.minimum.reduceat(values, bags.offsets[:-1]) for values in hashes]
         for text, least in zip(block.to_pylist(), np.column_stack(probes).tolist(), strict=True):
             if len(seen.intersection(least)) <= 1:
                 kept.append(text)

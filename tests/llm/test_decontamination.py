@@ -45,10 +45,12 @@ def dense_case() -> tuple[list[str | None], list[tuple]]:
     chance = random.Random(2)
 
     def text(words: int) -> str:
-        return "".join(chance.choices(["a", "A", "b", "É", "é"], [9, 9, 6, 1, 1])[0] + chance.choice(" _,\n") for _ in range(words))
+        chosen = (chance.choices(["a", "A", "b", "É", "é"], [9, 9, 6, 1, 1])[0] for _ in range(words))
+        return "".join(word + chance.choice(" _,\n") for word in chosen)
 
     items = [(item, text(chance.randint(6, 14))) for item in range(25)]
-    return [None, "", *(text(chance.randint(1, 60)) for _ in range(150))], [*items, items[0], (30, None), (31, "?!"), (None, "É é")]
+    odd_items = [items[0], (30, None), (31, "?!"), (None, "É é")]
+    return [None, "", *(text(chance.randint(1, 60)) for _ in range(150))], items + odd_items
 
 
 def test_dense_matches_match_sql(spark, tmp_path):
@@ -82,4 +84,5 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_no_documents_or_no_items(spark):
     assert decontaminate(documents(spark, []), benchmark_of(spark, [(1, "a")])).collect() == []
-    assert by_id(decontaminate(documents(spark, [prose(20, 1)]), benchmark_of(spark, [])), "n_words", "n_hit") == [(20, 0)]
+    unsearched = decontaminate(documents(spark, [prose(20, 1)]), benchmark_of(spark, []))
+    assert by_id(unsearched, "n_words", "n_hit") == [(20, 0)]

@@ -2,7 +2,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from goalmart.llm.exact_duplicates import ARRIVALS, DocumentFiles, copy_groups, drop_exact_duplicates, start_deduplication
+from goalmart.llm.exact_duplicates import (
+    ARRIVALS,
+    DocumentFiles,
+    copy_groups,
+    drop_exact_duplicates,
+    start_deduplication,
+)
 from goalmart.llm.queries import exact_copies
 from goalmart.llm.queries_sql import EXACT_COPIES
 from goalmart.streaming.runner import finish

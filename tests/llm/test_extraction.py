@@ -8,7 +8,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from goalmart.llm.extraction import UNTRAINED_WEIGHTS, best_run, extract_main_text, fit_weights, learn_weights, main_text
+from goalmart.llm.extraction import (
+    UNTRAINED_WEIGHTS,
+    best_run,
+    extract_main_text,
+    fit_weights,
+    learn_weights,
+    main_text,
+)
 from goalmart.llm.queries import page_texts
 from goalmart.llm.queries_sql import MARKED_ARTICLES
 from tests.comparing import assert_matches_sql

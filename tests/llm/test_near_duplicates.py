@@ -44,7 +44,14 @@ def weighted(*weight_lists: list[int]) -> Bags:
 
 @pytest.mark.parametrize(
     ("left", "right"),
-    [([1], [2]), ([3], [4]), ([5], [7]), ([1000, 1], [700, 300]), ([1] * 90 + [0] * 10, [0] * 10 + [1] * 90), ([9, 0], [0, 9])],
+    [
+        ([1], [2]),
+        ([3], [4]),
+        ([5], [7]),
+        ([1000, 1], [700, 300]),
+        ([1] * 90 + [0] * 10, [0] * 10 + [1] * 90),
+        ([9, 0], [0, 9]),
+    ],
 )
 def test_signatures_estimate_weighted_jaccard_without_bias(left, right):
     size, exact = 4096, np.minimum(left, right).sum() / np.maximum(left, right).sum()
@@ -70,7 +77,7 @@ def test_components_of_chains_that_span_many_tasks(spark):
     links = [link for chain in chains for link in zip(chain, chain[1:], strict=False)] + [(700, 700)]
     with workspace(spark) as work:
         found = connected_components(small_frame(spark, links, "a bigint, b bigint"), work, links_per_task=100)
-        assert dict(found.rows.collect()) == {node: min(chain) for chain in chains for node in chain if node != min(chain)}
+        assert dict(found.rows.collect()) == {node: min(chain) for chain in chains for node in sorted(chain)[1:]}
 
 
 def hard_cases() -> list[str]:

@@ -70,10 +70,12 @@ def corpus_with_a_telling_name() -> list[str]:
 
 def test_disclosure_is_mutual_information_over_information_content(spark):
     with workspace(spark) as work:
-        found = disclosing_terms(documents(spark, corpus_with_a_telling_name()), work).select("term", "disclosure").collect()
+        terms = disclosing_terms(documents(spark, corpus_with_a_telling_name()), work)
+        found = terms.select("term", "disclosure").collect()
     prior = 2 / 403
     expected = {"quill": 2 / 3, "4711": 2 / 3, "flat": 2 / 403}
-    assert dict(found) == pytest.approx({term: math.log(share / prior) / -math.log(prior) for term, share in expected.items()})
+    disclosures = {term: math.log(share / prior) / -math.log(prior) for term, share in expected.items()}
+    assert dict(found) == pytest.approx(disclosures)
 
 
 def test_disclosing_terms_are_generalised_and_other_texts_left_alone(spark):
