@@ -24,7 +24,8 @@ def _spelled_out(value: Column) -> Column:
 
 def _billionths(value: Column) -> Column:
     scaled = F.rint(value * _BILLION).cast("bigint").cast("decimal(27, 0)")
-    return F.when(F.abs(value) < _SCALES_EXACTLY, scaled).otherwise((_spelled_out(value) * 10**9).cast("decimal(27, 0)"))
+    spelled = (_spelled_out(value) * 10**9).cast("decimal(27, 0)")
+    return F.when(F.abs(value) < _SCALES_EXACTLY, scaled).otherwise(spelled)
 
 
 def _beyond_billionths(value: Column) -> Column:

@@ -49,4 +49,5 @@ def live_scores(rows: DataFrame) -> DataFrame:
         "rate_source": F.when(F.isnotnull("measured"), "stream").when(F.col("published.has_results"), "batch"),
         "target": F.coalesce("updated.rate", "published.target"),
     }
-    return with_verdict(rows.groupBy(*MUNICIPAL_YEAR).agg(*newest_inputs, events, _last_increment()).withColumns(figures))
+    inputs = rows.groupBy(*MUNICIPAL_YEAR).agg(*newest_inputs, events, _last_increment())
+    return with_verdict(inputs.withColumns(figures))

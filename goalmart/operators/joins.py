@@ -69,8 +69,9 @@ def _salted(
 ) -> tuple[DataFrame, DataFrame]:
     """Deal each hot key's rows in `cut` out over its pieces, and give every piece all its rows in `copied`."""
     pieces = hot.pieces_of(keys)
+    hashable = [name for name, kind in cut.dtypes if "map<" not in kind and "variant" not in kind]
     # The partition number separates copies of one row. Unlike a random salt, it is the same in a retry.
-    deal = F.xxhash64(*map(column, cut.columns), F.spark_partition_id())
+    deal = F.xxhash64(*map(column, hashable), F.spark_partition_id())
     return (
         cut.withColumn(salt, F.when(pieces > 1, F.pmod(deal, pieces).cast("int")).otherwise(0)),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),

@@ -99,7 +99,8 @@ def apply_deliveries(lake: Lake, files: DataFrame) -> None:
     results, earlier = lake.read(_RESULTS), lake.read_so_far(REVISIONS)
     delivered = materialize(_newest_delivered(files), "delivered")
     years, commit = years_in(delivered), lake.commit_number(REVISIONS) + 1
-    news = materialize(_new_revisions(delivered, in_years(results, years), in_years(earlier, years), commit), "revisions")
+    news = _new_revisions(delivered, in_years(results, years), in_years(earlier, years), commit)
+    news = materialize(news, "revisions")
     if not (years := years_in(news)):
         return
     staged = [
@@ -108,7 +109,8 @@ def apply_deliveries(lake: Lake, files: DataFrame) -> None:
     ]
     if lake.exists(_JOINED):
         sides = lake.read_staged(staged[-1]), in_years(lake.read(SILVER[MUNICIPAL_TARGETS.name]), years)
-        staged.append(lake.stage(_JOINED, consolidate(*sides, MUNICIPALITIES, hot_keys_of(*sides, MUNICIPALITIES)), years))
+        joined = consolidate(*sides, MUNICIPALITIES, hot_keys_of(*sides, MUNICIPALITIES))
+        staged.append(lake.stage(_JOINED, joined, years))
     lake.publish(*staged)
 
 

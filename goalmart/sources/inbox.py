@@ -126,7 +126,10 @@ class FolderInbox:
         resent = self._storage.names_in(self.processed, f"{_RESENT}*") if self._storage.exists(self.processed) else []
         pending = filter(None, (self.folder, self._current_claim()))
         processed = [self.processed, *(f"{self.processed}/{name}" for name in resent if not name.endswith(suffix))]
-        return tuple(sum(self._storage.count_in(folder, f"*{suffix}") for folder in side) for side in (pending, processed))
+        return self._count(pending, suffix), self._count(processed, suffix)
+
+    def _count(self, folders: Iterable[str], suffix: str) -> int:
+        return sum(self._storage.count_in(folder, f"*{suffix}") for folder in folders)
 
     def _current_claim(self) -> str | None:
         names = self._storage.names_in(self._claims, f"{_CLAIM}*") if self._storage.exists(self._claims) else []

@@ -100,7 +100,7 @@ class Lake:
     def require_checkpoint(self, table: Table) -> None:
         """Fail if the table has rows but its stream's progress is gone, for streams that would add them again."""
         if self.exists(table) and not self._storage.exists(self.checkpoint(table)):
-            raise JobError(f"the checkpoint of {table} is gone: move the table and its commits aside to have it rebuilt")
+            raise JobError(f"the checkpoint of {table} is gone: move the table and its commits aside to rebuild it")
 
     def exists(self, table: Table) -> bool:
         if table.appended:
@@ -231,7 +231,8 @@ class Lake:
         if not folders:
             return small_frame(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path(table))
-        return reader.parquet(*(f"{self.path(table)}/{folder}" for folder in folders)).select(*map(quoted, schema.names))
+        stored = reader.parquet(*(f"{self.path(table)}/{folder}" for folder in folders))
+        return stored.select(*map(quoted, schema.names))
 
     def _missing(self, table: Table) -> MissingTableError:
         return MissingTableError(f"table {table} is not in the lake at {self.root}")

@@ -57,7 +57,8 @@ class Storage:
         return not self._files.listStatusIterator(self._path(folder)).hasNext()
 
     def _matching(self, folder: str, pattern: str) -> JavaObject:
-        return self._files.listStatus(self._path(folder), getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+        matches = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return self._files.listStatus(self._path(folder), matches)
 
     def names_in(self, folder: str, pattern: str = "*") -> list[str]:
         return [entry.getPath().getName() for entry in self._matching(folder, pattern)]

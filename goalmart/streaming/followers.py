@@ -135,7 +135,8 @@ def start_target_alerts(
     key, year = MUNICIPALITIES.key, utc_year("event_time").alias("ano")
 
     def alert(batch: DataFrame, name: str) -> None:
-        with cached(in_years(batch.select("event_id", "id_municipio", "event_time", year, "rate"), TARGET_YEARS)) as facts:
+        measured = batch.select("event_id", "id_municipio", "event_time", year, "rate")
+        with cached(in_years(measured, TARGET_YEARS)) as facts:
             size, years = facts.agg(F.count("*"), F.collect_set("ano")).first()
             targets, hot = in_years(lake.read(SILVER[MUNICIPAL_TARGETS.name]), years), NO_HOT_KEYS
             if size <= _SMALL_BATCH:

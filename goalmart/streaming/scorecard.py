@@ -49,7 +49,7 @@ def _take_in_silver(lake: Lake) -> None:
 
 
 def start_scorecard(lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Keep the scorecard current with the Silver events. Republished results and targets come in with the next batch."""
+    """Keep the scorecard current with the Silver events. Republished results and targets enter with the next batch."""
     if "batch" in lake.progress(LIVE_SCORECARD):
         lake.require_checkpoint(LIVE_SCORECARD)
     _take_in_silver(lake)
@@ -69,7 +69,8 @@ def start_scorecard(lake: Lake, every: str | None = None) -> StreamingQuery:
 def read_scorecard(lake: Lake) -> DataFrame:
     """Rate against target for every municipality and year with a result or a measurement, and its number of events."""
     scored = lake.read(LIVE_SCORECARD).where("rate_source IS NOT NULL")
-    return scored.select(*MUNICIPAL_YEAR, "rate", "rate_source", "target", "diferenca_meta", "classificacao", "silver_events")
+    shown = "rate", "rate_source", "target", "diferenca_meta", "classificacao", "silver_events"
+    return scored.select(*MUNICIPAL_YEAR, *shown)
 
 
 def run_inbox_to_scorecard(lake: Lake, inbox: Inbox, every: str | None = None) -> None:

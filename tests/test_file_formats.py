@@ -164,7 +164,7 @@ def test_random_sources_are_read_by_the_same_rules_as_deliveries(spark, tmp_path
         status, records = _split_by_hand(body)
         if status == "ok":
             (tmp_path / f"{place}.csv").write_bytes(body.encode())
-            padded = ([None if field in MISSING_MARKERS else field for field in fields] + [None] * 4 for fields in records)
+            padded = ([None if cell in MISSING_MARKERS else cell for cell in cells] + [None] * 4 for cells in records)
             wanted += [(a, b, c) for a, b, _, c, *_ in padded][1:]
     in_tiny_splits = {"spark.sql.files.maxPartitionBytes": "24"}
     with session_settings(spark, in_tiny_splits), default_settings(spark, {"spark.sql.files.maxPartitionNum": "8"}):

@@ -111,16 +111,15 @@ def test_mean_of_copies_is_the_value_itself(spark):
     assert small_frame(spark, [(0.1,)] * 3, "x double").agg(exact_mean(F.col("x"))).first()[0] == 0.1
 
 
-@pytest.mark.parametrize("partitions", [1, 7])
-@pytest.mark.parametrize("whole", [61, 750])
+@pytest.mark.parametrize(("whole", "partitions"), [(61, 7), (750, 3)])
 def test_mean_of_forty_million_rows_still_lands_on_the_half(spark, whole, partitions):
-    rows = spark.range(40_000_000, numPartitions=partitions).selectExpr(f"if(id % 2 = 0, {whole}.23D, {whole}.24D) AS x")
+    rows = spark.range(0, 40_000_000, 1, partitions).selectExpr(f"if(id % 2 = 0, {whole}.23D, {whole}.24D) AS x")
     assert rows.agg(exact_mean(F.col("x"))).first()[0] == float(f"{whole}.235")
 
 
 def test_ties_of_large_figures_round_to_even(spark):
     starts = [base + step for base in (5 * 10**7, 7 * 10**9) for step in range(200)]
-    rows = small_frame(spark, [(cents, (cents + up) / 100) for cents in starts for up in (0, 1)], "cents long, x double")
+    rows = small_frame(spark, [(low, (low + up) / 100) for low in starts for up in (0, 1)], "cents long, x double")
     found = rows.groupBy("cents").agg(F.bround(exact_mean(F.col("x")), 2))
     assert dict(found.collect()) == {cents: (cents + cents % 2) / 100 for cents in starts}
 

@@ -69,7 +69,8 @@ def test_partitioned_table_keeps_types_order_and_emptiness(lake, rows):
     lake.replace(BY_YEAR, rows((2024, "b"), (2024, "a")).coalesce(1))
     assert lake.read(BY_YEAR).dtypes == [("ano", "bigint"), ("name", "string")]
     (folder,) = lake.folders(BY_YEAR)
-    assert folder.endswith("/ano=2024") and [row.name for row in lake.spark.read.parquet(folder).collect()] == ["a", "b"]
+    assert folder.endswith("/ano=2024")
+    assert [row.name for row in lake.spark.read.parquet(folder).collect()] == ["a", "b"]
     lake.replace(BY_YEAR, rows())
     assert_rows(lake.read(BY_YEAR), [])
 

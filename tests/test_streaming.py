@@ -259,7 +259,8 @@ def test_followers_end_with_the_same_tables_in_any_order_and_batching(spark, lak
         add_parquet_file(tmp_path / "events", rows[part::3], EVENT_SCHEMA)
     events = stream_parquet(spark, tmp_path / "events", EVENT_SCHEMA, files_per_batch=1)
     finish(*followers.start_refining(lake, events))
-    refined = stream_parquet(spark, lake.path(catalog.REFINED_EVENTS), catalog.REFINED_EVENTS.schema, files_per_batch=9)
+    silver = stream_parquet(spark, lake.path(catalog.REFINED_EVENTS), catalog.REFINED_EVENTS.schema, files_per_batch=9)
+    refined = silver.withColumnRenamed(EVENT_RATE, "rate")
     lake.replace(catalog.SILVER[MUNICIPAL_TARGETS.name], data.clean(MUNICIPAL_TARGETS))
     finish(
         followers.start_latest_rates(lake, events),
