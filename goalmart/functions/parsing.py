@@ -37,8 +37,9 @@ _EXPONENT = r"(?:[eE][+-]?\d++)"
 _NUMBER = rf"\A(?:\d++\.\d++| *+[+-]?{_MANTISSA}{_EXPONENT}? *+)\z"
 _INTEGER = r"\A *+[+-]?\d++ *+\z"
 _PLAIN_WHOLE = r"\A *+[+-]?\d++(?:\.0*+)? *+\z"
-_OTHER_WHOLE = rf"\A *+[+-]?(?:{_MANTISSA}{_EXPONENT}|\.0++) *+\z"
-_PARTS = r"\A *+[+-]?(\d*+)\.?(\d*+)[eE]?([+-]?\d*+)"
+_ZERO = rf"\A *+[+-]?(?:0++\.?0*+|\.0++){_EXPONENT}? *+\z"
+# A BIGINT has at most 19 significant digits, and a DECIMAL holds so many exactly wherever the point falls among them.
+_SCALED = rf"\A *+[+-]?(?=[0.]*+(?:\.?\d){{0,19}}+[0.]*+[eE]){_MANTISSA}[eE][+-]?0*\d{{1,4}} *+\z"
 _INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
 
 
@@ -63,13 +64,14 @@ def plain_integer(text: Column) -> Column:
 
 
 def whole_number(text: Column) -> Column:
-    """A BIGINT in any spelling of a number, read digit for digit: `2024.0` and `2.024e3` are 2024, `2024.5` is null."""
-    whole, fraction, exponent = (F.regexp_extract(text, _PARTS, group) for group in (1, 2, 3))
-    digits = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
-    has_no_fraction = exponent.try_cast("double") >= digits - F.length(whole)
-    scaled = F.when(digits == 0, 0).when(has_no_fraction, text.try_cast("decimal(20, 0)").try_cast("bigint"))
-    plain = F.when(text.rlike(_PLAIN_WHOLE), F.substring_index(text, ".", 1).try_cast("bigint"))
-    return plain.when(text.rlike(_OTHER_WHOLE), scaled)
+    """A BIGINT in any spelling, read digit for digit: `2024.0` and `2.024e3` are 2024, and `2024.5` is null."""
+    spelled_out = text.try_cast("decimal(38, 19)").cast("string")
+    return (
+        F.when(text.rlike(_PLAIN_WHOLE), F.substring_index(text, ".", 1))
+        .when(text.rlike(_ZERO), "0")
+        .when(text.rlike(_SCALED), F.regexp_extract(spelled_out, r"\A(-?[1-9]\d*+)\.0++\z", 1))
+        .try_cast("bigint")
+    )
 
 
 def instant(text: Column) -> Column:
