@@ -11,6 +11,8 @@ from goalmart.scratch import Workspace, materialize
 
 BROADCAST_SETTING = "spark.goalmart.broadcastBytes"
 _BROADCAST_BYTES = 32 << 20
+# What a row takes in a hash table beside its values.
+_ROW_BYTES = 64
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -54,7 +56,7 @@ class Lookup:
         self.keys = list(keys)
         self.rows = work.store(measured, purpose) if work else materialize(measured, purpose)
         self.count: int = written.get["count"]
-        self.is_small: bool = written.get["size"] <= most_bytes
+        self.is_small: bool = written.get["size"] + self.count * _ROW_BYTES <= most_bytes
 
     def join(self, rows: DataFrame, how: str = "inner", may_be_skewed: bool = True) -> DataFrame:
         """An `inner` or `left` join from rows that have the key columns."""

@@ -7,12 +7,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from goalmart.llm.arrays import offsets_of, ranges, scramble, sums
 
 BLOCK_BYTES = 2 << 20
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 
 def byte_class(pattern: bytes) -> np.ndarray:
@@ -37,7 +38,12 @@ def digest_of(text: Column) -> Column:
 def per_block(
     compute: Callable[[pa.Array], pa.Array], text_col: str, returns: str, block_bytes: int = BLOCK_BYTES
 ) -> Column:
-    """The column that `compute` gives when it is called on one block of texts after another. Null counts as empty."""
+    """The column that `compute` gives when it is called on one block of texts after another. Null counts as empty.
+
+    A batch is held several times over outside the heap, so a session that sets no limit for it is given a low one.
+    """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, _BATCH_SIZE))
 
     def over_blocks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(block) for block in blocks(texts, block_bytes)])

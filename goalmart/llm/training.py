@@ -2,6 +2,7 @@
 
 from collections.abc import Hashable
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +12,14 @@ from pyspark.sql import functions as F
 from goalmart.errors import JobError
 from goalmart.llm.arrays import scramble, sigmoid
 from goalmart.llm.shingles import shingle_bags
-from goalmart.llm.texts import blocks, text_or_empty
+from goalmart.llm.texts import text_or_empty
 from goalmart.operators.frames import union_all
 from goalmart.scratch import materialize
 
 MOST_CLASSES = 1000
 _DRAWS = 1 << 52
 _OVERDRAW = 1.25
-_NEAR_COPY_PROBES = 4
+_NEAR_COPY_PROBES, _TEXTS_PER_STEP = 4, 64
 
 
 @dataclass(frozen=True)
@@ -85,11 +86,11 @@ def sample_by_class(
 def _without_near_copies(texts: list[str]) -> list[str]:
     """The texts that share at most one of a few least shingle hashes with earlier ones."""
     seen, kept = set(), []
-    for block in blocks(pa.array(texts, pa.large_string())):
-        bags = shingle_bags(block)
+    for some in batched(texts, _TEXTS_PER_STEP):
+        bags = shingle_bags(pa.array(some, pa.large_string()))
         hashes = (scramble(bags.shingles + seed) for seed in range(_NEAR_COPY_PROBES))
         probes = [np.minimum.reduceat(values, bags.offsets[:-1]) for values in hashes]
-        for text, least in zip(block.to_pylist(), np.column_stack(probes).tolist(), strict=True):
+        for text, least in zip(some, np.column_stack(probes).tolist(), strict=True):
             if len(seen.intersection(least)) <= 1:
                 kept.append(text)
             seen.update(least)
