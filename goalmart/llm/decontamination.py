@@ -23,7 +23,7 @@ from goalmart.llm.texts import ALPHANUMERIC, Words, per_block, raw_bytes, split_
 from goalmart.scratch import materialize
 
 WINDOW_WORDS = 10
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 BENCHMARK_BLOCK_BYTES = 16 << 20
 
 _HITS = f"n_words bigint, words {SPANS}, bytes {SPANS}, item_ids array<string>"

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from goalmart.llm.tables import Lookup, stand_in_names
 from goalmart.llm.texts import digest_of, text_or_empty
 from goalmart.scratch import Workspace, scratch_path, workspace
+from goalmart.session import default_settings
 from goalmart.sources.lake import Lake, Table
 from goalmart.sources.parquet_stream import stream_parquet
 from goalmart.streaming.runner import finish, start
@@ -27,6 +28,8 @@ LOCATOR = ["file", "row"]
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _COPIES_PER_PIECE = 256
+# A stream that runs once need not keep a store open for every partition, in memory that later jobs want.
+_CLOSE_STORES = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 
 @dataclass(frozen=True)
@@ -140,7 +143,9 @@ def copy_groups(arrivals: DataFrame) -> DataFrame:
 def deduplicate_files(source: DocumentFiles) -> DataFrame:
     """The `copy_groups` of all that the source holds now, by running the stream over it once with a fresh state."""
     lake = Lake.scratch(source.spark)
-    finish(start_deduplication(source, lake))
+    with default_settings(source.spark, _CLOSE_STORES):
+        query = start_deduplication(source, lake)
+    finish(query)
     return copy_groups(lake.read(ARRIVALS))
 
 

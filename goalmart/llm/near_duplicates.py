@@ -29,8 +29,10 @@ from goalmart.llm.tables import Lookup, unused_name
 from goalmart.llm.texts import digest_of, per_block, text_or_empty
 from goalmart.operators.joins import balanced_join, find_hot_keys
 from goalmart.scratch import Workspace, workspace
+from goalmart.session import default_settings
 
-_BLOCK_BYTES = 512 << 10
+# Texts and bags take kilobytes a row, so Spark's 4096 rows at a time would take a tenth of a gigabyte.
+_WIDE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "256"}
 
 
 @dataclass(frozen=True)
@@ -132,8 +134,8 @@ def _classes_by_digest(docs: DataFrame, id_col: str, text_col: str, likeness: Li
     text = text_or_empty(text_col)
     name = F.struct(F.isnull(id_col).alias("is_nameless"), F.col(id_col).alias("id"), digest_of(text).alias("digest"))
     rows = docs.select(name.alias("name"), text.alias("text"))
-    with workspace(docs.sparkSession) as work:
-        sketched = rows.withColumn("buckets", per_block(likeness.buckets, "text", "array<bigint>", _BLOCK_BYTES))
+    with workspace(docs.sparkSession) as work, default_settings(docs.sparkSession, _WIDE_ROWS):
+        sketched = rows.withColumn("buckets", per_block(likeness.buckets, "text", "array<bigint>"))
         distinct_texts = sketched.groupBy("name.digest").agg(
             F.min("name").alias("name"), F.count("*").alias("copies"), F.any_value("buckets").alias("buckets")
         )

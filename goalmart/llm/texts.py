@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from goalmart.llm.arrays import offsets_of, ranges, scramble, sums
 
-BLOCK_BYTES = 2 << 20
-_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+BLOCK_BYTES = 512 << 10
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def byte_class(pattern: bytes) -> np.ndarray:
@@ -46,7 +46,10 @@ def per_block(
     settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, _BATCH_SIZE))
 
     def over_blocks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(block) for block in blocks(texts, block_bytes)])
+        results = pa.concat_arrays([compute(block) for block in blocks(texts, block_bytes)])
+        # Workers outlive their task, and would hold on to the most memory that they ever needed.
+        pa.default_memory_pool().release_unused()
+        return results
 
     # Spark would copy a deterministic function into every filter on its result, and so run it twice.
     return F.arrow_udf(over_blocks, returns).asNondeterministic()(F.make_valid_utf8(text_or_empty(text_col)))
