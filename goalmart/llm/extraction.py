@@ -4,6 +4,9 @@ Every word scores above zero and every tag below, by weights learned from labell
 finds the contiguous run of tokens with the highest sum (Pasternack and Roth, "Extracting Article Text from the
 Web with Maximum Subsequence Segmentation", 2009). An element that declares itself a menu, advert, comment or
 other page furniture is markup as a whole: it scores as one tag and yields no text, even in mid-article.
+
+Tags within the article cost next to nothing, so that its tables and short paragraphs stay. Where no element declares
+itself the article, a first scan shows which one it is, and a second scan trims that element's ends.
 """
 
 import math
@@ -16,27 +19,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goalmart.llm.markup import BLOCKS, CONTAINERS, LIST_BLOCKS, TEXT_BLOCKS, Page, read_page
+from goalmart.llm.markup import BLOCKS, CONTAINERS, HEADINGS, LIST_BLOCKS, TEXT_BLOCKS, Page, read_page
 from goalmart.llm.texts import per_block
 from goalmart.llm.training import SampleBound, sample_by_class
 
 SAMPLE_BOUND = SampleBound(rows=1000, text_bytes=16 << 20)
+_SMALLEST_WEIGHT, _SMOOTHING = 1e-6, 0.002
 
 # The kinds of token, each with the weight it has until labelled pages show it.
 UNTRAINED_WEIGHTS = {
     "word": 1.0,
-    "link word": 0.001,
+    "link word": _SMALLEST_WEIGHT,
     "article word": 5.0,
-    "word beside the article": 0.001,
-    "inline tag": -0.001,
-    "text block tag": -0.001,
+    "word beside the article": _SMALLEST_WEIGHT,
+    "inline tag": -_SMALLEST_WEIGHT,
+    "text block tag": -_SMALLEST_WEIGHT,
     "list tag": -1.0,
     "link tag": -4.0,
     "container tag": -4.0,
-    "article tag": -0.001,
+    "article tag": -_SMALLEST_WEIGHT,
     "furniture": -4.0,
 }
-_SMALLEST_WEIGHT, _SMOOTHING = 0.001, 0.002
 _TAG_KINDS = {
     **dict.fromkeys(TEXT_BLOCKS, "text block tag"),
     **dict.fromkeys(LIST_BLOCKS, "list tag"),
@@ -56,6 +59,22 @@ def best_run(scores: Iterable[float]) -> range:
     return best
 
 
+class _Tally:
+    """A count for each token, which can be summed over any range of tokens in constant time."""
+
+    def __init__(self, counts: Iterable[int], is_hidden: Iterable[bool]):
+        self._before = [0, *accumulate(0 if hidden else count for count, hidden in zip(counts, is_hidden, strict=True))]
+        self.total = self._before[-1]
+
+    def within(self, *spans: range) -> int:
+        """The sum over the tokens that lie in all of the ranges."""
+        start, stop = max(span.start for span in spans), min(span.stop for span in spans)
+        return self._before[stop] - self._before[start] if start < stop else 0
+
+    def is_mostly_in(self, span: range) -> bool:
+        return 2 * self.within(span) > self.total
+
+
 class _Layout:
     """A page with each token's number of words, and what its markup says about where the article is."""
 
@@ -64,29 +83,63 @@ class _Layout:
         self.words = [len(text.split()) for text in page.texts]
         self.furniture = self._true_furniture()
         self.is_hidden = page.covered(self.furniture)
+        self.shown = _Tally(self.words, self.is_hidden)
+        self.titles = _Tally((name == "h1" for name in page.names), self.is_hidden)
         self.in_article = self._marked_article()
 
-    def _true_furniture(self) -> list[range]:
-        """An element around the title and most of the words is a wrapper, whatever it is called."""
-        names, before = self.page.names, [0, *accumulate(self.words)]
+    def _leads(self) -> list[int]:
+        """Where the main text may begin: at `main`, the title, or the first article unless a heading comes before."""
+        names = self.page.names
         leads = [names.index(name) for name in ("main", "h1") if name in names]
-        return [
-            span
-            for span in self.page.ranges["furniture"]
-            if 2 * (before[span.stop] - before[span.start]) <= before[-1] or not any(lead in span for lead in leads)
-        ]
+        if "article" in names:
+            first, is_furniture = names.index("article"), self.page.covered(self.page.ranges["furniture"])
+            if all(is_furniture[place] for place in range(first) if names[place] in HEADINGS):
+                leads.append(first)
+        return leads
+
+    def _true_furniture(self) -> list[range]:
+        """An element around a lead and most words outside other furniture is a wrapper, whatever it is called.
+
+        A header or menu is none unless it was left open, so a site's name never stands in for a missing article.
+        """
+        names, leads, sure, doubtful = self.page.names, self._leads(), [], []
+        for span in self.page.ranges["furniture"]:
+            is_masthead = names[span.start] in ("header", "nav") and self.page.is_closed(span)
+            (doubtful if any(lead in span for lead in leads) and not is_masthead else sure).append(span)
+        if not doubtful:
+            return sure
+        words = _Tally(self.words, self.page.covered(sure))
+        return sure + [span for span in doubtful if not words.is_mostly_in(span)]
+
+    def _foremost(self, spans: list[range]) -> list[range]:
+        """The longest element with a title, or one with most of the page's words. The others are then teasers."""
+        leading = [span for span in spans if self.titles.within(span) or self.shown.is_mostly_in(span)]
+        return [max(leading, key=self.shown.within)] if leading else spans
 
     def _marked_article(self) -> list[bool] | None:
         """The tokens in `article` elements or else in `main`, unless both the title and most words lie elsewhere."""
-        shown = [0 if hidden else count for count, hidden in zip(self.words, self.is_hidden, strict=True)]
-        titles = [place for place, name in enumerate(self.page.names) if name == "h1" and not self.is_hidden[place]]
         for role in ("article", "main"):
-            inside = self.page.covered([span[1:] for span in self.page.ranges[role]])
-            held = sum(count for count, is_inside in zip(shown, inside, strict=True) if is_inside)
-            if held and (2 * held > sum(shown) or not titles or any(inside[place] for place in titles)):
-                return inside
+            spans = self._foremost(self.page.ranges[role])
+            held = sum(map(self.shown.within, spans))
+            if held and (2 * held > self.shown.total or not self.titles.total or any(map(self.titles.within, spans))):
+                return self.page.covered([self.page.inner(span) for span in spans])
         return None
 
+    def article_around(self, run: range) -> list[bool]:
+        """The tokens of the smallest box with a title and most of the run's words, or on a page without a title, all.
+
+        If no box has them, the article lies loose in the page, and is all but the boxes that the run does not reach.
+        """
+        boxes, in_run = self.page.ranges["content"] + self.page.ranges["box"], self.shown.within(run)
+        if self.titles.total:
+            around = [box for box in boxes if self.titles.within(box) and 2 * self.shown.within(box, run) > in_run]
+        else:
+            around = [box for box in boxes if self.shown.within(box, run) == in_run]
+        if around:
+            return self.page.covered([self.page.inner(min(around, key=len))])
+        unreached = [box for box in boxes if not self.shown.within(box, run) and self.page.names[box.start] != "td"]
+        return [not is_beside for is_beside in self.page.covered(unreached)]
+
     def plain_tokens(self) -> list[tuple[str, int]]:
         """Each token's kind and count, as if the markup told nothing about its purpose."""
         return [
@@ -109,6 +162,16 @@ class _Layout:
                 tokens[place] = ("word beside the article", self.words[place])
         return tokens
 
+    def tokens_within(self, in_article: list[bool]) -> list[tuple[str, int]]:
+        """The `tokens`, given an article that the markup does not declare. Its links may be menus, and still cost."""
+        tokens = self.tokens()
+        for place, (kind, count) in enumerate(tokens):
+            if not self.page.names[place] and not in_article[place]:
+                tokens[place] = ("word beside the article", count)
+            elif self.page.names[place] and in_article[place] and kind != "link tag":
+                tokens[place] = ("article tag", count)
+        return tokens
+
     def text_of(self, run: range) -> str:
         """The blocks that the run touches, one per line."""
         if not run:
@@ -136,8 +199,14 @@ def _decoded(text: str) -> str:
 
 
 def main_text(html: str, weights: Mapping[str, float]) -> str:
+    def scan(tokens: list[tuple[str, int]]) -> range:
+        return best_run(weights[kind] * count for kind, count in tokens)
+
     layout = _Layout(read_page(html))
-    return layout.text_of(best_run(weights[kind] * count for kind, count in layout.tokens()))
+    run = scan(layout.tokens())
+    if run and layout.in_article is None:
+        run = scan(layout.tokens_within(layout.article_around(run)))
+    return layout.text_of(run)
 
 
 def fit_weights(labelled_pages: Sequence[str]) -> dict[str, float]:

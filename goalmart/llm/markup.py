@@ -1,19 +1,21 @@
 """A web page as a sequence of tags and runs of words. Any text is accepted, in time linear in its length."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import accumulate
 
 # HTML elements by the part they play in a page. All others are inline.
-TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 br hr blockquote pre figure figcaption".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TEXT_BLOCKS = HEADINGS | frozenset("p br hr blockquote pre figure figcaption".split())
 LIST_BLOCKS = frozenset("ul ol li dl dt dd table caption thead tbody tfoot tr th td".split())
 CONTAINERS = frozenset(
     """html head body div section article main header footer nav aside form fieldset menu dialog details summary
     address center hgroup""".split()
 )
 BLOCKS = TEXT_BLOCKS | LIST_BLOCKS | CONTAINERS
+_BOXES = frozenset("div section td center".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_THEIR_LIKE = frozenset("li dt dd tr th td option a".split())
 _FURNITURE = frozenset("nav aside footer form menu dialog button select label svg template object video audio".split())
@@ -24,8 +26,18 @@ _FURNITURE_HINTS = frozenset(
     contentinfo copyright sidebar side aside complementary widget related recommended share sharing social cookie
     cookies consent gdpr notice banner alert dialog modal popup newsletter subscribe signup login search ad ads advert
     adverts advertisement advertising adsbygoogle promo sponsor sponsored comment comments reply replies respond
-    discussion""".split()
+    discussion disqus""".split()
 )
+# A hint may be written in one word with a place before it or a shape after it, as in `topnav` and `commentlist`.
+_FURNITURE_HINT = re.compile(
+    f"(?:top|sub|side|site|main|left|right|user)?(?:{'|'.join(sorted(_FURNITURE_HINTS))})"
+    "(?:bar|box|list|slot|unit|area|block|links|form|wrap|wrapper|container)?"
+)
+# Words in a class or id that name an article or a part of it, and those that name the column that holds it.
+_ARTICLE_HINTS = frozenset("article post entry story".split())
+_COLUMN_HINTS = frozenset("content main".split())
+# Classes such as `tag-social` and `has-sidebar` tell an element's topic or surroundings, not its purpose.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:tag|category|topic|has|with|without|no)[-_]\S*")
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -44,13 +56,20 @@ class Page:
     names: list[str] = field(default_factory=list)  # a tag's name, or "" for a run of text
     texts: list[str] = field(default_factory=list)  # a run's text as written, or "" for a tag
     in_link: list[bool] = field(default_factory=list)  # links within a paragraph are prose, and do not count
-    ranges: dict[str, list[range]] = field(default_factory=lambda: {"furniture": [], "article": [], "main": []})
+    ranges: dict[str, list[range]] = field(default_factory=lambda: defaultdict(list))  # by the elements' role
 
     def add(self, name: str, text: str, in_link: bool) -> None:
         self.names.append(name)
         self.texts.append(text)
         self.in_link.append(in_link)
 
+    def is_closed(self, element: range) -> bool:
+        return self.names[element[-1]] == self.names[element.start]
+
+    def inner(self, element: range) -> range:
+        """The element's tokens without its own tags."""
+        return element[1:-1] if self.is_closed(element) else element[1:]
+
     def covered(self, spans: list[range]) -> list[bool]:
         """Whether each token lies in any of the ranges."""
         changes = [0] * (len(self.names) + 1)
@@ -60,18 +79,39 @@ class Page:
         return [depth > 0 for depth in accumulate(changes[:-1])]
 
 
-def _role(name: str, attributes: str, in_article: bool) -> str:
-    """`furniture`, `article`, `main` or nothing. An article's own header holds its title and is no furniture."""
-    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    naming = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-    hints = {hint.lower() for hint in re.findall("[A-Z]?[a-z]+|[A-Z]+", naming)}
-    is_invisible = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    is_page_header = not in_article and (name == "header" or "header" in hints)
+def _hints(name: str, values: dict[str, str]) -> set[str]:
+    """The words of an element's class, id and role. A heading's id only repeats its text, for links to point at."""
+    keys = ("class", "role") if name in HEADINGS else ("class", "id", "role")
+    naming = _DESCRIPTIVE_CLASS.sub("", " ".join(values.get(key, "") for key in keys))
+    return {hint.lower() for hint in re.findall("[A-Z]?[a-z]+|[A-Z]+", naming)}
+
+
+def _is_out_of_flow(values: dict[str, str]) -> bool:
+    """Whether the attributes hide an element, or lay it over the page."""
+    style = values.get("style", "").replace(" ", "").lower()
+    is_styled_away = "display:none" in style or "visibility:hidden" in style
+    return is_styled_away or "hidden" in values or "true" in (values.get("aria-hidden"), values.get("aria-modal"))
+
+
+def _role(name: str, attributes: str, in_content: bool) -> str:
+    """`furniture`, `article`, `main`, a box named as `content`, any other `box`, or nothing.
+
+    An article's own header holds its title and is no furniture.
+    """
     if name in ("html", "body"):
         return ""
-    if name in _FURNITURE or hints & _FURNITURE_HINTS or is_invisible or is_page_header:
+    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+    hints = _hints(name, values)
+    is_own = (in_content or hints & _ARTICLE_HINTS) and "site" not in hints
+    is_page_header = (name == "header" or "header" in hints) and not is_own
+    if name in _FURNITURE or any(map(_FURNITURE_HINT.fullmatch, hints)) or _is_out_of_flow(values) or is_page_header:
         return "furniture"
-    return next((role for role in ("article", "main") if role in (name, values.get("role"))), "")
+    for role in ("article", "main"):
+        if role in (name, values.get("role")):
+            return role
+    if name in _BOXES:
+        return "content" if hints & _ARTICLE_HINTS or (hints and hints <= _COLUMN_HINTS) else "box"
+    return ""
 
 
 def read_page(html: str) -> Page:
@@ -83,11 +123,13 @@ def read_page(html: str) -> Page:
     page, role_of = Page(), lru_cache(maxsize=None)(_role)
     stack: list[tuple[str, str, int]] = []
     open_now: Counter[str] = Counter()
+    open_roles: Counter[str] = Counter()
 
     def close(name: str | None) -> None:
         while stack:
             closed, role, first = stack.pop()
             open_now[closed] -= 1
+            open_roles[role] -= 1
             if role:
                 page.ranges[role].append(range(first, len(page.names)))
             if closed == name:
@@ -96,6 +138,10 @@ def read_page(html: str) -> Page:
     def add(name: str, text: str = "") -> None:
         page.add(name, text, (name == "a" or open_now["a"] > 0) and not open_now["p"])
 
+    def in_content() -> bool:
+        by_role = open_roles["article"] + open_roles["main"] + open_roles["content"]
+        return open_now["article"] + open_now["main"] + by_role > 0
+
     done = 0
     for match in _MARKUP.finditer(html):
         if match.start() > done:
@@ -115,8 +161,10 @@ def read_page(html: str) -> Page:
         if name in _ENDED_BY_THEIR_LIKE and stack and stack[-1][0] == name:
             close(name)
         if name not in _VOID and not (attributes.endswith(("\"/", "'/", " /")) or attributes == "/"):
-            stack.append((name, role_of(name, attributes, open_now["article"] + open_now["main"] > 0), len(page.names)))
+            role = role_of(name, attributes, in_content())
+            stack.append((name, role, len(page.names)))
             open_now[name] += 1
+            open_roles[role] += 1
         add(name)
     if done < len(html):
         add("", html[done:])

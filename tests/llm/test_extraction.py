@@ -59,6 +59,39 @@ def test_furniture_in_mid_article_yields_no_text(weights):
     assert main_text(page(f"<h1>Title</h1><p>one</p>{furniture}<p>two</p>{comments}"), weights) == "Title\none\ntwo"
 
 
+BODY, CHATTER = prose(40, 4), prose(120, 5)
+STORY = f"<p>{BODY}</p><p>End.</p>"
+TEASER = '<article><h3><a href="/next">Next story</a></h3><p>Read what happened then.</p></article>'
+LAYOUTS = {
+    "named header": f'<div class="post"><div class="post-header"><h1>Title</h1></div><div>{STORY}</div></div>',
+    "two headers": f'<header><h1>Site</h1></header><div id="content"><header><h1>Title</h1></header>{STORY}</div>',
+    "closing list": f"<div><h1>Title</h1><div><p>{BODY}</p><ul><li>End.</li></ul></div>{MENU}</div>",
+    "boxes as paragraphs": f"<div><h1>Title</h1><div>{BODY}</div><div>End.</div></div>",
+    "loose in the page": f"{MENU}<h1>Title</h1><p>{BODY}</p><table><tr><td>End.</td></tr></table><div>Imprint</div>",
+    "layout table": f"<table><tr><td>{MENU}</td><td><h1>Title</h1>{STORY}</td><td>About us</td></tr></table>",
+    "unnamed neighbours": f"<div>{prose(15, 6)}</div><div><h1>Title</h1>{STORY}</div><div>{prose(15, 7)}</div>",
+    "teasers": f"{TEASER}<article><h1>Title</h1>{STORY}</article><h2>More</h2>{TEASER * 9}",
+    "text after the article": f"<article><h1>Title</h1>{STORY}</article><p>{CHATTER * 100}</p>",
+    "topic classes": f'<article class="post tag-social category-search"><h2>Title</h2>{STORY}</article>',
+    "form around all": f"<form><nav>{MENU}</nav><article><h2>Title</h2>{STORY}</article></form>",
+    "misnamed wrapper": f'<div class="sidebar-left"><h1>Title</h1>{STORY}</div><div id="comments">{CHATTER}</div>',
+    "header left open": f"<header>{MENU}<article><h1>Title</h1>{STORY}</article>",
+    "comments as articles": f'<div><h2>Title</h2>{STORY}</div><div id="comments"><article>{CHATTER}</article></div>',
+    "anchored heading": f'<article><h2 id="related-work">Title</h2>{STORY}</article>',
+    "compound names": f"""<article><h1>Title<i aria-hidden="true">icon</i></h1><div class="cookiebar">Accept</div>
+        {STORY}<div class="adslot">Buy</div><ol class="commentlist"><li>{CHATTER}</li></ol></article>""",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_whole_article_and_nothing_else_in_common_layouts(weights, layout):
+    assert main_text(f"<html><body>{LAYOUTS[layout]}</body></html>", weights) == f"Title\n{BODY}\nEnd."
+
+
+def test_site_name_does_not_stand_in_for_a_missing_article(weights):
+    assert main_text("<header><h1>Site</h1><p>All the news</p></header><article></article>", weights) == ""
+
+
 def test_references_white_space_and_unclosed_tags(weights):
     body = '<p title="a>b"> Caf&eacute;\n\t&amp;amp;  <b>b</b>old &#x1F600; 1 < 2<br>next<p><i>open<li>item'
     assert main_text(page(body), weights) == "Café &amp; bold 😀 1 < 2\nnext\nopen\nitem"
