@@ -6,10 +6,13 @@ flexible model drives that estimate below zero by memorising the positives, so i
 (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017).
 
 The model is linear in the densities of *cues*: words and word beginnings that toxic texts use far more
-than others. Beginnings let one cue stand for all inflections of a stem.
+than others. Beginnings let one cue stand for all inflections of a stem. A text is as toxic as the worst of its
+*views*, which are the whole text and its overlapping passages, so that length does not dilute an abusive paragraph.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +29,9 @@ _MOST_CUES = 20_000
 _LEAST_EVIDENCE = 6.0
 # Densities are per hundred words, of a text padded by so many that one word does not dominate a short one.
 _PADDING_WORDS = 100
+# A passage starts every so many words and is twice as long, so a shorter stretch always lies whole in one.
+_PASSAGE_STEP = 50
+_SMALLEST_TERM = 2.0**-30
 _STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 400, 0.05, 1e-5
 
 
@@ -37,8 +43,15 @@ class _Sparse(NamedTuple):
     values: np.ndarray
 
 
-def _word_features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each word and of its beginnings, with the ascending number of the word they come from."""
+def _stacked(parts: Iterable[_Sparse]) -> _Sparse:
+    return _Sparse(*map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _word_features(vocabulary: pa.Array, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each word and of its beginnings, word after word, and how many of them each word has.
+
+    Given sorted hashes to look `among`, only those count, and each is named by its place there.
+    """
     data, offsets = raw_bytes(vocabulary)
     lengths = np.diff(offsets)
     word, place = owners(lengths), ranges(0, lengths)
@@ -46,51 +59,87 @@ def _word_features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     beginnings = running[1:] - running[offsets[word]]
     is_stem = (place + 1 >= _SHORTEST_STEM) & (place < _LONGEST_STEM)
     taken = np.column_stack((is_stem, place + 1 == lengths[word]))
-    return np.column_stack((beginnings, ~beginnings))[taken], np.repeat(word, taken.sum(axis=1))
-
-
-def _cue_matrix(texts: pa.Array, cues: np.ndarray | None = None) -> _Sparse:
-    """The density of each distinct word of each text, once per feature of that word.
-
-    Columns are places among the sorted `cues`; without cues, they are the hashes of all features.
-    """
-    words = lowercase_words(texts, ALPHABETIC)
-    features, word_of_feature = _word_features(words.vocabulary)
-    if cues is not None:
-        places = np.searchsorted(cues, features)
-        is_cue = np.append(cues, np.uint64(0))[places] == features
-        features, word_of_feature = places[is_cue], word_of_feature[is_cue]
-    per_word = np.bincount(word_of_feature, minlength=len(words.vocabulary))
-
-    uses = (owners(words.per_text) << 32 | words.codes)[per_word[words.codes] > 0]
-    uses, counts = np.unique(uses, return_counts=True)
-    text, word = uses >> 32, uses & 0xFFFFFFFF
-    # Spam that repeats one word counts no more than a text that uses it once in a hundred words.
-    density = np.minimum(100 * counts / (words.per_text[text] + _PADDING_WORDS), 1)
+    features, word = np.column_stack((beginnings, ~beginnings))[taken], np.repeat(word, taken.sum(axis=1))
+    if among is not None:
+        places = np.searchsorted(among, features)
+        is_among = np.append(among, np.uint64(0))[places] == features
+        features, word = places[is_among], word[is_among]
+    return features, np.bincount(word, minlength=len(vocabulary))
+
+
+def _feature_counts(rows: np.ndarray, codes: np.ndarray, features: np.ndarray, per_word: np.ndarray) -> _Sparse:
+    """How often each row has each of its words, once per feature of that word. Words have `per_word` features."""
+    uses, counts = np.unique(rows << 32 | codes, return_counts=True)
+    row, word = uses >> 32, uses & 0xFFFFFFFF
     fan = per_word[word]
-    return _Sparse(np.repeat(text, fan), features[ranges(offsets_of(per_word)[word], fan)], np.repeat(density, fan))
+    columns = features[ranges(offsets_of(per_word)[word], fan)]
+    return _Sparse(np.repeat(row.astype(np.int32), fan), columns, np.repeat(counts.astype(np.float32), fan))
 
 
-def _sample_matrix(texts: list[str], cues: np.ndarray | None = None) -> _Sparse:
-    parts, first = [], 0
+def _text_features(texts: list[str], among: np.ndarray | None = None) -> Iterator[_Sparse]:
+    """Block by block, the counts of the whole texts' features."""
+    first = 0
     for block in blocks(pa.array(texts, pa.large_string())):
-        part = _cue_matrix(block, cues)
-        parts.append(_Sparse((part.rows + first).astype(np.int32), part.columns, part.values.astype(np.float32)))
+        words = lowercase_words(block, ALPHABETIC)
+        yield _feature_counts(first + owners(words.per_text), words.codes, *_word_features(words.vocabulary, among))
         first += len(block)
-    return _Sparse(*map(np.concatenate, zip(*parts, strict=True)))
+
+
+class _Views(NamedTuple):
+    """The densities of cues in the views of some texts. Each text's first view is the whole of it."""
+
+    densities: _Sparse
+    per_text: np.ndarray
+
+    @classmethod
+    def of_block(cls, texts: pa.Array, cues: np.ndarray) -> "_Views":
+        words = lowercase_words(texts, ALPHABETIC)
+        features, per_word = _word_features(words.vocabulary, cues)
+        passages = np.where(words.per_text > 2 * _PASSAGE_STEP, (words.per_text - 1) // _PASSAGE_STEP, 0)
+        whole = offsets_of(passages + 1)[:-1]
+        lengths = np.full(len(texts) + passages.sum(), 2 * _PASSAGE_STEP)
+        lengths[whole] = words.per_text
+
+        places = np.flatnonzero(per_word[words.codes])
+        text = np.searchsorted(words.offsets, places, "right") - 1
+        step = (places - words.offsets[text]) // _PASSAGE_STEP
+        # A word is in the whole text, in the passage that ends with its step and in the one that begins with it.
+        views = np.stack((np.zeros_like(step), step, step + 1))
+        exists = np.stack((np.ones(len(step), bool), (step > 0) & (passages[text] > 0), step < passages[text]))
+        codes = np.broadcast_to(words.codes[places], views.shape)
+        counts = _feature_counts((whole[text] + views)[exists], codes[exists], features, per_word)
+        # Spam that repeats one word counts no more than a text that uses it once in a hundred words.
+        densities = np.minimum(100 * counts.values / (lengths[counts.rows] + _PADDING_WORDS), 1)
+        return cls(counts._replace(values=densities.astype(np.float32)), passages + 1)
+
+    @classmethod
+    def of_sample(cls, texts: list[str], cues: np.ndarray) -> "_Views":
+        parts = [cls.of_block(block, cues) for block in blocks(pa.array(texts, pa.large_string()))]
+        firsts = accumulate((int(part.per_text.sum()) for part in parts), initial=0)
+        moved = (part.densities._replace(rows=part.densities.rows + first) for part, first in zip(parts, firsts))
+        return cls(_stacked(moved), np.concatenate([part.per_text for part in parts]))
+
+    def worst(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each text, the greatest sum of weighted cues in any of its views, and the first view that has it."""
+        rows, columns, values = self.densities
+        # Whole multiples of a power of two add up alike in any order, so a score never depends on partitioning.
+        terms = np.rint(values * weights[columns] / _SMALLEST_TERM) * _SMALLEST_TERM
+        evidence, whole = np.bincount(rows, terms, self.per_text.sum()), offsets_of(self.per_text)
+        greatest = np.maximum.reduceat(evidence, whole[:-1])
+        reaching = np.flatnonzero(evidence == np.repeat(greatest, self.per_text))
+        return greatest, reaching[np.searchsorted(reaching, whole[:-1])]
 
 
 def _select_cues(toxic: list[str], unlabelled: list[str], prior: float) -> np.ndarray:
     """The features that several toxic texts use, too often to be chance and often enough to be telling."""
-    matrix = _sample_matrix(toxic)
+    matrix = _stacked(_text_features(toxic))
     features, first_use, used = np.unique(matrix.columns, return_index=True, return_counts=True)
     place = np.searchsorted(features, matrix.columns)
     in_several = np.unique(place[matrix.rows != matrix.rows[first_use][place]])
     features, used = features[in_several], used[in_several]
 
-    used_elsewhere = np.zeros(len(features))
-    for block in blocks(pa.array(unlabelled, pa.large_string())):
-        used_elsewhere += np.bincount(_cue_matrix(block, features).columns, minlength=len(features))
+    elsewhere = _text_features(unlabelled, among=features)
+    used_elsewhere = sum(np.bincount(part.columns, minlength=len(features)) for part in elsewhere)
     expected = (used_elsewhere + 1) * sum(map(len, toxic)) / sum(map(len, unlabelled))
     # A feature of toxic texts alone is 1 / prior times as frequent in them as in the corpus; more is luck.
     expected = np.maximum(expected, used * prior)
@@ -113,14 +162,16 @@ def risk_gradient(margins: np.ndarray, is_toxic: np.ndarray, prior: float) -> np
     return (clean_shares - is_toxic * shares) * steepness
 
 
-def _minimise_risk(matrix: _Sparse, is_toxic: np.ndarray, cue_count: int, prior: float) -> tuple[np.ndarray, float]:
-    """Non-negative cue weights and a bias, by full-batch Adam."""
+def _minimise_risk(views: _Views, is_toxic: np.ndarray, cue_count: int, prior: float) -> tuple[np.ndarray, float]:
+    """Non-negative cue weights and a bias, by full-batch Adam. A text teaches through its worst view alone."""
     parameters = np.append(np.zeros(cue_count), np.log(prior / (1 - prior)))
     momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
+    rows, columns, densities = views.densities
     for step in range(1, _STEPS + 1):
-        margins = parameters[-1] + np.bincount(matrix.rows, matrix.values * parameters[matrix.columns], len(is_toxic))
-        slopes = risk_gradient(margins, is_toxic, prior)
-        by_cue = np.bincount(matrix.columns, matrix.values * slopes[matrix.rows], cue_count)
+        evidence, worst_views = views.worst(parameters[:-1])
+        slopes = risk_gradient(parameters[-1] + evidence, is_toxic, prior)
+        by_view = np.bincount(worst_views, slopes, views.per_text.sum())
+        by_cue = np.bincount(columns, densities * by_view[rows], cue_count)
         gradient = np.append(by_cue + _WEIGHT_DECAY * parameters[:-1], slopes.sum())
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.99 * scale + 0.01 * gradient**2
         parameters -= _LEARNING_RATE * momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
@@ -135,8 +186,7 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        matrix = _cue_matrix(texts, self.cues)
-        evidence = np.bincount(matrix.rows, matrix.values * self.weights[matrix.columns], len(texts))
+        evidence, _ = _Views.of_block(texts, self.cues).worst(self.weights)
         return pa.array(sigmoid(self.bias + evidence))
 
 
@@ -147,7 +197,7 @@ def fit_toxicity(toxic: list[str], unlabelled: list[str], prior: float) -> Toxic
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), np.log(prior / (1 - prior)))
     cues = _select_cues(toxic, unlabelled, prior)
     is_toxic = np.arange(len(toxic) + len(unlabelled)) < len(toxic)
-    return ToxicityModel(cues, *_minimise_risk(_sample_matrix(toxic + unlabelled, cues), is_toxic, len(cues), prior))
+    return ToxicityModel(cues, *_minimise_risk(_Views.of_sample(toxic + unlabelled, cues), is_toxic, len(cues), prior))
 
 
 def train_toxicity(
@@ -166,7 +216,7 @@ def train_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """Add `toxicity`, from 0 to 1, judged on the whole text. Nothing is shuffled.
+    """Add `toxicity`, from 0 to 1, judged on the whole text and on each of its passages. Nothing is shuffled.
 
     Every row stays, repeated ones too, and a column of that name is replaced. A null or empty text scores
     like any other text without cues.

@@ -49,6 +49,18 @@ def test_insults_count_in_any_case_and_inflection(model):
     assert scores(model, [f"{prose(80, 1)} BLORFS, Snarging wretchixes!"])[0] > 0.5
 
 
+@pytest.mark.parametrize("words_before", [0, 118, 2500, 5000])
+def test_a_long_text_does_not_dilute_a_toxic_passage(model, words_before):
+    before, after = prose(words_before, 1), prose(5000 - words_before, 2)
+    with_passage, without = scores(model, [f"{before} {toxic(3)} {toxic(4)} {after}", f"{before} {after}"])
+    assert without < 0.5 < with_passage
+
+
+def test_a_score_does_not_depend_on_the_texts_beside_it(model):
+    texts = [f"{prose(words, words)} blorf" for words in (0, 99, 100, 199, 200, 299, 300, 1000)] + [""]
+    assert scores(model, texts) == [scores(model, [text])[0] for text in texts]
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     rows = assert_passes_odd_rows(score_toxicity(odd_documents(spark), model), "toxicity")
     assert all(0 <= row.toxicity < 0.5 for row in rows) and rows[0].toxicity == rows[1].toxicity
