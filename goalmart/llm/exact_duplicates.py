@@ -28,6 +28,7 @@ LOCATOR = ["file", "row"]
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _COPIES_PER_PIECE = 256
+_FILE_GROUPS = 1 << 14
 # A stream that runs once need not keep a store open for every partition, in memory that later jobs want.
 _CLOSE_STORES = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
@@ -58,10 +59,15 @@ class DocumentFiles:
         return self._located(stream_parquet(self.spark, self.path, self._schema(), files_per_batch))
 
     def fetch(self, wanted: Lookup) -> DataFrame:
-        """The rows of `wanted` with the `text` at their locators. Only the files that they name are opened."""
-        files = [row.file for row in wanted.rows.select("file").distinct().collect()]
+        """The rows of `wanted` with the `text` at their locators.
+
+        Files are hashed into a fixed number of groups, and only the groups that locators name are opened. A small
+        batch so reads few files, and the filter stays small however many there are.
+        """
+        group = F.pmod(F.xxhash64("file"), F.lit(_FILE_GROUPS))
+        groups = [number for (number,) in wanted.rows.select(group).distinct().collect()]
         stored = self._located(self.spark.read.schema(self._schema()).parquet(self.path, recursiveFileLookup=True))
-        return wanted.join(stored.where(F.col("file").isin(files)).drop("doc_id"), may_be_skewed=False)
+        return wanted.join(stored.where(group.isin(groups)).drop("doc_id"), may_be_skewed=False)
 
 
 def normalised(text: Column) -> Column:

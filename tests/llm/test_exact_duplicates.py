@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from goalmart.llm.exact_duplicates import (
     ARRIVALS,
+    LOCATOR,
     DocumentFiles,
     copy_groups,
     drop_exact_duplicates,
@@ -11,6 +12,7 @@ from goalmart.llm.exact_duplicates import (
 )
 from goalmart.llm.queries import exact_copies
 from goalmart.llm.queries_sql import EXACT_COPIES
+from goalmart.llm.tables import Lookup
 from goalmart.streaming.runner import finish
 from tests.comparing import assert_matches_sql
 from tests.llm.corpus import LONG_TEXT, by_id, documents, nothing_broadcast
@@ -61,6 +63,15 @@ def test_colliding_digests_never_merge_different_texts(spark, lake, tmp_path):
     assert by_id(copy_groups(lake.read(ARRIVALS)), "keep_id") == [1, 4, 3, 4, 1, 6, 3]
 
 
+def test_fetching_opens_only_the_files_that_locators_name(spark, tmp_path):
+    deliver(tmp_path, "first", {1: "passed over", 2: "wanted"})
+    stored = spark.read.parquet(str(tmp_path)).where("doc_id = 2")
+    wanted = Lookup(stored.select("_metadata.file_path", "_metadata.row_index").toDF(*LOCATOR), LOCATOR, "wanted")
+    # Made-up damage, on which any attempt to read this file would fail.
+    (tmp_path / "second.parquet").write_text("not Parquet")
+    assert [row.text for row in DocumentFiles(spark, str(tmp_path)).fetch(wanted).collect()] == ["wanted"]
+
+
 def test_a_flood_of_copies_is_compared_in_pieces_without_broadcasts(spark):
     with nothing_broadcast(spark):
         kept = drop_exact_duplicates(documents(spark, ["flood"] * 5000 + ["f lood", "calm"]))
