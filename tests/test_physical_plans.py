@@ -5,7 +5,7 @@ import re
 import pytest
 
 from goalmart.analytics import queries as analytics
-from goalmart.catalog import MUNICIPAL_SCORECARD
+from goalmart.catalog import MUNICIPAL_SCORECARD, SILVER
 from goalmart.literacy import MUNICIPAL_RESULTS
 from goalmart.monitoring import queries as monitoring
 from goalmart.operators.cleaning import typed_rows
@@ -14,7 +14,7 @@ from goalmart.plans.revisions import RESULT_COLUMNS
 from goalmart.quality import queries as quality
 from goalmart.sources.dataset import Dataset
 from goalmart.sources.deliveries import delivered_records
-from tests.samples import session_settings
+from tests.samples import data_files, session_settings
 
 # The size of bytecode above which the JVM leaves a method uncompiled.
 JIT_LIMIT = 8000
@@ -87,3 +87,10 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, small_tables, plan_of):
 def test_readers_of_one_year_skip_the_other_folders(spark, lake, plan_of):
     lake.replace(MUNICIPAL_SCORECARD, spark.range(2023, 2026).selectExpr("string(id) AS id_municipio", "id AS ano"))
     assert re.search(r"PartitionFilters: .*= 2024", plan_of(lake.read(MUNICIPAL_SCORECARD).where("ano = 2024")))
+
+
+@pytest.mark.parametrize("table", [SILVER[MUNICIPAL_RESULTS.name], MUNICIPAL_SCORECARD], ids=str)
+def test_every_task_writes_its_own_rows_of_the_large_yearly_tables(spark, lake, table):
+    rows = spark.range(0, 60, 1, 3).selectExpr("string(id) AS id_municipio", "2023 + id % 2 AS ano")
+    assert sorted(lake.replace(table, rows).collect()) == sorted(rows.collect())
+    assert [len(data_files(folder)) for folder in lake.folders(table)] == [3, 3]
