@@ -57,7 +57,7 @@ def connected_components(pairs: DataFrame, work: Workspace, links_per_task: int
     tasks = links.count() // links_per_task + 1
     while True:
         contracted = Lookup(links.repartition(tasks).mapInArrow(_contract, LINKS), ["node"], "contracted-links", work)
-        if _are_stars(contracted.rows):
+        if tasks == 1 or _are_stars(contracted.rows):
             return contracted
         grandparent = F.coalesce("least", "root").alias("root")
         lifted = _with_least_root(contracted.rows, "root", work).select("node", grandparent).distinct()

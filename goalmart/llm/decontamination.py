@@ -20,6 +20,7 @@ from goalmart.llm.fm_index import FmIndex
 from goalmart.llm.spans import SPANS, covered_length, merged, without_bytes
 from goalmart.llm.tables import unused_name
 from goalmart.llm.texts import ALPHANUMERIC, Words, per_block, raw_bytes, split_words, text_or_empty
+from goalmart.operators.frames import gathered
 from goalmart.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -130,7 +131,7 @@ def decontaminate(
     these names are replaced. Tasks get the benchmark about `block_bytes` at a time, in one pass for each block.
     """
     item_text = F.make_valid_utf8(text_or_empty("text")).alias("text")
-    items = benchmark.select(F.col("item_id").cast("string"), item_text).distinct()
+    items = gathered(benchmark.select(F.col("item_id").cast("string"), item_text).distinct())
     (size,) = items.agg(total(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()
     block_count = max(1, math.ceil(size / block_bytes))
     name = unused_name(docs, "_hits")

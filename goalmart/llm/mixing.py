@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from goalmart.functions.columns import record, total
 from goalmart.llm.tables import Lookup
 from goalmart.llm.texts import text_or_empty
+from goalmart.operators.frames import gathered
 from goalmart.operators.ordered import position, scan, sliced
 from goalmart.scratch import materialize
 
@@ -44,7 +45,7 @@ def document_sizes(
 
 def source_sizes(sizes: DataFrame) -> DataFrame:
     """Each `source`, null included, with its `source_size`."""
-    return sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    return gathered(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
 
 
 def cyclic_weights(sources: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -83,7 +84,7 @@ def plan_mix(
     `share` of all words, but none more than `most_repeats` times its size. A source without words has rate 0.
     One draw can miss a small source's target widely, so each takes the first of `seeds` that comes nearest.
     """
-    rates = _rates(materialize(sources, "weighted-sources"), share, most_repeats)
+    rates = _rates(materialize(gathered(sources), "weighted-sources"), share, most_repeats)
     keyed_rates = rates.select(_source_key("source").alias("key"), "source_size", "target", "rate")
     by_source = Lookup(keyed_rates, ["key"], "rates")
 

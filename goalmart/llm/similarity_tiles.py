@@ -14,6 +14,7 @@ from goalmart.llm.arrays import offsets_of, owners, ranges, scramble
 from goalmart.llm.components import LINKS, star_links
 from goalmart.llm.shingles import Bags, weighted_jaccard
 from goalmart.llm.tables import Lookup
+from goalmart.operators.frames import gathered
 from goalmart.scratch import Workspace
 
 BLOCK_SHINGLES = 400_000
@@ -73,7 +74,7 @@ def links_within(
         return pa.table(star_links(*linked))
 
     classes = members.groupBy("neighbourhood", "class").agg(F.sum(F.col("size") + _BAG_COST).alias("cost"))
-    layouts = classes.groupBy("neighbourhood").agg(
+    layouts = gathered(classes).groupBy("neighbourhood").agg(
         F.max(F.struct("cost", "class"))["class"].alias("main_class"),
         F.ceil(F.max("cost") / block_shingles).alias("main_blocks"),
         F.ceil((F.sum("cost") - F.max("cost")) / block_shingles).alias("other_blocks"),

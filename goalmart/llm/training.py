@@ -13,7 +13,7 @@ from goalmart.errors import JobError
 from goalmart.llm.arrays import scramble, sigmoid
 from goalmart.llm.shingles import shingle_bags
 from goalmart.llm.texts import text_or_empty
-from goalmart.operators.frames import union_all
+from goalmart.operators.frames import gathered, union_all
 from goalmart.scratch import materialize
 
 MOST_CLASSES = 1000
@@ -59,7 +59,7 @@ def sample_by_class(
     """
     rows = examples.select(F.col(label_col).alias("label"), F.make_valid_utf8(text_or_empty(text_col)).alias("text"))
     rows = rows.where("label IS NOT NULL AND text != ''")
-    totals = rows.groupBy("label").agg(F.count("*"), F.sum(F.octet_length("text"))).take(MOST_CLASSES + 1)
+    totals = gathered(rows.groupBy("label").agg(F.count("*"), F.sum(F.octet_length("text")))).take(MOST_CLASSES + 1)
     if len(totals) > MOST_CLASSES:
         raise JobError(f"{label_col} has more than {MOST_CLASSES} classes")
     if not totals:
@@ -74,11 +74,12 @@ def sample_by_class(
         # Drawing first leaves the window with little more than the bound.
         .where((F.col("draw") < share) & (F.octet_length("text") <= class_bytes))
         .distinct()
+        .transform(gathered)
         .withColumns({"place": F.row_number().over(so_far), "bytes": F.sum(F.octet_length("text")).over(so_far)})
         .where((F.col("place") <= class_rows) & (F.col("bytes") <= class_bytes))
     )
     texts: dict[Hashable, list[str]] = {}
-    for label, _, text in sorted(sample.select("label", "place", "text").collect()):
+    for label, _, text in sorted(gathered(sample).select("label", "place", "text").collect()):
         texts.setdefault(label, []).append(text)
     return {label: _without_near_copies(drawn) for label, drawn in texts.items()}
 

@@ -6,6 +6,7 @@ import pytest
 
 from corpus_pipeline import STAGES, run
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, WORKING_NAMES, documents, edited, junk, odd_documents, prose
+from tests.samples import session_settings
 
 QUESTION = prose(30, seed=-1.5)
 GOOD = [prose(100 + seed, 1000 + seed) for seed in range(120)]
@@ -60,3 +61,18 @@ def test_odd_rows_and_clashing_columns(spark, tables, name, stage):
 @pytest.mark.parametrize(("name", "stage"), STAGES)
 def test_no_documents(spark, tables, name, stage):
     assert stage(spark, documents(spark, []), tables).collect() == []
+
+
+@pytest.mark.parametrize(("name", "wide_steps"), [("quality", 0), ("near_dedup", 1), ("decontamination", 0)])
+def test_small_steps_do_not_take_a_task_for_every_shuffle_partition(spark, tables, many_slices, name, wide_steps):
+    context, group = spark.sparkContext, f"small-steps-{name}"
+    partitions, tracker = 8 * context.defaultParallelism, context.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            assert dict(STAGES)[name](spark, spark.read.parquet(f"{tables}/documents.parquet"), tables).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    steps = {step for job in tracker.getJobIdsForGroup(group) for step in tracker.getJobInfo(job).stageIds}
+    tasks = [step.numCompletedTasks for step in map(tracker.getStageInfo, steps) if step]
+    assert tasks and sum(count >= partitions for count in tasks) <= wide_steps

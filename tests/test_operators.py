@@ -12,7 +12,7 @@ from goalmart.errors import JobError
 from goalmart.literacy import MUNICIPAL_RESULTS, RATE
 from goalmart.operators import quantiles
 from goalmart.operators.cleaning import clean_rows, rejected_rows, typed_rows
-from goalmart.operators.frames import small_frame
+from goalmart.operators.frames import gathered, small_frame
 from goalmart.operators.joins import asof_join, balanced_join, find_hot_keys, without_keys
 from goalmart.operators.lineage import add_lineage
 from goalmart.operators.ordered import group_total, next_value, position, previous_value, running_total, scan, sliced
@@ -165,3 +165,11 @@ def test_every_row_is_either_clean_or_rejected_with_its_text(spark):
         rejected_rows(text, MUNICIPAL_RESULTS).select("reason", f"original.{RATE}", "copies"),
         [("duplicate", "70", 2), ("duplicate", "7e1", 1), ("null_key", "5", 1), ("null_key", "6", 1)],
     )
+
+
+def test_gathering_keeps_every_row_and_the_tasks_of_a_large_job(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 1000, 1, 4 * cores)
+    assert gathered(rows).rdd.getNumPartitions() == cores
+    assert sorted(gathered(rows).collect()) == rows.collect()
+    assert gathered(rows, input_rows=10**9).rdd.getNumPartitions() == 4 * cores
